@@ -1,0 +1,86 @@
+"""A tree that divides directions into cells, and the cells that lie near a direction.
+
+A tree is a cell number, or a pair of unit centres and one subtree per centre. A direction belongs
+to the subtree of its nearest centre.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from undertone.kernels.arrays import unit_rows
+from undertone.kernels.centres import improve_centres
+
+Tree = int | tuple[np.ndarray, list]
+
+MAX_BRANCHES = 64
+MAX_DEPTH = 6
+
+
+def grow_tree(units: np.ndarray, per_cell: float, numbers: Iterator[int], depth: int = 0) -> Tree:
+    """A tree with about ``per_cell`` of the sampled unit vectors in each cell."""
+    n_branches = min(int(len(units) / per_cell), MAX_BRANCHES)
+    if n_branches < 2 or depth == MAX_DEPTH:
+        return next(numbers)
+    # Random starting centres follow the density, so crowded regions get more cells.
+    start = np.random.default_rng(0).choice(units, n_branches, replace=False)
+    centres = unit_rows(improve_centres(units, start, max_steps=8))
+    branch = np.argmax(units @ centres.T, axis=1)
+    parts = (units[branch == number] for number in range(n_branches))
+    return centres, [grow_tree(part, per_cell, numbers, depth + 1) for part in parts]
+
+
+def home_cells(tree: Tree, units: np.ndarray) -> np.ndarray:
+    """The cell that each unit vector lies in."""
+    if isinstance(tree, int):
+        return np.full(len(units), tree)
+    centres, subtrees = tree
+    branch = np.argmax(units @ centres.T, axis=1)
+    cells = np.empty(len(units), int)
+    for number in np.unique(branch):
+        cells[branch == number] = home_cells(subtrees[number], units[branch == number])
+    return cells
+
+
+def cells_within(tree: Tree, units: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """``(row, cell)`` for every cell that may come within the row's radius of its unit vector.
+
+    A branch lies beyond the plane halfway between its centre and the vector's nearest centre, so
+    it is at least as far away as that plane.
+    """
+    if isinstance(tree, int):
+        return np.column_stack([np.arange(len(units)), np.full(len(units), tree)])
+    centres, subtrees = tree
+    cosines = units @ centres.T
+    apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.argmax(cosines, axis=1)]
+    is_near = cosines.max(axis=1, keepdims=True) - cosines <= radii[:, None] * apart + 1e-12
+    visits = [np.empty((0, 2), int)]
+    for number in np.flatnonzero(is_near.any(axis=0)):
+        rows = np.flatnonzero(is_near[:, number])
+        found = cells_within(subtrees[number], units[rows], radii[rows])
+        visits.append(np.column_stack([rows[found[:, 0]], found[:, 1]]))
+    return np.concatenate(visits)
+
+
+def cells_to_visit(
+    bands: list[tuple[float, Tree]], probes: np.ndarray, needed: np.ndarray, reach: float | None
+) -> np.ndarray:
+    """``(probe, cell)`` for the cells where an item may extend ``needed`` in a probe's direction.
+
+    ``bands`` pairs each tree with the length of its longest item. With no ``reach``, only each
+    probe's home cells are listed. Otherwise the others are: all of them at reach 1, and the
+    nearer ones at a lower reach. The pairs are in probe order.
+    """
+    units = unit_rows(probes)
+    visits = [np.empty((0, 2), int)]
+    for longest, tree in bands:
+        rows = np.flatnonzero(needed <= longest)
+        homes = home_cells(tree, units[rows])
+        if reach is None:
+            visits.append(np.column_stack([rows, homes]))
+            continue
+        least_cosines = np.maximum(needed[rows], 0) / longest
+        near, cells = cells_within(tree, units[rows], reach * np.sqrt(1 - least_cosines**2)).T
+        visits.append(np.column_stack([rows[near], cells])[cells != homes[near]])
+    pairs = np.concatenate(visits)
+    return pairs[np.argsort(pairs[:, 0], kind="stable")]

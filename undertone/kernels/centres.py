@@ -1,0 +1,37 @@
+"""Assigning points to centres, and k-means on a sample of bounded size."""
+
+import numpy as np
+
+
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    return np.argmax(points @ centres.T - 0.5 * (centres**2).sum(axis=1), axis=1)
+
+
+def group_sums(points: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of the points of each group."""
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in points.T])
+
+
+def distant_points(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different points that lie far apart, chosen as k-means++ does."""
+    random = np.random.default_rng(0)
+    chosen, distances = [], np.ones(len(points))
+    while len(chosen) < count and distances.any():
+        point = points[random.choice(len(points), p=distances / distances.sum())]
+        to_point = ((points - point) ** 2).sum(axis=1)
+        distances = np.minimum(distances, to_point) if chosen else to_point
+        chosen.append(point)
+    return np.array(chosen)
+
+
+def improve_centres(points: np.ndarray, centres: np.ndarray, max_steps: int) -> np.ndarray:
+    """Move each centre to the mean of its points, until none moves. Unused centres stay."""
+    for _ in range(max_steps):
+        groups = nearest_centre(points, centres)
+        sizes = np.bincount(groups, minlength=len(centres))[:, None]
+        means = group_sums(points, groups, len(centres)) / np.maximum(sizes, 1)
+        previous, centres = centres, np.where(sizes > 0, means, centres)
+        if np.array_equal(previous, centres):
+            break
+    return centres
