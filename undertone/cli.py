@@ -1,0 +1,257 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from undertone import defaults
+from undertone.defaults import Classes
+from undertone.operators import concepts, search
+from undertone.operators.corpus import assign_doc_ids, union_corpora, with_terms
+from undertone.operators.voting import VoteClassifier
+from undertone.plans.cleaning import clean_lines
+from undertone.plans.modelling import embed_comments, refresh_model, score_comments, train_model
+from undertone.plans.tuning import tune_from_line_files, tune_from_raw_files
+from undertone.session import build_session
+from undertone.sources.lexicons import Lexicons, read_lexicon_files, read_lexicon_tables
+from undertone.sources.models import load_model
+from undertone.sources.replay import read_stream
+from undertone.sources.tables import SCHEMAS
+from undertone.sources.text_files import file_lines, read_labeled_files
+from undertone.streaming.comments import ScoreComments
+
+Options = argparse.Namespace
+Parser = argparse.ArgumentParser
+
+
+def clean(spark: SparkSession, options: Options) -> None:
+    """Turn raw comments into per-class text files of terms, one line out per line in."""
+    if options.files:
+        lines = file_lines(_table(spark, options.files, "comment_files"))
+    else:
+        lines = union_corpora(
+            read_labeled_files(spark, [(label, path)]).withColumn("corpus", F.lit(corpus))
+            for corpus, label, path in options.text
+        )
+    clean_lines(lines, _lexicons(spark, options), options.output)
+
+
+def tune(spark: SparkSession, options: Options) -> DataFrame:
+    """Report precision and recall on cleaned line files for every rank and threshold."""
+    return tune_from_line_files(spark, options.train, options.test, **_grid_settings(options))
+
+
+def run(spark: SparkSession, options: Options) -> DataFrame:
+    """Clean raw comment files and tune on them; resume from the hand-off if it is complete."""
+    files = _table(spark, options.files, "comment_files")
+    lexicons = _lexicons(spark, options)
+    return tune_from_raw_files(files, lexicons, options.hand_off, **_grid_settings(options))
+
+
+def fit(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit a model to cleaned lines and save it."""
+    if options.lines:
+        lines = _table(spark, options.lines, "train_lines")
+    else:
+        lines = assign_doc_ids(read_labeled_files(spark, options.train))
+    return train_model(lines, options.model, options.rank, options.max_terms).space.concepts()
+
+
+def refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Save a new version of a model after its corpus has been updated."""
+    lines = _table(spark, options.lines, "train_lines")
+    updates = _table(spark, options.updates, "train_updates")
+    model = refresh_model(lines, updates, options.model, options.rank, options.max_terms)
+    return model.space.concepts()
+
+
+def describe(spark: SparkSession, options: Options) -> DataFrame:
+    """List the terms or the documents that weigh most in each concept of a saved model."""
+    model = load_model(spark, options.model)
+    model = model.truncated(options.concepts or model.space.rank)
+    if options.documents:
+        return concepts.top_docs_per_concept(model, options.top).orderBy("concept", "rank")
+    return concepts.top_terms_per_concept(model.space, options.top).orderBy("concept", "rank")
+
+
+def find(spark: SparkSession, options: Options) -> DataFrame:
+    """Look up the documents or terms that best match a query, a term or a document."""
+    model, request, n = load_model(spark, options.model), spark.range(1), options.top
+    if options.query is not None:
+        terms = with_terms(request.select(F.lit(options.query).alias("text")))
+        found = search.top_docs_for_query(model, terms, n)
+    elif options.doc is not None:
+        found = search.top_docs_for_doc(model, request.select(F.lit(options.doc).alias("doc_id")), n)
+    elif options.term is not None:
+        found = search.top_docs_for_term(model, request.select(F.lit(options.term).alias("term")), n)
+    else:
+        term = request.select(F.lit(options.terms_like).alias("term"))
+        found = search.top_terms_for_term(model.space, term, n)
+    return found.orderBy("rank")
+
+
+def score(spark: SparkSession, options: Options) -> None:
+    """Classify a table of raw comments with a saved model."""
+    comments, lexicons = _table(spark, options.comments, "raw_comments"), _lexicons(spark, options)
+    score_comments(comments, lexicons, options.model, options.output, **_vote_settings(options))
+
+
+def embed(spark: SparkSession, options: Options) -> None:
+    """Embed a table of raw comments in a saved model's concept space."""
+    comments, lexicons = _table(spark, options.comments, "raw_comments"), _lexicons(spark, options)
+    embed_comments(comments, lexicons, options.model, options.output)
+
+
+def moderate(spark: SparkSession, options: Options) -> None:
+    """Classify raw comments as their files arrive in a folder."""
+    classifier = VoteClassifier(load_model(spark, options.model), **_vote_settings(options))
+    job = ScoreComments(options.output, _lexicons(spark, options), classifier)
+    stream = read_stream(spark, options.comments, "raw_comments", options.files_per_batch)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.start(stream, **trigger).awaitTermination()
+
+
+def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _lexicons(spark: SparkSession, options: Options) -> Lexicons:
+    if options.lexicons:
+        return read_lexicon_tables(spark, options.lexicons)
+    if not (options.stopwords and options.dictionary):
+        raise SystemExit("Give either --lexicons, or --stopwords and --dictionary.")
+    return read_lexicon_files(
+        spark, options.stopwords, options.dictionary, options.lemmas, options.affix_rules
+    )
+
+
+def _vote_settings(options: Options) -> dict:
+    classes = Classes(options.positive, options.negative)
+    return {"neighbors": options.neighbors, "threshold": options.threshold, "classes": classes}
+
+
+def _grid_settings(options: Options) -> dict:
+    return {
+        "ranks": options.ranks,
+        "thresholds": options.thresholds,
+        "max_terms": options.max_terms,
+        "neighbors": options.neighbors,
+        "classes": Classes(options.positive, options.negative),
+    }
+
+
+def _lexicon_options(parser: Parser) -> None:
+    group = parser.add_argument_group("lexicons", "a folder of Parquet tables, or single files")
+    group.add_argument("--lexicons", help="folder that holds the four lexicon tables")
+    group.add_argument("--stopwords", help="text file, a stop word per line")
+    group.add_argument("--dictionary", help="text file, a root at the start of each line")
+    group.add_argument("--lemmas", help="CSV file of form and lemma (default: none)")
+    group.add_argument("--affix-rules", help="CSV file of stemming rules (default: Indonesian)")
+
+
+def _class_options(parser: Parser) -> None:
+    parser.add_argument("--neighbors", type=int, default=defaults.NEIGHBORS, help="voters per text")
+    parser.add_argument("--positive", default=defaults.CLASSES.positive, help="the class to flag")
+    parser.add_argument("--negative", default=defaults.CLASSES.negative, help="the other class")
+
+
+def _vote_options(parser: Parser) -> None:
+    _class_options(parser)
+    parser.add_argument("--threshold", type=float, default=defaults.THRESHOLD)
+
+
+def _grid_options(parser: Parser) -> None:
+    _class_options(parser)
+    parser.add_argument("--ranks", type=int, nargs="+", default=defaults.GRID_RANKS)
+    parser.add_argument("--thresholds", type=float, nargs="+", default=defaults.GRID_THRESHOLDS)
+    parser.add_argument("--max-terms", type=int, default=defaults.MAX_TERMS)
+
+
+def _model_option(parser: Parser) -> None:
+    parser.add_argument("--model", required=True, help="folder of the saved model")
+
+
+def _fit_options(parser: Parser) -> None:
+    _model_option(parser)
+    parser.add_argument("--rank", type=int, default=defaults.RANK, help="number of concepts")
+    parser.add_argument("--max-terms", type=int, default=defaults.MAX_TERMS)
+
+
+def _lookup_options(parser: Parser) -> None:
+    _model_option(parser)
+    parser.add_argument("--top", type=int, default=defaults.TOP_N, help="length of each answer")
+
+
+def _feed_options(parser: Parser) -> None:
+    _model_option(parser)
+    parser.add_argument("--comments", required=True, help="raw comments in Parquet")
+    parser.add_argument("--output", required=True)
+    _lexicon_options(parser)
+
+
+def build_parser() -> Parser:
+    """The parser of all subcommands."""
+    parser = Parser(prog="undertone", description="Latent semantic analysis of comments.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(job: Callable, *option_sets: Callable[[Parser], None]) -> Parser:
+        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        for add_options in option_sets:
+            add_options(added)
+        return added
+
+    whole_files = {"help": "Parquet table of whole comment files"}
+    line_files = {"nargs": 2, "action": "append", "metavar": ("LABEL", "PATH"), "help": "repeatable"}
+
+    options = command(clean, _lexicon_options)
+    options.add_argument("--output", required=True)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", **whole_files)
+    source.add_argument(
+        "--text", nargs=3, action="append", metavar=("CORPUS", "LABEL", "PATH"), help="repeatable"
+    )
+
+    options = command(tune, _grid_options)
+    options.add_argument("--train", required=True, **line_files)
+    options.add_argument("--test", required=True, **line_files)
+
+    options = command(run, _lexicon_options, _grid_options)
+    options.add_argument("--files", required=True, **whole_files)
+    options.add_argument("--hand-off", required=True, help="folder for the cleaned lines")
+
+    source = command(fit, _fit_options).add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="cleaned training lines in Parquet")
+    source.add_argument("--train", **line_files)
+
+    options = command(refresh, _fit_options)
+    options.add_argument("--lines", required=True, help="cleaned training lines in Parquet")
+    options.add_argument("--updates", required=True, help="their updates in Parquet")
+
+    options = command(describe, _lookup_options)
+    options.add_argument("--concepts", type=int, help="how many leading concepts (default: all)")
+    options.add_argument("--documents", action="store_true", help="list documents, not terms")
+
+    request = command(find, _lookup_options).add_mutually_exclusive_group(required=True)
+    request.add_argument("--query", help="documents for these space-separated terms")
+    request.add_argument("--term", help="documents for this term")
+    request.add_argument("--doc", type=int, help="documents like the one with this id")
+    request.add_argument("--terms-like", help="terms like this term")
+
+    command(score, _feed_options, _vote_options)
+    command(embed, _feed_options)
+
+    options = command(moderate, _feed_options, _vote_options)
+    options.add_argument("--files-per-batch", type=int)
+    options.add_argument("--every", help="such as '1 minute' (default: catch up and stop)")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and print its report if it has one. The options bound a report's size."""
+    options = build_parser().parse_args(arguments)
+    report = options.job(build_session(), options)
+    if report is not None:
+        print(report.toArrow().to_pandas().to_string(index=False))

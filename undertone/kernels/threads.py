@@ -1,0 +1,48 @@
+"""Keeping NumPy from competing with Spark for cores.
+
+OpenBLAS threads spin while they wait for each other. On a machine that is busy running Spark, that
+makes small matrix steps tens of times slower than on one thread. Spark sets this limit for its
+own Python workers, but not for the application's process.
+"""
+
+import ctypes
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from numpy.linalg import lapack_lite
+
+# The thread-count functions, as NumPy's wheels and as system builds of OpenBLAS name them.
+SYMBOL_PATTERNS = (
+    "scipy_openblas_{}_num_threads64_",
+    "openblas_{}_num_threads64_",
+    "openblas_{}_num_threads",
+)
+
+_lock = threading.Lock()
+_earlier_counts: list[int] = []
+
+
+@cache
+def _thread_controls() -> tuple[Callable[[], int], Callable[[int], None]]:
+    """Getter and setter of the thread count. They do nothing with another BLAS."""
+    library = ctypes.CDLL(lapack_lite.__file__)
+    for pattern in SYMBOL_PATTERNS:
+        if hasattr(library, pattern.format("set")):
+            return library[pattern.format("get")], library[pattern.format("set")]
+    return lambda: 1, lambda count: None
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Use one BLAS thread until the last of any overlapping blocks ends."""
+    get_count, set_count = _thread_controls()
+    with _lock:
+        _earlier_counts.append(get_count())
+        set_count(1)
+    try:
+        yield
+    finally:
+        with _lock:
+            set_count(_earlier_counts.pop())

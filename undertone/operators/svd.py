@@ -1,8 +1,8 @@
 """The truncated SVD, by block Lanczos iteration on distributed products.
 
 Each product is a pass over the corpus, so passes are what counts. MLlib's ``computeSVD`` moves
-one vector per pass and needs about a hundred for 18 concepts; a block of vectors needs about
-fourteen. It can also stop early or start from an earlier model. Between passes only
+one vector per pass and needs about a hundred for 18 concepts; a block of vectors needs under
+twenty. It can also stop early or start from an earlier model. Between passes only
 vocabulary-sized vectors are handled. See Golub and Underwood, "The block Lanczos method for
 computing eigenvalues" (1977), and Wu and Simon, "Thick-restart Lanczos method" (2000).
 """
@@ -13,6 +13,7 @@ import numpy as np
 
 from undertone.defaults import SCORE_SCALE
 from undertone.kernels.arrays import row_lengths
+from undertone.kernels.threads import one_blas_thread
 
 GramProduct = Callable[[np.ndarray], np.ndarray]
 
@@ -20,7 +21,8 @@ GramProduct = Callable[[np.ndarray], np.ndarray]
 EXACT_TOLERANCE = 1e-12
 # σ² below this share of the largest is rounding noise, not a concept.
 RANK_TOLERANCE = 1e-13
-MAX_BLOCK = 50
+# Wider blocks need fewer passes, but more work and traffic in total. Half the rank is a fair trade.
+MIN_BLOCK, MAX_BLOCK = 8, 32
 MAX_PASSES = 500
 # The basis is compressed when it outgrows this many vectors, or five per concept if more.
 MIN_BASIS = 280
@@ -34,7 +36,7 @@ def truncated_svd(
     There are fewer than ``rank`` if the matrix's rank is lower. ``scales`` estimates how much
     each column weighs, which only speeds up convergence.
     """
-    block = min(rank, MAX_BLOCK)
+    block = min(rank, max(rank // 2, MIN_BLOCK), MAX_BLOCK)
     values, vectors = _lanczos(multiply, _random_rows(block, scales), rank, tolerance)
     if block < rank and _largest_multiplicity(values) >= block:
         # A block finds no more copies of a singular value than it has vectors.
@@ -57,6 +59,7 @@ def refined_svd(
     return np.sqrt(values[:rank]), _fix_signs(vectors[:rank])
 
 
+@one_blas_thread()
 def _lanczos(
     multiply: GramProduct, start: np.ndarray, rank: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,7 @@ def _lanczos(
     capacity = max(MIN_BASIS, 5 * rank)
     basis = np.empty((capacity, start.shape[1]))
     projected = np.zeros((capacity, capacity))
-    size = 0
+    size = coupled_from = 0
     block = _orthonormal(start, basis[:0])
     if not len(block):
         return np.empty(0), block
@@ -74,8 +77,10 @@ def _lanczos(
         size = newest.stop
         basis[newest] = block
         remainder = multiply(block)
-        projected[newest, :size] = remainder @ basis[:size].T
-        remainder -= projected[newest, :size] @ basis[:size]
+        # A block's image overlaps only itself and the block before, or all that a restart kept.
+        coupled, coupled_from = slice(coupled_from, size), newest.start
+        projected[newest, coupled] = remainder @ basis[coupled].T
+        remainder -= projected[newest, coupled] @ basis[coupled]
 
         values, mixtures = np.linalg.eigh(projected[:size, :size])
         values, mixtures = values[::-1], np.ascontiguousarray(mixtures.T[::-1])
@@ -90,8 +95,8 @@ def _lanczos(
         if size + len(block) > capacity:
             kept = 2 * rank
             basis[:kept] = mixtures[:kept] @ basis[:size]
-            projected[:kept, :kept] = np.diag(values[:kept])
-            size = kept
+            projected = np.diag(np.pad(values[:kept], (0, capacity - kept)))
+            size, coupled_from = kept, 0
     raise ArithmeticError(f"The SVD did not converge in {MAX_PASSES} passes.")
 
 

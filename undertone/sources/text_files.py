@@ -28,10 +28,12 @@ def read_labeled_files(spark: SparkSession, files: Iterable[tuple[str, str]]) ->
 def write_term_lines(lines: DataFrame, path: str) -> None:
     """Write each row's ``terms`` as one line under ``<path>/corpus=.../label=...``.
 
-    A row without terms gives a blank line. Earlier output is replaced.
+    A row without terms gives a blank line, and a line break inside a term becomes a space.
+    Earlier output is replaced.
     """
     Folder(lines.sparkSession, path).require_replaceable("corpus")
-    text = lines.select("corpus", "label", F.array_join("terms", " ").alias("value"))
+    line = F.regexp_replace(F.array_join("terms", " "), r"[\r\n]", " ")
+    text = lines.select("corpus", "label", line.alias("value"))
     text.write.mode("overwrite").partitionBy("corpus", "label").text(path)
 
 
