@@ -17,7 +17,7 @@ def split(text: str | None) -> list[str]:
 
 
 def file_lines(content: str | None) -> list[str]:
-    lines = regex.split(r"\r\n|\r|\n", (content or "").removeprefix("﻿"))
+    lines = regex.split(r"\r\n|\r|\n", (content or "").removeprefix("\ufeff"))
     return lines if lines[-1] else lines[:-1]
 
 

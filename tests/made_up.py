@@ -29,8 +29,8 @@ ODD_RAW_TEXTS = [
     "?!... 😂",
     "yang dan ITU Tapi tapi ini",
     "BADOK2 badok-badok ba'dok --badok-- b4d0k 12345 ٣٤٥",
-    "café café ПРИВЕТ 漢字漢字 \U0001d41a\U0001d41b \U0001d41a\U0001d41b\U0001d41c",
-    "badok kilur​sumas tameh <b>badok</b> &amp; http://example.com/badok",
+    "cafe\u0301 café ПРИВЕТ 漢字漢字 \U0001d41a\U0001d41b \U0001d41a\U0001d41b\U0001d41c",
+    "badok\u00a0kilur\u200bsumas\u2028tameh <b>badok</b> &amp; http://example.com/badok",
     "gk gpp bdk rantai kosong Besar",
     "dimemperbadokkannyalah menyumas menameh memilur mengilur di nya",
     "badok kilur " * 400,
@@ -44,7 +44,7 @@ ODD_LINES = [
     "badok",
     " badok",
     "badok  kilur ",
-    "badok\tkilur sumas tameh",
+    "badok\tkilur sumas\u00a0tameh",
     "BADOK Badok badok",
     "sendiri sekali",
     "ｚｚ \U0001d41a\U0001d41a badok",
@@ -129,13 +129,13 @@ def made_up_tables() -> dict[str, list[tuple]]:
 
     twice = content("sara", 12)
     files = [
-        ("train", "sara", "﻿" + content("sara", 30)),
+        ("train", "sara", "\ufeff" + content("sara", 30)),
         ("train", "normal", content("normal", 60) + "no final line end"),
         *[("train", of, twice) for of in ("sara", "normal", "sara")],
         ("train", "normal", "\n".join(text or "" for text in ODD_RAW_TEXTS)),
         ("test", "sara", content("sara", 15) + "\n\r\r\n"),
         ("test", "normal", content("normal", 25)),
-        *[("test", "normal", text) for text in (None, "", "﻿", "\n", "﻿﻿badok")],
+        *[("test", "normal", text) for text in (None, "", "\ufeff", "\n", "\ufeff\ufeffbadok")],
         ("spare", "a/b=c %20", content("normal", 3)),
         ("test", "", content("normal", 2)),
         ("test", "007", content("normal", 2)),

@@ -140,11 +140,12 @@ class NearestIndex:
         """The reach at which a sample of the probes misses no more than its share."""
         matcher = self._matcher
         share = min(CALIBRATION_PROBES / n_probes, 1.0)
-        sample = probes.where(hash_sample("probe_id", share, "calibration"))
-        exact = matcher.merge(
-            sample.selectExpr("*", "matches.preference AS found"),
-            matcher.scan(sample, cells.items.drop("cell")),
+        sample = (
+            probes.where(hash_sample("probe_id", share, "calibration"))
+            .selectExpr("*", "matches.preference AS found")
+            .withColumn("matches", self._leaders.matches)
         )
+        exact = matcher.merge(sample, matcher.scan(sample, cells.items.drop("cell")))
         missing = exact.selectExpr(
             "vector", "needed", "explode(array_except(matches.preference, found)) AS preference"
         )
