@@ -95,9 +95,10 @@ class Model:
             for term_id, weight in self.weights(terms).items():
                 row[term_id] = weight
 
-        _, sigma, vt = np.linalg.svd(self.a, full_matrices=False)
-        self.rank = min(rank, int(np.sum(sigma > 1e-7 * sigma.max(initial=0))))
-        self.sigma, self.v = sigma[: self.rank], vt[: self.rank].T.copy()
+        squares, u = np.linalg.eigh(self.a @ self.a.T)
+        self.rank = min(rank, int(np.sum(squares > 1e-12 * squares.max(initial=0))))
+        self.sigma = np.sqrt(squares[::-1][: self.rank])
+        self.v = self.a.T @ u[:, ::-1][:, : self.rank].copy() / self.sigma
         for column in self.v.T:
             column *= np.sign(column[np.argmax(np.round(np.abs(column), 6))])
         self.us, self.vs = self.a @ self.v, self.v * self.sigma

@@ -39,7 +39,7 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
+def data_dir(tmp_path_factory):
     """Small made-up tables that are full of odd rows."""
     return write_tables(tmp_path_factory.mktemp("awkward"), made_up_tables())
 

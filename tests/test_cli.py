@@ -45,12 +45,12 @@ def test_clean_writes_one_line_per_line_and_replaces_its_output(run, tmp_path):
     assert written_lines(output / "corpus=test/label=normal") == ["bukubuku"]
 
 
-def test_clean_fails_when_it_cannot_write(run, awkward_dir, tmp_path):
+def test_clean_fails_when_it_cannot_write(run, data_dir, tmp_path):
     (tmp_path / "file").write_text("")
     with pytest.raises(Exception, match="(?i)director|mkdirs"):
         run(
-            *("clean", "--files", f"{awkward_dir}/comment_files.parquet"),
-            *("--lexicons", awkward_dir, "--output", tmp_path / "file" / "cleaned"),
+            *("clean", "--files", f"{data_dir}/comment_files.parquet"),
+            *("--lexicons", data_dir, "--output", tmp_path / "file" / "cleaned"),
         )
 
 
@@ -69,8 +69,8 @@ def test_tune_reads_four_line_files(run, tmp_path):
     ]
 
 
-def test_run_resumes_from_a_complete_hand_off(run, awkward_dir, tmp_path, monkeypatch):
-    command = ["run", "--files", f"{awkward_dir}/comment_files.parquet", "--lexicons", awkward_dir]
+def test_run_resumes_from_a_complete_hand_off(run, data_dir, tmp_path, monkeypatch):
+    command = ["run", "--files", f"{data_dir}/comment_files.parquet", "--lexicons", data_dir]
     command += ["--hand-off", tmp_path]
     first = run(*command)
     monkeypatch.delattr(tuning, "extract_terms")
@@ -78,9 +78,9 @@ def test_run_resumes_from_a_complete_hand_off(run, awkward_dir, tmp_path, monkey
     assert len(first) == 11
 
 
-def test_a_saved_model_serves_every_other_job(run, spark, awkward_dir, tmp_path):
-    expected, model = Expected(awkward_dir), ("--model", tmp_path / "model")
-    lines = ("--lines", f"{awkward_dir}/train_lines.parquet")
+def test_a_saved_model_serves_every_other_job(run, spark, data_dir, tmp_path):
+    expected, model = Expected(data_dir), ("--model", tmp_path / "model")
+    lines = ("--lines", f"{data_dir}/train_lines.parquet")
     assert len(run("fit", *lines, *model)) == 1 + 18
     assert len(run("describe", *model, "--concepts", 2, "--top", 3)) == 1 + 6
 
@@ -91,7 +91,7 @@ def test_a_saved_model_serves_every_other_job(run, spark, awkward_dir, tmp_path)
         assert len(run("find", *model, *request)) == 1 + 10
 
     write_table(tmp_path / "inbox" / "all.parquet", "raw_comments", made_up_tables()["raw_comments"])
-    feed = (*model, "--comments", tmp_path / "inbox", "--lexicons", awkward_dir, "--output")
+    feed = (*model, "--comments", tmp_path / "inbox", "--lexicons", data_dir, "--output")
     for command in ("score", "embed", "moderate"):
         run(command, *feed, tmp_path / command)
     for predictions in ("score", "moderate/predictions"):
@@ -99,6 +99,6 @@ def test_a_saved_model_serves_every_other_job(run, spark, awkward_dir, tmp_path)
         assert_same_rows(written, expected.score_raw_comments())
     assert spark.read.parquet(str(tmp_path / "embed")).count() == len(expected.feed)
 
-    report = run("refresh", *model, *lines, "--updates", f"{awkward_dir}/train_updates.parquet")
+    report = run("refresh", *model, *lines, "--updates", f"{data_dir}/train_updates.parquet")
     sigma = [float(row[1]) for row in report[1:]]
     assert sigma == pytest.approx(expected.updated_model.sigma, rel=0.01)

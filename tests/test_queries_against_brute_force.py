@@ -28,17 +28,17 @@ EXACT_QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def expected(awkward_dir):
-    return Expected(awkward_dir)
+def expected(data_dir):
+    return Expected(data_dir)
 
 
 @pytest.fixture(scope="module")
-def run(spark, awkward_dir):
+def run(spark, data_dir):
     """Runs a query. Those that start from the default fit of the training lines share one."""
-    model = inputs.fitted_model(spark, awkward_dir)
+    model = inputs.fitted_model(spark, data_dir)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(inputs, "fit_model", lambda lines: model)
-        yield lambda query: rows_of(query(spark, awkward_dir))
+        yield lambda query: rows_of(query(spark, data_dir))
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES)

@@ -18,5 +18,5 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-def test_query_matches_its_sql(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)

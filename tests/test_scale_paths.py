@@ -15,20 +15,20 @@ def plan_of(result, capsys) -> str:
 
 
 @pytest.mark.parametrize("limit", [0, 3000])
-def test_cleaning_with_a_word_table_too_large_to_broadcast(spark, awkward_dir, setting, limit):
+def test_cleaning_with_a_word_table_too_large_to_broadcast(spark, data_dir, setting, limit):
     setting(joins.BROADCAST_SETTING, limit)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    result = cleaning.clean_corpus(spark, awkward_dir)
-    assert_matches_sql(result, cleaning_sql.CLEAN_CORPUS, awkward_dir)
+    result = cleaning.clean_corpus(spark, data_dir)
+    assert_matches_sql(result, cleaning_sql.CLEAN_CORPUS, data_dir)
 
 
 def test_keyword_search_with_too_many_requests_to_broadcast(
-    spark, awkward_dir, setting, monkeypatch
+    spark, data_dir, setting, monkeypatch
 ):
     setting(joins.BROADCAST_SETTING, 1000)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    result = matrix.keyword_search(spark, awkward_dir)
-    assert_matches_sql(result, matrix_sql.KEYWORD_SEARCH, awkward_dir)
+    result = matrix.keyword_search(spark, data_dir)
+    assert_matches_sql(result, matrix_sql.KEYWORD_SEARCH, data_dir)
 
 
 def test_a_hot_key_is_not_shuffled_into_one_partition(spark, setting):
@@ -42,8 +42,8 @@ def test_a_hot_key_is_not_shuffled_into_one_partition(spark, setting):
 
 
 @pytest.mark.parametrize("max_terms", [1, 37, 110, 5000])
-def test_vocabulary_cut_by_histogram_equals_the_plain_cut(spark, awkward_dir, monkeypatch, max_terms):
-    documents = training_documents(spark, awkward_dir)
+def test_vocabulary_cut_by_histogram_equals_the_plain_cut(spark, data_dir, monkeypatch, max_terms):
+    documents = training_documents(spark, data_dir)
     whole = sorted(rows_of(vocabulary.build_vocabulary(documents)))
     monkeypatch.setattr(vocabulary, "MAX_MERGED_TERMS", 0)
     assert_same_rows(vocabulary.build_vocabulary(documents, max_terms), whole[:max_terms])

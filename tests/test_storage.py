@@ -18,12 +18,12 @@ from undertone.sources.workspace import scratch_path, shared_folder
 
 
 @pytest.fixture(scope="module")
-def model(spark, awkward_dir):
-    return inputs.fitted_model(spark, awkward_dir)
+def model(spark, data_dir):
+    return inputs.fitted_model(spark, data_dir)
 
 
-def test_every_line_is_read_and_keeps_its_own_id(spark, awkward_dir):
-    lines = corpus.read_labeled_lines(spark, awkward_dir)
+def test_every_line_is_read_and_keeps_its_own_id(spark, data_dir):
+    lines = corpus.read_labeled_lines(spark, data_dir)
     expected = [
         (file_id, line_no, name, label, text)
         for file_id, name, label, content in made_up_tables()["comment_files"]
@@ -34,8 +34,8 @@ def test_every_line_is_read_and_keeps_its_own_id(spark, awkward_dir):
     assert set(rows_of(lines.where("line_no > 3").repartition(3))) < set(rows_of(lines))
 
 
-def test_ordered_ids_rise_with_file_and_line(spark, awkward_dir):
-    ids = [row[-1] for row in sorted(rows_of(corpus.assign_doc_ids(spark, awkward_dir)))]
+def test_ordered_ids_rise_with_file_and_line(spark, data_dir):
+    ids = [row[-1] for row in sorted(rows_of(corpus.assign_doc_ids(spark, data_dir)))]
     assert ids == sorted(set(ids))
 
 
@@ -61,23 +61,23 @@ def deliveries(spark, data_dir):
     return updates.where("update_id >= 20"), updates.where("update_id < 30"), updates
 
 
-def test_stored_statistics_ignore_repeated_and_outdated_updates(spark, awkward_dir, tmp_path):
-    for updates in deliveries(spark, awkward_dir):
+def test_stored_statistics_ignore_repeated_and_outdated_updates(spark, data_dir, tmp_path):
+    for updates in deliveries(spark, data_dir):
         statistics = StoredStatistics(spark, str(tmp_path))
-        statistics.initialize(read_table(spark, awkward_dir, "train_lines"))
+        statistics.initialize(read_table(spark, data_dir, "train_lines"))
         statistics.apply(updates)
     rebuilt = f"SELECT * EXCLUDE previous_term_id FROM ({updates_sql.REFRESH_VOCABULARY})"
-    assert_matches_sql(statistics.vocabulary(), rebuilt, awkward_dir)
-    assert_matches_sql(statistics.vocabulary(40), f"{rebuilt} WHERE term_id < 40", awkward_dir)
+    assert_matches_sql(statistics.vocabulary(), rebuilt, data_dir)
+    assert_matches_sql(statistics.vocabulary(40), f"{rebuilt} WHERE term_id < 40", data_dir)
 
 
-def test_stored_index_ignores_repeated_and_outdated_updates(spark, awkward_dir, model, tmp_path):
-    for updates in deliveries(spark, awkward_dir):
+def test_stored_index_ignores_repeated_and_outdated_updates(spark, data_dir, model, tmp_path):
+    for updates in deliveries(spark, data_dir):
         index = StoredIndex(model.space, str(tmp_path))
-        index.initialize(read_table(spark, awkward_dir, "train_lines"))
+        index.initialize(read_table(spark, data_dir, "train_lines"))
         index.apply(updates)
     entries = by_concept(index.documents(), "embedding")
-    expected = Expected(awkward_dir).upsert_doc_index()
+    expected = Expected(data_dir).upsert_doc_index()
     assert_same_rows(entries.select("doc_id", "concept", "label", "embedding"), expected)
 
 

@@ -14,22 +14,22 @@ from undertone.streaming.corpus import UpsertCorpus
 
 
 @pytest.fixture(params=["clean_comments", "term_statistics", "vocabulary_drift", "upsert_corpus"])
-def case(request, spark, awkward_dir, tmp_path):
+def case(request, spark, data_dir, tmp_path):
     """A way to create the job afresh, the table that it reads, and SQL for its final result."""
-    path, lexicons = str(tmp_path / "job"), read_lexicon_tables(spark, awkward_dir)
+    path, lexicons = str(tmp_path / "job"), read_lexicon_tables(spark, data_dir)
     create = {
         "clean_comments": lambda: comments.CleanComments(path, lexicons),
         "term_statistics": lambda: comments.TermStatistics(path, lexicons),
         "vocabulary_drift": lambda: comments.VocabularyDrift(
-            path, lexicons, matrix.build_vocabulary(spark, awkward_dir)
+            path, lexicons, matrix.build_vocabulary(spark, data_dir)
         ),
-        "upsert_corpus": lambda: UpsertCorpus(path, read_table(spark, awkward_dir, "train_lines")),
+        "upsert_corpus": lambda: UpsertCorpus(path, read_table(spark, data_dir, "train_lines")),
     }[request.param]
     table = "train_updates" if request.param == "upsert_corpus" else "raw_comments"
     return create, table, getattr(streams_sql, f"STREAM_{request.param.upper()}")
 
 
-def test_crashes_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeypatch, case):
+def test_crashes_before_and_after_a_commit(spark, data_dir, tmp_path, monkeypatch, case):
     create, table, sql = case
     rows, inbox, mark_complete = made_up_tables()[table], tmp_path / "inbox", Folder.mark_complete
 
@@ -53,15 +53,15 @@ def test_crashes_before_and_after_a_commit(spark, awkward_dir, tmp_path, monkeyp
             catch_up()
 
     write_table(inbox / "third.parquet", table, rows)
-    assert_matches_sql(catch_up(), sql, awkward_dir)
+    assert_matches_sql(catch_up(), sql, data_dir)
 
 
-def test_a_table_in_one_file_is_replayed_in_several_batches(spark, awkward_dir, tmp_path):
-    job = UpsertCorpus(str(tmp_path), read_table(spark, awkward_dir, "train_lines"))
-    job.catch_up(replay_table(spark, awkward_dir, "train_updates", n_batches=4))
+def test_a_table_in_one_file_is_replayed_in_several_batches(spark, data_dir, tmp_path):
+    job = UpsertCorpus(str(tmp_path), read_table(spark, data_dir, "train_lines"))
+    job.catch_up(replay_table(spark, data_dir, "train_updates", n_batches=4))
     assert job.store.n_batches() == job.initial_batches + 4
 
 
-def test_the_result_is_empty_before_the_first_batch(spark, awkward_dir, tmp_path):
-    job = comments.CleanComments(str(tmp_path), read_lexicon_tables(spark, awkward_dir))
+def test_the_result_is_empty_before_the_first_batch(spark, data_dir, tmp_path):
+    job = comments.CleanComments(str(tmp_path), read_lexicon_tables(spark, data_dir))
     assert job.result().count() == 0

@@ -78,7 +78,7 @@ def test_without_rules_every_word_is_its_own_root(spark):
 
 
 @pytest.fixture(scope="module")
-def annotated(spark, awkward_dir):
+def annotated(spark, data_dir):
     texts = [
         "Badoknya dikilur Joko, 3.5 badok-badok!! Yang @ani 😂 http://example.com/a.\n\n<b>bdk",
         "dan dibadok. dan berkilur. dan tersumas. itu badoknya. itu kiluran. itu pesumas.",
@@ -87,7 +87,7 @@ def annotated(spark, awkward_dir):
         " \n ",
     ]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    return sorted(rows_of(annotate(rows, read_lexicon_tables(spark, awkward_dir))))
+    return sorted(rows_of(annotate(rows, read_lexicon_tables(spark, data_dir))))
 
 
 def test_annotation_of_one_comment(annotated):
