@@ -46,7 +46,8 @@ class Cleaner:
     def __init__(self, stopword_lines, dictionary_lines, lemma_forms, affix_rules):
         self.stopwords = {line for (line,) in stopword_lines}
         self.lemmas = {form: lemma.lower() for form, lemma in lemma_forms if lemma is not None}
-        dictionary, rules = {line.split(" ")[0] for (line,) in dictionary_lines}, sorted(affix_rules)
+        dictionary = {line.split(" ")[0] for (line,) in dictionary_lines}
+        rules = sorted(affix_rules)
         self.stem = cache(lambda word: stem(word, dictionary, rules))
 
     def terms(self, text: str | None, recipe: str = "cleaned") -> list[str]:

@@ -340,7 +340,8 @@ class Expected(Tables):
             yield from ((row["comment_id"], c, x) for c, x in enumerate(row["embedding"]))
 
     def threads(self) -> dict:
-        return grouped((row["article_id"], row) for row in self.feed if row["article_id"] is not None)
+        attached = [row for row in self.feed if row["article_id"] is not None]
+        return grouped((row["article_id"], row) for row in attached)
 
     def article_flag_report(self):
         for article, rows in self.threads().items():
@@ -352,7 +353,8 @@ class Expected(Tables):
             yield article, len(rows), len(scored), flagged, flagged / len(rows), mean, worst
 
     def daily_concept_trends(self):
-        dated = [row for row in self.feed if row["posted_at"] and unit(row["embedding"]) is not None]
+        directed = [row for row in self.feed if unit(row["embedding"]) is not None]
+        dated = [row for row in directed if row["posted_at"]]
         counts = Counter((row["posted_at"].date(), dominant(row["embedding"])) for row in dated)
         totals = Counter(row["posted_at"].date() for row in dated)
         for (day, concept), n in counts.items():
@@ -394,7 +396,9 @@ class Expected(Tables):
 
     def stream_standing_searches(self):
         keys = np.array([row["comment_id"] for row in self.feed])
-        embeddings = np.reshape([row["embedding"] for row in self.feed], (len(keys), self.model.rank))
+        embeddings = np.reshape(
+            [row["embedding"] for row in self.feed], (len(keys), self.model.rank)
+        )
         for key, text in self.requests("query"):
             if self.model.weights(split(text)):
                 found = top(embeddings @ self.model.embed(split(text)), keys, 10)

@@ -65,7 +65,8 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     fields = [field.split() for field in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def made_up_tables() -> dict[str, list[tuple]]:
@@ -115,7 +116,8 @@ def made_up_tables() -> dict[str, list[tuple]]:
     chance.shuffle(feed)
 
     targets = [*doc_ids[:15], *[doc_ids[20]] * 10, short_id, *range(900, 915), *range(900, 905)]
-    rewrites = labelled(len(targets) - 4, line) + [("sara", text) for text in (None, "", "x", "a b")]
+    rewrites = labelled(len(targets) - 4, line)
+    rewrites += [("sara", text) for text in (None, "", "x", "a b")]
     chance.shuffle(rewrites)
     updates = [
         (number, doc_id, *rewrite, moment([1]))

@@ -90,7 +90,8 @@ def test_a_saved_model_serves_every_other_job(run, spark, data_dir, tmp_path):
     for request in (("--term", "badok"), ("--terms-like", "badok"), ("--doc", 2**63 - 1)):
         assert len(run("find", *model, *request)) == 1 + 10
 
-    write_table(tmp_path / "inbox" / "all.parquet", "raw_comments", made_up_tables()["raw_comments"])
+    comments = made_up_tables()["raw_comments"]
+    write_table(tmp_path / "inbox" / "all.parquet", "raw_comments", comments)
     feed = (*model, "--comments", tmp_path / "inbox", "--lexicons", data_dir, "--output")
     for command in ("score", "embed", "moderate"):
         run(command, *feed, tmp_path / command)

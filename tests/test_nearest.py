@@ -12,8 +12,9 @@ from tests.comparison import assert_same_rows, rows_of
 from undertone.kernels.arrays import to_vectors, unit_rows
 from undertone.kernels.matching import arrange, best_matches
 from undertone.operators import cells, matching, nearest
-from undertone.operators.joins import BROADCAST_SETTING
+from undertone.operators.joins import Size
 from undertone.operators.nearest import NearestIndex, ranked_matches
+from undertone.operators.search import nearest_others
 
 WIDTH = 6
 
@@ -54,6 +55,12 @@ def search(spark, probes, items, k, recall=1.0):
     return matched, expected
 
 
+@pytest.fixture
+def huge_items(monkeypatch):
+    """Makes any items measure as far too large to broadcast."""
+    monkeypatch.setattr(nearest, "measure", lambda table: Size(rows=10**9, bytes=10**12))
+
+
 @pytest.fixture
 def small_cells(monkeypatch):
     """Shrinks the limits, so that a few thousand vectors need leaders, cells and tiles."""
@@ -65,9 +72,9 @@ def small_cells(monkeypatch):
 
 
 @pytest.fixture(params=["items broadcast", "probes broadcast", "cells"])
-def route(request, setting):
+def route(request):
     if request.param != "items broadcast":
-        setting(BROADCAST_SETTING, -1)
+        request.getfixturevalue("huge_items")
     if request.param == "cells":
         request.getfixturevalue("small_cells")
 
@@ -78,6 +85,19 @@ def test_every_route_is_exact(spark, route, scale):
     assert_same_rows(ranked_matches(matched, "id", "score"), expected)
 
 
+def test_a_table_can_be_searched_for_its_own_rows(spark, route):
+    ids, vectors = np.arange(900), unit_rows(awkward(900, 3))
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, np.nan)
+    expected = [
+        (own, rank, other)
+        for own, scores in enumerate(cosines)
+        for rank, (other, _) in enumerate(brute_force.top(scores, -ids, 4), 1)
+    ]
+    matched = nearest_others(frame(spark, "id", ids, vectors), WIDTH, 4, "-id")
+    assert_same_rows(ranked_matches(matched, "id AS other"), expected)
+
+
 @pytest.mark.parametrize("n_items", [0, 3])
 def test_too_few_items_keep_every_probe(spark, route, n_items):
     matched, _ = search(spark, awkward(20, 2), clustered(n_items, 3), k=7)
@@ -86,7 +106,7 @@ def test_too_few_items_keep_every_probe(spark, route, n_items):
 
 
 def test_a_few_unsettled_probes_scan_the_remaining_items(
-    spark, no_broadcast, small_cells, monkeypatch
+    spark, huge_items, small_cells, monkeypatch
 ):
     monkeypatch.setattr(nearest, "FEW_PROBES", 300)
     matched, expected = search(spark, awkward(300, 2), awkward(3000, 3), k=5)

@@ -51,7 +51,8 @@ def test_vocabulary_cut_by_histogram_equals_the_plain_cut(spark, data_dir, monke
 
 def test_running_totals_cross_range_borders(spark):
     steps = [None, -9000, -4097, -4096, -1, 0, 4095, 4096, 10**12]
-    counts = spark.createDataFrame([(step, 2**i) for i, step in enumerate(steps)], "step long, n long")
+    rows = [(step, 2**i) for i, step in enumerate(steps)]
+    counts = spark.createDataFrame(rows, "step long, n long")
     assert_same_rows(
         windows.with_totals_above(counts, "step", ["n"]).select("step", "n_all", "n_above"),
         [(step, 511, 512 - 2 ** (i + 1)) for i, step in enumerate(steps)],

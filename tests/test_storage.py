@@ -3,12 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.expected import Expected
 from tests.made_up import made_up_tables
 from undertone.operators.concepts import by_concept
+from undertone.operators.model import LsaModel
 from undertone.plans.maintenance import StoredIndex, StoredStatistics
 from undertone.queries import corpus, inputs, updates_sql
 from undertone.sources.increments import IncrementalTables, Table
@@ -45,9 +47,9 @@ def test_a_failed_save_leaves_the_earlier_model_in_use(spark, model, tmp_path):
         load_model(spark, path)
     save_model(model.truncated(2), path)
 
-    failing = model.documents.selectExpr("doc_id", "string(raise_error('disk full')) label", "embedding")
+    failing = model.documents.withColumn("label", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        save_model(type(model)(model.space, failing), path)
+        save_model(LsaModel(model.space, failing), path)
     assert load_model(spark, path).space.rank == 2
 
     save_model(model.truncated(3), path)

@@ -31,14 +31,14 @@ class CountingProduct:
 @pytest.mark.parametrize(
     "matrix, rank",
     [
-        pytest.param(RANDOM.standard_normal((900, 700)), 18, id="flat spectrum that needs restarts"),
+        pytest.param(RANDOM.standard_normal((900, 700)), 18, id="flat spectrum, with restarts"),
         pytest.param(RANDOM.standard_normal((500, 400)), 150, id="high rank"),
         pytest.param(RANDOM.standard_normal((5, 300)), 18, id="fewer rows than concepts"),
         pytest.param(RANDOM.standard_normal((300, 11)), 18, id="fewer columns than concepts"),
         pytest.param(RANDOM.standard_normal((30, 1)), 1, id="one column"),
         pytest.param(with_spectrum([3] * 15 + [2] * 15 + [1] * 50, 200), 18, id="repeated values"),
         pytest.param(with_spectrum([2] * 40, 200), 18, id="all values equal"),
-        pytest.param(with_spectrum([1e4, *np.linspace(2, 1, 99)], 300), 18, id="one dominant value"),
+        pytest.param(with_spectrum([1e4, *np.linspace(2, 1, 99)], 300), 18, id="dominant value"),
         pytest.param(np.zeros((4, 9)), 3, id="all zero"),
         pytest.param(np.zeros((0, 0)), 3, id="empty"),
     ],
@@ -83,7 +83,7 @@ def test_sample_model_matches_numpy_and_mllib(spark, sample_dir, truth):
 def test_summing_partial_products_by_shuffle_changes_nothing(spark, sample_dir, truth, monkeypatch):
     monkeypatch.setattr(gram, "MAX_COLLECTED_BYTES", 0)
     monkeypatch.setattr(gram, "MAX_ENTRIES_PER_TASK", 800)
-    monkeypatch.setattr(gram, "SLICE_BYTES", 8000)
+    monkeypatch.setattr(gram, "TERMS_PER_SLICE", 300)
     space = fit_model(training_lines(spark, sample_dir).repartition(7), rank=3).space
     np.testing.assert_allclose(space.factors.T, truth.v[:, :3], atol=1e-11)
 

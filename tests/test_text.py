@@ -27,10 +27,8 @@ from undertone.sources.tables import SCHEMAS
             {"x y\r\n\nz\rw": ["x y", "", "z", "w"], "\ufeffa\n": ["a"], "\n": [""], "": []},
         ),
         (text.split_lines, {"a\u2028b\x85c\x0b": ["a\u2028b\x85c\x0b"], None: []}),
-        (
-            text.tokenize,
-            {"Anak-anak bermain. Gol!": ["Anak-anak", "bermain", "Gol"], "a--b_c'": ["a", "b", "c"]},
-        ),
+        (text.tokenize, {"Anak-anak bermain. Gol!": ["Anak-anak", "bermain", "Gol"]}),
+        (text.tokenize, {"a--b_c'": ["a", "b", "c"], "it's 2²": ["it's", "2²"]}),
         (text.tokenize, {"a-" * 50_000 + "a": ["a-" * 50_000 + "a"], None: []}),
         (text.strip_non_letters, {"anak-anak": "anakanak", "gol2": "gol", "123": ""}),
         (text.is_term, {"Bola": True, "di": False, "gol2": False, "für": True, "abc\n": False}),

@@ -78,17 +78,19 @@ def describe(spark: SparkSession, options: Options) -> DataFrame:
 
 def find(spark: SparkSession, options: Options) -> DataFrame:
     """Look up the documents or terms that best match a query, a term or a document."""
-    model, request, n = load_model(spark, options.model), spark.range(1), options.top
+    model, n = load_model(spark, options.model), options.top
+
+    def request(column: str, value: str | int) -> DataFrame:
+        return spark.range(1).select(F.lit(value).alias(column))
+
     if options.query is not None:
-        terms = with_terms(request.select(F.lit(options.query).alias("text")))
-        found = search.top_docs_for_query(model, terms, n)
+        found = search.top_docs_for_query(model, with_terms(request("text", options.query)), n)
     elif options.doc is not None:
-        found = search.top_docs_for_doc(model, request.select(F.lit(options.doc).alias("doc_id")), n)
+        found = search.top_docs_for_doc(model, request("doc_id", options.doc), n)
     elif options.term is not None:
-        found = search.top_docs_for_term(model, request.select(F.lit(options.term).alias("term")), n)
+        found = search.top_docs_for_term(model, request("term", options.term), n)
     else:
-        term = request.select(F.lit(options.terms_like).alias("term"))
-        found = search.top_terms_for_term(model.space, term, n)
+        found = search.top_terms_for_term(model.space, request("term", options.terms_like), n)
     return found.orderBy("rank")
 
 
@@ -204,15 +206,14 @@ def build_parser() -> Parser:
         return added
 
     whole_files = {"help": "Parquet table of whole comment files"}
-    line_files = {"nargs": 2, "action": "append", "metavar": ("LABEL", "PATH"), "help": "repeatable"}
+    repeatable = {"action": "append", "help": "text files of one class; repeatable"}
+    line_files = {"nargs": 2, "metavar": ("LABEL", "PATH"), **repeatable}
 
     options = command(clean, _lexicon_options)
     options.add_argument("--output", required=True)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", **whole_files)
-    source.add_argument(
-        "--text", nargs=3, action="append", metavar=("CORPUS", "LABEL", "PATH"), help="repeatable"
-    )
+    source.add_argument("--text", nargs=3, metavar=("CORPUS", "LABEL", "PATH"), **repeatable)
 
     options = command(tune, _grid_options)
     options.add_argument("--train", required=True, **line_files)

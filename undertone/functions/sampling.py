@@ -1,0 +1,9 @@
+"""Samples that steer an algorithm without deciding its result."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def hash_sample(identity: str, share: float, purpose: str) -> Column:
+    """Whether a row is among about ``share`` of all. A retried task chooses the same rows."""
+    return F.expr(f"abs(xxhash64({identity}, '{purpose}') / {2.0**63!r}) <= {share!r}D")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the regex engine's stack flat on very long tokens.
 TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+"
 LINE_END_PATTERN = r"\r\n|\r|\n"
-MIN_TERM_LENGTH = 3
+# A term is three or more letters.
+TERM_PATTERN = r"\p{L}{3,}+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -30,7 +31,7 @@ def tokenize(text: Column | str) -> Column:
 
 def letter_runs(text: Column | str) -> Column:
     """Lower-case runs of three or more letters: terms for text that has no lexicons."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(rf"\p{{L}}{{{MIN_TERM_LENGTH},}}"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TERM_PATTERN), 0)
 
 
 def split_terms(text: Column | str) -> Column:
@@ -40,8 +41,8 @@ def split_terms(text: Column | str) -> Column:
     empty term once; a line of nothing but spaces holds no term.
     """
     line = or_empty(text)
-    trimmed = F.rtrim(line)
-    return F.when(F.regexp_like(line, F.lit(r"\A ++\z")), F.array()).otherwise(F.split(trimmed, " "))
+    only_spaces = line.rlike(r"\A ++\z")
+    return F.when(only_spaces, F.array()).otherwise(F.split(F.rtrim(line), " "))
 
 
 def strip_non_letters(token: Column | str) -> Column:
@@ -51,7 +52,7 @@ def strip_non_letters(token: Column | str) -> Column:
 
 def is_term(token: Column | str) -> Column:
     """Whether a token is all letters and long enough to be a term."""
-    return F.regexp_like(token, F.lit(rf"\A\p{{L}}{{{MIN_TERM_LENGTH},}}+\z"))
+    return F.regexp_like(token, F.lit(rf"\A{TERM_PATTERN}\z"))
 
 
 def term_frequencies(terms: str) -> Column:

@@ -25,13 +25,13 @@ def dot(left: str, right: str) -> Column:
 def unit(vector: str) -> Column:
     """The vector at length 1; null if it is negligible or holds a null, NaN or infinity."""
     # No lambda nests in another here: Spark cannot pass such an expression to a Python function.
-    norm = _length_sql(vector)
-    return F.expr(
-        f"""
-        CASE WHEN {norm} BETWEEN {NEGLIGIBLE} AND {sys.float_info.max}
-             THEN zip_with(`{vector}`, array_repeat({norm}, size(`{vector}`)), (x, n) -> x / n) END
-        """
-    )
+    divisors = f"""
+        transform(array({_length_sql(vector)}), norm ->
+            CASE WHEN norm BETWEEN {NEGLIGIBLE} AND {sys.float_info.max}
+                 THEN array_repeat(norm, size(`{vector}`)) END
+        )[0]
+    """
+    return F.expr(f"zip_with(`{vector}`, {divisors}, (x, norm) -> x / norm)")
 
 
 def dominant_position(vector: str) -> Column:
@@ -49,3 +49,11 @@ def dominant_position(vector: str) -> Column:
         END
         """
     )
+
+
+def numbered_entries(array: str) -> Column:
+    """``posexplode`` for an array that is costly to compute.
+
+    Given a bare column, Spark adds a filter for empty arrays that computes the column again.
+    """
+    return F.expr(f"posexplode(slice(`{array}`, 1, size(`{array}`)))")

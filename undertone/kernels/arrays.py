@@ -1,10 +1,25 @@
 """Moving vectors between Arrow list columns and NumPy matrices."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def gathered(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of just over ``min_bytes``, and then what is left."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The non-null vectors of a column as the rows of a matrix."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors) - vectors.null_count, width)

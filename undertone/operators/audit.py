@@ -53,6 +53,6 @@ def dictionary_gaps(comments: DataFrame, lexicons: Lexicons) -> DataFrame:
 
 
 def lexicon_usage(lexicon: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """Every ``word`` of a lexicon with its ``occurrences``; zero marks an entry that does nothing."""
+    """Every ``word`` of a lexicon with its ``occurrences``; zero marks an unused entry."""
     used = lexicon.join(word_counts.where("word != ''"), "word", "left")
     return used.selectExpr("word", "coalesce(occurrences, 0) AS occurrences")

@@ -5,9 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from undertone.functions.sampling import hash_sample
 from undertone.functions.vectors import length
 from undertone.kernels.arrays import to_lists, to_matrix, unit_rows
 from undertone.kernels.cells import cells_to_visit, grow_tree, home_cells
@@ -26,47 +27,47 @@ class Band(NamedTuple):
 
     number: int
     size: int
+    n_distinct: int
     longest: float
 
 
-def with_band(items: DataFrame) -> DataFrame:
-    """The items that have a ``vector``, with its ``length`` and the number of its ``band``."""
-    measured = items.where("vector IS NOT NULL").withColumn("length", length("vector"))
-    return measured.selectExpr("*", "int(rint(4 * ln(greatest(length, 1e-12)))) AS band")
+def banded(items: DataFrame) -> DataFrame:
+    """Materialize the items that have a ``vector``, with its ``length`` and ``band`` number."""
+    measured = materialize(items.withColumn("length", length("vector")))
+    band = "int(rint(4 * ln(greatest(length, 1e-12)))) AS band"
+    return measured.where("vector IS NOT NULL").selectExpr("*", band)
 
 
 def list_bands(items: DataFrame) -> list[Band]:
     """The bands of the items, longest first. Lengths are padded against rounding errors."""
-    longest = F.expr("max(length) * (1 + 1e-12) + 1e-300")
-    return sorted(
-        (Band(*row) for row in items.groupBy("band").agg(F.count("*"), longest).collect()),
-        reverse=True,
+    bands = items.groupBy("band").agg(
+        F.expr("count(*)"),
+        F.expr("approx_count_distinct(xxhash64(vector))"),
+        F.expr("max(length) * (1 + 1e-12) + 1e-300"),
     )
+    return sorted((Band(*row) for row in bands.collect()), reverse=True)
 
 
-def hash_sample(identity: str, share: float, purpose: str) -> Column:
-    """A repeatable choice of about ``share`` of the rows, independent for each purpose."""
-    return F.expr(f"abs(xxhash64({identity}, '{purpose}') / {2.0**63!r}) <= {share!r}D")
+def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` most preferred of equal vectors; no other copy can ever be a match."""
+    copies = [F.xxhash64("vector"), "vector"]
+    return top_per_group(items, copies, [F.desc("preference")], k).drop("rank")
 
 
 class CellIndex:
-    """Items of :func:`with_band`, each assigned to a ``cell``.
-
-    Of equal vectors only the ``k`` most preferred can ever be a match, so the rest are left out
-    and a much-copied text cannot crowd a cell.
-    """
+    """Items of :func:`banded`, each assigned to a ``cell`` that no much-copied text can crowd."""
 
     def __init__(self, items: DataFrame, width: int, k: int):
         self._width = width
-        copies = [F.xxhash64("vector"), "vector"]
-        distinct = materialize(top_per_group(items, copies, [F.desc("preference")], k).drop("rank"))
+        distinct = materialize(without_surplus_copies(items, k))
         bands = list_bands(distinct)
 
         total_bytes = 8 * width * sum(band.size for band in bands)
         share = min(SAMPLE_SHARE, MAX_SAMPLE_BYTES / max(total_bytes, 1))
         sampled = distinct.where(hash_sample("preference", share, "cells"))
         sample = sampled.select("preference", "band", "vector").toArrow().sort_by("preference")
-        units, sample_bands = unit_rows(to_matrix(sample["vector"], width)), sample["band"].to_numpy()
+        units = unit_rows(to_matrix(sample["vector"], width))
+        sample_bands = sample["band"].to_numpy()
         per_cell, numbers = max(ITEMS_PER_CELL * share, MIN_SAMPLE_PER_CELL), itertools.count()
         trees = {
             band.number: (
@@ -98,8 +99,8 @@ class CellIndex:
 
         @F.arrow_udf("array<bigint>")
         def visited_cells(vectors: pa.Array, needed: pa.Array) -> pa.Array:
-            trees = list(shared.value.values())
-            rows, cells = cells_to_visit(trees, to_matrix(vectors, width), needed.to_numpy(), reach).T
+            trees, matrix = list(shared.value.values()), to_matrix(vectors, width)
+            rows, cells = cells_to_visit(trees, matrix, needed.to_numpy(), reach).T
             return to_lists(pa.array(cells), np.bincount(rows, minlength=len(vectors)))
 
         return probes.withColumn("cell", F.explode(visited_cells("vector", "needed")))

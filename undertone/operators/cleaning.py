@@ -38,7 +38,8 @@ def _beside_text(rows: DataFrame) -> list[str]:
 
 def explode_tokens(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per ``token`` as written, with its ``position`` from 0."""
-    return rows.select(*_beside_text(rows), F.posexplode(tokenize("text")).alias("position", "token"))
+    tokens = F.posexplode(tokenize("text")).alias("position", "token")
+    return rows.select(*_beside_text(rows), tokens)
 
 
 def explode_words(rows: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def remove_stopwords(tokens: DataFrame, column: str, stopwords: DataFrame) -> Da
 
 
 def lemmatize_words(words: DataFrame, lemmas: DataFrame) -> DataFrame:
-    """Add the lower-cased ``lemma`` of each ``word``, which is the word itself if none is listed."""
+    """Add the lower-cased ``lemma`` of each ``word``: the word itself if none is listed."""
     listed = lemmas.where("form != ''").selectExpr("form AS word", "lower(lemma) AS listed_lemma")
     joined = words.join(listed, "word", "left")
     return joined.selectExpr(*words.columns, "coalesce(listed_lemma, word) AS lemma")

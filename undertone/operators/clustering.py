@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from undertone.functions.sampling import hash_sample
 from undertone.functions.vectors import unit
 from undertone.kernels.arrays import to_matrix, to_vectors
 from undertone.kernels.centres import distant_points, group_sums, improve_centres, nearest_centre
-from undertone.operators.cells import hash_sample
 from undertone.operators.model import LsaModel
 from undertone.sources.workspace import materialize
 
@@ -51,7 +51,10 @@ def cluster_documents(model: LsaModel, n_clusters: int, unsettled: float = 0.005
         used = centres[sizes > 0]
         means = sums[sizes > 0] / sizes[sizes > 0, None]
         outlier = _farthest_point(points, used, means) if len(used) < n_clusters else None
-        previous, centres = (used, means) if outlier is None else (None, np.vstack([means, outlier]))
+        if outlier is None:
+            previous, centres = used, means
+        else:
+            previous, centres = None, np.vstack([means, outlier])
     raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes.")
 
 

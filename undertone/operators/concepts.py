@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from undertone.defaults import TOP_N
 from undertone.functions.scores import level
-from undertone.functions.vectors import dominant_position, dot, unit
-from undertone.operators.model import ConceptSpace, LsaModel
+from undertone.functions.vectors import dominant_position, dot, numbered_entries, unit
+from undertone.operators.model import ConceptSpace, LsaModel, embed_rows
 from undertone.operators.windows import top_per_group
 
 
@@ -16,7 +16,7 @@ def by_concept(rows: DataFrame, *vectors: str) -> DataFrame:
     The first vector sets the number of rows; the others may be null.
     """
     others = rows.drop(*vectors).columns
-    entries = rows.selectExpr(*others, *vectors[1:], f"posexplode(slice({vectors[0]}, 1, {2**30}))")
+    entries = rows.select(*others, *vectors[1:], numbered_entries(vectors[0]))
     return entries.selectExpr(
         *others,
         "pos AS concept",
@@ -32,7 +32,7 @@ def term_embeddings(space: ConceptSpace) -> DataFrame:
 
 
 def document_embeddings(model: LsaModel) -> DataFrame:
-    """Per document, its ``embedding`` in ``US``, its row ``u`` of ``U``, and a ``unit`` embedding."""
+    """Per document, its row ``u`` of ``U``, its ``embedding`` in ``US``, and that as a ``unit``."""
     return model.documents.withColumns(
         {"u": model.space.over_sigma("embedding"), "unit": unit("embedding")}
     )
@@ -70,22 +70,21 @@ def label_profile(model: LsaModel) -> DataFrame:
 
 
 def reconstruction_error(space: ConceptSpace, rows: DataFrame) -> DataFrame:
-    """Replace ``terms`` by their TF-IDF ``energy`` and the ``residual_share`` that the space misses.
+    """Replace ``terms`` by their TF-IDF ``energy`` and the ``residual_share`` left unexplained.
 
     ``V`` is orthonormal, so the residual is the energy less the squared embedding, and no dense
     row of the reconstruction is ever built.
     """
-    measured = rows.withColumns({"energy": space.energy("terms"), "embedding": space.embed("terms")})
+    measured = embed_rows(space, rows.withColumn("energy", space.energy("terms")))
     residual = F.greatest(F.col("energy") - dot("embedding", "embedding"), F.lit(0.0))
-    return measured.withColumn("residual_share", F.try_divide(residual, "energy")).drop(
-        "terms", "embedding"
-    )
+    return measured.withColumn("residual_share", F.try_divide(residual, "energy")).drop("embedding")
 
 
 def concept_drift(old: ConceptSpace, new: ConceptSpace) -> DataFrame:
-    """Per old concept, the ``new_concept`` most like it, their ``similarity`` and what is ``retained``.
+    """Per old concept, the ``new_concept`` most like it and their ``similarity``.
 
     Concepts are compared by the magnitude of their dot product over the shared terms.
+    ``retained`` is the share of the old concept that all new concepts together still span.
     """
     old_weights = by_concept(old.terms().select("term", "v"), "v")
     shared = old_weights.join(F.broadcast(new.terms().selectExpr("term", "v AS new_v")), "term")

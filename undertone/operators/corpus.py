@@ -62,7 +62,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("doc_id").agg(newest.alias("newest")).select("newest.*")
 
 
+def updated_ids(updates: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` values. Joining on these alone spares a large table its shuffle."""
+    return updates.select("doc_id").distinct()
+
+
 def apply_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The corpus after each document's latest update has replaced or added its row."""
-    untouched = lines.join(updates.select("doc_id").distinct(), "doc_id", "left_anti")
+    untouched = lines.join(updated_ids(updates), "doc_id", "left_anti")
     return untouched.unionByName(latest_versions(updates).select(*lines.columns))

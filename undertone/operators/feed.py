@@ -32,12 +32,14 @@ def article_flag_report(predictions: DataFrame, classes: Classes = CLASSES) -> D
 
 def daily_concept_trends(embedded: DataFrame) -> DataFrame:
     """Per posting day and concept, the comments it dominates, their share and the daily change."""
-    days = embedded.where("posted_at IS NOT NULL").groupBy(
+    dated = embedded.where("posted_at IS NOT NULL").select(
         utc_day("posted_at").alias("day"), dominant_position("embedding").alias("concept")
     )
     # Filtering on the count keeps Spark from embedding every comment again for a pushed filter.
-    counts = days.count().selectExpr("day", "concept", "if(concept IS NULL, 0, count) AS n_comments")
-    yesterday = "PARTITION BY concept ORDER BY unix_date(day) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    counts = dated.groupBy("day", "concept").agg(F.expr("count(concept) AS n_comments"))
+    yesterday = (
+        "PARTITION BY concept ORDER BY unix_date(day) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    )
     return counts.where("n_comments > 0").selectExpr(
         "*",
         "n_comments / sum(n_comments) OVER (PARTITION BY day) AS share",

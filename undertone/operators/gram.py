@@ -1,45 +1,50 @@
 """Products of the distributed TF-IDF matrix ``A`` with a few dense directions: ``AᵀA X``."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from undertone.kernels.arrays import gathered
 from undertone.kernels.sparse import PACKED_SCHEMA, add_gram_product, pack, unpack, weigh
 
-# A task returns a dense partial product, so it should hold several entries per term to pay off.
+# This many bytes of terms are packed into one block of matrix rows.
+BLOCK_BYTES = 8 * 2**20
+# A task returns a partial product over the terms, so it takes several entries per term to pay off.
 MIN_ENTRIES_PER_TERM = 2
 MAX_ENTRIES_PER_TASK = 100_000_000
-# Partial products travel in slices. Beyond the second size, a shuffle adds them up first.
-SLICE_BYTES = 2**20
-MAX_COLLECTED_BYTES = 256 * 2**20
+# Partial products travel in slices of terms. Beyond the given size, a shuffle adds them up first.
+TERMS_PER_SLICE = 4096
+MAX_COLLECTED_BYTES = 512 * 2**20
 
-SLICE_SCHEMA = "start bigint, values binary"
+SLICE_SCHEMA = "start bigint, offsets binary, values binary"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class GramOperator:
     """Caches the documents' TF-IDF rows for repeated products. Use it in a ``with`` block.
 
-    ``AᵀA`` is never formed, and the rows stay on the executors. The cache keeps its lineage, so
-    Spark rebuilds what a lost executor held.
+    ``AᵀA`` is never formed, and the rows stay on the executors that read them. The cache keeps its
+    lineage, so Spark rebuilds what a lost executor held.
     """
 
     def __init__(self, documents: DataFrame, vocabulary: pa.Table):
         self._context = documents.sparkSession.sparkContext
         lookup = self._context.broadcast(vocabulary.select(["term", "idf"]).combine_chunks())
 
-        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pack(weigh(batch["terms"], lookup.value))
+        def pack_blocks(batches: Batches) -> Batches:
+            for block in gathered(batches, BLOCK_BYTES):
+                yield pack(weigh(block["terms"].combine_chunks(), lookup.value))
 
         n_entries = int(vocabulary["doc_freq"].to_numpy().sum())
         worthwhile = n_entries // max(MIN_ENTRIES_PER_TERM * len(vocabulary), 1)
         needed = math.ceil(n_entries / MAX_ENTRIES_PER_TASK)
-        self._n_tasks = max(min(worthwhile, self._context.defaultParallelism), needed, 1)
-        balanced = documents.select("terms").repartition(self._n_tasks)
-        self._blocks = balanced.mapInArrow(pack_batches, PACKED_SCHEMA)
+        self._max_tasks = max(min(worthwhile, self._context.defaultParallelism), needed, 1)
+        merged = documents.select("terms").coalesce(self._max_tasks)
+        self._blocks = merged.mapInArrow(pack_blocks, PACKED_SCHEMA)
 
     def __enter__(self) -> "GramOperator":
         self._blocks.persist()
@@ -54,36 +59,44 @@ class GramOperator:
 
     def multiply(self, directions: np.ndarray) -> np.ndarray:
         """``AᵀA x`` for each row ``x`` of ``directions``, in one pass over the matrix."""
-        shared = self._context.broadcast(directions)
-        slice_size = SLICE_BYTES // directions.itemsize
+        shared, n_directions = self._context.broadcast(directions), len(directions)
 
-        def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def partial_product(batches: Batches) -> Batches:
             total = np.zeros(shared.value.shape)
             for batch in batches:
-                for record in batch.to_pylist():
-                    add_gram_product(total, unpack(record), shared.value)
-            for start in range(0, total.size, slice_size):
-                yield _slice_record(start, total.ravel()[start : start + slice_size])
+                for block in batch.to_pylist():
+                    add_gram_product(total, unpack(block), shared.value)
+            yield _to_slices(total, 0)
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            start = key[0].as_py()
+            yield _to_slices(_sum_slices(batches, start, (n_directions, TERMS_PER_SLICE)), start)
 
         slices = self._blocks.mapInArrow(partial_product, SLICE_SCHEMA)
-        if self._n_tasks * directions.nbytes > MAX_COLLECTED_BYTES:
-            slices = slices.groupBy("start").applyInArrow(_add_slices, SLICE_SCHEMA)
+        if self._max_tasks * directions.nbytes > MAX_COLLECTED_BYTES:
+            slices = slices.groupBy("start").applyInArrow(add_up, SLICE_SCHEMA)
         collected = slices.toArrow()
         shared.destroy()
-
-        product = np.zeros(directions.size)
-        for start, values in zip(collected["start"].to_pylist(), collected["values"]):
-            product[start : start + slice_size] += np.frombuffer(values.as_buffer())
-        return product.reshape(directions.shape)
-
-
-def _slice_record(start: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "values": [values.tobytes()]})
-
-
-def _add_slices(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Sum the tasks' versions of one slice as they stream past."""
-    parts = (np.frombuffer(values.as_buffer()) for batch in batches for values in batch["values"])
-    yield _slice_record(key[0].as_py(), sum(parts))
+        return _sum_slices(collected.to_batches(), 0, directions.shape)
+
+
+def _to_slices(product: np.ndarray, first_term: int) -> pa.RecordBatch:
+    """The non-zero columns of a product, whose first column is that of ``first_term``."""
+    slices = {"start": [], "offsets": [], "values": []}
+    for start in range(0, product.shape[1], TERMS_PER_SLICE):
+        columns = product[:, start : start + TERMS_PER_SLICE]
+        offsets = np.flatnonzero(columns.any(axis=0))
+        slices["start"].append(first_term + start)
+        slices["offsets"].append(offsets.astype(np.int32).tobytes())
+        slices["values"].append(columns.take(offsets, axis=1).tobytes())
+    return pa.record_batch(slices)
+
+
+def _sum_slices(batches: Iterable[pa.RecordBatch], first_term: int, shape: tuple) -> np.ndarray:
+    """Add up slices as they stream past; the inverse of :func:`_to_slices`."""
+    product = np.zeros(shape)
+    for batch in batches:
+        for part in batch.to_pylist():
+            columns = part["start"] - first_term + np.frombuffer(part["offsets"], np.int32)
+            product[:, columns] += np.frombuffer(part["values"]).reshape(len(product), -1)
+    return product

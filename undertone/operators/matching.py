@@ -16,11 +16,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from undertone.defaults import SCORE_SCALE
 from undertone.functions.scores import level
+from undertone.kernels.arrays import gathered
 from undertone.kernels.matching import Items, arrange, best_matches
 from undertone.operators.windows import top_per_group
 
 # A task sees about this many items, and as many probes, at a time.
 TILE_ROWS = 32_768
+# A scan reports challengers once per this many bytes of items.
+SCAN_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Matcher:
         return F.array().cast(ArrayType(self.match_type))
 
     def floors(self) -> list[Column]:
-        """``floor_level`` and ``floor_preference``, which an item must beat to enter ``matches``."""
+        """``floor_level`` and ``floor_preference``, which an item must beat to be a match."""
         worst = f"get(matches, {self.k - 1})"
         return [
             F.coalesce(level(f"{worst}.score"), F.lit(float("-inf"))).alias("floor_level"),
@@ -62,8 +65,8 @@ class Matcher:
         )
 
         def challenge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._challengers(shared.value, pa.table(batch)).to_batches()
+            for stretch in gathered(batches, SCAN_BYTES):
+                yield from self._challengers(shared.value, stretch).to_batches()
 
         return items.mapInArrow(challenge_batches, self._challenger_type())
 
@@ -91,7 +94,8 @@ class Matcher:
             return self._challengers(probes, tile_items.drop_columns(tile))
 
         tile = ["cell", "lane", "shard"]
-        visits = visits.select("cell", "probe_id", "vector", *self.floors())
+        # The new alias keeps the two sides apart when a table is searched for its own rows.
+        visits = visits.select("cell", "probe_id", F.expr("vector AS vector"), *self.floors())
         grids = F.broadcast(parts(visits, "lane").join(parts(items, "shard"), "cell"))
         tiles = tiled(visits, "probe_id", "lane", "shard").cogroup(
             tiled(items, "preference", "shard", "lane")
@@ -106,7 +110,8 @@ class Matcher:
         keyed = f"m -> struct(rint(m.score * {SCORE_SCALE}D) + 0D, m.preference, m AS match)"
         ranked = f"sort_array(transform(concat(matches, entrants), {keyed}), false).match"
         merged = F.expr(f"coalesce(slice({ranked}, 1, {self.k}), matches)")
-        return probes.join(entrants, "probe_id", "left").withColumn("matches", merged).drop("entrants")
+        challenged = probes.join(entrants, "probe_id", "left")
+        return challenged.withColumn("matches", merged).drop("entrants")
 
     def _challenger_type(self) -> StructType:
         return StructType().add("probe_id", "long").add("match", self.match_type)

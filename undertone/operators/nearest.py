@@ -3,7 +3,7 @@
 How it runs depends on measured sizes:
 
 * Items within the broadcast limit are sent to the probes.
-* Otherwise, a few probes are sent to the items.
+* Otherwise, probes that are few and within the limit are sent to the items.
 * If both sides are large, every probe first meets the *leaders*, a few thousand of the longest
   items. That settles each probe whose matches no shorter item can beat. The others are joined
   with their home cell, and then with the cells that could still hold something better.
@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.defaults import SCORE_SCALE
-from undertone.functions.vectors import length
-from undertone.operators.cells import CellIndex, hash_sample, list_bands, with_band
+from undertone.functions.sampling import hash_sample
+from undertone.functions.vectors import length, numbered_entries
+from undertone.operators.cells import CellIndex, banded, list_bands, without_surplus_copies
 from undertone.operators.joins import broadcast_limit, measure
 from undertone.operators.matching import Matcher
 from undertone.sources.workspace import materialize
 
-FEW_PROBES = 2048
+# Up to here, scoring an item for every probe costs less than sorting it into a cell.
+FEW_PROBES = 65_536
 LEADERS = 4096
 # An approximate search sets its reach by the exact answers of about this many probes.
 CALIBRATION_PROBES = 512
@@ -69,13 +71,17 @@ class NearestIndex:
 
         numbered = materialize(probes.withColumn("probe_id", F.monotonically_increasing_id()))
         n_probes = numbered.count()
-        if recall == 1 and n_probes <= FEW_PROBES:
+        if recall == 1 and self._are_few(n_probes):
             unmatched = numbered.withColumn("matches", self._matcher.no_matches())
             matched = self._matcher.merge(unmatched, self._matcher.scan(unmatched, self._items))
         else:
             matched = self._search_in_stages(numbered, (1 - recall) * n_probes)
         return matched.select(*probes.drop("vector").columns, "matches")
 
+    def _are_few(self, n_probes: int) -> bool:
+        size = 8 * (self._matcher.width + 3) * n_probes
+        return n_probes <= FEW_PROBES and size <= broadcast_limit(self._items.sparkSession)
+
     @cached_property
     def _matches_among_all(self) -> Column | None:
         """Matches by broadcast, if the items are small enough."""
@@ -86,23 +92,21 @@ class NearestIndex:
 
     @cached_property
     def _leaders(self) -> _Leaders:
-        items = materialize(with_band(self._items))
+        items, k = banded(self._items), self._matcher.k
         # The most preferred items lead too: they settle probes that score everything alike.
-        favourites = items.select("preference").orderBy(F.desc("preference")).take(self._matcher.k)
+        favourites = items.select("preference").orderBy(F.desc("preference")).take(k)
         least_favourite = favourites[-1].preference if favourites else 0
 
         room, is_leader, max_length = LEADERS, F.lit(True), float("-inf")
         for band in list_bands(items):
-            if band.size > room:
-                in_sample = hash_sample("preference", room / band.size, "leaders")
-                is_leader = F.expr(f"preference >= {least_favourite} OR band > {band.number}") | (
-                    F.expr(f"band = {band.number}") & in_sample
-                )
+            room -= band.n_distinct
+            if room < 0:
+                is_leader = F.expr(f"preference >= {least_favourite} OR band > {band.number}")
                 max_length = band.longest
                 break
-            room -= band.size
-        matches = self._matcher.among(items.where(is_leader).drop("band", "length"))
-        return _Leaders(matches, items.where(~is_leader), max_length, least_favourite)
+        leading = without_surplus_copies(items.where(is_leader).drop("band", "length"), k)
+        others = items.where(~is_leader)
+        return _Leaders(self._matcher.among(leading), others, max_length, least_favourite)
 
     def _with_needed(self, probes: DataFrame) -> DataFrame:
         """Add ``needed``: how far a further item must extend in the probe's direction to match."""
@@ -123,7 +127,7 @@ class NearestIndex:
             return probes
 
         items = leaders.others.where(F.col("length") * (1 + 1e-12) >= least_needed)
-        if n_open <= FEW_PROBES and not allowed_misses:
+        if self._are_few(n_open) and not allowed_misses:
             challengers = matcher.scan(pending, items.drop("band", "length"))
             return settled.unionByName(matcher.merge(pending, challengers))
 
@@ -156,5 +160,5 @@ class NearestIndex:
 def ranked_matches(matched: DataFrame, *columns: str) -> DataFrame:
     """One row per match: the probe's columns, ``rank`` from 1, and the given match columns."""
     others = matched.drop("matches").columns
-    exploded = matched.selectExpr(*others, "posexplode(slice(matches, 1, size(matches)))")
+    exploded = matched.select(*others, numbered_entries("matches"))
     return exploded.selectExpr(*others, "pos + 1 AS rank", *[f"col.{column}" for column in columns])

@@ -111,7 +111,7 @@ def term_thesaurus(space: ConceptSpace, n: int = TOP_N) -> DataFrame:
 
 
 def keyword_search(matrix: DocumentTermMatrix, requests: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per ``request_id``, the documents sharing one of its ``terms`` with the largest ``A[d] · q``."""
+    """Per ``request_id``, the documents with any of its ``terms`` and the largest ``A[d] · q``."""
     weights = tfidf_weights(requests.select("request_id", "terms"), matrix.vocabulary)
     wanted = materialize(weights.selectExpr("request_id", "term_id", "weight AS request_weight"))
     shared_terms = join_salted(matrix.entries, wanted, "term_id", "doc_id")

@@ -15,7 +15,7 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def daily_distinct_terms(occurrences: DataFrame) -> DataFrame:
-    """Per posting day, the distinct values of ``term`` on it and up to it. Null terms don't count."""
+    """Per posting day, the distinct non-null values of ``term`` on it and up to it."""
     dated = occurrences.where("posted_at IS NOT NULL AND term IS NOT NULL")
     daily = dated.groupBy(utc_day("posted_at").alias("day")).agg(
         F.hll_sketch_agg("term", HLL_PRECISION).alias("sketch")
@@ -38,7 +38,7 @@ def frequent_words(occurrences: DataFrame, min_share: float) -> DataFrame:
         f"approx_top_k(word, {reported}, {tracked}) AS top", "count(word) AS total"
     )
     estimates = summary.selectExpr("total", "inline(top) AS (word, estimated_count)")
-    return estimates.where(F.col("estimated_count") >= F.col("total") * 0.75 * min_share).drop("total")
+    return estimates.where(f"estimated_count >= total * {0.75 * min_share!r}D").drop("total")
 
 
 def score_percentiles(scored: DataFrame, percentiles: Sequence[int]) -> DataFrame:

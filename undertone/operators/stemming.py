@@ -1,10 +1,15 @@
 """Dictionary stemming: join words to the affix rules that match, and the results to the roots."""
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.operators.partitioning import spread_by
 
+MAX_AFFIX_RULES = 10_000
+
 
 def stem_words(
     words: DataFrame, column: str, dictionary: DataFrame, affix_rules: DataFrame
@@ -16,55 +21,72 @@ def stem_words(
     A word that reaches none is its own root.
     """
     carried = words.columns
+    candidates = spread_by(words, *carried).selectExpr(
+        "*", f"{column} AS form", "'' AS path", "0 AS last_stage"
+    )
+    for (_, is_prefix), rules in _rule_groups(affix_rules).items():
+        candidates = _branch(candidates, carried, is_prefix, rules)
+
     roots = dictionary.where("word != ''").selectExpr("word AS form", "true AS listed")
-    candidates = _candidates(spread_by(words, *carried), column, affix_rules)
-    preference = "struct(listed IS NULL AS unlisted, size(path) AS steps, path, form)"
     best = (
         candidates.join(roots, "form", "left")
-        .where("listed OR size(path) = 0")
+        .where("listed OR path = ''")
         .groupBy(*carried)
-        .agg(F.expr(f"min({preference}) AS best"))
+        .agg(F.expr("min_by(form, struct(length(path), path)) FILTER (WHERE listed) AS best"))
+    )
+    return best.selectExpr(
+        *carried, f"coalesce(best, {column}) AS root", "best IS NOT NULL AS in_dictionary"
     )
-    return best.selectExpr(*carried, "best.form AS root", "NOT best.unlisted AS in_dictionary")
 
 
-def _candidates(words: DataFrame, column: str, affix_rules: DataFrame) -> DataFrame:
-    """Every ``form`` that the rules can make of a word, with the ``path`` of rules that made it.
+def _rule_groups(affix_rules: DataFrame) -> dict[tuple[int, bool], list[dict]]:
+    """The rules by stage, counted from 1, and by whether they strip a prefix."""
+    rows = affix_rules.orderBy("stage", "priority").take(MAX_AFFIX_RULES + 1)
+    if len(rows) > MAX_AFFIX_RULES:
+        raise ValueError(f"A stemmer takes at most {MAX_AFFIX_RULES} affix rules.")
+    stages = sorted({row.stage for row in rows})
+    groups, offered_at = defaultdict(list), {}
+    for number, row in enumerate(rows):
+        is_prefix, stage = row.pattern.startswith("^"), stages.index(row.stage) + 1
+        if is_prefix == row.pattern.endswith("$"):
+            raise ValueError(f"Affix pattern {row.pattern!r} is neither ^prefix nor suffix$.")
+        groups[stage, is_prefix].append(
+            {
+                "affix": row.pattern.strip("^$"),
+                "replacement": row.replacement,
+                "step": f"{number:04}",
+                "stage": stage,
+                "offered_before": offered_at.get((row.pattern, row.replacement), 0),
+            }
+        )
+        offered_at[row.pattern, row.replacement] = stage
+    return groups
+
+
+def _branch(forms: DataFrame, carried: list[str], is_prefix: bool, rules: list[dict]) -> DataFrame:
+    """Each ``form`` as it is, and once more for every rule that it can take.
 
-    Rules are found by an equi-join on the outermost letters of their affix, as many as the
-    shortest affix has. Beside the rules, each such ``edge`` has a blank row for taking none.
+    Rules are found by an equi-join on their ``edge``: as many outermost letters as the shortest
+    affix has. Each edge also has a blank row, for taking no rule. A form that has just passed up
+    the same rule in an earlier stage is not offered it again, which would only repeat a candidate.
     """
-    rules = affix_rules.selectExpr(
-        "stage",
-        "priority",
-        "startswith(pattern, '^') AS is_prefix",
-        "btrim(pattern, '^$') AS affix",
-        "replacement",
-    )
-    steps = sorted(rules.groupBy("stage", "is_prefix").agg(F.expr("min(length(affix))")).collect())
-    width = min((shortest for _, _, shortest in steps), default=0)
-    keyed = rules.selectExpr(
-        f"""concat_ws(':', string(stage), string(is_prefix),
-                      if(is_prefix, left(affix, {width}), right(affix, {width}))) AS edge""",
-        "array(stage, priority) AS rule",
-        "affix",
-        "replacement",
-    )
-    choices = keyed.unionByName(keyed.select("edge").distinct(), allowMissingColumns=True)
+    width = min(len(rule["affix"]) for rule in rules)
+    if is_prefix:
+        edge, matches = f"left(form, {width})", "startswith(form, affix)"
+        rewritten = "replacement || substr(form, length(affix) + 1)"
+        keyed = [{**rule, "edge": rule["affix"][:width]} for rule in rules]
+    else:
+        edge, matches = f"right(form, {width})", "endswith(form, affix)"
+        rewritten = "left(form, length(form) - length(affix)) || replacement"
+        keyed = [{**rule, "edge": rule["affix"][len(rule["affix"]) - width :]} for rule in rules]
+    blanks = [{"edge": letters} for letters in sorted({rule["edge"] for rule in keyed})]
+    choices = forms.sparkSession.createDataFrame(pa.Table.from_pylist(keyed + blanks))
 
-    forms = words.selectExpr("*", f"{column} AS form", "CAST(array() AS array<int>) AS path")
-    for stage, is_prefix, _ in steps:
-        if is_prefix:
-            edge, matches = f"'{stage}:true:' || left(form, {width})", "startswith(form, affix)"
-            rewritten = "replacement || substr(form, length(affix) + 1)"
-        else:
-            edge, matches = f"'{stage}:false:' || right(form, {width})", "endswith(form, affix)"
-            rewritten = "left(form, length(form) - length(affix)) || replacement"
-        stage_unused = f"NOT get(path, size(path) - 2) <=> {stage}"
-        applies = F.expr(f"edge = {edge} AND (affix IS NULL OR {matches} AND {stage_unused})")
-        forms = forms.join(choices, applies, "left").selectExpr(
-            *words.columns,
-            f"if(affix IS NULL, form, {rewritten}) AS form",
-            "if(affix IS NULL, path, concat(path, rule)) AS path",
-        )
-    return forms
+    is_open = "last_stage >= offered_before AND last_stage < stage"
+    applies = F.expr(f"edge = {edge} AND (affix IS NULL OR {is_open} AND {matches})")
+    return forms.join(F.broadcast(choices), applies, "left").selectExpr(
+        *carried,
+        f"coalesce({rewritten}, form) AS form",
+        "coalesce(path || step, path) AS path",
+        "coalesce(stage, last_stage) AS last_stage",
+    )

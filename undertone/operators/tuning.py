@@ -102,7 +102,8 @@ def neighbor_count_sweep(
     """The evaluation of every ``n_neighbors``, from one search for the largest."""
     classifier = VoteClassifier(model, max(counts), classes=classes)
     sizes = pa.array(sorted(set(counts)), pa.int32())
-    tried = classifier.neighbors(test).withColumn("n_neighbors", F.explode(F.lit(sizes.to_pylist())))
+    matched = classifier.neighbors(test)
+    tried = matched.withColumn("n_neighbors", F.explode(F.lit(sizes.to_pylist())))
     voters = tried.withColumn("matches", F.expr("slice(matches, 1, n_neighbors)"))
     return _evaluate_settings(classifier.vote(voters), "n_neighbors", sizes, classes)
 
@@ -114,7 +115,7 @@ def vocabulary_size_sweep(
     rank: int = RANK,
     classes: Classes = CLASSES,
 ) -> DataFrame:
-    """Per ``max_terms``, the vocabulary's size, its coverage of the test terms and the evaluation."""
+    """Per ``max_terms``, the vocabulary's size, the test terms it covers and the evaluation."""
     occurrences = test.selectExpr("explode(terms) AS term")
 
     def at_limit(max_terms: int) -> DataFrame:

@@ -65,7 +65,8 @@ def select_vocabulary(statistics: DataFrame, max_terms: int = MAX_TERMS) -> Data
             "*", f"row_number() {in_order} - 2 AS term_id", f"first(doc_freq) {in_order} AS n_docs"
         )
     )
-    return numbered.where("term_id >= 0").select("term_id", "term", "total_count", "doc_freq", _idf())
+    terms = numbered.where("term_id >= 0")
+    return terms.select("term_id", "term", "total_count", "doc_freq", _idf())
 
 
 def _frequent_enough(statistics: DataFrame, max_terms: int) -> DataFrame:

@@ -35,7 +35,8 @@ def topic_score(topic: Column | str) -> Column:
 
 def label_if(is_positive: Column, classes: Classes = CLASSES) -> Column:
     """``predicted_label``: the positive class where the condition holds, else the negative."""
-    return F.when(is_positive, classes.positive).otherwise(classes.negative).alias("predicted_label")
+    label = F.when(is_positive, classes.positive).otherwise(classes.negative)
+    return label.alias("predicted_label")
 
 
 class VoteClassifier:
@@ -82,8 +83,9 @@ def scores_by_topic(model: LsaModel, rows: DataFrame, neighbors: int = NEIGHBORS
     if len(labels) > MAX_TOPICS:
         raise ValueError(f"A vote is between at most {MAX_TOPICS} classes.")
     topics = F.lit([row.label for row in labels]).cast("array<string>")
-    matched = VoteClassifier(model, neighbors).neighbors(rows).withColumn("topic", F.explode(topics))
-    return matched.withColumn("topic_score", topic_score(F.col("topic"))).drop("matches")
+    matched = VoteClassifier(model, neighbors).neighbors(rows)
+    ballots = matched.withColumn("topic", F.explode(topics))
+    return ballots.withColumn("topic_score", topic_score(F.col("topic"))).drop("matches")
 
 
 def term_contributions(

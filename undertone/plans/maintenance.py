@@ -13,6 +13,7 @@ from undertone.operators.corpus import (
     drop_short_docs,
     is_document,
     latest_versions,
+    updated_ids,
     with_terms,
 )
 from undertone.operators.model import ConceptSpace
@@ -63,11 +64,13 @@ class StoredStatistics:
 
     def apply(self, updates: DataFrame) -> None:
         """Add the counts of the new texts and subtract those of the texts they replace."""
-        stored = self._store.read("corpus").selectExpr(
+        touched = self._store.read("corpus").join(updated_ids(updates), "doc_id", "left_semi")
+        stored = touched.selectExpr(
             "doc_id", "text AS old_text", "struct(changed_at, update_id) AS old_version"
         )
         is_newer = "old_version IS NULL OR struct(changed_at, update_id) > old_version"
-        changes = materialize(latest_versions(updates).join(stored, "doc_id", "left").where(is_newer))
+        offered = latest_versions(updates).join(stored, "doc_id", "left")
+        changes = materialize(offered.where(is_newer))
         added = _line_statistics(changes)
         removed = negated(_line_statistics(changes.selectExpr("old_text AS text")))
         self._store.append(

@@ -57,7 +57,9 @@ def score_comments(
     return replace_table(classifier.classify(cleaned), output)
 
 
-def embed_comments(comments: DataFrame, lexicons: Lexicons, model_path: str, output: str) -> DataFrame:
+def embed_comments(
+    comments: DataFrame, lexicons: Lexicons, model_path: str, output: str
+) -> DataFrame:
     """Write each raw comment's ``embedding`` in the saved model's space, and return that table."""
     space = load_model(comments.sparkSession, model_path).space
     cleaned = extract_terms(comments.select("comment_id", "text"), lexicons)

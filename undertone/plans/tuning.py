@@ -36,7 +36,9 @@ def train_and_test_lines(files: DataFrame) -> DataFrame:
     return assign_doc_ids(lines, "file_id", "line_no").select("doc_id", "corpus", "label", "text")
 
 
-def tune_from_raw_files(files: DataFrame, lexicons: Lexicons, hand_off: str, **settings) -> DataFrame:
+def tune_from_raw_files(
+    files: DataFrame, lexicons: Lexicons, hand_off: str, **settings
+) -> DataFrame:
     """Clean whole comment files into ``hand_off``, and return the ranked grid of what it holds.
 
     A complete hand-off is used as it is, so a stopped run resumes without cleaning again. It is
@@ -53,5 +55,5 @@ def tune_from_raw_files(files: DataFrame, lexicons: Lexicons, hand_off: str, **s
 
     # Spark reads the folder of an empty label back as null.
     lines = with_terms(spark.read.schema(HAND_OFF_SCHEMA).parquet(table).fillna("", "label"))
-    train, test = (lines.where(lines.corpus == corpus).drop("corpus") for corpus in ("train", "test"))
+    train, test = lines.where("corpus = 'train'"), lines.where("corpus = 'test'")
     return rank_grid(tune_grid(train, test, **settings))

@@ -71,8 +71,8 @@ def lemmatize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word of the feed with its root, and whether the dictionary lists that."""
-    lexicons = read_lexicon_tables(spark, data_dir)
-    stems = stem_words(_word_counts(spark, data_dir), "word", lexicons.dictionary, lexicons.affix_rules)
+    words, lexicons = _word_counts(spark, data_dir), read_lexicon_tables(spark, data_dir)
+    stems = stem_words(words, "word", lexicons.dictionary, lexicons.affix_rules)
     return stems.select("word", "root", "in_dictionary")
 
 
@@ -105,7 +105,8 @@ def extract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the comment files into per-class text files, and count the distinct lines written."""
     lines = file_lines(spread(read_table(spark, data_dir, "comment_files")))
-    written = clean_lines(lines, read_lexicon_tables(spark, data_dir), scratch_path(spark, "cleaned"))
+    lexicons = read_lexicon_tables(spark, data_dir)
+    written = clean_lines(lines, lexicons, scratch_path(spark, "cleaned"))
     return written.groupBy("corpus", "label", F.expr("text AS clean_text")).agg(
         F.expr("count(*) AS n_lines")
     )
@@ -117,11 +118,12 @@ def annotate_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class, what each cleaning step changes or drops. Comments without one are 'unreviewed'."""
+    """What each cleaning step changes or drops, per class and for the 'unreviewed' comments."""
     comments = distinct_feed(spark, data_dir, "label").fillna("unreviewed", "label")
     return audit.cleaning_funnel(comments, read_lexicon_tables(spark, data_dir))
 
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that survive cleaning without a dictionary root: what the lexicons lack."""
-    return audit.dictionary_gaps(distinct_feed(spark, data_dir), read_lexicon_tables(spark, data_dir))
+    comments = distinct_feed(spark, data_dir)
+    return audit.dictionary_gaps(comments, read_lexicon_tables(spark, data_dir))

@@ -31,7 +31,9 @@ def approx_high_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the factors U, S and V. ``row_id`` is a document, a concept or a term id."""
     model = fitted_model(spark, data_dir)
-    u = concepts.document_embeddings(model).selectExpr("'U' AS factor", "doc_id AS row_id", "u AS value")
+    u = concepts.document_embeddings(model).selectExpr(
+        "'U' AS factor", "doc_id AS row_id", "u AS value"
+    )
     v = model.space.terms().selectExpr("'V' AS factor", "term_id AS row_id", "v AS value")
     s = model.space.concepts().selectExpr(
         "'S' AS factor", "concept AS row_id", "concept", "sigma AS value"
@@ -47,7 +49,7 @@ def term_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per training document and concept: its factor, its embedding and its unit-length embedding."""
+    """Per document and concept: its factor, its embedding and its unit-length embedding."""
     documents = concepts.document_embeddings(fitted_model(spark, data_dir))
     entries = by_concept(documents, "embedding", "u", "unit")
     return entries.select("doc_id", "concept", "label", "u", "embedding", "unit")

@@ -47,7 +47,8 @@ def split_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_short_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training lines that have two or more terms, with that number."""
-    return training_documents(spark, data_dir).selectExpr("doc_id", "label", "size(terms) AS n_terms")
+    documents = training_documents(spark, data_dir)
+    return documents.selectExpr("doc_id", "label", "size(terms) AS n_terms")
 
 
 def write_term_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated daily and cumulative number of distinct terms, to size the vocabulary."""
-    comments, lexicons = raw_feed(spark, data_dir, "posted_at"), read_lexicon_tables(spark, data_dir)
+    comments = raw_feed(spark, data_dir, "posted_at")
+    lexicons = read_lexicon_tables(spark, data_dir)
     return sketches.daily_distinct_terms(explode_traces(comments, lexicons, ["term"]))
 
 

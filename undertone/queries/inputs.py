@@ -15,7 +15,8 @@ from undertone.sources.workspace import scratch_path
 
 def raw_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``comment_id``, the given columns and ``text`` of the feed, redeliveries included."""
-    return spread(read_table(spark, data_dir, "raw_comments").select("comment_id", *columns, "text"))
+    comments = read_table(spark, data_dir, "raw_comments").select("comment_id", *columns, "text")
+    return spread(comments)
 
 
 def distinct_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -21,7 +21,8 @@ KEYWORDS_PER_DOCUMENT = 5
 
 
 def _training_matrix(spark: SparkSession, data_dir: str) -> tfidf.DocumentTermMatrix:
-    return tfidf.document_term_matrix(with_terms(spread(read_table(spark, data_dir, "train_lines"))))
+    lines = spread(read_table(spark, data_dir, "train_lines"))
+    return tfidf.document_term_matrix(with_terms(lines))
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ sums AS (
     GROUP BY query_id),
 odds AS (
     SELECT query_id, label,
-           (SELECT ln((positives + 1) / (negatives + 1)) FROM sizes) + coalesce(total, 0) AS log_odds
+           (SELECT ln((positives + 1) / (negatives + 1)) FROM sizes)
+               + coalesce(total, 0) AS log_odds
     FROM test_lines LEFT JOIN sums USING (query_id))
 SELECT *, if(round(log_odds, 6) > 0, 'sara', 'normal') AS predicted_label FROM odds
 """

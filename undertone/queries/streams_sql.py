@@ -33,7 +33,8 @@ novelty AS (
     FROM outside GROUP BY day)
 SELECT day, n_comments, n_terms, coalesce(occurrences, 0) AS n_unknown,
        n_unknown / nullif(n_terms, 0) AS unknown_share, coalesce(debuts, 0) AS n_first_seen
-FROM (SELECT day, count(*) AS n_comments, sum(len(terms))::BIGINT AS n_terms FROM dated GROUP BY day)
+FROM (SELECT day, count(*) AS n_comments, sum(len(terms))::BIGINT AS n_terms
+      FROM dated GROUP BY day)
 LEFT JOIN novelty USING (day)
 """
 

@@ -27,7 +27,8 @@ def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked grid in short: each place with its settings, precision and recall."""
-    return tune_classifier(spark, data_dir).select("grid_rank", "k", "threshold", "precision", "recall")
+    ranked = tune_classifier(spark, data_dir)
+    return ranked.select("grid_rank", "k", "threshold", "precision", "recall")
 
 
 def raw_files_to_ranked_grid(spark: SparkSession, data_dir: str) -> DataFrame:

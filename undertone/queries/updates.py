@@ -27,7 +27,8 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     before = statistics.vocabulary().selectExpr("term", "term_id AS previous_term_id")
     statistics.apply(updates)
     after = statistics.vocabulary()
-    return after.join(F.broadcast(before), "term", "left").select(*after.columns, "previous_term_id")
+    compared = after.join(F.broadcast(before), "term", "left")
+    return compared.select(*after.columns, "previous_term_id")
 
 
 def upsert_doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def upsert_doc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = StoredIndex(fitted_model(spark, data_dir).space, scratch_path(spark, "index"))
     index.initialize(lines)
     index.apply(updates)
-    return by_concept(index.documents(), "embedding").select("doc_id", "concept", "label", "embedding")
+    entries = by_concept(index.documents(), "embedding")
+    return entries.select("doc_id", "concept", "label", "embedding")
 
 
 def refresh_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def refresh_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, updates = _lines_and_updates(spark, data_dir)
     space = refresh_model(lines, updates, saved_model_path(spark, data_dir)).space
     factors = by_concept(space.terms().select("term", "v"), "v")
-    return factors.join(F.broadcast(space.concepts()), "concept").select("concept", "term", "sigma", "v")
+    with_sigma = factors.join(F.broadcast(space.concepts()), "concept")
+    return with_sigma.select("concept", "term", "sigma", "v")
 
 
 def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:

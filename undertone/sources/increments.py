@@ -80,7 +80,8 @@ class IncrementalTables:
         if table.key is None:
             return table.combine(snapshot.unionByName(changes))
         touched = changes.select(table.key).distinct()
-        combined = table.combine(snapshot.join(touched, table.key, "left_semi").unionByName(changes))
+        affected = snapshot.join(touched, table.key, "left_semi")
+        combined = table.combine(affected.unionByName(changes))
         return snapshot.join(touched, table.key, "left_anti").unionByName(combined)
 
     def _scan(self, name: str, numbers: range) -> DataFrame:

@@ -6,7 +6,7 @@ readers keep a whole model until the new one is complete.
 """
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from undertone.kernels.arrays import to_matrix
 from undertone.operators.model import CONCEPT_SCHEMA, TERM_SCHEMA, ConceptSpace, LsaModel
@@ -26,7 +26,11 @@ def save_model(model: LsaModel, path: str) -> None:
         "concepts": model.space.concepts().coalesce(1),
         "documents": model.documents.select("doc_id", "label", "embedding"),
     }
-    run_concurrently(root.spark, lambda name: tables[name].write.parquet((folder / name).path), tables)
+
+    def write(name: str) -> None:
+        tables[name].write.parquet((folder / name).path)
+
+    run_concurrently(root.spark, write, tables)
     folder.mark_complete()
 
 
@@ -39,7 +43,7 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Ls
     if folder is None:
         raise FileNotFoundError(f"No complete model under {path}.")
 
-    def read(name: str, schema: str):
+    def read(name: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet((folder / name).path)
 
     terms = read("terms", TERM_SCHEMA).toArrow().sort_by("term_id")

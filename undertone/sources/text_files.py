@@ -11,7 +11,7 @@ from undertone.sources.folders import Folder
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of whole files held in ``content``, with ``line_no`` (from 1) and ``text``."""
+    """Replace a whole file's ``content`` by one row per line: ``line_no``, from 1, and ``text``."""
     others = [column for column in files.columns if column != "content"]
     lines = files.select(*others, F.posexplode(split_lines("content")))
     return lines.selectExpr(*others, "pos + 1 AS line_no", "col AS text")
@@ -39,6 +39,8 @@ def write_term_lines(lines: DataFrame, path: str) -> None:
 
 def read_term_lines(spark: SparkSession, path: str) -> DataFrame:
     """``corpus``, ``label`` and ``text`` of the lines that :func:`write_term_lines` wrote."""
-    lines = spark.read.schema("value string, corpus string, label string").text(path)
+    schema = "value string, corpus string, label string"
+    has_lines = any(name.startswith("corpus=") for name in Folder(spark, path).names())
+    lines = spark.read.schema(schema).text(path) if has_lines else spark.createDataFrame([], schema)
     # Spark reads the folder of an empty name back as null.
     return lines.selectExpr("corpus", "label", "value AS text").fillna("")

@@ -126,10 +126,13 @@ class HourlyFlagRates(CommentJob):
         self._classifier = classifier
 
     def changes_from_terms(self, comments: DataFrame) -> dict[str, DataFrame]:
-        classes = self._classifier.classes
-        hours = self._classifier.classify(comments).groupBy(utc_hour("posted_at").alias("hour_start"))
-        flagged = F.count_if(F.col("predicted_label") == classes.positive).alias("n_flagged")
-        return {"hours": hours.agg(F.expr("count(*) AS n_comments"), flagged, *confusion_counts(classes))}
+        classes, predictions = self._classifier.classes, self._classifier.classify(comments)
+        hours = predictions.groupBy(utc_hour("posted_at").alias("hour_start")).agg(
+            F.expr("count(*) AS n_comments"),
+            F.count_if(F.col("predicted_label") == classes.positive).alias("n_flagged"),
+            *confusion_counts(classes),
+        )
+        return {"hours": hours}
 
     def result(self) -> DataFrame:
         rates = self.store.read("hours").selectExpr(
@@ -154,10 +157,8 @@ class VocabularyDrift(CommentJob):
 
     def __init__(self, path: str, lexicons: Lexicons, vocabulary: DataFrame):
         days = "day date, n_comments bigint, n_terms bigint, n_unknown bigint, n_first_seen bigint"
-        tables = {
-            "days": Table(days, _sum_by("day")),
-            "first_seen": Table("term string, day date", _earliest_days, SNAPSHOT_EVERY, key="term"),
-        }
+        first_seen = Table("term string, day date", _earliest_days, SNAPSHOT_EVERY, key="term")
+        tables = {"days": Table(days, _sum_by("day")), "first_seen": first_seen}
         super().__init__(path, lexicons, tables)
         self._known = F.broadcast(materialize(vocabulary.select("term", "term_id")))
 
@@ -202,15 +203,22 @@ class StandingSearches(CommentJob):
     """For each ``request_id`` and its ``terms``, the ``n`` best-matching comments so far."""
 
     def __init__(
-        self, path: str, lexicons: Lexicons, space: ConceptSpace, requests: DataFrame, n: int = TOP_N
+        self,
+        path: str,
+        lexicons: Lexicons,
+        space: ConceptSpace,
+        requests: DataFrame,
+        n: int = TOP_N,
     ):
         schema = "request_id bigint, rank int, comment_id bigint, score double"
         super().__init__(path, lexicons, {"matches": Table(schema, partial(_best_comments, n=n))})
         self._space, self._n = space, n
-        self._probes = materialize(requests.select("request_id", space.project("terms").alias("vector")))
+        vector = space.project("terms").alias("vector")
+        self._probes = materialize(requests.select("request_id", vector))
 
     def changes_from_terms(self, comments: DataFrame) -> dict[str, DataFrame]:
-        items = materialize(comments.select("comment_id", self._space.embed("terms").alias("vector")))
+        vector = self._space.embed("terms").alias("vector")
+        items = materialize(comments.select("comment_id", vector))
         matched = NearestIndex(items, self._space.rank, self._n, "comment_id").search(self._probes)
         return {"matches": ranked_matches(matched, "comment_id", "score")}
 
