@@ -120,7 +120,9 @@ def test_one_crowded_cell_is_cut_into_tiles(spark, no_broadcast, small_cells, mo
 
 
 @pytest.mark.parametrize("scale", [np.asarray, unit_rows], ids=["dot", "cosine"])
-def test_approximate_search_skips_work_but_reaches_its_recall(spark, small_cells, scale):
+def test_approximate_search_skips_work_but_reaches_its_recall(
+    spark, huge_items, small_cells, scale
+):
     probes, items = scale(clustered(2000, 2)), scale(clustered(4000, 3))
     matched, expected = search(spark, probes, items, k=10, recall=0.9)
     found = {(row[0], row[2]) for row in rows_of(ranked_matches(matched, "id"))}
@@ -128,6 +130,17 @@ def test_approximate_search_skips_work_but_reaches_its_recall(spark, small_cells
     assert 0.87 <= np.mean([(row[0], row[2]) in found for row in expected]) < 0.99
 
 
+@pytest.mark.parametrize("k", [1, 10, 100])
+def test_kernel_skips_cells_without_losing_matches(k):
+    probes, items = unit_rows(awkward(200, 2)), unit_rows(awkward(20_000, 3))
+    ids = np.random.default_rng(0).permutation(len(items))
+    arranged = arrange(pa.table({"preference": ids, "vector": to_vectors(items)}), WIDTH, k)
+    assert len(arranged.cells) > 10
+    for probe, matches in zip(probes, best_matches(arranged, to_vectors(probes), k).to_pylist()):
+        best = brute_force.top(items @ probe, ids, k)
+        assert [match["preference"] for match in matches] == [ids[i] for i, _ in best]
+
+
 def tie_prone(max_rows: int):
     shapes = st.tuples(st.integers(0, max_rows), st.just(2))
     return arrays(float, shapes, elements=st.sampled_from([0, 1, -1, 0.5, 3, 1e-8, 1 + 1e-8]))

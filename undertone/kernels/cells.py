@@ -15,6 +15,7 @@ Tree = int | tuple[np.ndarray, list]
 
 MAX_BRANCHES = 64
 MAX_DEPTH = 6
+ROWS_IN_CACHE = 2048
 
 
 def grow_tree(units: np.ndarray, per_cell: float, numbers: Iterator[int], depth: int = 0) -> Tree:
@@ -25,7 +26,7 @@ def grow_tree(units: np.ndarray, per_cell: float, numbers: Iterator[int], depth:
     # Random starting centres follow the density, so crowded regions get more cells.
     start = np.random.default_rng(0).choice(units, n_branches, replace=False)
     centres = unit_rows(improve_centres(units, start, max_steps=8))
-    branch = np.argmax(units @ centres.T, axis=1)
+    branch = _branches(units, centres)
     parts = (units[branch == number] for number in range(n_branches))
     return centres, [grow_tree(part, per_cell, numbers, depth + 1) for part in parts]
 
@@ -35,13 +36,17 @@ def home_cells(tree: Tree, units: np.ndarray) -> np.ndarray:
     if isinstance(tree, int):
         return np.full(len(units), tree)
     centres, subtrees = tree
-    branch = np.argmax(units @ centres.T, axis=1)
     cells = np.empty(len(units), int)
-    for number in np.unique(branch):
-        cells[branch == number] = home_cells(subtrees[number], units[branch == number])
+    for branch, rows in group_by_cell(np.arange(len(units)), _branches(units, centres)).items():
+        cells[rows] = home_cells(subtrees[branch], units[rows])
     return cells
 
 
+def _branches(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = np.array_split(units, len(units) // ROWS_IN_CACHE + 1)
+    return np.concatenate([np.argmax(chunk @ centres.T, axis=1) for chunk in chunks])
+
+
 def cells_within(tree: Tree, units: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """``(row, cell)`` for every cell that may come within the row's radius of its unit vector.
 
@@ -84,3 +89,10 @@ def cells_to_visit(
         visits.append(np.column_stack([rows[near], cells])[cells != homes[near]])
     pairs = np.concatenate(visits)
     return pairs[np.argsort(pairs[:, 0], kind="stable")]
+
+
+def group_by_cell(members: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
+    """The members of each cell that has any, in their given order."""
+    order = np.argsort(cells, kind="stable")
+    numbers, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(members[order], starts[1:])))

@@ -2,8 +2,6 @@
 
 import numpy as np
 
-from undertone.kernels.threads import one_blas_thread
-
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each point's nearest centre."""
@@ -27,7 +25,6 @@ def distant_points(points: np.ndarray, count: int) -> np.ndarray:
     return np.array(chosen)
 
 
-@one_blas_thread()
 def improve_centres(points: np.ndarray, centres: np.ndarray, max_steps: int) -> np.ndarray:
     """Move each centre to the mean of its points, until none moves. Unused centres stay."""
     for _ in range(max_steps):

@@ -5,49 +5,65 @@ numbers by real part, then imaginary part, so one complex *key* holds both: the
 item's position among the items sorted by preference.
 """
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from undertone.defaults import SCORE_SCALE
-from undertone.kernels.arrays import is_present, row_lengths, to_lists, to_matrix
+from undertone.kernels.arrays import is_present, row_lengths, to_lists, to_matrix, unit_rows
+from undertone.kernels.cells import Tree, cells_to_visit, group_by_cell, grow_tree, home_cells
 
+ITEMS_PER_CELL = 1024
+SAMPLE_STRIDE = 16
 PROBES_PER_STEP = 2048
 MAX_ITEMS_PER_STEP = 2048
 SCORES_IN_CACHE = 2**16
 
 
 class Items(NamedTuple):
-    """Items sorted by preference, with the order in which to scan them: longest vector first."""
+    """Items sorted by preference, and the positions in each cell of ``tree``, longest first."""
 
     columns: pa.Table
     vectors: np.ndarray
-    scan_order: np.ndarray
     length_bounds: np.ndarray
+    tree: Tree
+    cells: dict[int, np.ndarray]
 
 
 def arrange(items: pa.Table, width: int, k: int) -> Items:
-    """Prepare rows with a ``vector`` and a unique ``preference`` for searches of ``k`` matches."""
-    items = items.filter(items["vector"].is_valid()).sort_by("preference")
+    """Prepare rows with a ``vector`` and a unique ``preference`` for searches of ``k`` matches.
+
+    Items of unlike length form one cell, in which a probe skips the short ones. Items of like
+    length can only be skipped by direction, so they are divided into cells.
+    """
     vectors = to_matrix(items["vector"], width)
-    can_win = _better_copies(vectors) < k
-    vectors = vectors[can_win]
+    columns = items.drop_columns("vector").filter(items["vector"].is_valid())
+    preferences = columns["preference"].to_numpy()
+    can_win = np.flatnonzero(_preferred_copies(vectors, preferences) < k)
+    kept = can_win[np.argsort(preferences[can_win])]
+    columns, vectors = columns.take(kept).combine_chunks(), vectors[kept]
     # Rounding up absorbs floating-point error and makes unit vectors tie, preferred ones first.
     length_bounds = np.ceil(row_lengths(vectors) * 1e9 + 0.5) / 1e9
-    # The k most preferred items seed every search, so the scan leaves them out.
-    scan_order = np.argsort(length_bounds[: max(len(vectors) - k, 0)], kind="stable")[::-1]
-    columns = items.drop_columns("vector").filter(can_win).combine_chunks()
-    return Items(columns, vectors, scan_order, length_bounds)
+    # The k most preferred items start every search off, so no cell holds them.
+    order = np.argsort(length_bounds[: max(len(vectors) - k, 0)], kind="stable")[::-1]
+
+    tree, cells = 0, {0: order}
+    if len(order) > ITEMS_PER_CELL and np.median(length_bounds) > 0.8 * length_bounds.max():
+        units = unit_rows(vectors[order])
+        tree = grow_tree(units[::SAMPLE_STRIDE], ITEMS_PER_CELL / SAMPLE_STRIDE, itertools.count())
+        cells = group_by_cell(order, home_cells(tree, units))
+    return Items(columns, vectors, length_bounds, tree, cells)
 
 
-def _better_copies(vectors: np.ndarray) -> np.ndarray:
-    """For each row, a lower bound on the number of later rows that equal it."""
+def _preferred_copies(vectors: np.ndarray, preferences: np.ndarray) -> np.ndarray:
+    """For each row, a lower bound on the number of equal rows that are preferred to it."""
     fingerprints = np.einsum("ij,j->i", vectors, np.sin(np.arange(1, vectors.shape[1] + 1)))
-    order = np.argsort(fingerprints, kind="stable")[::-1]
-    ordered, positions = vectors[order], np.arange(len(order))
+    order, positions = np.lexsort((preferences, fingerprints))[::-1], np.arange(len(vectors))
+    suspects = np.flatnonzero(np.diff(fingerprints[order]) == 0) + 1
     starts_run = np.ones(len(order), bool)
-    starts_run[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
+    starts_run[suspects] = (vectors[order[suspects]] != vectors[order[suspects - 1]]).any(axis=1)
     copies = np.empty_like(positions)
     copies[order] = positions - np.maximum.accumulate(positions * starts_run)
     return copies
@@ -56,7 +72,7 @@ def _better_copies(vectors: np.ndarray) -> np.ndarray:
 def best_matches(
     items: Items, probes: pa.Array, k: int, floors: tuple[np.ndarray, np.ndarray] | None = None
 ) -> pa.Array:
-    """Per probe, a list of its ``k`` best items, best first: their columns and a ``score``.
+    """Per probe, a list of its ``k`` best items, best first: ``level``, their columns, ``score``.
 
     A null probe has none. ``floors`` gives each probe a level and a preference that its matches
     must beat.
@@ -69,57 +85,68 @@ def best_matches(
         preferences = items.columns["preference"].to_numpy()
         floor_keys.imag = np.searchsorted(preferences, floors[1][present], side="right") - 0.5
 
-    keys = np.empty((len(vectors), min(k, len(items.vectors))), complex)
-    for start in range(0, len(vectors) if keys.size else 0, PROBES_PER_STEP):
-        step = slice(start, start + PROBES_PER_STEP)
-        keys[step] = _best_keys(items, vectors[step], floor_keys[step])[:, ::-1]
-
+    keys = _best_keys(items, vectors * SCORE_SCALE, k, floor_keys)
     positions = keys.imag.astype(np.intp)
     scores = np.empty(keys.shape)
     for rank in range(keys.shape[1]):
         scores[:, rank] = np.einsum("ij,ij->i", vectors, items.vectors[positions[:, rank]])
+
     found = keys > floor_keys[:, None]
-    matches = items.columns.take(positions[found]).append_column("score", [scores[found]])
+    columns = [column.combine_chunks() for column in items.columns.take(positions[found])]
+    matches = pa.StructArray.from_arrays(
+        [keys.real[found] + 0.0, *columns, scores[found]],
+        ["level", *items.columns.column_names, "score"],
+    )
     sizes = np.zeros(len(probes), np.intp)
     sizes[present] = found.sum(axis=1)
-    fields = [column.combine_chunks() for column in matches.columns]
-    return to_lists(pa.StructArray.from_arrays(fields, matches.column_names), sizes)
-
-
-def _best_keys(items: Items, probes: np.ndarray, floor_keys: np.ndarray) -> np.ndarray:
-    """Each probe's best keys in ascending order, filled up with its floor.
-
-    A probe leaves the scan once the remaining items are too short to beat its worst match.
-    """
-    n_scanned = len(items.scan_order)
-    seeds = np.arange(n_scanned, len(items.vectors))
-    seed_keys = np.rint(probes @ items.vectors[seeds].T * SCORE_SCALE) + 1j * seeds
-    best = np.sort(np.maximum(seed_keys, floor_keys[:, None]), axis=1)
-    scaled_lengths = row_lengths(probes) * SCORE_SCALE
-
-    done = 0
-    while done < n_scanned:
-        stretch = items.scan_order[done : done + min(done + len(seeds), MAX_ITEMS_PER_STEP)]
-        ceilings = np.rint(scaled_lengths * items.length_bounds[stretch[0]]) + 1j * (n_scanned - 1)
-        active = np.flatnonzero(ceilings > best[:, 0])
+    return to_lists(matches, sizes)
+
+
+def _best_keys(items: Items, probes: np.ndarray, k: int, floor_keys: np.ndarray) -> np.ndarray:
+    """The best keys of probes scaled to levels, in descending order, filled up with the floor."""
+    favourites = np.arange(len(items.vectors))[-k:]
+    first_keys = np.rint(probes @ items.vectors[favourites].T) + 1j * favourites
+    best = np.sort(np.maximum(first_keys, floor_keys[:, None]), axis=1)
+    if len(items.vectors) <= k:
+        return best[:, ::-1]
+
+    band = items.length_bounds.max(), items.tree
+    # Small steps at home raise the bar quickly, so that few items pass it from then on.
+    for reach, first_step in ((None, 2 * k), (1.0, MAX_ITEMS_PER_STEP)):
+        needed = (best[:, 0].real - 0.5) / np.maximum(row_lengths(probes), 1e-150)
+        visits = cells_to_visit([band], probes, needed, reach)
+        for cell, rows in group_by_cell(*visits.T).items():
+            for start in range(0, len(rows), PROBES_PER_STEP):
+                some_rows = rows[start : start + PROBES_PER_STEP]
+                _scan_cell(items, cell, first_step, probes, some_rows, best)
+    return np.sort(best, axis=1)[:, ::-1]
+
+
+def _scan_cell(
+    items: Items, cell: int, step: int, probes: np.ndarray, rows: np.ndarray, best: np.ndarray
+) -> None:
+    """Improve ``rows`` of ``best``. A probe stops once the items left are too short to matter."""
+    positions, lengths = items.cells.get(cell, ()), row_lengths(probes[rows])
+    last_position = len(items.vectors) - best.shape[1] - 1
+    while len(positions):
+        ceilings = np.rint(lengths * items.length_bounds[positions[0]]) + 1j * last_position
+        active = rows[ceilings > best[rows, 0]]
         if not len(active):
-            break
-        rows, keys = _challengers(probes[active], best[active, 0], items.vectors, stretch)
-        _admit(best, active[rows], keys)
-        done += len(stretch)
-    return np.sort(best, axis=1)
+            return
+        owners, keys = _challengers(probes[active], best[active, 0], items, positions[:step])
+        _admit(best, active[owners], keys)
+        positions, step = positions[step:], min(3 * step, MAX_ITEMS_PER_STEP)
 
 
 def _challengers(
-    probes: np.ndarray, worst: np.ndarray, vectors: np.ndarray, positions: np.ndarray
+    probes: np.ndarray, worst: np.ndarray, items: Items, positions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Probe numbers, ascending, and keys of the items at ``positions`` that beat ``worst``."""
-    scaled = vectors[positions].T * SCORE_SCALE
-    cutoffs = worst.real[:, None] - 0.5
+    vectors, cutoffs = items.vectors[positions].T, worst.real[:, None] - 0.5
     height = max(SCORES_IN_CACHE // len(positions), 1)
     hits, levels = [], []
     for top in range(0, len(probes), height):
-        scores = probes[top : top + height] @ scaled
+        scores = probes[top : top + height] @ vectors
         close = np.flatnonzero(scores >= cutoffs[top : top + height])
         hits.append(close + top * len(positions))
         levels.append(scores.take(close))

@@ -12,6 +12,7 @@ from undertone.functions.sampling import hash_sample
 from undertone.functions.vectors import length
 from undertone.kernels.arrays import to_lists, to_matrix, unit_rows
 from undertone.kernels.cells import cells_to_visit, grow_tree, home_cells
+from undertone.kernels.threads import one_blas_thread
 from undertone.operators.windows import top_per_group
 from undertone.sources.workspace import materialize
 
@@ -57,6 +58,7 @@ def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
 class CellIndex:
     """Items of :func:`banded`, each assigned to a ``cell`` that no much-copied text can crowd."""
 
+    @one_blas_thread()
     def __init__(self, items: DataFrame, width: int, k: int):
         self._width = width
         distinct = materialize(without_surplus_copies(items, k))
@@ -105,6 +107,7 @@ class CellIndex:
 
         return probes.withColumn("cell", F.explode(visited_cells("vector", "needed")))
 
+    @one_blas_thread()
     def least_reach(self, wanted: pa.Table, allowed_misses: float) -> float:
         """The lowest reach that takes all but a few ``wanted`` probes to their given ``cell``."""
         trees = list(self._trees.value.values())

@@ -1,12 +1,13 @@
 """Three ways to bring probes and items together in a task, and the merging of what they find.
 
 Probes have a ``probe_id``, a ``vector`` and the ``matches`` found so far. A task scores its rows
-as a matrix product and emits only *challengers*: at most ``k`` items per probe, each better than
-the probe's worst match. Pairs never become rows.
+as a matrix product and emits only *challengers*: per probe one list of at most ``k`` items, each
+better than the probe's worst match. Pairs never become rows.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from undertone.defaults import SCORE_SCALE
-from undertone.functions.scores import level
 from undertone.kernels.arrays import gathered
 from undertone.kernels.matching import Items, arrange, best_matches
+from undertone.kernels.threads import one_blas_thread
 from undertone.operators.windows import top_per_group
 
 # A task sees about this many items, and as many probes, at a time.
@@ -28,7 +28,10 @@ SCAN_BYTES = 32 * 2**20
 
 @dataclass(frozen=True)
 class Matcher:
-    """Finds the ``k`` best matches, structs of ``match_type``, among vectors of size ``width``."""
+    """Finds the ``k`` best matches, structs of ``match_type``, among vectors of size ``width``.
+
+    A match starts with its ``level`` and ``preference``, so the greater struct is the better one.
+    """
 
     width: int
     k: int
@@ -42,19 +45,19 @@ class Matcher:
         """``floor_level`` and ``floor_preference``, which an item must beat to be a match."""
         worst = f"get(matches, {self.k - 1})"
         return [
-            F.coalesce(level(f"{worst}.score"), F.lit(float("-inf"))).alias("floor_level"),
+            F.expr(f"coalesce({worst}.level, double('-inf')) AS floor_level"),
             F.expr(f"coalesce({worst}.preference, 0) AS floor_preference"),
         ]
 
     def among(self, items: DataFrame) -> Column:
         """The best matches of ``vector`` among items that are known to be few. No shuffle."""
-        shared = items.sparkSession.sparkContext.broadcast(
-            tuple(arrange(items.toArrow(), self.width, self.k))
-        )
+        k, rows = self.k, items.toArrow()
+        with one_blas_thread():
+            shared = items.sparkSession.sparkContext.broadcast(tuple(arrange(rows, self.width, k)))
 
         @F.arrow_udf(ArrayType(self.match_type))
         def top_matches(vectors: pa.Array) -> pa.Array:
-            return best_matches(Items(*shared.value), vectors, self.k)
+            return best_matches(Items(*shared.value), vectors, k)
 
         return top_matches("vector")
 
@@ -63,10 +66,11 @@ class Matcher:
         shared = items.sparkSession.sparkContext.broadcast(
             probes.select("probe_id", "vector", *self.floors()).toArrow()
         )
+        challengers = partial(_challengers, self.width, self.k)
 
         def challenge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stretch in gathered(batches, SCAN_BYTES):
-                yield from self._challengers(shared.value, stretch).to_batches()
+                yield from challengers(shared.value, stretch).to_batches()
 
         return items.mapInArrow(challenge_batches, self._challenger_type())
 
@@ -91,8 +95,9 @@ class Matcher:
             )
 
         def challenge_tile(probes: pa.Table, tile_items: pa.Table) -> pa.Table:
-            return self._challengers(probes, tile_items.drop_columns(tile))
+            return challengers(probes, tile_items.drop_columns(tile))
 
+        challengers = partial(_challengers, self.width, self.k)
         tile = ["cell", "lane", "shard"]
         # The new alias keeps the two sides apart when a table is searched for its own rows.
         visits = visits.select("cell", "probe_id", F.expr("vector AS vector"), *self.floors())
@@ -104,20 +109,21 @@ class Matcher:
 
     def merge(self, probes: DataFrame, challengers: DataFrame) -> DataFrame:
         """The probes with the best ``k`` of their ``matches`` and their challengers."""
-        order = [level("match.score").desc(), F.desc("match.preference")]
+        # Only the k lists with the best first entries can contribute, which bounds each group.
+        order = [F.expr("found[0].level").desc(), F.expr("found[0].preference").desc()]
         best = top_per_group(challengers, ["probe_id"], order, self.k)
-        entrants = best.groupBy("probe_id").agg(F.expr("collect_list(match) AS entrants"))
-        keyed = f"m -> struct(rint(m.score * {SCORE_SCALE}D) + 0D, m.preference, m AS match)"
-        ranked = f"sort_array(transform(concat(matches, entrants), {keyed}), false).match"
+        entrants = best.groupBy("probe_id").agg(F.expr("flatten(collect_list(found)) AS entrants"))
+        ranked = "sort_array(concat(matches, entrants), false)"
         merged = F.expr(f"coalesce(slice({ranked}, 1, {self.k}), matches)")
         challenged = probes.join(entrants, "probe_id", "left")
         return challenged.withColumn("matches", merged).drop("entrants")
 
     def _challenger_type(self) -> StructType:
-        return StructType().add("probe_id", "long").add("match", self.match_type)
+        return StructType().add("probe_id", "long").add("found", ArrayType(self.match_type))
+
 
-    def _challengers(self, probes: pa.Table, items: pa.Table) -> pa.Table:
-        floors = probes["floor_level"].to_numpy(), probes["floor_preference"].to_numpy()
-        matches = best_matches(arrange(items, self.width, self.k), probes["vector"], self.k, floors)
-        owners = probes["probe_id"].take(pc.list_parent_indices(matches))
-        return pa.table({"probe_id": owners, "match": matches.flatten()})
+def _challengers(width: int, k: int, probes: pa.Table, items: pa.Table) -> pa.Table:
+    floors = probes["floor_level"].to_numpy(), probes["floor_preference"].to_numpy()
+    matches = best_matches(arrange(items, width, k), probes["vector"], k, floors)
+    challengers = pa.table({"probe_id": probes["probe_id"], "found": matches})
+    return challengers.filter(pc.greater(matches.value_lengths(), 0))

@@ -4,7 +4,7 @@ How it runs depends on measured sizes:
 
 * Items within the broadcast limit are sent to the probes.
 * Otherwise, probes that are few and within the limit are sent to the items.
-* If both sides are large, every probe first meets the *leaders*, a few thousand of the longest
+* If both sides are large, every probe first meets the *leaders*, a bounded set of the longest
   items. That settles each probe whose matches no shorter item can beat. The others are joined
   with their home cell, and then with the cells that could still hold something better.
 
@@ -27,7 +27,7 @@ from undertone.sources.workspace import materialize
 
 # Up to here, scoring an item for every probe costs less than sorting it into a cell.
 FEW_PROBES = 65_536
-LEADERS = 4096
+LEADERS = 32_768
 # An approximate search sets its reach by the exact answers of about this many probes.
 CALIBRATION_PROBES = 512
 
@@ -56,22 +56,23 @@ class NearestIndex:
     def __init__(self, items: DataFrame, width: int, k: int, preference: str):
         if k < 1:
             raise ValueError(f"A search needs at least one match per probe, not {k}.")
-        self._items = items.selectExpr("*", f"bigint({preference}) AS preference")
-        match_type = self._items.drop("vector").selectExpr("*", "0D AS score").schema
+        self._items = items.selectExpr(f"bigint({preference}) AS preference", "*")
+        match_type = self._items.drop("vector").selectExpr("0D AS level", "*", "0D AS score").schema
         self._matcher = Matcher(width, k, match_type.toNullable())
 
     def search(self, probes: DataFrame, recall: float = 1.0) -> DataFrame:
         """Replace each probe's ``vector`` by its ``matches``: item columns and ``score``.
 
-        The best match comes first; a null vector has none. A ``recall`` below 1 skips as much
-        work as a sample shows to be possible while finding that share of the true matches.
+        The best match comes first; a null vector has none. If both sides are large, a
+        ``recall`` below 1 skips as many cells as a sample shows to be possible while finding that
+        share of the true matches. With a small side the exact answer is also the cheapest.
         """
-        if recall == 1 and self._matches_among_all is not None:
+        if self._matches_among_all is not None:
             return probes.withColumn("matches", self._matches_among_all).drop("vector")
 
         numbered = materialize(probes.withColumn("probe_id", F.monotonically_increasing_id()))
         n_probes = numbered.count()
-        if recall == 1 and self._are_few(n_probes):
+        if self._are_few(n_probes):
             unmatched = numbered.withColumn("matches", self._matcher.no_matches())
             matched = self._matcher.merge(unmatched, self._matcher.scan(unmatched, self._items))
         else:
@@ -99,7 +100,7 @@ class NearestIndex:
 
         room, is_leader, max_length = LEADERS, F.lit(True), float("-inf")
         for band in list_bands(items):
-            room -= band.n_distinct
+            room -= min(band.size, k * band.n_distinct)
             if room < 0:
                 is_leader = F.expr(f"preference >= {least_favourite} OR band > {band.number}")
                 max_length = band.longest
@@ -127,7 +128,7 @@ class NearestIndex:
             return probes
 
         items = leaders.others.where(F.col("length") * (1 + 1e-12) >= least_needed)
-        if self._are_few(n_open) and not allowed_misses:
+        if self._are_few(n_open):
             challengers = matcher.scan(pending, items.drop("band", "length"))
             return settled.unionByName(matcher.merge(pending, challengers))
 
