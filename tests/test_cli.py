@@ -3,12 +3,13 @@
 import pytest
 
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.expected import Expected
 from tests.made_up import made_up_tables, write_table
 from tests.test_worked_example import TEST, TRAIN
 from undertone.cli import main
 from undertone.plans import tuning
+from undertone.queries import matrix_sql
 
 
 @pytest.fixture
@@ -78,6 +79,25 @@ def test_run_resumes_from_a_complete_hand_off(run, data_dir, tmp_path, monkeypat
     assert len(first) == 11
 
 
+@pytest.mark.parametrize(
+    "option, table, sql",
+    [
+        ("--lines", "train_lines", matrix_sql.DOCUMENT_TERM_MATRIX),
+        ("--comments", "raw_comments", matrix_sql.RAW_DOCUMENT_TERM_MATRIX),
+    ],
+    ids=["cleaned", "raw"],
+)
+def test_matrix_writes_its_three_tables(run, spark, data_dir, tmp_path, option, table, sql):
+    source = (option, f"{data_dir}/{table}.parquet")
+    run("matrix", *source, "--lexicons", data_dir, "--output", tmp_path)
+    entries, documents, vocabulary = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("entries", "documents", "vocabulary")
+    )
+    columns = [documents.columns[0], "term_id", "label", "term", "tf", "weight"]
+    named = entries.join(vocabulary, ["term_id", "term"]).drop("label").join(documents, columns[0])
+    assert_matches_sql(named.select(columns), sql, data_dir)
+
+
 def test_a_saved_model_serves_every_other_job(run, spark, data_dir, tmp_path):
     expected, model = Expected(data_dir), ("--model", tmp_path / "model")
     lines = ("--lines", f"{data_dir}/train_lines.parquet")

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from undertone import defaults
 from undertone.defaults import Classes
 from undertone.operators import concepts, search
+from undertone.operators.cleaning import CLEANED, LEMMATIZED, RECIPES, Recipe, extract_terms
 from undertone.operators.corpus import assign_doc_ids, union_corpora, with_terms
 from undertone.operators.voting import VoteClassifier
 from undertone.plans.cleaning import clean_lines
-from undertone.plans.modelling import embed_comments, refresh_model, score_comments, train_model
+from undertone.plans.modelling import (
+    embed_comments,
+    refresh_model,
+    score_comments,
+    train_model,
+    write_matrix,
+)
 from undertone.plans.tuning import tune_from_line_files, tune_from_raw_files
 from undertone.session import build_session
 from undertone.sources.lexicons import Lexicons, read_lexicon_files, read_lexicon_tables
@@ -20,6 +27,7 @@ from undertone.sources.models import load_model
 from undertone.sources.replay import read_stream
 from undertone.sources.tables import SCHEMAS
 from undertone.sources.text_files import file_lines, read_labeled_files
+from undertone.sources.workspace import materialize
 from undertone.streaming.comments import ScoreComments
 
 Options = argparse.Namespace
@@ -34,7 +42,7 @@ def clean(spark: SparkSession, options: Options) -> None:
         lines = union_corpora(
             read_labeled_files(spark, [(label, path)]).withColumn("corpus", F.lit(corpus))
             for corpus, label, path in options.text
-        )
+        ).transform(assign_doc_ids)
     clean_lines(lines, _lexicons(spark, options), options.output)
 
 
@@ -50,12 +58,19 @@ def run(spark: SparkSession, options: Options) -> DataFrame:
     return tune_from_raw_files(files, lexicons, options.hand_off, **_grid_settings(options))
 
 
+def matrix(spark: SparkSession, options: Options) -> None:
+    """Write the TF-IDF matrix of cleaned lines or raw comments, with its vocabulary and labels."""
+    if options.comments:
+        recipe = next(recipe for recipe in RECIPES if recipe.name == options.recipe)
+        rows = materialize(_cleaned_comments(spark, options, "label", recipe=recipe))
+    else:
+        rows = with_terms(_training_lines(spark, options))
+    write_matrix(rows, options.output, options.max_terms)
+
+
 def fit(spark: SparkSession, options: Options) -> DataFrame:
     """Fit a model to cleaned lines and save it."""
-    if options.lines:
-        lines = _table(spark, options.lines, "train_lines")
-    else:
-        lines = assign_doc_ids(read_labeled_files(spark, options.train))
+    lines = _training_lines(spark, options)
     return train_model(lines, options.model, options.rank, options.max_terms).space.concepts()
 
 
@@ -96,14 +111,13 @@ def find(spark: SparkSession, options: Options) -> DataFrame:
 
 def score(spark: SparkSession, options: Options) -> None:
     """Classify a table of raw comments with a saved model."""
-    comments, lexicons = _table(spark, options.comments, "raw_comments"), _lexicons(spark, options)
-    score_comments(comments, lexicons, options.model, options.output, **_vote_settings(options))
+    comments = _cleaned_comments(spark, options, "article_id")
+    score_comments(comments, options.model, options.output, **_vote_settings(options))
 
 
 def embed(spark: SparkSession, options: Options) -> None:
     """Embed a table of raw comments in a saved model's concept space."""
-    comments, lexicons = _table(spark, options.comments, "raw_comments"), _lexicons(spark, options)
-    embed_comments(comments, lexicons, options.model, options.output)
+    embed_comments(_cleaned_comments(spark, options), options.model, options.output)
 
 
 def moderate(spark: SparkSession, options: Options) -> None:
@@ -119,6 +133,20 @@ def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _training_lines(spark: SparkSession, options: Options) -> DataFrame:
+    if options.lines:
+        return _table(spark, options.lines, "train_lines")
+    return assign_doc_ids(read_labeled_files(spark, options.train))
+
+
+def _cleaned_comments(
+    spark: SparkSession, options: Options, *columns: str, recipe: Recipe = CLEANED
+) -> DataFrame:
+    comments = _table(spark, options.comments, "raw_comments")
+    lexicons = _lexicons(spark, options)
+    return extract_terms(comments.select("comment_id", *columns, "text"), lexicons, recipe)
+
+
 def _lexicons(spark: SparkSession, options: Options) -> Lexicons:
     if options.lexicons:
         return read_lexicon_tables(spark, options.lexicons)
@@ -223,6 +251,16 @@ def build_parser() -> Parser:
     options.add_argument("--files", required=True, **whole_files)
     options.add_argument("--hand-off", required=True, help="folder for the cleaned lines")
 
+    options = command(matrix, _lexicon_options)
+    options.add_argument("--output", required=True)
+    options.add_argument("--max-terms", type=int, default=defaults.MAX_TERMS)
+    recipes = [recipe.name for recipe in RECIPES]
+    options.add_argument("--recipe", choices=recipes, default=LEMMATIZED.name, help="for raw text")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--comments", help="raw comments in Parquet")
+    source.add_argument("--lines", help="cleaned training lines in Parquet")
+    source.add_argument("--train", **line_files)
+
     source = command(fit, _fit_options).add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="cleaned training lines in Parquet")
     source.add_argument("--train", **line_files)

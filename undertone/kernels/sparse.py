@@ -1,4 +1,8 @@
-"""A batch of TF-IDF rows in compressed sparse form, and its products with dense vectors."""
+"""Products of one batch's term-count matrix with a dense matrix.
+
+Multiplying by counts is adding up one dense row per term occurrence, so no weight is stored; the
+caller scales the dense rows by idf instead.
+"""
 
 from typing import NamedTuple
 
@@ -6,69 +10,67 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PACKED_SCHEMA = "sizes binary, term_ids binary, weights binary, energy double"
+VALUES_IN_CACHE = 2**15
 
 
-class SparseRows(NamedTuple):
-    """Consecutive rows of a matrix: row ``i`` owns the next ``sizes[i]`` entries."""
+class Groups(NamedTuple):
+    """Owner ``i`` has the next ``sizes[i]`` members. Owners of one size are adjacent."""
 
+    owners: np.ndarray
     sizes: np.ndarray
-    term_ids: np.ndarray
-    weights: np.ndarray
+    members: np.ndarray
+
+
+def find_terms(term_lists: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The list number and term id of every occurrence of a vocabulary term."""
+    ids = pc.index_in(pc.list_flatten(term_lists), vocabulary["term"]).fill_null(-1).to_numpy()
+    return pc.list_parent_indices(term_lists).to_numpy()[ids >= 0], ids[ids >= 0]
+
 
+def row_energies(
+    rows: np.ndarray, term_ids: np.ndarray, idf: np.ndarray, n_rows: int
+) -> np.ndarray:
+    """The sum of the squared TF-IDF weights of each row, from the occurrences."""
+    entries, tf = np.unique(rows * len(idf) + term_ids, return_counts=True)
+    entry_rows, entry_terms = np.divmod(entries, len(idf))
+    return np.bincount(entry_rows, (tf * idf[entry_terms]) ** 2, n_rows).astype(float)
 
-def weigh(term_lists: pa.Array, vocabulary: pa.Table) -> SparseRows:
-    """One TF-IDF row per term list, its entries in term order. Unknown terms are ignored.
 
-    ``vocabulary`` holds ``term`` and ``idf`` in the order of the term ids.
+def group(owners: np.ndarray, members: np.ndarray) -> Groups:
+    """The members of each owner that has any, ascending, so that equal groups sum alike."""
+    pairs = np.sort(owners.astype(np.int64) << 32 | members)
+    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+    sizes = np.diff(starts, append=len(pairs))
+    order = np.argsort(sizes)
+    starts, sizes = starts[order], sizes[order]
+    positions = np.arange(len(pairs)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    return Groups(pairs[starts] >> 32, sizes, pairs[positions] & 0xFFFFFFFF)
+
+
+def sum_members(groups: Groups, matrix: np.ndarray) -> np.ndarray:
+    """Per owner, the sum of its members' rows of ``matrix``.
+
+    Groups of one size form a rectangle, which NumPy adds up far faster than ragged segments.
     """
-    ids = pc.index_in(pc.list_flatten(term_lists), vocabulary["term"]).fill_null(-1).to_numpy()
-    rows = pc.list_parent_indices(term_lists).to_numpy()
-    entries, counts = np.unique((rows << 32 | ids)[ids >= 0], return_counts=True)
-    term_ids = entries & 0xFFFFFFFF
-    sizes = np.bincount(entries >> 32, minlength=len(term_lists))
-    return SparseRows(sizes, term_ids, counts * vocabulary["idf"].to_numpy()[term_ids])
-
-
-def pack(rows: SparseRows) -> pa.RecordBatch:
-    """All rows as one record of ``PACKED_SCHEMA``, which Spark can cache and hand back cheaply."""
-    return pa.record_batch(
-        {
-            "sizes": [rows.sizes.astype(np.int32).tobytes()],
-            "term_ids": [rows.term_ids.astype(np.int32).tobytes()],
-            "weights": [rows.weights.tobytes()],
-            "energy": [float(rows.weights @ rows.weights)],
-        }
-    )
-
-
-def unpack(record: dict) -> SparseRows:
-    """The inverse of :func:`pack`."""
-    return SparseRows(
-        np.frombuffer(record["sizes"], np.int32).astype(np.intp),
-        np.frombuffer(record["term_ids"], np.int32).astype(np.intp),
-        np.frombuffer(record["weights"]),
-    )
-
-
-def project(rows: SparseRows, directions: np.ndarray) -> np.ndarray:
-    """The dot product of each direction with each row that has entries: directions by rows."""
-    starts = (np.cumsum(rows.sizes) - rows.sizes)[rows.sizes > 0]
-    products = np.empty((len(directions), len(starts)))
-    for product, direction in zip(products, directions):
-        np.add.reduceat(direction.take(rows.term_ids) * rows.weights, starts, out=product)
-    return products
-
-
-def add_gram_product(total: np.ndarray, rows: SparseRows, directions: np.ndarray) -> None:
-    """Add ``AᵀA x`` to ``total`` for each direction ``x``, where ``A`` is these rows."""
-    sizes = rows.sizes[rows.sizes > 0]
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    for image, product in zip(total, project(rows, directions)):
-        image += np.bincount(rows.term_ids, product.take(owners) * rows.weights, len(image))
-
-
-def row_energies(rows: SparseRows) -> np.ndarray:
-    """The sum of the squared entries of each row."""
-    owners = np.repeat(np.arange(len(rows.sizes)), rows.sizes)
-    return np.bincount(owners, rows.weights**2, len(rows.sizes)).astype(float)
+    sums = np.empty((len(groups.owners), matrix.shape[1]))
+    done = used = 0
+    for end in (np.flatnonzero(np.diff(groups.sizes, append=0)) + 1).tolist():
+        size = int(groups.sizes[done])
+        step = VALUES_IN_CACHE // max(size * matrix.shape[1], 1) + 1
+        while done < end:
+            count = min(step, end - done)
+            rectangle = groups.members[used : used + count * size].reshape(count, size)
+            matrix.take(rectangle.T, axis=0).sum(axis=0, out=sums[done : done + count])
+            done, used = done + count, used + count * size
+    return sums
+
+
+def to_bytes(groups: Groups) -> bytes:
+    """The groups as one value, which Spark can cache and hand back without decoding it."""
+    return np.concatenate([[len(groups.owners)], *groups], dtype=np.int32).tobytes()
+
+
+def from_bytes(packed: pa.Buffer) -> Groups:
+    """The inverse of :func:`to_bytes`."""
+    numbers = np.frombuffer(packed, np.int32)
+    return Groups(*np.split(numbers[1:], [numbers[0], 2 * numbers[0]]))

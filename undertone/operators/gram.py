@@ -8,24 +8,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from undertone.kernels.arrays import gathered
-from undertone.kernels.sparse import PACKED_SCHEMA, add_gram_product, pack, unpack, weigh
+from undertone.kernels.sparse import (
+    find_terms,
+    from_bytes,
+    group,
+    row_energies,
+    sum_members,
+    to_bytes,
+)
 
 # This many bytes of terms are packed into one block of matrix rows.
 BLOCK_BYTES = 8 * 2**20
 # A task returns a partial product over the terms, so it takes several entries per term to pay off.
-MIN_ENTRIES_PER_TERM = 2
+MIN_ENTRIES_PER_TERM = 4
 MAX_ENTRIES_PER_TASK = 100_000_000
 # Partial products travel in slices of terms. Beyond the given size, a shuffle adds them up first.
 TERMS_PER_SLICE = 4096
 MAX_COLLECTED_BYTES = 512 * 2**20
 
+BLOCK_SCHEMA = "by_document binary, by_term binary, energy double"
 SLICE_SCHEMA = "start bigint, offsets binary, values binary"
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class GramOperator:
-    """Caches the documents' TF-IDF rows for repeated products. Use it in a ``with`` block.
+    """Caches the documents' matrix rows for repeated products. Use it in a ``with`` block.
 
     ``AᵀA`` is never formed, and the rows stay on the executors that read them. The cache keeps its
     lineage, so Spark rebuilds what a lost executor held.
@@ -33,18 +41,20 @@ class GramOperator:
 
     def __init__(self, documents: DataFrame, vocabulary: pa.Table):
         self._context = documents.sparkSession.sparkContext
+        self._idf = vocabulary["idf"].to_numpy()
         lookup = self._context.broadcast(vocabulary.select(["term", "idf"]).combine_chunks())
+        self._lookup = lookup
 
         def pack_blocks(batches: Batches) -> Batches:
-            for block in gathered(batches, BLOCK_BYTES):
-                yield pack(weigh(block["terms"].combine_chunks(), lookup.value))
+            for rows in gathered(batches, BLOCK_BYTES):
+                yield _to_block(rows["terms"].combine_chunks(), lookup.value)
 
-        n_entries = int(vocabulary["doc_freq"].to_numpy().sum())
-        worthwhile = n_entries // max(MIN_ENTRIES_PER_TERM * len(vocabulary), 1)
+        n_entries = int(vocabulary["total_count"].to_numpy().sum())
+        worthwhile = math.ceil(n_entries / max(MIN_ENTRIES_PER_TERM * len(vocabulary), 1))
         needed = math.ceil(n_entries / MAX_ENTRIES_PER_TASK)
         self._max_tasks = max(min(worthwhile, self._context.defaultParallelism), needed, 1)
         merged = documents.select("terms").coalesce(self._max_tasks)
-        self._blocks = merged.mapInArrow(pack_blocks, PACKED_SCHEMA)
+        self._blocks = merged.mapInArrow(pack_blocks, BLOCK_SCHEMA)
 
     def __enter__(self) -> "GramOperator":
         self._blocks.persist()
@@ -52,6 +62,7 @@ class GramOperator:
 
     def __exit__(self, *exception) -> None:
         self._blocks.unpersist()
+        self._lookup.unpersist()
 
     def energy(self) -> float:
         """The sum of the squared entries of ``A``."""
@@ -59,36 +70,50 @@ class GramOperator:
 
     def multiply(self, directions: np.ndarray) -> np.ndarray:
         """``AᵀA x`` for each row ``x`` of ``directions``, in one pass over the matrix."""
-        shared, n_directions = self._context.broadcast(directions), len(directions)
+        width, n_terms = directions.shape
+        shared = self._context.broadcast(np.ascontiguousarray((directions * self._idf).T))
 
         def partial_product(batches: Batches) -> Batches:
-            total = np.zeros(shared.value.shape)
+            total = np.zeros((n_terms, width))
             for batch in batches:
-                for block in batch.to_pylist():
-                    add_gram_product(total, unpack(block), shared.value)
+                for packed in zip(batch["by_document"], batch["by_term"]):
+                    documents, terms = (from_bytes(value.as_buffer()) for value in packed)
+                    total[terms.owners] += sum_members(terms, sum_members(documents, shared.value))
             yield _to_slices(total, 0)
 
         def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             start = key[0].as_py()
-            yield _to_slices(_sum_slices(batches, start, (n_directions, TERMS_PER_SLICE)), start)
+            yield _to_slices(_sum_slices(batches, start, (TERMS_PER_SLICE, width)), start)
 
         slices = self._blocks.mapInArrow(partial_product, SLICE_SCHEMA)
         if self._max_tasks * directions.nbytes > MAX_COLLECTED_BYTES:
             slices = slices.groupBy("start").applyInArrow(add_up, SLICE_SCHEMA)
         collected = slices.toArrow()
         shared.destroy()
-        return _sum_slices(collected.to_batches(), 0, directions.shape)
+        product = _sum_slices(collected.to_batches(), 0, (n_terms, width))
+        return np.multiply(product.T, self._idf, order="C")
+
+
+def _to_block(term_lists: pa.Array, vocabulary: pa.Table) -> pa.RecordBatch:
+    """One record with the terms of each document, for ``A``, and the reverse, for ``Aᵀ``."""
+    rows, term_ids = find_terms(term_lists, vocabulary)
+    documents = group(rows, term_ids)
+    terms = group(documents.members, np.repeat(np.arange(len(documents.sizes)), documents.sizes))
+    energy = row_energies(rows, term_ids, vocabulary["idf"].to_numpy(), len(term_lists)).sum()
+    return pa.record_batch(
+        {"by_document": [to_bytes(documents)], "by_term": [to_bytes(terms)], "energy": [energy]}
+    )
 
 
 def _to_slices(product: np.ndarray, first_term: int) -> pa.RecordBatch:
-    """The non-zero columns of a product, whose first column is that of ``first_term``."""
+    """The non-zero rows of a product, whose first row is that of ``first_term``."""
     slices = {"start": [], "offsets": [], "values": []}
-    for start in range(0, product.shape[1], TERMS_PER_SLICE):
-        columns = product[:, start : start + TERMS_PER_SLICE]
-        offsets = np.flatnonzero(columns.any(axis=0))
+    for start in range(0, len(product), TERMS_PER_SLICE):
+        rows = product[start : start + TERMS_PER_SLICE]
+        offsets = np.flatnonzero(rows.any(axis=1))
         slices["start"].append(first_term + start)
         slices["offsets"].append(offsets.astype(np.int32).tobytes())
-        slices["values"].append(columns.take(offsets, axis=1).tobytes())
+        slices["values"].append(rows.take(offsets, axis=0).tobytes())
     return pa.record_batch(slices)
 
 
@@ -97,6 +122,6 @@ def _sum_slices(batches: Iterable[pa.RecordBatch], first_term: int, shape: tuple
     product = np.zeros(shape)
     for batch in batches:
         for part in batch.to_pylist():
-            columns = part["start"] - first_term + np.frombuffer(part["offsets"], np.int32)
-            product[:, columns] += np.frombuffer(part["values"]).reshape(len(product), -1)
+            rows = part["start"] - first_term + np.frombuffer(part["offsets"], np.int32)
+            product[rows] += np.frombuffer(part["values"]).reshape(-1, shape[1])
     return product

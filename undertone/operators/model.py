@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from undertone.defaults import MAX_TERMS, RANK
 from undertone.kernels.arrays import is_present, to_vectors
-from undertone.kernels.sparse import project, row_energies, weigh
+from undertone.kernels.sparse import find_terms, group, row_energies, sum_members
 from undertone.operators.corpus import drop_short_docs
 from undertone.operators.gram import GramOperator
 from undertone.operators.svd import EXACT_TOLERANCE, refined_svd, truncated_svd
@@ -27,7 +27,7 @@ CONCEPT_SCHEMA = "concept int, sigma double, energy_share double"
 # V is broadcast, so the settings must keep it below this size.
 MAX_FACTOR_BYTES = 2**30
 # Stopping early at these residuals leaves singular values well within 3% and 1%.
-ROUGH_TOLERANCE = 0.1
+ROUGH_TOLERANCE = 0.04
 REFRESH_TOLERANCE = 0.03
 
 
@@ -55,7 +55,9 @@ class ConceptSpace:
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self.spark.sparkContext.broadcast((self.vocabulary.combine_chunks(), self.factors))
+        """The vocabulary and ``V``, one row per term."""
+        v = np.ascontiguousarray(self.factors.T)
+        return self.spark.sparkContext.broadcast((self.vocabulary.combine_chunks(), v))
 
     def truncated(self, rank: int) -> "ConceptSpace":
         """The space of the leading ``rank`` concepts, which equals a fit at that rank."""
@@ -76,10 +78,10 @@ class ConceptSpace:
         shared = self._shared
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, factors = shared.value
+            vocabulary, v = shared.value
             for batch in batches:
                 ids = batch["id"].to_numpy()
-                rows = vocabulary.take(ids).append_column("v", to_vectors(factors.T[ids]))
+                rows = vocabulary.take(ids).append_column("v", to_vectors(v[ids]))
                 yield from rows.to_batches()
 
         return self.spark.range(len(self.vocabulary)).mapInArrow(look_up, TERM_SCHEMA)
@@ -89,10 +91,13 @@ class ConceptSpace:
         shared = self._shared
 
         @F.arrow_udf("array<double>")
-        def project_terms(term_lists: pa.Array) -> pa.Array:
-            vocabulary, factors = shared.value
-            rows = weigh(term_lists, vocabulary)
-            return to_vectors(project(rows, factors).T, rows.sizes > 0)
+        def project_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary, v = shared.value
+            weighted = v * vocabulary["idf"].to_numpy()[:, None]
+            for term_lists in batches:
+                rows = group(*find_terms(term_lists, vocabulary))
+                has_terms = np.bincount(rows.owners, minlength=len(term_lists)) > 0
+                yield to_vectors(sum_members(rows, weighted)[np.argsort(rows.owners)], has_terms)
 
         return project_terms(terms)
 
@@ -106,7 +111,9 @@ class ConceptSpace:
 
         @F.arrow_udf("double")
         def term_energy(term_lists: pa.Array) -> pa.Array:
-            return pa.array(row_energies(weigh(term_lists, shared.value[0])))
+            vocabulary, _ = shared.value
+            occurrences, idf = find_terms(term_lists, vocabulary), vocabulary["idf"].to_numpy()
+            return pa.array(row_energies(*occurrences, idf, len(term_lists)))
 
         return term_energy(terms)
 

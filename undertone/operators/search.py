@@ -9,7 +9,7 @@ from undertone.functions.vectors import unit
 from undertone.operators.joins import join_salted
 from undertone.operators.model import ConceptSpace, LsaModel
 from undertone.operators.nearest import NearestIndex, ranked_matches
-from undertone.operators.tfidf import DocumentTermMatrix, tfidf_weights
+from undertone.operators.tfidf import term_counts, tfidf_weights
 from undertone.operators.windows import top_per_group
 from undertone.sources.workspace import materialize
 
@@ -110,13 +110,16 @@ def term_thesaurus(space: ConceptSpace, n: int = TOP_N) -> DataFrame:
     )
 
 
-def keyword_search(matrix: DocumentTermMatrix, requests: DataFrame, n: int = TOP_N) -> DataFrame:
+def keyword_search(
+    documents: DataFrame, vocabulary: DataFrame, requests: DataFrame, n: int = TOP_N
+) -> DataFrame:
     """Per ``request_id``, the documents with any of its ``terms`` and the largest ``A[d] · q``."""
-    weights = tfidf_weights(requests.select("request_id", "terms"), matrix.vocabulary)
-    wanted = materialize(weights.selectExpr("request_id", "term_id", "weight AS request_weight"))
-    shared_terms = join_salted(matrix.entries, wanted, "term_id", "doc_id")
+    weights = tfidf_weights(requests.select("request_id", "terms"), vocabulary)
+    # Each occurrence in a document gains the idf times the weight in the request.
+    wanted = materialize(weights.selectExpr("request_id", "term", "weight * weight / tf AS gain"))
+    shared_terms = join_salted(term_counts(documents), wanted, "term", "doc_id")
     scored = shared_terms.groupBy("request_id", "doc_id", "label").agg(
-        F.expr("int(count(*)) AS n_matched"), F.expr("sum(weight * request_weight) AS score")
+        F.expr("int(count(*)) AS n_matched"), F.expr("sum(tf * gain) AS score")
     )
     best = top_per_group(scored, ["request_id"], [level("score").desc(), F.desc("doc_id")], n)
     return best.select("request_id", "rank", "doc_id", "label", "n_matched", "score")

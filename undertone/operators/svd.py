@@ -12,7 +12,6 @@ from collections.abc import Callable
 import numpy as np
 
 from undertone.defaults import SCORE_SCALE
-from undertone.kernels.arrays import row_lengths
 from undertone.kernels.threads import one_blas_thread
 
 GramProduct = Callable[[np.ndarray], np.ndarray]
@@ -85,7 +84,7 @@ def _lanczos(
         values, mixtures = np.linalg.eigh(projected[:size, :size])
         values, mixtures = values[::-1], np.ascontiguousarray(mixtures.T[::-1])
         noise = RANK_TOLERANCE * values[0]
-        errors = row_lengths(mixtures[:rank, newest] @ remainder)
+        errors = _combined_lengths(mixtures[:rank, newest], remainder)
         converged = size >= rank and np.all(errors <= tolerance * values[:rank] + noise / 100)
         block = remainder[:0] if converged else _orthonormal(remainder, basis[:size])
         if not len(block):
@@ -119,6 +118,11 @@ def _orthonormal(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
             return rows
 
 
+def _combined_lengths(mixtures: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The row lengths of ``mixtures @ rows``, without building that large product."""
+    return np.sqrt(np.abs((mixtures @ (rows @ rows.T) * mixtures).sum(axis=1)))
+
+
 def _random_rows(count: int, scales: np.ndarray) -> np.ndarray:
     rows = np.random.default_rng(0).standard_normal((count, len(scales))) * scales
     return rows / (np.linalg.norm(scales) or 1)

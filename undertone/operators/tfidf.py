@@ -26,13 +26,17 @@ class DocumentTermMatrix:
     entries: DataFrame
 
 
+def term_counts(rows: DataFrame) -> DataFrame:
+    """Replace ``terms`` by one row per distinct ``term`` in it, with its count ``tf``."""
+    return rows.select(*rows.drop("terms").columns, F.inline(term_frequencies("terms")))
+
+
 def tfidf_weights(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace ``terms`` by one row per vocabulary term in it, with ``tf`` and ``tf * idf``.
 
     No row is shuffled: terms are counted in place, and a vocabulary has a fixed maximum size.
     """
-    others = [column for column in rows.columns if column != "terms"]
-    counts = rows.select(*others, F.inline(term_frequencies("terms")))
+    others, counts = rows.drop("terms").columns, term_counts(rows)
     known = counts.join(F.broadcast(vocabulary.select("term", "term_id", "idf")), "term")
     return known.selectExpr(*others, "term_id", "term", "tf", "tf * idf AS weight")
 

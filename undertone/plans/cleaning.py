@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from undertone.operators.cleaning import extract_terms
-from undertone.operators.corpus import assign_doc_ids
 from undertone.sources.lexicons import Lexicons
 from undertone.sources.text_files import read_term_lines, write_term_lines
 
@@ -11,8 +10,8 @@ from undertone.sources.text_files import read_term_lines, write_term_lines
 def clean_lines(lines: DataFrame, lexicons: Lexicons, output: str) -> DataFrame:
     """Write one cleaned line per row of ``corpus``, ``label`` and ``text``; return what is written.
 
-    There is one folder per corpus and label. Earlier output is replaced, and write errors raise.
+    Further columns must identify each line. There is one folder per corpus and label. Earlier
+    output is replaced, and write errors raise.
     """
-    numbered = assign_doc_ids(lines.select("corpus", "label", "text"))
-    write_term_lines(extract_terms(numbered, lexicons), output)
+    write_term_lines(extract_terms(lines, lexicons), output)
     return read_term_lines(lines.sparkSession, output)

@@ -1,19 +1,30 @@
-"""Jobs that write a saved model or apply one to raw comments."""
+"""Jobs that write a matrix or a model, or apply a saved model to cleaned comments."""
 
 from pyspark.sql import DataFrame
 
 from undertone.defaults import MAX_TERMS, RANK
-from undertone.operators.cleaning import extract_terms
-from undertone.operators.corpus import apply_updates, with_terms
+from undertone.operators.corpus import apply_updates, drop_short_docs, with_terms
 from undertone.operators.model import REFRESH_TOLERANCE, LsaModel, embed_rows, fit_model
 from undertone.operators.svd import EXACT_TOLERANCE
+from undertone.operators.tfidf import DocumentTermMatrix, tfidf_weights
+from undertone.operators.vocabulary import build_vocabulary
 from undertone.operators.voting import VoteClassifier
-from undertone.sources.lexicons import Lexicons
 from undertone.sources.models import load_model, save_model
 from undertone.sources.tables import replace_table
 from undertone.sources.workspace import materialize
 
 
+def write_matrix(rows: DataFrame, output: str, max_terms: int = MAX_TERMS) -> DocumentTermMatrix:
+    """Write the TF-IDF matrix of rows with ``terms`` as three tables, and return those."""
+    documents = drop_short_docs(rows)
+    vocabulary = replace_table(build_vocabulary(documents, max_terms), f"{output}/vocabulary")
+    return DocumentTermMatrix(
+        replace_table(documents.drop("terms"), f"{output}/documents"),
+        vocabulary,
+        replace_table(tfidf_weights(documents, vocabulary), f"{output}/entries"),
+    )
+
+
 def train_model(
     lines: DataFrame,
     model_path: str,
@@ -45,22 +56,16 @@ def refresh_model(
     return model
 
 
-def score_comments(
-    comments: DataFrame, lexicons: Lexicons, model_path: str, output: str, **settings
-) -> DataFrame:
-    """Write each raw comment's ``topic_score`` and ``predicted_label``, and return that table.
+def score_comments(comments: DataFrame, model_path: str, output: str, **settings) -> DataFrame:
+    """Write the comments with ``topic_score`` and ``predicted_label`` in place of their ``terms``.
 
-    ``settings`` are those of :class:`undertone.operators.voting.VoteClassifier`.
+    ``settings`` are those of :class:`undertone.operators.voting.VoteClassifier`. Returns the table.
     """
     classifier = VoteClassifier(load_model(comments.sparkSession, model_path), **settings)
-    cleaned = extract_terms(comments.select("comment_id", "article_id", "text"), lexicons)
-    return replace_table(classifier.classify(cleaned), output)
+    return replace_table(classifier.classify(comments), output)
 
 
-def embed_comments(
-    comments: DataFrame, lexicons: Lexicons, model_path: str, output: str
-) -> DataFrame:
-    """Write each raw comment's ``embedding`` in the saved model's space, and return that table."""
+def embed_comments(comments: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Write the comments with an ``embedding`` in place of their ``terms``; return the table."""
     space = load_model(comments.sparkSession, model_path).space
-    cleaned = extract_terms(comments.select("comment_id", "text"), lexicons)
-    return replace_table(embed_rows(space, cleaned), output)
+    return replace_table(embed_rows(space, comments), output)

@@ -10,9 +10,9 @@ from undertone.operators.cleaning import CLEANED, LEMMATIZED, STEMMED, Recipe
 from undertone.operators.partitioning import run_concurrently, spread
 from undertone.operators.stemming import stem_words
 from undertone.plans.cleaning import clean_lines
-from undertone.queries.inputs import distinct_feed, feed_terms, raw_feed
+from undertone.queries.inputs import distinct_feed, feed_terms
 from undertone.sources.lexicons import read_lexicon_tables
-from undertone.sources.tables import read_table
+from undertone.sources.tables import read_table, with_row_origin
 from undertone.sources.text_files import file_lines
 from undertone.sources.workspace import scratch_path
 
@@ -22,8 +22,9 @@ def _word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _terms_of_every_row(spark: SparkSession, data_dir: str, recipe: Recipe, name: str) -> DataFrame:
-    """The joined terms of each row of the feed. An id of its own keeps a redelivery apart."""
-    rows = corpus.assign_doc_ids(raw_feed(spark, data_dir, "label"))
+    """The joined terms of each row of the feed. Its origin keeps a redelivery apart."""
+    comments = read_table(spark, data_dir, "raw_comments").select("comment_id", "label", "text")
+    rows = spread(with_row_origin(comments))
     return cleaning.extract_terms(rows, read_lexicon_tables(spark, data_dir), recipe).selectExpr(
         "comment_id", "label", f"array_join(terms, ' ') AS {name}", "size(terms) AS n_terms"
     )

@@ -8,7 +8,13 @@ from undertone.operators.concepts import by_concept
 from undertone.operators.model import embed_rows
 from undertone.operators.voting import VoteClassifier
 from undertone.plans.modelling import embed_comments, score_comments
-from undertone.queries.inputs import distinct_feed, model_and_feed, raw_feed, saved_model_path
+from undertone.queries.inputs import (
+    beside_feed,
+    distinct_feed,
+    fitted_model,
+    raw_feed,
+    saved_model_path,
+)
 from undertone.sources.lexicons import read_lexicon_tables
 from undertone.sources.workspace import scratch_path
 
@@ -18,46 +24,38 @@ REVIEW_PERCENTILES = (50, 75, 90, 95, 99)
 
 def score_raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and classify each distinct comment with a saved model, into a predictions table."""
-    return score_comments(
-        raw_feed(spark, data_dir, "article_id"),
-        read_lexicon_tables(spark, data_dir),
-        saved_model_path(spark, data_dir),
-        scratch_path(spark, "predictions"),
-    )
+    model_path, comments = beside_feed(saved_model_path, spark, data_dir, "article_id")
+    return score_comments(comments, model_path, scratch_path(spark, "predictions"))
 
 
 def fold_in_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed each distinct comment in a saved model's concepts, without refitting."""
-    embeddings = embed_comments(
-        raw_feed(spark, data_dir),
-        read_lexicon_tables(spark, data_dir),
-        saved_model_path(spark, data_dir),
-        scratch_path(spark, "embeddings"),
-    )
+    model_path, comments = beside_feed(saved_model_path, spark, data_dir)
+    embeddings = embed_comments(comments, model_path, scratch_path(spark, "embeddings"))
     return by_concept(embeddings, "embedding")
 
 
 def article_flag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which articles draw flagged comments, and which comment to read first."""
-    model, comments = model_and_feed(spark, data_dir, "article_id")
+    model, comments = beside_feed(fitted_model, spark, data_dir, "article_id")
     return feed.article_flag_report(VoteClassifier(model).classify(comments))
 
 
 def daily_concept_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which concepts the feed is about, day by day."""
-    model, comments = model_and_feed(spark, data_dir, "posted_at")
+    model, comments = beside_feed(fitted_model, spark, data_dir, "posted_at")
     return feed.daily_concept_trends(embed_rows(model.space, comments))
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every article, the ten whose comment threads are closest in concept space."""
-    model, comments = model_and_feed(spark, data_dir, "article_id")
+    model, comments = beside_feed(fitted_model, spark, data_dir, "article_id")
     return feed.related_articles(embed_rows(model.space, comments), model.space.rank)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score percentiles of the whole feed, as thresholds that fit a review budget."""
-    model, comments = model_and_feed(spark, data_dir)
+    model, comments = beside_feed(fitted_model, spark, data_dir)
     return sketches.score_percentiles(VoteClassifier(model).classify(comments), REVIEW_PERCENTILES)
 
 

@@ -1,5 +1,8 @@
 """The views of the input tables that several queries start from."""
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from undertone.sources.lexicons import read_lexicon_tables
 from undertone.sources.tables import read_table
 from undertone.sources.workspace import scratch_path
 
+Trained = TypeVar("Trained")
+
 
 def raw_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``comment_id``, the given columns and ``text`` of the feed, redeliveries included."""
@@ -35,7 +40,7 @@ def feed_terms(
 
 def training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``label`` and ``terms`` of every training line."""
-    return with_terms(read_table(spark, data_dir, "train_lines"))
+    return with_terms(spread(read_table(spark, data_dir, "train_lines")))
 
 
 def training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +69,14 @@ def fitted_model(spark: SparkSession, data_dir: str) -> LsaModel:
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Fit the training lines, and return where the model has been saved."""
     path = scratch_path(spark, "model")
-    train_model(read_table(spark, data_dir, "train_lines"), path)
+    train_model(spread(read_table(spark, data_dir, "train_lines")), path)
     return path
 
 
-def model_and_feed(spark: SparkSession, data_dir: str, *columns: str) -> tuple[LsaModel, DataFrame]:
-    """:func:`fitted_model` and :func:`feed_terms`, computed side by side."""
-    jobs = (lambda: fitted_model(spark, data_dir), lambda: feed_terms(spark, data_dir, *columns))
-    return tuple(run_concurrently(spark, lambda job: job(), jobs))
+def beside_feed(
+    train: Callable[[SparkSession, str], Trained], spark: SparkSession, data_dir: str, *columns: str
+) -> tuple[Trained, DataFrame]:
+    """The result of ``train`` and of :func:`feed_terms`, computed side by side."""
+    jobs = (lambda: train(spark, data_dir), lambda: feed_terms(spark, data_dir, *columns))
+    trained, comments = run_concurrently(spark, lambda job: job(), jobs)
+    return trained, comments

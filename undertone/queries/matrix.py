@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.operators import search, term_analysis, tfidf, vocabulary
 from undertone.operators.baselines import naive_bayes
 from undertone.operators.cleaning import LEMMATIZED
-from undertone.operators.corpus import with_terms
-from undertone.operators.partitioning import spread
 from undertone.queries.inputs import (
     feed_terms,
     held_out_lines,
@@ -14,15 +12,13 @@ from undertone.queries.inputs import (
     training_documents,
     training_lines,
 )
-from undertone.sources.tables import read_table
 from undertone.sources.workspace import materialize
 
 KEYWORDS_PER_DOCUMENT = 5
 
 
 def _training_matrix(spark: SparkSession, data_dir: str) -> tfidf.DocumentTermMatrix:
-    lines = spread(read_table(spark, data_dir, "train_lines"))
-    return tfidf.document_term_matrix(with_terms(lines))
+    return tfidf.document_term_matrix(training_lines(spark, data_dir))
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +74,9 @@ def class_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best literal matches of each multi-term request: the baseline for semantic search."""
+    documents = training_documents(spark, data_dir)
     requests = requests_of_kind(spark, data_dir, "query")
-    return search.keyword_search(_training_matrix(spark, data_dir), requests)
+    return search.keyword_search(documents, vocabulary.build_vocabulary(documents), requests)
 
 
 def naive_bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

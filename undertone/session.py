@@ -1,21 +1,18 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts. The library works with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.app.name": "undertone",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Streams checkpoint in every batch; let Spark remove the files once nothing reads them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also build the same plans in every batch; keep that cheap and their code compiled.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` beat ``spark-submit`` options, which beat defaults."""
-    conf = SparkConf()
-    for key, value in SESSION_DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session, with any further ``settings``."""
+    return SparkSession.builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()

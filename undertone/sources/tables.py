@@ -35,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def with_row_origin(scan: DataFrame) -> DataFrame:
+    """Add ``file_hash`` and ``row_index``, which tell equal rows apart the same way on a retry."""
+    return scan.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
+
+
 def replace_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier output, and return a scan of them."""
     Folder(rows.sparkSession, path).require_replaceable(*partition_columns)
