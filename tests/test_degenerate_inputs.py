@@ -11,6 +11,18 @@ from undertone.operators import clustering
 from undertone.operators.model import fit_model
 from undertone.queries import classification, cleaning, concepts, feed, search, updates
 
+MAIN_JOBS = {"clean_comment_files", "document_term_matrix", "tune_classifier", "score_raw_comments"}
+
+
+def mostly_exhaustive(cases) -> list:
+    """The main jobs always run; the other queries run with ``-m exhaustive``."""
+    return [
+        case
+        if case.id in MAIN_JOBS
+        else pytest.param(*case.values, id=case.id, marks=pytest.mark.exhaustive)
+        for case in cases
+    ]
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -25,12 +37,12 @@ def flat_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("flat"), tables)
 
 
-@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
+@pytest.mark.parametrize("query, sql", mostly_exhaustive(queries_with_sql()))
 def test_empty_tables_match_sql(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
+@pytest.mark.parametrize("query", mostly_exhaustive(EXACT_QUERIES))
 @pytest.mark.parametrize("folder", ["empty_dir", "flat_dir"])
 def test_a_model_without_concepts_matches_brute_force(request, spark, folder, query):
     tables = request.getfixturevalue(folder)

@@ -1,5 +1,8 @@
 """The plans that only large inputs take give the same results, and plans have the right shape."""
 
+import sys
+
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -75,3 +78,13 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(concepts.top_docs_per_concept(spark, sample_dir), capsys)
     assert plan.count("WindowGroupLimit") == 2
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_workers_never_import_the_library(spark, sample_dir):
+    def loaded_modules(batches):
+        for _ in batches:
+            yield pa.record_batch({"name": list(sys.modules)})
+
+    assert rows_of(search.term_thesaurus(spark, sample_dir))
+    modules = spark.range(0, 64, 1, 64).mapInArrow(loaded_modules, "name string")
+    assert rows_of(modules.where("name = 'undertone'")) == []

@@ -16,6 +16,7 @@ Tree = int | tuple[np.ndarray, list]
 MAX_BRANCHES = 64
 MAX_DEPTH = 6
 ROWS_IN_CACHE = 2048
+NEAR_TIE = 1e-9
 
 
 def grow_tree(units: np.ndarray, per_cell: float, numbers: Iterator[int], depth: int = 0) -> Tree:
@@ -43,8 +44,9 @@ def home_cells(tree: Tree, units: np.ndarray) -> np.ndarray:
 
 
 def _branches(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = np.array_split(units, len(units) // ROWS_IN_CACHE + 1)
-    return np.concatenate([np.argmax(chunk @ centres.T, axis=1) for chunk in chunks])
+    """Each vector's nearest centre. Rounding lets every batch break a near tie the same way."""
+    chunks, scaled = np.array_split(units, len(units) // ROWS_IN_CACHE + 1), centres.T / NEAR_TIE
+    return np.concatenate([np.argmax(np.rint(chunk @ scaled), axis=1) for chunk in chunks])
 
 
 def cells_within(tree: Tree, units: np.ndarray, radii: np.ndarray) -> np.ndarray:
@@ -58,7 +60,7 @@ def cells_within(tree: Tree, units: np.ndarray, radii: np.ndarray) -> np.ndarray
     centres, subtrees = tree
     cosines = units @ centres.T
     apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.argmax(cosines, axis=1)]
-    is_near = cosines.max(axis=1, keepdims=True) - cosines <= radii[:, None] * apart + 1e-12
+    is_near = cosines.max(axis=1, keepdims=True) - cosines <= radii[:, None] * apart + 2 * NEAR_TIE
     visits = [np.empty((0, 2), int)]
     for number in np.flatnonzero(is_near.any(axis=0)):
         rows = np.flatnonzero(is_near[:, number])

@@ -11,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,6 +22,7 @@ from undertone.operators.windows import top_per_group
 
 # A task sees about this many items, and as many probes, at a time.
 TILE_ROWS = 32_768
+TILE_KEY = ["cell", "lane", "shard"]
 # A scan reports challengers once per this many bytes of items.
 SCAN_BYTES = 32 * 2**20
 
@@ -77,35 +78,20 @@ class Matcher:
     def join_cells(self, visits: DataFrame, items: DataFrame) -> DataFrame:
         """Challengers from the items that share a ``cell`` with a probe. Cells must be few.
 
-        A cell with many items or many probes is cut into a grid of tiles, one task each.
+        A cell's probes are dealt into lanes and its items into shards, as many as their numbers
+        call for. Each lane meets each shard in a tile, so no task holds a whole crowded cell.
         """
+        challengers = partial(_challengers, self.width, self.k)
 
-        def parts(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS n_{name}s"))
-
-        def tiled(rows: DataFrame, identity: str, own: str, other: str):
-            return (
-                rows.join(grids, "cell")
-                .selectExpr(
-                    *rows.columns,
-                    f"pmod(xxhash64({identity}, cell), n_{own}s) AS {own}",
-                    f"explode(sequence(0L, n_{other}s - 1)) AS {other}",
-                )
-                .groupBy(*tile)
-            )
-
-        def challenge_tile(probes: pa.Table, tile_items: pa.Table) -> pa.Table:
-            return challengers(probes, tile_items.drop_columns(tile))
+        def challenge_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
+            return challengers(tile_probes, tile_items.drop_columns(TILE_KEY))
 
-        challengers = partial(_challengers, self.width, self.k)
-        tile = ["cell", "lane", "shard"]
         # The new alias keeps the two sides apart when a table is searched for its own rows.
         visits = visits.select("cell", "probe_id", F.expr("vector AS vector"), *self.floors())
-        grids = F.broadcast(parts(visits, "lane").join(parts(items, "shard"), "cell"))
-        tiles = tiled(visits, "probe_id", "lane", "shard").cogroup(
-            tiled(items, "preference", "shard", "lane")
-        )
-        return tiles.applyInArrow(challenge_tile, self._challenger_type())
+        grids = F.broadcast(_count_parts(visits, "lane").join(_count_parts(items, "shard"), "cell"))
+        probe_tiles = _deal_into_tiles(visits, grids, "probe_id", "lane", "shard")
+        item_tiles = _deal_into_tiles(items, grids, "preference", "shard", "lane")
+        return probe_tiles.cogroup(item_tiles).applyInArrow(challenge_tile, self._challenger_type())
 
     def merge(self, probes: DataFrame, challengers: DataFrame) -> DataFrame:
         """The probes with the best ``k`` of their ``matches`` and their challengers."""
@@ -122,6 +108,22 @@ class Matcher:
         return StructType().add("probe_id", "long").add("found", ArrayType(self.match_type))
 
 
+def _count_parts(rows: DataFrame, part: str) -> DataFrame:
+    return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS n_{part}s"))
+
+
+def _deal_into_tiles(
+    rows: DataFrame, grids: DataFrame, identity: str, own_part: str, other_part: str
+) -> GroupedData:
+    """Put each row in one part of its own side, and copy it to every part of the other."""
+    dealt = rows.join(grids, "cell").selectExpr(
+        *rows.columns,
+        f"pmod(xxhash64({identity}, cell), n_{own_part}s) AS {own_part}",
+        f"explode(sequence(0L, n_{other_part}s - 1)) AS {other_part}",
+    )
+    return dealt.groupBy(*TILE_KEY)
+
+
 def _challengers(width: int, k: int, probes: pa.Table, items: pa.Table) -> pa.Table:
     floors = probes["floor_level"].to_numpy(), probes["floor_preference"].to_numpy()
     matches = best_matches(arrange(items, width, k), probes["vector"], k, floors)

@@ -54,10 +54,15 @@ class ConceptSpace:
         return len(self.sigma)
 
     @cached_property
-    def _shared(self) -> Broadcast:
-        """The vocabulary and ``V``, one row per term."""
-        v = np.ascontiguousarray(self.factors.T)
-        return self.spark.sparkContext.broadcast((self.vocabulary.combine_chunks(), v))
+    def _term_factors(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast((self.vocabulary.combine_chunks(), self.factors))
+
+    @cached_property
+    def _occurrence_vectors(self) -> Broadcast:
+        """The terms with their idf, and what one occurrence of each adds to an embedding."""
+        terms = self.vocabulary.select(["term", "idf"]).combine_chunks()
+        vectors = np.ascontiguousarray((self.factors * terms["idf"].to_numpy()).T)
+        return self.spark.sparkContext.broadcast((terms, vectors))
 
     def truncated(self, rank: int) -> "ConceptSpace":
         """The space of the leading ``rank`` concepts, which equals a fit at that rank."""
@@ -75,29 +80,27 @@ class ConceptSpace:
 
     def terms(self) -> DataFrame:
         """The vocabulary, with each term's row of ``V`` as ``v``."""
-        shared = self._shared
+        shared = self._term_factors
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary, v = shared.value
+            vocabulary, factors = shared.value
             for batch in batches:
                 ids = batch["id"].to_numpy()
-                rows = vocabulary.take(ids).append_column("v", to_vectors(v[ids]))
+                rows = vocabulary.take(ids).append_column("v", to_vectors(factors.T[ids]))
                 yield from rows.to_batches()
 
         return self.spark.range(len(self.vocabulary)).mapInArrow(look_up, TERM_SCHEMA)
 
     def project(self, terms: Column | str) -> Column:
         """``qV``, where ``q`` weighs an array of terms by TF-IDF; null if none is known."""
-        shared = self._shared
+        shared = self._occurrence_vectors
 
         @F.arrow_udf("array<double>")
-        def project_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, v = shared.value
-            weighted = v * vocabulary["idf"].to_numpy()[:, None]
-            for term_lists in batches:
-                rows = group(*find_terms(term_lists, vocabulary))
-                has_terms = np.bincount(rows.owners, minlength=len(term_lists)) > 0
-                yield to_vectors(sum_members(rows, weighted)[np.argsort(rows.owners)], has_terms)
+        def project_terms(term_lists: pa.Array) -> pa.Array:
+            vocabulary, vectors = shared.value
+            rows = group(*find_terms(term_lists, vocabulary))
+            has_terms = np.bincount(rows.owners, minlength=len(term_lists)) > 0
+            return to_vectors(sum_members(rows, vectors)[np.argsort(rows.owners)], has_terms)
 
         return project_terms(terms)
 
@@ -107,7 +110,7 @@ class ConceptSpace:
 
     def energy(self, terms: Column | str) -> Column:
         """The sum of the squared TF-IDF weights of an array of terms."""
-        shared = self._shared
+        shared = self._occurrence_vectors
 
         @F.arrow_udf("double")
         def term_energy(term_lists: pa.Array) -> pa.Array:
