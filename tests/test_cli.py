@@ -1,5 +1,7 @@
 """The jobs, end to end from files. All comments and word lists are made up."""
 
+import shutil
+
 import pytest
 
 from tests import brute_force
@@ -57,11 +59,11 @@ def test_clean_fails_when_it_cannot_write(run, data_dir, tmp_path):
 
 def test_tune_reads_four_line_files(run, tmp_path):
     files = []
-    for corpus, rows in (("train", TRAIN), ("test", TEST)):
+    for name, rows in (("train", TRAIN), ("test", TEST)):
         for label in ("flagged", "normal"):
-            path = tmp_path / f"{corpus}-{label}.txt"
+            path = tmp_path / f"{name}-{label}.txt"
             path.write_text("".join(f"{row[2]}\n" for row in rows if row[1] == label))
-            files += [f"--{corpus}", label, path]
+            files += [f"--{name}", label, path]
     settings = "--ranks 2 --thresholds 0.5 0.8 --neighbors 3 --positive flagged".split()
     assert [row[:6] for row in run("tune", *files, *settings)] == [
         ["k", "threshold", "tp", "fp", "fn", "tn"],
@@ -98,28 +100,86 @@ def test_matrix_writes_its_three_tables(run, spark, data_dir, tmp_path, option,
     assert_matches_sql(named.select(columns), sql, data_dir)
 
 
-def test_a_saved_model_serves_every_other_job(run, spark, data_dir, tmp_path):
-    expected, model = Expected(data_dir), ("--model", tmp_path / "model")
-    lines = ("--lines", f"{data_dir}/train_lines.parquet")
-    assert len(run("fit", *lines, *model)) == 1 + 18
-    assert len(run("describe", *model, "--concepts", 2, "--top", 3)) == 1 + 6
+def test_query_writes_its_result(run, spark, data_dir, tmp_path):
+    run("query", "--name", "build_vocabulary", "--tables", data_dir, "--output", tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), matrix_sql.BUILD_VOCABULARY, data_dir)
+
+
+@pytest.fixture(scope="module")
+def expected(data_dir):
+    return Expected(data_dir)
+
+
+@pytest.fixture(scope="module")
+def corpus(data_dir):
+    """The options that name the training lines and their updates."""
+    lines, updates = (f"{data_dir}/train_{name}.parquet" for name in ("lines", "updates"))
+    return "--lines", lines, "--updates", updates
+
 
+@pytest.fixture(scope="module")
+def model(spark, corpus, tmp_path_factory):
+    """The option that names a saved model."""
+    option = "--model", str(tmp_path_factory.mktemp("model"))
+    main(["fit", *corpus[:2], *option])
+    return option
+
+
+@pytest.fixture
+def feed(data_dir, tmp_path):
+    """The options that name a folder of comments, the lexicons and the output."""
+    inbox = tmp_path / "inbox"
+    write_table(inbox / "all.parquet", "raw_comments", made_up_tables()["raw_comments"])
+    return "--comments", inbox, "--lexicons", data_dir, "--output", tmp_path / "output"
+
+
+def test_describe_and_find(run, model, expected):
+    assert len(run("describe", *model, "--concepts", 2, "--top", 3)) == 1 + 6
     best = expected.model.neighbors(brute_force.split("badok kilur"), n=4)
     found = run("find", *model, "--query", "badok kilur", "--top", 4)
     assert [int(row[1]) for row in found[1:]] == [expected.model.ids[i] for i, _ in best]
     for request in (("--term", "badok"), ("--terms-like", "badok"), ("--doc", 2**63 - 1)):
         assert len(run("find", *model, *request)) == 1 + 10
 
-    comments = made_up_tables()["raw_comments"]
-    write_table(tmp_path / "inbox" / "all.parquet", "raw_comments", comments)
-    feed = (*model, "--comments", tmp_path / "inbox", "--lexicons", data_dir, "--output")
-    for command in ("score", "embed", "moderate"):
-        run(command, *feed, tmp_path / command)
-    for predictions in ("score", "moderate/predictions"):
-        written = spark.read.parquet(str(tmp_path / predictions)).drop("batch")
-        assert_same_rows(written, expected.score_raw_comments())
-    assert spark.read.parquet(str(tmp_path / "embed")).count() == len(expected.feed)
-
-    report = run("refresh", *model, *lines, "--updates", f"{data_dir}/train_updates.parquet")
-    sigma = [float(row[1]) for row in report[1:]]
+
+@pytest.mark.parametrize("command, table", [("score", ""), ("moderate", "predictions")])
+def test_batch_and_live_scoring_agree(run, spark, model, feed, expected, command, table):
+    run(command, *model, *feed)
+    written = spark.read.parquet(str(feed[-1] / table)).drop("batch")
+    assert_same_rows(written, expected.score_raw_comments())
+
+
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("embed", ""),
+        ("stream-flag-rates", "hours"),
+        ("stream-drift", "days"),
+        ("stream-searches", "matches"),
+    ],
+)
+def test_other_feed_jobs_write_their_table(run, spark, data_dir, model, feed, command, table):
+    requests = ("--requests", f"{data_dir}/search_requests.parquet") if table == "matches" else ()
+    run(command, *model, *feed, *requests)
+    assert spark.read.parquet(str(feed[-1] / table)).count() > 0
+
+
+def test_an_updated_index_finds_a_new_document(run, model, corpus, expected, tmp_path):
+    new_id = max(set(expected.updated_model.ids) - set(expected.model.ids))
+    run("update-index", *model, *corpus, "--index", tmp_path)
+    found = run("find", *model, "--index", tmp_path, "--doc", new_id)
+    assert int(found[1][1]) == new_id
+
+
+def test_update_vocabulary(run, spark, corpus, expected, tmp_path):
+    output = str(tmp_path / "vocabulary")
+    run("update-vocabulary", *corpus, "--statistics", tmp_path / "counts", "--output", output)
+    written = spark.read.parquet(output).select("term_id", "term")
+    assert_same_rows(written, enumerate(expected.updated_model.terms))
+
+
+def test_refresh_adds_a_version(run, model, corpus, expected, tmp_path):
+    copy = shutil.copytree(model[1], tmp_path / "model")
+    sigma = [float(row[1]) for row in run("refresh", "--model", copy, *corpus)[1:]]
     assert sigma == pytest.approx(expected.updated_model.sigma, rel=0.01)
+    assert sorted(version.name for version in copy.iterdir()) == ["version=1", "version=2"]

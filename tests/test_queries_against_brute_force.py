@@ -8,22 +8,11 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from tests.expected import Expected, grouped
-from undertone.queries import (
-    classification,
-    concepts,
-    feed,
-    inputs,
-    search,
-    streams,
-    tuning,
-    updates,
-)
+from undertone.queries import classification, concepts, feed, inputs, search, updates
+from undertone.queries.catalog import all_queries
 
 EXACT_QUERIES = [
-    pytest.param(query, id=name)
-    for family in (concepts, search, classification, tuning, feed, updates, streams)
-    for name, query in vars(family).items()
-    if getattr(query, "__module__", None) == family.__name__ and hasattr(Expected, name)
+    pytest.param(query, id=name) for name, query in all_queries().items() if hasattr(Expected, name)
 ]
 
 

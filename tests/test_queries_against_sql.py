@@ -1,20 +1,20 @@
 """Each query that SQL can state gives the rows that DuckDB computes."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from tests.comparison import assert_matches_sql
+from undertone.queries.catalog import all_queries
 
 
 def queries_with_sql():
-    for family in ("corpus", "cleaning", "matrix", "concepts", "updates", "streams"):
-        queries = import_module(f"undertone.queries.{family}")
-        statements = import_module(f"undertone.queries.{family}_sql")
-        for name, sql in vars(statements).items():
-            query = getattr(queries, name.lower(), None)
-            if name.isupper() and getattr(query, "__module__", None) == queries.__name__:
-                yield pytest.param(query, sql, id=query.__name__)
+    """A query's SQL has its name in capitals, in the ``_sql`` module beside its own."""
+    for name, query in all_queries().items():
+        module = f"{query.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("query, sql", list(queries_with_sql()))

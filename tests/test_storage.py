@@ -54,7 +54,7 @@ def test_a_failed_save_leaves_the_earlier_model_in_use(spark, model, tmp_path):
 
     save_model(model.truncated(3), path)
     assert load_model(spark, path).space.rank == 3
-    assert load_model(spark, path, version=1).space.rank == 2
+    assert load_model(spark, f"{path}/version=1").space.rank == 2
 
 
 def deliveries(spark, data_dir):
@@ -83,6 +83,12 @@ def test_stored_index_ignores_repeated_and_outdated_updates(spark, data_dir, mod
     assert_same_rows(entries.select("doc_id", "concept", "label", "embedding"), expected)
 
 
+def test_an_index_refuses_another_space(spark, data_dir, model, tmp_path):
+    StoredIndex(model.space, str(tmp_path)).initialize(read_table(spark, data_dir, "train_lines"))
+    with pytest.raises(ValueError, match="not an index of this model"):
+        StoredIndex(model.space.truncated(5), str(tmp_path))
+
+
 @pytest.mark.parametrize("key", [None, "id"])
 def test_snapshots_bound_how_many_batches_a_read_combines(spark, tmp_path, key):
     def add_up(rows):

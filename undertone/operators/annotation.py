@@ -46,7 +46,7 @@ def annotate(rows: DataFrame, lexicons: Lexicons) -> DataFrame:
     from 0. The classes are NOUN, VERB, ADV, PROPN, FUNC, NUM, PUNCT, SYM and X.
     """
     others = rows.drop("text").columns
-    tokens = materialize(_sentence_tokens(rows, others))
+    tokens = _sentence_tokens(rows, others)
     pairs = materialize(tokens.groupBy("previous", "word").count())
     words = materialize(_describe_words(pairs, lexicons))
     marked = pairs.join(words.select("word", "marked_class"), "word")
@@ -83,7 +83,7 @@ def _sentence_tokens(rows: DataFrame, others: list[str]) -> DataFrame:
     )
     sentences = F.posexplode(F.filter(tokenized, lambda tokens: F.size(tokens) > 0))
     return (
-        rows.select(*others, sentences.alias("sentence", "tokens"))
+        materialize(rows.select(*others, sentences.alias("sentence", "tokens")))
         .selectExpr("*", "posexplode(tokens) AS (position, token)")
         .selectExpr(
             *others,

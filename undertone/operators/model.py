@@ -1,5 +1,6 @@
 """The latent semantic model ``A ≈ U S Vᵀ`` of a corpus: fitting it and embedding text with it."""
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -53,6 +54,11 @@ class ConceptSpace:
         """The number of concepts."""
         return len(self.sigma)
 
+    @property
+    def fingerprint(self) -> str:
+        """Tells this space from any other, and survives saving and loading."""
+        return hashlib.sha256(self.factors.tobytes()).hexdigest()[:16]
+
     @cached_property
     def _term_factors(self) -> Broadcast:
         return self.spark.sparkContext.broadcast((self.vocabulary.combine_chunks(), self.factors))

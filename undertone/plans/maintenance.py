@@ -1,4 +1,4 @@
-"""Stored results that follow corpus updates, at a cost that depends on the updates' size.
+"""Stored results that follow corpus updates, without working through the whole corpus again.
 
 Each document is stored with the ``changed_at`` and ``update_id`` of its version, so an update that
 is old or repeated is recognised and changes nothing.
@@ -23,6 +23,7 @@ from undertone.operators.vocabulary import (
     sum_statistics,
     term_statistics,
 )
+from undertone.sources.folders import Folder
 from undertone.sources.increments import IncrementalTables, Table
 from undertone.sources.workspace import materialize
 
@@ -86,11 +87,19 @@ class StoredStatistics:
 
 
 class StoredIndex:
-    """The embeddings of a changing corpus in a frozen concept space."""
+    """The embeddings of a changing corpus in a frozen concept space.
+
+    Embeddings of different spaces cannot be compared, so an index refuses any but its own.
+    """
 
     def __init__(self, space: ConceptSpace, path: str):
+        folder, own_name = Folder(space.spark, path), f"space={space.fingerprint}"
+        if set(folder.names()) - {own_name}:
+            raise ValueError(f"{path} is not an index of this model version.")
         self._space = space
-        self._store = IncrementalTables(space.spark, path, {"documents": INDEX_TABLE})
+        self._store = IncrementalTables(
+            space.spark, (folder / own_name).path, {"documents": INDEX_TABLE}
+        )
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the embeddings of the starting corpus, unless that has been done."""

@@ -34,12 +34,14 @@ def save_model(model: LsaModel, path: str) -> None:
     folder.mark_complete()
 
 
-def load_model(spark: SparkSession, path: str, version: int | None = None) -> LsaModel:
-    """Read the given or the newest complete version. The documents stay where they are."""
+def load_model(spark: SparkSession, path: str) -> LsaModel:
+    """Read the version at ``path``, or the newest complete one under it.
+
+    The documents stay where they are.
+    """
     root = Folder(spark, path)
-    numbers = sorted(_versions(root), reverse=True) if version is None else [version]
-    folders = (root / f"{VERSION_PREFIX}{number}" for number in numbers)
-    folder = next((folder for folder in folders if folder.is_complete()), None)
+    newest_first = [root / f"{VERSION_PREFIX}{n}" for n in sorted(_versions(root), reverse=True)]
+    folder = next((folder for folder in (root, *newest_first) if folder.is_complete()), None)
     if folder is None:
         raise FileNotFoundError(f"No complete model under {path}.")
 

@@ -11,6 +11,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not is_single_machine(spark):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="undertone-"))
     return configured or context.getCheckpointDir()

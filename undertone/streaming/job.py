@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from undertone.sources.increments import IncrementalTables, Table
+from undertone.sources.workspace import is_single_machine
 
 # Remembered ids never expire, so they are kept on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         """Start or resume, with the options of ``DataStreamWriter.trigger``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", (self.store.folder / "_stream").path)
-        with _session_defaults(stream.sparkSession, STATE_SETTINGS):
+        with _stream_defaults(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -67,8 +68,12 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies the session's settings as it starts."""
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # A stateful stream cannot merge small partitions, and one machine will not gain cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
