@@ -92,3 +92,19 @@ def test_summing_partial_products_by_shuffle_changes_nothing(spark, sample_dir,
 def test_impossible_settings_are_refused(spark, sample_dir, settings):
     with pytest.raises(ValueError, match="Cannot fit"):
         fit_model(training_lines(spark, sample_dir), **settings)
+
+
+def test_a_fit_survives_losing_its_cached_blocks(spark, sample_dir, truth, monkeypatch):
+    multiply, losses = gram.GramOperator.multiply, []
+
+    def multiply_after_a_loss(operator, directions):
+        context = spark.sparkContext._jsc
+        for cached in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(cached, True)
+            losses.append(cached)
+        return multiply(operator, directions)
+
+    monkeypatch.setattr(gram.GramOperator, "multiply", multiply_after_a_loss)
+    space = fit_model(training_lines(spark, sample_dir), rank=3).space
+    np.testing.assert_allclose(space.factors.T, truth.v[:, :3], atol=1e-11)
+    assert losses and not spark.sparkContext._jsc.getPersistentRDDs().containsKey(max(losses))

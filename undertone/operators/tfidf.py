@@ -2,8 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from undertone.defaults import MAX_TERMS
 from undertone.functions.text import term_frequencies
@@ -25,6 +27,23 @@ class DocumentTermMatrix:
     vocabulary: DataFrame
     entries: DataFrame
 
+    def as_vectors(self, key: str = "doc_id") -> DataFrame:
+        """Every document with its row as ``tfidf``, a sparse vector for MLlib's estimators."""
+        rows = self.entries.groupBy(key).agg(
+            F.expr("sort_array(collect_list(struct(term_id, weight))) AS row")
+        )
+        # SQL has no constructor for vectors, but it can read their stored form from JSON.
+        stored = F.expr(
+            f"""
+            to_json(named_struct('vector', struct(
+                0 AS type, {self.vocabulary.count()} AS size,
+                coalesce(row.term_id, array()) AS indices,
+                coalesce(row.weight, array()) AS values)))
+            """
+        )
+        vector = F.from_json(stored, StructType().add("vector", VectorUDT())).vector
+        return self.documents.join(rows, key, "left").withColumn("tfidf", vector).drop("row")
+
 
 def term_counts(rows: DataFrame) -> DataFrame:
     """Replace ``terms`` by one row per distinct ``term`` in it, with its count ``tf``."""

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -27,10 +29,17 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not is_single_machine(spark):
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="undertone-"))
+            context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine, which lasts until the process ends."""
+    folder = tempfile.mkdtemp(prefix="undertone-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
