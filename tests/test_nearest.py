@@ -64,7 +64,7 @@ def huge_items(monkeypatch):
 @pytest.fixture
 def small_cells(monkeypatch):
     """Shrinks the limits, so that a few thousand vectors need leaders, cells and tiles."""
-    monkeypatch.setattr(nearest, "FEW_PROBES", 0)
+    monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
     monkeypatch.setattr(nearest, "LEADERS", 30)
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)
     monkeypatch.setattr(cells, "SAMPLE_SHARE", 0.5)
@@ -108,11 +108,17 @@ def test_too_few_items_keep_every_probe(spark, route, n_items):
 def test_a_few_unsettled_probes_scan_the_remaining_items(
     spark, huge_items, small_cells, monkeypatch
 ):
-    monkeypatch.setattr(nearest, "FEW_PROBES", 300)
+    monkeypatch.setattr(nearest, "FEW_MATCHES", 300 * 5)
     matched, expected = search(spark, awkward(300, 2), awkward(3000, 3), k=5)
     assert_same_rows(ranked_matches(matched, "id", "score"), expected)
 
 
+@pytest.mark.parametrize("scale", [np.asarray, unit_rows], ids=["dot", "cosine"])
+def test_cells_are_exact_for_probes_without_copies(spark, huge_items, small_cells, scale):
+    matched, expected = search(spark, scale(clustered(600, 2)), scale(awkward(3000, 3)), k=7)
+    assert_same_rows(ranked_matches(matched, "id", "score"), expected)
+
+
 def test_one_crowded_cell_is_cut_into_tiles(spark, no_broadcast, small_cells, monkeypatch):
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 10**6)
     matched, expected = search(spark, unit_rows(awkward(700, 2)), unit_rows(clustered(900, 3)), k=5)

@@ -34,6 +34,11 @@ def test_keyword_search_with_too_many_requests_to_broadcast(
     assert_matches_sql(result, matrix_sql.KEYWORD_SEARCH, data_dir)
 
 
+def test_nested_values_count_towards_a_tables_size(spark):
+    table = spark.range(3).selectExpr("array(struct('äb', array(1D, 2D)), NULL) AS nested", "id")
+    assert joins.measure(table) == (3, 3 * (8 + (11 + 24) + (8 + 8) + 8))
+
+
 def test_a_hot_key_is_not_shuffled_into_one_partition(spark, setting):
     setting(joins.BROADCAST_SETTING, 500)
     setting("spark.sql.adaptive.enabled", False)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from undertone.sources.workspace import materialize
 
@@ -25,15 +25,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """The size of a value made of numbers, strings, arrays and structs."""
+    if isinstance(kind, StringType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        element = _bytes_sql("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 8L, (total, element) -> total + {element}), 8L)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    return "8L"
+
+
 def _row_bytes_sql(table: DataFrame) -> str:
-    """The size of a row of scalars, strings and numeric arrays."""
-    parts = [f"{8 * len(table.columns)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            parts.append(f"8 * coalesce(array_size(`{field.name}`), 0)")
-    return " + ".join(parts)
+    return " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
 
 
 def measure(table: DataFrame) -> Size:

@@ -21,12 +21,14 @@ from undertone.defaults import SCORE_SCALE
 from undertone.functions.sampling import hash_sample
 from undertone.functions.vectors import length, numbered_entries
 from undertone.operators.cells import CellIndex, banded, list_bands, without_surplus_copies
-from undertone.operators.joins import broadcast_limit, measure
+from undertone.operators.joins import broadcast_limit, join_by_popularity, measure
 from undertone.operators.matching import Matcher
 from undertone.sources.workspace import materialize
 
-# Up to here, scoring an item for every probe costs less than sorting it into a cell.
-FEW_PROBES = 65_536
+# With up to this many matches wanted, a scan costs less than sorting the items into cells.
+FEW_MATCHES = 700_000
+# Equal probes are searched once if that leaves less than this share of them.
+DISTINCT_SHARE = 0.8
 LEADERS = 32_768
 # An approximate search sets its reach by the exact answers of about this many probes.
 CALIBRATION_PROBES = 512
@@ -81,7 +83,8 @@ class NearestIndex:
 
     def _are_few(self, n_probes: int) -> bool:
         size = 8 * (self._matcher.width + 3) * n_probes
-        return n_probes <= FEW_PROBES and size <= broadcast_limit(self._items.sparkSession)
+        limit = broadcast_limit(self._items.sparkSession)
+        return n_probes * self._matcher.k <= FEW_MATCHES and size <= limit
 
     @cached_property
     def _matches_among_all(self) -> Column | None:
@@ -118,26 +121,39 @@ class NearestIndex:
         return probes.withColumn("needed", F.when(F.isnotnull("vector"), needed))
 
     def _search_in_stages(self, probes: DataFrame, allowed_misses: float) -> DataFrame:
-        """Leaders, home cells, nearby cells. Misses are counted in whole probes' worth."""
-        matcher, leaders = self._matcher, self._leaders
+        """The leaders first, then the other items. Misses are counted in whole probes' worth."""
+        leaders = self._leaders
         probes = materialize(self._with_needed(probes.withColumn("matches", leaders.matches)))
         is_open = F.coalesce(F.col("needed") < leaders.max_length, F.lit(False))
         settled, pending = probes.where(~is_open), probes.where(is_open)
-        n_open, least_needed = pending.selectExpr("count(*)", "min(needed)").first()
+        n_open, n_distinct, least_needed = pending.selectExpr(
+            "count(*)", "approx_count_distinct(xxhash64(vector))", "min(needed)"
+        ).first()
         if n_open <= allowed_misses:
             return probes
 
         items = leaders.others.where(F.col("length") * (1 + 1e-12) >= least_needed)
-        if self._are_few(n_open):
-            challengers = matcher.scan(pending, items.drop("band", "length"))
-            return settled.unionByName(matcher.merge(pending, challengers))
-
+        # An approximate search keeps the copies, because each of them counts towards its recall.
+        if allowed_misses or n_distinct > DISTINCT_SHARE * n_open:
+            return settled.unionByName(self._improve(pending, n_open, items, allowed_misses))
+        shared = [F.any_value(name).alias(name) for name in ("probe_id", "matches", "needed")]
+        distinct = materialize(pending.groupBy("vector").agg(F.expr("count(*) AS copies"), *shared))
+        answers = self._improve(distinct, distinct.count(), items, 0).drop("probe_id", "needed")
+        answered = join_by_popularity(pending.drop("matches"), answers, "vector", "copies")
+        return settled.unionByName(answered)
+
+    def _improve(
+        self, probes: DataFrame, n_probes: int, items: DataFrame, allowed_misses: float
+    ) -> DataFrame:
+        """Let further items challenge the probes' matches: by a scan, or cell by cell."""
+        matcher = self._matcher
+        if self._are_few(n_probes):
+            return matcher.merge(probes, matcher.scan(probes, items.drop("band", "length")))
         cells = CellIndex(items, matcher.width, matcher.k)
-        at_home = matcher.join_cells(cells.visits(pending), cells.items)
-        pending = materialize(self._with_needed(matcher.merge(pending, at_home)))
-        reach = self._calibrate(cells, pending, n_open, allowed_misses) if allowed_misses else 1.0
-        nearby = matcher.join_cells(cells.visits(pending, reach), cells.items)
-        return settled.unionByName(matcher.merge(pending, nearby))
+        at_home = matcher.join_cells(cells.visits(probes), cells.items)
+        probes = materialize(self._with_needed(matcher.merge(probes, at_home)))
+        reach = self._calibrate(cells, probes, n_probes, allowed_misses) if allowed_misses else 1.0
+        return matcher.merge(probes, matcher.join_cells(cells.visits(probes, reach), cells.items))
 
     def _calibrate(
         self, cells: CellIndex, probes: DataFrame, n_probes: int, allowed_misses: float
