@@ -7,7 +7,7 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 
 from tests.expected import Tables
 from undertone.operators import gram
-from undertone.operators.model import REFRESH_TOLERANCE, fit_model
+from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
 from undertone.operators.svd import refined_svd, truncated_svd
 from undertone.queries.inputs import training_lines
 
@@ -65,6 +65,39 @@ def test_refinement_saves_passes_and_notices_an_unrelated_new_concept(newcomer):
     assert warm.passes < cold.passes / 2
 
 
+def awkward_counts(seed: int) -> np.ndarray:
+    """Term counts with copied rows, one huge count, and a late wave of look-alike strangers."""
+    random = np.random.default_rng(seed)
+    shares = 1 / np.arange(1, random.integers(3, 400)) ** random.uniform(0, 1.5)
+    lengths = random.integers(2, 12, random.integers(1, 300))
+    counts = random.multinomial(lengths, shares / shares.sum())
+    counts = np.vstack([counts[[0] * random.choice([0, 300])], counts])
+    counts[-1, -1] += random.choice([0, 0, 500])
+    strangers = np.eye(random.integers(1, 60)) * random.choice([2, 3, 8])
+    counts = np.pad(counts, (0, len(strangers))) + np.pad(strangers, [(n, 0) for n in counts.shape])
+    return counts[:, counts.any(axis=0)]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_every_kind_of_fit_keeps_its_error_bound(seed):
+    def problem(counts):
+        idf = np.log((len(counts) + 1) / (np.count_nonzero(counts, axis=0) + 1))
+        return CountingProduct(counts * idf), counts.sum(axis=0) * idf**2
+
+    counts = awkward_counts(seed)
+    product, scales = problem(counts)
+    true_sigma = np.linalg.svd(product.matrix, compute_uv=False)
+    true_sigma = true_sigma[true_sigma > 1e-9 * true_sigma[0]]
+    _, guess = truncated_svd(*problem(counts[: len(counts) * 9 // 10]), 18)
+
+    exact, _ = truncated_svd(product, scales, 18)
+    rough, _ = truncated_svd(product, scales, 150, ROUGH_TOLERANCE)
+    refreshed, _ = refined_svd(product, scales, 18, guess, REFRESH_TOLERANCE)
+    np.testing.assert_allclose(exact, true_sigma[:18], rtol=1e-8)
+    np.testing.assert_allclose(rough, true_sigma[:150], rtol=0.03)
+    np.testing.assert_allclose(refreshed, true_sigma[:18], rtol=0.01)
+
+
 @pytest.fixture(scope="module")
 def truth(sample_dir):
     return Tables(sample_dir).model

@@ -25,8 +25,8 @@ TERM_SCHEMA = (
 )
 CONCEPT_SCHEMA = "concept int, sigma double, energy_share double"
 
-# V is broadcast, so the settings must keep it below this size.
-MAX_FACTOR_BYTES = 2**30
+# V is broadcast, so the settings must keep it below a gibibyte.
+MAX_FACTOR_ENTRIES = 2**27
 # Stopping early at these residuals leaves singular values well within 3% and 1%.
 ROUGH_TOLERANCE = 0.04
 REFRESH_TOLERANCE = 0.03
@@ -176,8 +176,11 @@ def fit_model(
         tolerance: the relative residual at which to stop; a larger one saves passes.
         start: concepts of a similar corpus to start from.
     """
-    if rank < 1 or max_terms < 1 or 8 * rank * max_terms > MAX_FACTOR_BYTES:
-        raise ValueError(f"Cannot fit {rank} concepts over {max_terms} terms.")
+    if rank < 1 or max_terms < 1 or rank * max_terms > MAX_FACTOR_ENTRIES:
+        raise ValueError(
+            f"Cannot fit {rank} concepts over {max_terms} terms: both must be positive,"
+            f" and their product at most {MAX_FACTOR_ENTRIES}."
+        )
     documents = drop_short_docs(rows)
     vocabulary = build_vocabulary(documents, max_terms).toArrow().sort_by("term_id")
     scales = vocabulary["total_count"].to_numpy() * vocabulary["idf"].to_numpy() ** 2

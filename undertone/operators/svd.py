@@ -37,8 +37,8 @@ def truncated_svd(
     """
     block = min(rank, max(rank // 2, MIN_BLOCK), MAX_BLOCK)
     values, vectors = _lanczos(multiply, _random_rows(block, scales), rank, tolerance)
-    if block < rank and _largest_multiplicity(values) >= block:
-        # A block finds no more copies of a singular value than it has vectors.
+    if block < rank and _largest_cluster(values, tolerance) >= block:
+        # A block finds no more copies of a singular value than it has vectors, so some may hide.
         values, vectors = _lanczos(multiply, _random_rows(rank, scales), rank, tolerance)
     return np.sqrt(values), _fix_signs(vectors)
 
@@ -48,12 +48,11 @@ def refined_svd(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Like :func:`truncated_svd`, but starting from the rows of ``guess``.
 
-    Half as many random vectors again have to converge too. They find concepts that are new, which
-    good guesses alone would never notice.
+    As many random vectors join the guesses, and half as many concepts again have to converge.
+    That finds concepts that are new, which good guesses alone would never notice.
     """
     watched = rank + max(rank // 2, 4)
-    guess = guess[:rank]
-    start = np.vstack([guess, _random_rows(watched - len(guess), scales)])
+    start = np.vstack([guess[:rank], _random_rows(max(rank, MIN_BLOCK), scales)])
     values, vectors = _lanczos(multiply, start, watched, tolerance)
     return np.sqrt(values[:rank]), _fix_signs(vectors[:rank])
 
@@ -128,8 +127,10 @@ def _random_rows(count: int, scales: np.ndarray) -> np.ndarray:
     return rows / (np.linalg.norm(scales) or 1)
 
 
-def _largest_multiplicity(values: np.ndarray) -> int:
-    return np.isclose(values[:, None], values, rtol=1e-9, atol=0).sum(axis=1).max(initial=0)
+def _largest_cluster(values: np.ndarray, tolerance: float) -> int:
+    """The most values that the tolerance cannot tell apart, but can tell from the last."""
+    alike = np.isclose(values[:, None], values, rtol=max(tolerance, 1e-9), atol=0)
+    return max((row.sum() for row in alike if not row[-1]), default=0)
 
 
 def _fix_signs(vectors: np.ndarray) -> np.ndarray:

@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from undertone.operators.partitioning import run_concurrently
 from undertone.sources.tables import SCHEMAS, read_table
+from undertone.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,11 @@ class Lexicons:
     lemmas: DataFrame
     affix_rules: DataFrame
 
+    def snapshot(self) -> "Lexicons":
+        """A copy that later changes to the files cannot affect, for a long-running job."""
+        tables = self.stopwords, self.dictionary, self.lemmas, self.affix_rules
+        return Lexicons(*run_concurrently(self.stopwords.sparkSession, materialize, tables))
+
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:
     """Each distinct whole ``line`` is a stop word, untrimmed and case-sensitive."""

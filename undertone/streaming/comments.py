@@ -52,7 +52,7 @@ class CommentJob(StreamJob):
 
     def __init__(self, path: str, lexicons: Lexicons, tables: Mapping[str, Table]):
         super().__init__(lexicons.stopwords.sparkSession, path, tables)
-        self._lexicons = lexicons
+        self._lexicons = lexicons.snapshot()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(self.condition).select("comment_id", *self.columns, "text")
