@@ -7,7 +7,7 @@ from undertone.operators import clustering, concepts
 from undertone.operators.concepts import by_concept
 from undertone.operators.model import ROUGH_TOLERANCE
 from undertone.plans.modelling import train_model
-from undertone.queries.inputs import fitted_model, training_documents
+from undertone.queries.inputs import fitted_model, training_documents, training_texts
 from undertone.sources.tables import read_table
 from undertone.sources.workspace import scratch_path
 
@@ -17,13 +17,13 @@ THEMES = 20
 
 def fit_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model; report each concept's singular value and share of the energy."""
-    lines = read_table(spark, data_dir, "train_lines")
+    lines = training_texts(spark, data_dir)
     return train_model(lines, scratch_path(spark, "model")).space.concepts()
 
 
 def approx_high_rank_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save 150 concepts, stopping once their singular values are within a few percent."""
-    lines = read_table(spark, data_dir, "train_lines")
+    lines = training_texts(spark, data_dir)
     model = train_model(lines, scratch_path(spark, "model"), HIGH_RANK, tolerance=ROUGH_TOLERANCE)
     return model.space.concepts().select("concept", "sigma")
 

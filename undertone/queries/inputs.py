@@ -38,9 +38,14 @@ def feed_terms(
     return extract_terms(raw_feed(spark, data_dir, *columns), lexicons, recipe)
 
 
+def training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id``, ``label`` and cleaned ``text`` of every training line."""
+    return spread(read_table(spark, data_dir, "train_lines"))
+
+
 def training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``label`` and ``terms`` of every training line."""
-    return with_terms(spread(read_table(spark, data_dir, "train_lines")))
+    return with_terms(training_texts(spark, data_dir))
 
 
 def training_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def fitted_model(spark: SparkSession, data_dir: str) -> LsaModel:
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Fit the training lines, and return where the model has been saved."""
     path = scratch_path(spark, "model")
-    train_model(spread(read_table(spark, data_dir, "train_lines")), path)
+    train_model(training_texts(spark, data_dir), path)
     return path
 
 

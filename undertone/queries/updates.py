@@ -10,13 +10,13 @@ from undertone.operators.model import fit_model
 from undertone.operators.partitioning import run_concurrently
 from undertone.plans.maintenance import StoredIndex, StoredStatistics
 from undertone.plans.modelling import refresh_model
-from undertone.queries.inputs import fitted_model, saved_model_path
+from undertone.queries.inputs import fitted_model, saved_model_path, training_texts
 from undertone.sources.tables import read_table
 from undertone.sources.workspace import scratch_path
 
 
 def _lines_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "train_lines"), read_table(spark, data_dir, "train_updates")
+    return training_texts(spark, data_dir), read_table(spark, data_dir, "train_updates")
 
 
 def refresh_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
