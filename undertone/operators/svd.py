@@ -37,7 +37,7 @@ def truncated_svd(
     """
     block = min(rank, max(rank // 2, MIN_BLOCK), MAX_BLOCK)
     values, vectors = _lanczos(multiply, _random_rows(block, scales), rank, tolerance)
-    if block < rank and _largest_cluster(values, tolerance) >= block:
+    if block < rank and _largest_cluster(values, rank, tolerance) >= block:
         # A block finds no more copies of a singular value than it has vectors, so some may hide.
         values, vectors = _lanczos(multiply, _random_rows(rank, scales), rank, tolerance)
     return np.sqrt(values), _fix_signs(vectors)
@@ -127,9 +127,10 @@ def _random_rows(count: int, scales: np.ndarray) -> np.ndarray:
     return rows / (np.linalg.norm(scales) or 1)
 
 
-def _largest_cluster(values: np.ndarray, tolerance: float) -> int:
-    """The most values that the tolerance cannot tell apart, but can tell from the last."""
-    alike = np.isclose(values[:, None], values, rtol=max(tolerance, 1e-9), atol=0)
+def _largest_cluster(values: np.ndarray, rank: int, tolerance: float) -> int:
+    """The most values that the tolerance cannot tell apart, but can tell from the last wanted."""
+    wanted = np.pad(values, (0, rank - len(values)))
+    alike = np.isclose(wanted[:, None], wanted, rtol=max(tolerance, 1e-9), atol=0)
     return max((row.sum() for row in alike if not row[-1]), default=0)
 
 
