@@ -46,6 +46,12 @@ def measure(table: DataFrame) -> Size:
     return Size(*table.selectExpr("count(*)", f"coalesce(sum({_row_bytes_sql(table)}), 0)").first())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Ask for a broadcast of ``table`` if it measures within the limit. This scans it once."""
+    fits = measure(table).bytes <= broadcast_limit(table.sparkSession)
+    return F.broadcast(table) if fits else table
+
+
 def join_by_popularity(rows: DataFrame, table: DataFrame, key: str, popularity: str) -> DataFrame:
     """Inner-join ``rows`` to a lookup ``table`` that counts each key's rows in ``popularity``.
 

@@ -17,19 +17,19 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders inside, sorted."""
-        file_system, location = self._resolve()
+        file_system, location = self.resolve()
         if not file_system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
     def is_complete(self) -> bool:
         """Whether the job that writes here has finished."""
-        file_system, marker = (self / COMPLETE_MARKER)._resolve()
+        file_system, marker = (self / COMPLETE_MARKER).resolve()
         return file_system.exists(marker)
 
     def mark_complete(self) -> None:
         """Tell readers that everything here is written."""
-        file_system, marker = (self / COMPLETE_MARKER)._resolve()
+        file_system, marker = (self / COMPLETE_MARKER).resolve()
         file_system.create(marker).close()
 
     def require_replaceable(self, *partition_columns: str) -> None:
@@ -43,6 +43,12 @@ class Folder:
         if foreign:
             raise FileExistsError(f"{self.path} holds {foreign[0]}, which is no earlier output.")
 
-    def _resolve(self):
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        file_system, location = self.resolve()
+        return file_system.makeQualified(location).toUri().toASCIIString()
+
+    def resolve(self):
+        """Hadoop's file system and path objects for this folder."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

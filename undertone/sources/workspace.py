@@ -5,10 +5,16 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from undertone.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 
@@ -49,3 +55,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later collection."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
+class ScratchTables:
+    """A job's intermediate tables, in a new shared folder that lasts for one ``with`` block.
+
+    Unlike a checkpoint, such a table has a known size and can be read column by column. Spark
+    therefore broadcasts it if it is small, and otherwise splits the hot keys of a join with it.
+    A result that must outlive the block has to be materialized inside it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Folder(spark, scratch_path(spark, purpose))
+        self._numbers = count()
+
+    def __enter__(self) -> "ScratchTables":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        file_system, location = self._folder.resolve()
+        file_system.delete(location, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, once, and return a scan of them."""
+        path = (self._folder / f"table-{next(self._numbers)}").path
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
