@@ -80,7 +80,8 @@ def write_capture_index(
                 if not directory:
                     files.start(".cdxj.gz")
                 content = "".join(f"{line['key']} {line['capture']}\n" for line in block)
-                directory.append((block[0]["key"], block[-1]["key"], *files.append(content.encode())))
+                place = files.append(content.encode())
+                directory.append((block[0]["key"], block[-1]["key"], *place))
             if directory:
                 place = files.append(json.dumps(directory).encode())
                 yield from to_batches([(directory[0][0], directory[-1][1], *place)], ENTRY)

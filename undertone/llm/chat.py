@@ -138,7 +138,8 @@ def _loss_spans(entries: str, template: ChatTemplate) -> Column:
     def advance(state: Column, entry: Column) -> Column:
         header = len(template.opening) + F.length(entry.content.role) + len(template.separator)
         start, length = state.position + header, F.length(entry.content.text)
-        extended = F.array_append(state.spans, F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        extended = F.array_append(state.spans, span)
         return F.struct(
             (start + length + len(template.closing) + 1).alias("position"),
             F.when(entry.trained, extended).otherwise(state.spans).alias("spans"),

@@ -75,7 +75,7 @@ def nearest_neighbors(
         sample = _sample(points.where("is_item"), effort.sampled_items)
         curves = HilbertCurves.fit(_matrix(sample["vector"]), effort.n_curves)
         places = _places(points, curves, n_items, scratch)
-        window = max(effort.window or _needed_window(points, places, k, effort), k)
+        window = max(effort.window or _needed_window(points, places, k, effort), k + 1)
         return materialize(_ranked(_scan_windows(points, places, n_items, window, k), k))
 
 

@@ -99,8 +99,8 @@ def drop_near_duplicates(
 
 def _originals(sets: DataFrame, rule: SimilarityRule) -> DataFrame:
     """For each distinct ``digest``, its first document with its ``buckets``."""
-    buckets = _buckets(sets.sparkSession, rule).alias("buckets")
-    described = sets.select("digest", "doc_id", "mean_idf", F.size("shingles").alias("size"), buckets)
+    buckets = _buckets(sets.sparkSession, rule)
+    described = sets.withColumns({"size": F.size("shingles"), "buckets": buckets})
     first = F.min(F.struct("doc_id", "mean_idf", "size", "buckets")).alias("first")
     return described.groupBy("digest").agg(first).select("digest", "first.*")
 
@@ -114,14 +114,13 @@ def _buckets(spark: SparkSession, rule: SimilarityRule) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def keys(digests: pa.Array, shingles: pa.Array, weights: pa.Array, rest: pa.Array) -> pa.Array:
-        samples = [
-            weighted_samples(
-                np.append(shared.values, np.frombuffer(digest.as_py(), np.int64, 1)).view(np.uint64),
-                np.append(weight.values, private.as_py() or 1e-30),
-                pools.value,
-            )
-            for digest, shared, weight, private in zip(digests, shingles, weights, rest)
-        ]
+        samples = []
+        for digest, shared, weight, private in zip(digests, shingles, weights, rest):
+            elements, masses = shared.values.to_numpy().view(np.uint64), weight.values.to_numpy()
+            if private.as_py():
+                elements = np.append(elements, np.frombuffer(digest.as_py(), np.uint64, 1))
+                masses = np.append(masses, private.as_py())
+            samples.append(weighted_samples(elements, masses, pools.value))
         return to_vectors(band_keys(np.array(samples), rule.n_bands))
 
     return keys("digest", "shingles", "weights", "private_weight")

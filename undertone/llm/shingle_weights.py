@@ -120,8 +120,8 @@ def _weighted_sets(
     total, private = np.bincount(rows, weights), np.bincount(rows, weights * ~shared)
     unique = total - private < min_shared * total * (1 - 1e-9)
 
-    starts = np.searchsorted(rows, np.arange(len(doc_ids)))
-    sums = [np.add.reduceat(each * tf.astype(np.uint64), starts) for each in (shingles, mix(shingles))]
+    starts, repeats = np.searchsorted(rows, np.arange(len(doc_ids))), tf.astype(np.uint64)
+    sums = [np.add.reduceat(each * repeats, starts) for each in (shingles, mix(shingles))]
     digests = [pair.tobytes() for pair in np.column_stack(sums)]
     listed = shared & ~unique[rows]
     sizes = np.bincount(rows[listed], minlength=len(doc_ids))

@@ -88,8 +88,8 @@ def fit_toxicity_model(
     sample = materialize(
         positive.selectExpr("*", "true AS confirmed").union(unlabelled.selectExpr("*", "false"))
     )
-    examples = sample.join(texts_of(documents, sample), "doc_id")
-    examples = materialize(examples.select("confirmed", whole_text("text").alias("text")).distinct())
+    texts = sample.join(texts_of(documents, sample), "doc_id")
+    examples = materialize(texts.select("confirmed", whole_text("text").alias("text")).distinct())
 
     cues = _telling_cues(examples, max_cues)
     matrix = examples.select("confirmed", F.xxhash64("text").alias("order"), _sparse_row(cues))
