@@ -5,7 +5,6 @@ import os
 import pytest
 
 from tests.made_up import made_up_tables, write_tables
-from undertone.kernels.threads import one_blas_thread
 from undertone.operators.joins import BROADCAST_SETTING
 from undertone.session import build_session
 
@@ -30,15 +29,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", autouse=True)
-def quiet_blas():
-    with one_blas_thread():
-        yield
-
-
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

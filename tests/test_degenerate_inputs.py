@@ -9,20 +9,9 @@ from tests.test_queries_against_brute_force import EXACT_QUERIES
 from tests.test_queries_against_sql import queries_with_sql
 from undertone.operators import clustering
 from undertone.operators.model import fit_model
+from undertone.operators.voting import scores_by_topic
 from undertone.queries import classification, cleaning, concepts, feed, search, updates
 
-MAIN_JOBS = {"clean_comment_files", "document_term_matrix", "tune_classifier", "score_raw_comments"}
-
-
-def mostly_exhaustive(cases) -> list:
-    """The main jobs always run; the other queries run with ``-m exhaustive``."""
-    return [
-        case
-        if case.id in MAIN_JOBS
-        else pytest.param(*case.values, id=case.id, marks=pytest.mark.exhaustive)
-        for case in cases
-    ]
-
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -37,12 +26,12 @@ def flat_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("flat"), tables)
 
 
-@pytest.mark.parametrize("query, sql", mostly_exhaustive(queries_with_sql()))
+@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
 def test_empty_tables_match_sql(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
 
 
-@pytest.mark.parametrize("query", mostly_exhaustive(EXACT_QUERIES))
+@pytest.mark.parametrize("query", EXACT_QUERIES)
 @pytest.mark.parametrize("folder", ["empty_dir", "flat_dir"])
 def test_a_model_without_concepts_matches_brute_force(request, spark, folder, query):
     tables = request.getfixturevalue(folder)
@@ -73,9 +62,15 @@ def test_one_training_class_is_predicted_with_certainty(spark, flat_dir):
     assert {row[2:] for row in rows_of(predictions)} == {(1.0, "sara")}
 
 
-@pytest.mark.parametrize("sample", [10_000, 20], ids=["all sampled", "rare texts unsampled"])
-def test_each_of_few_distinct_points_gets_its_own_cluster(spark, monkeypatch, sample):
-    monkeypatch.setattr(clustering, "STARTING_SAMPLE", sample)
+def test_a_vote_between_ten_thousand_and_one_classes(spark):
+    rows = spark.range(10_001).selectExpr(
+        "id AS doc_id", "string(id) AS label", "array(string(id % 7), string(id % 11)) AS terms"
+    )
+    scores = scores_by_topic(fit_model(rows), rows.where("doc_id = 5").drop("label"))
+    assert scores.selectExpr("count(*)", "round(sum(topic_score), 9)").first() == (10_001, 1)
+
+
+def test_each_of_few_distinct_points_gets_its_own_cluster(spark):
     texts = [["a", "b"]] * 500 + [["c", "d"], ["e", "f", "f"], ["c", "g"]]
     rows = spark.createDataFrame([(i, "x", terms) for i, terms in enumerate(texts)])
     clusters = clustering.cluster_documents(fit_model(rows.toDF("doc_id", "label", "terms")), 20)

@@ -10,9 +10,8 @@ from hypothesis.extra.numpy import arrays
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from undertone.kernels.arrays import to_vectors, unit_rows
-from undertone.kernels.matching import arrange, best_matches
+from undertone.kernels.matching import best_pairs
 from undertone.operators import cells, matching, nearest
-from undertone.operators.joins import Size
 from undertone.operators.nearest import NearestIndex, ranked_matches
 from undertone.operators.search import nearest_others
 
@@ -43,10 +42,10 @@ def frame(spark, key: str, ids: np.ndarray, vectors: np.ndarray):
     return spark.createDataFrame(table)
 
 
-def search(spark, probes, items, k, recall=1.0):
+def search(spark, probes, items, k):
     ids = np.random.default_rng(1).permutation(len(items)) * 7 - 999
     index = NearestIndex(frame(spark, "id", ids, items), WIDTH, k, "id")
-    matched = index.search(frame(spark, "probe", np.arange(len(probes)), probes), recall)
+    matched = index.search(frame(spark, "probe", np.arange(len(probes)), probes))
     expected = [
         (probe, rank, int(ids[i]), score)
         for probe, vector in enumerate(probes)
@@ -55,26 +54,17 @@ def search(spark, probes, items, k, recall=1.0):
     return matched, expected
 
 
-@pytest.fixture
-def huge_items(monkeypatch):
-    """Makes any items measure as far too large to broadcast."""
-    monkeypatch.setattr(nearest, "measure", lambda table: Size(rows=10**9, bytes=10**12))
-
-
 @pytest.fixture
 def small_cells(monkeypatch):
-    """Shrinks the limits, so that a few thousand vectors need leaders, cells and tiles."""
+    """Shrinks the limits, so that a few thousand vectors need levels of cells, and tiles."""
     monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
-    monkeypatch.setattr(nearest, "LEADERS", 30)
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)
-    monkeypatch.setattr(cells, "SAMPLE_SHARE", 0.5)
-    monkeypatch.setattr(matching, "TILE_ROWS", 200)
+    monkeypatch.setattr(cells, "MAX_BRANCHES", 8)
+    monkeypatch.setattr(matching, "TILE_ROWS", 300)
 
 
-@pytest.fixture(params=["items broadcast", "probes broadcast", "cells"])
+@pytest.fixture(params=["probes broadcast", "cells"])
 def route(request):
-    if request.param != "items broadcast":
-        request.getfixturevalue("huge_items")
     if request.param == "cells":
         request.getfixturevalue("small_cells")
 
@@ -105,16 +95,36 @@ def test_too_few_items_keep_every_probe(spark, route, n_items):
     assert sizes == {**dict.fromkeys(range(20), n_items), 10**9: 0}
 
 
-def test_a_few_unsettled_probes_scan_the_remaining_items(
-    spark, huge_items, small_cells, monkeypatch
-):
-    monkeypatch.setattr(nearest, "FEW_MATCHES", 300 * 5)
-    matched, expected = search(spark, awkward(300, 2), awkward(3000, 3), k=5)
-    assert_same_rows(ranked_matches(matched, "id", "score"), expected)
+def test_many_barred_copies_leave_the_next_ones(spark, route):
+    index = NearestIndex(frame(spark, "id", np.arange(50), np.ones((50, WIDTH))), WIDTH, 2, "id")
+    probes = frame(spark, "probe", np.arange(1), np.ones((1, WIDTH)))
+    matched = index.search(probes, barred="sequence(10, 49)")
+    assert_same_rows(ranked_matches(matched, "id"), [(0, 1, 9), (0, 2, 8)])
+
+
+def test_items_are_scored_in_the_partitions_where_they_lie(spark, monkeypatch):
+    items = spark.range(0, 40, 1, 4).selectExpr(
+        "id", "spark_partition_id() AS part", "array(double(id % 10)) AS vector"
+    )
+    collected, to_arrow = [], type(items).toArrow
+    monkeypatch.setattr(type(items), "toArrow", lambda df: collected.append(df) or to_arrow(df))
+    matched = NearestIndex(items, 1, 4, "id").search(spark.sql("SELECT array(1D) AS vector"))
+    assert [table.columns for table in collected] == [matching.PROBE_COLUMNS]
+    assert [match.part for match in matched.first().matches] == [3, 2, 1, 0]
+
+
+def test_more_items_make_more_cells_and_not_larger_ones(spark, small_cells):
+    def cell_sizes(count: int) -> list[int]:
+        items = frame(spark, "preference", np.arange(count), unit_rows(clustered(count, 3)))
+        placed = cells.CellIndex(items, WIDTH, 3).items
+        return [size for _, size in placed.groupBy("cell").count().collect()]
+
+    few, many = cell_sizes(600), cell_sizes(6000)
+    assert len(many) > 6 * len(few) and np.median(many) < 2 * np.median(few)
 
 
 @pytest.mark.parametrize("scale", [np.asarray, unit_rows], ids=["dot", "cosine"])
-def test_cells_are_exact_for_probes_without_copies(spark, huge_items, small_cells, scale):
+def test_cells_are_exact_for_probes_without_copies(spark, small_cells, scale):
     matched, expected = search(spark, scale(clustered(600, 2)), scale(awkward(3000, 3)), k=7)
     assert_same_rows(ranked_matches(matched, "id", "score"), expected)
 
@@ -125,41 +135,28 @@ def test_one_crowded_cell_is_cut_into_tiles(spark, no_broadcast, small_cells, mo
     assert_same_rows(ranked_matches(matched, "id", "score"), expected)
 
 
-@pytest.mark.parametrize("scale", [np.asarray, unit_rows], ids=["dot", "cosine"])
-def test_approximate_search_skips_work_but_reaches_its_recall(
-    spark, huge_items, small_cells, scale
-):
-    probes, items = scale(clustered(2000, 2)), scale(clustered(4000, 3))
-    matched, expected = search(spark, probes, items, k=10, recall=0.9)
-    found = {(row[0], row[2]) for row in rows_of(ranked_matches(matched, "id"))}
-    assert len(found) == len(expected)
-    assert 0.87 <= np.mean([(row[0], row[2]) in found for row in expected]) < 0.99
-
-
 @pytest.mark.parametrize("k", [1, 10, 100])
-def test_kernel_skips_cells_without_losing_matches(k):
+def test_kernel_loses_no_match_across_blocks(k):
     probes, items = unit_rows(awkward(200, 2)), unit_rows(awkward(20_000, 3))
-    ids = np.random.default_rng(0).permutation(len(items))
-    arranged = arrange(pa.table({"preference": ids, "vector": to_vectors(items)}), WIDTH, k)
-    assert len(arranged.cells) > 10
-    for probe, matches in zip(probes, best_matches(arranged, to_vectors(probes), k).to_pylist()):
-        best = brute_force.top(items @ probe, ids, k)
-        assert [match["preference"] for match in matches] == [ids[i] for i, _ in best]
+    _, found, _ = best_pairs(probes, items, k, np.full(200, -np.inf), np.empty((2, 0), int))
+    best = [brute_force.top(items @ probe, -np.arange(len(items)), k) for probe in probes]
+    assert found.tolist() == [i for matches in best for i, _ in matches]
 
 
 def tie_prone(max_rows: int):
-    shapes = st.tuples(st.integers(0, max_rows), st.just(2))
+    shapes = st.tuples(st.integers(1, max_rows), st.just(2))
     return arrays(float, shapes, elements=st.sampled_from([0, 1, -1, 0.5, 3, 1e-8, 1 + 1e-8]))
 
 
 @settings(deadline=None, max_examples=300, database=None)
 @given(tie_prone(6), tie_prone(40), st.integers(1, 6), st.sampled_from([-np.inf, 0, 1e6]))
-def test_kernel_breaks_ties_and_honours_floors(probes, items, k, floor_level):
-    ids = np.random.default_rng(0).permutation(len(items))
-    arranged = arrange(pa.table({"preference": ids, "vector": to_vectors(items)}), 2, k)
-    floors = np.full(len(probes), floor_level), np.full(len(probes), 10)
-    found = best_matches(arranged, to_vectors(probes), k, floors).to_pylist()
-    for probe, matches in zip(probes, found, strict=True):
-        best = brute_force.top(items @ probe, ids, k)
-        above = [ids[i] for i, score in best if (round(score * 1e6), ids[i]) > (floor_level, 10)]
-        assert [match["preference"] for match in matches] == above
+def test_kernel_breaks_ties_and_honours_floors_and_bars(probes, items, k, floor_level):
+    floors = np.full(len(probes), floor_level)
+    barred = np.array([np.arange(len(probes)), np.arange(len(probes)) % len(items)])
+    rows, found, _ = best_pairs(probes, items, k, floors, barred)
+    scores = probes @ items.T
+    scores[tuple(barred)] = np.nan
+    for row, own in enumerate(scores):
+        best = brute_force.top(own, -np.arange(len(items)), k)
+        above = [i for i, score in best if round(score * 1e6) >= floor_level]
+        assert found[rows == row].tolist() == above

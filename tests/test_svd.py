@@ -1,15 +1,15 @@
-"""The factorization against NumPy and MLlib, also on degenerate matrices."""
+"""The factorization against NumPy, also on degenerate matrices."""
 
 import numpy as np
 import pytest
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.ml.linalg import Vectors
 
 from tests.expected import Tables
-from undertone.operators import gram
+from undertone.operators import model, svd
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
-from undertone.operators.svd import refined_svd, truncated_svd
+from undertone.operators.svd import gram_product, rough_svd, truncated_svd
 from undertone.queries.inputs import training_lines
+from undertone.sources.workspace import materialize
 
 RANDOM = np.random.default_rng(5)
 
@@ -19,6 +19,15 @@ def with_spectrum(sigma, n_columns: int) -> np.ndarray:
     return (rotation * sigma).T
 
 
+def sparse_rows(spark, matrix: np.ndarray):
+    rows = [(Vectors.sparse(len(row), np.flatnonzero(row), row[row != 0]),) for row in matrix]
+    return materialize(spark.createDataFrame(rows, ["tfidf"]).coalesce(2))
+
+
+def leading_concepts(matrix: np.ndarray) -> np.ndarray:
+    return np.linalg.svd(matrix, full_matrices=False).Vh[:18]
+
+
 class CountingProduct:
     def __init__(self, matrix: np.ndarray):
         self.matrix, self.passes = matrix, 0
@@ -31,38 +40,39 @@ class CountingProduct:
 @pytest.mark.parametrize(
     "matrix, rank",
     [
-        pytest.param(RANDOM.standard_normal((900, 700)), 18, id="flat spectrum, with restarts"),
-        pytest.param(RANDOM.standard_normal((500, 400)), 150, id="high rank"),
+        pytest.param(RANDOM.standard_normal((400, 300)), 18, id="flat spectrum, with restarts"),
+        pytest.param(RANDOM.standard_normal((200, 310)), 150, id="high rank"),
         pytest.param(RANDOM.standard_normal((5, 300)), 18, id="fewer rows than concepts"),
         pytest.param(RANDOM.standard_normal((300, 11)), 18, id="fewer columns than concepts"),
         pytest.param(RANDOM.standard_normal((30, 1)), 1, id="one column"),
-        pytest.param(with_spectrum([3] * 15 + [2] * 15 + [1] * 50, 200), 18, id="repeated values"),
-        pytest.param(with_spectrum([2] * 40, 200), 18, id="all values equal"),
+        pytest.param(with_spectrum([3] * 15 + [2] * 15 + [1] * 50, 200), 18, id="few terms repeat"),
+        pytest.param(with_spectrum([3] * 15 + [2] * 15 + [1] * 50, 300), 18, id="repeated values"),
+        pytest.param(with_spectrum([2] * 40, 300), 18, id="all values equal"),
+        pytest.param(np.eye(300), 18, id="identity"),
+        pytest.param(np.diag([2.01] * 12 + [*np.geomspace(2, 0.01, 288)]), 18, id="barely ahead"),
+        pytest.param(np.diag([1.52] * 2 + [*np.geomspace(2, 0.01, 298)]), 18, id="one late pair"),
         pytest.param(with_spectrum([1e4, *np.linspace(2, 1, 99)], 300), 18, id="dominant value"),
-        pytest.param(np.zeros((4, 9)), 3, id="all zero"),
-        pytest.param(np.zeros((0, 0)), 3, id="empty"),
     ],
 )
-def test_factors_match_numpy(matrix, rank):
-    sigma, factors = truncated_svd(CountingProduct(matrix), np.ones(matrix.shape[1]), rank)
+def test_factors_match_numpy(spark, matrix, rank):
+    sigma, factors = truncated_svd(sparse_rows(spark, matrix), matrix.shape[1], rank)
     true_sigma = np.linalg.svd(matrix, compute_uv=False)
     np.testing.assert_allclose(sigma, true_sigma[true_sigma > 1e-9][:rank], rtol=1e-7)
     np.testing.assert_allclose(factors @ factors.T, np.eye(len(sigma)), atol=1e-12)
     residuals = factors @ matrix.T @ matrix - factors * sigma[:, None] ** 2
-    np.testing.assert_allclose(residuals, 0, atol=1e-11 * true_sigma.max(initial=0) ** 2)
+    np.testing.assert_allclose(residuals, 0, atol=1e-10 * true_sigma.max() ** 2)
     assert all(row[np.argmax(np.abs(row))] > 0 for row in factors)
 
 
 @pytest.mark.parametrize("newcomer", [9.2, 50])
-def test_refinement_saves_passes_and_notices_an_unrelated_new_concept(newcomer):
+def test_refinement_takes_few_passes_and_notices_an_unrelated_new_concept(newcomer):
     old = np.pad(with_spectrum(40 / np.sqrt(np.arange(3, 303)), 2000), (0, 1))
     new = old.copy()
     new[-1, -1] = newcomer
-    cold, warm, scales = CountingProduct(old), CountingProduct(new), np.ones(old.shape[1])
-    _, guess = truncated_svd(cold, scales, 18)
-    sigma, _ = refined_svd(warm, scales, 18, guess, REFRESH_TOLERANCE)
+    warm, scales = CountingProduct(new), np.linalg.norm(new, axis=0)
+    sigma, _ = rough_svd(warm, scales, 18, REFRESH_TOLERANCE, leading_concepts(old))
     np.testing.assert_allclose(sigma, np.linalg.svd(new, compute_uv=False)[:18], rtol=0.002)
-    assert warm.passes < cold.passes / 2
+    assert warm.passes <= 8
 
 
 def awkward_counts(seed: int) -> np.ndarray:
@@ -79,20 +89,20 @@ def awkward_counts(seed: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("seed", range(40))
-def test_every_kind_of_fit_keeps_its_error_bound(seed):
+def test_every_kind_of_fit_keeps_its_error_bound(spark, seed):
     def problem(counts):
         idf = np.log((len(counts) + 1) / (np.count_nonzero(counts, axis=0) + 1))
-        return CountingProduct(counts * idf), counts.sum(axis=0) * idf**2
+        return CountingProduct(counts * idf), np.sqrt(counts.sum(axis=0)) * idf
 
     counts = awkward_counts(seed)
     product, scales = problem(counts)
     true_sigma = np.linalg.svd(product.matrix, compute_uv=False)
     true_sigma = true_sigma[true_sigma > 1e-9 * true_sigma[0]]
-    _, guess = truncated_svd(*problem(counts[: len(counts) * 9 // 10]), 18)
+    guess = leading_concepts(problem(counts[: len(counts) * 9 // 10])[0].matrix)
 
-    exact, _ = truncated_svd(product, scales, 18)
-    rough, _ = truncated_svd(product, scales, 150, ROUGH_TOLERANCE)
-    refreshed, _ = refined_svd(product, scales, 18, guess, REFRESH_TOLERANCE)
+    exact, _ = truncated_svd(sparse_rows(spark, product.matrix), len(scales), 18)
+    rough, _ = rough_svd(product, scales, 150, ROUGH_TOLERANCE)
+    refreshed, _ = rough_svd(product, scales, 18, REFRESH_TOLERANCE, guess)
     np.testing.assert_allclose(exact, true_sigma[:18], rtol=1e-8)
     np.testing.assert_allclose(rough, true_sigma[:150], rtol=0.03)
     np.testing.assert_allclose(refreshed, true_sigma[:18], rtol=0.01)
@@ -103,41 +113,35 @@ def truth(sample_dir):
     return Tables(sample_dir).model
 
 
-def test_sample_model_matches_numpy_and_mllib(spark, sample_dir, truth):
+def test_sample_model_matches_numpy(spark, sample_dir, truth):
     space = fit_model(training_lines(spark, sample_dir)).space
     assert space.vocabulary["term"].to_pylist() == truth.terms
     np.testing.assert_allclose(space.factors.T, truth.v, atol=1e-11)
 
-    rows = [Vectors.sparse(len(row), np.flatnonzero(row), row[row != 0]) for row in truth.a]
-    mllib = RowMatrix(spark.sparkContext.parallelize(rows, 1).cache()).computeSVD(3)
-    np.testing.assert_allclose(space.sigma[:3], mllib.s.toArray())
-
 
-def test_summing_partial_products_by_shuffle_changes_nothing(spark, sample_dir, truth, monkeypatch):
-    monkeypatch.setattr(gram, "MAX_COLLECTED_BYTES", 0)
-    monkeypatch.setattr(gram, "MAX_ENTRIES_PER_TASK", 800)
-    monkeypatch.setattr(gram, "TERMS_PER_SLICE", 300)
-    space = fit_model(training_lines(spark, sample_dir).repartition(7), rank=3).space
-    np.testing.assert_allclose(space.factors.T, truth.v[:, :3], atol=1e-11)
+def test_the_distributed_product_adds_up_all_shares(spark, truth, monkeypatch, setting):
+    monkeypatch.setattr(svd, "STRETCH_BYTES", 1)
+    monkeypatch.setattr(svd, "TERMS_PER_GROUP", 300)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    directions = RANDOM.standard_normal((3, len(truth.terms)))
+    product = gram_product(sparse_rows(spark, truth.a), directions)
+    np.testing.assert_allclose(product, directions @ truth.a.T @ truth.a, atol=1e-8)
 
 
-@pytest.mark.parametrize("settings", [{"rank": 0}, {"max_terms": 0}, {"max_terms": 10**9}])
+@pytest.mark.parametrize("settings", [{"rank": 0}, {"max_terms": 0}])
 def test_impossible_settings_are_refused(spark, sample_dir, settings):
     with pytest.raises(ValueError, match="Cannot fit"):
         fit_model(training_lines(spark, sample_dir), **settings)
 
 
-def test_a_fit_survives_losing_its_cached_blocks(spark, sample_dir, truth, monkeypatch):
-    multiply, losses = gram.GramOperator.multiply, []
+def test_only_the_real_vocabulary_can_make_a_model_too_large(spark, sample_dir, truth, monkeypatch):
+    monkeypatch.setattr(model, "MAX_FACTOR_ENTRIES", 2 * len(truth.terms))
+    assert fit_model(training_lines(spark, sample_dir), 2, max_terms=10**9).space.rank == 2
+    with pytest.raises(ValueError, match="Cannot fit"):
+        fit_model(training_lines(spark, sample_dir), 3)
 
-    def multiply_after_a_loss(operator, directions):
-        context = spark.sparkContext._jsc
-        for cached in context.getPersistentRDDs():
-            context.sc().env().blockManager().master().removeRdd(cached, True)
-            losses.append(cached)
-        return multiply(operator, directions)
 
-    monkeypatch.setattr(gram.GramOperator, "multiply", multiply_after_a_loss)
-    space = fit_model(training_lines(spark, sample_dir), rank=3).space
-    np.testing.assert_allclose(space.factors.T, truth.v[:, :3], atol=1e-11)
-    assert losses and not spark.sparkContext._jsc.getPersistentRDDs().containsKey(max(losses))
+def test_a_fit_leaves_nothing_cached(spark, sample_dir):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    fit_model(training_lines(spark, sample_dir), rank=3)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before

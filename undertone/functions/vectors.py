@@ -17,6 +17,11 @@ def length(vector: str) -> Column:
     return F.expr(_length_sql(vector))
 
 
+def sparse_energy(vector: str) -> Column:
+    """The sum of the squared entries of one of MLlib's vectors."""
+    return F.aggregate(F.unwrap_udt(vector)["values"], F.lit(0.0), lambda total, x: total + x * x)
+
+
 def dot(left: str, right: str) -> Column:
     """The dot product of two vectors of one size."""
     return F.expr(f"aggregate(zip_with(`{left}`, `{right}`, (x, y) -> x * y), 0D, (a, b) -> a + b)")

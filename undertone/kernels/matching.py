@@ -1,170 +1,37 @@
-"""The best dot products between one batch of probe vectors and one batch of items.
-
-Matches are ordered by score level, then by the item's ``preference``. NumPy orders complex
-numbers by real part, then imaginary part, so one complex *key* holds both: the level, and the
-item's position among the items sorted by preference.
-"""
-
-import itertools
-from typing import NamedTuple
+"""The best dot products between one batch of probes and one batch of items, block by block."""
 
 import numpy as np
-import pyarrow as pa
 
 from undertone.defaults import SCORE_SCALE
-from undertone.kernels.arrays import is_present, row_lengths, to_lists, to_matrix, unit_rows
-from undertone.kernels.cells import Tree, cells_to_visit, group_by_cell, grow_tree, home_cells
-
-ITEMS_PER_CELL = 1024
-SAMPLE_STRIDE = 16
-PROBES_PER_STEP = 2048
-MAX_ITEMS_PER_STEP = 2048
-SCORES_IN_CACHE = 2**16
-
-
-class Items(NamedTuple):
-    """Items sorted by preference, and the positions in each cell of ``tree``, longest first."""
-
-    columns: pa.Table
-    vectors: np.ndarray
-    length_bounds: np.ndarray
-    tree: Tree
-    cells: dict[int, np.ndarray]
-
-
-def arrange(items: pa.Table, width: int, k: int) -> Items:
-    """Prepare rows with a ``vector`` and a unique ``preference`` for searches of ``k`` matches.
-
-    Items of unlike length form one cell, in which a probe skips the short ones. Items of like
-    length can only be skipped by direction, so they are divided into cells.
-    """
-    vectors = to_matrix(items["vector"], width)
-    columns = items.drop_columns("vector").filter(items["vector"].is_valid())
-    preferences = columns["preference"].to_numpy()
-    can_win = np.flatnonzero(_preferred_copies(vectors, preferences) < k)
-    kept = can_win[np.argsort(preferences[can_win])]
-    columns, vectors = columns.take(kept).combine_chunks(), vectors[kept]
-    # Rounding up absorbs floating-point error and makes unit vectors tie, preferred ones first.
-    length_bounds = np.ceil(row_lengths(vectors) * 1e9 + 0.5) / 1e9
-    # The k most preferred items start every search off, so no cell holds them.
-    order = np.argsort(length_bounds[: max(len(vectors) - k, 0)], kind="stable")[::-1]
-
-    tree, cells = 0, {0: order}
-    if len(order) > ITEMS_PER_CELL and np.median(length_bounds) > 0.8 * length_bounds.max():
-        units = unit_rows(vectors[order])
-        tree = grow_tree(units[::SAMPLE_STRIDE], ITEMS_PER_CELL / SAMPLE_STRIDE, itertools.count())
-        cells = group_by_cell(order, home_cells(tree, units))
-    return Items(columns, vectors, length_bounds, tree, cells)
-
 
-def _preferred_copies(vectors: np.ndarray, preferences: np.ndarray) -> np.ndarray:
-    """For each row, a lower bound on the number of equal rows that are preferred to it."""
-    fingerprints = np.einsum("ij,j->i", vectors, np.sin(np.arange(1, vectors.shape[1] + 1)))
-    order, positions = np.lexsort((preferences, fingerprints))[::-1], np.arange(len(vectors))
-    suspects = np.flatnonzero(np.diff(fingerprints[order]) == 0) + 1
-    starts_run = np.ones(len(order), bool)
-    starts_run[suspects] = (vectors[order[suspects]] != vectors[order[suspects - 1]]).any(axis=1)
-    copies = np.empty_like(positions)
-    copies[order] = positions - np.maximum.accumulate(positions * starts_run)
-    return copies
+SCORES_PER_BLOCK = 2**18
 
 
-def best_matches(
-    items: Items, probes: pa.Array, k: int, floors: tuple[np.ndarray, np.ndarray] | None = None
-) -> pa.Array:
-    """Per probe, a list of its ``k`` best items, best first: ``level``, their columns, ``score``.
+def best_pairs(
+    probes: np.ndarray, items: np.ndarray, k: int, floors: np.ndarray, barred: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probe number, item number and score level of each probe's ``k`` best items, best first.
 
-    A null probe has none. ``floors`` gives each probe a level and a preference that its matches
-    must beat.
+    Args:
+        probes: one or more vectors.
+        items: one or more vectors; the earlier one wins a tie.
+        k: the most items per probe.
+        floors: for each probe, the lowest level that is of any use.
+        barred: two rows that hold the probe numbers, ascending, and item numbers of pairs to skip.
     """
-    present = is_present(probes)
-    vectors = to_matrix(probes, items.vectors.shape[1])
-    floor_keys = np.full(len(vectors), -np.inf, complex)
-    if floors is not None:
-        floor_keys.real = floors[0][present]
-        preferences = items.columns["preference"].to_numpy()
-        floor_keys.imag = np.searchsorted(preferences, floors[1][present], side="right") - 0.5
-
-    keys = _best_keys(items, vectors * SCORE_SCALE, k, floor_keys)
-    positions = keys.imag.astype(np.intp)
-    scores = np.empty(keys.shape)
-    for rank in range(keys.shape[1]):
-        scores[:, rank] = np.einsum("ij,ij->i", vectors, items.vectors[positions[:, rank]])
-
-    found = keys > floor_keys[:, None]
-    columns = [column.combine_chunks() for column in items.columns.take(positions[found])]
-    matches = pa.StructArray.from_arrays(
-        [keys.real[found] + 0.0, *columns, scores[found]],
-        ["level", *items.columns.column_names, "score"],
-    )
-    sizes = np.zeros(len(probes), np.intp)
-    sizes[present] = found.sum(axis=1)
-    return to_lists(matches, sizes)
-
-
-def _best_keys(items: Items, probes: np.ndarray, k: int, floor_keys: np.ndarray) -> np.ndarray:
-    """The best keys of probes scaled to levels, in descending order, filled up with the floor."""
-    favourites = np.arange(len(items.vectors))[-k:]
-    first_keys = np.rint(probes @ items.vectors[favourites].T) + 1j * favourites
-    best = np.sort(np.maximum(first_keys, floor_keys[:, None]), axis=1)
-    if len(items.vectors) <= k:
-        return best[:, ::-1]
-
-    band = items.length_bounds.max(), items.tree
-    # Small steps at home raise the bar quickly, so that few items pass it from then on.
-    for reach, first_step in ((None, 2 * k), (1.0, MAX_ITEMS_PER_STEP)):
-        needed = (best[:, 0].real - 0.5) / np.maximum(row_lengths(probes), 1e-150)
-        visits = cells_to_visit([band], probes, needed, reach)
-        for cell, rows in group_by_cell(*visits.T).items():
-            for start in range(0, len(rows), PROBES_PER_STEP):
-                some_rows = rows[start : start + PROBES_PER_STEP]
-                _scan_cell(items, cell, first_step, probes, some_rows, best)
-    return np.sort(best, axis=1)[:, ::-1]
-
-
-def _scan_cell(
-    items: Items, cell: int, step: int, probes: np.ndarray, rows: np.ndarray, best: np.ndarray
-) -> None:
-    """Improve ``rows`` of ``best``. A probe stops once the items left are too short to matter."""
-    positions, lengths = items.cells.get(cell, ()), row_lengths(probes[rows])
-    last_position = len(items.vectors) - best.shape[1] - 1
-    while len(positions):
-        ceilings = np.rint(lengths * items.length_bounds[positions[0]]) + 1j * last_position
-        active = rows[ceilings > best[rows, 0]]
-        if not len(active):
-            return
-        owners, keys = _challengers(probes[active], best[active, 0], items, positions[:step])
-        _admit(best, active[owners], keys)
-        positions, step = positions[step:], min(3 * step, MAX_ITEMS_PER_STEP)
-
-
-def _challengers(
-    probes: np.ndarray, worst: np.ndarray, items: Items, positions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Probe numbers, ascending, and keys of the items at ``positions`` that beat ``worst``."""
-    vectors, cutoffs = items.vectors[positions].T, worst.real[:, None] - 0.5
-    height = max(SCORES_IN_CACHE // len(positions), 1)
-    hits, levels = [], []
+    # The k-th best of the maxima of some groups of items is a cheap bound on the k-th best item.
+    groups = np.unique(np.arange(8 * k) * len(items) // (8 * k))
+    height, found = max(SCORES_PER_BLOCK // len(items), 16), []
     for top in range(0, len(probes), height):
-        scores = probes[top : top + height] @ vectors
-        close = np.flatnonzero(scores >= cutoffs[top : top + height])
-        hits.append(close + top * len(positions))
-        levels.append(scores.take(close))
-    rows, columns = np.divmod(np.concatenate(hits), len(positions))
-    keys = np.rint(np.concatenate(levels)) + 1j * positions[columns]
-    better = keys > worst[rows]
-    return rows[better], keys[better]
-
-
-def _admit(best: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> None:
-    """Merge ``keys`` into their ascending ``rows`` of ``best``, leaving each row's worst first."""
-    if not len(rows):
-        return
-    touched, starts, counts = np.unique(rows, return_index=True, return_counts=True)
-    extra = counts.max()
-    merged = np.full((len(touched), extra + best.shape[1]), -np.inf, complex)
-    merged[:, extra:] = best[touched]
-    owners = np.repeat(np.arange(len(touched)), counts)
-    merged[owners, np.arange(len(rows)) - starts[owners]] = keys
-    merged.partition(extra, axis=1)
-    best[touched] = merged[:, extra:]
+        levels = probes[top : top + height] * SCORE_SCALE @ items.T
+        np.rint(levels, out=levels)
+        start, stop = np.searchsorted(barred[0], [top, top + height])
+        levels[barred[0, start:stop] - top, barred[1, start:stop]] = -np.inf
+
+        maxima = np.sort(np.maximum.reduceat(levels, groups, axis=1))[:, -min(k, len(groups))]
+        bounds = np.maximum(maxima, floors[top : top + height]).clip(min=np.finfo(float).min)
+        rows, columns = np.divmod(np.flatnonzero(levels >= bounds[:, None]), len(items))
+        order = np.lexsort((-levels[rows, columns], rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        found.append((rows[best] + top, columns[best], levels[rows[best], columns[best]] + 0.0))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -1,76 +1,22 @@
-"""Products of one batch's term-count matrix with a dense matrix.
-
-Multiplying by counts is adding up one dense row per term occurrence, so no weight is stored; the
-caller scales the dense rows by idf instead.
-"""
-
-from typing import NamedTuple
+"""Products of one batch's sparse rows with a few dense vectors."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-VALUES_IN_CACHE = 2**15
-
-
-class Groups(NamedTuple):
-    """Owner ``i`` has the next ``sizes[i]`` members. Owners of one size are adjacent."""
 
-    owners: np.ndarray
-    sizes: np.ndarray
-    members: np.ndarray
+def entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of each entry of MLlib's sparse vectors in their stored form."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(indices).to_numpy())
+    return rows, pc.list_flatten(indices).to_numpy().astype(int), pc.list_flatten(values).to_numpy()
 
 
-def find_terms(term_lists: pa.Array, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The list number and term id of every occurrence of a vocabulary term."""
-    ids = pc.index_in(pc.list_flatten(term_lists), vocabulary["term"]).fill_null(-1).to_numpy()
-    return pc.list_parent_indices(term_lists).to_numpy()[ids >= 0], ids[ids >= 0]
-
-
-def row_energies(
-    rows: np.ndarray, term_ids: np.ndarray, idf: np.ndarray, n_rows: int
+def multiply(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int, vectors: np.ndarray
 ) -> np.ndarray:
-    """The sum of the squared TF-IDF weights of each row, from the occurrences."""
-    entries, tf = np.unique(rows * len(idf) + term_ids, return_counts=True)
-    entry_rows, entry_terms = np.divmod(entries, len(idf))
-    return np.bincount(entry_rows, (tf * idf[entry_terms]) ** 2, n_rows).astype(float)
-
-
-def group(owners: np.ndarray, members: np.ndarray) -> Groups:
-    """The members of each owner that has any, ascending, so that equal groups sum alike."""
-    pairs = np.sort(owners.astype(np.int64) << 32 | members)
-    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
-    sizes = np.diff(starts, append=len(pairs))
-    order = np.argsort(sizes)
-    starts, sizes = starts[order], sizes[order]
-    positions = np.arange(len(pairs)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    return Groups(pairs[starts] >> 32, sizes, pairs[positions] & 0xFFFFFFFF)
-
-
-def sum_members(groups: Groups, matrix: np.ndarray) -> np.ndarray:
-    """Per owner, the sum of its members' rows of ``matrix``.
-
-    Groups of one size form a rectangle, which NumPy adds up far faster than ragged segments.
-    """
-    sums = np.empty((len(groups.owners), matrix.shape[1]))
-    done = used = 0
-    for end in (np.flatnonzero(np.diff(groups.sizes, append=0)) + 1).tolist():
-        size = int(groups.sizes[done])
-        step = VALUES_IN_CACHE // max(size * matrix.shape[1], 1) + 1
-        while done < end:
-            count = min(step, end - done)
-            rectangle = groups.members[used : used + count * size].reshape(count, size)
-            matrix.take(rectangle.T, axis=0).sum(axis=0, out=sums[done : done + count])
-            done, used = done + count, used + count * size
-    return sums
-
-
-def to_bytes(groups: Groups) -> bytes:
-    """The groups as one value, which Spark can cache and hand back without decoding it."""
-    return np.concatenate([[len(groups.owners)], *groups], dtype=np.int32).tobytes()
-
-
-def from_bytes(packed: pa.Buffer) -> Groups:
-    """The inverse of :func:`to_bytes`."""
-    numbers = np.frombuffer(packed, np.int32)
-    return Groups(*np.split(numbers[1:], [numbers[0], 2 * numbers[0]]))
+    """The sparse matrix times each row of ``vectors``, as the rows of the result."""
+    products = np.empty((len(vectors), n_rows))
+    for product, vector in zip(products, vectors):
+        product[:] = np.bincount(rows, values * vector.take(columns), n_rows)
+    return products

@@ -1,119 +1,142 @@
-"""Dividing items into cells of like length and direction, so that a probe can skip most of them."""
+"""Dividing items into cells of like length and direction, so that a probe can skip most of them.
 
-import itertools
-from typing import NamedTuple
+Items start in *bands* of about one length. Then, level by level, each crowded cell *forks*: some of
+its members become centres, and every member moves to the cell of its nearest centre. Forks are
+tables like the items, so the number of cells grows with the data and none of them is collected.
+"""
+
+import json
+import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.sampling import hash_sample
+from undertone.defaults import SCORE_SCALE
 from undertone.functions.vectors import length
-from undertone.kernels.arrays import to_lists, to_matrix, unit_rows
-from undertone.kernels.cells import cells_to_visit, grow_tree, home_cells
-from undertone.kernels.threads import one_blas_thread
+from undertone.kernels.arrays import to_matrix, unit_rows
+from undertone.operators.joins import broadcast_if_small
+from undertone.operators.matching import PROBE_COLUMNS, meet_in_tiles
 from undertone.operators.windows import top_per_group
 from undertone.sources.workspace import materialize
 
-ITEMS_PER_CELL = 2048
-# Cell borders are drawn from a sample. It affects how much is skipped, never what is found.
-SAMPLE_SHARE = 1 / 32
-MAX_SAMPLE_BYTES = 128 * 2**20
-MIN_SAMPLE_PER_CELL = 8
-
+ITEMS_PER_CELL = 1024
+# A cell forks if it has items for at least this many cells, and into at most that many.
+MIN_BRANCHES, MAX_BRANCHES = 6, 128
+# The band of the k most preferred items, which settle probes that score everything alike.
+FAVOURITES = "favourites"
+NEAR_TIE = 1e-9
 
-class Band(NamedTuple):
-    """Items of about one length. Doubles allow only a few thousand bands."""
 
-    number: int
-    size: int
-    n_distinct: int
-    longest: float
+class CellIndex:
+    """The ``items`` that have a ``vector``, each in a ``cell``, for searches of ``k`` matches."""
 
+    def __init__(self, items: DataFrame, width: int, k: int):
+        self._width, self._forks = width, []
+        self.items, self._least_favourite = _in_bands(items, k)
+        # Doubles allow only a few thousand bands. Lengths are padded against rounding errors.
+        longest = F.max(length("vector")) * (1 + 1e-12) + 1e-300
+        bands = self.items.groupBy("cell").agg(longest.alias("longest"), F.count("*").alias("size"))
+        self._bands = sorted(bands.collect(), key=lambda band: -band.longest)
+
+        # Items of a single direction never part, so the depth is limited; tiles cope with them.
+        n_cells = max((band.size for band in self._bands), default=0) / ITEMS_PER_CELL
+        for level in range(int(math.log(max(n_cells, 1), MIN_BRANCHES))):
+            forks = _choose_centres(self.items, level)
+            if forks.isEmpty():
+                break
+            self._forks.append(forks)
+            moved = self._descend(_staying_home(self.items), "preference", forks)
+            self.items = moved.drop("radius")
+
+    def first_visits(self, probes: DataFrame) -> DataFrame:
+        """Each probe in its home cell of the longest bands, where good matches are likely."""
+        cells, n_items = {FAVOURITES}, 0
+        for band in self._bands:
+            if n_items < ITEMS_PER_CELL:
+                cells.add(band.cell)
+                n_items += band.size
+        entering = probes.select(*PROBE_COLUMNS, F.explode(F.lit(sorted(cells))).alias("cell"))
+        return self._to_leaves(_staying_home(entering))
+
+    def needed_visits(self, probes: DataFrame, k: int) -> DataFrame:
+        """Each probe in every cell that can hold an item as good as the k-th of its ``matches``."""
+        worst = F.get("matches", k - 1)
+        level = F.coalesce(worst.level, F.lit(-math.inf))
+        # No other item wins a tie with a favourite, so it would have to reach the next level.
+        margin = F.when(worst.preference >= self._least_favourite, 0.499).otherwise(-0.501)
+        needed = (level + margin) / SCORE_SCALE / F.greatest(length("vector"), F.lit(1e-150))
+        bounded = probes.withColumns({"floor": level - 1, "needed": needed})
+
+        listed = F.lit(json.dumps([band.asDict() for band in self._bands]))
+        bands = F.inline(F.from_json(listed, "array<struct<cell: string, longest: double>>"))
+        entering = bounded.select(*PROBE_COLUMNS, "needed", bands)
+        # The radius is the sine of the widest angle at which the band's longest item still does.
+        return self._to_leaves(
+            entering.where(f"needed <= longest OR cell = '{FAVOURITES}'").selectExpr(
+                *PROBE_COLUMNS, "cell", "sqrt(1 - pow(greatest(needed, 0) / longest, 2)) AS radius"
+            )
+        )
 
-def banded(items: DataFrame) -> DataFrame:
-    """Materialize the items that have a ``vector``, with its ``length`` and ``band`` number."""
-    measured = materialize(items.withColumn("length", length("vector")))
-    band = "int(rint(4 * ln(greatest(length, 1e-12)))) AS band"
-    return measured.where("vector IS NOT NULL").selectExpr("*", band)
+    def _to_leaves(self, visits: DataFrame) -> DataFrame:
+        visits = materialize(visits)
+        for forks in self._forks:
+            visits = self._descend(visits, "probe_id", forks)
+        return visits
 
+    def _descend(self, rows: DataFrame, identity: str, forks: DataFrame) -> DataFrame:
+        """Move the rows of forking cells into the branches that come within their ``radius``."""
+        schema = rows.select(*rows.drop("cell").columns, "cell").schema.toNullable()
+        branch = partial(_branch, self._width)
+        moved = meet_in_tiles((rows, identity), (forks, "cell"), branch, schema)
+        settled = rows.join(broadcast_if_small(forks.select("cell")), "cell", "left_anti")
+        return materialize(moved.unionByName(settled))
 
-def list_bands(items: DataFrame) -> list[Band]:
-    """The bands of the items, longest first. Lengths are padded against rounding errors."""
-    bands = items.groupBy("band").agg(
-        F.expr("count(*)"),
-        F.expr("approx_count_distinct(xxhash64(vector))"),
-        F.expr("max(length) * (1 + 1e-12) + 1e-300"),
-    )
-    return sorted((Band(*row) for row in bands.collect()), reverse=True)
 
+def _in_bands(items: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """The items with their band as ``cell``, and the preference of the last favourite.
 
-def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
-    """Keep the ``k`` most preferred of equal vectors; no other copy can ever be a match."""
+    Of equal vectors only the ``k`` most preferred are kept; no other copy can ever be a match.
+    """
     copies = [F.xxhash64("vector"), "vector"]
-    return top_per_group(items, copies, [F.desc("preference")], k).drop("rank")
-
-
-class CellIndex:
-    """Items of :func:`banded`, each assigned to a ``cell`` that no much-copied text can crowd."""
-
-    @one_blas_thread()
-    def __init__(self, items: DataFrame, width: int, k: int):
-        self._width = width
-        distinct = materialize(without_surplus_copies(items, k))
-        bands = list_bands(distinct)
-
-        total_bytes = 8 * width * sum(band.size for band in bands)
-        share = min(SAMPLE_SHARE, MAX_SAMPLE_BYTES / max(total_bytes, 1))
-        sampled = distinct.where(hash_sample("preference", share, "cells"))
-        sample = sampled.select("preference", "band", "vector").toArrow().sort_by("preference")
-        units = unit_rows(to_matrix(sample["vector"], width))
-        sample_bands = sample["band"].to_numpy()
-        per_cell, numbers = max(ITEMS_PER_CELL * share, MIN_SAMPLE_PER_CELL), itertools.count()
-        trees = {
-            band.number: (
-                band.longest,
-                grow_tree(units[sample_bands == band.number], per_cell, numbers),
-            )
-            for band in bands
-        }
-        self._trees = shared = items.sparkSession.sparkContext.broadcast(trees)
-
-        @F.arrow_udf("bigint")
-        def home_cell(band_numbers: pa.Array, vectors: pa.Array) -> pa.Array:
-            item_bands, item_units = band_numbers.to_numpy(), unit_rows(to_matrix(vectors, width))
-            cells = np.empty(len(vectors), np.int64)
-            for number in np.unique(item_bands):
-                members = item_bands == number
-                cells[members] = home_cells(shared.value[number][1], item_units[members])
-            return pa.array(cells)
-
-        self.items = distinct.withColumn("cell", home_cell("band", "vector")).drop("band", "length")
-
-    def visits(self, probes: DataFrame, reach: float | None = None) -> DataFrame:
-        """Each probe once per ``cell`` that may hold an item with the ``needed`` projection on it.
-
-        Without ``reach`` these are its home cells. With it they are the other cells: all that
-        could matter at reach 1, and only the nearer ones below.
-        """
-        shared, width = self._trees, self._width
-
-        @F.arrow_udf("array<bigint>")
-        def visited_cells(vectors: pa.Array, needed: pa.Array) -> pa.Array:
-            trees, matrix = list(shared.value.values()), to_matrix(vectors, width)
-            rows, cells = cells_to_visit(trees, matrix, needed.to_numpy(), reach).T
-            return to_lists(pa.array(cells), np.bincount(rows, minlength=len(vectors)))
-
-        return probes.withColumn("cell", F.explode(visited_cells("vector", "needed")))
-
-    @one_blas_thread()
-    def least_reach(self, wanted: pa.Table, allowed_misses: float) -> float:
-        """The lowest reach that takes all but a few ``wanted`` probes to their given ``cell``."""
-        trees = list(self._trees.value.values())
-        probes, needed = to_matrix(wanted["vector"], self._width), wanted["needed"].to_numpy()
-        for reach in np.geomspace(0.02, 1, 18).tolist():
-            rows, cells = cells_to_visit(trees, probes, needed, reach).T
-            if len(wanted) - np.sum(cells == wanted["cell"].to_numpy()[rows]) <= allowed_misses:
-                return reach
-        return 1.0
+    distinct = top_per_group(materialize(items), copies, [F.desc("preference")], k).drop("rank")
+    band = F.rint(4 * F.ln(F.greatest(length("vector"), F.lit(1e-12)))).cast("int").cast("string")
+    banded = materialize(distinct.where("vector IS NOT NULL").withColumn("cell", band))
+    favourites = banded.select("preference").orderBy(F.desc("preference")).take(k)
+    last = favourites[-1].preference if favourites else 0
+    cell = F.when(F.col("preference") >= last, FAVOURITES).otherwise(F.col("cell"))
+    return banded.withColumn("cell", cell), last
+
+
+def _choose_centres(items: DataFrame, level: int) -> DataFrame:
+    """Random members of each crowded ``cell``, so that dense regions get the most branches."""
+    sizes = items.groupBy("cell").agg(F.expr(f"count(*) DIV {ITEMS_PER_CELL} AS n_branches"))
+    crowded = materialize(sizes.where(f"n_branches >= {MIN_BRANCHES} AND cell <> '{FAVOURITES}'"))
+    members = items.join(broadcast_if_small(crowded), "cell")
+    drawn = top_per_group(members, ["cell"], [F.xxhash64("preference", F.lit(level))], MAX_BRANCHES)
+    centres = drawn.where("rank <= n_branches")
+    return materialize(centres.selectExpr("cell", "cell || '/' || rank AS branch", "vector"))
+
+
+def _staying_home(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("radius", F.lit(math.nan))
+
+
+def _branch(width: int, rows: pa.Table, fork: pa.Table) -> pa.Table:
+    """Each row with the ``cell`` of its nearest centre, and of any other within its radius.
+
+    A branch lies beyond the plane halfway between its centre and the row's nearest centre, so it
+    is at least as far away as that plane.
+    """
+    fork = fork.sort_by("branch")
+    centres = unit_rows(to_matrix(fork["vector"], width))
+    cosines = unit_rows(to_matrix(rows["vector"], width)) @ centres.T
+    home = np.arange(len(rows)), cosines.argmax(axis=1)
+    apart = np.linalg.norm(centres[:, None] - centres, axis=2)[home[1]]
+    reach = rows["radius"].to_numpy()[:, None] * apart + NEAR_TIE
+    is_near = cosines[home][:, None] - cosines <= reach
+    is_near[home] = True
+    row, branch = np.nonzero(is_near)
+    return rows.take(row).append_column("cell", fork["branch"].take(branch))

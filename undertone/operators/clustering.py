@@ -1,108 +1,60 @@
-"""Grouping documents into themes by k-means on their directions in concept space.
+"""Grouping documents into themes by MLlib's k-means on their directions in concept space."""
 
-MLlib's KMeans stops by how far the centres move and may leave clusters empty. This one runs until
-the memberships have settled, refills empty clusters, and starts from a clustered sample, which
-leaves only a few passes over the whole corpus.
-"""
-
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.sampling import hash_sample
 from undertone.functions.vectors import unit
-from undertone.kernels.arrays import to_matrix, to_vectors
-from undertone.kernels.centres import distant_points, group_sums, improve_centres, nearest_centre
-from undertone.kernels.threads import one_blas_thread
 from undertone.operators.model import LsaModel
 from undertone.sources.workspace import materialize
 
-STARTING_SAMPLE = 20_000
-MAX_PASSES = 200
-# Points closer than this, in squared distance, are the same but for rounding noise.
-SAME_POINT = 1e-14
+# Points that agree on this scale, to seven decimals, are the same but for rounding noise.
+POINT_SCALE = 10**7
+# KMeans stops once no centre moves further than this.
+FIRST_TOLERANCE = 2e-3
+MAX_ATTEMPTS = 8
 
 
 def cluster_documents(model: LsaModel, n_clusters: int, unsettled: float = 0.005) -> DataFrame:
     """Each document's ``cluster``, from 0, and ``squared_distance`` to the mean of that cluster.
 
-    At most the ``unsettled`` share of the documents lies nearer to another mean. Documents
-    without a direction give no row.
+    Documents without a direction give no row. No cluster is empty, so there are fewer only if
+    there are fewer distinct points, and at most the ``unsettled`` share of the documents lies
+    nearer to another mean. KMeans promises neither; if need be it runs again, more thoroughly.
     """
     directions = model.documents.withColumn("point", unit("embedding")).drop("embedding")
     points = materialize(directions).where("point IS NOT NULL")
-    n_points, others = points.count(), points.drop("point").columns
-    if not n_points:
+    others = points.drop("point").columns
+    rounded = F.expr(f"transform(point, x -> rint(x * {POINT_SCALE}) / {POINT_SCALE} + 0)")
+    k = points.select(rounded).distinct().limit(n_clusters).count()
+    if k < 2:
         return points.selectExpr(*others, "0 AS cluster", "0D AS squared_distance")
 
-    sampled = points.where(hash_sample("doc_id", STARTING_SAMPLE / n_points, "clusters"))
-    sample_rows = sampled.select("doc_id", "point").toArrow().sort_by("doc_id")
-    sample = to_matrix(sample_rows["point"], model.space.rank)
-    with one_blas_thread():
-        centres = improve_centres(sample, distant_points(sample.round(7), n_clusters), max_steps=50)
-
-    previous = None
-    for _ in range(MAX_PASSES):
-        sizes, sums, n_moved = _reassign(points, centres, previous)
-        if previous is not None and n_moved <= unsettled * n_points:
-            placed = points.withColumn("placement", _placement(previous, centres))
-            return placed.select(*others, "placement.*")
-        used = centres[sizes > 0]
-        means = sums[sizes > 0] / sizes[sizes > 0, None]
-        outlier = _farthest_point(points, used, means) if len(used) < n_clusters else None
-        if outlier is None:
-            previous, centres = used, means
-        else:
-            previous, centres = None, np.vstack([means, outlier])
-    raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes.")
-
-
-def _reassign(
-    points: DataFrame, centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The size and sum of each centre's points, and how many had another ``previous`` centre."""
-    n_centres, width = centres.shape
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["point"], width)
-            now = nearest_centre(matrix, centres)
-            before = now if previous is None else nearest_centre(matrix, previous)
-            yield pa.record_batch(
-                {
-                    "cluster": np.arange(n_centres),
-                    "size": np.bincount(now, minlength=n_centres),
-                    "moved": np.bincount(now[now != before], minlength=n_centres),
-                    "total": to_vectors(group_sums(matrix, now, n_centres)),
-                }
-            )
-
-    schema = "cluster bigint, size bigint, moved bigint, total array<double>"
-    sums = ", ".join(f"sum(total[{position}])" for position in range(width))
-    summaries = points.select("point").mapInArrow(summarize, schema).groupBy("cluster")
-    rows = summaries.agg(F.sum("size"), F.sum("moved"), F.expr(f"array({sums})")).collect()
-    _, sizes, moved, totals = zip(*sorted(rows))
-    return np.array(sizes), np.array(totals), sum(moved)
-
-
-def _placement(centres: np.ndarray, means: np.ndarray) -> Column:
-    """The ``cluster`` of each point's nearest centre, and the ``squared_distance`` to its mean."""
-
-    @F.arrow_udf("cluster int, squared_distance double")
-    def place(column: pa.Array) -> pa.Array:
-        matrix = to_matrix(column, centres.shape[1])
-        clusters = nearest_centre(matrix, centres).astype(np.int32)
-        distances = ((matrix - means[clusters]) ** 2).sum(axis=1)
-        return pa.StructArray.from_arrays([clusters, distances], ["cluster", "squared_distance"])
-
-    return place("point")
-
-
-def _farthest_point(points: DataFrame, centres: np.ndarray, means: np.ndarray) -> list | None:
-    """The point farthest from its cluster's mean, unless every point lies on its mean."""
-    placed = points.select(_placement(centres, means).squared_distance.alias("distance"), "point")
-    distance, point = placed.selectExpr("max(distance)", "max_by(point, distance)").first()
-    return point if distance > SAME_POINT else None
+    features = points.withColumn("features", array_to_vector(rounded))
+    for attempt in range(MAX_ATTEMPTS):
+        effort = {"seed": attempt, "initSteps": 2 + attempt, "tol": FIRST_TOLERANCE / 10**attempt}
+        fitted = KMeans(k=k, maxIter=500, predictionCol="cluster", **effort).fit(features)
+        placed = _with_distances(fitted.transform(features).drop("features"), model.space.rank)
+        n_used, strays = placed.selectExpr(
+            "count(DISTINCT cluster)", "avg(int(squared_distance > nearest + 1e-12))"
+        ).first()
+        if n_used == k and strays <= unsettled:
+            return placed.select(*others, "cluster", "squared_distance")
+    raise ArithmeticError(f"The clusters did not settle in {MAX_ATTEMPTS} attempts.")
+
+
+def _with_distances(assigned: DataFrame, width: int) -> DataFrame:
+    """Add each point's ``squared_distance`` to its cluster's mean, and that to the ``nearest``."""
+    mean = ", ".join(f"avg(point[{position}])" for position in range(width))
+    means = assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS mean"))
+    by_cluster = means.selectExpr("map_from_entries(collect_list(struct(cluster, mean)))").scalar()
+    to_mean = "aggregate(zip_with(point, mean, (x, y) -> x - y), 0D, (total, d) -> total + d * d)"
+    measured = assigned.withColumn("means", by_cluster).selectExpr(
+        *assigned.drop("point").columns, f"transform_values(means, (_, mean) -> {to_mean}) AS to"
+    )
+    return materialize(
+        measured.selectExpr(
+            "* EXCEPT (to)", "to[cluster] AS squared_distance", "array_min(map_values(to)) nearest"
+        )
+    )

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from undertone.defaults import TOP_N
 from undertone.functions.scores import level
-from undertone.functions.vectors import dominant_position, dot, numbered_entries, unit
+from undertone.functions.vectors import (
+    dominant_position,
+    dot,
+    numbered_entries,
+    sparse_energy,
+    unit,
+)
 from undertone.operators.model import ConceptSpace, LsaModel, embed_rows
 from undertone.operators.windows import top_per_group
 
@@ -75,7 +81,8 @@ def reconstruction_error(space: ConceptSpace, rows: DataFrame) -> DataFrame:
     ``V`` is orthonormal, so the residual is the energy less the squared embedding, and no dense
     row of the reconstruction is ever built.
     """
-    measured = embed_rows(space, rows.withColumn("energy", space.energy("terms")))
+    weighted = space.vectorizer.with_weights(rows).withColumn("energy", sparse_energy("tfidf"))
+    measured = embed_rows(space, weighted.drop("tfidf"))
     residual = F.greatest(F.col("energy") - dot("embedding", "embedding"), F.lit(0.0))
     return measured.withColumn("residual_share", F.try_divide(residual, "energy")).drop("embedding")
 

@@ -1,27 +1,31 @@
-"""Three ways to bring probes and items together in a task, and the merging of what they find.
+"""Two ways to bring probes and items together in a task, and the merging of what they find.
 
-Probes have a ``probe_id``, a ``vector`` and the ``matches`` found so far. A task scores its rows
-as a matrix product and emits only *challengers*: per probe one list of at most ``k`` items, each
-better than the probe's worst match. Pairs never become rows.
+Probes have a ``probe_id``, a ``vector``, the preferences of the items ``barred`` to them, and the
+``floor`` below which a level is of no use. A task scores its rows as a matrix product and emits
+only *challengers*: per probe one list of at most ``k`` items. Pairs never become rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from undertone.kernels.arrays import gathered
-from undertone.kernels.matching import Items, arrange, best_matches
-from undertone.kernels.threads import one_blas_thread
+from undertone.kernels.arrays import gathered, is_present, to_lists, to_matrix
+from undertone.kernels.matching import best_pairs
+from undertone.operators.joins import broadcast_if_small
+from undertone.operators.partitioning import spread_by
 from undertone.operators.windows import top_per_group
+from undertone.sources.workspace import materialize
 
-# A task sees about this many items, and as many probes, at a time.
-TILE_ROWS = 32_768
+PROBE_COLUMNS = ["probe_id", "vector", "barred", "floor"]
+# A task sees about this many rows of either side at a time.
+TILE_ROWS = 16_384
 TILE_KEY = ["cell", "lane", "shard"]
 # A scan reports challengers once per this many bytes of items.
 SCAN_BYTES = 32 * 2**20
@@ -38,94 +42,90 @@ class Matcher:
     k: int
     match_type: StructType
 
-    def no_matches(self) -> Column:
-        """An empty ``matches`` array."""
-        return F.array().cast(ArrayType(self.match_type))
-
-    def floors(self) -> list[Column]:
-        """``floor_level`` and ``floor_preference``, which an item must beat to be a match."""
-        worst = f"get(matches, {self.k - 1})"
-        return [
-            F.expr(f"coalesce({worst}.level, double('-inf')) AS floor_level"),
-            F.expr(f"coalesce({worst}.preference, 0) AS floor_preference"),
-        ]
-
-    def among(self, items: DataFrame) -> Column:
-        """The best matches of ``vector`` among items that are known to be few. No shuffle."""
-        k, rows = self.k, items.toArrow()
-        with one_blas_thread():
-            shared = items.sparkSession.sparkContext.broadcast(tuple(arrange(rows, self.width, k)))
-
-        @F.arrow_udf(ArrayType(self.match_type))
-        def top_matches(vectors: pa.Array) -> pa.Array:
-            return best_matches(Items(*shared.value), vectors, k)
-
-        return top_matches("vector")
-
     def scan(self, probes: DataFrame, items: DataFrame) -> DataFrame:
-        """Challengers for probes that are known to be few, from one pass over the items."""
-        shared = items.sparkSession.sparkContext.broadcast(
-            probes.select("probe_id", "vector", *self.floors()).toArrow()
-        )
-        challengers = partial(_challengers, self.width, self.k)
+        """Challengers for probes that are known to be few. The items stay where they are."""
+        shared = items.sparkSession.sparkContext.broadcast(probes.select(PROBE_COLUMNS).toArrow())
+        width, k = self.width, self.k
 
         def challenge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stretch in gathered(batches, SCAN_BYTES):
-                yield from challengers(shared.value, stretch).to_batches()
+                competing = stretch.filter(stretch["vector"].is_valid())
+                if len(competing) and len(shared.value):
+                    yield from _challengers(width, k, shared.value, competing).to_batches()
 
         return items.mapInArrow(challenge_batches, self._challenger_type())
 
     def join_cells(self, visits: DataFrame, items: DataFrame) -> DataFrame:
-        """Challengers from the items that share a ``cell`` with a probe. Cells must be few.
-
-        A cell's probes are dealt into lanes and its items into shards, as many as their numbers
-        call for. Each lane meets each shard in a tile, so no task holds a whole crowded cell.
-        """
-        challengers = partial(_challengers, self.width, self.k)
-
-        def challenge_tile(tile_probes: pa.Table, tile_items: pa.Table) -> pa.Table:
-            return challengers(tile_probes, tile_items.drop_columns(TILE_KEY))
-
-        # The new alias keeps the two sides apart when a table is searched for its own rows.
-        visits = visits.select("cell", "probe_id", F.expr("vector AS vector"), *self.floors())
-        grids = F.broadcast(_count_parts(visits, "lane").join(_count_parts(items, "shard"), "cell"))
-        probe_tiles = _deal_into_tiles(visits, grids, "probe_id", "lane", "shard")
-        item_tiles = _deal_into_tiles(items, grids, "preference", "shard", "lane")
-        return probe_tiles.cogroup(item_tiles).applyInArrow(challenge_tile, self._challenger_type())
+        """Challengers from the items that share a ``cell`` with a probe."""
+        challenge = partial(_challengers, self.width, self.k)
+        sides = (visits.select("cell", *PROBE_COLUMNS), "probe_id"), (items, "preference")
+        return meet_in_tiles(*sides, challenge, self._challenger_type())
 
     def merge(self, probes: DataFrame, challengers: DataFrame) -> DataFrame:
-        """The probes with the best ``k`` of their ``matches`` and their challengers."""
+        """Add to the probes their ``matches``, the best ``k`` of their challengers."""
         # Only the k lists with the best first entries can contribute, which bounds each group.
         order = [F.expr("found[0].level").desc(), F.expr("found[0].preference").desc()]
-        best = top_per_group(challengers, ["probe_id"], order, self.k)
-        entrants = best.groupBy("probe_id").agg(F.expr("flatten(collect_list(found)) AS entrants"))
-        ranked = "sort_array(concat(matches, entrants), false)"
-        merged = F.expr(f"coalesce(slice({ranked}, 1, {self.k}), matches)")
-        challenged = probes.join(entrants, "probe_id", "left")
-        return challenged.withColumn("matches", merged).drop("entrants")
+        ranked = F.expr(f"slice(sort_array(flatten(collect_list(found)), false), 1, {self.k})")
+        lists = top_per_group(challengers, ["probe_id"], order, self.k)
+        best = lists.groupBy("probe_id").agg(ranked.alias("matches"))
+        none = F.array().cast(ArrayType(self.match_type))
+        return probes.join(best, "probe_id", "left").withColumn("matches", F.nvl("matches", none))
 
     def _challenger_type(self) -> StructType:
         return StructType().add("probe_id", "long").add("found", ArrayType(self.match_type))
 
 
-def _count_parts(rows: DataFrame, part: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS n_{part}s"))
+def meet_in_tiles(
+    left: tuple[DataFrame, str],
+    right: tuple[DataFrame, str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply ``function`` to the rows, less their ``cell``, that two stored tables have in a cell.
 
+    Each side is a table and the column that identifies its rows. A cell's left rows are dealt into
+    lanes and its right rows into shards, as many as their numbers call for. Each lane meets each
+    shard in a tile, so no task holds a whole crowded cell.
+    """
 
-def _deal_into_tiles(
-    rows: DataFrame, grids: DataFrame, identity: str, own_part: str, other_part: str
-) -> GroupedData:
-    """Put each row in one part of its own side, and copy it to every part of the other."""
-    dealt = rows.join(grids, "cell").selectExpr(
-        *rows.columns,
-        f"pmod(xxhash64({identity}, cell), n_{own_part}s) AS {own_part}",
-        f"explode(sequence(0L, n_{other_part}s - 1)) AS {other_part}",
-    )
-    return dealt.groupBy(*TILE_KEY)
+    def parts(rows: DataFrame, part: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS n_{part}s"))
+
+    def deal(rows: DataFrame, identity: str, own_part: str, other_part: str) -> GroupedData:
+        # New aliases keep the two sides apart when both come from one table.
+        dealt = rows.join(grids, "cell").selectExpr(
+            *(f"{column} AS {column}" for column in rows.columns),
+            f"pmod(xxhash64({identity}, cell), n_{own_part}s) AS {own_part}",
+            f"explode(sequence(0L, n_{other_part}s - 1)) AS {other_part}",
+        )
+        return spread_by(dealt, *TILE_KEY).groupBy(*TILE_KEY)
+
+    def meet(lane: pa.Table, shard: pa.Table) -> pa.Table:
+        if not (len(lane) and len(shard)):
+            return pa.table({})
+        return function(lane.drop_columns(TILE_KEY), shard.drop_columns(TILE_KEY))
+
+    grids = parts(left[0], "lane").join(parts(right[0], "shard"), "cell")
+    grids = broadcast_if_small(materialize(grids))
+    lanes, shards = deal(*left, "lane", "shard"), deal(*right, "shard", "lane")
+    return lanes.cogroup(shards).applyInArrow(meet, schema)
 
 
 def _challengers(width: int, k: int, probes: pa.Table, items: pa.Table) -> pa.Table:
-    floors = probes["floor_level"].to_numpy(), probes["floor_preference"].to_numpy()
-    matches = best_matches(arrange(items, width, k), probes["vector"], k, floors)
-    challengers = pa.table({"probe_id": probes["probe_id"], "found": matches})
-    return challengers.filter(pc.greater(matches.value_lengths(), 0))
+    items = items.sort_by([("preference", "descending")])
+    places = pc.index_in(pc.list_flatten(probes["barred"]), items["preference"].combine_chunks())
+    owners = pc.list_parent_indices(probes["barred"].combine_chunks()).to_numpy()
+    barred = np.array([owners[is_present(places)], places.drop_null().to_numpy()])
+
+    left, right = to_matrix(probes["vector"], width), to_matrix(items["vector"], width)
+    rows, columns, levels = best_pairs(left, right, k, probes["floor"].to_numpy(), barred)
+    scores = sum((a[rows] * b[columns] for a, b in zip(left.T, right.T)), np.zeros(len(rows)))
+    shown = items.drop_columns("vector").take(columns)
+    matches = pa.StructArray.from_arrays(
+        [levels, *(column.combine_chunks() for column in shown), scores],
+        ["level", *shown.column_names, "score"],
+    )
+    challenged, sizes = np.unique(rows, return_counts=True)
+    return pa.table(
+        {"probe_id": probes["probe_id"].take(challenged), "found": to_lists(matches, sizes)}
+    )

@@ -1,9 +1,10 @@
 """The latent semantic model ``A ≈ U S Vᵀ`` of a corpus: fitting it and embedding text with it."""
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,23 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.defaults import MAX_TERMS, RANK
+from undertone.functions.vectors import sparse_energy
+from undertone.kernels import sparse
 from undertone.kernels.arrays import is_present, to_vectors
-from undertone.kernels.sparse import find_terms, group, row_energies, sum_members
 from undertone.operators.corpus import drop_short_docs
-from undertone.operators.gram import GramOperator
-from undertone.operators.svd import EXACT_TOLERANCE, refined_svd, truncated_svd
+from undertone.operators.svd import gram_product, rough_svd, truncated_svd
+from undertone.operators.tfidf import Vectorizer
 from undertone.operators.vocabulary import build_vocabulary
+from undertone.sources.workspace import materialize
 
 TERM_SCHEMA = (
     "term_id int, term string, total_count bigint, doc_freq bigint, idf double, v array<double>"
 )
 CONCEPT_SCHEMA = "concept int, sigma double, energy_share double"
 
-# V is broadcast, so the settings must keep it below a gibibyte.
+# V is broadcast, so it must stay below a gibibyte.
 MAX_FACTOR_ENTRIES = 2**27
 # Stopping early at these residuals leaves singular values well within 3% and 1%.
 ROUGH_TOLERANCE = 0.04
 REFRESH_TOLERANCE = 0.03
+# A task returns a product over all terms, so it takes several entries per term to pay off.
+MIN_ENTRIES_PER_TERM = 4
+MAX_ENTRIES_PER_TASK = 20_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,18 +43,27 @@ class ConceptSpace:
     """The part of a model whose size its settings fix, however large the corpus is.
 
     Attributes:
-        vocabulary: the columns of ``build_vocabulary``, in ``term_id`` order.
+        vectorizer: the vocabulary with its idf.
         factors: ``Vᵀ``, one row per concept.
         sigma: the singular values, descending.
         energy_share: the share of the matrix's squared entries that each concept explains.
     """
 
-    spark: SparkSession
-    vocabulary: pa.Table
+    vectorizer: Vectorizer
     factors: np.ndarray
     sigma: np.ndarray
     energy_share: np.ndarray
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the space is used in."""
+        return self.vectorizer.spark
+
+    @property
+    def vocabulary(self) -> pa.Table:
+        """The columns of ``build_vocabulary``, in ``term_id`` order."""
+        return self.vectorizer.vocabulary
+
     @property
     def rank(self) -> int:
         """The number of concepts."""
@@ -65,10 +80,8 @@ class ConceptSpace:
 
     @cached_property
     def _occurrence_vectors(self) -> Broadcast:
-        """The terms with their idf, and what one occurrence of each adds to an embedding."""
-        terms = self.vocabulary.select(["term", "idf"]).combine_chunks()
-        vectors = np.ascontiguousarray((self.factors * terms["idf"].to_numpy()).T)
-        return self.spark.sparkContext.broadcast((terms, vectors))
+        """What one occurrence of each term adds to each concept of an embedding."""
+        return self.spark.sparkContext.broadcast(self.factors * self.vocabulary["idf"].to_numpy())
 
     def truncated(self, rank: int) -> "ConceptSpace":
         """The space of the leading ``rank`` concepts, which equals a fit at that rank."""
@@ -97,34 +110,24 @@ class ConceptSpace:
 
         return self.spark.range(len(self.vocabulary)).mapInArrow(look_up, TERM_SCHEMA)
 
-    def project(self, terms: Column | str) -> Column:
-        """``qV``, where ``q`` weighs an array of terms by TF-IDF; null if none is known."""
+    def project(self, rows: DataFrame, name: str = "vector") -> DataFrame:
+        """Add ``qV``, where ``q`` weighs a row's ``terms`` by TF-IDF; null if none is known."""
         shared = self._occurrence_vectors
 
         @F.arrow_udf("array<double>")
-        def project_terms(term_lists: pa.Array) -> pa.Array:
-            vocabulary, vectors = shared.value
-            rows = group(*find_terms(term_lists, vocabulary))
-            has_terms = np.bincount(rows.owners, minlength=len(term_lists)) > 0
-            return to_vectors(sum_members(rows, vectors)[np.argsort(rows.owners)], has_terms)
+        def project_counts(counts: pa.Array) -> pa.Array:
+            owners, term_ids, tf = sparse.entries(counts)
+            vectors = sparse.multiply(owners, term_ids, tf, len(counts), shared.value).T
+            has_terms = np.bincount(owners, minlength=len(counts)) > 0
+            return to_vectors(vectors[has_terms], has_terms)
 
-        return project_terms(terms)
+        counted = self.vectorizer.with_counts(rows)
+        return counted.withColumn(name, project_counts(F.unwrap_udt("tf"))).drop("tf")
 
-    def embed(self, terms: Column | str) -> Column:
+    def embed(self, rows: DataFrame, name: str = "embedding") -> DataFrame:
         """Like :meth:`project`, but all zero if no term is known."""
-        return F.coalesce(self.project(terms), F.expr(f"array_repeat(0D, {self.rank})"))
-
-    def energy(self, terms: Column | str) -> Column:
-        """The sum of the squared TF-IDF weights of an array of terms."""
-        shared = self._occurrence_vectors
-
-        @F.arrow_udf("double")
-        def term_energy(term_lists: pa.Array) -> pa.Array:
-            vocabulary, _ = shared.value
-            occurrences, idf = find_terms(term_lists, vocabulary), vocabulary["idf"].to_numpy()
-            return pa.array(row_energies(*occurrences, idf, len(term_lists)))
-
-        return term_energy(terms)
+        zero = F.expr(f"array_repeat(0D, {self.rank})")
+        return self.project(rows, name).withColumn(name, F.coalesce(name, zero))
 
     def times_sigma(self, vector: str) -> Column:
         """The named vector with each entry multiplied by its concept's singular value."""
@@ -156,14 +159,14 @@ class LsaModel:
 
 def embed_rows(space: ConceptSpace, rows: DataFrame) -> DataFrame:
     """Replace each row's ``terms`` by their ``embedding``. No row is shuffled."""
-    return rows.withColumn("embedding", space.embed("terms")).drop("terms")
+    return space.embed(rows).drop("terms")
 
 
 def fit_model(
     rows: DataFrame,
     rank: int = RANK,
     max_terms: int = MAX_TERMS,
-    tolerance: float = EXACT_TOLERANCE,
+    tolerance: float | None = None,
     start: ConceptSpace | None = None,
 ) -> LsaModel:
     """Fit vocabulary, idf and concepts to the rows that have two or more ``terms``.
@@ -173,28 +176,40 @@ def fit_model(
             them if they are costly to compute.
         rank: the number of concepts, unless the matrix has fewer.
         max_terms: the vocabulary limit.
-        tolerance: the relative residual at which to stop; a larger one saves passes.
-        start: concepts of a similar corpus to start from.
+        tolerance: for a rough fit in a few passes, the relative residual at which to stop.
+        start: for a rough fit, the concepts of a similar corpus to start from.
     """
-    if rank < 1 or max_terms < 1 or rank * max_terms > MAX_FACTOR_ENTRIES:
-        raise ValueError(
-            f"Cannot fit {rank} concepts over {max_terms} terms: both must be positive,"
-            f" and their product at most {MAX_FACTOR_ENTRIES}."
-        )
+    if rank < 1 or max_terms < 1:
+        raise ValueError(f"Cannot fit {rank} concepts over {max_terms} terms.")
     documents = drop_short_docs(rows)
-    vocabulary = build_vocabulary(documents, max_terms).toArrow().sort_by("term_id")
-    scales = vocabulary["total_count"].to_numpy() * vocabulary["idf"].to_numpy() ** 2
-    with GramOperator(documents, vocabulary) as gram:
-        energy = gram.energy()
-        if start is None:
-            sigma, factors = truncated_svd(gram.multiply, scales, rank, tolerance)
-        else:
-            guess = _factors_over(start, vocabulary)
-            sigma, factors = refined_svd(gram.multiply, scales, rank, guess, tolerance)
-    space = ConceptSpace(rows.sparkSession, vocabulary, factors, sigma, sigma**2 / energy)
+    vectorizer = Vectorizer.of(build_vocabulary(documents, max_terms))
+    vocabulary, n_terms = vectorizer.vocabulary, len(vectorizer.vocabulary)
+    if min(rank, n_terms) * n_terms > MAX_FACTOR_ENTRIES:
+        raise ValueError(f"Cannot fit {rank} concepts over {n_terms} terms: V would exceed 1 GiB.")
+
+    vectors = vectorizer.with_weights(documents).select("tfidf")
+    matrix = materialize(vectors.repartition(_n_tasks(vectorizer)))
+    energy = matrix.agg(F.sum(sparse_energy("tfidf"))).first()[0]
+    if not energy:
+        sigma, factors = np.empty(0), np.empty((0, n_terms))
+    elif tolerance is None:
+        sigma, factors = truncated_svd(matrix, n_terms, rank)
+    else:
+        scales = np.sqrt(vocabulary["total_count"].to_numpy()) * vocabulary["idf"].to_numpy()
+        guess = None if start is None else _factors_over(start, vocabulary)
+        sigma, factors = rough_svd(partial(gram_product, matrix), scales, rank, tolerance, guess)
+    space = ConceptSpace(vectorizer, factors, sigma, sigma**2 / (energy or 1))
     return LsaModel(space, embed_rows(space, documents))
 
 
+def _n_tasks(vectorizer: Vectorizer) -> int:
+    """Into how many partitions to cut the matrix for its many passes."""
+    n_entries = int(vectorizer.vocabulary["total_count"].to_numpy().sum())
+    worthwhile = n_entries // (MIN_ENTRIES_PER_TERM * max(len(vectorizer.vocabulary), 10_000))
+    needed = math.ceil(n_entries / MAX_ENTRIES_PER_TASK)
+    return max(min(worthwhile, vectorizer.spark.sparkContext.defaultParallelism), needed, 2)
+
+
 def _factors_over(space: ConceptSpace, vocabulary: pa.Table) -> np.ndarray:
     """A space's concepts over another vocabulary, zero for the terms that it lacks."""
     old_ids = pc.index_in(vocabulary["term"], space.vocabulary["term"].combine_chunks())

@@ -1,46 +1,23 @@
 """The top-k similarity join: for every probe vector, the items with the largest dot product.
 
-How it runs depends on measured sizes:
-
-* Items within the broadcast limit are sent to the probes.
-* Otherwise, probes that are few and within the limit are sent to the items.
-* If both sides are large, every probe first meets the *leaders*, a bounded set of the longest
-  items. That settles each probe whose matches no shorter item can beat. The others are joined
-  with their home cell, and then with the cells that could still hold something better.
-
-All three give the same, exact result.
+Items never leave the executors. Probes that measure as few are broadcast to them. Otherwise items
+are divided into cells: a probe's nearest cells show how good its matches will at least be, and
+then it meets every cell that can hold an item that good. Both plans give the same, exact result.
 """
 
-from functools import cached_property
-from typing import NamedTuple
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.defaults import SCORE_SCALE
-from undertone.functions.sampling import hash_sample
-from undertone.functions.vectors import length, numbered_entries
-from undertone.operators.cells import CellIndex, banded, list_bands, without_surplus_copies
-from undertone.operators.joins import broadcast_limit, join_by_popularity, measure
-from undertone.operators.matching import Matcher
+from undertone.functions.vectors import numbered_entries
+from undertone.operators.cells import CellIndex
+from undertone.operators.joins import broadcast_limit
+from undertone.operators.matching import PROBE_COLUMNS, Matcher
 from undertone.sources.workspace import materialize
 
 # With up to this many matches wanted, a scan costs less than sorting the items into cells.
 FEW_MATCHES = 700_000
-# Equal probes are searched once if that leaves less than this share of them.
-DISTINCT_SHARE = 0.8
-LEADERS = 32_768
-# An approximate search sets its reach by the exact answers of about this many probes.
-CALIBRATION_PROBES = 512
-
-
-class _Leaders(NamedTuple):
-    """A probe's matches among the leaders, the other items, and upper bounds on those."""
-
-    matches: Column
-    others: DataFrame
-    max_length: float
-    max_preference: int
 
 
 class NearestIndex:
@@ -61,117 +38,47 @@ class NearestIndex:
         self._items = items.selectExpr(f"bigint({preference}) AS preference", "*")
         match_type = self._items.drop("vector").selectExpr("0D AS level", "*", "0D AS score").schema
         self._matcher = Matcher(width, k, match_type.toNullable())
+        self._cells: dict[int, CellIndex] = {}
 
-    def search(self, probes: DataFrame, recall: float = 1.0) -> DataFrame:
+    def search(
+        self, probes: DataFrame, barred: str = "array()", in_cells: bool = False
+    ) -> DataFrame:
         """Replace each probe's ``vector`` by its ``matches``: item columns and ``score``.
 
-        The best match comes first; a null vector has none. If both sides are large, a
-        ``recall`` below 1 skips as many cells as a sample shows to be possible while finding that
-        share of the true matches. With a small side the exact answer is also the cheapest.
+        The best match comes first; a null vector has none.
+
+        Args:
+            probes: a ``vector`` and any other columns.
+            barred: SQL for an array with the preferences of the items that a probe passes over.
+            in_cells: never broadcast the probes, for when they are a corpus themselves.
         """
-        if self._matches_among_all is not None:
-            return probes.withColumn("matches", self._matches_among_all).drop("vector")
-
-        numbered = materialize(probes.withColumn("probe_id", F.monotonically_increasing_id()))
-        n_probes = numbered.count()
-        if self._are_few(n_probes):
-            unmatched = numbered.withColumn("matches", self._matcher.no_matches())
-            matched = self._matcher.merge(unmatched, self._matcher.scan(unmatched, self._items))
+        marks = {
+            "probe_id": F.monotonically_increasing_id(),
+            "barred": F.expr(barred).cast("array<bigint>"),
+            "floor": F.lit(-math.inf),
+        }
+        numbered = materialize(probes.withColumns(marks))
+        asking = numbered.where("vector IS NOT NULL").select(PROBE_COLUMNS)
+        sizes = asking.selectExpr("count(*)", "sum(size(barred))", "max(size(barred))").first()
+        n_probes, n_barred, most_barred = (size or 0 for size in sizes)
+
+        matcher = self._matcher
+        n_bytes = 8 * (n_probes * (matcher.width + len(PROBE_COLUMNS)) + n_barred)
+        is_few = n_probes * matcher.k <= FEW_MATCHES and not in_cells
+        if not n_probes or is_few and n_bytes <= broadcast_limit(probes.sparkSession):
+            challengers = matcher.scan(asking, self._items)
         else:
-            matched = self._search_in_stages(numbered, (1 - recall) * n_probes)
+            challengers = self._search_cells(asking, matcher.k + most_barred)
+        matched = matcher.merge(numbered, challengers)
         return matched.select(*probes.drop("vector").columns, "matches")
 
-    def _are_few(self, n_probes: int) -> bool:
-        size = 8 * (self._matcher.width + 3) * n_probes
-        limit = broadcast_limit(self._items.sparkSession)
-        return n_probes * self._matcher.k <= FEW_MATCHES and size <= limit
-
-    @cached_property
-    def _matches_among_all(self) -> Column | None:
-        """Matches by broadcast, if the items are small enough."""
-        size = measure(self._items.drop("vector"))
-        limit = broadcast_limit(self._items.sparkSession)
-        fits = size.bytes + 8 * self._matcher.width * size.rows <= limit
-        return self._matcher.among(self._items) if fits else None
-
-    @cached_property
-    def _leaders(self) -> _Leaders:
-        items, k = banded(self._items), self._matcher.k
-        # The most preferred items lead too: they settle probes that score everything alike.
-        favourites = items.select("preference").orderBy(F.desc("preference")).take(k)
-        least_favourite = favourites[-1].preference if favourites else 0
-
-        room, is_leader, max_length = LEADERS, F.lit(True), float("-inf")
-        for band in list_bands(items):
-            room -= min(band.size, k * band.n_distinct)
-            if room < 0:
-                is_leader = F.expr(f"preference >= {least_favourite} OR band > {band.number}")
-                max_length = band.longest
-                break
-        leading = without_surplus_copies(items.where(is_leader).drop("band", "length"), k)
-        others = items.where(~is_leader)
-        return _Leaders(self._matcher.among(leading), others, max_length, least_favourite)
-
-    def _with_needed(self, probes: DataFrame) -> DataFrame:
-        """Add ``needed``: how far a further item must extend in the probe's direction to match."""
-        floor_level, floor_preference = self._matcher.floors()
-        margin = F.when(floor_preference >= self._leaders.max_preference, 0.5).otherwise(-0.5)
-        score = (floor_level + margin) / SCORE_SCALE
-        needed = score / F.greatest(length("vector"), F.lit(1e-150))
-        return probes.withColumn("needed", F.when(F.isnotnull("vector"), needed))
-
-    def _search_in_stages(self, probes: DataFrame, allowed_misses: float) -> DataFrame:
-        """The leaders first, then the other items. Misses are counted in whole probes' worth."""
-        leaders = self._leaders
-        probes = materialize(self._with_needed(probes.withColumn("matches", leaders.matches)))
-        is_open = F.coalesce(F.col("needed") < leaders.max_length, F.lit(False))
-        settled, pending = probes.where(~is_open), probes.where(is_open)
-        n_open, n_distinct, least_needed = pending.selectExpr(
-            "count(*)", "approx_count_distinct(xxhash64(vector))", "min(needed)"
-        ).first()
-        if n_open <= allowed_misses:
-            return probes
-
-        items = leaders.others.where(F.col("length") * (1 + 1e-12) >= least_needed)
-        # An approximate search keeps the copies, because each of them counts towards its recall.
-        if allowed_misses or n_distinct > DISTINCT_SHARE * n_open:
-            return settled.unionByName(self._improve(pending, n_open, items, allowed_misses))
-        shared = [F.any_value(name).alias(name) for name in ("probe_id", "matches", "needed")]
-        distinct = materialize(pending.groupBy("vector").agg(F.expr("count(*) AS copies"), *shared))
-        answers = self._improve(distinct, distinct.count(), items, 0).drop("probe_id", "needed")
-        answered = join_by_popularity(pending.drop("matches"), answers, "vector", "copies")
-        return settled.unionByName(answered)
-
-    def _improve(
-        self, probes: DataFrame, n_probes: int, items: DataFrame, allowed_misses: float
-    ) -> DataFrame:
-        """Let further items challenge the probes' matches: by a scan, or cell by cell."""
-        matcher = self._matcher
-        if self._are_few(n_probes):
-            return matcher.merge(probes, matcher.scan(probes, items.drop("band", "length")))
-        cells = CellIndex(items, matcher.width, matcher.k)
-        at_home = matcher.join_cells(cells.visits(probes), cells.items)
-        probes = materialize(self._with_needed(matcher.merge(probes, at_home)))
-        reach = self._calibrate(cells, probes, n_probes, allowed_misses) if allowed_misses else 1.0
-        return matcher.merge(probes, matcher.join_cells(cells.visits(probes, reach), cells.items))
-
-    def _calibrate(
-        self, cells: CellIndex, probes: DataFrame, n_probes: int, allowed_misses: float
-    ) -> float:
-        """The reach at which a sample of the probes misses no more than its share."""
+    def _search_cells(self, probes: DataFrame, n_copies: int) -> DataFrame:
         matcher = self._matcher
-        share = min(CALIBRATION_PROBES / n_probes, 1.0)
-        sample = (
-            probes.where(hash_sample("probe_id", share, "calibration"))
-            .selectExpr("*", "matches.preference AS found")
-            .withColumn("matches", self._leaders.matches)
-        )
-        exact = matcher.merge(sample, matcher.scan(sample, cells.items.drop("cell")))
-        missing = exact.selectExpr(
-            "vector", "needed", "explode(array_except(matches.preference, found)) AS preference"
-        )
-        wanted = cells.items.select("preference", "cell").join(F.broadcast(missing), "preference")
-        return cells.least_reach(wanted.toArrow(), allowed_misses * share * matcher.k)
+        if n_copies not in self._cells:
+            self._cells[n_copies] = CellIndex(self._items, matcher.width, n_copies)
+        cells = self._cells[n_copies]
+        nearby = matcher.merge(probes, matcher.join_cells(cells.first_visits(probes), cells.items))
+        return matcher.join_cells(cells.needed_visits(nearby, matcher.k), cells.items)
 
 
 def ranked_matches(matched: DataFrame, *columns: str) -> DataFrame:

@@ -32,16 +32,19 @@ def term_index(space: ConceptSpace, n: int) -> NearestIndex:
     return NearestIndex(term_directions(space), space.rank, n, "-term_id")
 
 
-def top_docs_for_query(
-    model: LsaModel, requests: DataFrame, n: int = TOP_N, recall: float = 1.0
-) -> DataFrame:
+def top_docs_for_query(model: LsaModel, requests: DataFrame, n: int = TOP_N) -> DataFrame:
     """For each array of ``terms``, the documents with the largest ``(US)[d] · qV``.
 
-    A request without a vocabulary term gives no rows. A ``recall`` below 1 trades that share of
-    the answers for speed.
+    A request without a vocabulary term gives no rows.
     """
-    probes = requests.withColumn("vector", model.space.project("terms")).drop("terms")
-    matched = document_index(model, n).search(probes, recall)
+    matched = document_index(model, n).search(model.space.project(requests).drop("terms"))
+    return ranked_matches(matched, "doc_id", "label", "score")
+
+
+def top_docs_in_bulk(model: LsaModel, rows: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Like :func:`top_docs_for_query` for a whole corpus of rows, without scoring every pair."""
+    probes = model.space.project(rows).drop("terms")
+    matched = document_index(model, n).search(probes, in_cells=True)
     return ranked_matches(matched, "doc_id", "label", "score")
 
 
@@ -68,35 +71,28 @@ def top_terms_for_term(space: ConceptSpace, requests: DataFrame, n: int = TOP_N)
 
 def expand_queries(space: ConceptSpace, requests: DataFrame, n: int = TOP_N) -> DataFrame:
     """For each array of ``terms``, the other terms whose row of ``VS`` is closest to ``qVS``."""
-    most_own = requests.selectExpr("coalesce(max(size(array_distinct(terms))), 0)").first()[0]
     probes = (
-        requests.withColumn("vector", space.project("terms"))
+        space.project(requests)
         .withColumn("vector", space.times_sigma("vector"))
         .withColumn("vector", unit("vector"))
+        .transform(space.vectorizer.with_counts)
+        .withColumn("own_ids", F.unwrap_udt("tf").indices)
+        .drop("terms", "tf")
     )
-    # Asking for as many more as a request has terms leaves n once its own are taken out.
-    matched = term_index(space, n + most_own).search(probes)
-    others = _first_matches(matched, "NOT array_contains(terms, match.term)", n)
-    return ranked_matches(others.drop("terms"), "term", "score")
+    matched = term_index(space, n).search(probes, barred="transform(own_ids, id -> -id)")
+    return ranked_matches(matched.drop("own_ids"), "term", "score")
 
 
-def nearest_others(
-    items: DataFrame, width: int, n: int, preference: str, recall: float = 1.0
-) -> DataFrame:
+def nearest_others(items: DataFrame, width: int, n: int, preference: str) -> DataFrame:
     """Replace each item's ``vector`` by its ``matches`` among the other items."""
-    matched = NearestIndex(items, width, n + 1, preference).search(items, recall)
-    return _first_matches(matched, f"match.preference != {preference}", n)
-
-
-def _first_matches(matched: DataFrame, condition: str, n: int) -> DataFrame:
-    kept = F.expr(f"slice(filter(matches, match -> {condition}), 1, {n})")
-    return matched.withColumn("matches", kept)
+    index = NearestIndex(items, width, n, preference)
+    return index.search(items, barred=f"array({preference})", in_cells=True)
 
 
-def similar_documents(model: LsaModel, n: int = TOP_N, recall: float = 1.0) -> DataFrame:
+def similar_documents(model: LsaModel, n: int = TOP_N) -> DataFrame:
     """For every document, the other documents closest to it in cosine."""
     items = model.documents.select("doc_id", unit("embedding").alias("vector"))
-    matched = nearest_others(items, model.space.rank, n, "doc_id", recall)
+    matched = nearest_others(items, model.space.rank, n, "doc_id")
     return ranked_matches(matched, "doc_id AS similar_doc_id", "score")
 
 

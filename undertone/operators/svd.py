@@ -1,137 +1,141 @@
-"""The truncated SVD, by block Lanczos iteration on distributed products.
+"""The truncated SVD of a table of sparse ``tfidf`` rows: exact by MLlib, or rough in a few passes.
 
-Each product is a pass over the corpus, so passes are what counts. MLlib's ``computeSVD`` moves
-one vector per pass and needs about a hundred for 18 concepts; a block of vectors needs under
-twenty. It can also stop early or start from an earlier model. Between passes only
-vocabulary-sized vectors are handled. See Golub and Underwood, "The block Lanczos method for
-computing eigenvalues" (1977), and Wu and Simon, "Thick-restart Lanczos method" (2000).
+Both return the leading singular values, and the right singular vectors as rows with fixed signs.
+There are fewer than ``rank`` if the matrix's rank is lower.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from undertone.defaults import SCORE_SCALE
-from undertone.kernels.threads import one_blas_thread
+from undertone.kernels import sparse
+from undertone.kernels.arrays import gathered, to_matrix, to_vectors
 
-GramProduct = Callable[[np.ndarray], np.ndarray]
+Factors = tuple[np.ndarray, np.ndarray]
 
-# A concept has converged when |AᵀAv - σ²v| is at most this share of σ².
-EXACT_TOLERANCE = 1e-12
-# σ² below this share of the largest is rounding noise, not a concept.
-RANK_TOLERANCE = 1e-13
-# Wider blocks need fewer passes, but more work and traffic in total. Half the rank is a fair trade.
-MIN_BLOCK, MAX_BLOCK = 8, 32
+# A singular value below this share of the largest is rounding noise, not a concept.
+RANK_TOLERANCE = 3e-7
+# Residuals |AᵀAv - σ²v| as a share of σ²: of an exact concept, and of one that is merely watched.
+EXACT_RESIDUAL, WATCHED_RESIDUAL = 1e-11, 0.1
 MAX_PASSES = 500
-# The basis is compressed when it outgrows this many vectors, or five per concept if more.
-MIN_BASIS = 280
+# Up to this many terms, MLlib factors AᵀA whole after a single pass.
+FEW_TERMS = 256
+# A task reports a partial product once per this many bytes of rows.
+STRETCH_BYTES = 32 * 2**20
+TERMS_PER_GROUP = 4096
 
 
-def truncated_svd(
-    multiply: GramProduct, scales: np.ndarray, rank: int, tolerance: float = EXACT_TOLERANCE
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading singular values, and the right singular vectors as rows, signs fixed.
+def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
+    """The exact factors of a matrix that is not all zero, by ``RowMatrix.computeSVD``.
 
-    There are fewer than ``rank`` if the matrix's rank is lower. ``scales`` estimates how much
-    each column weighs, which only speeds up convergence.
+    Its solver follows one vector at a time, so where singular values repeat it may overlook copies
+    or give up. On signs of that, :func:`rough_svd` completes its result at full precision.
     """
-    block = min(rank, max(rank // 2, MIN_BLOCK), MAX_BLOCK)
-    values, vectors = _lanczos(multiply, _random_rows(block, scales), rank, tolerance)
-    if block < rank and _largest_cluster(values, rank, tolerance) >= block:
-        # A block finds no more copies of a singular value than it has vectors, so some may hide.
-        values, vectors = _lanczos(multiply, _random_rows(rank, scales), rank, tolerance)
-    return np.sqrt(values), _fix_signs(vectors)
-
-
-def refined_svd(
-    multiply: GramProduct, scales: np.ndarray, rank: int, guess: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`truncated_svd`, but starting from the rows of ``guess``.
-
-    As many random vectors join the guesses, and half as many concepts again have to converge.
-    That finds concepts that are new, which good guesses alone would never notice.
+    try:
+        sigma, factors = _compute_svd(matrix, n_terms if n_terms <= max(FEW_TERMS, rank) else rank)
+        if n_terms <= FEW_TERMS or not _may_repeat(sigma, factors):
+            return sigma[:rank], _fix_signs(factors[:rank])
+    except Py4JJavaError as error:
+        if "ARPACK" not in str(error):
+            raise
+        factors = np.empty((0, n_terms))
+    return rough_svd(partial(gram_product, matrix), np.ones(n_terms), rank, EXACT_RESIDUAL, factors)
+
+
+def _may_repeat(sigma: np.ndarray, factors: np.ndarray) -> bool:
+    """Whether two values are equal, or a concept is confined to a few terms, as twins' are."""
+    is_confined = np.median(np.abs(factors), axis=1) < 1e-12
+    return is_confined.any() or np.isclose(sigma[1:], sigma[:-1], rtol=1e-9, atol=0).any()
+
+
+def _compute_svd(matrix: DataFrame, rank: int) -> Factors:
+    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(matrix.select("tfidf")))
+    # Caching the table would leave its rows to be decoded again in each of a hundred passes.
+    level = matrix.sparkSession._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
+    cached = rows._java_matrix_wrapper._java_model.rows().persist(level)
+    try:
+        result = rows.computeSVD(rank, rCond=RANK_TOLERANCE)
+        return result.s.toArray(), result.V.toArray().T.copy()
+    finally:
+        cached.unpersist(False)
+
+
+def rough_svd(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    scales: np.ndarray,
+    rank: int,
+    tolerance: float,
+    guess: np.ndarray | None = None,
+) -> Factors:
+    """Factors with residuals within ``tolerance``, by shifted subspace iteration.
+
+    See Feng et al., "Faster randomized SVD with dynamic shifts" (2024).
+
+    Args:
+        multiply: the distributed :func:`gram_product`; each call is a pass over the corpus.
+        scales: about how much each column weighs, which only saves passes.
+        rank: the number of concepts.
+        tolerance: the relative residual at which to stop.
+        guess: rows to start from. Further concepts are then watched until they settle too, which
+            finds new ones that good guesses alone would never notice.
     """
-    watched = rank + max(rank // 2, 4)
-    start = np.vstack([guess[:rank], _random_rows(max(rank, MIN_BLOCK), scales)])
-    values, vectors = _lanczos(multiply, start, watched, tolerance)
-    return np.sqrt(values[:rank]), _fix_signs(vectors[:rank])
-
-
-@one_blas_thread()
-def _lanczos(
-    multiply: GramProduct, start: np.ndarray, rank: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading non-zero eigenvalues of ``AᵀA`` and their eigenvectors."""
-    capacity = max(MIN_BASIS, 5 * rank)
-    basis = np.empty((capacity, start.shape[1]))
-    projected = np.zeros((capacity, capacity))
-    size = coupled_from = 0
-    block = _orthonormal(start, basis[:0])
-    if not len(block):
-        return np.empty(0), block
+    width = min(rank + max(rank // 2, 32), len(scales))
+    basis = np.random.default_rng(0).standard_normal((width, len(scales))) * scales
+    allowed = np.where(np.arange(width) < rank, tolerance, np.inf)
+    if guess is not None:
+        basis[: len(guess[:rank])] = guess[: min(rank, width)]
+        allowed[rank : (rank + width) // 2] = WATCHED_RESIDUAL
 
     for _ in range(MAX_PASSES):
-        newest = slice(size, size + len(block))
-        size = newest.stop
-        basis[newest] = block
-        remainder = multiply(block)
-        # A block's image overlaps only itself and the block before, or all that a restart kept.
-        coupled, coupled_from = slice(coupled_from, size), newest.start
-        projected[newest, coupled] = remainder @ basis[coupled].T
-        remainder -= projected[newest, coupled] @ basis[coupled]
-
-        values, mixtures = np.linalg.eigh(projected[:size, :size])
-        values, mixtures = values[::-1], np.ascontiguousarray(mixtures.T[::-1])
-        noise = RANK_TOLERANCE * values[0]
-        errors = _combined_lengths(mixtures[:rank, newest], remainder)
-        converged = size >= rank and np.all(errors <= tolerance * values[:rank] + noise / 100)
-        block = remainder[:0] if converged else _orthonormal(remainder, basis[:size])
-        if not len(block):
-            found = np.count_nonzero(values[:rank] > noise)
-            return values[:found], mixtures[:found] @ basis[:size]
-
-        if size + len(block) > capacity:
-            kept = 2 * rank
-            basis[:kept] = mixtures[:kept] @ basis[:size]
-            projected = np.diag(np.pad(values[:kept], (0, capacity - kept)))
-            size, coupled_from = kept, 0
+        basis = np.linalg.qr(basis.T).Q.T
+        image = multiply(basis)
+        squares, mixtures = np.linalg.eigh(basis @ image.T)
+        squares, mixtures = squares[::-1], mixtures.T[::-1].copy()
+        basis, image = mixtures @ basis, mixtures @ image
+        noise = RANK_TOLERANCE**2 * squares[0]
+        residuals = np.linalg.norm(image - squares[:, None] * basis, axis=1)
+        if np.all(residuals <= allowed * np.maximum(squares, noise) + noise):
+            found = np.count_nonzero(squares[:rank] > noise)
+            return np.sqrt(squares[:found]), _fix_signs(basis[:found])
+        basis = image - squares[-1] / 2 * basis
     raise ArithmeticError(f"The SVD did not converge in {MAX_PASSES} passes.")
 
 
-def _orthonormal(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal rows that span what ``rows`` adds to ``basis``, apart from rounding noise.
-
-    ``rows`` must be orthogonal to the basis but for such noise. Scaling weak directions up
-    magnifies the noise, so the basis is projected out again until nothing needs scaling.
-    """
-    weights, mixtures = np.linalg.eigh(rows @ rows.T)
-    if not weights.any():
-        return rows[:0]
-    rows = (mixtures / np.sqrt(np.maximum(weights, 1e-14 * weights[-1]))).T @ rows
-    while True:
-        rows -= (rows @ basis.T) @ basis
-        weights, mixtures = np.linalg.eigh(rows @ rows.T)
-        real = weights > 1e-14
-        rows = (mixtures[:, real] / np.sqrt(weights[real])).T @ rows
-        if np.all(weights[real] > 0.5):
-            return rows
-
-
-def _combined_lengths(mixtures: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The row lengths of ``mixtures @ rows``, without building that large product."""
-    return np.sqrt(np.abs((mixtures @ (rows @ rows.T) * mixtures).sum(axis=1)))
-
-
-def _random_rows(count: int, scales: np.ndarray) -> np.ndarray:
-    rows = np.random.default_rng(0).standard_normal((count, len(scales))) * scales
-    return rows / (np.linalg.norm(scales) or 1)
-
-
-def _largest_cluster(values: np.ndarray, rank: int, tolerance: float) -> int:
-    """The most values that the tolerance cannot tell apart, but can tell from the last wanted."""
-    wanted = np.pad(values, (0, rank - len(values)))
-    alike = np.isclose(wanted[:, None], wanted, rtol=max(tolerance, 1e-9), atol=0)
-    return max((row.sum() for row in alike if not row[-1]), default=0)
+def gram_product(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
+    """``AᵀA x`` for each row ``x`` of ``directions``. Tasks' shares are added up by a shuffle."""
+    width, schema = len(directions), "term_id bigint, total array<double>"
+    shared = matrix.sparkSession.sparkContext.broadcast(np.ascontiguousarray(directions))
+
+    def by_term(term_ids: np.ndarray, rows: np.ndarray, weights, vectors: np.ndarray) -> pa.Table:
+        terms, positions = np.unique(term_ids, return_inverse=True)
+        totals = sparse.multiply(positions, rows, weights, len(terms), vectors)
+        return pa.table({"term_id": terms, "total": to_vectors(totals.T)})
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in gathered(batches, STRETCH_BYTES):
+            rows, term_ids, weights = sparse.entries(stretch["row"].combine_chunks())
+            images = sparse.multiply(rows, term_ids, weights, len(stretch), shared.value)
+            yield from by_term(term_ids, rows, weights, images).to_batches(TERMS_PER_GROUP)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        vectors = to_matrix(parts["total"], width).T.copy()
+        return by_term(parts["term_id"].to_numpy(), np.arange(len(parts)), 1, vectors)
+
+    parts = matrix.select(F.unwrap_udt("tfidf").alias("row")).mapInArrow(shares, schema)
+    groups = parts.withColumn("group", F.expr(f"term_id DIV {TERMS_PER_GROUP}")).groupBy("group")
+    sums = groups.applyInArrow(add_up, schema).toArrow()
+    shared.destroy()
+    product = np.zeros(directions.shape[::-1])
+    product[sums["term_id"].to_numpy()] = to_matrix(sums["total"], width)
+    return product.T
 
 
 def _fix_signs(vectors: np.ndarray) -> np.ndarray:

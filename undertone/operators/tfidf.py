@@ -1,11 +1,12 @@
-"""The TF-IDF matrix as a table of its entries."""
+"""The TF-IDF matrix, as a table of its entries or of sparse rows for MLlib."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from undertone.defaults import MAX_TERMS
 from undertone.functions.text import term_frequencies
@@ -13,6 +14,41 @@ from undertone.operators.corpus import drop_short_docs
 from undertone.operators.vocabulary import build_vocabulary
 
 
+@dataclass(frozen=True, eq=False)
+class Vectorizer:
+    """Turns ``terms`` into sparse vectors, in the JVM and without a shuffle.
+
+    ``vocabulary`` has the columns of ``build_vocabulary``, in ``term_id`` order.
+    """
+
+    spark: SparkSession
+    vocabulary: pa.Table
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> "Vectorizer":
+        """Collect a vocabulary, whose size its limit bounds."""
+        return cls(vocabulary.sparkSession, vocabulary.toArrow().sort_by("term_id"))
+
+    def with_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``tf``, the count of each vocabulary term."""
+        return self._counter.transform(rows)
+
+    def with_weights(self, rows: DataFrame) -> DataFrame:
+        """Add ``tfidf``, each count times its term's idf."""
+        idf = self.vocabulary["idf"].to_numpy()
+        weigh = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="tfidf")
+        return weigh.transform(self.with_counts(rows)).drop("tf")
+
+    @cached_property
+    def _counter(self) -> CountVectorizerModel:
+        # from_vocabulary would make one call to the JVM per term; a table crosses over at once.
+        spark = self.spark._jvm.org.apache.spark
+        table = self.spark.createDataFrame(self.vocabulary.select(["term"]))._jdf
+        terms = getattr(table, "as")(spark.sql.Encoders.STRING()).collect()
+        counter = CountVectorizerModel(spark.ml.feature.CountVectorizerModel(terms))
+        return counter.setInputCol("terms").setOutputCol("tf")
+
+
 @dataclass(frozen=True)
 class DocumentTermMatrix:
     """A TF-IDF matrix with the tables that name its rows and columns.
@@ -27,23 +63,6 @@ class DocumentTermMatrix:
     vocabulary: DataFrame
     entries: DataFrame
 
-    def as_vectors(self, key: str = "doc_id") -> DataFrame:
-        """Every document with its row as ``tfidf``, a sparse vector for MLlib's estimators."""
-        rows = self.entries.groupBy(key).agg(
-            F.expr("sort_array(collect_list(struct(term_id, weight))) AS row")
-        )
-        # SQL has no constructor for vectors, but it can read their stored form from JSON.
-        stored = F.expr(
-            f"""
-            to_json(named_struct('vector', struct(
-                0 AS type, {self.vocabulary.count()} AS size,
-                coalesce(row.term_id, array()) AS indices,
-                coalesce(row.weight, array()) AS values)))
-            """
-        )
-        vector = F.from_json(stored, StructType().add("vector", VectorUDT())).vector
-        return self.documents.join(rows, key, "left").withColumn("tfidf", vector).drop("row")
-
 
 def term_counts(rows: DataFrame) -> DataFrame:
     """Replace ``terms`` by one row per distinct ``term`` in it, with its count ``tf``."""
@@ -60,6 +79,11 @@ def tfidf_weights(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return known.selectExpr(*others, "term_id", "term", "tf", "tf * idf AS weight")
 
 
+def tfidf_vectors(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace ``terms`` by ``tfidf``, a sparse vector for MLlib's estimators."""
+    return Vectorizer.of(vocabulary).with_weights(rows).drop("terms")
+
+
 def document_term_matrix(rows: DataFrame, max_terms: int = MAX_TERMS) -> DocumentTermMatrix:
     """The matrix of the rows that have two or more ``terms``."""
     documents = drop_short_docs(rows)

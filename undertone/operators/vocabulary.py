@@ -56,6 +56,8 @@ def select_vocabulary(statistics: DataFrame, max_terms: int = MAX_TERMS) -> Data
     partitions = int(statistics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if partitions * max_terms > MAX_MERGED_TERMS:
         statistics = _frequent_enough(materialize(statistics), max_terms)
+        # A top-n reserves room for n rows, however few there are.
+        max_terms = min(max_terms, statistics.count())
     order = F.expr("term IS NOT NULL"), F.desc("total_count"), "term"
     in_order = "OVER (ORDER BY term IS NOT NULL, total_count DESC, term)"
     numbered = (

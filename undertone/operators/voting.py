@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from undertone.defaults import CLASSES, NEIGHBORS, THRESHOLD, Classes
 from undertone.functions.scores import exceeds, share
 from undertone.functions.vectors import dot, unit
+from undertone.operators.joins import broadcast_if_small
 from undertone.operators.model import LsaModel
 from undertone.operators.nearest import NearestIndex, ranked_matches
 from undertone.operators.search import document_index
 from undertone.operators.tfidf import tfidf_weights
-
-MAX_TOPICS = 10_000
+from undertone.sources.workspace import materialize
 
 
 def total_vote() -> Column:
@@ -62,7 +62,7 @@ class VoteClassifier:
 
     def neighbors(self, rows: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``matches``: the voters' ``doc_id``, ``label`` and ``score``."""
-        probes = rows.withColumn("vector", self._space.project("terms")).drop("terms")
+        probes = self._space.project(rows).drop("terms")
         if self._cosine:
             probes = probes.withColumn("vector", unit("vector"))
         return self._index.search(probes)
@@ -79,12 +79,8 @@ class VoteClassifier:
 
 def scores_by_topic(model: LsaModel, rows: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:
     """Replace ``terms`` by one row per training label, as ``topic``, with its ``topic_score``."""
-    labels = model.documents.select("label").distinct().take(MAX_TOPICS + 1)
-    if len(labels) > MAX_TOPICS:
-        raise ValueError(f"A vote is between at most {MAX_TOPICS} classes.")
-    topics = F.lit([row.label for row in labels]).cast("array<string>")
-    matched = VoteClassifier(model, neighbors).neighbors(rows)
-    ballots = matched.withColumn("topic", F.explode(topics))
+    topics = materialize(model.documents.selectExpr("label AS topic").distinct())
+    ballots = VoteClassifier(model, neighbors).neighbors(rows).join(broadcast_if_small(topics))
     return ballots.withColumn("topic_score", topic_score(F.col("topic"))).drop("matches")
 
 
@@ -102,8 +98,7 @@ def term_contributions(
         F.col("embedding").alias("vector"),
         F.when(F.col("label") == classes.positive, F.col("embedding")).alias("pull"),
     )
-    probes = rows.withColumn("vector", space.project("terms"))
-    matched = NearestIndex(items, space.rank, neighbors, "doc_id").search(probes)
+    matched = NearestIndex(items, space.rank, neighbors, "doc_id").search(space.project(rows))
     pull = f"""
         aggregate(array_compact(matches.pull), array_repeat(0D, {space.rank}),
                   (total, pull) -> zip_with(total, pull, (x, y) -> x + y)) AS pull

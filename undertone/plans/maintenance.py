@@ -117,6 +117,6 @@ class StoredIndex:
 
     def _upsert(self, versions: DataFrame) -> None:
         # A text that is too short keeps a row without embedding, which shuts out older updates.
-        embedding = F.when(is_document(), self._space.embed("terms"))
-        rows = with_terms(versions).withColumn("embedding", embedding).drop("terms")
-        self._store.append({"documents": rows})
+        embedded = self._space.embed(with_terms(versions))
+        rows = embedded.withColumn("embedding", F.when(is_document(), F.col("embedding")))
+        self._store.append({"documents": rows.drop("terms")})

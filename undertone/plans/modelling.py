@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame
 from undertone.defaults import MAX_TERMS, RANK
 from undertone.operators.corpus import apply_updates, drop_short_docs, with_terms
 from undertone.operators.model import REFRESH_TOLERANCE, LsaModel, embed_rows, fit_model
-from undertone.operators.svd import EXACT_TOLERANCE
 from undertone.operators.tfidf import DocumentTermMatrix, tfidf_weights
 from undertone.operators.vocabulary import build_vocabulary
 from undertone.operators.voting import VoteClassifier
-from undertone.sources.models import load_model, save_model
+from undertone.sources.models import load_model, save_model, served_version
 from undertone.sources.tables import replace_table
 from undertone.sources.workspace import materialize
 
@@ -30,11 +29,11 @@ def train_model(
     model_path: str,
     rank: int = RANK,
     max_terms: int = MAX_TERMS,
-    tolerance: float = EXACT_TOLERANCE,
+    tolerance: float | None = None,
 ) -> LsaModel:
     """Fit a model to cleaned lines of ``doc_id``, ``label`` and ``text``, and save it."""
     model = fit_model(with_terms(lines), rank, max_terms, tolerance)
-    save_model(model, model_path)
+    save_model(model, model_path, rank, max_terms)
     return model
 
 
@@ -42,17 +41,19 @@ def refresh_model(
     lines: DataFrame,
     updates: DataFrame,
     model_path: str,
-    rank: int = RANK,
-    max_terms: int = MAX_TERMS,
+    rank: int | None = None,
+    max_terms: int | None = None,
 ) -> LsaModel:
-    """Save a new version for the updated corpus, starting from the saved concepts.
+    """Save a new version for the updated corpus, by default with the saved version's settings.
 
-    It takes about a third of the passes of a new fit, for singular values within 1%.
+    Starting from the saved concepts, it takes a few passes for singular values within 1%.
     """
-    saved = load_model(lines.sparkSession, model_path)
+    version = served_version(lines.sparkSession, model_path)
+    saved, settings = load_model(lines.sparkSession, version.path), version.facts()
+    rank, max_terms = rank or settings["rank"], max_terms or settings["max_terms"]
     corpus = with_terms(materialize(apply_updates(lines, updates)))
     model = fit_model(corpus, rank, max_terms, REFRESH_TOLERANCE, start=saved.space)
-    save_model(model, model_path)
+    save_model(model, model_path, rank, max_terms)
     return model
 
 

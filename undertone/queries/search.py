@@ -5,9 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.operators import search
 from undertone.queries.inputs import fitted_model, held_out_lines, requests_of_kind
 
-# The recall that approximate searches aim for, leaving room for sampling error above 90%.
-TARGET_RECALL = 0.96
-
 
 def top_docs_for_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant training documents for each requested term, even ones that lack it."""
@@ -44,22 +41,26 @@ def term_thesaurus(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.term_thesaurus(fitted_model(spark, data_dir).space)
 
 
-def _held_out_neighbors(spark: SparkSession, data_dir: str, recall: float) -> DataFrame:
-    lines = held_out_lines(spark, data_dir).drop("label")
-    neighbors = search.top_docs_for_query(fitted_model(spark, data_dir), lines, recall=recall)
-    return neighbors.withColumnRenamed("label", "neighbor_label")
-
-
 def labeled_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out line's ten best training documents with their labels: the vote's evidence."""
-    return _held_out_neighbors(spark, data_dir, recall=1.0)
+    lines = held_out_lines(spark, data_dir).drop("label")
+    neighbors = search.top_docs_for_query(fitted_model(spark, data_dir), lines)
+    return neighbors.withColumnRenamed("label", "neighbor_label")
 
 
 def approx_labeled_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of each held-out line's ten best training documents, for less work."""
-    return _held_out_neighbors(spark, data_dir, TARGET_RECALL)
+    """Each held-out line's ten best training documents, when scoring every pair costs too much.
+
+    Only cells that cannot hold a match are skipped, so none is missed at any size.
+    """
+    lines = held_out_lines(spark, data_dir).drop("label")
+    neighbors = search.top_docs_in_bulk(fitted_model(spark, data_dir), lines)
+    return neighbors.withColumnRenamed("label", "neighbor_label")
 
 
 def approx_similar_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """'More like this' for the whole corpus: about the ten closest others of every document."""
-    return search.similar_documents(fitted_model(spark, data_dir), recall=TARGET_RECALL)
+    """'More like this' for the whole corpus: the ten closest others of every document.
+
+    Only cells that cannot hold a match are skipped, so none is missed at any size.
+    """
+    return search.similar_documents(fitted_model(spark, data_dir))

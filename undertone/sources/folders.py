@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -27,10 +29,24 @@ class Folder:
         file_system, marker = (self / COMPLETE_MARKER).resolve()
         return file_system.exists(marker)
 
-    def mark_complete(self) -> None:
-        """Tell readers that everything here is written."""
+    def mark_complete(self, facts: dict | None = None) -> None:
+        """Tell readers that everything here is written, and any ``facts`` about how."""
+        file_system, marker = (self / COMPLETE_MARKER).resolve()
+        _, draft = (self / f"{COMPLETE_MARKER}.draft").resolve()
+        stream = file_system.create(draft)
+        stream.writeBytes(json.dumps(facts or {}))
+        stream.close()
+        if not file_system.rename(draft, marker):
+            raise OSError(f"Cannot mark {self.path} as complete.")
+
+    def facts(self) -> dict:
+        """What a complete folder was marked with."""
         file_system, marker = (self / COMPLETE_MARKER).resolve()
-        file_system.create(marker).close()
+        stream = file_system.open(marker)
+        try:
+            return json.loads(stream.readAllBytes() or "{}")
+        finally:
+            stream.close()
 
     def require_replaceable(self, *partition_columns: str) -> None:
         """Fail unless the folder is new or holds nothing but an earlier Spark output.

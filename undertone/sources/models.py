@@ -2,23 +2,27 @@
 
 ``terms`` holds the vocabulary with idf and ``V``, ``concepts`` the singular values, and
 ``documents`` the labelled rows of ``US``. Saving adds a version and touches no earlier one, so
-readers keep a whole model until the new one is complete.
+readers keep a whole model until the new one is complete. Its marker records the fit's settings.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from undertone.defaults import MAX_TERMS
 from undertone.kernels.arrays import to_matrix
 from undertone.operators.model import CONCEPT_SCHEMA, TERM_SCHEMA, ConceptSpace, LsaModel
 from undertone.operators.partitioning import run_concurrently
+from undertone.operators.tfidf import Vectorizer
 from undertone.sources.folders import Folder
 
 DOCUMENT_SCHEMA = "doc_id bigint, label string, embedding array<double>"
 VERSION_PREFIX = "version="
 
 
-def save_model(model: LsaModel, path: str) -> None:
-    """Write the model as the next version under ``path``."""
+def save_model(
+    model: LsaModel, path: str, rank: int | None = None, max_terms: int = MAX_TERMS
+) -> None:
+    """Write the model as the next version under ``path``, with the settings asked of its fit."""
     root = Folder(model.space.spark, path)
     folder = root / f"{VERSION_PREFIX}{max(_versions(root), default=0) + 1}"
     tables = {
@@ -31,19 +35,22 @@ def save_model(model: LsaModel, path: str) -> None:
         tables[name].write.parquet((folder / name).path)
 
     run_concurrently(root.spark, write, tables)
-    folder.mark_complete()
+    folder.mark_complete({"rank": rank or model.space.rank, "max_terms": max_terms})
 
 
-def load_model(spark: SparkSession, path: str) -> LsaModel:
-    """Read the version at ``path``, or the newest complete one under it.
-
-    The documents stay where they are.
-    """
+def served_version(spark: SparkSession, path: str) -> Folder:
+    """The version at ``path``, or the newest complete one under it."""
     root = Folder(spark, path)
     newest_first = [root / f"{VERSION_PREFIX}{n}" for n in sorted(_versions(root), reverse=True)]
     folder = next((folder for folder in (root, *newest_first) if folder.is_complete()), None)
     if folder is None:
         raise FileNotFoundError(f"No complete model under {path}.")
+    return folder
+
+
+def load_model(spark: SparkSession, path: str) -> LsaModel:
+    """Read the :func:`served_version`. The documents stay where they are."""
+    folder = served_version(spark, path)
 
     def read(name: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet((folder / name).path)
@@ -51,8 +58,7 @@ def load_model(spark: SparkSession, path: str) -> LsaModel:
     terms = read("terms", TERM_SCHEMA).toArrow().sort_by("term_id")
     concepts = read("concepts", CONCEPT_SCHEMA).toArrow().sort_by("concept")
     space = ConceptSpace(
-        spark,
-        vocabulary=terms.drop_columns("v"),
+        Vectorizer(spark, terms.drop_columns("v")),
         factors=np.ascontiguousarray(to_matrix(terms["v"], len(concepts)).T),
         sigma=concepts["sigma"].to_numpy(),
         energy_share=concepts["energy_share"].to_numpy(),
