@@ -8,6 +8,7 @@ import numpy as np
 import regex
 
 TINY = 1e-6
+TOKEN = regex.compile(r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*")
 
 
 def split(text: str | None) -> list[str]:
@@ -22,8 +23,27 @@ def file_lines(content: str | None) -> list[str]:
 
 
 def words(text: str | None) -> list[str]:
-    pattern = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*"
-    return [token.lower() for token in regex.findall(pattern, text or "")]
+    return [token.lower() for token in TOKEN.findall(text or "")]
+
+
+def sentences(text: str | None) -> list[list[str]]:
+    found = []
+    for gap, token in zip(TOKEN.split(text or ""), TOKEN.findall(text or "")):
+        if not found or regex.search(r"[.!?]\s", gap):
+            found.append([])
+        found[-1].append(token)
+    return found
+
+
+def best_classes(options: list[dict[str, int]], transitions: dict) -> list[str]:
+    """Extends paths from the front, keeping the least ``(-weight, classes)`` per last class."""
+    paths = [(0, [""])]
+    for weights in options:
+        paths = [
+            min((n - own - transitions.get((way[-1], name), 0), [*way, name]) for n, way in paths)
+            for name, own in weights.items()
+        ]
+    return min(paths)[1][1:]
 
 
 def stem(word: str, dictionary: set[str], rules: list[tuple]) -> str:

@@ -21,6 +21,7 @@ ARROW_TYPES = {
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 ROOTS = ["".join(parts) for parts in product("bkpst", "aiu", "dlm", ("ok", "ur", "as", "eh"))]
 STOPWORDS = ["yang", "dan", "itu", "dan", "", " ini", "Tapi", "oh ya", "di"]
+WORD_CLASSES = ["adverb", "name", "noun", "number", "particle", "verb"]
 
 ODD_RAW_TEXTS = [
     None,
@@ -181,4 +182,15 @@ def made_up_tables() -> dict[str, list[tuple]]:
             for number, (of, text) in enumerate(comments)
         ],
         "embeddings": list(enumerate(vectors)),
+        "word_readings": [
+            *[
+                (root, word_class, chance.choice([None, f"{root}-{word_class}"]), weight)
+                for root in ROOTS[::2]
+                for word_class, weight in zip(chance.sample(WORD_CLASSES, 3), (-1, 1, 1))
+            ],
+            *[(form, "name", "Nama", 0) for form in ("Besar", " gk", "itu", "itu", "12345", "")],
+        ],
+        "class_transitions": [
+            (*pair, chance.randint(-2, 2)) for pair in list(product(WORD_CLASSES, repeat=2))[3:]
+        ],
     }

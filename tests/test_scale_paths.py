@@ -1,11 +1,13 @@
 """The plans that only large inputs take give the same results, and plans have the right shape."""
 
 import sys
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from undertone.operators import cleaning as cleaner
 from undertone.operators import joins, vocabulary, windows
 from undertone.queries import cleaning, cleaning_sql, concepts, matrix, matrix_sql, search
 from undertone.queries.inputs import training_documents
@@ -42,7 +44,8 @@ def test_nested_values_count_towards_a_tables_size(spark):
 def test_a_hot_key_is_not_shuffled_into_one_partition(spark, setting):
     setting(joins.BROADCAST_SETTING, 500)
     setting("spark.sql.adaptive.enabled", False)
-    rows = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    setting("spark.sql.shuffle.partitions", 16)
+    rows = spark.range(0, 9000, 1, 64).selectExpr("if(id % 3 = 0, -1, id) AS key")
     joined = joins.join_by_popularity(rows, rows.groupBy("key").count(), "key", "count")
     sizes = dict(rows_of(joined.selectExpr("spark_partition_id() AS p").groupBy("p").count()))
     assert sum(sizes.values()) == 9000
@@ -75,10 +78,34 @@ def test_the_matrix_is_built_in_the_jvm_from_the_needed_columns(spark, sample_di
 
 def test_scoring_shuffles_no_pairs(spark, sample_dir, capsys):
     plan = plan_of(search.labeled_neighbors(spark, sample_dir), capsys)
-    assert "Join" not in plan and "Cartesian" not in plan and "hashpartitioning" not in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert plan.count("hashpartitioning") == plan.count("hashpartitioning(probe_id")
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [search.approx_labeled_neighbors, search.approx_similar_docs, search.expand_queries]
+)
+def test_the_broadcast_limit_changes_no_search_result(spark, data_dir, setting, query):
+    expected = rows_of(query(spark, data_dir))
+    setting(joins.BROADCAST_SETTING, 0)
+    assert_same_rows(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("limit", [2**30, 3000])
+@pytest.mark.parametrize(
+    "query, word_counts", [(cleaning.extract_lemmatized_terms, 0), (cleaning.clean_corpus, 1)]
+)
+def test_text_is_tokenized_once_and_for_stemming_once_more(
+    spark, data_dir, setting, monkeypatch, capsys, query, word_counts, limit
+):
+    setting(joins.BROADCAST_SETTING, limit)
+    count_words = Mock(wraps=cleaner.count_words)
+    monkeypatch.setattr(cleaner, "count_words", count_words)
+    assert plan_of(query(spark, data_dir), capsys).count("regexp_extract_all") == 1
+    assert count_words.call_count == word_counts
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, capsys):
     plan = plan_of(concepts.top_docs_per_concept(spark, sample_dir), capsys)
     assert plan.count("WindowGroupLimit") == 2

@@ -4,12 +4,14 @@ from datetime import date, datetime, timezone
 from itertools import product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from undertone.functions import text, times
-from undertone.operators.annotation import annotate
-from undertone.operators.stemming import stem_words
+from undertone.operators.annotation import annotate, best_readings
+from undertone.operators.stemming import Stemmer
 from undertone.sources.lexicons import indonesian_affix_rules, read_lexicon_tables
 from undertone.sources.tables import SCHEMAS
 
@@ -53,7 +55,7 @@ def stems(spark, words, roots, rules):
         return spark.createDataFrame([(value,) for value in values], "word string")
 
     rule_table = spark.createDataFrame(rules, SCHEMAS["affix_rules"])
-    return stem_words(column(words), "word", column(roots), rule_table).select("word", "root")
+    return Stemmer(column(roots), rule_table).stem(column(words), "word").select("word", "root")
 
 
 def test_indonesian_affixes(spark):
@@ -75,38 +77,54 @@ def test_without_rules_every_word_is_its_own_root(spark):
     assert rows_of(stems(spark, ["dimakan"], ["makan"], [])) == [("dimakan", "dimakan")]
 
 
-@pytest.fixture(scope="module")
-def annotated(spark, data_dir):
-    texts = [
-        "Badoknya dikilur Joko, 3.5 badok-badok!! Yang @ani 😂 http://example.com/a.\n\n<b>bdk",
-        "dan dibadok. dan berkilur. dan tersumas. itu badoknya. itu kiluran. itu pesumas.",
-        "dan sibuk. itu sibuk.",
-        None,
-        " \n ",
+def test_the_earliest_of_ten_thousand_and_one_rules_wins(spark):
+    rules = [(1, number, f"^{number}x", "") for number in range(10_001)]
+    rules[2000], rules[10_000] = (1, 2000, "^a", "early"), (1, 10_000, "^a", "late")
+    assert rows_of(stems(spark, ["a"], ["early", "late"], rules)) == [("a", "early")]
+
+
+def test_hand_marked_sentences(spark, data_dir):
+    texts = ["Itu bisa. Ani bisa dikilur 3.5 BADOKNYA!?\u00a0... yang\nbdk", None, " ?! "]
+    readings = [
+        ("bisa", "noun", "venom", 1),
+        ("bisa", "auxiliary", "can", 2),
+        ("itu", "determiner", None, 0),
+        ("ani", "name", "Ani", 0),
     ]
-    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    return sorted(rows_of(annotate(rows, read_lexicon_tables(spark, data_dir))))
-
-
-def test_annotation_of_one_comment(annotated):
-    assert [row[1:] for row in annotated if row[0] == 0] == [
-        (0, 0, "Badoknya", "NOUN", "badok"),
-        (0, 1, "dikilur", "VERB", "kilur"),
-        (0, 2, "Joko", "PROPN", "Joko"),
-        (0, 3, ",", "PUNCT", ","),
-        (0, 4, "3.5", "NUM", "3.5"),
-        (0, 5, "badok-badok", "NOUN", "badok"),
-        (0, 6, "!!", "PUNCT", "!!"),
-        (1, 0, "Yang", "FUNC", "yang"),
-        (1, 1, "@ani", "PROPN", "@ani"),
-        (1, 2, "😂", "SYM", "😂"),
-        (1, 3, "http://example.com/a", "X", "http://example.com/a"),
-        (1, 4, ".", "PUNCT", "."),
-        (2, 0, "<b>", "X", "<b>"),
-        (2, 1, "bdk", "VERB", "badok"),
+    transitions = [("determiner", "noun", 3), ("auxiliary", "verb", 1), ("particle", "noun", -1)]
+    annotated = annotate(
+        spark.createDataFrame(list(enumerate(texts)), "id int, text string"),
+        read_lexicon_tables(spark, data_dir),
+        spark.createDataFrame(readings, SCHEMAS["word_readings"]),
+        spark.createDataFrame(transitions, SCHEMAS["class_transitions"]),
+    )
+    assert sorted(rows_of(annotated.drop("id"))) == [
+        (0, 0, "Itu", "determiner", "itu"),
+        (1, 0, "bisa", "noun", "venom"),
+        (2, 1, "Ani", "name", "Ani"),
+        (3, 1, "bisa", "auxiliary", "can"),
+        (4, 1, "dikilur", "verb", "kilur"),
+        (5, 1, "3", "number", "3"),
+        (6, 1, "5", "number", "5"),
+        (7, 1, "BADOKNYA", "noun", "badok"),
+        (8, 2, "yang", "particle", "yang"),
+        (9, 2, "bdk", "verb", "badok"),
     ]
 
 
-def test_a_bare_word_takes_its_class_from_its_context(annotated):
-    assert [row[4] for row in annotated if row[3] == "sibuk"] == ["VERB", "NOUN"]
-    assert {row[0] for row in annotated} == {0, 1, 2}
+CLASSES, WEIGHTS = st.sampled_from("abc"), st.integers(-1, 1)
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(
+    st.lists(st.dictionaries(CLASSES, WEIGHTS, min_size=1), max_size=5),
+    st.dictionaries(st.tuples(CLASSES, CLASSES), WEIGHTS),
+)
+def test_the_best_readings_are_the_first_best_of_all_sequences(tokens, transitions):
+    def weight(path):
+        steps = (transitions.get((a, b), 0) for (a, _), (b, _) in zip(path, path[1:]))
+        return sum(own for _, own in path) + sum(steps)
+
+    options = [sorted(token.items()) for token in tokens]
+    chosen = [token[choice] for token, choice in zip(options, best_readings(options, transitions))]
+    assert tuple(chosen) == max(product(*options), key=weight)

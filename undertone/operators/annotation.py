@@ -1,136 +1,117 @@
-"""Sentences, word classes and lemmas, without a trained tagger.
+"""Sentences, and each token's word class and lemma in its context.
 
-Shape settles numbers, punctuation, links and mentions; the stop list marks function words; and
-affixes mark many verbs and nouns. Those marked words are the training data for the rest: a bare
-word is a verb if its root and the word before it, taken together, go with verbs in this corpus.
+A tagging lexicon says what each spelling can be, its *readings*, and how well one class follows
+another. Each sentence takes the readings whose own and transition weights add up highest. Readings
+are looked up for the distinct words only, and joined back to their occurrences.
 """
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.functions.text import or_empty
-from undertone.operators.cleaning import trace_words
+from undertone.functions.text import TOKEN_PATTERN, or_empty
+from undertone.operators.cleaning import Recipe, count_words, trace_words
 from undertone.operators.joins import join_by_popularity
 from undertone.sources.lexicons import Lexicons
-from undertone.sources.workspace import materialize
-
-# A sentence ends at a line break, or at white space after closing punctuation.
-SENTENCE_BREAK = r"""\R|(?<=[.!?…]|[.!?…]["')])\h"""
-
-WORD = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*+(?:['’-][\p{L}\p{N}][\p{L}\p{N}\p{M}]*+)*+"
-# Tokens whose shape gives their class. Links and markup are X, "other".
-LEADING_SHAPES = {
-    "X": r"(?i:https?://|www\.)\S*[^\s.,!?)]|</?[A-Za-z][^<>]*+>|&#?\w++;",
-    "PROPN": r"[@#]\w++",
-    "NUM": r"\p{N}++(?:[.,:]\p{N}++)*+(?![\p{L}\p{M}])",
-}
-TRAILING_SHAPES = {"PUNCT": r"[.!?…]++|\p{P}", "SYM": r"\p{S}\p{M}*+"}
-ANY_TOKEN = "|".join([*LEADING_SHAPES.values(), WORD, *TRAILING_SHAPES.values()])
-
-# What the affixes around a known root say about a word's class. The first match counts.
-AFFIX_CLASSES = (
-    ("VERB", "^(me|di|ber|ter)"),
-    ("NOUN", "^(pe|ke)"),
-    ("ADV", "^se"),
-    ("VERB", "(kan|i)(ku|mu|nya)?(lah|kah|tah|pun)?$"),
-    ("NOUN", "(an|ku|mu|nya)(lah|kah|tah|pun)?$"),
-)
-# A plural is written by doubling the noun, or by appending a 2.
-DOUBLED = r"^(\p{L}++)(?:-\1|2|²)$"
-
-
-def annotate(rows: DataFrame, lexicons: Lexicons) -> DataFrame:
+
+SENTENCE_END = r"[.!?]\p{IsWhite_Space}"
+# What makes the lemma of a reading that has none.
+ROOTS = Recipe("roots", lemmatize=True, stem=True)
+
+
+def annotate(
+    rows: DataFrame, lexicons: Lexicons, readings: DataFrame, transitions: DataFrame
+) -> DataFrame:
     """Replace ``text`` by one row per ``token``, with its ``word_class`` and ``lemma``.
 
-    ``sentence`` numbers the sentences of a text and ``position`` the tokens of a sentence, both
-    from 0. The classes are NOUN, VERB, ADV, PROPN, FUNC, NUM, PUNCT, SYM and X.
+    ``position`` and ``sentence_no`` count from 0 within a text, which the other columns identify.
+    An unlisted word is a number if it has no letter, else a particle if it is a stop word, and else
+    a noun or a verb.
+
+    Args:
+        rows: the texts.
+        lexicons: lemmatize and stem the words whose reading has no lemma.
+        readings: ``form``, ``word_class``, ``lemma`` and ``weight``.
+        transitions: ``previous_class``, ``next_class`` and ``weight``; other pairs weigh 0. They
+            are collected, as there is at most one for each pair of word classes.
     """
     others = rows.drop("text").columns
-    tokens = _sentence_tokens(rows, others)
-    pairs = materialize(tokens.groupBy("previous", "word").count())
-    words = materialize(_describe_words(pairs, lexicons))
-    marked = pairs.join(words.select("word", "marked_class"), "word")
-
-    verbs, nouns = words.agg(*_marked_counts("occurrences")).first()
-    prior = ((verbs or 0) + 1) / ((verbs or 0) + (nouns or 0) + 2)
-    by_root = _verb_evidence(words, "root", "occurrences", prior).select("root", "root_evidence")
-    described = words.join(by_root, "root")
-    in_context = join_by_popularity(
-        join_by_popularity(tokens, described, "word", "occurrences"),
-        _verb_evidence(marked, "previous", "count", prior),
-        "previous",
-        "count",
+    listed = transitions.select("previous_class", "next_class", "weight").collect()
+    weights = {(previous, following): weight for previous, following, weight in listed}
+
+    @F.arrow_udf("array<int>")
+    def choose(sentences: pa.Array) -> pa.Array:
+        choices = (best_readings(sentence.as_py(), weights) for sentence in sentences)
+        return pa.array(choices, pa.list_(pa.int32()))
+
+    words = _with_readings(count_words(rows), lexicons, readings)
+    tokens = join_by_popularity(_sentence_tokens(rows, others), words, "word", "occurrences")
+    in_order = F.expr("sort_array(collect_list(struct(position, token, readings))) AS tokens")
+    sentences = tokens.groupBy(*others, "sentence_no").agg(in_order)
+    options = F.expr("transform(tokens.readings, r -> map_from_arrays(r.word_class, r.weight))")
+    chosen = sentences.withColumn("choice", choose(options)).selectExpr(
+        *others, "sentence_no", "inline(arrays_zip(tokens, choice))"
     )
-
-    is_name = F.col("token").rlike(r"^\p{Lu}\p{Ll}") & F.expr("position > 0 AND NOT in_dictionary")
-    by_context = F.expr("if(root_evidence + previous_evidence > 0, 'VERB', 'NOUN')")
-    word_class = F.coalesce("marked_class", F.when(is_name, "PROPN"), by_context)
-    return in_context.withColumn("word_class", word_class).selectExpr(
+    return chosen.selectExpr(
         *others,
-        "sentence",
-        "position",
-        "token",
-        "word_class",
-        "if(word_class IN ('NOUN', 'VERB', 'ADV', 'FUNC'), root, token) AS lemma",
+        "tokens.position",
+        "sentence_no",
+        "tokens.token",
+        "tokens.readings[choice].word_class AS word_class",
+        "tokens.readings[choice].lemma AS lemma",
     )
 
 
+def best_readings(
+    options: list[list[tuple[str, int]]], transitions: dict[tuple[str, str], int]
+) -> list[int]:
+    """Which of each token's sorted ``(class, weight)`` options lies on the best path (Viterbi).
+
+    Totals are built from the end, so that a tie goes to the smaller class at the first difference.
+    """
+    ahead, successors = [(None, 0)], []
+    for token in reversed([[(None, 0)], *options]):
+        totals = [[transitions.get((a, b), 0) + total for b, total in ahead] for a, _ in token]
+        successors.append([row.index(max(row)) for row in totals])
+        ahead = [(a, weight + max(row)) for (a, weight), row in zip(token, totals)]
+    path = [0]
+    for successor in reversed(successors[1:]):
+        path.append(successor[path[-1]])
+    return path[1:]
+
+
 def _sentence_tokens(rows: DataFrame, others: list[str]) -> DataFrame:
-    """One row per token, with its lower-cased ``word`` and the ``previous`` one in the sentence."""
+    """One row per token, with its ``position``, ``sentence_no`` and lower-cased ``word``."""
     tokenized = F.transform(
-        F.split(or_empty("text"), SENTENCE_BREAK),
-        lambda sentence: F.regexp_extract_all(sentence, F.lit(ANY_TOKEN), 0),
+        F.split(or_empty("text"), SENTENCE_END),
+        lambda sentence: F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0),
     )
-    sentences = F.posexplode(F.filter(tokenized, lambda tokens: F.size(tokens) > 0))
-    return (
-        materialize(rows.select(*others, sentences.alias("sentence", "tokens")))
-        .selectExpr("*", "posexplode(tokens) AS (position, token)")
-        .selectExpr(
-            *others,
-            "sentence",
-            "position",
-            "token",
-            "lower(token) AS word",
-            "coalesce(lower(get(tokens, position - 1)), '') AS previous",
-        )
+    numbered = F.transform(
+        F.filter(tokenized, lambda tokens: F.size(tokens) > 0),
+        lambda tokens, n: F.transform(tokens, lambda t: F.struct(n.alias("n"), t.alias("token"))),
     )
-
-
-def _describe_words(pairs: DataFrame, lexicons: Lexicons) -> DataFrame:
-    """Per distinct word, its ``root`` and the ``marked_class`` that its spelling gives, if any."""
-    counts = pairs.groupBy(F.col("word").alias("spelling")).agg(F.expr("sum(count) AS occurrences"))
-    singular = F.regexp_replace(F.translate("spelling", "’", "'"), DOUBLED, "$1")
-    traces = trace_words(counts.withColumn("word", singular), lexicons)
-    function_words = lexicons.stopwords.selectExpr("word AS lemma", "'FUNC' AS function_class")
-
-    spelling, letters = F.col("spelling"), F.col("letters")
-    by_shape = [
-        F.when(spelling.rlike(rf"\A(?:{shape})\z"), word_class)
-        for word_class, shape in (LEADING_SHAPES | TRAILING_SHAPES).items()
-    ]
-    by_affix = [
-        F.when(letters.rlike(affix) & ~F.col("root").rlike(affix), word_class)
-        for word_class, affix in AFFIX_CLASSES
-    ]
-    plural = F.when(spelling.rlike(DOUBLED), "NOUN")
-    return traces.join(function_words, "lemma", "left").select(
-        spelling.alias("word"),
-        "occurrences",
-        "in_dictionary",
-        F.expr("if(in_dictionary AND function_class IS NULL, root, lemma) AS root"),
-        F.coalesce(*by_shape, "function_class", *by_affix, plural).alias("marked_class"),
+    return rows.select(*others, F.posexplode(F.flatten(numbered))).selectExpr(
+        *others, "pos AS position", "col.n AS sentence_no", "col.token", "lower(col.token) AS word"
     )
 
 
-def _marked_counts(count: str) -> list[Column]:
-    return [
-        F.expr(f"sum(if(marked_class = '{word_class}', {count}, 0)) AS {word_class.lower()}s")
-        for word_class in ("VERB", "NOUN")
-    ]
-
-
-def _verb_evidence(marked: DataFrame, key: str, count: str, prior: float) -> DataFrame:
-    """Per key, the smoothed log odds of marked verbs against nouns, relative to the ``prior``."""
-    totals = marked.groupBy(key).agg(F.sum(count).alias(count), *_marked_counts(count))
-    evidence = f"ln((verbs / {prior!r}D + 2) / (nouns / {1 - prior!r}D + 2))"
-    return totals.selectExpr(key, count, f"{evidence} AS {key}_evidence")
+def _with_readings(words: DataFrame, lexicons: Lexicons, readings: DataFrame) -> DataFrame:
+    """Add each distinct word's ``readings``, sorted by class and all with a lemma."""
+    listed = readings.groupBy(F.col("form").alias("word")).agg(
+        F.expr("sort_array(collect_set(struct(word_class, weight, lemma))) AS listed")
+    )
+    stopwords = lexicons.stopwords.selectExpr("word", "true AS is_stopword")
+    described = trace_words(words, lexicons, ROOTS).join(listed, "word", "left")
+    return described.join(stopwords, "word", "left").selectExpr(
+        *words.columns,
+        r"""
+        coalesce(
+            transform(listed, r -> struct(r.word_class, r.weight, coalesce(r.lemma, root) lemma)),
+            transform(
+                CASE WHEN word NOT RLIKE r'\p{L}' THEN array('number')
+                     WHEN is_stopword THEN array('particle')
+                     ELSE array('noun', 'verb') END,
+                word_class -> struct(word_class, 0 AS weight, root AS lemma))
+        ) AS readings
+        """,
+    )

@@ -1,18 +1,18 @@
 """From raw text to terms.
 
-What becomes of a token depends on nothing but its spelling. So the lexicons are joined to the
-distinct words only, and the resulting word table is joined back to the occurrences.
+What becomes of a token depends on nothing but its spelling. So stemming, which is costly, works on
+the distinct words only, and the resulting word table is joined back to the occurrences. A recipe
+without stemming joins the occurrences to the lexicons directly, in one pass over the text.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.text import is_term, strip_non_letters, tokenize
-from undertone.operators.joins import join_by_popularity
-from undertone.operators.stemming import stem_words
+from undertone.operators.joins import broadcast_if_small, join_by_popularity
 from undertone.sources.lexicons import Lexicons
 
 
@@ -61,7 +61,8 @@ def count_words(rows: DataFrame, *groups: str) -> DataFrame:
 
 def remove_stopwords(tokens: DataFrame, column: str, stopwords: DataFrame) -> DataFrame:
     """Drop the rows whose ``column`` is exactly a stop word."""
-    return tokens.join(stopwords.toDF(column), column, "left_anti").select(*tokens.columns)
+    listed = broadcast_if_small(stopwords.toDF(column))
+    return tokens.join(listed, column, "left_anti").select(*tokens.columns)
 
 
 def lemmatize_words(words: DataFrame, lemmas: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def lemmatize_words(words: DataFrame, lemmas: DataFrame) -> DataFrame:
 
 
 def trace_words(words: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED) -> DataFrame:
-    """Add to distinct rows what each step makes of their ``word``.
+    """Add what each step makes of a row's ``word``. For stemming, the rows must be distinct.
 
     ``lemma``, ``letters`` and ``root`` are the results of lemmatizing, stripping and stemming; a
     step that the recipe leaves out passes its input on. ``well_formed`` says whether the root
@@ -84,7 +85,7 @@ def trace_words(words: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED)
         words = words.selectExpr("*", "word AS lemma")
     words = words.withColumn("letters", strip_non_letters("lemma") if recipe.strip else words.lemma)
     if recipe.stem:
-        words = stem_words(words, "letters", lexicons.dictionary, lexicons.affix_rules)
+        words = lexicons.stemmer.stem(words, "letters")
     else:
         words = words.selectExpr("*", "letters AS root")
     words = words.withColumn("well_formed", is_term("root"))
@@ -99,6 +100,10 @@ def explode_traces(
     rows: DataFrame, lexicons: Lexicons, wanted: Sequence[str], recipe: Recipe = CLEANED
 ) -> DataFrame:
     """The rows of :func:`explode_words` with the ``wanted`` expressions over each word's trace."""
+    if not recipe.stem:
+        lemmas, stopwords = map(broadcast_if_small, (lexicons.lemmas, lexicons.stopwords))
+        words, measured = explode_words(rows), replace(lexicons, lemmas=lemmas, stopwords=stopwords)
+        return trace_words(words, measured, recipe).selectExpr(*words.columns, *wanted)
     traces = trace_words(count_words(rows), lexicons, recipe)
     table = traces.selectExpr("word", "occurrences", *wanted)
     return join_by_popularity(explode_words(rows), table, "word", "occurrences")

@@ -57,7 +57,8 @@ def join_by_popularity(rows: DataFrame, table: DataFrame, key: str, popularity:
 
     A table within the broadcast limit is broadcast whole. Of a larger one, a key is broadcast if
     its share of the rows is at least its share of the limit. Those keys fit by construction, and
-    the rest, which are joined by a shuffle, are each too rare to overload a task.
+    the rest, which are joined by a shuffle, are each too rare to overload a task. ``rows`` is read
+    once: those that have their match pass through the shuffle under the number of their partition.
     """
     table = materialize(table)
     limit = broadcast_limit(table.sparkSession)
@@ -67,9 +68,16 @@ def join_by_popularity(rows: DataFrame, table: DataFrame, key: str, popularity:
         return rows.join(F.broadcast(table.drop(popularity)), key)
 
     is_popular = F.expr(f"{popularity} / {total} * {limit} >= {row_bytes}")
-    popular = F.broadcast(table.where(is_popular).drop(popularity))
-    rare = table.where(~is_popular).drop(popularity).hint("merge")
-    return rows.join(popular, key).unionByName(rows.join(popular, key, "left_anti").join(rare, key))
+    match = F.struct(*table.drop(key, popularity).columns)
+    popular = F.broadcast(table.where(is_popular).select(key, match.alias("popular_match")))
+    rare = table.where(~is_popular).select(F.col(key).alias("rare_key"), match.alias("rare_match"))
+
+    route = F.when(F.isnull("popular_match"), F.xxhash64(key)).otherwise(F.spark_partition_id())
+    routed = rows.join(popular, key, "left").withColumn("route", route)
+    joined = routed.join(rare.hint("merge"), F.col("route") == F.xxhash64("rare_key"), "left")
+    found = F.expr(f"if(`{key}` = rare_key, rare_match, popular_match)")
+    matched = joined.select(*rows.columns, found.alias("match")).where("match IS NOT NULL")
+    return matched.select(key, *rows.drop(key).columns, "match.*")
 
 
 def join_salted(rows: DataFrame, table: DataFrame, key: str, identity: str) -> DataFrame:

@@ -1,49 +1,63 @@
 """Dictionary stemming: join words to the affix rules that match, and the results to the roots."""
 
 from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from undertone.operators.joins import broadcast_limit
 from undertone.operators.partitioning import spread_by
 
-MAX_AFFIX_RULES = 10_000
 
+class _Step(NamedTuple):
+    """The ``choices`` of a stage's prefix or suffix rules, keyed by ``width`` outermost letters."""
 
-def stem_words(
-    words: DataFrame, column: str, dictionary: DataFrame, affix_rules: DataFrame
-) -> DataFrame:
-    """Add the ``root`` of ``column``, and ``in_dictionary``, to distinct rows.
+    is_prefix: bool
+    width: int
+    choices: DataFrame
 
-    A word passes through the rule stages in order, and at each may take one matching rule or
-    none. Its root is the dictionary word reached by the fewest rules, then by the earliest ones.
-    A word that reaches none is its own root.
-    """
-    carried = words.columns
-    candidates = spread_by(words, *carried).selectExpr(
-        "*", f"{column} AS form", "'' AS path", "0 AS last_stage"
-    )
-    for (_, is_prefix), rules in _rule_groups(affix_rules).items():
-        candidates = _branch(candidates, carried, is_prefix, rules)
-
-    roots = dictionary.where("word != ''").selectExpr("word AS form", "true AS listed")
-    best = (
-        candidates.join(roots, "form", "left")
-        .where("listed OR path = ''")
-        .groupBy(*carried)
-        .agg(F.expr("min_by(form, struct(length(path), path)) FILTER (WHERE listed) AS best"))
-    )
-    return best.selectExpr(
-        *carried, f"coalesce(best, {column}) AS root", "best IS NOT NULL AS in_dictionary"
-    )
+
+class Stemmer:
+    """A dictionary and affix rules, prepared once. The rules do not grow with any corpus."""
+
+    def __init__(self, dictionary: DataFrame, affix_rules: DataFrame):
+        self._roots = dictionary.where("word != ''").selectExpr("word AS form", "true AS listed")
+        self._steps = [
+            _prepare_step(dictionary.sparkSession, is_prefix, rules)
+            for (_, is_prefix), rules in _rule_groups(affix_rules).items()
+        ]
+
+    def stem(self, words: DataFrame, column: str) -> DataFrame:
+        """Add the ``root`` of ``column``, and ``in_dictionary``, to distinct rows.
+
+        A word passes through the rule stages in order, and at each may take one matching rule or
+        none. Its root is the dictionary word reached by the fewest rules, then by the earliest
+        ones. A word that reaches none is its own root.
+        """
+        carried = words.columns
+        candidates = spread_by(words, *carried).selectExpr(
+            "*", f"{column} AS form", "'' AS path", "0 AS last_stage"
+        )
+        for step in self._steps:
+            candidates = _branch(candidates, carried, step)
+
+        best = (
+            candidates.join(self._roots, "form", "left")
+            .where("listed OR path = ''")
+            .groupBy(*carried)
+            .agg(F.expr("min_by(form, struct(length(path), path)) FILTER (WHERE listed) AS best"))
+        )
+        return best.selectExpr(
+            *carried, f"coalesce(best, {column}) AS root", "best IS NOT NULL AS in_dictionary"
+        )
 
 
 def _rule_groups(affix_rules: DataFrame) -> dict[tuple[int, bool], list[dict]]:
     """The rules by stage, counted from 1, and by whether they strip a prefix."""
-    rows = affix_rules.orderBy("stage", "priority").take(MAX_AFFIX_RULES + 1)
-    if len(rows) > MAX_AFFIX_RULES:
-        raise ValueError(f"A stemmer takes at most {MAX_AFFIX_RULES} affix rules.")
+    rows = sorted(affix_rules.collect(), key=lambda row: (row.stage, row.priority))
+    digits = len(str(len(rows)))
     stages = sorted({row.stage for row in rows})
     groups, offered_at = defaultdict(list), {}
     for number, row in enumerate(rows):
@@ -54,7 +68,7 @@ def _rule_groups(affix_rules: DataFrame) -> dict[tuple[int, bool], list[dict]]:
             {
                 "affix": row.pattern.strip("^$"),
                 "replacement": row.replacement,
-                "step": f"{number:04}",
+                "step": f"{number:0{digits}}",
                 "stage": stage,
                 "offered_before": offered_at.get((row.pattern, row.replacement), 0),
             }
@@ -63,28 +77,38 @@ def _rule_groups(affix_rules: DataFrame) -> dict[tuple[int, bool], list[dict]]:
     return groups
 
 
-def _branch(forms: DataFrame, carried: list[str], is_prefix: bool, rules: list[dict]) -> DataFrame:
-    """Each ``form`` as it is, and once more for every rule that it can take.
+def _prepare_step(spark: SparkSession, is_prefix: bool, rules: list[dict]) -> _Step:
+    """Key the rules by their ``edge``: as many outermost letters as the shortest affix has.
 
-    Rules are found by an equi-join on their ``edge``: as many outermost letters as the shortest
-    affix has. Each edge also has a blank row, for taking no rule. A form that has just passed up
-    the same rule in an earlier stage is not offered it again, which would only repeat a candidate.
+    Each edge also has a blank row, for taking no rule.
     """
     width = min(len(rule["affix"]) for rule in rules)
-    if is_prefix:
-        edge, matches = f"left(form, {width})", "startswith(form, affix)"
+    keyed = [
+        {**rule, "edge": rule["affix"][0 if is_prefix else len(rule["affix"]) - width :][:width]}
+        for rule in rules
+    ]
+    blanks = [{"edge": letters} for letters in sorted({rule["edge"] for rule in keyed})]
+    table = pa.Table.from_pylist(keyed + blanks)
+    choices, is_small = spark.createDataFrame(table), table.nbytes <= broadcast_limit(spark)
+    return _Step(is_prefix, width, F.broadcast(choices) if is_small else choices)
+
+
+def _branch(forms: DataFrame, carried: list[str], step: _Step) -> DataFrame:
+    """Each ``form`` as it is, and once more for every rule that it can take.
+
+    A form that has just passed up the same rule in an earlier stage is not offered it again, which
+    would only repeat a candidate.
+    """
+    if step.is_prefix:
+        edge, matches = f"left(form, {step.width})", "startswith(form, affix)"
         rewritten = "replacement || substr(form, length(affix) + 1)"
-        keyed = [{**rule, "edge": rule["affix"][:width]} for rule in rules]
     else:
-        edge, matches = f"right(form, {width})", "endswith(form, affix)"
+        edge, matches = f"right(form, {step.width})", "endswith(form, affix)"
         rewritten = "left(form, length(form) - length(affix)) || replacement"
-        keyed = [{**rule, "edge": rule["affix"][len(rule["affix"]) - width :]} for rule in rules]
-    blanks = [{"edge": letters} for letters in sorted({rule["edge"] for rule in keyed})]
-    choices = forms.sparkSession.createDataFrame(pa.Table.from_pylist(keyed + blanks))
 
     is_open = "last_stage >= offered_before AND last_stage < stage"
     applies = F.expr(f"edge = {edge} AND (affix IS NULL OR {is_open} AND {matches})")
-    return forms.join(F.broadcast(choices), applies, "left").selectExpr(
+    return forms.join(step.choices, applies, "left").selectExpr(
         *carried,
         f"coalesce({rewritten}, form) AS form",
         "coalesce(path || step, path) AS path",

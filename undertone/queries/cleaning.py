@@ -8,7 +8,6 @@ from undertone.operators import audit, cleaning, corpus
 from undertone.operators.annotation import annotate
 from undertone.operators.cleaning import CLEANED, LEMMATIZED, STEMMED, Recipe
 from undertone.operators.partitioning import run_concurrently, spread
-from undertone.operators.stemming import stem_words
 from undertone.plans.cleaning import clean_lines
 from undertone.queries.inputs import distinct_feed, feed_terms
 from undertone.sources.lexicons import read_lexicon_tables
@@ -73,8 +72,7 @@ def lemmatize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct word of the feed with its root, and whether the dictionary lists that."""
     words, lexicons = _word_counts(spark, data_dir), read_lexicon_tables(spark, data_dir)
-    stems = stem_words(words, "word", lexicons.dictionary, lexicons.affix_rules)
-    return stems.select("word", "root", "in_dictionary")
+    return lexicons.stemmer.stem(words, "word").select("word", "root", "in_dictionary")
 
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +113,8 @@ def clean_comment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotate_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences of each distinct comment, token by token, with word class and lemma."""
-    return annotate(distinct_feed(spark, data_dir), read_lexicon_tables(spark, data_dir))
+    tagging = (read_table(spark, data_dir, name) for name in ("word_readings", "class_transitions"))
+    return annotate(distinct_feed(spark, data_dir), read_lexicon_tables(spark, data_dir), *tagging)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """The word lists that cleaning uses."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from undertone.operators.partitioning import run_concurrently
+from undertone.operators.stemming import Stemmer
 from undertone.sources.tables import SCHEMAS, read_table
-from undertone.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,14 @@ class Lexicons:
     lemmas: DataFrame
     affix_rules: DataFrame
 
-    def snapshot(self) -> "Lexicons":
-        """A copy that later changes to the files cannot affect, for a long-running job."""
-        tables = self.stopwords, self.dictionary, self.lemmas, self.affix_rules
-        return Lexicons(*run_concurrently(self.stopwords.sparkSession, materialize, tables))
+    def tables(self) -> dict[str, DataFrame]:
+        """The four tables by name."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+    @cached_property
+    def stemmer(self) -> Stemmer:
+        """The dictionary and the rules, prepared once for any number of batches."""
+        return Stemmer(self.dictionary, self.affix_rules)
 
 
 def parse_stopwords(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ SCHEMAS = {
     "dictionary_lines": "line string",
     "lemma_forms": "form string, lemma string",
     "affix_rules": "stage int, priority int, pattern string, replacement string",
+    "word_readings": "form string, word_class string, lemma string, weight int",
+    "class_transitions": "previous_class string, next_class string, weight int",
     "documents": "doc_id bigint, text string, lang string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
@@ -40,6 +42,12 @@ def with_row_origin(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Tells a table's content from any other, whatever the order of its rows."""
+    hashes = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(28)))"
+    return rows.selectExpr(f"concat_ws(':', count(*), {hashes})").first()[0]
+
+
 def replace_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier output, and return a scan of them."""
     Folder(rows.sparkSession, path).require_replaceable(*partition_columns)
