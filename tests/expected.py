@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -126,6 +127,25 @@ class Tables:
 class Expected(Tables):
     """One method per query, under the query's name, that yields its rows."""
 
+    def annotate_sentences(self):
+        cleaner, listed = self.cleaner, grouped((r[0], r[1:]) for r in self.table("word_readings"))
+        transitions = {(a, b): weight for a, b, weight in self.table("class_transitions")}
+
+        def readings(word: str) -> list[tuple]:
+            unlisted = ["particle"] if word in cleaner.stopwords else ["noun", "verb"]
+            classes = unlisted if any(map(str.isalpha, word)) else ["number"]
+            return listed.get(word) or [(name, None, 0) for name in classes]
+
+        for comment_id, text in {row[0]: row[3] for row in self.table("raw_comments")}.items():
+            positions = count()
+            for number, tokens in enumerate(brute_force.sentences(text)):
+                options = [{name: n for name, _, n in readings(token.lower())} for token in tokens]
+                for token, name in zip(tokens, brute_force.best_classes(options, transitions)):
+                    lemma = next(row[1] for row in readings(token.lower()) if row[0] == name)
+                    if lemma is None:
+                        lemma = cleaner.stem(cleaner.lemmas.get(token.lower(), token.lower()))
+                    yield comment_id, next(positions), number, token, name, lemma
+
     def fit_lsa_model(self):
         for concept, sigma in enumerate(self.model.sigma):
             yield concept, sigma, sigma**2 / np.sum(self.model.a**2)
@@ -374,6 +394,19 @@ class Expected(Tables):
             if len(terms) > 1:
                 yield from ((key, c, label, x) for c, x in enumerate(self.model.embed(terms)))
 
+    def retrain_from_reviews(self):
+        reviewed = [row for row in self.feed if row["label"] is not None]
+        comments = sorted((row["comment_id"], row["label"], row["terms"]) for row in reviewed)
+        in_order = sorted(self.lines("train_lines")) + comments
+        models = self.model, Model((number, *row[1:]) for number, row in enumerate(in_order))
+        test = self.lines("test_lines")
+        truth = [(key, "sara" if of == "sara" else "normal", terms) for key, of, terms in test]
+        right = [{key for key, of, terms in truth if predict(m.score(terms)) == of} for m in models]
+        before, after = (evaluate_lines(model, test) for model in models)
+        passed = all((new or 0) >= (old or 0) for old, new in zip(before[4:], after[4:]))
+        yield "current", len(models[0].ids), *before, len(right[0] - right[1]), not passed
+        yield "candidate", len(models[1].ids), *after, len(right[1] - right[0]), passed
+
     def concept_drift(self):
         old, new = self.model, self.updated_model
         shared = [term for term in old.terms if term in new.term_ids]

@@ -12,6 +12,7 @@ from tests.test_worked_example import TEST, TRAIN
 from undertone.cli import main
 from undertone.plans import tuning
 from undertone.queries import matrix_sql
+from undertone.sources.models import load_model
 
 
 @pytest.fixture
@@ -80,6 +81,11 @@ def test_run_resumes_from_a_complete_hand_off(run, data_dir, tmp_path, monkeypat
     assert run(*command) == first
     assert len(first) == 11
 
+    other_files = tmp_path / "other.parquet"
+    write_table(other_files, "comment_files", made_up_tables()["comment_files"][1:])
+    with pytest.raises(ValueError, match="made from other files"):
+        run(*command, "--files", other_files)
+
 
 @pytest.mark.parametrize(
     "option, table, sql",
@@ -183,3 +189,29 @@ def test_refresh_adds_a_version(run, model, corpus, expected, tmp_path):
     sigma = [float(row[1]) for row in run("refresh", "--model", copy, *corpus)[1:]]
     assert sigma == pytest.approx(expected.updated_model.sigma, rel=0.01)
     assert sorted(version.name for version in copy.iterdir()) == ["version=1", "version=2"]
+
+
+def test_refresh_keeps_the_shape_of_a_model(run, spark, corpus, tmp_path):
+    run("fit", *corpus[:2], "--model", tmp_path, "--rank", 40, "--max-terms", 100)
+    run("refresh", "--model", tmp_path, *corpus)
+    assert load_model(spark, f"{tmp_path}/version=2").space.factors.shape == (40, 100)
+
+
+@pytest.mark.parametrize("review, served", [("sara", "candidate"), ("normal", "current")])
+def test_retraining_serves_only_a_candidate_that_is_no_worse(
+    run, data_dir, model, corpus, expected, tmp_path, review, served
+):
+    lines = expected.lines("test_lines")
+    flagged = next(row for row in lines if expected.model.score(row[2]) > 0.9)
+    text, tables = " ".join(flagged[2]), (tmp_path / "test.parquet", tmp_path / "feed.parquet")
+    write_table(tables[0], "test_lines", [(1, "sara", text)])
+    reviews = [(number, 1, review, f"{text} " * 5, None, None) for number in range(10)]
+    write_table(tables[1], "raw_comments", reviews)
+
+    copy = shutil.copytree(model[1], tmp_path / "model")
+    report = run(
+        *("retrain", "--model", copy, *corpus[:2], "--lexicons", data_dir),
+        *("--test-lines", tables[0], "--comments", tables[1], "--output", tmp_path / "output"),
+    )
+    assert [row[0] for row in report if row[-1] == "True"] == [served]
+    assert len(list(copy.iterdir())) == 1 + (served == "candidate")

@@ -13,10 +13,11 @@ from undertone.operators.concepts import by_concept
 from undertone.operators.model import LsaModel
 from undertone.plans.maintenance import StoredIndex, StoredStatistics
 from undertone.queries import corpus, inputs, updates_sql
+from undertone.sources.folders import Folder
 from undertone.sources.increments import IncrementalTables, Table
 from undertone.sources.models import load_model, save_model
 from undertone.sources.tables import read_table, replace_table
-from undertone.sources.workspace import scratch_path, shared_folder
+from undertone.sources.workspace import ScratchTables, materialize, scratch_path, shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,27 @@ def test_snapshots_bound_how_many_batches_a_read_combines(spark, tmp_path, key):
     assert {path.split("/")[-2] for path in store.read("t").inputFiles()} == {"batch=6", "batch=7"}
 
 
+def test_fifty_batches_are_found_and_read_through_few_paths(spark, tmp_path, monkeypatch):
+    tables = {"t": Table("id long")}
+    store = IncrementalTables(spark, str(tmp_path), tables)
+    for number in range(50):
+        store.append({"t": spark.range(number, number + 1, 1, 1)})
+
+    probed, is_complete = [], Folder.is_complete
+    monkeypatch.setattr(Folder, "is_complete", lambda it: probed.append(it) or is_complete(it))
+    rows = IncrementalTables(spark, str(tmp_path), tables).read("t")
+    assert_same_rows(rows, zip(range(50)))
+    folders = {path.split("/")[-2] for path in rows.inputFiles()}
+    assert folders == {"0-15", "16-31", "32-47", "batch=48", "batch=49"} and len(probed) <= 13
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with ScratchTables(spark, "fleeting") as scratch:
+        result = materialize(scratch.keep(spark.range(3)))
+    assert not [name for name in Folder(spark, shared_folder(spark)).names() if "fleeting" in name]
+    assert result.count() == 3
+
+
 def test_output_replaces_earlier_output_but_no_other_files(spark, tmp_path):
     output = str(tmp_path / "new" / "output")
     replace_table(spark.range(5), output)

@@ -1,40 +1,61 @@
 """Streams that are stopped or crash resume without losing or doubling anything."""
 
+import shutil
+from dataclasses import replace
+from types import SimpleNamespace
+
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.expected import Expected
 from tests.made_up import made_up_tables, write_table
-from undertone.queries import matrix, streams_sql
+from undertone.queries import inputs, streams_sql
 from undertone.sources.folders import Folder
 from undertone.sources.lexicons import read_lexicon_tables
+from undertone.sources.models import load_model, save_model
 from undertone.sources.replay import read_stream, replay_table
 from undertone.sources.tables import read_table
 from undertone.streaming import comments
 from undertone.streaming.corpus import UpsertCorpus
 
-
-@pytest.fixture(params=["clean_comments", "term_statistics", "vocabulary_drift", "upsert_corpus"])
-def case(request, spark, data_dir, tmp_path):
-    """A way to create the job afresh, the table that it reads, and SQL for its final result."""
-    path, lexicons = str(tmp_path / "job"), read_lexicon_tables(spark, data_dir)
-    create = {
-        "clean_comments": lambda: comments.CleanComments(path, lexicons),
-        "term_statistics": lambda: comments.TermStatistics(path, lexicons),
-        "vocabulary_drift": lambda: comments.VocabularyDrift(
-            path, lexicons, matrix.build_vocabulary(spark, data_dir)
-        ),
-        "upsert_corpus": lambda: UpsertCorpus(path, read_table(spark, data_dir, "train_lines")),
-    }[request.param]
-    table = "train_updates" if request.param == "upsert_corpus" else "raw_comments"
-    return create, table, getattr(streams_sql, f"STREAM_{request.param.upper()}")
-
-
-def test_crashes_before_and_after_a_commit(spark, data_dir, tmp_path, monkeypatch, case):
-    create, table, sql = case
+JOBS = {
+    "clean_comments": lambda s: comments.CleanComments(s.path, s.lexicons),
+    "score_comments": lambda s: comments.ScoreComments(s.path, s.lexicons, s.model),
+    "term_statistics": lambda s: comments.TermStatistics(s.path, s.lexicons),
+    "hourly_flag_rates": lambda s: comments.HourlyFlagRates(s.path, s.lexicons, s.model),
+    "vocabulary_drift": lambda s: comments.VocabularyDrift(s.path, s.lexicons, s.terms),
+    "standing_searches": lambda s: comments.StandingSearches(s.path, s.lexicons, s.model, s.asked),
+    "upsert_corpus": lambda s: UpsertCorpus(s.path, s.lines),
+}
+
+
+@pytest.fixture(scope="module")
+def saved_model(spark, data_dir):
+    return inputs.saved_model_path(spark, data_dir)
+
+
+@pytest.fixture
+def sources(spark, data_dir, tmp_path, saved_model):
+    """What the jobs are created from."""
+    return SimpleNamespace(
+        path=str(tmp_path / "job"),
+        lexicons=read_lexicon_tables(spark, data_dir),
+        model=str(shutil.copytree(saved_model, tmp_path / "model")),
+        terms=load_model(spark, saved_model).space.terms(),
+        asked=inputs.requests_of_kind(spark, data_dir, "query"),
+        lines=read_table(spark, data_dir, "train_lines"),
+    )
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_crashes_and_changed_inputs_change_nothing(
+    spark, data_dir, tmp_path, monkeypatch, sources, job
+):
+    table = "train_updates" if job == "upsert_corpus" else "raw_comments"
     rows, inbox, mark_complete = made_up_tables()[table], tmp_path / "inbox", Folder.mark_complete
 
     def catch_up():
-        return create().catch_up(read_stream(spark, str(inbox), table, files_per_batch=1))
+        return JOBS[job](sources).catch_up(read_stream(spark, str(inbox), table, files_per_batch=1))
 
     def crash_before(folder):
         raise OSError("power cut")
@@ -46,6 +67,11 @@ def test_crashes_before_and_after_a_commit(spark, data_dir, tmp_path, monkeypatc
     write_table(inbox / "first.parquet", table, rows[2::3])
     assert catch_up().count() > 0
 
+    save_model(load_model(spark, sources.model).truncated(2), sources.model)
+    sources.lexicons = replace(sources.lexicons, dictionary=sources.lexicons.stopwords)
+    for name in ("terms", "asked", "lines"):
+        setattr(sources, name, getattr(sources, name).limit(1))
+
     write_table(inbox / "second.parquet", table, rows[1::3])
     for crash in (crash_before, crash_after):
         with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
@@ -53,7 +79,16 @@ def test_crashes_before_and_after_a_commit(spark, data_dir, tmp_path, monkeypatc
             catch_up()
 
     write_table(inbox / "third.parquet", table, rows)
-    assert_matches_sql(catch_up(), sql, data_dir)
+    if sql := getattr(streams_sql, f"STREAM_{job.upper()}", None):
+        assert_matches_sql(catch_up(), sql, data_dir)
+    else:
+        assert_same_rows(catch_up(), getattr(Expected(data_dir), f"stream_{job}")())
+
+
+def test_a_restart_with_another_threshold_is_refused(sources):
+    comments.ScoreComments(sources.path, sources.lexicons, sources.model)
+    with pytest.raises(ValueError, match="was started with"):
+        comments.ScoreComments(sources.path, sources.lexicons, sources.model, threshold=0.7)
 
 
 def test_a_table_in_one_file_is_replayed_in_several_batches(spark, data_dir, tmp_path):

@@ -10,10 +10,10 @@ from undertone.operators import concepts, search
 from undertone.operators.cleaning import CLEANED, RECIPES, Recipe, extract_terms
 from undertone.operators.corpus import assign_doc_ids, union_corpora, with_terms
 from undertone.operators.model import LsaModel
-from undertone.operators.voting import VoteClassifier
 from undertone.plans import modelling
 from undertone.plans.cleaning import clean_lines
 from undertone.plans.maintenance import StoredIndex, StoredStatistics
+from undertone.plans.retraining import retrain_from_reviews
 from undertone.plans.tuning import tune_from_line_files, tune_from_raw_files
 from undertone.queries.catalog import all_queries
 from undertone.sources.lexicons import Lexicons, read_lexicon_files, read_lexicon_tables
@@ -68,10 +68,19 @@ def fit(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Save a new version of a model after its corpus has been updated."""
+    """Save a new version of a model, with the same settings, after its corpus has been updated."""
     lines, updates = _training_lines(spark, options), _updates(spark, options)
-    model = modelling.refresh_model(lines, updates, options.model, options.rank, options.max_terms)
-    return model.space.concepts()
+    return modelling.refresh_model(lines, updates, options.model).space.concepts()
+
+
+def retrain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Refit a model with the reviewed comments, and serve the result if it does no worse."""
+    lines = _training_lines(spark, options)
+    comments = _table(spark, options.comments, "raw_comments").select("comment_id", "label", "text")
+    reviewed = extract_terms(comments.where("label IS NOT NULL"), _lexicons(spark, options))
+    test = with_terms(_table(spark, options.test_lines, "test_lines"))
+    paths = options.model, options.output
+    return retrain_from_reviews(lines, reviewed, test, *paths, **_vote_settings(options))
 
 
 def update_vocabulary(spark: SparkSession, options: Namespace) -> None:
@@ -136,7 +145,8 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def moderate(spark: SparkSession, options: Namespace) -> None:
     """Classify raw comments as their files arrive in a folder."""
-    _follow_comments(spark, options, comment_jobs.ScoreComments, _classifier(spark, options))
+    settings = _vote_settings(options)
+    _follow_comments(spark, options, comment_jobs.ScoreComments, options.model, **settings)
 
 
 def stream_clean(spark: SparkSession, options: Namespace) -> None:
@@ -151,7 +161,8 @@ def stream_statistics(spark: SparkSession, options: Namespace) -> None:
 
 def stream_flag_rates(spark: SparkSession, options: Namespace) -> None:
     """Keep hourly counts of what a saved model flags among arriving comments."""
-    _follow_comments(spark, options, comment_jobs.HourlyFlagRates, _classifier(spark, options))
+    settings = _vote_settings(options)
+    _follow_comments(spark, options, comment_jobs.HourlyFlagRates, options.model, **settings)
 
 
 def stream_drift(spark: SparkSession, options: Namespace) -> None:
@@ -162,9 +173,8 @@ def stream_drift(spark: SparkSession, options: Namespace) -> None:
 
 def stream_searches(spark: SparkSession, options: Namespace) -> None:
     """Keep the best-matching arrivals for each saved multi-term search."""
-    space = load_model(spark, options.model).space
     requests = _table(spark, options.requests, "search_requests").where("kind = 'query'")
-    searches = space, with_terms(requests), options.top
+    searches = options.model, with_terms(requests), options.top
     _follow_comments(spark, options, comment_jobs.StandingSearches, *searches)
 
 
@@ -175,8 +185,10 @@ def stream_corpus(spark: SparkSession, options: Namespace) -> None:
     _follow(job, updates, options)
 
 
-def _follow_comments(spark: SparkSession, options: Namespace, job_type: type, *arguments) -> None:
-    job = job_type(options.output, _lexicons(spark, options), *arguments)
+def _follow_comments(
+    spark: SparkSession, options: Namespace, job_type: type, *arguments, **settings
+) -> None:
+    job = job_type(options.output, _lexicons(spark, options), *arguments, **settings)
     comments = read_stream(spark, options.comments, "raw_comments", options.files_per_batch)
     _follow(job, comments, options)
 
@@ -217,10 +229,6 @@ def _lexicons(spark: SparkSession, options: Namespace) -> Lexicons:
     )
 
 
-def _classifier(spark: SparkSession, options: Namespace) -> VoteClassifier:
-    return VoteClassifier(load_model(spark, options.model), **_vote_settings(options))
-
-
 def _vote_settings(options: Namespace) -> dict:
     classes = Classes(options.positive, options.negative)
     return {"neighbors": options.neighbors, "threshold": options.threshold, "classes": classes}

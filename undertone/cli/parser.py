@@ -23,6 +23,7 @@ OPTIONS = {
     "files": {"help": "Parquet table of whole comment files"},
     "comments": {"help": "raw comments in Parquet"},
     "lines": {"help": "cleaned training lines in Parquet"},
+    "test-lines": {"help": "cleaned held-out lines in Parquet"},
     "updates": {"help": "updates of the training lines in Parquet"},
     "requests": {"help": "saved searches in Parquet"},
     "text": _class_files("raw text files; repeat per class", "CORPUS", "LABEL", "PATH"),
@@ -81,7 +82,8 @@ COMMANDS = (
     Command(commands.run, "files hand-off", f"{LEXICONS} {GRID}"),
     Command(commands.matrix, "output", f"max-terms recipe {LEXICONS}", "comments lines train"),
     Command(commands.fit, "model", "rank max-terms", one_of="lines train"),
-    Command(commands.refresh, "model lines updates", "rank max-terms"),
+    Command(commands.refresh, "model lines updates"),
+    Command(commands.retrain, "model lines comments test-lines output", f"{LEXICONS} {VOTE}"),
     Command(commands.update_vocabulary, "statistics lines updates output", "max-terms"),
     Command(commands.update_index, "model index lines updates"),
     Command(commands.describe, "model", "top concepts documents"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators.cleaning import extract_terms
 from undertone.operators.corpus import assign_doc_ids, with_terms
+from undertone.operators.partitioning import run_concurrently
 from undertone.operators.tuning import rank_grid, tune_grid
 from undertone.sources.folders import Folder
 from undertone.sources.lexicons import Lexicons
-from undertone.sources.tables import replace_table
+from undertone.sources.tables import fingerprint, replace_table
 from undertone.sources.text_files import file_lines, read_labeled_files
 
 HAND_OFF_SCHEMA = "doc_id bigint, text string, corpus string, label string"
@@ -41,17 +42,22 @@ def tune_from_raw_files(
 ) -> DataFrame:
     """Clean whole comment files into ``hand_off``, and return the ranked grid of what it holds.
 
-    A complete hand-off is used as it is, so a stopped run resumes without cleaning again. It is
-    Parquet rather than text because the ids that break ties between neighbours must survive.
+    A complete hand-off of the same files and lexicons is used as it is, so a stopped run resumes
+    without cleaning again; one of other inputs is refused. It is Parquet rather than text because
+    the ids that break ties between neighbours must survive.
     """
     spark = files.sparkSession
     folder = Folder(spark, hand_off)
     table = (folder / "lines").path
+    sources = {"files": files, **lexicons.tables()}
+    inputs = dict(zip(sources, run_concurrently(spark, fingerprint, sources.values())))
     if not folder.is_complete():
         cleaned = extract_terms(train_and_test_lines(files), lexicons)
         as_text = cleaned.selectExpr("doc_id", "array_join(terms, ' ') AS text", "corpus", "label")
         replace_table(as_text, table, "corpus", "label")
-        folder.mark_complete()
+        folder.mark_complete(inputs)
+    elif changed := [name for name, _ in inputs.items() - folder.facts().items()]:
+        raise ValueError(f"{hand_off} was made from other {', '.join(sorted(changed))}.")
 
     # Spark reads the folder of an empty label back as null.
     lines = with_terms(spark.read.schema(HAND_OFF_SCHEMA).parquet(table).fillna("", "label"))

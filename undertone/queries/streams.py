@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators.vocabulary import build_vocabulary
-from undertone.operators.voting import VoteClassifier
-from undertone.queries.inputs import (
-    fitted_model,
-    requests_of_kind,
-    saved_model_path,
-    training_documents,
-)
+from undertone.queries.inputs import requests_of_kind, saved_model_path, training_documents
 from undertone.sources.lexicons import read_lexicon_tables
-from undertone.sources.models import load_model
 from undertone.sources.replay import replay_table
 from undertone.sources.tables import read_table
 from undertone.sources.workspace import scratch_path
@@ -33,8 +26,7 @@ def stream_clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live moderation: clean and classify comments as they arrive, with a saved model."""
-    model = load_model(spark, saved_model_path(spark, data_dir))
-    return _replay_feed(spark, data_dir, comments.ScoreComments, VoteClassifier(model))
+    return _replay_feed(spark, data_dir, comments.ScoreComments, saved_model_path(spark, data_dir))
 
 
 def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +36,8 @@ def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the live classifier hour by hour: its flag rate, precision and recall."""
-    classifier = VoteClassifier(fitted_model(spark, data_dir))
-    return _replay_feed(spark, data_dir, comments.HourlyFlagRates, classifier)
+    model_path = saved_model_path(spark, data_dir)
+    return _replay_feed(spark, data_dir, comments.HourlyFlagRates, model_path)
 
 
 def stream_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +48,9 @@ def stream_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ten best-matching comments seen so far for each saved multi-term search."""
-    space = fitted_model(spark, data_dir).space
+    model_path = saved_model_path(spark, data_dir)
     requests = requests_of_kind(spark, data_dir, "query")
-    return _replay_feed(spark, data_dir, comments.StandingSearches, space, requests)
+    return _replay_feed(spark, data_dir, comments.StandingSearches, model_path, requests)
 
 
 def stream_upsert_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.operators import concepts
+from undertone.operators.cleaning import extract_terms
 from undertone.operators.concepts import by_concept
 from undertone.operators.corpus import apply_updates, with_terms
 from undertone.operators.model import fit_model
 from undertone.operators.partitioning import run_concurrently
+from undertone.plans import retraining
 from undertone.plans.maintenance import StoredIndex, StoredStatistics
 from undertone.plans.modelling import refresh_model
-from undertone.queries.inputs import fitted_model, saved_model_path, training_texts
+from undertone.queries.inputs import (
+    fitted_model,
+    held_out_lines,
+    raw_feed,
+    saved_model_path,
+    training_texts,
+)
+from undertone.sources.lexicons import read_lexicon_tables
 from undertone.sources.tables import read_table
 from undertone.sources.workspace import scratch_path
 
@@ -50,6 +59,18 @@ def refresh_lsa_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_sigma.select("concept", "term", "sigma", "v")
 
 
+def retrain_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit with the moderators' reviews; show both models' results and which one is served."""
+    reviewed = raw_feed(spark, data_dir, "label").where("label IS NOT NULL")
+    return retraining.retrain_from_reviews(
+        training_texts(spark, data_dir),
+        extract_terms(reviewed, read_lexicon_tables(spark, data_dir)),
+        held_out_lines(spark, data_dir),
+        saved_model_path(spark, data_dir),
+        scratch_path(spark, "retraining"),
+    )
+
+
 def concept_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each concept survives the updates, to decide whether to replace the served model."""
     lines, updates = _lines_and_updates(spark, data_dir)

@@ -2,8 +2,13 @@
 
 Batch ``n`` writes ``<path>/<table>/batch=n`` for each table, and then one marker. Readers see
 only marked batches, so the tables change together, and a repeated batch changes nothing.
+
+However many batches there are, a read touches few folders. A table that combines its rows writes
+snapshots. One that accumulates them is compacted: every 16 batches are copied into one run under
+``_runs``, every 16 such runs into a longer one, and so on.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -12,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from undertone.operators.partitioning import run_concurrently
 from undertone.sources.folders import Folder
 
+RUNS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,8 +50,15 @@ class IncrementalTables:
 
     def n_batches(self) -> int:
         """How many batches are complete, which is also the number of the next."""
-        while self._marker(self._known_batches).is_complete():
-            self._known_batches += 1
+
+        def is_missing(number: int) -> bool:
+            return not self._marker(number).is_complete()
+
+        # Markers have no gaps, so doubling and halving a step finds their end in few probes.
+        known, step = self._known_batches, 0
+        while not is_missing(known + step):
+            step = 2 * step + 1
+        self._known_batches = bisect_left(range(known + step), True, known, key=is_missing)
         return self._known_batches
 
     def read(self, name: str) -> DataFrame:
@@ -54,13 +68,18 @@ class IncrementalTables:
     def append(self, changes: Mapping[str, DataFrame]) -> None:
         """Add a batch of rows, already combined among themselves, to every table."""
         number = self.n_batches()
+        own = range(number, number + 1)
 
         def write(name: str) -> None:
             table, rows = self._tables[name], changes[name]
             if table.combine and number > 0 and number % table.snapshot_every == 0:
                 rows = self._with_changes(name, rows)
             # Only an unfinished attempt at this very batch can have left files here.
-            rows.write.mode("overwrite").parquet(self._part(name, number))
+            rows.write.mode("overwrite").parquet(self._part(name, own))
+            if table.combine is None and len(merged := _runs(number + 1)[-1]) > 1:
+                parts = [run for run in _runs(number) if run.start >= merged.start]
+                compacted = self._scan(name, [*parts, own])
+                compacted.write.mode("overwrite").parquet(self._part(name, merged))
 
         run_concurrently(self._spark, write, self._tables)
         self._marker(number).mark_complete()
@@ -69,11 +88,12 @@ class IncrementalTables:
         """The last snapshot, combined with the batches since and with ``changes``."""
         table, end = self._tables[name], self.n_batches()
         if table.combine is None or end == 0:
-            return self._scan(name, range(end))
+            return self._scan(name, _runs(end))
         start = end - 1 - (end - 1) % table.snapshot_every
-        snapshot = self._scan(name, range(start, start + 1))
-        if start + 1 < end:
-            stored = self._scan(name, range(start + 1, end))
+        first, *later = (range(number, number + 1) for number in range(start, end))
+        snapshot = self._scan(name, [first])
+        if later:
+            stored = self._scan(name, later)
             changes = stored if changes is None else stored.unionByName(changes)
         if changes is None:
             return snapshot
@@ -84,12 +104,24 @@ class IncrementalTables:
         combined = table.combine(affected.unionByName(changes))
         return snapshot.join(touched, table.key, "left_anti").unionByName(combined)
 
-    def _scan(self, name: str, numbers: range) -> DataFrame:
-        paths = [self._part(name, number) for number in numbers]
+    def _scan(self, name: str, runs: list[range]) -> DataFrame:
+        paths = [self._part(name, run) for run in runs]
         return self._spark.read.schema(self._tables[name].schema).parquet(*paths)
 
-    def _part(self, name: str, number: int) -> str:
-        return (self.folder / name / f"batch={number}").path
+    def _part(self, name: str, run: range) -> str:
+        folder = f"batch={run[0]}" if len(run) == 1 else f"_runs/{run[0]}-{run[-1]}"
+        return (self.folder / name / folder).path
 
     def _marker(self, number: int) -> Folder:
         return self.folder / "_batches" / str(number)
+
+
+def _runs(n_batches: int) -> list[range]:
+    """The runs that hold so many batches of an accumulating table, in order."""
+    runs, end, size = [], n_batches, 1
+    while end:
+        while end % (size * RUNS_PER_MERGE):
+            runs.append(range(end - size, end))
+            end -= size
+        size *= RUNS_PER_MERGE
+    return runs[::-1]

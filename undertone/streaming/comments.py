@@ -6,12 +6,13 @@ remembers every id, and late comments correct the totals of their own hour or da
 
 from abc import abstractmethod
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from undertone.defaults import TOP_N
+from undertone.defaults import CLASSES, NEIGHBORS, THRESHOLD, TOP_N, Classes
 from undertone.functions.scores import level
 from undertone.functions.times import utc_day, utc_hour
 from undertone.operators.cleaning import extract_terms
@@ -21,8 +22,8 @@ from undertone.operators.evaluation import (
     confusion_counts,
     with_precision_recall,
 )
-from undertone.operators.model import ConceptSpace
 from undertone.operators.nearest import NearestIndex, ranked_matches
+from undertone.operators.partitioning import run_concurrently
 from undertone.operators.vocabulary import fit_idf, term_statistics
 from undertone.operators.voting import VoteClassifier
 from undertone.operators.windows import top_per_group
@@ -44,15 +45,17 @@ def _sum_by(key: str) -> Callable[[DataFrame], DataFrame]:
 
 
 class CommentJob(StreamJob):
-    """A job that sees each comment once, cleaned."""
+    """A job that sees each comment once, cleaned with the lexicons of its first start."""
 
     # The columns it needs beside ``comment_id`` and ``text``, and the comments it wants.
     columns: tuple[str, ...] = ()
     condition = "true"
 
     def __init__(self, path: str, lexicons: Lexicons, tables: Mapping[str, Table]):
-        super().__init__(lexicons.stopwords.sparkSession, path, tables)
-        self._lexicons = lexicons.snapshot()
+        spark, named = lexicons.stopwords.sparkSession, lexicons.tables().items()
+        super().__init__(spark, path, tables)
+        pinned = run_concurrently(spark, lambda pair: self.pin_table(*pair), named)
+        self._lexicons = Lexicons(*pinned)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = stream.where(self.condition).select("comment_id", *self.columns, "text")
@@ -83,15 +86,35 @@ class CleanComments(CommentJob):
         return self.store.read("cleaned")
 
 
-class ScoreComments(CommentJob):
+class ClassifyingJob(CommentJob):
+    """A job that classifies with the model version and the settings of its first start."""
+
+    tables: Mapping[str, Table]
+
+    def __init__(
+        self,
+        path: str,
+        lexicons: Lexicons,
+        model_path: str,
+        neighbors: int = NEIGHBORS,
+        threshold: float = THRESHOLD,
+        classes: Classes = CLASSES,
+    ):
+        super().__init__(path, lexicons, self.tables)
+        settings = {"neighbors": neighbors, "threshold": threshold}
+        model = self.pin_model(model_path, **settings, **asdict(classes))
+        self._classifier = VoteClassifier(model, **settings, classes=classes)
+
+
+class ScoreComments(ClassifyingJob):
     """A table of every comment's ``topic_score`` and ``predicted_label``."""
 
     columns = ("article_id",)
-
-    def __init__(self, path: str, lexicons: Lexicons, classifier: VoteClassifier):
-        schema = "comment_id bigint, article_id bigint, topic_score double, predicted_label string"
-        super().__init__(path, lexicons, {"predictions": Table(schema)})
-        self._classifier = classifier
+    tables = {
+        "predictions": Table(
+            "comment_id bigint, article_id bigint, topic_score double, predicted_label string"
+        )
+    }
 
     def changes_from_terms(self, comments: DataFrame) -> dict[str, DataFrame]:
         return {"predictions": self._classifier.classify(comments)}
@@ -113,17 +136,18 @@ class TermStatistics(CommentJob):
         return fit_idf(self.store.read("statistics"))
 
 
-class HourlyFlagRates(CommentJob):
+class HourlyFlagRates(ClassifyingJob):
     """Per posting hour, how much is flagged, and precision and recall on reviewed comments."""
 
     columns = ("label", "posted_at")
     condition = "posted_at IS NOT NULL"
-
-    def __init__(self, path: str, lexicons: Lexicons, classifier: VoteClassifier):
-        counts = ", ".join(f"{name} bigint" for name in CONFUSION_COLUMNS)
-        schema = f"hour_start timestamp, n_comments bigint, n_flagged bigint, {counts}"
-        super().__init__(path, lexicons, {"hours": Table(schema, _sum_by("hour_start"))})
-        self._classifier = classifier
+    tables = {
+        "hours": Table(
+            "hour_start timestamp, n_comments bigint, n_flagged bigint, "
+            + ", ".join(f"{name} bigint" for name in CONFUSION_COLUMNS),
+            _sum_by("hour_start"),
+        )
+    }
 
     def changes_from_terms(self, comments: DataFrame) -> dict[str, DataFrame]:
         classes, predictions = self._classifier.classes, self._classifier.classify(comments)
@@ -160,7 +184,7 @@ class VocabularyDrift(CommentJob):
         first_seen = Table("term string, day date", _earliest_days, SNAPSHOT_EVERY, key="term")
         tables = {"days": Table(days, _sum_by("day")), "first_seen": first_seen}
         super().__init__(path, lexicons, tables)
-        self._known = F.broadcast(materialize(vocabulary.select("term", "term_id")))
+        self._known = F.broadcast(self.pin_table("terms", vocabulary.select("term", "term_id")))
 
     def changes_from_terms(self, comments: DataFrame) -> dict[str, DataFrame]:
         occurrences = comments.select(
@@ -206,19 +230,18 @@ class StandingSearches(CommentJob):
         self,
         path: str,
         lexicons: Lexicons,
-        space: ConceptSpace,
+        model_path: str,
         requests: DataFrame,
         n: int = TOP_N,
     ):
         schema = "request_id bigint, rank int, comment_id bigint, score double"
         super().__init__(path, lexicons, {"matches": Table(schema, partial(_best_comments, n=n))})
-        self._space, self._n = space, n
-        vector = space.project("terms").alias("vector")
-        self._probes = materialize(requests.select("request_id", vector))
+        self._space, self._n = self.pin_model(model_path, n=n).space, n
+        searches = self.pin_table("requests", requests.select("request_id", "terms"))
+        self._probes = materialize(self._space.project(searches).drop("terms"))
 
     def changes_from_terms(self, comments: DataFrame) -> dict[str, DataFrame]:
-        vector = self._space.embed("terms").alias("vector")
-        items = materialize(comments.select("comment_id", vector))
+        items = self._space.embed(comments, "vector").drop("terms")
         matched = NearestIndex(items, self._space.rank, self._n, "comment_id").search(self._probes)
         return {"matches": ranked_matches(matched, "comment_id", "score")}
 

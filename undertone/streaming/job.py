@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from undertone.operators.model import LsaModel
 from undertone.sources.increments import IncrementalTables, Table
+from undertone.sources.models import load_model, served_version
 from undertone.sources.workspace import is_single_machine
 
 # Remembered ids never expire, so they are kept on disk rather than on the heap.
@@ -23,7 +25,8 @@ class StreamJob(ABC):
     """A stream that keeps tables under ``path`` current.
 
     The stream's checkpoint lies beside the tables. After a stop Spark repeats the unfinished
-    batch under its old number, and the tables know whether they already hold it.
+    batch under its old number, and the tables know whether they already hold it. What else the
+    results depend on is *pinned* there at the first start, so that a restart changes nothing.
     """
 
     # How many batches the tables hold before the stream's first.
@@ -32,6 +35,32 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
         self.store = IncrementalTables(spark, path, tables)
 
+    def pin_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows that were given under this name when the job first started."""
+        folder = self.store.folder / "_pinned" / name
+        table = (folder / "rows").path
+        if not folder.is_complete():
+            # Only an unfinished attempt at this very step can have left files here.
+            rows.write.mode("overwrite").parquet(table)
+            folder.mark_complete()
+        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+    def pin_model(self, model_path: str, **settings) -> LsaModel:
+        """The version that ``model_path`` served when the job first started.
+
+        Raises if that version has been replaced since, or is to be used with other ``settings``.
+        """
+        folder = self.store.folder / "_pinned" / "model"
+        pinned = folder.facts() if folder.is_complete() else None
+        version = pinned["version"] if pinned else served_version(folder.spark, model_path).path
+        model = load_model(folder.spark, version)
+        facts = {"version": version, "fingerprint": model.space.fingerprint, **settings}
+        if pinned is None:
+            folder.mark_complete(facts)
+        elif pinned != facts:
+            raise ValueError(f"{self.store.folder.path} was started with {pinned}, not {facts}.")
+        return model
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
         return stream
