@@ -21,7 +21,7 @@ from undertone.sources.workspace import materialize
 
 # Each signal enters as it is and by its square root, so its effect can level off or turn.
 N_FEATURES = 2 * len(SIGNALS)
-RIDGE = 1e-3
+RIDGE = 1e-4
 MAX_NEWTON_STEPS = 50
 # Strengths lie within this of zero and quantiles fall on hundredths, which bounds the histogram.
 MAX_STRENGTH = 100

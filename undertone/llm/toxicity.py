@@ -24,12 +24,14 @@ from undertone.sources.workspace import materialize
 
 STEM_BYTES = (4, 5, 6, 7)
 CUE_BITS = 22
+# Cue counts are taken per hundred words, as if each text had this many harmless words more.
+PADDING_WORDS = 50
 # A cue is kept if it is this many times as common in confirmed documents as in unlabelled ones,
 # and the difference is this many standard errors.
 MIN_LIFT = 2
 MIN_EVIDENCE = 2.5
-# Cue counts are taken per hundred words, as if each text had this many harmless words more.
-PADDING_WORDS = 50
+# In that comparison every text counts as two hundred words, with at most three uses of a cue.
+USES_PER_TEXT = "least(2 * value * value, 3)"
 
 STEPS = 300
 LEARNING_RATE = 0.3
@@ -140,17 +142,20 @@ def _telling_cues(examples: DataFrame, limit: int) -> np.ndarray:
     sizes = examples.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
     n_confirmed, n_unlabelled = (max(size, 1) for size in sizes)
     present = examples.select("confirmed", _sparse_row(None)).selectExpr(
-        "confirmed", "explode(row.columns) AS cue"
+        "confirmed", "inline(arrays_zip(row.columns, row.values)) AS (cue, value)"
     )
+    # Whole millionths add up to the same in any order.
+    uses = f"bigint({USES_PER_TEXT} * 1e6)"
     rates = present.groupBy("cue").agg(
-        F.expr(f"count_if(confirmed) / {n_confirmed} AS rate"),
-        F.expr(f"(count_if(NOT confirmed) + 1) / {n_unlabelled} AS usual"),
+        F.expr(f"sum(if(confirmed, {uses}, 0)) / 1e6 / {n_confirmed} AS rate"),
+        F.expr(f"(sum(if(confirmed, 0, {uses})) / 1e6 + 1) / {n_unlabelled} AS usual"),
+        F.expr("count_if(confirmed) AS n_texts"),
     )
     # The square root of a rate has about the same standard error whatever the rate is.
     error = (1 / n_confirmed + 1 / n_unlabelled) ** 0.5 / 2
     evidence = (F.sqrt("rate") - F.sqrt("usual")) / error
     telling = rates.where(evidence >= MIN_EVIDENCE).where(f"rate >= {MIN_LIFT} * usual")
-    best = telling.orderBy(evidence.desc(), "cue").limit(limit)
+    best = telling.where("n_texts > 1").orderBy(evidence.desc(), "cue").limit(limit)
     return np.sort(best.toArrow()["cue"].to_numpy())
 
 
