@@ -7,6 +7,7 @@ bytes.
 
 import base64
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +61,28 @@ class ByteBpe:
 
         There are no special tokens: their spellings are ordinary text.
         """
+        return map_slices(self._encoder(), whole_text(text), "array<int>", SLICE_BYTES)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that token ids stand for; none for a null or empty list.
+
+        A null or unknown id gives U+FFFD. The result is binary because a part of a text's tokens
+        need not end at a character.
+        """
+        return map_slices(self._decoder(), ids, "binary")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and those ``decoded`` again, by one Python worker."""
+        encode, decode = self._encoder(), self._decoder()
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        kind = "struct<ids: array<int>, decoded: binary>"
+        return map_slices(there_and_back, whole_text(text), kind, SLICE_BYTES)
+
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
         pattern, memo = self._pattern, {}
         tokens, perfect_hash, merges = self._tokens, self._perfect_hash, self._merges
 
@@ -80,14 +103,9 @@ class ByteBpe:
             ids = _interleave(whole_ids, is_token, merged).take(occurrences.indices)
             return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
-        return map_slices(encode_slice, whole_text(text), "array<int>", SLICE_BYTES)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that token ids stand for; none for a null or empty list.
+        return encode_slice
 
-        A null or unknown id gives U+FFFD. The result is binary because a part of a text's tokens
-        need not end at a character.
-        """
+    def _decoder(self) -> Callable[[pa.Array], pa.Array]:
         tokens = self._tokens
 
         def decode_slice(id_lists: pa.Array) -> pa.Array:
@@ -97,7 +115,7 @@ class ByteBpe:
             sizes = pc.list_value_length(id_lists).fill_null(0).to_numpy()
             return pc.binary_join(to_lists(spellings, sizes), b"")
 
-        return map_slices(decode_slice, ids, "binary")
+        return decode_slice
 
 
 def _hash_strings(strings: pa.Array) -> np.ndarray:

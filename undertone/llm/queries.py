@@ -62,12 +62,12 @@ def _marking_held_out(scores: DataFrame) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what they decode to."""
     bpe = ByteBpe(spark, read_rank_file(tokenizer_path(RANK_FILE)))
-    encoded = _documents(spark, data_dir).select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.withColumn("decoded", bpe.decode("ids")).selectExpr(
+    trips = _documents(spark, data_dir).select("doc_id", bpe.round_trip("text").alias("trip"))
+    return trips.selectExpr(
         "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(ids, ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(array_join(trip.ids, ','), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
     )
 
 
