@@ -47,12 +47,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again, and ``round_trip`` tells that they gave back the text.
     """
     bpe = ByteBpe(spark, read_rank_file(tokenizer_path(RANK_FILE)))
-    encoded = spread(docs.select("doc_id", "text")).withColumn("token_ids", bpe.encode("text"))
-    return encoded.select(
+    trips = spread(docs.select("doc_id", "text")).withColumn("trip", bpe.round_trip("text"))
+    return trips.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (bpe.decode("token_ids") == whole_text("text").cast("binary")).alias("round_trip"),
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == whole_text("text").cast("binary")).alias("round_trip"),
     )
 
 
