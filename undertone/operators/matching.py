@@ -67,7 +67,7 @@ class Matcher:
         order = [F.expr("found[0].level").desc(), F.expr("found[0].preference").desc()]
         ranked = F.expr(f"slice(sort_array(flatten(collect_list(found)), false), 1, {self.k})")
         lists = top_per_group(challengers, ["probe_id"], order, self.k)
-        best = lists.groupBy("probe_id").agg(ranked.alias("matches"))
+        best = lists.groupBy("probe_id").agg(ranked.alias("matches")).hint("merge")
         none = F.array().cast(ArrayType(self.match_type))
         return probes.join(best, "probe_id", "left").withColumn("matches", F.nvl("matches", none))
 

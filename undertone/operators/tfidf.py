@@ -35,15 +35,21 @@ class Vectorizer:
 
     def with_weights(self, rows: DataFrame) -> DataFrame:
         """Add ``tfidf``, each count times its term's idf."""
-        idf = self.vocabulary["idf"].to_numpy()
+        idf = self._columns["idf"].to_numpy()
         weigh = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="tfidf")
         return weigh.transform(self.with_counts(rows)).drop("tf")
 
+    @property
+    def _columns(self) -> pa.Table:
+        """MLlib needs a column, so an empty vocabulary gets one that no term can match."""
+        blank = pa.table({"term": pa.nulls(1, pa.string()), "idf": [0.0]})
+        return self.vocabulary if len(self.vocabulary) else blank
+
     @cached_property
     def _counter(self) -> CountVectorizerModel:
         # from_vocabulary would make one call to the JVM per term; a table crosses over at once.
         spark = self.spark._jvm.org.apache.spark
-        table = self.spark.createDataFrame(self.vocabulary.select(["term"]))._jdf
+        table = self.spark.createDataFrame(self._columns.select(["term"]))._jdf
         terms = getattr(table, "as")(spark.sql.Encoders.STRING()).collect()
         counter = CountVectorizerModel(spark.ml.feature.CountVectorizerModel(terms))
         return counter.setInputCol("terms").setOutputCol("tf")
