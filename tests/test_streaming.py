@@ -57,11 +57,11 @@ def test_crashes_and_changed_inputs_change_nothing(
     def catch_up():
         return JOBS[job](sources).catch_up(read_stream(spark, str(inbox), table, files_per_batch=1))
 
-    def crash_before(folder):
+    def crash_before(folder, facts):
         raise OSError("power cut")
 
-    def crash_after(folder):
-        mark_complete(folder)
+    def crash_after(folder, facts):
+        mark_complete(folder, facts)
         raise OSError("power cut")
 
     write_table(inbox / "first.parquet", table, rows[2::3])

@@ -9,7 +9,6 @@ from undertone.operators.evaluation import confusion_counts, with_precision_reca
 from undertone.operators.model import fit_model
 from undertone.operators.voting import VoteClassifier
 from undertone.sources.models import load_model, save_model, served_version
-from undertone.sources.tables import replace_table
 from undertone.sources.workspace import materialize
 
 
@@ -33,8 +32,8 @@ def retrain_from_reviews(
         reviewed: ``comment_id``, ``label`` and ``terms`` of each distinct reviewed comment.
         test: ``query_id``, ``label`` and ``terms`` of the held-out lines.
         model_path: the saved model that is being served.
-        output: gets the ``candidate``, the ``comparison``, and the ``origins`` of the candidate's
-            documents. They are numbered anew, comments last, so that those win ties.
+        output: a new folder for the ``candidate``, the ``comparison``, and the ``origins`` of the
+            candidate's documents. They are numbered anew, comments last, so that those win ties.
         neighbors: the voters per held-out line.
         threshold: the score above which a line is flagged.
         classes: the names of the two classes.
@@ -46,7 +45,7 @@ def retrain_from_reviews(
     old = with_terms(lines).selectExpr("false AS is_comment", "doc_id AS id", "label", "terms")
     new = reviewed.selectExpr("true AS is_comment", "comment_id AS id", "label", "terms")
     corpus = assign_doc_ids(old.union(new), "is_comment", "id")
-    replace_table(corpus.select("doc_id", "is_comment", "id"), f"{output}/origins")
+    corpus.select("doc_id", "is_comment", "id").write.parquet(f"{output}/origins")
     fitted = fit_model(corpus.select("doc_id", "label", "terms"), **settings)
     save_model(fitted, f"{output}/candidate", **settings)
 
@@ -77,7 +76,8 @@ def retrain_from_reviews(
     after, before = reports.fillna(0.0).orderBy("model").collect()
     passed = after.precision >= before.precision and after.recall >= before.recall
     served = F.col("model") == ("candidate" if passed else "current")
-    comparison = replace_table(reports.withColumn("served", served), f"{output}/comparison")
+    comparison = reports.withColumn("served", served)
+    comparison.write.parquet(f"{output}/comparison")
     if passed:
         save_model(models["candidate"], model_path, **settings)
     return comparison

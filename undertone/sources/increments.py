@@ -8,6 +8,7 @@ snapshots. One that accumulates them is compacted: every 16 batches are copied i
 ``_runs``, every 16 such runs into a longer one, and so on.
 """
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -68,7 +69,7 @@ class IncrementalTables:
     def append(self, changes: Mapping[str, DataFrame]) -> None:
         """Add a batch of rows, already combined among themselves, to every table."""
         number = self.n_batches()
-        own = range(number, number + 1)
+        own, attempt = range(number, number + 1), uuid.uuid4().hex
 
         def write(name: str) -> None:
             table, rows = self._tables[name], changes[name]
@@ -78,11 +79,10 @@ class IncrementalTables:
             rows.write.mode("overwrite").parquet(self._part(name, own))
             if table.combine is None and len(merged := _runs(number + 1)[-1]) > 1:
                 parts = [run for run in _runs(number) if run.start >= merged.start]
-                compacted = self._scan(name, [*parts, own])
-                compacted.write.mode("overwrite").parquet(self._part(name, merged))
+                self._scan(name, [*parts, own]).write.parquet(self._part(name, merged, attempt))
 
         run_concurrently(self._spark, write, self._tables)
-        self._marker(number).mark_complete()
+        self._marker(number).mark_complete({"attempt": attempt})
 
     def _with_changes(self, name: str, changes: DataFrame | None) -> DataFrame:
         """The last snapshot, combined with the batches since and with ``changes``."""
@@ -108,9 +108,12 @@ class IncrementalTables:
         paths = [self._part(name, run) for run in runs]
         return self._spark.read.schema(self._tables[name].schema).parquet(*paths)
 
-    def _part(self, name: str, run: range) -> str:
-        folder = f"batch={run[0]}" if len(run) == 1 else f"_runs/{run[0]}-{run[-1]}"
-        return (self.folder / name / folder).path
+    def _part(self, name: str, run: range, attempt: str | None = None) -> str:
+        """A batch's folder, or a run's as written by the attempt that completed its last batch."""
+        if len(run) == 1:
+            return (self.folder / name / f"batch={run[0]}").path
+        attempt = attempt or self._marker(run[-1]).facts()["attempt"]
+        return (self.folder / name / "_runs" / attempt / f"{run[0]}-{run[-1]}").path
 
     def _marker(self, number: int) -> Folder:
         return self.folder / "_batches" / str(number)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: micro-batches that land exactly once in incremental tables."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -38,12 +39,12 @@ class StreamJob(ABC):
     def pin_table(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows that were given under this name when the job first started."""
         folder = self.store.folder / "_pinned" / name
-        table = (folder / "rows").path
         if not folder.is_complete():
-            # Only an unfinished attempt at this very step can have left files here.
-            rows.write.mode("overwrite").parquet(table)
-            folder.mark_complete()
-        return rows.sparkSession.read.schema(rows.schema).parquet(table)
+            attempt = uuid.uuid4().hex
+            rows.write.parquet((folder / attempt).path)
+            folder.mark_complete({"attempt": attempt})
+        pinned = folder / folder.facts()["attempt"]
+        return rows.sparkSession.read.schema(rows.schema).parquet(pinned.path)
 
     def pin_model(self, model_path: str, **settings) -> LsaModel:
         """The version that ``model_path`` served when the job first started.
