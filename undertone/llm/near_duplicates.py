@@ -28,8 +28,10 @@ from undertone.llm.shingles import SHINGLE_WORDS
 from undertone.llm.weighted_minhash import band_keys, draw_pools, weighted_samples
 from undertone.sources.workspace import ScratchTables, materialize, releasing_shuffles
 
-# A bucket is cut into tiles of documents that have about this many shingles together.
+# A bucket is cut into tiles of documents that have about this many shingles together. Tiles that
+# meet each other are large, to be copied less often. Those that only meet a pivot can be small.
 TILE_SHINGLES = 200_000
+PIVOT_TILE_SHINGLES = 8000
 
 
 @dataclass(frozen=True)
@@ -127,11 +129,11 @@ def _buckets(spark: SparkSession, rule: SimilarityRule) -> Column:
 
 
 def _followers(originals: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The members of each ``bucket`` but its ``pivot``, and into how many tiles they are cut."""
+    """The members of each ``bucket`` but its ``pivot``, with the ``bucket_size`` in shingles."""
     members = originals.selectExpr("doc_id", "mean_idf", "size", "explode(buckets) AS bucket")
     buckets = members.groupBy("bucket").agg(
         F.expr("min(struct(mean_idf, doc_id)).doc_id AS pivot"),
-        F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS n_tiles"),
+        F.expr("sum(size) AS bucket_size"),
         F.expr("count(*) AS n_members"),
     )
     shared = scratch.keep(buckets.where("n_members > 1").drop("n_members"))
@@ -145,7 +147,8 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _pivot_tasks(followers: DataFrame) -> DataFrame:
     """Tasks in which a pivot probes a tile of its followers, each once for all bands."""
-    pairs = followers.groupBy("pivot", "doc_id").agg(F.max("n_tiles").alias("n_tiles"))
+    n_tiles = F.expr(f"ceil(max(bucket_size) / {PIVOT_TILE_SHINGLES}) AS n_tiles")
+    pairs = followers.groupBy("pivot", "doc_id").agg(n_tiles)
     seats = pairs.selectExpr(
         "xxhash64(pivot, pmod(xxhash64(doc_id), n_tiles)) AS task",
         "stack(2, pivot, true, doc_id, false) AS (doc_id, probes)",
@@ -162,6 +165,7 @@ def _outsider_tasks(followers: DataFrame, scratch: ScratchTables) -> DataFrame:
     )
     members = followers.join(scratch.keep(buckets.where("n_lanes > 0")), "bucket").selectExpr(
         "*",
+        f"ceil(bucket_size / {TILE_SHINGLES}) AS n_tiles",
         "pmod(xxhash64(doc_id), n_tiles) AS own_tile",
         "if(class_id <> largest, pmod(xxhash64(doc_id), n_lanes), NULL) AS own_lane",
     )
