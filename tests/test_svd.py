@@ -1,5 +1,7 @@
 """The factorization against NumPy, also on degenerate matrices."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -7,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 from tests.expected import Tables
 from undertone.operators import model, svd
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
+from undertone.operators.partitioning import run_concurrently
 from undertone.operators.svd import gram_product, rough_svd, truncated_svd
 from undertone.queries.inputs import training_lines
 from undertone.sources.workspace import materialize
@@ -119,6 +122,12 @@ def test_sample_model_matches_numpy(spark, sample_dir, truth):
     np.testing.assert_allclose(space.factors.T, truth.v, atol=1e-11)
 
 
+def test_fits_side_by_side_do_not_disturb_each_other(spark, sample_dir, truth):
+    fit = partial(fit_model, training_lines(spark, sample_dir))
+    for rank, fitted in zip((2, 4, 3), run_concurrently(spark, fit, (2, 4, 3))):
+        np.testing.assert_allclose(fitted.space.factors.T, truth.v[:, :rank], atol=1e-9)
+
+
 def test_the_distributed_product_adds_up_all_shares(spark, truth, monkeypatch, setting):
     monkeypatch.setattr(svd, "STRETCH_BYTES", 1)
     monkeypatch.setattr(svd, "TERMS_PER_GROUP", 300)

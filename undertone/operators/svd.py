@@ -4,6 +4,7 @@ Both return the leading singular values, and the right singular vectors as rows
 There are fewer than ``rank`` if the matrix's rank is lower.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -32,6 +33,9 @@ FEW_TERMS = 256
 STRETCH_BYTES = 32 * 2**20
 TERMS_PER_GROUP = 4096
 
+# ARPACK keeps its state in static variables, so fits that run side by side must take turns.
+_solver_lock = threading.Lock()
+
 
 def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
     """The exact factors of a matrix that is not all zero, by ``RowMatrix.computeSVD``.
@@ -62,7 +66,8 @@ def _compute_svd(matrix: DataFrame, rank: int) -> Factors:
     level = matrix.sparkSession._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
     cached = rows._java_matrix_wrapper._java_model.rows().persist(level)
     try:
-        result = rows.computeSVD(rank, rCond=RANK_TOLERANCE)
+        with _solver_lock:
+            result = rows.computeSVD(rank, rCond=RANK_TOLERANCE)
         return result.s.toArray(), result.V.toArray().T.copy()
     finally:
         cached.unpersist(False)
