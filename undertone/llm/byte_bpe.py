@@ -8,6 +8,7 @@ bytes.
 import base64
 from array import array
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -83,7 +84,8 @@ class ByteBpe:
         return map_slices(there_and_back, whole_text(text), kind, SLICE_BYTES)
 
     def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        pattern, memo = self._pattern, {}
+        # Holding on to the interpreter lock between matches saves a third of their time.
+        split, memo = partial(regex.findall, self._pattern, concurrent=False), {}
         tokens, perfect_hash, merges = self._tokens, self._perfect_hash, self._merges
 
         def encode_slice(texts: pa.Array) -> pa.Array:
@@ -95,9 +97,9 @@ class ByteBpe:
                 merge_pairs(symbols, pair_ranks, products)
                 return array("i", [id_ for id_ in symbols if id_ != MERGED_AWAY]).tobytes()
 
-            pieces = pa.array(map(pattern.findall, texts.to_pylist()), pa.list_(pa.binary()))
+            pieces = pa.array(map(split, texts.to_pylist()), pa.list_(pa.string()))
             occurrences = pieces.values.dictionary_encode()
-            distinct = occurrences.dictionary
+            distinct = occurrences.dictionary.cast(pa.binary())
             whole_ids, is_token = _look_up(distinct, tokens.value, *perfect_hash.value)
             merged = recall_or_compute(distinct.filter(~is_token).to_pylist(), memo, merged_ids)
             ids = _interleave(whole_ids, is_token, merged).take(occurrences.indices)
