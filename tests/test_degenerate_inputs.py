@@ -1,5 +1,7 @@
 """Tables that are empty, or too poor to yield a concept, give defined results and no errors."""
 
+from functools import cache
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -10,7 +12,7 @@ from tests.test_queries_against_sql import queries_with_sql
 from undertone.operators import clustering
 from undertone.operators.model import fit_model
 from undertone.operators.voting import scores_by_topic
-from undertone.queries import classification, cleaning, concepts, feed, search, updates
+from undertone.queries import classification, cleaning, concepts, feed, inputs, search, updates
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +33,19 @@ def test_empty_tables_match_sql(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def default_fit(spark):
+    """Fits a folder's training lines once, for all the queries that start from that model."""
+    return cache(lambda tables: fit_model(inputs.training_lines(spark, tables)))
+
+
 @pytest.mark.parametrize("query", EXACT_QUERIES)
 @pytest.mark.parametrize("folder", ["empty_dir", "flat_dir"])
-def test_a_model_without_concepts_matches_brute_force(request, spark, folder, query):
+def test_a_model_without_concepts_matches_brute_force(
+    request, spark, monkeypatch, default_fit, folder, query
+):
     tables = request.getfixturevalue(folder)
+    monkeypatch.setattr(inputs, "fit_model", lambda lines: default_fit(tables))
     assert_same_rows(query(spark, tables), getattr(Expected(tables), query.__name__)())
 
 
