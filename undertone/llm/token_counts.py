@@ -126,13 +126,14 @@ def count_tokens(spark: SparkSession, text: Column | str, rules: MergeRules) ->
         for stretches in map(special.split, texts.to_pylist()):
             words = []
             for stretch in stretches:
-                words += word_pattern.findall(_normalize(stretch))
+                words += word_pattern.findall(_normalize(stretch), concurrent=False)
             word_lists.append(words)
             n_special.append(len(stretches) - 1)
 
-        by_text = pa.array(word_lists, pa.list_(pa.binary()))
+        by_text = pa.array(word_lists, pa.list_(pa.string()))
         occurrences = by_text.values.dictionary_encode()
-        counts = recall_or_compute(occurrences.dictionary.to_pylist(), memo, count_word)
+        distinct = occurrences.dictionary.cast(pa.binary())
+        counts = recall_or_compute(distinct.to_pylist(), memo, count_word)
         running = np.cumsum(np.append(0, np.array(counts, int)[occurrences.indices.to_numpy()]))
         return pa.array(np.diff(running[by_text.offsets.to_numpy()]) + n_special)
 
