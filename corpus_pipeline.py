@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows above the quality cut. Texts without words go, and ties share their fate."""
+    """The rows above the quality cut. Wordless texts rank last, and ties share their fate."""
     return QualityFilter.train(*_training_tables(spark, sf_dir)).keep(spread(docs))
 
 
