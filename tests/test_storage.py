@@ -135,6 +135,31 @@ def test_output_replaces_earlier_output_but_no_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("partitions", [(), ("parity",)])
+def test_earlier_outputs_stay_readable_even_after_a_failed_write(spark, tmp_path, partitions):
+    def numbers(count):
+        return spark.range(count).selectExpr("id", "id % 2 AS parity")
+
+    for count in (5, 3):
+        replace_table(numbers(count), str(tmp_path), *partitions)
+    failing = numbers(1).withColumn("id", F.raise_error("disk full").cast("long"))
+    with pytest.raises(Exception, match="disk full"):
+        replace_table(failing, str(tmp_path), *partitions)
+    kept = [spark.read.parquet(str(path)) for path in (tmp_path / "_superseded").iterdir()]
+    assert sorted(table.count() for table in kept) == [3, 5]
+    assert_same_rows(replace_table(numbers(2), str(tmp_path), *partitions), [(0, 0), (1, 1)])
+
+
+def test_rows_of_an_unfinished_batch_are_kept_but_never_read(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "t" / "batch=0"))
+    store = IncrementalTables(spark, str(tmp_path), {"t": Table("id long")})
+    store.append({"t": spark.range(7, 8)})
+    assert rows_of(store.read("t")) == [(7,)]
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1
+    (unfinished,) = (tmp_path / "t" / "batch=0" / "_superseded").iterdir()
+    assert spark.read.parquet(str(unfinished)).count() == 5
+
+
 def test_intermediate_results_lie_in_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "x").startswith(configured)

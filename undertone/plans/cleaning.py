@@ -11,7 +11,7 @@ def clean_lines(lines: DataFrame, lexicons: Lexicons, output: str) -> DataFrame:
     """Write one cleaned line per row of ``corpus``, ``label`` and ``text``; return what is written.
 
     Further columns must identify each line. There is one folder per corpus and label. Earlier
-    output is replaced, and write errors raise.
+    output is superseded, and write errors raise.
     """
     write_term_lines(extract_terms(lines, lexicons), output)
     return read_term_lines(lines.sparkSession, output)

@@ -1,10 +1,13 @@
 """Folders on any file system that Spark can reach."""
 
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
+# Spark reads nothing whose name starts with an underscore.
+SUPERSEDED = "_superseded"
 
 
 class Folder:
@@ -48,16 +51,24 @@ class Folder:
         finally:
             stream.close()
 
-    def require_replaceable(self, *partition_columns: str) -> None:
-        """Fail unless the folder is new or holds nothing but an earlier Spark output.
+    def supersede(self, *partition_columns: str) -> None:
+        """Make way for new output. Earlier Spark output is kept, whole, under ``_superseded``.
 
-        This keeps a mistyped output path from overwriting unrelated files.
+        A folder that holds anything else is refused, so a mistyped path disturbs no other files.
         """
         own = ("_SUCCESS", "._SUCCESS", "_temporary", "part-", ".part-", ".spark-staging")
         own += tuple(f"{column}=" for column in partition_columns)
-        foreign = [name for name in self.names() if not name.startswith(own)]
-        if foreign:
+        earlier = [name for name in self.names() if name != SUPERSEDED]
+        if foreign := [name for name in earlier if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} holds {foreign[0]}, which is no earlier output.")
+        if not earlier:
+            return
+        kept = self / SUPERSEDED / uuid.uuid4().hex
+        file_system, location = kept.resolve()
+        file_system.mkdirs(location)
+        for name in earlier:
+            if not file_system.rename((self / name).resolve()[1], (kept / name).resolve()[1]):
+                raise OSError(f"Cannot keep {name} under {kept.path}.")
 
     def uri(self) -> str:
         """The absolute path, with the scheme of its file system."""

@@ -76,7 +76,8 @@ class IncrementalTables:
             if table.combine and number > 0 and number % table.snapshot_every == 0:
                 rows = self._with_changes(name, rows)
             # Only an unfinished attempt at this very batch can have left files here.
-            rows.write.mode("overwrite").parquet(self._part(name, own))
+            Folder(self._spark, self._part(name, own)).supersede()
+            rows.write.mode("append").parquet(self._part(name, own))
             if table.combine is None and len(merged := _runs(number + 1)[-1]) > 1:
                 parts = [run for run in _runs(number) if run.start >= merged.start]
                 self._scan(name, [*parts, own]).write.parquet(self._part(name, merged, attempt))

@@ -49,7 +49,7 @@ def fingerprint(rows: DataFrame) -> str:
 
 
 def replace_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
-    """Write ``rows`` as Parquet in place of an earlier output, and return a scan of them."""
-    Folder(rows.sparkSession, path).require_replaceable(*partition_columns)
-    rows.write.mode("overwrite").partitionBy(*partition_columns).parquet(path)
+    """Write ``rows`` as Parquet, superseding any earlier output, and return a scan of them."""
+    Folder(rows.sparkSession, path).supersede(*partition_columns)
+    rows.write.mode("append").partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -29,12 +29,12 @@ def write_term_lines(lines: DataFrame, path: str) -> None:
     """Write each row's ``terms`` as one line under ``<path>/corpus=.../label=...``.
 
     A row without terms gives a blank line, and a line break inside a term becomes a space.
-    Earlier output is replaced.
+    Earlier output is superseded.
     """
-    Folder(lines.sparkSession, path).require_replaceable("corpus")
+    Folder(lines.sparkSession, path).supersede("corpus")
     line = F.regexp_replace(F.array_join("terms", " "), r"[\r\n]", " ")
     text = lines.select("corpus", "label", line.alias("value"))
-    text.write.mode("overwrite").partitionBy("corpus", "label").text(path)
+    text.write.mode("append").partitionBy("corpus", "label").text(path)
 
 
 def read_term_lines(spark: SparkSession, path: str) -> DataFrame:
