@@ -68,6 +68,12 @@ def test_classes_match_all_pairs(spark, monkeypatch, setting, small):
     assert_same_rows(near_duplicate_classes(table(spark, documents.items())), all_pairs(documents))
 
 
+def test_a_much_repeated_id_is_weighed_once_by_its_least_text(spark):
+    rows = [(1, "b c"), (2, "a"), *[(1, "z"), (1, "b")] * 500]
+    weighed = shingle_weights.weigh_shingles(table(spark, rows), 1, 0.5, 0)
+    assert_same_rows(weighed.select("doc_id", "total_weight"), [(1, 1.0), (2, 1.0)])
+
+
 def test_weights_are_tf_idf_over_all_documents(spark):
     documents = awkward_corpus()
     weighed = shingle_weights.weigh_shingles(table(spark, documents.items()), 5, 0.5, 0)

@@ -44,7 +44,7 @@ class CountMatrix(NamedTuple):
 def weigh_shingles(
     documents: DataFrame, shingle_words: int, idf_floor: float, min_shared: float
 ) -> DataFrame:
-    """The weighted shingle set of each distinct, non-null ``doc_id``.
+    """The weighted shingle set of each distinct, non-null ``doc_id``; of repeats, the least text.
 
     A shingle that ``df`` of ``N`` documents hold weighs its count in the text times
     ``idf_floor + (1 - idf_floor) * ln((N + 1) / df) / ln(N + 1)``.
@@ -57,9 +57,12 @@ def weigh_shingles(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
-    n_docs, n_bytes = texts.selectExpr(
-        "count(DISTINCT doc_id)", "coalesce(sum(octet_length(text) + 64L), 0)"
+    n_rows, n_docs, n_bytes = texts.selectExpr(
+        "count(*)", "count(DISTINCT doc_id)", "coalesce(sum(octet_length(text) + 64L), 0)"
     ).first()
+    if n_rows > n_docs:
+        # All rows of an id would meet in one block, so they are reduced where they lie.
+        texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
     cores = documents.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), cores)
 
@@ -78,9 +81,8 @@ def weigh_shingles(
 
 
 def _count_matrix(block: pa.Table, shingle_words: int) -> CountMatrix:
-    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    doc_ids, firsts = np.unique(block["doc_id"].to_numpy(), return_index=True)
-    hashes, sizes = text_shingles(block["text"].take(firsts).combine_chunks(), shingle_words)
+    doc_ids = block["doc_id"].to_numpy()
+    hashes, sizes = text_shingles(block["text"].combine_chunks(), shingle_words)
     shingles, columns = np.unique(hashes, return_inverse=True)
     entries, tf = np.unique(owners(sizes) << 32 | columns, return_counts=True)
     return CountMatrix(doc_ids, shingles, entries >> 32, entries & 0xFFFFFFFF, tf)
