@@ -68,6 +68,21 @@ def test_classes_match_all_pairs(spark, monkeypatch, setting, small):
     assert_same_rows(near_duplicate_classes(table(spark, documents.items())), all_pairs(documents))
 
 
+def test_documents_that_share_only_a_template_are_never_compared(spark, monkeypatch):
+    documents = {n: f"{prose(0, 200)} {n} {prose(n + 1, 19)}" for n in range(200)}
+    weighed = shingle_weights.weigh_shingles(table(spark, documents.items()), 5, 0.5, 0.8)
+    assert weighed.where("digest IS NULL").isEmpty()
+    seated, links = [], near_duplicates._links
+
+    def counting_links(tasks, *arguments):
+        seated.append(tasks.count())
+        return links(tasks, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    assert_same_rows(near_duplicate_classes(table(spark, documents.items())), all_pairs(documents))
+    assert seated == [0, 0]
+
+
 def test_a_much_repeated_id_is_weighed_once_by_its_least_text(spark):
     rows = [(1, "b c"), (2, "a"), *[(1, "z"), (1, "b")] * 500]
     weighed = shingle_weights.weigh_shingles(table(spark, rows), 1, 0.5, 0)

@@ -6,9 +6,11 @@ weighted Jaccard similarity reaches the threshold. A class is a connected compon
 Pairs never become rows, however many documents share a band's bucket:
 
 1. Documents with equal weighted sets are replaced by one original.
-2. Each member of a bucket is compared with the bucket's most typical member, its pivot. That
-   joins most of a group of near copies in linear time.
-3. Where a bucket still spans several classes, those outside its largest class are compared with
+2. A member leaves a bucket if the weights alone show that it is linked to no other. That settles
+   documents that fill one template with words of their own, without any comparison.
+3. Each other member is compared with the bucket's most typical one, its pivot. That joins most of
+   a group of near copies in linear time.
+4. Where a bucket still spans several classes, those outside its largest class are compared with
    all members, in tiles of bounded size. So no link that would change a class is lost.
 """
 
@@ -77,7 +79,7 @@ def near_duplicate_classes(
         )
         sets = weighed.where("digest IS NOT NULL")
         originals = scratch.keep(_originals(sets, rule))
-        followers = scratch.keep(_followers(originals, scratch))
+        followers = scratch.keep(_followers(originals, rule, scratch))
 
         classes = connected_components(_links(_pivot_tasks(followers), sets, rule), scratch)
         rest = _links(_outsider_tasks(_with_class(followers, classes), scratch), sets, rule)
@@ -103,8 +105,8 @@ def _originals(sets: DataFrame, rule: SimilarityRule) -> DataFrame:
     """For each distinct ``digest``, its first document with its ``buckets``."""
     buckets = _buckets(sets.sparkSession, rule)
     described = sets.withColumns({"size": F.size("shingles"), "buckets": buckets})
-    first = F.min(F.struct("doc_id", "mean_idf", "size", "buckets")).alias("first")
-    return described.groupBy("digest").agg(first).select("digest", "first.*")
+    facts = F.struct("doc_id", "mean_idf", "total_weight", "private_weight", "size", "buckets")
+    return described.groupBy("digest").agg(F.min(facts).alias("first")).select("digest", "first.*")
 
 
 def _buckets(spark: SparkSession, rule: SimilarityRule) -> Column:
@@ -128,16 +130,24 @@ def _buckets(spark: SparkSession, rule: SimilarityRule) -> Column:
     return keys("digest", "shingles", "weights", "private_weight")
 
 
-def _followers(originals: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """The members of each ``bucket`` but its ``pivot``, with the ``bucket_size`` in shingles."""
-    members = originals.selectExpr("doc_id", "mean_idf", "size", "explode(buckets) AS bucket")
+def _followers(originals: DataFrame, rule: SimilarityRule, scratch: ScratchTables) -> DataFrame:
+    """The members of each ``bucket`` that may have a link in it, but for its ``pivot``.
+
+    A member has at most its shared weight in common with another. Their union weighs at least its
+    private weight and the other's total, which is no less than that of the bucket's lightest.
+    """
+    members = originals.withColumn("bucket", F.explode("buckets"))
     buckets = members.groupBy("bucket").agg(
         F.expr("min(struct(mean_idf, doc_id)).doc_id AS pivot"),
+        F.expr("min(total_weight) AS lightest"),
         F.expr("sum(size) AS bucket_size"),
         F.expr("count(*) AS n_members"),
     )
     shared = scratch.keep(buckets.where("n_members > 1").drop("n_members"))
-    return members.join(shared, "bucket").where("doc_id <> pivot").drop("mean_idf")
+    at_best = F.expr("(total_weight - private_weight) / (private_weight + lightest)")
+    hopeful = members.join(shared, "bucket").where(at_best >= rule.threshold * (1 - 1e-9))
+    followers = hopeful.where("doc_id <> pivot")
+    return followers.select("bucket", "doc_id", "size", "pivot", "bucket_size")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -162,10 +172,10 @@ def _outsider_tasks(followers: DataFrame, scratch: ScratchTables) -> DataFrame:
     buckets = classes.groupBy("bucket").agg(
         F.expr("max(struct(size, class_id)).class_id AS largest"),
         F.expr(f"ceil((sum(size) - max(size)) / {TILE_SHINGLES}) AS n_lanes"),
+        F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS n_tiles"),
     )
     members = followers.join(scratch.keep(buckets.where("n_lanes > 0")), "bucket").selectExpr(
         "*",
-        f"ceil(bucket_size / {TILE_SHINGLES}) AS n_tiles",
         "pmod(xxhash64(doc_id), n_tiles) AS own_tile",
         "if(class_id <> largest, pmod(xxhash64(doc_id), n_lanes), NULL) AS own_lane",
     )

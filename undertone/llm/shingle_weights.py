@@ -27,7 +27,7 @@ TALLY_SCHEMA = "bucket bigint, block bigint, heads binary, tails binary, counts
 TOTALS_SCHEMA = "block bigint, bucket bigint, doc_freq array<bigint>"
 SET_SCHEMA = (
     "doc_id bigint, digest binary, shingles array<bigint>, weights array<double>,"
-    " private_weight double, mean_idf double"
+    " private_weight double, total_weight double, mean_idf double"
 )
 
 
@@ -51,9 +51,10 @@ def weigh_shingles(
 
     Returns:
         ``doc_id``; the ``shingles`` that other documents hold too, with their ``weights``; the
-        ``private_weight`` of the rest; the ``mean_idf``; and a ``digest`` of the whole set. Digest,
-        shingles and weights are null if less than ``min_shared`` of the weight is shared, as the
-        weighted Jaccard similarity to any other document is then below ``min_shared``.
+        ``private_weight`` of the rest; the ``total_weight``; the ``mean_idf``; and a ``digest`` of
+        the whole set. Digest, shingles and weights are null if less than ``min_shared`` of the
+        weight is shared, as the weighted Jaccard similarity to any other document is then below
+        ``min_shared``.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
@@ -134,6 +135,7 @@ def _weighted_sets(
             "shingles": to_lists(pa.array(shingles[listed].view(np.int64)), sizes, unique),
             "weights": to_lists(pa.array(weights[listed]), sizes, unique),
             "private_weight": private,
+            "total_weight": total,
             "mean_idf": total / np.bincount(rows, tf),
         }
     )
