@@ -9,7 +9,7 @@ of all items for vectors without any structure. So it is measured, against brute
 of the queries.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -27,6 +27,9 @@ from undertone.sources.workspace import ScratchTables, materialize, releasing_sh
 # A task compares one page of consecutive items with one lane of consecutive queries.
 PAGE_ITEMS = 4096
 LANE_QUERIES = 2048
+QUERIES_AT_ONCE = 64
+# Rounding moves a squared distance by less than this share of the two squared lengths.
+ROUNDING = 1e-10
 
 MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
@@ -155,7 +158,7 @@ def _needed_window(points: DataFrame, places: DataFrame, k: int, effort: SearchE
 
     def compare_with_all(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            yield from _closest(sample.value, batch, repeat(slice(None)), k).to_batches()
+            yield from _closest(sample.value, batch, repeat(slice(0, None)), k).to_batches()
 
     scanned = spread(points.where("is_item")).mapInArrow(compare_with_all, MATCH_SCHEMA)
     truth = materialize(_ranked(scanned, k).select("query_id", "vec_id"))
@@ -194,15 +197,16 @@ def _closest(
 ) -> pa.Table:
     """For each query, the ``k`` nearest of the items in its window."""
     ids, vectors = items["id"].to_numpy(), _matrix(items["vector"])
+    asked = to_matrix(queries["vector"], vectors.shape[1]).astype(float)
+    # One more than is wanted, since a query may be an item itself.
+    shortlists = _shortlists(asked, vectors, iter(windows), k + 1)
     query_ids, vec_ids, scores = [], [], []
-    for query_id, query, window in zip(queries["id"].to_pylist(), queries["vector"], windows):
-        distances = np.sqrt(np.square(vectors[window] - query.values.to_numpy()).sum(axis=1))
-        last = min(k, len(distances) - 1)
-        near = np.flatnonzero(distances <= np.partition(distances, last)[last])
-        near = near[ids[window][near] != query_id]
-        best = near[np.lexsort((ids[window][near], distances[near]))[:k]]
+    for query_id, query, near in zip(queries["id"].to_pylist(), asked, shortlists):
+        near = near[ids[near] != query_id]
+        distances = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
+        best = np.lexsort((ids[near], distances))[:k]
         query_ids += [query_id] * len(best)
-        vec_ids += ids[window][best].tolist()
+        vec_ids += ids[near[best]].tolist()
         scores += distances[best].tolist()
     return pa.table(
         {
@@ -213,6 +217,25 @@ def _closest(
     )
 
 
+def _shortlists(
+    asked: np.ndarray, vectors: np.ndarray, windows: Iterator[slice], n: int
+) -> Iterator[np.ndarray]:
+    """For each asked vector, the rows in its window that can be among its ``n`` nearest.
+
+    A matrix product gives all distances cheaply but blurs the small ones, so a row is passed over
+    only if it is too far away even after allowing for that.
+    """
+    squares = np.square(vectors).sum(axis=1)
+    for top in range(0, len(asked), QUERIES_AT_ONCE):
+        block = asked[top : top + QUERIES_AT_ONCE]
+        for query, products, window in zip(block, block @ vectors.T, windows):
+            lengths = squares[window] + query @ query
+            rough, error = lengths - 2 * products[window], ROUNDING * lengths
+            last = min(n, len(rough)) - 1
+            too_far = rough - error > np.partition(rough + error, last)[last]
+            yield window.start + np.flatnonzero(~too_far)
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     merged = matches.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id) AS rank"
