@@ -13,6 +13,7 @@ from undertone.functions.text import TOKEN_PATTERN, or_empty
 from undertone.operators.cleaning import Recipe, count_words, trace_words
 from undertone.operators.joins import join_by_popularity
 from undertone.sources.lexicons import Lexicons
+from undertone.sources.workspace import materialize
 
 SENTENCE_END = r"[.!?]\p{IsWhite_Space}"
 # What makes the lemma of a reading that has none.
@@ -44,7 +45,7 @@ def annotate(
         choices = (best_readings(sentence.as_py(), weights) for sentence in sentences)
         return pa.array(choices, pa.list_(pa.int32()))
 
-    words = _with_readings(count_words(rows), lexicons, readings)
+    words = materialize(_with_readings(count_words(rows), lexicons, readings))
     tokens = join_by_popularity(_sentence_tokens(rows, others), words, "word", "occurrences")
     in_order = F.expr("sort_array(collect_list(struct(position, token, readings))) AS tokens")
     sentences = tokens.groupBy(*others, "sentence_no").agg(in_order)

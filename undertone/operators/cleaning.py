@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from undertone.functions.text import is_term, strip_non_letters, tokenize
 from undertone.operators.joins import broadcast_if_small, join_by_popularity
 from undertone.sources.lexicons import Lexicons
+from undertone.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def explode_traces(
         words, measured = explode_words(rows), replace(lexicons, lemmas=lemmas, stopwords=stopwords)
         return trace_words(words, measured, recipe).selectExpr(*words.columns, *wanted)
     traces = trace_words(count_words(rows), lexicons, recipe)
-    table = traces.selectExpr("word", "occurrences", *wanted)
+    table = materialize(traces.selectExpr("word", "occurrences", *wanted))
     return join_by_popularity(explode_words(rows), table, "word", "occurrences")
 
 

@@ -1,5 +1,6 @@
 """Joins that broadcast only what has been measured, and that hot keys cannot stall."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +53,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else table
 
 
-def join_by_popularity(rows: DataFrame, table: DataFrame, key: str, popularity: str) -> DataFrame:
-    """Inner-join ``rows`` to a lookup ``table`` that counts each key's rows in ``popularity``.
+def join_by_popularity(
+    rows: DataFrame, table: DataFrame, key: str, popularity: str, max_bytes: float = math.inf
+) -> DataFrame:
+    """Inner-join ``rows`` to a stored ``table`` that counts each key's rows in ``popularity``.
 
-    A table within the broadcast limit is broadcast whole. Of a larger one, a key is broadcast if
-    its share of the rows is at least its share of the limit. Those keys fit by construction, and
-    the rest, which are joined by a shuffle, are each too rare to overload a task. ``rows`` is read
-    once: those that have their match pass through the shuffle under the number of their partition.
+    A table within the broadcast limit and ``max_bytes`` is broadcast whole. Of a larger one, a key
+    is broadcast if its share of the rows is at least its share of the limit. Those keys fit by
+    construction, and the rest, which are joined by a shuffle, are each too rare to overload a task.
+    ``rows`` is read once: those that have their match pass through the shuffle under the number of
+    their partition.
     """
-    table = materialize(table)
-    limit = broadcast_limit(table.sparkSession)
+    limit = min(broadcast_limit(table.sparkSession), max_bytes)
     row_bytes = _row_bytes_sql(table)
     size, total = table.selectExpr(f"sum({row_bytes})", f"sum({popularity})").first()
     if size is None or size <= limit:
