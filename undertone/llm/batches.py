@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A slice holds about this many bytes or list elements, plus at most one longer value.
@@ -22,6 +22,17 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each non-null ``doc_id`` once, with its whole ``text``; of several, the least.
+
+    Only ids are read to see whether any repeats, and no text is shuffled unless one does.
+    """
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    texts = texts.where("doc_id IS NOT NULL")
+    has_repeats = texts.selectExpr("count(*) > count(DISTINCT doc_id)").first()[0]
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text")) if has_repeats else texts
+
+
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items whose ``sizes`` add up to about ``limit``."""
     run = (np.cumsum(sizes) - sizes) // limit
@@ -52,6 +63,19 @@ def map_slices(
     return apply.asNondeterministic()(values)
 
 
+def map_text_rows(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``function`` to slices of the rows that hold a bounded amount of ``text``."""
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in runs_of(pc.binary_length(batch["text"]).to_numpy(), SLICE_SIZE):
+                yield from function(batch[run]).to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def rows_of(batches: Batches) -> Iterator[dict]:
     """The rows of all batches. Only a few at a time become Python objects."""
     for batch in batches:
