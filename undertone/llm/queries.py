@@ -12,7 +12,11 @@ from undertone.llm.decontamination import find_leaks
 from undertone.llm.examples import is_held_out
 from undertone.llm.filters import QualityFilter, ToxicityFilter
 from undertone.llm.licenses import known_licenses, scan_licenses
+from undertone.llm.manifest import write_manifest
+from undertone.llm.multiproof import audit, proof_digest
 from undertone.llm.near_duplicates import near_duplicate_classes
+from undertone.llm.spelling import VariantRule, group_spellings, letter_runs
+from undertone.llm.substring_dedup import remove_repeats
 from undertone.llm.token_counts import count_tokens, read_merge_rules
 from undertone.llm.warc import read_records, write_warc
 from undertone.operators.partitioning import spread
@@ -119,3 +123,23 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of each one whose id is divisible by 100."""
     embeddings = read_whole(spark, data_dir, "embeddings")
     return nearest_neighbors(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame | None = None) -> DataFrame:
+    """Commit to all documents, and verify each row of a ``copy``, or else of the table itself."""
+    documents = read_whole(spark, data_dir, "documents")
+    manifest = write_manifest(documents, scratch_path(spark, "manifest"))
+    audited = audit(manifest, documents if copy is None else copy)
+    digested = audited.withColumn("proof", proof_digest("proof"))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that an earlier one has."""
+    kept = remove_repeats(read_whole(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each longer word of the documents, with the commoner spelling that it is a variant of."""
+    return group_spellings(letter_runs(_documents(spark, data_dir), VariantRule.min_length))
