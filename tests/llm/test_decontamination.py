@@ -1,10 +1,13 @@
 """The search finds exactly the leaks that comparing every item with every document finds."""
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.made_up import ODD_TEXTS, edited, prose, shingles_of, table, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, edited, prose, table, with_clashing_columns
 from undertone.llm import queries
 from undertone.llm.decontamination import LeakRule, drop_leaked, find_leaks
 from undertone.operators.joins import BROADCAST_SETTING
@@ -22,14 +25,32 @@ TEXTS = [
     *(prose(seed) for seed in range(4000, 4040)),
 ]
 DOCUMENTS = [*enumerate(TEXTS), (None, prose(14, 14)), *[(-1, prose(60, 60))] * 2]
+# Questions made up for the test.
+SHORT_ITEMS = ["Zymurgy", "Quokka jam?", "Who mixed quartz", "Name the oddest zebra."]
+UNSPACED_ITEMS = ["月亮上最高的茶山叫什么名字？", "茶山", "コーヒーの川はどこですか", "แมวสีม่วงชื่ออะไร"]
+
+
+def words_of(text: str | None) -> list[str]:
+    spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}]", r" \g<0> ", text or "")
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced.lower())
 
 
 def all_pairs(documents: list[tuple], items: list[tuple], threshold: float) -> list[tuple]:
-    worded = {(key, text) for key, text in items if any(map(str.isalnum, text or ""))}
-    wanted = [(item_id, set(shingles_of(text))) for item_id, text in worded]
-    held = [(doc_id, set(shingles_of(text))) for doc_id, text in documents]
-    shares = [(d, i, len(a & b), len(b), len(a & b) / len(b)) for d, a in held for i, b in wanted]
-    return [row for row in shares if row[-1] >= threshold]
+    def runs(words: list[str], width: int) -> set[tuple]:
+        return set(zip(*(words[start:] for start in range(width))))
+
+    worded = [(item_id, words) for item_id, text in set(items) if (words := words_of(text))]
+    wanted = [(item_id, len(words[:5]), runs(words, len(words[:5]))) for item_id, words in worded]
+    shares = []
+    for doc_id, text in documents:
+        held = {width: runs(words_of(text), width) for width in {item[1] for item in wanted}}
+        shares += [(doc_id, key, len(held[width] & own), len(own)) for key, width, own in wanted]
+    return [(*row, row[2] / row[3]) for row in shares if row[2] / row[3] >= threshold]
+
+
+@pytest.fixture(params=[2**30, 4000, 0], ids=["in place", "joined", "joined with a full filter"])
+def route(request, setting):
+    setting(BROADCAST_SETTING, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -48,9 +69,34 @@ def test_leaks_match_all_pairs(tables, threshold):
     assert_same_rows(find_leaks(*tables, LeakRule(threshold)), expected)
 
 
-@pytest.mark.parametrize("limit", [2**30, 25_000], ids=["one shard", "several shards"])
-def test_leaked_documents_go_and_all_others_stay(tables, setting, limit):
-    setting(BROADCAST_SETTING, limit)
+def test_short_and_unspaced_items_are_found_wherever_they_are_substrings(spark, route):
+    items, filler = SHORT_ITEMS + UNSPACED_ITEMS, "今天下雨了我们在家里看书" * 200
+    inserts = [*items, "Name the zebra.", "Who mixed", "月亮上最高的", "แมวสีส้ม"]
+    texts = [f"{prose(n, 400)} {text} {prose(n + 50, 400)}" for n, text in enumerate(inserts)]
+    texts += [filler + text + filler for text in inserts]
+    benchmark = table(spark, enumerate(items), "item_id bigint, text string")
+    found = find_leaks(table(spark, enumerate(texts)), benchmark).select("doc_id", "item_id")
+    pairs = product(enumerate(texts), enumerate(items))
+    assert_same_rows(found, [(d, i) for (d, text), (i, item) in pairs if item in text])
+
+
+def test_a_large_benchmark_stays_a_table_and_costs_one_scan(spark, tables, setting, monkeypatch):
+    scanned, collected = spark.sparkContext.accumulator(0), []
+    to_arrow = type(tables[0]).toArrow
+    monkeypatch.setattr(type(tables[0]), "toArrow", lambda df: collected.append(df) or to_arrow(df))
+    setting(BROADCAST_SETTING, 4000)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    find_leaks(tables[0].mapInArrow(counting, tables[0].schema), tables[1]).count()
+    assert scanned.value == len(DOCUMENTS)
+    assert [each.columns[0] for each in collected] == ["block"]
+
+
+def test_leaked_documents_go_and_all_others_stay(tables, route):
     expected = all_pairs(DOCUMENTS, ITEMS, 0.8)
     assert_same_rows(find_leaks(*tables), expected)
     clean = [row for row in rows_of(tables[0]) if row[0] not in {leak[0] for leak in expected}]

@@ -1,35 +1,40 @@
 """Finding short benchmark items inside long documents, by size-partitioned MinHash.
 
 An item has *leaked* into a document that holds a given share of its distinct shingles, its
-containment. MinHash senses Jaccard similarity instead, and how much of that a given containment
-implies depends on both sizes. So items are partitioned by size, documents are cut into windows that
-suit each partition, and each partition gets as many hash functions as its lowest similarity needs.
-See Zhu et al., "LSH Ensemble: Internet-scale domain search" (2016).
+containment. An item shorter than a shingle is one shingle of its own width, so it has leaked where
+it occurs whole. In scripts that are written without spaces, each character is a word.
 
-One equal minimum makes a candidate, so windows need not overlap: the chances of all windows that
-hold a part of an item add up. Candidates are verified against the whole document.
+The corpus is searched in one scan, whatever the size of the benchmark. A benchmark whose index fits
+the broadcast limit is searched within each task. A larger one stays a table: the scan emits the
+signatures that pass a Bloom filter of bounded size, and these are joined with the items' own.
+Either way each candidate is verified by its exact containment in the whole document.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from undertone.llm.batches import map_slices, owners, ranges, whole_text
-from undertone.llm.shingles import SHINGLE_WORDS, mix, text_shingles
-from undertone.operators.joins import broadcast_limit, measure
-from undertone.sources.workspace import materialize
-
-MAX_WINDOW = 256
-# Upper estimates of an index's size: per stored minimum, and per byte of an item's text.
-INDEX_BYTES_PER_MINIMUM = 24
-INDEX_BYTES_PER_TEXT_BYTE = 4
-
+from undertone.kernels.arrays import to_lists
+from undertone.llm.batches import list_parts, map_slices, owners, whole_text
+from undertone.llm.containment import PartitionIndex, SizePartition
+from undertone.llm.rejection import text_mark, without_rejected
+from undertone.llm.shingles import SHINGLE_WORDS, shingle, space_characters, split_words
+from undertone.operators.joins import broadcast_limit
+from undertone.sources.workspace import ScratchTables, materialize
+
+# Upper estimates of an index's size.
+INDEX_BYTES_PER_ITEM, INDEX_BYTES_PER_MINIMUM, INDEX_BYTES_PER_SHINGLE = 64, 24, 8
+# The Bloom filter has a 64-bit block for this many shingles, as far as the broadcast limit allows.
+SHINGLES_PER_BLOCK = 3
+# A shingle sets the bits of its block that these groups of six of its own bits name.
+BLOOM_SHIFTS = (0, 6, 12, 18)
+
+ITEM = "struct<width: int, shingles: array<bigint>>"
+TRACES = "struct<held: array<bigint>, signatures: array<bigint>>"
 LEAKS = "array<struct<item_id: bigint, shared_shingles: bigint, item_shingles: bigint>>"
 LEAK = pa.struct(dict.fromkeys(("item_id", "shared_shingles", "item_shingles"), pa.int64()))
 
@@ -40,8 +45,7 @@ class LeakRule:
 
     Attributes:
         containment: the least share of an item's distinct shingles.
-        shingle_words: the length of a shingle. An item with fewer words is a single shingle, and
-            is found only in documents that consist of exactly those words.
+        shingle_words: the length of a shingle, for items that have so many words.
         miss_chance: about how likely a leak at the very threshold is to be overlooked.
     """
 
@@ -49,35 +53,26 @@ class LeakRule:
     shingle_words: int = SHINGLE_WORDS
     miss_chance: float = 1e-6
 
-    def plan(self, smallest: int, largest: int) -> tuple[int, int]:
-        """The window and the number of hash functions for items of these numbers of shingles."""
-        window = min(2 * largest, MAX_WINDOW)
-        similarity = self.containment * smallest / (window + smallest)
-        return window, math.ceil(-math.log(self.miss_chance) / similarity)
-
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """One row for each item in each document that it has leaked into. No document is shuffled.
 
-    Texts that are null or without words leak nothing and contain nothing. Repeated documents are
-    each reported, a repeated item counts once, and a null id is an id like any other.
+    Every item with a word is sought, so one that is a common word is found nearly everywhere.
+    Texts that are null or without words leak nothing and contain nothing, and very long ones are
+    searched whole. Repeated documents are each reported, a repeated item counts once, and a null id
+    is an id like any other. If either table is empty there are no rows. Other columns are ignored.
 
     Args:
         documents: ``doc_id`` and ``text``.
-        benchmark: the integer ``item_id`` and ``text``. It is cut into as many shards as it takes
-            for each one's index to fit the broadcast limit; each costs a pass over the documents.
+        benchmark: the integer ``item_id`` and ``text``.
         rule: what counts as a leak.
 
     Returns:
         ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``.
     """
-    passes = [
-        documents.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks"))
-        for leaks in _shard_searches(benchmark, rule)
-    ]
-    found = reduce(DataFrame.union, passes)
+    found = _leaks(documents.select("doc_id", "text"), benchmark, rule)
     return found.withColumn("containment", F.expr("shared_shingles / item_shingles"))
 
 
@@ -85,116 +80,179 @@ def drop_leaked(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows, with all their columns, in whose ``text`` :func:`find_leaks` finds nothing."""
-    for shard, leaks in enumerate(_shard_searches(benchmark, rule)):
-        # Ending each pass first keeps a task from holding the indexes of all shards at once.
-        documents = (materialize(documents) if shard else documents).where(F.size(leaks) == 0)
-    return documents
-
-
-def _shard_searches(benchmark: DataFrame, rule: LeakRule) -> list[Column]:
-    """For each shard of the benchmark, the leaks in the column ``text``."""
-    spark = benchmark.sparkSession
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
-    items = items.where(F.col("text").rlike(r"[\p{L}\p{M}\p{N}]"))
-    size = measure(items)
-    index_bytes = (
-        size.rows * rule.plan(1, 2)[1] * INDEX_BYTES_PER_MINIMUM
-        + size.bytes * INDEX_BYTES_PER_TEXT_BYTE
-    )
-    n_shards = max(min(math.ceil(index_bytes / max(broadcast_limit(spark), 1)), size.rows), 1)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    return [
-        _search(spark, items.where(shard == number).distinct().toArrow(), rule)
-        for number in range(n_shards)
-    ]
-
-
-def _search(spark: SparkSession, items: pa.Table, rule: LeakRule) -> Column:
-    """The leaks of the given items in the column ``text``."""
-    if not len(items):
-        return F.array().cast(LEAKS)
-    hashes, counts = text_shingles(items["text"].combine_chunks(), rule.shingle_words)
-    sets = [np.unique(part) for part in np.split(hashes, np.cumsum(counts)[:-1])]
-    sizes = np.array([len(each) for each in sets])
-    size_class = np.log2(sizes).astype(int)
-    partitions = [
-        _index_partition(np.flatnonzero(size_class == each), sets, rule)
-        for each in np.unique(size_class)
-    ]
-    index = spark.sparkContext.broadcast(
-        (items["item_id"].to_pylist(), np.concatenate(sets), sizes, partitions)
+    leaks = _leaks(documents.select("doc_id", text_mark(), "text"), benchmark, rule)
+    return without_rejected(documents, leaks)
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Replace each row's ``text`` by one row per item that has leaked into it."""
+    spark = documents.sparkSession
+    with ScratchTables(spark, "decontamination") as scratch:
+        items = scratch.keep(_shingled_items(benchmark, rule.shingle_words))
+        partitions, index_bytes = _partitions(items, rule)
+        if index_bytes > broadcast_limit(spark):
+            return materialize(_join_signatures(documents, items, partitions, rule, scratch))
+        leaks = _search_in_place(items, partitions, rule).alias("leaks")
+    keys = documents.drop("text").columns
+    return documents.select(*keys, leaks).select(*keys, F.inline("leaks"))
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(space_characters(texts))
+    return words.hashes(), words.counts
+
+
+def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """A key ``item``, ``item_id``, ``width``, distinct ``shingles`` and ``size_class`` per item."""
+
+    def describe(texts: pa.Array) -> pa.Array:
+        hashes, counts = _word_hashes(texts)
+        widths = np.minimum(counts, shingle_words).astype(np.int32)
+        shingles, sizes = shingle(hashes, counts, shingle_words)
+        for width in set(widths.tolist()) - {0, shingle_words}:
+            narrow, n_narrow = shingle(hashes, counts, width)
+            shingles[(widths == width)[owners(sizes)]] = narrow[(widths == width)[owners(n_narrow)]]
+        lists = to_lists(pa.array(shingles.view(np.int64)), sizes)
+        return pa.StructArray.from_arrays([widths, lists], ["width", "shingles"])
+
+    texts = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
+    described = texts.distinct().select("item_id", map_slices(describe, "text", ITEM).alias("it"))
+    items = described.where("it.width > 0").selectExpr(
+        "monotonically_increasing_id() AS item",
+        "item_id",
+        "it.width",
+        "array_distinct(it.shingles) AS shingles",
     )
+    return items.withColumn("size_class", F.expr("length(bin(size(shingles))) - 1"))
+
+
+def _partitions(items: DataFrame, rule: LeakRule) -> tuple[list[SizePartition], int]:
+    """One partition per width and power of two in size, and the bytes of all their indexes."""
+    sizes = items.withColumn("n", F.size("shingles")).groupBy("width", "size_class")
+    facts = sizes.agg(F.min("n"), F.max("n"), F.count("n"), F.sum("n"))
+    partitions, n_bytes = [], 0
+    for width, _, fewest, most, n_items, n_shingles in facts.collect():
+        partition = SizePartition.tuned(width, fewest, most, rule.containment, rule.miss_chance)
+        partitions.append(partition)
+        item_bytes = INDEX_BYTES_PER_ITEM + partition.n_functions * INDEX_BYTES_PER_MINIMUM
+        n_bytes += n_items * item_bytes + n_shingles * INDEX_BYTES_PER_SHINGLE
+    return partitions, n_bytes
+
+
+def _members(items: pa.Table, partition: SizePartition) -> tuple[np.ndarray, ...]:
+    """The row numbers of a partition's items, all their shingles, and how many each has."""
+    fits = (pc.equal(items[name], getattr(partition, name)) for name in ("width", "size_class"))
+    rows = np.flatnonzero(pc.and_(*fits))
+    shingles, sizes = list_parts(items["shingles"].take(rows))
+    return rows, shingles.view(np.uint64), sizes
+
+
+def _search_in_place(items: DataFrame, partitions: list[SizePartition], rule: LeakRule) -> Column:
+    """The leaks in the column ``text``, of items that have been measured as few."""
+    collected, indexes = items.toArrow(), {}
+    for partition in partitions:
+        rows, shingles, sizes = _members(collected, partition)
+        index = collected["item_id"].take(rows), PartitionIndex(partition, shingles, sizes)
+        indexes.setdefault(partition.width, []).append(index)
+    shared = items.sparkSession.sparkContext.broadcast(indexes)
 
     def search_slice(texts: pa.Array) -> pa.Array:
-        item_ids, item_shingles, item_sizes, indexes = index.value
-        item_starts = np.cumsum(item_sizes) - item_sizes
-        shingles, lengths = text_shingles(texts, rule.shingle_words)
-        starts = np.cumsum(lengths) - lengths
-        leaks = [[] for _ in lengths]
-        for partition in indexes:
-            for text, suspects in _candidates(shingles, lengths, *partition):
-                wanted = item_sizes[suspects]
-                sought = item_shingles[ranges(item_starts[suspects], wanted)]
-                present = np.isin(sought, shingles[starts[text] :][: lengths[text]])
-                shared = np.bincount(owners(wanted)[present], minlength=len(suspects))
-                for leak in np.flatnonzero(shared / wanted >= rule.containment):
-                    leaks[text].append((item_ids[suspects[leak]], shared[leak], wanted[leak]))
+        words, leaks = _word_hashes(texts), [[] for _ in range(len(texts))]
+        for width, of_that_width in shared.value.items():
+            shingles, lengths = shingle(*words, width)
+            for item_ids, index in of_that_width:
+                for text, item, n_shared in index.search(shingles, lengths, rule.containment):
+                    leaks[text].append((item_ids[item].as_py(), n_shared, index.sizes[item]))
         return pa.array(leaks, pa.list_(LEAK))
 
     return map_slices(search_slice, whole_text("text"), LEAKS)
 
 
-def _index_partition(members: np.ndarray, sets: list[np.ndarray], rule: LeakRule) -> tuple:
-    """The last five arguments of :func:`_candidates`, for some items of like size."""
-    sizes = np.array([len(sets[member]) for member in members])
-    window, n_functions = rule.plan(sizes.min(), sizes.max())
-    multipliers = mix(np.arange(1, n_functions + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    values = np.concatenate([sets[member] for member in members]).astype(np.uint32)
-    starts = np.cumsum(sizes) - sizes
-    minima = np.array([np.minimum.reduceat(values * each, starts) for each in multipliers])
-
-    keys = (np.arange(n_functions)[:, None] << 32 | minima).ravel()
-    order = np.argsort(keys)
-    sieve = np.zeros(2 ** min(len(keys).bit_length() + 5, 32), bool)
-    sieve[minima & (len(sieve) - 1)] = True
-    key_items = np.tile(members, n_functions)[order]
-    return window, multipliers, keys[order], key_items, np.packbits(sieve, bitorder="little")
-
-
-def _candidates(
-    shingles: np.ndarray,
-    lengths: np.ndarray,
-    window: int,
-    multipliers: np.ndarray,
-    keys: np.ndarray,
-    key_items: np.ndarray,
-    sieve: np.ndarray,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text that has a minimum in common with some items of a partition, and those items.
-
-    Args:
-        shingles: those of all texts, in order.
-        lengths: how many each text has.
-        window: how many consecutive shingles share a signature.
-        multipliers: the hash functions, each an odd factor modulo 2**32.
-        keys: the number of a function and an item's minimum under it, sorted.
-        key_items: the item of each key.
-        sieve: a bit for the low bits of each minimum, which spares most of the binary searches.
-    """
-    n_windows, ends = -(-lengths // window), np.cumsum(lengths)
-    text_of = owners(n_windows)
-    firsts = (ends - lengths)[text_of] + window * ranges(0, n_windows)
-    positions = np.minimum(firsts + np.arange(window)[:, None], ends[text_of] - 1)
-    grid = shingles.astype(np.uint32)[positions]
-    minima = np.array([(grid * each).min(axis=0) for each in multipliers])
-
-    bit = minima & (8 * len(sieve) - 1)
-    function, column = np.nonzero(sieve.take(bit >> 3) >> (bit.astype(np.uint8) & 7) & 1)
-    sought = function << 32 | minima[function, column]
-    first = np.searchsorted(keys, sought).clip(max=len(keys) - 1)
-    hits = np.unique((text_of[column] << 32 | first)[keys[first] == sought])
-    hit_text, first = np.divmod(hits, 2**32)
-    n_equal = np.searchsorted(keys, keys[first], "right") - first
-    for text, start, count in zip(*np.unique(hit_text, return_index=True, return_counts=True)):
-        own = slice(start, start + count)
-        yield text, np.unique(key_items[ranges(first[own], n_equal[own])])
+def _join_signatures(
+    documents: DataFrame,
+    items: DataFrame,
+    partitions: list[SizePartition],
+    rule: LeakRule,
+    scratch: ScratchTables,
+) -> DataFrame:
+    """The leaks of any number of items. Adaptive execution splits a signature that is hot."""
+
+    def sign(described: pa.Array) -> pa.Array:
+        table, found = pa.Table.from_struct_array(described.flatten()), []
+        for partition in partitions:
+            rows, shingles, sizes = _members(table, partition)
+            signatures = partition.signatures(partition.item_minima(shingles, sizes))
+            found.append((np.tile(rows, len(signatures)), signatures.ravel()))
+        return _grouped(found, len(table))
+
+    whole_item = F.array(F.struct("width", "size_class", "shingles"))
+    signed = items.select("item", map_slices(sign, whole_item, "array<bigint>", 1024).alias("all"))
+    offered = scratch.keep(signed.selectExpr("item", "explode(array_distinct(all)) AS signature"))
+
+    keys = documents.drop("text").columns
+    traced = documents.select(*keys, _traces(items, partitions).alias("traces"))
+    suspects = scratch.keep(
+        traced.where("size(traces.signatures) > 0").selectExpr(
+            *keys,
+            "monotonically_increasing_id() AS suspect",
+            "array_distinct(traces.held) AS held",
+            "array_distinct(traces.signatures) AS signatures",
+        )
+    )
+    sought = suspects.selectExpr("suspect", "explode(signatures) AS signature")
+    candidates = sought.join(offered, "signature").select("suspect", "item").distinct()
+    compared = candidates.join(items, "item").join(suspects, "suspect")
+    counted = compared.selectExpr(
+        *keys,
+        "item_id",
+        "bigint(size(array_intersect(held, shingles))) AS shared_shingles",
+        "bigint(size(shingles)) AS item_shingles",
+    )
+    return counted.where(F.expr("shared_shingles / item_shingles") >= rule.containment)
+
+
+def _traces(items: DataFrame, partitions: list[SizePartition]) -> Column:
+    """The shingles of the column ``text`` that may be an item's, and the signatures among them."""
+    bloom = items.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+
+    def trace(texts: pa.Array) -> pa.Array:
+        words, held, signed = _word_hashes(texts), [], []
+        for width in {partition.width for partition in partitions}:
+            shingles, lengths = shingle(*words, width)
+            passes = _may_hold(bloom.value, shingles)
+            held.append((owners(lengths)[passes], shingles[passes]))
+            for partition in (each for each in partitions if each.width == width):
+                text_of, positions = partition.windows(lengths)
+                hopeful = passes[positions].any(axis=0)
+                minima = partition.window_minima(shingles[positions[:, hopeful]])
+                signatures = partition.signatures(minima)
+                function, window = np.nonzero(_may_hold(bloom.value, signatures))
+                signed.append((text_of[hopeful][window], signatures[function, window]))
+        fields = [_grouped(found, len(texts)) for found in (held, signed)]
+        return pa.StructArray.from_arrays(fields, ["held", "signatures"])
+
+    return map_slices(trace, whole_text("text"), TRACES)
+
+
+def _grouped(found: list[tuple[np.ndarray, np.ndarray]], n_rows: int) -> pa.Array:
+    """For pairs of row numbers and shingles, the list of each row's shingles."""
+    rows, shingles = map(np.concatenate, zip(*found))
+    in_order = shingles[np.argsort(rows)].view(np.int64)
+    return to_lists(pa.array(in_order), np.bincount(rows, minlength=n_rows))
+
+
+def _bloom_filter(items: DataFrame) -> np.ndarray:
+    """The blocks of a Bloom filter of all items' shingles, which executors fill."""
+    wanted = items.selectExpr("sum(size(shingles))").first()[0] // SHINGLES_PER_BLOCK
+    blocks = np.zeros(max(min(wanted, broadcast_limit(items.sparkSession) // 8), 1), np.uint64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(col, {n}) & 63))" for n in BLOOM_SHIFTS)
+    block = F.expr(f"shiftrightunsigned(col, 24) % {len(blocks)} AS block")
+    filled = items.select(F.explode("shingles")).groupBy(block).agg(F.expr(f"bit_or({bits})"))
+    numbers, values = (column.to_numpy() for column in filled.toArrow().columns)
+    blocks[numbers] = values.view(np.uint64)
+    return blocks
+
+
+def _may_hold(blocks: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    block = blocks[(shingles >> 24) % len(blocks)]
+    return np.all([block >> (shingles >> shift & 63) & 1 for shift in BLOOM_SHIFTS], axis=0)

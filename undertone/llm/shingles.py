@@ -18,6 +18,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 NON_ASCII_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
+# The scripts that are written without spaces between words, and the long-vowel mark of Japanese.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]"
 IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -59,6 +61,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def space_characters(texts: pa.Array) -> pa.Array:
+    """The texts with each character of an unspaced script made a word of its own."""
+    return pc.replace_substring_regex(texts, UNSPACED, r" \0 ")
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words of texts that are not null."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_SEPARATORS, " ")
