@@ -14,6 +14,7 @@ from undertone.llm import queries, warc
 from undertone.llm.capture_index import (
     captures_of_domains,
     captures_of_urls,
+    read_pages,
     url_key,
     write_capture_index,
 )
@@ -71,6 +72,21 @@ def test_files_are_plain_gzipped_warc(archive):
     assert len(files) > 3 and len(bodies) == len(PAGES)
 
 
+def test_revisits_get_their_payload_from_responses_that_were_not_asked_for(spark, archive):
+    payloads = {page_id: (html or "").encode() for page_id, _, html in PAGES}
+    expected = []
+    for page_id, payload in payloads.items():
+        first = min(other for other in payloads if payloads[other] == payload)
+        refers_to = first if first != page_id and len(payload) >= 100 else None
+        if page_id % 2 or page_id % 10 > 4:
+            kind = "response" if refers_to is None else "revisit"
+            expected.append((page_id, kind, refers_to, payload))
+    assert {row[2] for row in expected} - {None, *(row[0] for row in expected)}
+    captures = captures_of_urls(table(spark, PAGES, SCHEMA), archive)
+    pages = read_pages(captures.where("pmod(page_id, 2) = 1 OR pmod(page_id, 10) > 4"), archive)
+    assert_same_rows(pages.select("page_id", "record_type", "refers_to", "payload"), expected)
+
+
 def test_url_keys(spark):
     keys = {
         "https://www.Blog.example.org/a?y&x#top": "org,example,blog)/a?x&y",

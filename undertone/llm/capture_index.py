@@ -22,9 +22,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from undertone.llm.archive_files import ArchiveFiles
 from undertone.llm.batches import Batches, rows_of, to_batches
-from undertone.llm.warc import CAPTURE, target_uri
+from undertone.llm.warc import CAPTURE, read_records, target_uri
 from undertone.operators.partitioning import spread_by
 from undertone.sources.folders import Folder
+from undertone.sources.workspace import ScratchTables, materialize
 
 LINES_PER_BLOCK = 3000
 # Optional scheme and user, then the host, its port, the path and the query. The fragment is left.
@@ -106,6 +107,23 @@ def captures_of_domains(domains: DataFrame, folder: str) -> DataFrame:
     return _captures_between(hosts.selectExpr("host || ')' AS low", "host || '-' AS high"), folder)
 
 
+def read_pages(captures: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_records``, but a revisit gets its ``payload`` too.
+
+    The response that it names is looked up in the index by its URL, and read once for all its
+    revisits. Both sides of that join are stored, so adaptive execution splits a hot payload.
+    """
+    with ScratchTables(captures.sparkSession, "replay") as scratch:
+        records = scratch.keep(read_records(captures, folder))
+        revisits = records.where("record_type = 'revisit'").drop("payload")
+        named = revisits.selectExpr("refers_to AS page_id", "refers_to_url AS url").distinct()
+        places = captures_of_urls(named, folder).join(named, ["page_id", "url"], "left_semi")
+        responses = read_records(places, folder).where("record_type = 'response'")
+        payloads = scratch.keep(responses.select("payload_digest", "payload").distinct())
+        resolved = revisits.join(payloads, "payload_digest", "left")
+        return materialize(records.where("record_type = 'response'").unionByName(resolved))
+
+
 def _captures_between(ranges: DataFrame, folder: str) -> DataFrame:
     """The captures with a key from ``low`` to ``high``, for each range.
 

@@ -41,6 +41,7 @@ RECORD = pa.schema(
         "url": pa.string(),
         "record_type": pa.string(),
         "refers_to": pa.int64(),
+        "refers_to_url": pa.string(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "payload": pa.binary(),
@@ -61,7 +62,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of at least 100 bytes,
     the one with the smallest id is the response, in every row that repeats it. A page without an
-    id is never revisited, and one without a URL is ``about:blank``.
+    id is never revisited, and one without a URL is ``about:blank``. A very long page is one record,
+    an empty table gives an archive without records, and other columns are ignored.
 
     Returns:
         The captures, which are stored in the folder too: ``page_id``, ``url``, and the ``file``,
@@ -89,12 +91,15 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     copies = payloads.where(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
-    firsts = copies.agg(F.min("page_id").alias("first"), F.count("*").alias("n_copies"))
+    first = F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS first")
+    firsts = copies.agg(first, F.count("*").alias("n_copies"))
 
     with ScratchTables(spark, "warc") as scratch, releasing_shuffles(spark):
         repeated = scratch.keep(firsts.where("n_copies > 1").drop("n_copies"))
         records = payloads.join(repeated, "digest", "left").selectExpr(
-            *payloads.columns, "if(page_id <=> first, NULL, first) AS refers_to"
+            *payloads.columns,
+            "nullif(first.page_id, page_id) AS refers_to",
+            "first.url AS refers_to_url",
         )
         records.mapInArrow(write_records, from_arrow_schema(CAPTURE)).write.parquet(captures_path)
     return spark.read.parquet(captures_path)
@@ -104,8 +109,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Read the record at each ``file``, ``offset`` and ``length``, and check it by its digest.
 
     Returns:
-        ``page_id``, ``url``, ``record_type``, the id that a revisit ``refers_to``, the
-        ``payload_bytes`` and ``payload_digest`` of the full payload, and a response's ``payload``.
+        ``page_id``, ``url`` and ``record_type``; for a revisit, the id that it ``refers_to`` and
+        the ``refers_to_url``; the ``payload_bytes`` and ``payload_digest`` of the full payload; and
+        a response's ``payload``.
     """
     uri = (Folder(captures.sparkSession, folder) / "records").uri()
 
@@ -120,7 +126,13 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
 
 def format_record(
-    date: str, page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None
+    date: str,
+    page_id: int | None,
+    url: str,
+    payload: bytes,
+    digest: str,
+    refers_to: int | None = None,
+    refers_to_url: str | None = None,
 ) -> bytes:
     """A response record or, if it ``refers_to`` a page, a revisit with the HTTP headers alone."""
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
@@ -140,6 +152,8 @@ def format_record(
             "WARC-Type": "revisit",
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": _record_id(refers_to, digest),
+            "WARC-Refers-To-Target-URI": refers_to_url,
+            "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": refers_to,
         }
     return _format_head("WARC/1.1", headers) + block + BLANK_LINE
@@ -161,6 +175,7 @@ def parse_record(record: bytes) -> tuple:
         headers["WARC-Target-URI"],
         headers["WARC-Type"],
         refers_to,
+        headers.get("WARC-Refers-To-Target-URI"),
         int(http["Content-Length"]),
         digest,
         payload if is_response else None,
