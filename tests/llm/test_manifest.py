@@ -77,7 +77,7 @@ def manifest(spark, rows, tmp_path_factory):
 
 
 @pytest.mark.parametrize("partition_size", [1024, 23])
-def test_altered_rows_fail_and_all_others_verify(spark, rows, manifest, monkeypatch, partition_size):
+def test_only_altered_rows_fail(spark, rows, manifest, monkeypatch, partition_size):
     def alter(row):
         return (*row[:4], row[4].upper()) if row[4] and row[0] % 3 == 0 else row
 

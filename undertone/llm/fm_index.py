@@ -20,7 +20,7 @@ FAN = 16
 
 
 class MinTree:
-    """Values with the minimum of every ``FAN`` of them, and so on upwards. Zeros follow the last."""
+    """Values with the minimum of every ``FAN`` of them, and so on up. Zeros follow the last."""
 
     def __init__(self, values: np.ndarray):
         compact = values.astype(np.min_scalar_type(values.max()))
@@ -63,7 +63,7 @@ class FmIndex:
     def matching_statistics(
         self, symbols: np.ndarray, sizes: np.ndarray, turns: np.ndarray
     ) -> np.ndarray:
-        """At each symbol, the longest run from there that an indexed text of an earlier turn has."""
+        """At each symbol, the longest run from there that a text of an earlier turn has."""
         statistics, ends = np.zeros(len(symbols), np.int32), np.cumsum(sizes)
         bounds = np.repeat(self._everything, len(sizes), axis=1)
         searches = np.vstack([ends - 1, ends - sizes, turns, np.zeros_like(ends), bounds])

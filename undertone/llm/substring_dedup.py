@@ -135,7 +135,8 @@ def _shared_passages(
     """Each document's distinct passages with a shared anchor, and the words where they start."""
 
     def cut(batch: pa.RecordBatch) -> pa.Table:
-        texts, (wanted, n_lanes) = SpacedWords.of(batch["text"]), batch["wanted"].flatten().flatten()
+        texts = SpacedWords.of(batch["text"])
+        wanted, n_lanes = batch["wanted"].flatten().flatten()
         runs = anchored_runs(texts, rule.window, rule.anchor_words)
         entries = pc.index_in(runs.values, wanted)
         rows, starts, n_windows, values = runs.select(is_present(entries))

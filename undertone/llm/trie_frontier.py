@@ -72,7 +72,7 @@ def one_edit_neighbors(words: DataFrame, scratch: ScratchTables) -> DataFrame:
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one level further down. Those at a leaf have no ``node``, but what it ``spelt``."""
+    """The states one level down. Those at a leaf have no ``node``, but what it ``spelt``."""
     reading = frontier.withColumn("letter", F.expr("substr(word, position + 1, 1)"))
     moves = reading.join(edges, "node").selectExpr("*", MOVES).where("allowed")
     steps = moves.withColumns(
@@ -91,7 +91,7 @@ def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _edges(paths: DataFrame) -> DataFrame:
-    """``node``, ``label`` and ``child``; or on a word's last edge, no child but the word ``spelt``."""
+    """``node``, ``label`` and ``child``; a word's last edge has no child, but is ``spelt``."""
     return paths.selectExpr(
         "node",
         "substr(word, position + 1, nvl(next.position, length(word)) - position) AS label",
@@ -102,7 +102,7 @@ def _edges(paths: DataFrame) -> DataFrame:
 
 
 def _paths(words: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """For each ``word``, as written and ``backwards``, every fork it passes and the ``next`` one."""
+    """For each ``word``, as written and ``backwards``, every fork it passes and the ``next``."""
     both_ways = words.selectExpr("stack(2, word, false, reverse(word), true) AS (text, backwards)")
     spellings = scratch.keep(both_ways.withColumn("id", F.monotonically_increasing_id()))
     schema = "id bigint, position int, node bigint, letter int"
