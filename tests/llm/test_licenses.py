@@ -2,20 +2,50 @@
 
 import hashlib
 import textwrap
+from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+import regex
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, prose, table, with_clashing_columns
+from undertone.llm import canonical_text as rules
 from undertone.llm import queries
-from undertone.llm.license_texts import APACHE_HEADER, FULL_TEXTS, MIT
-from undertone.llm.licenses import known_licenses, scan_licenses
+from undertone.llm.license_texts import (
+    APACHE_HEADER,
+    HEADERS,
+    MIT,
+    SHORT_TEXTS,
+    known_wordings,
+    long_texts,
+)
+from undertone.llm.licenses import known_licenses, read_license_files, scan_licenses
 
-BSD = FULL_TEXTS["BSD-3-Clause"]
+BSD, LONG = SHORT_TEXTS["BSD-3-Clause"], long_texts()
 RESERVED = "LicenseRef-All-Rights-Reserved"
+ONE_LINE_MIT = " ".join(MIT.split())
+CODE = "\nint main() {\n  return 0;\n}\n"
 
 WHOLE_TEXTS = {
-    **{text: identifier for identifier, text in FULL_TEXTS.items()},
+    **{text: identifier for identifier, text in (SHORT_TEXTS | HEADERS).items()},
+    **{text: identifier for identifier, text in LONG.items()},
+    LONG["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Jo, Inc."): "Apache-2.0",
+    LONG["Apache-2.0"].partition("APPENDIX")[0].replace("\n", "\r\n"): "Apache-2.0",
+    LONG["GPL-2.0-only"].replace("51 Franklin Street", "59 Temple Place"): "GPL-2.0-only",
+    LONG["GPL-3.0-only"].replace("https:", "http:").upper(): "GPL-3.0-only",
+    LONG["MPL-2.0"].replace("non-exclusive", "exclusive"): None,
+    "All rights reserved.": RESERVED,
+    "Copyright 2020 Jo. All rights reserved.": RESERVED,
+    "Copyright 2020 Jo.\nAll rights reserved.": RESERVED,
+    f"Copyright 2020 Jo. {ONE_LINE_MIT}": "MIT",
+    f"MIT License Copyright (c) 2020 J. R. Example <jo@example.org> {ONE_LINE_MIT}": "MIT",
+    f"Copyright 2020 Jo. Commercial use and AI training are forbidden.\n{MIT}": None,
+    f"Copyright 2020 Jo Inc., for personal use\n{MIT}": None,
+    f"Copyright 2020 Jo. Ask first.\n{MIT}": None,
+    BSD.replace("the copyright holder", "Example Inc.").replace("COPYRIGHT HOLDER", "REGENT"): (
+        "BSD-3-Clause"
+    ),
     f"MIT License\n\nCopyright (c) 2021 Jo Example\n{MIT}": "MIT",
     f"The MIT Licence (MIT)\r© Example Ltd.\r\n{MIT.upper()}": "MIT",
     MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "): "MIT",
@@ -30,7 +60,14 @@ WHOLE_TEXTS = {
     "Copyright 2020 Jo Example": None,
 }
 
-LINES = {
+PARTS = {
+    f"{prose(3)}\n© 2020 Jo. Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+    f"/*\n * Copyright 2020 Jo\n{textwrap.indent(APACHE_HEADER, ' * ')} */{CODE}": ["Apache-2.0"],
+    f"#!/bin/sh\n# A tool.\n# © Jo\n{textwrap.indent(BSD, '# ', bool)}{CODE}": ["BSD-3-Clause"],
+    f"{CODE}{textwrap.indent(MIT, '// ', bool)}{CODE}": ["MIT"],
+    f"# Tool\n{prose(4)}\n## License\n{MIT}## Thanks\n{prose(5)}": ["MIT"],
+    f"{prose(6)}\n{HEADERS['MPL-2.0']}\n{prose(7)}": ["MPL-2.0"],
+    "/* " * 50_000 + "\n#" * 50_000 + " © a" * 50_000: [],
     f"{prose(1, 200_000)}\nReleased under the MIT License.": ["MIT"],
     f"licenced under CC BY 4.0\n{prose(2)}\nAll rights reserved.\n" * 2: ["CC-BY-4.0", RESERVED],
     "// SPDX-License-Identifier: GPL-3.0-or-later\nint main;": ["GPL-3.0-or-later"],
@@ -39,11 +76,59 @@ LINES = {
 }
 
 
-def test_entire_texts_and_lines(spark):
-    texts = [*WHOLE_TEXTS, *LINES]
+def test_entire_texts_and_parts(spark):
+    texts = [*WHOLE_TEXTS, *PARTS]
     rows = sorted(rows_of(scan_licenses(table(spark, enumerate(texts)), known_licenses(spark))))
     assert [row[2] for row in rows[: len(WHOLE_TEXTS)]] == list(WHOLE_TEXTS.values())
-    assert [row[3] for row in rows[len(WHOLE_TEXTS) :]] == list(LINES.values())
+    assert [row[3] for row in rows[len(WHOLE_TEXTS) :]] == list(PARTS.values())
+
+
+def canonical_spans(text: str | None) -> list[str]:
+    """The entire canonical text and then its parts, word by word in plain Python."""
+    text = "\n" + regex.sub(r"\r\n?", "\n", (text or "").lower()).replace("\f", "")
+    text = regex.sub(rules.COMMENT, r"\n\f\n\g<0>\n\f\n", text)
+    text = regex.sub(rules.STATEMENT, "\n\f\n", text)
+    text = regex.sub(rules.LIST_MARKER, "\n", text).replace("&", " and ")
+    tokens = regex.findall(r"[\p{L}\p{N}]+|[\n\f]", text)
+    places = [place for place, token in enumerate(tokens) if not token.isspace()]
+    words = [tokens[place] for place in places]
+    for phrases in rules.AROUND_NAMES.items():
+        before, after = map(str.split, phrases)
+        for start in (n + len(before) for n, word in enumerate(words) if word == before[0]):
+            stops = [n for n in range(start, start + 15) if words[n : n + len(after)] == after]
+            if stops and words[start - len(before) : start] == before:
+                for place in range(places[start - 1] + 1, places[stops[0]]):
+                    tokens[place] = ""
+    for old, new in rules.EQUIVALENT_SPELLINGS.items():
+        tokens = [new + each[len(old) :] if each.startswith(old) else each for each in tokens]
+    whole = "".join(tokens)
+    spans = [whole, *whole.split("\f"), *whole.split("\n\n"), *whole.split("\n")]
+    return ["".join(span.split()) for span in spans]
+
+
+def test_the_scan_equals_a_lookup_in_plain_python(spark, sample_dir):
+    known = defaultdict(set)
+    for identifier, texts in known_wordings().items():
+        for text in texts:
+            known[canonical_spans(text)[0]].add(identifier)
+
+    def looked_up(doc_id: int, text: str) -> tuple:
+        spans = canonical_spans(text)
+        digest, entire = hashlib.sha256(spans[0].encode()).hexdigest(), known[spans[0]]
+        parts = sorted({identifier for span in spans for identifier in known[span]})
+        return doc_id, digest, min(entire, default=None), parts
+
+    given = rows_of(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]))
+    assert_same_rows(queries.document_licenses(spark, sample_dir), [looked_up(*r) for r in given])
+    cases = list(enumerate(text for text in (*WHOLE_TEXTS, *PARTS) if len(text) < 100_000))
+    found = scan_licenses(table(spark, cases), known_licenses(spark))
+    assert_same_rows(found, [looked_up(*row) for row in cases])
+
+
+def test_a_folder_of_further_licences(spark, tmp_path):
+    (tmp_path / "Made-Up-1.0+.txt").write_text(f"Copyright <year> <holder>\n\n{prose(1)}\n")
+    found = scan_licenses(table(spark, [(1, prose(1))]), read_license_files(spark, str(tmp_path)))
+    assert found.first().license == "Made-Up-1.0+"
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -57,7 +142,7 @@ def test_own_licences_and_odd_rows(request, spark, broadcast):
     result = scan_licenses(documents, known)
 
     digest = hashlib.sha256(b"one").hexdigest()
-    matched = result.where("license IS NOT NULL OR size(line_licenses) > 0")
+    matched = result.where("license IS NOT NULL OR size(part_licenses) > 0")
     assert_same_rows(matched, [(doc_id, digest, "A", ["A", "B"]) for doc_id in (5, None)])
     assert result.count() == len(ODD_TEXTS) + 1
 

@@ -1,5 +1,9 @@
-"""The known licences by their SPDX identifiers: full texts, standard headers and short notices."""
+"""The known licences by their SPDX identifiers: whole texts, standard headers and short notices.
 
+The long licences lie in ``license_files``, as their stewards publish them.
+"""
+
+from importlib.resources import files
 from itertools import product
 
 MIT = """
@@ -95,17 +99,64 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
-FULL_TEXTS = {
+UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <https://unlicense.org>
+"""
+
+FOUNDATION_HEADER = """
+Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.
+See the NOTICE file distributed with this work for additional information regarding copyright
+ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License. You may obtain a copy of the
+License at
+"""
+
+# The first paragraph of a GNU header, and the licences and versions that it is used with.
+GNU_GRANT = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{name} Public License as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version.
+"""
+GNU_LICENSES = {
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.0-or-later": ("Library General", "2"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+}
+
+RESERVATION = "All rights reserved."
+# Copies of a long licence often stop at this line, before the advice on how to apply it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+SHORT_TEXTS = {
     "MIT": MIT,
     "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
     "BSD-3-Clause": BSD_CONDITIONS + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER,
     "ISC": ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER,
     "0BSD": ISC_GRANT + ISC_DISCLAIMER,
-    "Apache-2.0": APACHE_HEADER,
-    "GPL-3.0-or-later": GPL_HEADER,
-    "MPL-2.0": MPL_HEADER,
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    "Unlicense": UNLICENSE,
 }
+HEADERS = {"Apache-2.0": APACHE_HEADER, "GPL-3.0-or-later": GPL_HEADER, "MPL-2.0": MPL_HEADER}
 
 # What each licence is called, besides by its identifier.
 NAMES = {
@@ -136,16 +187,38 @@ VERBS = ("licensed under", "released under", "distributed under", "available und
 ARTICLES = ("", "a", "the")
 
 
+def long_texts() -> dict[str, str]:
+    """The whole text of each licence in ``license_files``."""
+    listed = sorted(files(__package__).joinpath("license_files").iterdir(), key=str)
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in listed}
+
+
 def known_wordings() -> dict[str, list[str]]:
-    """The texts that state each licence. A full text may stand with or without its title."""
-    wordings = {identifier: [text] for identifier, text in FULL_TEXTS.items()}
-    for identifier, other_names in NAMES.items():
-        names = [identifier, *other_names]
-        names += [f"{name} License" for name in names if "License" not in name]
-        texts = wordings.setdefault(identifier, [])
-        if identifier in FULL_TEXTS:
-            texts += map(" ".join, product(("", "The"), names, [FULL_TEXTS[identifier]]))
-            texts += (f"The {name} ({identifier}) {FULL_TEXTS[identifier]}" for name in names)
-        texts += map(" ".join, product(SUBJECTS, VERBS, ARTICLES, names))
-        texts.append(f"SPDX-License-Identifier: {identifier}")
+    """The texts that state each licence."""
+    wordings = {"LicenseRef-All-Rights-Reserved": [RESERVATION], "Apache-2.0": [FOUNDATION_HEADER]}
+
+    def add(identifier: str, *texts: str) -> None:
+        wordings[identifier] = list(dict.fromkeys([*wordings.get(identifier, []), *texts]))
+
+    for identifier, text in long_texts().items():
+        terms, end, _ = text.partition(END_OF_TERMS)
+        add(identifier, text, terms + end, terms)
+    for identifier, text in (SHORT_TEXTS | HEADERS).items():
+        titles = product(("", "The"), _names(identifier), ("", f"({identifier})"))
+        lines = product(["", *map(" ".join, titles)], ("", RESERVATION), [text])
+        add(identifier, *map("\n".join, lines))
+    for identifier, header in HEADERS.items():
+        add(identifier, header.partition("\n\n")[0])
+    for identifier, (name, version) in GNU_LICENSES.items():
+        for work in ("program", "library"):
+            add(identifier, GNU_GRANT.format(work=work, name=name, version=version))
+    for identifier in NAMES:
+        add(identifier, *map(" ".join, product(SUBJECTS, VERBS, ARTICLES, _names(identifier))))
+    for identifier in wordings:
+        add(identifier, f"SPDX-License-Identifier: {identifier}")
     return wordings
+
+
+def _names(identifier: str) -> list[str]:
+    names = [identifier, *NAMES[identifier]]
+    return names + [f"{name} License" for name in names if "License" not in name]

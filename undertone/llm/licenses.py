@@ -1,8 +1,7 @@
 """Licence scan by canonical digest, in built-in SQL functions only.
 
-Two texts state the same licence if they differ only in case, spacing, punctuation, list markers,
-copyright lines and equivalent spellings, as the SPDX matching guidelines have it. Removing those
-differences leaves a canonical text, whose digest is joined to the digests of the known licences.
+The digest of each entire canonical text is joined to the digests of the known licences. So are
+those of its blocks, paragraphs and lines, which finds a header above code and a notice under prose.
 """
 
 import json
@@ -10,46 +9,12 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.llm.batches import whole_text
+from undertone.llm.canonical_text import BLOCK_BORDER, canonical_form, without_borders
 from undertone.llm.license_texts import known_wordings
 from undertone.operators.joins import broadcast_if_small
 
-# Word beginnings, and the spelling that each is equivalent to.
-EQUIVALENT_SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authoris": "authoriz",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "favour": "favor",
-    "fulfilment": "fulfillment",
-    "https": "http",
-    "judgement": "judgment",
-    "labelling": "labeling",
-    "labour": "labor",
-    "licenc": "licens",
-    "offence": "offense",
-    "organis": "organiz",
-    "owner": "holder",
-    "practise": "practice",
-    "programme": "program",
-    "recognis": "recogniz",
-    "sublicenc": "sublicens",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-# Indentation, comment signs and bullets.
-MARGIN = r"[^\p{L}\p{N}(©\n]*+"
-# A sign, year or placeholder tells a notice from a wrapped line that starts with "copyright".
-COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
-RESERVATION_LINE = rf"(\n){MARGIN}all rights reserved{MARGIN}(?![^\n])"
-LIST_MARKER = r"\(?(?:\d{1,2}|[a-h])[.)][ \t]"
-# This starts at a line break. Its replacement keeps every line break, so lines stay apart.
-OMITTED = rf"\n{MARGIN}(?:{COPYRIGHT_LINE}(?:{RESERVATION_LINE})?|{LIST_MARKER})"
+# What blocks, paragraphs and lines are split at.
+PART_BORDERS = (BLOCK_BORDER, "\n\n", "\n")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -59,28 +24,23 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return listed.select("license", F.explode("texts").alias("text"))
 
 
-def canonical_lines(text: Column | str) -> Column:
-    """The canonical form of a text, in which only letters, numbers and line breaks are left."""
-    lines = F.concat(F.lit("\n"), F.lower(whole_text(text)))
-    lines = _replace(lines, {"\r\n": "\n", "\r": "\n"})
-    lines = _replace(F.regexp_replace(lines, OMITTED, "\n$1"), {"&": " and ", "\n": "\n "})
-    words = F.regexp_replace(lines, r"[^a-z \n\p{L}\p{N}]+", " ")
-
-    def respell(words: Column) -> Column:
-        spellings = {f" {old}": f" {new}" for old, new in EQUIVALENT_SPELLINGS.items()}
-        has_variant = words.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)})")
-        return F.when(has_variant, _replace(words, spellings)).otherwise(words)
-
-    # As the argument of a lambda, the words are computed once for all their uses.
-    return _replace(F.transform(F.array(words), respell)[0], {" ": ""})
+def read_license_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``license`` and ``text`` of each file ``<identifier>.txt``, as in the SPDX licence list."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    identifier = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    named = F.regexp_replace(identifier, r"\.txt$", "").alias("license")
+    return files.select(named, F.col("value").alias("text"))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """Find the documents that are a known licence as a whole, or have a line that is one.
+    """Find the documents that are a known licence as a whole, or have a part that is one.
+
+    A part says nothing of the rest: a licence with a restriction added is no ``license``.
 
-    A null text is empty, and a text without letters or numbers matches nothing. Rows with the
-    same id and canonical text give one row; a null id is an id like any other. If two licences
-    share a wording, ``license`` is the first by name.
+    A null text is empty, a text without letters or numbers matches nothing, and a very long one is
+    read whole. Rows with the same id and canonical text give one row; a null id is an id like any
+    other. If two licences share a wording, ``license`` is the first by name. An empty table of
+    documents gives no rows, and other columns are ignored.
 
     Args:
         documents: ``doc_id`` and ``text``.
@@ -89,31 +49,26 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
 
     Returns:
         Per document, ``doc_id``; ``canonical_sha256`` of the entire text; ``license``, if the
-        entire text is one; and the sorted ``line_licenses``.
+        entire text is one; and the sorted ``part_licenses`` of its blocks, paragraphs and lines.
     """
-    wordings = known.select("license", _replace(canonical_lines("text"), {"\n": ""}).alias("span"))
-    digests = wordings.where("span <> ''").select(F.sha2("span", 256).alias("digest"), "license")
-
-    canonical = documents.select("doc_id", canonical_lines("text").alias("lines"))
-    entire = canonical.select(
-        "*", F.sha2(_replace(F.col("lines"), {"\n": ""}), 256).alias("canonical_sha256")
-    )
-    lines = F.array_remove(F.split("lines", "\n"), "")
-    line_digests = F.transform(lines, lambda line: F.sha2(line, 256))
+    wordings = known.select("license", _digest(canonical_form("text")).alias("digest"))
+    digests = wordings.where(F.col("digest") != _digest(F.lit("")))
+
+    canonical = documents.select("doc_id", canonical_form("text").alias("form"))
+    entire = canonical.select("*", _digest(F.col("form")).alias("canonical_sha256"))
+    splits = F.concat(*(F.split("form", border) for border in PART_BORDERS))
+    parts = F.array_except(splits, F.array("form", F.lit("")))
+    all_digests = F.concat(F.array("canonical_sha256"), F.transform(parts, _digest))
     spans = entire.select(
-        "doc_id",
-        "canonical_sha256",
-        F.posexplode(F.concat(F.array("canonical_sha256"), line_digests)).alias("line", "digest"),
+        "doc_id", "canonical_sha256", F.posexplode(all_digests).alias("part", "digest")
     )
     matched = spans.join(broadcast_if_small(digests), "digest", "left")
-    relevant = matched.where("line = 0 OR license IS NOT NULL")
+    relevant = matched.where("part = 0 OR license IS NOT NULL")
     return relevant.groupBy("doc_id", "canonical_sha256").agg(
-        F.expr("min(license) FILTER (WHERE line = 0) AS license"),
-        F.expr("sort_array(collect_set(license) FILTER (WHERE line > 0)) AS line_licenses"),
+        F.expr("min(license) FILTER (WHERE part = 0) AS license"),
+        F.expr("sort_array(collect_set(license)) AS part_licenses"),
     )
 
 
-def _replace(text: Column, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def _digest(canonical: Column) -> Column:
+    return F.sha2(without_borders(canonical), 256)
