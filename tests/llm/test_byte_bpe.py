@@ -45,6 +45,12 @@ def test_odd_long_repeated_and_random_texts(spark, ranks):
     assert_round_trip(spark, ranks, [*ODD_TEXTS, *ODD_TEXTS, prose(1, 450_000), *noise])
 
 
+def test_letters_of_every_unicode_version_are_split_as_the_library_does(spark, ranks):
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 50)]
+    texts = [" ".join(f"{chr(code)}'s" for code in codes[first::200]) for first in range(200)]
+    assert_round_trip(spark, ranks, texts)
+
+
 def test_a_whole_token_wins_even_if_no_merges_lead_to_it(spark):
     ranks = BYTES | {b"aa": 256, b"xyz": 257, b"bc": 258, b"ab": 259, b"aaa": 300}
     assert_round_trip(spark, ranks, ["xyz", "xyzxyz", "aaaaa", "abc", "aab"])

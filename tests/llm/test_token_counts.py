@@ -11,6 +11,8 @@ from undertone.llm import queries
 from undertone.llm.token_counts import read_merge_rules
 
 NOISE = ["".join(random.Random(n).choices("".join(ODD_TEXTS[2:10]), k=60)) for n in range(300)]
+# Letters and digits that Unicode added after version 16.
+NOISE += ["a\u0558b", "x\u088fy's", "\U00011de0\U00011de1!", "the\U000323b0the"]
 AT_THE_LIMIT = ["a " * 2048, "a " * 2049]
 
 

@@ -8,13 +8,11 @@ bytes.
 import base64
 from array import array
 from collections.abc import Callable
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
 from undertone.kernels.arrays import to_lists
@@ -22,6 +20,7 @@ from undertone.llm.batches import map_slices, string_bytes, whole_text
 from undertone.llm.merging import MERGED_AWAY, PairRanks, merge_pairs, recall_or_compute
 from undertone.llm.perfect_hash import find_seeds, slots
 from undertone.llm.shingles import hash_spans
+from undertone.llm.splitting import Splitter
 
 # The pre-tokens of GPT-2: contractions, and runs of letters, numbers, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,7 +51,7 @@ class ByteBpe:
         slot_ids = np.empty(len(ranks), np.int32)
         slot_ids[slots(keys, seeds)] = list(ranks.values())
 
-        self._pattern = regex.compile(pattern)
+        self._split = Splitter(pattern)
         self._tokens = spark.sparkContext.broadcast(pa.array(by_id, pa.binary()))
         self._perfect_hash = spark.sparkContext.broadcast((seeds, slot_ids))
         self._merges = spark.sparkContext.broadcast((byte_ids, _pair_ranks(ranks, len(by_id))))
@@ -60,7 +59,9 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text, as ``array<int>``; none for a null or empty text.
 
-        There are no special tokens: their spellings are ordinary text.
+        There are no special tokens: their spellings are ordinary text. A very long text or word is
+        encoded whole. Each row stands alone, so repeated rows, other columns and empty tables need
+        no care.
         """
         return map_slices(self._encoder(), whole_text(text), "array<int>", SLICE_BYTES)
 
@@ -84,8 +85,7 @@ class ByteBpe:
         return map_slices(there_and_back, whole_text(text), kind, SLICE_BYTES)
 
     def _encoder(self) -> Callable[[pa.Array], pa.Array]:
-        # Holding on to the interpreter lock between matches saves a third of their time.
-        split, memo = partial(regex.findall, self._pattern, concurrent=False), {}
+        split, memo = self._split, {}
         tokens, perfect_hash, merges = self._tokens, self._perfect_hash, self._merges
 
         def encode_slice(texts: pa.Array) -> pa.Array:

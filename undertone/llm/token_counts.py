@@ -16,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 
 from undertone.llm.batches import map_slices, whole_text
 from undertone.llm.merging import PairRanks, merge_pairs, recall_or_compute
+from undertone.llm.splitting import Splitter
 
 # The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -105,14 +106,17 @@ def _is_supported(file: dict) -> bool:
 def count_tokens(spark: SparkSession, text: Column | str, rules: MergeRules) -> Column:
     """The number of tokens of a whole text, as ``bigint``; 0 if it is null, empty or blank.
 
-    No begin or end token is added. The size of the rules, not the corpus's, bounds the broadcast.
+    No begin or end token is added. A very long text or word is counted whole. Each row stands
+    alone, so repeated rows, other columns and empty tables need no care.
+
+    The size of the rules, not the corpus's, bounds the broadcast.
     """
     tables = spark.sparkContext.broadcast(
         (rules.byte_symbols, rules.final_symbols, rules.ranks, rules.products)
     )
     longest_first = sorted(rules.special_strings, key=len, reverse=True)
     special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-    word_pattern, memo = regex.compile(rules.word_pattern), {}
+    split, memo = Splitter(rules.word_pattern), {}
 
     def count_slice(texts: pa.Array) -> pa.Array:
         byte_symbols, final_symbols, ranks, products = tables.value
@@ -126,7 +130,7 @@ def count_tokens(spark: SparkSession, text: Column | str, rules: MergeRules) ->
         for stretches in map(special.split, texts.to_pylist()):
             words = []
             for stretch in stretches:
-                words += word_pattern.findall(_normalize(stretch), concurrent=False)
+                words += split(_normalize(stretch))
             word_lists.append(words)
             n_special.append(len(stretches) - 1)
 
