@@ -7,10 +7,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, edited, prose, shingles_of, table, with_clashing_columns
-from undertone.llm import near_duplicates, shingle_weights
+from undertone.llm import buckets, shingle_weights
 from undertone.llm.components import connected_components
 from undertone.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from undertone.llm.shingles import mix
@@ -62,25 +63,58 @@ def awkward_corpus() -> dict[int, str]:
 def test_classes_match_all_pairs(spark, monkeypatch, setting, small):
     if small:
         monkeypatch.setattr(shingle_weights, "BLOCK_BYTES", 40_000)
-        monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2000)
+        monkeypatch.setattr(buckets, "TILE_SHINGLES", 2000)
+        monkeypatch.setattr(buckets, "FEW_OUTSIDERS", 2)
         setting("spark.sql.autoBroadcastJoinThreshold", -1)
     documents = awkward_corpus()
     assert_same_rows(near_duplicate_classes(table(spark, documents.items())), all_pairs(documents))
 
 
-def test_documents_that_share_only_a_template_are_never_compared(spark, monkeypatch):
+@pytest.fixture
+def comparisons(monkeypatch):
+    """For each verification, how many pairs its tasks could compare at most."""
+    counts, links = [], buckets.BucketJoin._links
+
+    def counting_links(join, tasks):
+        pairs = tasks.groupBy("task").agg(F.expr("count_if(probes) * (count(*) - 1) AS n"))
+        counts.append(pairs.selectExpr("coalesce(sum(n), 0)").first()[0])
+        return links(join, tasks)
+
+    monkeypatch.setattr(buckets.BucketJoin, "_links", counting_links)
+    return counts
+
+
+def templated_pages(n_pages: int, n_passages: int, passage_words: range) -> dict[int, str]:
+    """Pages of one template, each filled with three passages that other pages use too."""
+    chance = random.Random(0)
+    passages = [prose(seed + 1, chance.choice(passage_words)) for seed in range(n_passages)]
+    return {n: " ".join([prose(0, 250), *chance.sample(passages, 3)]) for n in range(n_pages)}
+
+
+def test_documents_that_share_only_a_template_are_never_compared(spark, comparisons):
     documents = {n: f"{prose(0, 200)} {n} {prose(n + 1, 19)}" for n in range(200)}
     weighed = shingle_weights.weigh_shingles(table(spark, documents.items()), 5, 0.5, 0.8)
     assert weighed.where("digest IS NULL").isEmpty()
-    seated, links = [], near_duplicates._links
+    assert_same_rows(near_duplicate_classes(table(spark, documents.items())), all_pairs(documents))
+    assert comparisons == [0, 0]
 
-    def counting_links(tasks, *arguments):
-        seated.append(tasks.count())
-        return links(tasks, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_links", counting_links)
-    assert_same_rows(near_duplicate_classes(table(spark, documents.items())), all_pairs(documents))
-    assert seated == [0, 0]
+def test_splitting_buckets_again_and_again_loses_no_link(spark, monkeypatch, comparisons):
+    monkeypatch.setattr(buckets, "FEW_OUTSIDERS", 3)
+    documents = templated_pages(400, 30, range(10, 40))
+    expected = all_pairs(documents)
+    assert 100 < sum(keep for *_, keep in expected) < 350
+    assert_same_rows(near_duplicate_classes(table(spark, documents.items())), expected)
+    assert len(comparisons) >= 4
+
+
+def test_comparisons_grow_in_proportion_to_a_templated_corpus(spark, comparisons):
+    per_page = []
+    for n_pages in (1500, 6000):
+        comparisons.clear()
+        near_duplicate_classes(table(spark, templated_pages(n_pages, 100, range(40, 41)).items()))
+        per_page.append(sum(comparisons) / n_pages)
+    assert per_page[0] < 1500 / 10 and per_page[1] < 1.1 * per_page[0]
 
 
 def test_a_much_repeated_id_is_weighed_once_by_its_least_text(spark):

@@ -22,15 +22,21 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def has_repeated_ids(documents: DataFrame) -> bool:
+    """Whether several rows share a ``doc_id`` that is not null. Only the ids are read."""
+    return documents.selectExpr("count(doc_id) > count(DISTINCT doc_id)").first()[0]
+
+
 def distinct_texts(documents: DataFrame) -> DataFrame:
     """Each non-null ``doc_id`` once, with its whole ``text``; of several, the least.
 
-    Only ids are read to see whether any repeats, and no text is shuffled unless one does.
+    No text is shuffled unless some id repeats.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
-    has_repeats = texts.selectExpr("count(*) > count(DISTINCT doc_id)").first()[0]
-    return texts.groupBy("doc_id").agg(F.min("text").alias("text")) if has_repeats else texts
+    if has_repeated_ids(texts):
+        return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    return texts
 
 
 def runs_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -8,10 +8,7 @@ Pairs never become rows, however many documents share a band's bucket:
 1. Documents with equal weighted sets are replaced by one original.
 2. A member leaves a bucket if the weights alone show that it is linked to no other. That settles
    documents that fill one template with words of their own, without any comparison.
-3. Each other member is compared with the bucket's most typical one, its pivot. That joins most of
-   a group of near copies in linear time.
-4. Where a bucket still spans several classes, those outside its largest class are compared with
-   all members, in tiles of bounded size. So no link that would change a class is lost.
+3. The other members are verified against a pivot, by a prefix filter and in tiles; see ``buckets``.
 """
 
 import math
@@ -23,18 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.kernels.arrays import to_vectors
-from undertone.llm.batches import list_parts, owners, ranges, whole_text
-from undertone.llm.components import connected_components
+from undertone.llm.batches import has_repeated_ids, whole_text
+from undertone.llm.buckets import BucketJoin, with_class
 from undertone.llm.shingle_weights import weigh_shingles
 from undertone.llm.shingles import SHINGLE_WORDS
 from undertone.llm.weighted_minhash import band_keys, draw_pools, weighted_samples
+from undertone.operators.joins import broadcast_if_small
 from undertone.sources.workspace import ScratchTables, materialize, releasing_shuffles
 
-# A bucket is cut into tiles of documents that have about this many shingles together. Tiles that
-# meet each other are large, to be copied less often. Those that only meet a pivot can be small.
-TILE_SHINGLES = 200_000
-PIVOT_TILE_SHINGLES = 8000
-
 
 @dataclass(frozen=True)
 class SimilarityRule:
@@ -70,7 +63,8 @@ def near_duplicate_classes(
 
     ``documents`` has an integer ``doc_id`` and a ``text``. A null text is empty, and texts without
     words are duplicates only if they are identical. Rows that share an id are one document, with
-    the least of their texts. Rows without an id are left out.
+    the least of their texts. Rows without an id are left out. A very long text is weighed whole, an
+    empty table gives no rows, and other columns are ignored.
     """
     spark = documents.sparkSession
     with ScratchTables(spark, "near-duplicates") as scratch, releasing_shuffles(spark):
@@ -79,13 +73,10 @@ def near_duplicate_classes(
         )
         sets = weighed.where("digest IS NOT NULL")
         originals = scratch.keep(_originals(sets, rule))
-        followers = scratch.keep(_followers(originals, rule, scratch))
-
-        classes = connected_components(_links(_pivot_tasks(followers), sets, rule), scratch)
-        rest = _links(_outsider_tasks(_with_class(followers, classes), scratch), sets, rule)
-        classes = connected_components(classes.union(rest), scratch)
+        followers = _followers(originals, rule, scratch)
+        classes = BucketJoin(sets, rule.threshold, scratch).classes(followers)
 
-        by_digest = _with_class(originals, classes).select("digest", "class_id")
+        by_digest = with_class(originals, classes).select("digest", "class_id")
         grouped = sets.join(by_digest, "digest").select("doc_id", "class_id")
         alone = weighed.where("digest IS NULL").selectExpr("doc_id", "doc_id AS class_id")
         return materialize(grouped.union(alone).withColumn("keep", F.expr("doc_id = class_id")))
@@ -95,10 +86,14 @@ def drop_near_duplicates(
     documents: DataFrame, rule: SimilarityRule = SimilarityRule()
 ) -> DataFrame:
     """One row, with all its columns, of each class. Rows without an id all stay."""
-    kept = near_duplicate_classes(documents, rule).where("keep").select("doc_id")
-    judged_row = F.min_by(F.struct("*"), whole_text("text")).alias("row")
-    rows = documents.groupBy("doc_id").agg(judged_row).join(kept, "doc_id", "left_semi")
-    return rows.select("row.*").union(documents.where("doc_id IS NULL"))
+    dropped = near_duplicate_classes(documents, rule).where("NOT keep").select("doc_id")
+    dropped, is_dropped = broadcast_if_small(dropped), F.expr("row.doc_id = dropped.doc_id")
+    rows = documents.alias("row").join(dropped.alias("dropped"), is_dropped, "left_anti")
+    if not has_repeated_ids(documents):
+        return rows
+    judged_row = F.min_by(F.struct("*"), whole_text("text")).alias("judged")
+    once = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(judged_row)
+    return once.select("judged.*").union(rows.where("doc_id IS NULL"))
 
 
 def _originals(sets: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -135,98 +130,17 @@ def _followers(originals: DataFrame, rule: SimilarityRule, scratch: ScratchTable
 
     A member has at most its shared weight in common with another. Their union weighs at least its
     private weight and the other's total, which is no less than that of the bucket's lightest.
+
+    The pivot is the most typical member. Buckets with one pivot overlap widely, and are united.
     """
     members = originals.withColumn("bucket", F.explode("buckets"))
     buckets = members.groupBy("bucket").agg(
         F.expr("min(struct(mean_idf, doc_id)).doc_id AS pivot"),
         F.expr("min(total_weight) AS lightest"),
-        F.expr("sum(size) AS bucket_size"),
         F.expr("count(*) AS n_members"),
     )
     shared = scratch.keep(buckets.where("n_members > 1").drop("n_members"))
     at_best = F.expr("(total_weight - private_weight) / (private_weight + lightest)")
     hopeful = members.join(shared, "bucket").where(at_best >= rule.threshold * (1 - 1e-9))
-    followers = hopeful.where("doc_id <> pivot")
-    return followers.select("bucket", "doc_id", "size", "pivot", "bucket_size")
-
-
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    known = rows.join(classes, "doc_id", "left")
-    return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))
-
-
-def _pivot_tasks(followers: DataFrame) -> DataFrame:
-    """Tasks in which a pivot probes a tile of its followers, each once for all bands."""
-    n_tiles = F.expr(f"ceil(max(bucket_size) / {PIVOT_TILE_SHINGLES}) AS n_tiles")
-    pairs = followers.groupBy("pivot", "doc_id").agg(n_tiles)
-    seats = pairs.selectExpr(
-        "xxhash64(pivot, pmod(xxhash64(doc_id), n_tiles)) AS task",
-        "stack(2, pivot, true, doc_id, false) AS (doc_id, probes)",
-    )
-    return seats.distinct().withColumn("class_id", F.col("doc_id"))
-
-
-def _outsider_tasks(followers: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Tasks in which a tile of those outside a bucket's largest class probes a tile of all."""
-    classes = followers.groupBy("bucket", "class_id").agg(F.sum("size").alias("size"))
-    buckets = classes.groupBy("bucket").agg(
-        F.expr("max(struct(size, class_id)).class_id AS largest"),
-        F.expr(f"ceil((sum(size) - max(size)) / {TILE_SHINGLES}) AS n_lanes"),
-        F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS n_tiles"),
-    )
-    members = followers.join(scratch.keep(buckets.where("n_lanes > 0")), "bucket").selectExpr(
-        "*",
-        "pmod(xxhash64(doc_id), n_tiles) AS own_tile",
-        "if(class_id <> largest, pmod(xxhash64(doc_id), n_lanes), NULL) AS own_lane",
-    )
-    seats = members.selectExpr(
-        "*",
-        """
-        inline(array_union(
-            transform(sequence(0L, n_lanes - 1), lane -> struct(lane, own_tile AS tile)),
-            if(own_lane IS NULL, array(),
-               transform(sequence(0L, n_tiles - 1), tile -> struct(own_lane AS lane, tile)))))
-        """,
-    )
-    return seats.selectExpr(
-        "xxhash64(bucket, lane, tile) AS task", "doc_id", "lane <=> own_lane AS probes", "class_id"
-    )
-
-
-def _links(tasks: DataFrame, sets: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """Links between classes, from comparing each probing document with the others of its task."""
-
-    def verify(task: pa.Table) -> pa.Table:
-        return _spanning_links(task.sort_by("doc_id"), rule.threshold)
-
-    seated = tasks.join(sets.select("doc_id", "shingles", "weights", "private_weight"), "doc_id")
-    return seated.groupBy("task").applyInArrow(verify, "a bigint, b bigint")
-
-
-def _spanning_links(task: pa.Table, threshold: float) -> pa.Table:
-    """At most one link per class of the task, since joined classes are not compared again."""
-    (shingles, sizes), (weights, _) = list_parts(task["shingles"]), list_parts(task["weights"])
-    distinct, columns = np.unique(shingles, return_inverse=True)
-    starts, shared = np.cumsum(sizes) - sizes, np.bincount(owners(sizes), weights)
-    total = shared + task["private_weight"].to_numpy()
-    classes, waiting = task["class_id"].to_numpy().copy(), np.ones(len(task), bool)
-
-    probe_weights, links = np.zeros(len(distinct)), []
-    for probe in np.flatnonzero(task["probes"].to_numpy()):
-        waiting[probe] = False
-        # overlap / (total + total' - overlap) >= threshold, solved for the overlap.
-        needed = (total + total[probe]) * threshold / (1 + threshold) * (1 - 1e-12)
-        possible = np.minimum(shared, shared[probe]) >= needed
-        others = np.flatnonzero(waiting & possible & (classes != classes[probe]))
-        if not len(others):
-            continue
-        own, theirs = ranges(starts[probe], sizes[[probe]]), ranges(starts[others], sizes[others])
-        probe_weights[columns[own]] = weights[own]
-        minima = np.minimum(probe_weights[columns[theirs]], weights[theirs])
-        probe_weights[columns[own]] = 0
-        overlap = np.add.reduceat(minima, np.cumsum(sizes[others]) - sizes[others])
-
-        joined = np.unique(classes[others[overlap >= needed[others]]])
-        links += [(classes[probe], other) for other in joined]
-        classes[np.isin(classes, joined)] = classes[probe]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+    followers = hopeful.where("doc_id <> pivot").groupBy("pivot", "doc_id", "size")
+    return followers.agg(F.min("lightest").alias("lightest")).withColumn("bucket", F.col("pivot"))

@@ -50,11 +50,11 @@ def weigh_shingles(
     ``idf_floor + (1 - idf_floor) * ln((N + 1) / df) / ln(N + 1)``.
 
     Returns:
-        ``doc_id``; the ``shingles`` that other documents hold too, with their ``weights``; the
-        ``private_weight`` of the rest; the ``total_weight``; the ``mean_idf``; and a ``digest`` of
-        the whole set. Digest, shingles and weights are null if less than ``min_shared`` of the
-        weight is shared, as the weighted Jaccard similarity to any other document is then below
-        ``min_shared``.
+        ``doc_id``; the ``shingles`` that other documents hold too, the rarest first and then by
+        hash, with their ``weights``; the ``private_weight`` of the rest; the ``total_weight``; the
+        ``mean_idf``; and a ``digest`` of the whole set. Digest, shingles and weights are null if
+        less than ``min_shared`` of the weight is shared, as the weighted Jaccard similarity to any
+        other document is then below ``min_shared``.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     texts = texts.where("doc_id IS NOT NULL")
@@ -73,7 +73,7 @@ def weigh_shingles(
     def weigh(block: pa.Table, totals: pa.Table) -> pa.Table:
         doc_freq, _ = list_parts(totals.sort_by("bucket")["doc_freq"])
         idf = 1 - (1 - idf_floor) * np.log(doc_freq) / np.log(n_docs + 1)
-        return _weighted_sets(_count_matrix(block, shingle_words), doc_freq > 1, idf, min_shared)
+        return _weighted_sets(_count_matrix(block, shingle_words), doc_freq, idf, min_shared)
 
     blocks = texts.withColumn("block", F.expr(f"pmod(xxhash64(doc_id), {n_blocks})"))
     tallies = blocks.groupBy("block").applyInArrow(tally, TALLY_SCHEMA)
@@ -116,17 +116,18 @@ def _add_up(tallies: pa.Table) -> pa.Table:
 
 
 def _weighted_sets(
-    matrix: CountMatrix, is_shared: np.ndarray, idf: np.ndarray, min_shared: float
+    matrix: CountMatrix, doc_freq: np.ndarray, idf: np.ndarray, min_shared: float
 ) -> pa.Table:
     doc_ids, shingles, rows, columns, tf = matrix
-    weights, shared, shingles = tf * idf[columns], is_shared[columns], shingles[columns]
+    weights, shared, shingles = tf * idf[columns], (doc_freq > 1)[columns], shingles[columns]
     total, private = np.bincount(rows, weights), np.bincount(rows, weights * ~shared)
     unique = total - private < min_shared * total * (1 - 1e-9)
 
     starts, repeats = np.searchsorted(rows, np.arange(len(doc_ids))), tf.astype(np.uint64)
     sums = [np.add.reduceat(each * repeats, starts) for each in (shingles, mix(shingles))]
     digests = [pair.tobytes() for pair in np.column_stack(sums)]
-    listed = shared & ~unique[rows]
+    listed = np.flatnonzero(shared & ~unique[rows])
+    listed = listed[np.argsort(rows[listed] << 40 | doc_freq[columns[listed]], kind="stable")]
     sizes = np.bincount(rows[listed], minlength=len(doc_ids))
     return pa.table(
         {
