@@ -1,5 +1,7 @@
 """The top-k similarity join gives the all-pairs answer on every route."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -113,6 +115,19 @@ def test_items_are_scored_in_the_partitions_where_they_lie(spark, monkeypatch):
     assert [match.part for match in matched.first().matches] == [3, 2, 1, 0]
 
 
+def test_a_search_leaves_only_its_index_and_its_result(spark, small_cells):
+    def stored() -> set[Path]:
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*shared.iterdir(), *shared.glob("*/rdd-*")}
+
+    before, items = stored(), frame(spark, "id", np.arange(3000), unit_rows(clustered(3000, 3)))
+    index = NearestIndex(items, WIDTH, 3, "id")
+    results = [index.search(items), index.search(items.limit(5))]
+    n_levels = len(index._cells[3]._forks)
+    assert n_levels > 1 and len(stored() - before) == 1 + n_levels + len(results)
+    assert [result.count() for result in results] == [3001, 5]
+
+
 def test_more_items_make_more_cells_and_not_larger_ones(spark, small_cells):
     def cell_sizes(count: int) -> list[int]:
         items = frame(spark, "preference", np.arange(count), unit_rows(clustered(count, 3)))

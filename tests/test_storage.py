@@ -1,5 +1,8 @@
 """Ids, saved models, incremental tables and the shared folder."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -124,6 +127,20 @@ def test_scratch_tables_are_gone_after_their_block(spark):
     assert result.count() == 3
 
 
+def test_a_plain_session_ends_without_our_checkpoints_but_with_all_others(tmp_path):
+    script = f"""
+from pyspark.sql import SparkSession
+from undertone.sources.workspace import materialize
+
+settings = {{"spark.checkpoint.dir": {str(tmp_path)!r}, "spark.ui.enabled": "false"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+ours, theirs = materialize(spark.range(3)), spark.range(3, numPartitions=2).checkpoint()
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[1])
+    assert [len(list(left.glob("part-*"))) for left in tmp_path.glob("*/rdd-*")] == [2]
+
+
 def test_output_replaces_earlier_output_but_no_other_files(spark, tmp_path):
     output = str(tmp_path / "new" / "output")
     replace_table(spark.range(5), output)

@@ -20,7 +20,7 @@ from undertone.kernels.arrays import to_matrix, unit_rows
 from undertone.operators.joins import broadcast_if_small
 from undertone.operators.matching import PROBE_COLUMNS, meet_in_tiles
 from undertone.operators.windows import top_per_group
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import ScratchTables
 
 ITEMS_PER_CELL = 1024
 # A cell forks if it has items for at least this many cells, and into at most that many.
@@ -31,27 +31,32 @@ NEAR_TIE = 1e-9
 
 
 class CellIndex:
-    """The ``items`` that have a ``vector``, each in a ``cell``, for searches of ``k`` matches."""
+    """The ``items`` that have a ``vector``, each in a ``cell``, for searches of ``k`` matches.
+
+    The index keeps one copy of the items, and its forks. Whatever passes through the levels, items
+    or probes, is removed from each level as soon as it is stored on the next.
+    """
 
     def __init__(self, items: DataFrame, width: int, k: int):
         self._width, self._forks = width, []
-        self.items, self._least_favourite = _in_bands(items, k)
-        # Doubles allow only a few thousand bands. Lengths are padded against rounding errors.
-        longest = F.max(length("vector")) * (1 + 1e-12) + 1e-300
-        bands = self.items.groupBy("cell").agg(longest.alias("longest"), F.count("*").alias("size"))
-        self._bands = sorted(bands.collect(), key=lambda band: -band.longest)
-
-        # Items of a single direction never part, so the depth is limited; tiles cope with them.
-        n_cells = max((band.size for band in self._bands), default=0) / ITEMS_PER_CELL
-        for level in range(int(math.log(max(n_cells, 1), MIN_BRANCHES))):
-            forks = _choose_centres(self.items, level)
-            if forks.isEmpty():
-                break
-            self._forks.append(forks)
-            moved = self._descend(_staying_home(self.items), "preference", forks)
-            self.items = moved.drop("radius")
-
-    def first_visits(self, probes: DataFrame) -> DataFrame:
+        with ScratchTables(items.sparkSession, "cells") as scratch:
+            items, self._least_favourite = _in_bands(items, k, scratch)
+            # Doubles allow only a few thousand bands. Lengths are padded against rounding errors.
+            longest = (F.max(length("vector")) * (1 + 1e-12) + 1e-300).alias("longest")
+            bands = items.groupBy("cell").agg(longest, F.count("*").alias("size"))
+            self._bands = sorted(bands.collect(), key=lambda band: -band.longest)
+
+            # Items of a single direction never part, so the depth is limited; tiles cope with them.
+            n_cells = max((band.size for band in self._bands), default=0) / ITEMS_PER_CELL
+            for level in range(int(math.log(max(n_cells, 1), MIN_BRANCHES))):
+                forks = _choose_centres(items, level, scratch)
+                if forks.isEmpty():
+                    break
+                self._forks.append(scratch.retain(forks))
+                items = self._descend(items, "preference", forks, scratch)
+            self.items = scratch.retain(items).drop("radius")
+
+    def first_visits(self, probes: DataFrame, scratch: ScratchTables) -> DataFrame:
         """Each probe in its home cell of the longest bands, where good matches are likely."""
         cells, n_items = {FAVOURITES}, 0
         for band in self._bands:
@@ -59,9 +64,9 @@ class CellIndex:
                 cells.add(band.cell)
                 n_items += band.size
         entering = probes.select(*PROBE_COLUMNS, F.explode(F.lit(sorted(cells))).alias("cell"))
-        return self._to_leaves(_staying_home(entering))
+        return self._to_leaves(_staying_home(entering), scratch)
 
-    def needed_visits(self, probes: DataFrame, k: int) -> DataFrame:
+    def needed_visits(self, probes: DataFrame, k: int, scratch: ScratchTables) -> DataFrame:
         """Each probe in every cell that can hold an item as good as the k-th of its ``matches``."""
         worst = F.get("matches", k - 1)
         level = F.coalesce(worst.level, F.lit(-math.inf))
@@ -74,50 +79,60 @@ class CellIndex:
         bands = F.inline(F.from_json(listed, "array<struct<cell: string, longest: double>>"))
         entering = bounded.select(*PROBE_COLUMNS, "needed", bands)
         # The radius is the sine of the widest angle at which the band's longest item still does.
-        return self._to_leaves(
-            entering.where(f"needed <= longest OR cell = '{FAVOURITES}'").selectExpr(
-                *PROBE_COLUMNS, "cell", "sqrt(1 - pow(greatest(needed, 0) / longest, 2)) AS radius"
-            )
+        visits = entering.where(f"needed <= longest OR cell = '{FAVOURITES}'").selectExpr(
+            *PROBE_COLUMNS, "cell", "sqrt(1 - pow(greatest(needed, 0) / longest, 2)) AS radius"
         )
+        return self._to_leaves(visits, scratch)
 
-    def _to_leaves(self, visits: DataFrame) -> DataFrame:
-        visits = materialize(visits)
+    def _to_leaves(self, visits: DataFrame, scratch: ScratchTables) -> DataFrame:
+        visits = scratch.checkpoint(visits)
         for forks in self._forks:
-            visits = self._descend(visits, "probe_id", forks)
+            visits = self._descend(visits, "probe_id", forks, scratch)
         return visits
 
-    def _descend(self, rows: DataFrame, identity: str, forks: DataFrame) -> DataFrame:
-        """Move the rows of forking cells into the branches that come within their ``radius``."""
+    def _descend(
+        self, rows: DataFrame, identity: str, forks: DataFrame, scratch: ScratchTables
+    ) -> DataFrame:
+        """Move the rows of forking cells into the branches that come within their ``radius``.
+
+        The result replaces the checkpoint ``rows``.
+        """
         schema = rows.select(*rows.drop("cell").columns, "cell").schema.toNullable()
         branch = partial(_branch, self._width)
-        moved = meet_in_tiles((rows, identity), (forks, "cell"), branch, schema)
+        moved = meet_in_tiles((rows, identity), (forks, "cell"), branch, schema, scratch)
         settled = rows.join(broadcast_if_small(forks.select("cell")), "cell", "left_anti")
-        return materialize(moved.unionByName(settled))
+        below = scratch.checkpoint(moved.unionByName(settled))
+        scratch.release(rows)
+        return below
 
 
-def _in_bands(items: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """The items with their band as ``cell``, and the preference of the last favourite.
+def _in_bands(items: DataFrame, k: int, scratch: ScratchTables) -> tuple[DataFrame, int]:
+    """A checkpoint of the items with their band as ``cell``, and the last favourite's preference.
 
     Of equal vectors only the ``k`` most preferred are kept; no other copy can ever be a match.
     """
+    stored = scratch.checkpoint(items)
+    competing = stored.where("vector IS NOT NULL")
+    favourites = competing.select("preference").orderBy(F.desc("preference")).take(k)
+    last = favourites[-1].preference if favourites else 0
+
     copies = [F.xxhash64("vector"), "vector"]
-    distinct = top_per_group(materialize(items), copies, [F.desc("preference")], k).drop("rank")
+    distinct = top_per_group(competing, copies, [F.desc("preference")], k).drop("rank")
     band = F.rint(4 * F.ln(F.greatest(length("vector"), F.lit(1e-12)))).cast("int").cast("string")
-    banded = materialize(distinct.where("vector IS NOT NULL").withColumn("cell", band))
-    favourites = banded.select("preference").orderBy(F.desc("preference")).take(k)
-    last = favourites[-1].preference if favourites else 0
-    cell = F.when(F.col("preference") >= last, FAVOURITES).otherwise(F.col("cell"))
-    return banded.withColumn("cell", cell), last
+    cell = F.when(F.col("preference") >= last, FAVOURITES).otherwise(band)
+    banded = scratch.checkpoint(_staying_home(distinct).withColumn("cell", cell))
+    scratch.release(stored)
+    return banded, last
 
 
-def _choose_centres(items: DataFrame, level: int) -> DataFrame:
+def _choose_centres(items: DataFrame, level: int, scratch: ScratchTables) -> DataFrame:
     """Random members of each crowded ``cell``, so that dense regions get the most branches."""
     sizes = items.groupBy("cell").agg(F.expr(f"count(*) DIV {ITEMS_PER_CELL} AS n_branches"))
-    crowded = materialize(sizes.where(f"n_branches >= {MIN_BRANCHES} AND cell <> '{FAVOURITES}'"))
-    members = items.join(broadcast_if_small(crowded), "cell")
+    crowded = sizes.where(f"n_branches >= {MIN_BRANCHES} AND cell <> '{FAVOURITES}'")
+    members = items.join(broadcast_if_small(scratch.checkpoint(crowded)), "cell")
     drawn = top_per_group(members, ["cell"], [F.xxhash64("preference", F.lit(level))], MAX_BRANCHES)
     centres = drawn.where("rank <= n_branches")
-    return materialize(centres.selectExpr("cell", "cell || '/' || rank AS branch", "vector"))
+    return scratch.checkpoint(centres.selectExpr("cell", "cell || '/' || rank AS branch", "vector"))
 
 
 def _staying_home(rows: DataFrame) -> DataFrame:

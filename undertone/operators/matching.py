@@ -21,7 +21,7 @@ from undertone.kernels.matching import best_pairs
 from undertone.operators.joins import broadcast_if_small
 from undertone.operators.partitioning import spread_by
 from undertone.operators.windows import top_per_group
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import ScratchTables
 
 PROBE_COLUMNS = ["probe_id", "vector", "barred", "floor"]
 # A task sees about this many rows of either side at a time.
@@ -55,11 +55,11 @@ class Matcher:
 
         return items.mapInArrow(challenge_batches, self._challenger_type())
 
-    def join_cells(self, visits: DataFrame, items: DataFrame) -> DataFrame:
+    def join_cells(self, visits: DataFrame, items: DataFrame, scratch: ScratchTables) -> DataFrame:
         """Challengers from the items that share a ``cell`` with a probe."""
         challenge = partial(_challengers, self.width, self.k)
         sides = (visits.select("cell", *PROBE_COLUMNS), "probe_id"), (items, "preference")
-        return meet_in_tiles(*sides, challenge, self._challenger_type())
+        return meet_in_tiles(*sides, challenge, self._challenger_type(), scratch)
 
     def merge(self, probes: DataFrame, challengers: DataFrame) -> DataFrame:
         """Add to the probes their ``matches``, the best ``k`` of their challengers."""
@@ -80,6 +80,7 @@ def meet_in_tiles(
     right: tuple[DataFrame, str],
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
+    scratch: ScratchTables,
 ) -> DataFrame:
     """Apply ``function`` to the rows, less their ``cell``, that two stored tables have in a cell.
 
@@ -106,7 +107,7 @@ def meet_in_tiles(
         return function(lane.drop_columns(TILE_KEY), shard.drop_columns(TILE_KEY))
 
     grids = parts(left[0], "lane").join(parts(right[0], "shard"), "cell")
-    grids = broadcast_if_small(materialize(grids))
+    grids = broadcast_if_small(scratch.checkpoint(grids))
     lanes, shards = deal(*left, "lane", "shard"), deal(*right, "shard", "lane")
     return lanes.cogroup(shards).applyInArrow(meet, schema)
 

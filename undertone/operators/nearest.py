@@ -14,7 +14,7 @@ from undertone.functions.vectors import numbered_entries
 from undertone.operators.cells import CellIndex
 from undertone.operators.joins import broadcast_limit
 from undertone.operators.matching import PROBE_COLUMNS, Matcher
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import ScratchTables, materialize
 
 # With up to this many matches wanted, a scan costs less than sorting the items into cells.
 FEW_MATCHES = 700_000
@@ -45,7 +45,8 @@ class NearestIndex:
     ) -> DataFrame:
         """Replace each probe's ``vector`` by its ``matches``: item columns and ``score``.
 
-        The best match comes first; a null vector has none.
+        The best match comes first; a null vector has none. The result is materialized, and all else
+        that the search stored is removed, but for the index.
 
         Args:
             probes: a ``vector`` and any other columns.
@@ -57,28 +58,31 @@ class NearestIndex:
             "barred": F.expr(barred).cast("array<bigint>"),
             "floor": F.lit(-math.inf),
         }
-        numbered = materialize(probes.withColumns(marks))
-        asking = numbered.where("vector IS NOT NULL").select(PROBE_COLUMNS)
-        sizes = asking.selectExpr("count(*)", "sum(size(barred))", "max(size(barred))").first()
+        with ScratchTables(probes.sparkSession, "search") as scratch:
+            numbered = scratch.checkpoint(probes.withColumns(marks))
+            asking = numbered.where("vector IS NOT NULL").select(PROBE_COLUMNS)
+            matched = self._matcher.merge(numbered, self._challengers(asking, in_cells, scratch))
+            return materialize(matched.select(*probes.drop("vector").columns, "matches"))
+
+    def _challengers(self, probes: DataFrame, in_cells: bool, scratch: ScratchTables) -> DataFrame:
+        sizes = probes.selectExpr("count(*)", "sum(size(barred))", "max(size(barred))").first()
         n_probes, n_barred, most_barred = (size or 0 for size in sizes)
 
         matcher = self._matcher
         n_bytes = 8 * (n_probes * (matcher.width + len(PROBE_COLUMNS)) + n_barred)
         is_few = n_probes * matcher.k <= FEW_MATCHES and not in_cells
         if not n_probes or is_few and n_bytes <= broadcast_limit(probes.sparkSession):
-            challengers = matcher.scan(asking, self._items)
-        else:
-            challengers = self._search_cells(asking, matcher.k + most_barred)
-        matched = matcher.merge(numbered, challengers)
-        return matched.select(*probes.drop("vector").columns, "matches")
+            return matcher.scan(probes, self._items)
 
-    def _search_cells(self, probes: DataFrame, n_copies: int) -> DataFrame:
-        matcher = self._matcher
+        n_copies = matcher.k + most_barred
         if n_copies not in self._cells:
             self._cells[n_copies] = CellIndex(self._items, matcher.width, n_copies)
         cells = self._cells[n_copies]
-        nearby = matcher.merge(probes, matcher.join_cells(cells.first_visits(probes), cells.items))
-        return matcher.join_cells(cells.needed_visits(nearby, matcher.k), cells.items)
+        first_visits = cells.first_visits(probes, scratch)
+        nearby = matcher.merge(probes, matcher.join_cells(first_visits, cells.items, scratch))
+        visits = cells.needed_visits(nearby, matcher.k, scratch)
+        scratch.release(first_visits)
+        return matcher.join_cells(visits, cells.items, scratch)
 
 
 def ranked_matches(matched: DataFrame, *columns: str) -> DataFrame:

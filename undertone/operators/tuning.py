@@ -89,7 +89,7 @@ def rank_sweep(
     model = LsaModel(model.space, materialize(model.documents))
 
     def at_rank(rank: int) -> DataFrame:
-        scored = materialize(VoteClassifier(model.truncated(rank), classes=classes).classify(test))
+        scored = VoteClassifier(model.truncated(rank), classes=classes).classify(test)
         auc = area_under_roc(scored, classes).scalar().alias("auc")
         return evaluate(scored, classes=classes).select(F.lit(rank).alias("k"), "*", auc)
 

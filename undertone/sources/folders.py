@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        file_system, location = self.resolve()
+        return file_system.exists(location)
+
     def names(self) -> list[str]:
         """The names of the files and folders inside, sorted."""
         file_system, location = self.resolve()
@@ -29,8 +34,7 @@ class Folder:
 
     def is_complete(self) -> bool:
         """Whether the job that writes here has finished."""
-        file_system, marker = (self / COMPLETE_MARKER).resolve()
-        return file_system.exists(marker)
+        return (self / COMPLETE_MARKER).exists()
 
     def mark_complete(self, facts: dict | None = None) -> None:
         """Tell readers that everything here is written, and any ``facts`` about how."""

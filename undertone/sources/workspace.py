@@ -6,9 +6,10 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import count
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from undertone.sources.folders import Folder
@@ -52,9 +53,53 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, into a reliable checkpoint."""
+    """Compute ``rows`` now, once, into a reliable checkpoint.
+
+    In any session, its files are removed once nothing can read them, or when the process ends.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    rdd, cleaner = _stored_rdd(stored), rows.sparkSession._jsc.sc().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().registerRDDCheckpointDataForCleanup(rdd, rdd.id())
+    _leftovers.add(_checkpoint_folder(stored))
+    return stored
+
+
+def _stored_rdd(checkpoint: DataFrame):
+    return checkpoint._jdf.queryExecution().analyzed().rdd()
+
+
+def _checkpoint_folder(checkpoint: DataFrame) -> Folder:
+    return Folder(checkpoint.sparkSession, _stored_rdd(checkpoint).getCheckpointFile().get())
+
+
+def _remove(own: Folder) -> None:
+    file_system, location = own.resolve()
+    file_system.delete(location, True)
+
+
+class _Leftovers:
+    """The checkpoints that this process has made, and that may still be there."""
+
+    def __init__(self):
+        self._folders, self._limit, self._lock = [], 1024, threading.Lock()
+
+    def add(self, folder: Folder) -> None:
+        with self._lock:
+            self._folders.append(folder)
+            if len(self._folders) > self._limit:
+                self._folders = [each for each in self._folders if each.exists()]
+                self._limit = 1024 + 2 * len(self._folders)
+
+    def remove_all(self) -> None:
+        with suppress(Py4JError, OSError):
+            while self._folders:
+                _remove(self._folders.pop())
+
+
+_leftovers = _Leftovers()
+atexit.register(_leftovers.remove_all)
 
 
 @contextmanager
@@ -69,26 +114,45 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 class ScratchTables:
-    """A job's intermediate tables, in a new shared folder that lasts for one ``with`` block.
+    """A job's intermediate results, in the shared folder for the length of one ``with`` block.
 
-    Unlike a checkpoint, such a table has a known size and can be read column by column. Spark
-    therefore broadcasts it if it is small, and otherwise splits the hot keys of a join with it.
     A result that must outlive the block has to be materialized inside it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._folder = Folder(spark, scratch_path(spark, purpose))
         self._numbers = count()
+        self._checkpoints: set[DataFrame] = set()
 
     def __enter__(self) -> "ScratchTables":
         return self
 
     def __exit__(self, *exception) -> None:
-        file_system, location = self._folder.resolve()
-        file_system.delete(location, True)
+        _remove(self._folder)
+        self.release(*self._checkpoints)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, once, and return a scan of them."""
+        """Compute ``rows`` now, once, into a table, and return a scan of it.
+
+        A table has a known size and can be read column by column. Spark therefore broadcasts it if
+        it is small, and otherwise splits the hot keys of a join with it.
+        """
         path = (self._folder / f"table-{next(self._numbers)}").path
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but only for this block. The rows keep their partitions."""
+        stored = materialize(rows)
+        self._checkpoints.add(stored)
+        return stored
+
+    def release(self, *checkpoints: DataFrame) -> None:
+        """Remove some of this block's checkpoints now."""
+        for checkpoint in checkpoints:
+            _remove(_checkpoint_folder(self.retain(checkpoint)))
+
+    def retain(self, checkpoint: DataFrame) -> DataFrame:
+        """Let one of this block's checkpoints outlive it."""
+        self._checkpoints.remove(checkpoint)
+        return checkpoint
