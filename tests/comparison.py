@@ -4,9 +4,11 @@ import math
 from collections.abc import Iterable
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from undertone.operators.svd import factor_errors
 from undertone.sources.tables import SCHEMAS
 
 
@@ -26,6 +28,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable, tolerance
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def assert_same_concepts(actual: np.ndarray, expected: np.ndarray, sigma: np.ndarray, n_fits: int):
+    """Fail unless the rows differ by no more than ``n_fits`` exact fits of ``sigma`` may."""
+    allowed = n_fits * factor_errors(sigma)[: len(expected)]
+    np.testing.assert_array_less(np.linalg.norm(actual - expected, axis=1), allowed)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str):
     """Fail unless DuckDB computes the same columns and rows from the folder's tables."""
     with duckdb.connect() as database:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.expected import Tables
 from tests.made_up import made_up_tables, write_tables
 from undertone.operators.joins import BROADCAST_SETTING
 from undertone.session import build_session
@@ -37,6 +38,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sample_sigma(sample_dir):
+    """The true singular values of the sample's training matrix."""
+    return Tables(sample_dir).wide_model.sigma
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory):
     """Small made-up tables that are full of odd rows."""

@@ -1,16 +1,20 @@
 """The factorization against NumPy, also on degenerate matrices."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from tests.comparison import assert_same_concepts
 from tests.expected import Tables
-from undertone.operators import model, svd
+from undertone.operators import gram, model, svd
+from undertone.operators.gram import GramProduct
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
 from undertone.operators.partitioning import run_concurrently
-from undertone.operators.svd import gram_product, rough_svd, truncated_svd
+from undertone.operators.svd import EXACT_RESIDUAL, block_svd, truncated_svd
 from undertone.queries.inputs import training_lines
 from undertone.sources.workspace import materialize
 
@@ -45,6 +49,9 @@ class CountingProduct:
     [
         pytest.param(RANDOM.standard_normal((400, 300)), 18, id="flat spectrum, with restarts"),
         pytest.param(RANDOM.standard_normal((200, 310)), 150, id="high rank"),
+        pytest.param(np.diag(np.geomspace(2, 0.01, 900)), 150, id="high rank in blocks"),
+        pytest.param(np.diag([3] * 45 + [*np.geomspace(2, 0.01, 455)]), 60, id="more copies"),
+        pytest.param(np.eye(40, 900), 150, id="high rank of few rows"),
         pytest.param(RANDOM.standard_normal((5, 300)), 18, id="fewer rows than concepts"),
         pytest.param(RANDOM.standard_normal((300, 11)), 18, id="fewer columns than concepts"),
         pytest.param(RANDOM.standard_normal((30, 1)), 1, id="one column"),
@@ -63,7 +70,7 @@ def test_factors_match_numpy(spark, matrix, rank):
     np.testing.assert_allclose(sigma, true_sigma[true_sigma > 1e-9][:rank], rtol=1e-7)
     np.testing.assert_allclose(factors @ factors.T, np.eye(len(sigma)), atol=1e-12)
     residuals = factors @ matrix.T @ matrix - factors * sigma[:, None] ** 2
-    np.testing.assert_allclose(residuals, 0, atol=1e-10 * true_sigma.max() ** 2)
+    np.testing.assert_allclose(residuals, 0, atol=EXACT_RESIDUAL * true_sigma.max() ** 2)
     assert all(row[np.argmax(np.abs(row))] > 0 for row in factors)
 
 
@@ -73,7 +80,7 @@ def test_refinement_takes_few_passes_and_notices_an_unrelated_new_concept(newcom
     new = old.copy()
     new[-1, -1] = newcomer
     warm, scales = CountingProduct(new), np.linalg.norm(new, axis=0)
-    sigma, _ = rough_svd(warm, scales, 18, REFRESH_TOLERANCE, leading_concepts(old))
+    sigma, _ = block_svd(warm, scales, 18, REFRESH_TOLERANCE, leading_concepts(old))
     np.testing.assert_allclose(sigma, np.linalg.svd(new, compute_uv=False)[:18], rtol=0.002)
     assert warm.passes <= 8
 
@@ -104,8 +111,8 @@ def test_every_kind_of_fit_keeps_its_error_bound(spark, seed):
     guess = leading_concepts(problem(counts[: len(counts) * 9 // 10])[0].matrix)
 
     exact, _ = truncated_svd(sparse_rows(spark, product.matrix), len(scales), 18)
-    rough, _ = rough_svd(product, scales, 150, ROUGH_TOLERANCE)
-    refreshed, _ = rough_svd(product, scales, 18, REFRESH_TOLERANCE, guess)
+    rough, _ = block_svd(product, scales, 150, ROUGH_TOLERANCE)
+    refreshed, _ = block_svd(product, scales, 18, REFRESH_TOLERANCE, guess)
     np.testing.assert_allclose(exact, true_sigma[:18], rtol=1e-8)
     np.testing.assert_allclose(rough, true_sigma[:150], rtol=0.03)
     np.testing.assert_allclose(refreshed, true_sigma[:18], rtol=0.01)
@@ -116,10 +123,40 @@ def truth(sample_dir):
     return Tables(sample_dir).model
 
 
-def test_sample_model_matches_numpy(spark, sample_dir, truth):
+def test_sample_model_matches_numpy(spark, sample_dir, truth, sample_sigma):
     space = fit_model(training_lines(spark, sample_dir)).space
     assert space.vocabulary["term"].to_pylist() == truth.terms
-    np.testing.assert_allclose(space.factors.T, truth.v, atol=1e-11)
+    assert_same_concepts(space.factors, truth.v.T, sample_sigma, n_fits=1)
+
+
+def test_a_high_rank_is_as_exact_and_takes_few_passes(spark, sample_dir, sample_sigma, monkeypatch):
+    passes, multiply = [], GramProduct.__call__
+    monkeypatch.setattr(GramProduct, "__call__", lambda *both: passes.append(1) or multiply(*both))
+    space = fit_model(training_lines(spark, sample_dir), rank=150).space
+    assert 0 < len(passes) < 40
+    truth = Tables(sample_dir).wide_model.v.T
+    assert_same_concepts(space.factors[:-1], truth[:-1], sample_sigma, n_fits=1)
+
+
+@pytest.mark.parametrize("twin, matters", [(0, True), (16, True), (17, False), (30, False)])
+def test_an_overlooked_copy_is_noticed_even_if_it_spreads_over_all_terms(twin, matters):
+    sigma = np.geomspace(2, 0.5, 200)
+    matrix = with_spectrum([*sigma, sigma[twin]], 3000)
+    found = sigma[:18], matrix[:18] / sigma[:18, None]
+    assert svd._has_stronger_beyond(CountingProduct(matrix), *found) == matters
+
+
+def test_a_fit_survives_losing_its_cached_blocks(spark, sample_dir, truth, sample_sigma):
+    context, losses = spark.sparkContext._jsc.sc(), 0
+    with ThreadPoolExecutor(1) as pool:
+        fit = pool.submit(fit_model, training_lines(spark, sample_dir))
+        while not fit.done():
+            for cached in context.getRDDStorageInfo():
+                context.env().blockManager().master().removeRdd(cached.id(), True)
+                losses += 1
+            time.sleep(0.05)
+    assert losses > 1
+    assert_same_concepts(fit.result().space.factors, truth.v.T, sample_sigma, n_fits=1)
 
 
 def test_fits_side_by_side_do_not_disturb_each_other(spark, sample_dir, truth):
@@ -128,12 +165,14 @@ def test_fits_side_by_side_do_not_disturb_each_other(spark, sample_dir, truth):
         np.testing.assert_allclose(fitted.space.factors.T, truth.v[:, :rank], atol=1e-9)
 
 
-def test_the_distributed_product_adds_up_all_shares(spark, truth, monkeypatch, setting):
-    monkeypatch.setattr(svd, "STRETCH_BYTES", 1)
-    monkeypatch.setattr(svd, "TERMS_PER_GROUP", 300)
+@pytest.mark.parametrize("limit", [0, 2**30], ids=["shuffled", "collected"])
+def test_the_distributed_product_adds_up_all_shares(spark, truth, monkeypatch, setting, limit):
+    monkeypatch.setattr(gram, "STRETCH_BYTES", 1)
+    monkeypatch.setattr(gram, "TERMS_PER_GROUP", 300)
+    monkeypatch.setattr(gram, "COLLECTED_BYTES", limit)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     directions = RANDOM.standard_normal((3, len(truth.terms)))
-    product = gram_product(sparse_rows(spark, truth.a), directions)
+    product = GramProduct(sparse_rows(spark, truth.a))(directions)
     np.testing.assert_allclose(product, directions @ truth.a.T @ truth.a, atol=1e-8)
 
 

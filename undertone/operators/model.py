@@ -4,7 +4,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ from undertone.functions.vectors import sparse_energy
 from undertone.kernels import sparse
 from undertone.kernels.arrays import is_present, to_vectors
 from undertone.operators.corpus import drop_short_docs
-from undertone.operators.svd import gram_product, rough_svd, truncated_svd
+from undertone.operators.gram import GramProduct
+from undertone.operators.svd import block_svd, truncated_svd
 from undertone.operators.tfidf import Vectorizer
 from undertone.operators.vocabulary import build_vocabulary
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import ScratchTables
 
 TERM_SCHEMA = (
     "term_id int, term string, total_count bigint, doc_freq bigint, idf double, v array<double>"
@@ -188,16 +189,17 @@ def fit_model(
         raise ValueError(f"Cannot fit {rank} concepts over {n_terms} terms: V would exceed 1 GiB.")
 
     vectors = vectorizer.with_weights(documents).select("tfidf")
-    matrix = materialize(vectors.repartition(_n_tasks(vectorizer)))
-    energy = matrix.agg(F.sum(sparse_energy("tfidf"))).first()[0]
-    if not energy:
-        sigma, factors = np.empty(0), np.empty((0, n_terms))
-    elif tolerance is None:
-        sigma, factors = truncated_svd(matrix, n_terms, rank)
-    else:
-        scales = np.sqrt(vocabulary["total_count"].to_numpy()) * vocabulary["idf"].to_numpy()
-        guess = None if start is None else _factors_over(start, vocabulary)
-        sigma, factors = rough_svd(partial(gram_product, matrix), scales, rank, tolerance, guess)
+    with ScratchTables(rows.sparkSession, "fit") as scratch:
+        matrix = scratch.checkpoint(vectors.repartition(_n_tasks(vectorizer)))
+        energy = matrix.agg(F.sum(sparse_energy("tfidf"))).first()[0]
+        if not energy:
+            sigma, factors = np.empty(0), np.empty((0, n_terms))
+        elif tolerance is None:
+            sigma, factors = truncated_svd(matrix, n_terms, rank)
+        else:
+            scales = np.sqrt(vocabulary["total_count"].to_numpy()) * vocabulary["idf"].to_numpy()
+            guess = None if start is None else _factors_over(start, vocabulary)
+            sigma, factors = block_svd(GramProduct(matrix), scales, rank, tolerance, guess)
     space = ConceptSpace(vectorizer, factors, sigma, sigma**2 / (energy or 1))
     return LsaModel(space, embed_rows(space, documents))
 

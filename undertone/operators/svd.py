@@ -1,146 +1,202 @@
-"""The truncated SVD of a table of sparse ``tfidf`` rows: exact by MLlib, or rough in a few passes.
+"""The truncated SVD of a table of sparse ``tfidf`` rows.
 
-Both return the leading singular values, and the right singular vectors as rows with fixed signs.
+Results are the leading singular values, and the right singular vectors as rows with fixed signs.
 There are fewer than ``rank`` if the matrix's rank is lower.
+
+*Exact* means the same on every route: each concept's residual ``|AᵀAv - σ²v|`` is at most
+``EXACT_RESIDUAL * σ²``, apart from rounding noise. :func:`factor_errors` tells what follows for V.
 """
 
 import threading
 from collections.abc import Callable, Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from undertone.defaults import SCORE_SCALE
-from undertone.kernels import sparse
-from undertone.kernels.arrays import gathered, to_matrix, to_vectors
+from undertone.operators.gram import GramProduct
 
 Factors = tuple[np.ndarray, np.ndarray]
+Product = Callable[[np.ndarray], np.ndarray]
 
 # A singular value below this share of the largest is rounding noise, not a concept.
 RANK_TOLERANCE = 3e-7
-# Residuals |AᵀAv - σ²v| as a share of σ²: of an exact concept, and of one that is merely watched.
-EXACT_RESIDUAL, WATCHED_RESIDUAL = 1e-11, 0.1
+# The relative residual of an exact concept, which is MLlib's, and of one that is merely watched.
+EXACT_RESIDUAL, WATCHED_RESIDUAL = 1e-10, 0.1
 MAX_PASSES = 500
 # Up to this many terms, MLlib factors AᵀA whole after a single pass.
 FEW_TERMS = 256
-# A task reports a partial product once per this many bytes of rows.
-STRETCH_BYTES = 32 * 2**20
-TERMS_PER_GROUP = 4096
-
-# ARPACK keeps its state in static variables, so fits that run side by side must take turns.
-_solver_lock = threading.Lock()
-
+# MLlib makes about three passes per concept, so beyond this rank each pass takes so many vectors.
+BLOCK = 24
+# How many vectors look for what MLlib has overlooked.
+SCOUTS = 8
 
-def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
-    """The exact factors of a matrix that is not all zero, by ``RowMatrix.computeSVD``.
+# ARPACK keeps its state in static variables, so it serves one fit at a time.
+_solver_lock = threading.RLock()
 
-    Its solver follows one vector at a time, so where singular values repeat it may overlook copies
-    or give up. On signs of that, :func:`rough_svd` completes its result at full precision.
-    """
-    try:
-        sigma, factors = _compute_svd(matrix, n_terms if n_terms <= max(FEW_TERMS, rank) else rank)
-        if n_terms <= FEW_TERMS or not _may_repeat(sigma, factors):
-            return sigma[:rank], _fix_signs(factors[:rank])
-    except Py4JJavaError as error:
-        if "ARPACK" not in str(error):
-            raise
-        factors = np.empty((0, n_terms))
-    return rough_svd(partial(gram_product, matrix), np.ones(n_terms), rank, EXACT_RESIDUAL, factors)
 
+class Estimate(NamedTuple):
+    """After some passes, ``mixtures @ basis`` are the best guesses at the concepts."""
 
-def _may_repeat(sigma: np.ndarray, factors: np.ndarray) -> bool:
-    """Whether two values are equal, or a concept is confined to a few terms, as twins' are."""
-    is_confined = np.median(np.abs(factors), axis=1) < 1e-12
-    return is_confined.any() or np.isclose(sigma[1:], sigma[:-1], rtol=1e-9, atol=0).any()
+    squares: np.ndarray
+    residuals: np.ndarray
+    mixtures: np.ndarray
+    basis: np.ndarray
 
 
-def _compute_svd(matrix: DataFrame, rank: int) -> Factors:
-    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(matrix.select("tfidf")))
-    # Caching the table would leave its rows to be decoded again in each of a hundred passes.
-    level = matrix.sparkSession._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
-    cached = rows._java_matrix_wrapper._java_model.rows().persist(level)
-    try:
-        with _solver_lock:
-            result = rows.computeSVD(rank, rCond=RANK_TOLERANCE)
-        return result.s.toArray(), result.V.toArray().T.copy()
-    finally:
-        cached.unpersist(False)
-
+def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
+    """The exact factors of a matrix that is not all zero.
 
-def rough_svd(
-    multiply: Callable[[np.ndarray], np.ndarray],
+    They come from ``RowMatrix.computeSVD``, or from :func:`block_svd` if the rank is high or
+    another fit is using MLlib's solver. Either sees only as many copies of a repeated singular
+    value as it has vectors in a pass. Where more may matter, the fit is made again with a vector
+    for each concept.
+    """
+    if n_terms <= max(FEW_TERMS, rank):
+        sigma, factors = _compute_svd(matrix, n_terms)
+        return sigma[:rank], _fix_signs(factors[:rank])
+
+    multiply, scales = GramProduct(matrix), np.ones(n_terms)
+    if rank <= BLOCK and _solver_lock.acquire(blocking=False):
+        try:
+            sigma, factors = _compute_svd(matrix, rank)
+            if len(sigma) == rank and not _has_stronger_beyond(multiply, sigma, factors):
+                return sigma, _fix_signs(factors)
+        except Py4JJavaError as error:
+            if "ARPACK" not in str(error):
+                raise
+        finally:
+            _solver_lock.release()
+    else:
+        sigma, factors = block_svd(multiply, scales, rank, EXACT_RESIDUAL, width=BLOCK)
+        if not np.isclose(sigma[BLOCK - 1 :], sigma[: 1 - BLOCK], rtol=1e-9, atol=0).any():
+            return sigma, factors
+    return block_svd(multiply, scales, rank, EXACT_RESIDUAL)
+
+
+def factor_errors(sigma: np.ndarray) -> np.ndarray:
+    """How far each exact concept but the last may lie from the truth: its residual over its gap."""
+    squares = sigma**2
+    gaps = -np.diff(squares, prepend=np.inf)
+    residuals = EXACT_RESIDUAL * squares[:-1] + RANK_TOLERANCE**2 * squares[0]
+    return residuals / np.minimum(gaps[:-1], gaps[1:])
+
+
+def block_svd(
+    multiply: Product,
     scales: np.ndarray,
     rank: int,
     tolerance: float,
     guess: np.ndarray | None = None,
+    width: int | None = None,
 ) -> Factors:
-    """Factors with residuals within ``tolerance``, by shifted subspace iteration.
-
-    See Feng et al., "Faster randomized SVD with dynamic shifts" (2024).
+    """Factors with residuals within ``tolerance``, by passes that each multiply a block of vectors.
 
     Args:
-        multiply: the distributed :func:`gram_product`; each call is a pass over the corpus.
+        multiply: a :class:`GramProduct`; each call is a pass over the corpus.
         scales: about how much each column weighs, which only saves passes.
         rank: the number of concepts.
         tolerance: the relative residual at which to stop.
         guess: rows to start from. Further concepts are then watched until they settle too, which
             finds new ones that good guesses alone would never notice.
+        width: the vectors in a block; by default half as many again as there are concepts.
     """
-    width = min(rank + max(rank // 2, 32), len(scales))
-    basis = np.random.default_rng(0).standard_normal((width, len(scales))) * scales
-    allowed = np.where(np.arange(width) < rank, tolerance, np.inf)
+    n_kept = rank + max(rank // 2, 32)
+    block = np.random.default_rng(0).standard_normal((width or n_kept, len(scales))) * scales
+    allowed = np.full(rank, tolerance)
     if guess is not None:
-        basis[: len(guess[:rank])] = guess[: min(rank, width)]
-        allowed[rank : (rank + width) // 2] = WATCHED_RESIDUAL
+        block[: len(guess[:rank])] = guess[:rank]
+        allowed = np.append(allowed, np.full((n_kept - rank) // 2, WATCHED_RESIDUAL))
+    allowed = allowed[: len(scales)]
+
+    for squares, residuals, mixtures, basis in _estimates(multiply, block, n_kept):
+        noise, wanted = RANK_TOLERANCE**2 * squares[0], squares[: len(allowed)]
+        if len(wanted) == len(allowed) and np.all(
+            residuals[: len(wanted)] <= allowed * np.maximum(wanted, noise) + noise
+        ):
+            found = np.count_nonzero(squares[:rank] > noise)
+            return np.sqrt(squares[:found]), _fix_signs(mixtures[:found] @ basis)
+    raise ArithmeticError(f"The SVD did not converge in {MAX_PASSES} passes.")
+
+
+def _estimates(multiply: Product, block: np.ndarray, n_kept: int) -> Iterator[Estimate]:
+    """An estimate after each pass, from the blocks of all passes so far.
 
+    When room runs out, the ``n_kept`` best guesses replace them. See Musco and Musco, "Randomized
+    block Krylov methods for stronger and faster approximate SVD" (2015).
+    """
+    n_terms, room, used = block.shape[1], 3 * n_kept, 0
+    block = np.eye(n_terms) if n_terms <= room else _orthonormal(block, block[:0])
+    basis, projected = np.empty((room, n_terms)), np.zeros((room, room))
     for _ in range(MAX_PASSES):
-        basis = np.linalg.qr(basis.T).Q.T
-        image = multiply(basis)
-        squares, mixtures = np.linalg.eigh(basis @ image.T)
+        new, used = slice(used, used + len(block)), used + len(block)
+        basis[new], image = block, multiply(block)
+        projected[new, :used] = image @ basis[:used].T
+        squares, mixtures = np.linalg.eigh(projected[:used, :used])
         squares, mixtures = squares[::-1], mixtures.T[::-1].copy()
-        basis, image = mixtures @ basis, mixtures @ image
-        noise = RANK_TOLERANCE**2 * squares[0]
-        residuals = np.linalg.norm(image - squares[:, None] * basis, axis=1)
-        if np.all(residuals <= allowed * np.maximum(squares, noise) + noise):
-            found = np.count_nonzero(squares[:rank] > noise)
-            return np.sqrt(squares[:found]), _fix_signs(basis[:found])
-        basis = image - squares[-1] / 2 * basis
-    raise ArithmeticError(f"The SVD did not converge in {MAX_PASSES} passes.")
 
+        remainder = image - projected[new, :used] @ basis[:used]
+        block = _orthonormal(remainder, basis[:used])
+        residuals = np.linalg.norm(mixtures[:, new] @ (remainder @ block.T), axis=1)
+        yield Estimate(squares, residuals, mixtures, basis[:used])
+        if used + len(block) > room:
+            basis[:n_kept], used = mixtures[:n_kept] @ basis[:used], n_kept
+            projected[:used, :used] = np.diag(squares[:used])
+
+
+def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """As many orthonormal rows, which span a block that is about orthogonal to ``basis``."""
+    # Where the block has lost rank, a trace of noise lets new directions fill in.
+    trace = 1e-18 * (np.abs(block).max() or 1)
+    block = block + trace * np.random.default_rng(len(basis)).random(block.shape)
+    for _ in range(3):
+        block = np.linalg.qr(block.T).Q.T
+        overlaps = block @ basis.T
+        block = block - overlaps @ basis
+        if np.abs(overlaps).max(initial=0) < 1e-9:
+            break
+    return block
+
+
+def _has_stronger_beyond(multiply: Product, sigma: np.ndarray, factors: np.ndarray) -> bool:
+    """Whether the space orthogonal to the factors holds a stronger concept than their last.
+
+    It would be a copy of an earlier one. So the strongest direction of that space is followed until
+    it overtakes the last concept, or has settled clearly below the one before.
+    """
+    last = sigma[-1] ** 2 * (1 + 10 * EXACT_RESIDUAL)
+    if not len(earlier := sigma[sigma**2 > last]):
+        return False
+
+    def beyond(vectors: np.ndarray) -> np.ndarray:
+        return vectors - vectors @ factors.T @ factors
+
+    scouts = np.random.default_rng(0).standard_normal((SCOUTS, factors.shape[1]))
+    for estimate in _estimates(lambda block: beyond(multiply(beyond(block))), scouts, 4 * SCOUTS):
+        strongest, noise = estimate.squares[0], (RANK_TOLERANCE * sigma[0]) ** 2
+        if strongest > last:
+            break
+        margin = min(earlier[-1] ** 2 - strongest, strongest)
+        if estimate.residuals[0] <= WATCHED_RESIDUAL * margin + noise:
+            return False
+    return True
 
-def gram_product(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """``AᵀA x`` for each row ``x`` of ``directions``. Tasks' shares are added up by a shuffle."""
-    width, schema = len(directions), "term_id bigint, total array<double>"
-    shared = matrix.sparkSession.sparkContext.broadcast(np.ascontiguousarray(directions))
-
-    def by_term(term_ids: np.ndarray, rows: np.ndarray, weights, vectors: np.ndarray) -> pa.Table:
-        terms, positions = np.unique(term_ids, return_inverse=True)
-        totals = sparse.multiply(positions, rows, weights, len(terms), vectors)
-        return pa.table({"term_id": terms, "total": to_vectors(totals.T)})
-
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in gathered(batches, STRETCH_BYTES):
-            rows, term_ids, weights = sparse.entries(stretch["row"].combine_chunks())
-            images = sparse.multiply(rows, term_ids, weights, len(stretch), shared.value)
-            yield from by_term(term_ids, rows, weights, images).to_batches(TERMS_PER_GROUP)
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        vectors = to_matrix(parts["total"], width).T.copy()
-        return by_term(parts["term_id"].to_numpy(), np.arange(len(parts)), 1, vectors)
-
-    parts = matrix.select(F.unwrap_udt("tfidf").alias("row")).mapInArrow(shares, schema)
-    groups = parts.withColumn("group", F.expr(f"term_id DIV {TERMS_PER_GROUP}")).groupBy("group")
-    sums = groups.applyInArrow(add_up, schema).toArrow()
-    shared.destroy()
-    product = np.zeros(directions.shape[::-1])
-    product[sums["term_id"].to_numpy()] = to_matrix(sums["total"], width)
-    return product.T
+
+def _compute_svd(matrix: DataFrame, rank: int) -> Factors:
+    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(matrix.select("tfidf")))
+    # Caching the table would leave its rows to be decoded again in each of a hundred passes.
+    level = matrix.sparkSession._jvm.org.apache.spark.storage.StorageLevel.MEMORY_AND_DISK()
+    cached = rows._java_matrix_wrapper._java_model.rows().persist(level)
+    try:
+        with _solver_lock:
+            result = rows.computeSVD(rank, rCond=RANK_TOLERANCE)
+        return result.s.toArray(), result.V.toArray().T.copy()
+    finally:
+        cached.unpersist(False)
 
 
 def _fix_signs(vectors: np.ndarray) -> np.ndarray:
