@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from undertone.functions import text, times
-from undertone.operators.annotation import annotate, best_readings
+from undertone.kernels.viterbi import best_readings
+from undertone.operators.annotation import annotate
 from undertone.operators.stemming import Stemmer
 from undertone.sources.lexicons import indonesian_affix_rules, read_lexicon_tables
 from undertone.sources.tables import SCHEMAS
@@ -117,14 +119,19 @@ CLASSES, WEIGHTS = st.sampled_from("abc"), st.integers(-1, 1)
 
 @settings(deadline=None, max_examples=300, database=None)
 @given(
-    st.lists(st.dictionaries(CLASSES, WEIGHTS, min_size=1), max_size=5),
+    st.lists(st.lists(st.dictionaries(CLASSES, WEIGHTS, min_size=1), max_size=5), max_size=4),
     st.dictionaries(st.tuples(CLASSES, CLASSES), WEIGHTS),
 )
-def test_the_best_readings_are_the_first_best_of_all_sequences(tokens, transitions):
+def test_the_best_readings_are_the_first_best_of_all_sequences(sentences, transitions):
     def weight(path):
         steps = (transitions.get((a, b), 0) for (a, _), (b, _) in zip(path, path[1:]))
         return sum(own for _, own in path) + sum(steps)
 
-    options = [sorted(token.items()) for token in tokens]
-    chosen = [token[choice] for token, choice in zip(options, best_readings(options, transitions))]
-    assert tuple(chosen) == max(product(*options), key=weight)
+    options = [[sorted(token.items()) for token in sentence] for sentence in sentences]
+    tokens = [token for sentence in options for token in sentence]
+    readings = [("abc".index(name), own) for token in tokens for name, own in token]
+    sizes = (np.array(list(map(len, lists)), int) for lists in (tokens, options))
+    matrix = np.array([[transitions.get((a, b), 0) for b in "abc"] for a in "abc"])
+    choices = best_readings(*np.reshape(readings, (-1, 2)).T, *sizes, matrix)
+    best = [reading for sentence in options for reading in max(product(*sentence), key=weight)]
+    assert [token[choice] for token, choice in zip(tokens, choices)] == best

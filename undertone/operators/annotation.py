@@ -5,11 +5,14 @@ another. Each sentence takes the readings whose own and transition weights add u
 are looked up for the distinct words only, and joined back to their occurrences.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.text import TOKEN_PATTERN, or_empty
+from undertone.kernels.arrays import to_lists
+from undertone.kernels.viterbi import best_readings
 from undertone.operators.cleaning import Recipe, count_words, trace_words
 from undertone.operators.joins import join_by_popularity
 from undertone.sources.lexicons import Lexicons
@@ -42,14 +45,20 @@ def annotate(
 
     @F.arrow_udf("array<int>")
     def choose(sentences: pa.Array) -> pa.Array:
-        choices = (best_readings(sentence.as_py(), weights) for sentence in sentences)
-        return pa.array(choices, pa.list_(pa.int32()))
+        tokens = sentences.flatten()
+        names, own_weights = tokens.flatten().flatten()
+        classes = names.dictionary_encode()
+        used = classes.dictionary.to_pylist()
+        matrix = np.array([[weights.get((a, b), 0) for b in used] for a in used])
+        columns = classes.indices, own_weights, tokens.value_lengths(), sentences.value_lengths()
+        columns = [column.to_numpy() for column in columns]
+        return to_lists(pa.array(best_readings(*columns, matrix), pa.int32()), columns[-1])
 
     words = materialize(_with_readings(count_words(rows), lexicons, readings))
     tokens = join_by_popularity(_sentence_tokens(rows, others), words, "word", "occurrences")
     in_order = F.expr("sort_array(collect_list(struct(position, token, readings))) AS tokens")
     sentences = tokens.groupBy(*others, "sentence_no").agg(in_order)
-    options = F.expr("transform(tokens.readings, r -> map_from_arrays(r.word_class, r.weight))")
+    options = F.expr("transform(tokens.readings, r -> arrays_zip(r.word_class, r.weight))")
     chosen = sentences.withColumn("choice", choose(options)).selectExpr(
         *others, "sentence_no", "inline(arrays_zip(tokens, choice))"
     )
@@ -63,24 +72,6 @@ def annotate(
     )
 
 
-def best_readings(
-    options: list[list[tuple[str, int]]], transitions: dict[tuple[str, str], int]
-) -> list[int]:
-    """Which of each token's sorted ``(class, weight)`` options lies on the best path (Viterbi).
-
-    Totals are built from the end, so that a tie goes to the smaller class at the first difference.
-    """
-    ahead, successors = [(None, 0)], []
-    for token in reversed([[(None, 0)], *options]):
-        totals = [[transitions.get((a, b), 0) + total for b, total in ahead] for a, _ in token]
-        successors.append([row.index(max(row)) for row in totals])
-        ahead = [(a, weight + max(row)) for (a, weight), row in zip(token, totals)]
-    path = [0]
-    for successor in reversed(successors[1:]):
-        path.append(successor[path[-1]])
-    return path[1:]
-
-
 def _sentence_tokens(rows: DataFrame, others: list[str]) -> DataFrame:
     """One row per token, with its ``position``, ``sentence_no`` and lower-cased ``word``."""
     tokenized = F.transform(
