@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from functools import cache
+from os.path import commonprefix
 
 import numpy as np
 import regex
@@ -66,12 +67,14 @@ class Cleaner:
     def __init__(self, stopword_lines, dictionary_lines, lemma_forms, affix_rules):
         self.stopwords = {line for (line,) in stopword_lines}
         self.lemmas = {form: lemma.lower() for form, lemma in lemma_forms if lemma is not None}
-        dictionary = {line.split(" ")[0] for (line,) in dictionary_lines}
+        self.dictionary = {line.split(" ")[0] for (line,) in dictionary_lines}
         rules = sorted(affix_rules)
-        self.stem = cache(lambda word: stem(word, dictionary, rules))
+        self.stem = cache(lambda word: stem(word, self.dictionary, rules))
 
     def terms(self, text: str | None, recipe: str = "cleaned") -> list[str]:
-        found = words(text)
+        return self.terms_of(words(text), recipe)
+
+    def terms_of(self, found: list[str], recipe: str = "cleaned") -> list[str]:
         if recipe != "stemmed":
             found = [self.lemmas.get(word, word) for word in found]
         if recipe == "cleaned":
@@ -81,6 +84,25 @@ class Cleaner:
         return [w for w in found if w.isalpha() and len(w) > 2 and w not in self.stopwords]
 
 
+def edits_up_to(limit: int, a: str, b: str) -> int:
+    """The fewest insertions, deletions and substitutions from one word to another, or the limit."""
+    if abs(len(a) - len(b)) >= limit or len(set(a) ^ set(b)) >= 2 * limit - 1:
+        return limit
+    same = len(commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    if not (a and b):
+        return len(a + b)
+    return 1 + min(edits_up_to(limit - 1, a[i:], b[j:]) for i, j in ((1, 1), (1, 0), (0, 1)))
+
+
+def npmi(a: str, b: str, documents: list[set[str]]) -> float:
+    n_a, n_b, n_both = (sum(terms <= held for held in documents) for terms in ({a}, {b}, {a, b}))
+    if n_both in (0, len(documents)):
+        return 1.0 if n_both else -1.0
+    p_a, p_b, p_both = (count / len(documents) for count in (n_a, n_b, n_both))
+    return float(np.log(p_both / (p_a * p_b)) / -np.log(p_both))
+
+
 def unit(vector: np.ndarray | None) -> np.ndarray | None:
     if vector is None or np.linalg.norm(vector) < TINY:
         return None

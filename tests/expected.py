@@ -4,7 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cached_property
-from itertools import count
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -174,6 +174,30 @@ class Expected(Tables):
             for rank, (t, weight) in enumerate(top(column, -np.arange(len(column)), 10), 1):
                 yield concept, rank, t, self.model.terms[t], weight
 
+    def concept_coherence(self):
+        leading = grouped((row[0], row[3]) for row in self.top_terms_per_concept())
+        for corpus in ("train", "test"):
+            held = [set(terms) for *_, terms in self.lines(f"{corpus}_lines") if len(terms) > 1]
+            for concept, terms in leading.items():
+                scores = [brute_force.npmi(*pair, held) for pair in combinations(terms, 2)]
+                mean = sum(scores) / len(scores) if scores else None
+                yield concept, corpus, len(scores), scores.count(-1), mean
+
+    def propose_spelling_repairs(self):
+        texts = {row[0]: row[3] for row in self.table("raw_comments")}.values()
+        forms = Counter(word for text in texts for word in brute_force.words(text))
+        terms = {form: term for form in forms for term in self.cleaner.terms_of([form])}
+        uses = Counter()
+        for form, term in terms.items():
+            uses[term] += forms[form]
+        roots = sorted(uses.keys() & self.cleaner.dictionary, key=lambda root: (-uses[root], root))
+        for form, term in terms.items():
+            if term not in self.cleaner.dictionary:
+                distances = [brute_force.edits_up_to(3, term, root) for root in roots]
+                if (least := min(distances, default=3)) < 3:
+                    nearest = roots[distances.index(least)]
+                    yield form, term, forms[form], nearest, least, distances.count(least)
+
     def top_docs_per_concept(self):
         for concept, column in enumerate((self.model.us / self.model.sigma).T):
             yield from self.ranked_docs(concept, top(column, self.model.ids, 10))

@@ -1,18 +1,23 @@
 """The jobs, end to end from files. All comments and word lists are made up."""
 
 import shutil
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import brute_force
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.expected import Expected
 from tests.made_up import made_up_tables, write_table
 from tests.test_worked_example import TEST, TRAIN
 from undertone.cli import main
+from undertone.operators.cleaning import extract_terms
 from undertone.plans import tuning
 from undertone.queries import matrix_sql
+from undertone.sources.lexicons import read_lexicon_tables
 from undertone.sources.models import load_model
+from undertone.sources.tables import read_table
 
 
 @pytest.fixture
@@ -139,6 +144,22 @@ def feed(data_dir, tmp_path):
     return "--comments", inbox, "--lexicons", data_dir, "--output", tmp_path / "output"
 
 
+def test_rate_concepts(run, model, data_dir, expected):
+    report = run("rate-concepts", *model, "--lines", f"{data_dir}/test_lines.parquet")
+    unseen = [row[3] for row in expected.concept_coherence() if row[1] == "test"]
+    assert [int(row[2]) for row in report[1:]] == unseen
+
+
+def test_proposed_repairs_work_as_lemmas_and_replace_no_lexicon(run, spark, feed, data_dir):
+    run("propose-repairs", *feed)
+    proposed = read_table(spark, str(feed[-1]), "lemma_forms")
+    lexicons = replace(read_lexicon_tables(spark, data_dir), lemmas=proposed)
+    cleaned = rows_of(extract_terms(proposed.selectExpr("form", "lemma", "form AS text"), lexicons))
+    assert cleaned and all(terms == [lemma] for _, lemma, terms in cleaned)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run("propose-repairs", *feed[:-1], data_dir)
+
+
 def test_describe_and_find(run, model, expected):
     assert len(run("describe", *model, "--concepts", 2, "--top", 3)) == 1 + 6
     best = expected.model.neighbors(brute_force.split("badok kilur"), n=4)

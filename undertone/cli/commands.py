@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from undertone.defaults import Classes
-from undertone.operators import concepts, search
+from undertone.operators import concepts, repairs, search
 from undertone.operators.cleaning import CLEANED, RECIPES, Recipe, extract_terms
-from undertone.operators.corpus import assign_doc_ids, union_corpora, with_terms
+from undertone.operators.coherence import coherence
+from undertone.operators.corpus import assign_doc_ids, distinct_comments, union_corpora, with_terms
 from undertone.operators.model import LsaModel
 from undertone.plans import modelling
 from undertone.plans.cleaning import clean_lines
@@ -39,6 +40,13 @@ def clean(spark: SparkSession, options: Namespace) -> None:
     clean_lines(lines, _lexicons(spark, options), options.output)
 
 
+def propose_repairs(spark: SparkSession, options: Namespace) -> None:
+    """Write a lemma table, for review, that leads misspelt words to the nearest roots in use."""
+    comments = _table(spark, options.comments, "raw_comments").select("comment_id", "text")
+    lexicons = _lexicons(spark, options)
+    repairs.write_spelling_repairs(distinct_comments(comments), lexicons, options.output)
+
+
 def tune(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report precision and recall on cleaned line files for every rank and threshold."""
     return tune_from_line_files(spark, options.train, options.test, **_grid_settings(options))
@@ -107,6 +115,13 @@ def describe(spark: SparkSession, options: Namespace) -> DataFrame:
     return concepts.top_terms_per_concept(model.space, options.top).orderBy("concept", "rank")
 
 
+def rate_concepts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report how much the leading terms of a saved model's concepts occur together in lines."""
+    leading = concepts.top_terms_per_concept(load_model(spark, options.model).space, options.top)
+    lines = with_terms(_training_lines(spark, options))
+    return coherence(materialize(leading), lines).orderBy("concept")
+
+
 def find(spark: SparkSession, options: Namespace) -> DataFrame:
     """Look up the documents or terms that best match a query, a term or a document."""
     model, n = load_model(spark, options.model), options.top

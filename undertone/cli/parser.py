@@ -78,6 +78,7 @@ class Command(NamedTuple):
 
 COMMANDS = (
     Command(commands.clean, "output", LEXICONS, one_of="files text"),
+    Command(commands.propose_repairs, "comments output", LEXICONS),
     Command(commands.tune, "train test", GRID),
     Command(commands.run, "files hand-off", f"{LEXICONS} {GRID}"),
     Command(commands.matrix, "output", f"max-terms recipe {LEXICONS}", "comments lines train"),
@@ -87,6 +88,7 @@ COMMANDS = (
     Command(commands.update_vocabulary, "statistics lines updates output", "max-terms"),
     Command(commands.update_index, "model index lines updates"),
     Command(commands.describe, "model", "top concepts documents"),
+    Command(commands.rate_concepts, "model", "top", one_of="lines train"),
     Command(commands.find, "model", "top index", one_of="query term doc terms-like"),
     Command(commands.score, "model comments output", f"{LEXICONS} {VOTE}"),
     Command(commands.embed, "model comments output", LEXICONS),

@@ -8,6 +8,7 @@ from undertone.operators import audit, cleaning, corpus
 from undertone.operators.annotation import annotate
 from undertone.operators.cleaning import CLEANED, LEMMATIZED, STEMMED, Recipe
 from undertone.operators.partitioning import run_concurrently, spread
+from undertone.operators.repairs import write_spelling_repairs
 from undertone.plans.cleaning import clean_lines
 from undertone.queries.inputs import distinct_feed, feed_terms
 from undertone.sources.lexicons import read_lexicon_tables
@@ -127,3 +128,9 @@ def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that survive cleaning without a dictionary root: what the lexicons lack."""
     comments = distinct_feed(spark, data_dir)
     return audit.dictionary_gaps(comments, read_lexicon_tables(spark, data_dir))
+
+
+def propose_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemma entries, written for review, that lead misspelt words to the nearest roots in use."""
+    comments, lexicons = distinct_feed(spark, data_dir), read_lexicon_tables(spark, data_dir)
+    return write_spelling_repairs(comments, lexicons, scratch_path(spark, "proposals"))

@@ -1,15 +1,23 @@
 """Queries that fit the model and describe its concepts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from undertone.functions.vectors import unit
 from undertone.operators import clustering, concepts
+from undertone.operators.coherence import coherence
 from undertone.operators.concepts import by_concept
 from undertone.operators.model import ROUGH_TOLERANCE
 from undertone.plans.modelling import train_model
-from undertone.queries.inputs import fitted_model, training_documents, training_texts
+from undertone.queries.inputs import (
+    fitted_model,
+    held_out_lines,
+    training_documents,
+    training_lines,
+    training_texts,
+)
 from undertone.sources.tables import read_table
-from undertone.sources.workspace import scratch_path
+from undertone.sources.workspace import materialize, scratch_path
 
 HIGH_RANK = 150
 THEMES = 20
@@ -69,6 +77,16 @@ def top_terms_per_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return concepts.top_terms_per_concept(fitted_model(spark, data_dir).space)
 
 
+def concept_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each concept's ten leading terms occur together, in training and held-out lines."""
+    leading = materialize(top_terms_per_concept(spark, data_dir))
+    train, test = (
+        coherence(leading, lines(spark, data_dir)).withColumn("corpus", F.lit(name))
+        for name, lines in (("train", training_lines), ("test", held_out_lines))
+    )
+    return train.union(test).select("concept", "corpus", "n_pairs", "n_unseen", "coherence")
+
+
 def top_docs_per_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten training documents that weigh most in each concept."""
     return concepts.top_docs_per_concept(fitted_model(spark, data_dir))
