@@ -7,11 +7,17 @@ are merged and ranked by the exact Euclidean distance.
 How wide a window has to be depends on the data: narrow for clustered embeddings, and a large share
 of all items for vectors without any structure. So it is measured, against brute force on a sample
 of the queries.
+
+Each curve is cut into *pages* of consecutive items, as long as a window where memory allows. A page
+is shuffled once and stays in one task, while the queries whose windows touch it stream past. So a
+curve moves each item once, and each query about twice.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +27,17 @@ from pyspark.sql import functions as F
 from undertone.kernels.arrays import to_lists, to_matrix
 from undertone.llm.batches import Batches, map_slices
 from undertone.llm.hilbert import HilbertCurves
-from undertone.operators.partitioning import spread
+from undertone.operators.partitioning import spread, spread_by
 from undertone.sources.workspace import ScratchTables, materialize, releasing_shuffles
 
-# A task compares one page of consecutive items with one lane of consecutive queries.
-PAGE_ITEMS = 4096
-LANE_QUERIES = 2048
-QUERIES_AT_ONCE = 64
+# A page has at least this many items, and otherwise at most this many numbers in all.
+MIN_PAGE_ITEMS, MAX_PAGE_VALUES = 1024, 2**23
+QUERIES_AT_ONCE = 32
 # Rounding moves a squared distance by less than this share of the two squared lengths.
 ROUNDING = 1e-10
 
 MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+PAGE_SIDE = ["curve", "page", "is_item"]
 
 
 @dataclass(frozen=True)
@@ -58,9 +64,10 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Each query's ``k`` nearest items found, or all if there are fewer, never its own id.
 
-    Both inputs have an integer ``vec_id`` and an ``embedding``. A row takes no part if its id is
-    null, or its vector is null, zero, not all finite numbers, or not of the items' commonest
-    length. Of rows that share an id, the least vector counts.
+    Both inputs have an integer ``vec_id`` and an ``embedding``; other columns are ignored. A row
+    takes no part if its id is null, or its vector is null, zero or not all finite numbers. Of rows
+    that share an id, the least vector counts. Vectors of each length are searched on their own. If
+    either table is empty there are no rows.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id``, and the exact distance as ``score``. Ties go to
@@ -68,18 +75,42 @@ def nearest_neighbors(
     """
     spark = items.sparkSession
     with ScratchTables(spark, "curve-search") as scratch, releasing_shuffles(spark):
-        points = scratch.keep(_usable(items, True).union(_usable(queries, False)))
-        sizes = points.where("is_item").groupBy(F.size("vector").alias("width")).count()
-        width, n_items = sizes.orderBy(F.desc("count"), "width").first() or (0, 0)
-        if not n_items:
-            return _ranked(spark.createDataFrame([], MATCH_SCHEMA), k)
-        points = points.where(F.size("vector") == width)
-
-        sample = _sample(points.where("is_item"), effort.sampled_items)
-        curves = HilbertCurves.fit(_matrix(sample["vector"]), effort.n_curves)
-        places = _places(points, curves, n_items, scratch)
-        window = max(effort.window or _needed_window(points, places, k, effort), k + 1)
-        return materialize(_ranked(_scan_windows(points, places, n_items, window, k), k))
+        # Queries with equal vectors are searched once, under the least of their ids.
+        askers = scratch.keep(_usable(queries, False))
+        distinct = askers.groupBy("vector", "is_item").agg(F.min("id").alias("id"))
+        points = scratch.keep(_usable(items, True).unionByName(distinct))
+        widths = points.groupBy(F.size("vector").alias("width")).agg(
+            F.count_if("is_item").alias("n_items"), F.count("*").alias("n_points")
+        )
+        # One more than is wanted, since a query may be an item itself.
+        searches = [
+            _search(points.where(F.size("vector") == width), width, n_items, k + 1, effort, scratch)
+            for width, n_items, _ in widths.where("n_items BETWEEN 1 AND n_points - 1").collect()
+        ]
+        found = reduce(DataFrame.union, searches, spark.createDataFrame([], MATCH_SCHEMA))
+
+        searched = points.where("NOT is_item").selectExpr("id AS query_id", "vector")
+        answers = scratch.keep(askers.join(searched, "vector").select("id", "query_id"))
+        matches = answers.join(found, "query_id").selectExpr("id AS query_id", "vec_id", "score")
+        return materialize(_ranked(matches.where("vec_id <> query_id"), k))
+
+
+def _search(
+    points: DataFrame,
+    width: int,
+    n_items: int,
+    k: int,
+    effort: SearchEffort,
+    scratch: ScratchTables,
+) -> DataFrame:
+    """The ``k`` nearest items found for each query, among points of one ``width``."""
+    sample = _sample(points.where("is_item"), effort.sampled_items)
+    curves = HilbertCurves.fit(_matrix(sample["vector"]), effort.n_curves)
+    places = _places(points, curves, n_items, scratch)
+    window = max(effort.window or _needed_window(points, places, k, effort), k)
+    page_items = max(min(2 * window, MAX_PAGE_VALUES // width), MIN_PAGE_ITEMS)
+    seats = _page_seats(places, n_items, window, page_items).join(points, ["is_item", "id"])
+    return scratch.keep(_ranked(_scan_pages(seats, window, k), k).drop("rank"))
 
 
 def _usable(rows: DataFrame, is_item: bool) -> DataFrame:
@@ -102,7 +133,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _places(
     points: DataFrame, curves: HilbertCurves, n_items: int, scratch: ScratchTables
 ) -> DataFrame:
-    """Each point's ``place`` on each ``curve``, the number of items before it, and its ``lane``.
+    """Each point's ``place`` on each ``curve``: the number of items before it.
 
     A query comes before the items with the same key, and so right beside those that win a tie.
     """
@@ -115,13 +146,11 @@ def _places(
         return to_lists(flat.cast(pa.binary()), np.full(n_vectors, n_curves))
 
     def count_along(batches: Batches) -> Batches:
-        before = np.zeros((2, 1), int)
+        before = 0
         for batch in filter(len, batches):
             is_item = batch["is_item"].to_numpy(zero_copy_only=False)
-            steps = np.array([is_item, ~is_item])
-            items, queries = before + steps.cumsum(axis=1) - steps
-            before += steps.sum(axis=1, keepdims=True)
-            yield batch.append_column("items", items).append_column("queries", queries)
+            yield batch.append_column("items", before + is_item.cumsum() - is_item)
+            before += is_item.sum()
 
     keyed = spread(points).select(
         "is_item", "id", map_slices(keys, "vector", "array<binary>").alias("keys")
@@ -129,24 +158,14 @@ def _places(
     entries = keyed.selectExpr("posexplode(keys) AS (curve, key)", "is_item", "id")
     ordered = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
     ordered = ordered.selectExpr("curve", "is_item", "id", "spark_partition_id() AS part")
-    schema = f"{ordered.schema.toDDL()}, items bigint, queries bigint"
+    schema = f"{ordered.schema.toDDL()}, items bigint"
     counted = scratch.keep(ordered.mapInArrow(count_along, schema))
 
     # This table has one row per shuffle partition.
-    starts = counted.groupBy("part").agg(
-        F.expr("count_if(is_item) AS n_items"), F.expr("count_if(NOT is_item) AS n_queries")
-    )
-    starts = starts.selectExpr(
-        "part",
-        "sum(n_items) OVER (ORDER BY part) - n_items AS earlier_items",
-        "sum(n_queries) OVER (ORDER BY part) - n_queries AS earlier_queries",
-    )
-    return counted.join(F.broadcast(materialize(starts)), "part").selectExpr(
-        "is_item",
-        "id",
-        "curve",
-        f"earlier_items + items - curve * {n_items}L AS place",
-        f"(earlier_queries + queries) DIV {LANE_QUERIES} AS lane",
+    earlier = "sum(count_if(is_item)) OVER (ORDER BY part) - count_if(is_item) AS earlier_items"
+    starts = scratch.keep(counted.groupBy("part").agg(F.expr(earlier)))
+    return counted.join(F.broadcast(starts), "part").selectExpr(
+        "is_item", "id", "curve", f"earlier_items + items - curve * {n_items}L AS place"
     )
 
 
@@ -158,10 +177,11 @@ def _needed_window(points: DataFrame, places: DataFrame, k: int, effort: SearchE
 
     def compare_with_all(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            yield from _closest(sample.value, batch, repeat(slice(0, None)), k).to_batches()
+            starts = np.zeros(len(sample.value), int)
+            yield Page(batch).closest(sample.value, starts, len(batch), k)
 
     scanned = spread(points.where("is_item")).mapInArrow(compare_with_all, MATCH_SCHEMA)
-    truth = materialize(_ranked(scanned, k).select("query_id", "vec_id"))
+    truth = _ranked(scanned, k).where("vec_id <> query_id").select("query_id", "vec_id")
     asked = places.where("NOT is_item").selectExpr("id AS query_id", "curve", "place AS centre")
     found = places.where("is_item").selectExpr("id AS vec_id", "curve", "place")
     pairs = found.join(F.broadcast(asked.join(F.broadcast(truth), "query_id")), ["vec_id", "curve"])
@@ -170,70 +190,83 @@ def _needed_window(points: DataFrame, places: DataFrame, k: int, effort: SearchE
     return int(np.quantile(needed, effort.recall, method="higher")) if len(needed) else 0
 
 
-def _scan_windows(
-    points: DataFrame, places: DataFrame, n_items: int, window: int, k: int
-) -> DataFrame:
-    """The ``k`` nearest items in each page of each window. No pair beyond those becomes a row."""
-
-    def scan(task: pa.Table) -> pa.Table:
-        page = task.filter(task["is_item"]).sort_by("place")
-        lane = task.filter(~task["is_item"].to_numpy())
-        starts = lane["place"].to_numpy() - page["place"][0].as_py()
-        return _closest(lane, page, (slice(max(s, 0), s + 2 * window) for s in starts), k)
-
+def _page_seats(places: DataFrame, n_items: int, window: int, page_items: int) -> DataFrame:
+    """Each item on its ``page``, and each query, at its window's start, on those it touches."""
     # A window that would jut out at an end of the curve is moved inwards.
-    first_place = F.expr(f"greatest(least(place - {window}, {n_items - 2 * window}), 0)")
-    last_page = f"least(place + {2 * window - 1}, {n_items - 1}) DIV {PAGE_ITEMS}"
-    windows = places.where("NOT is_item").withColumn("place", first_place)
-    visits = windows.selectExpr("*", f"explode(sequence(place DIV {PAGE_ITEMS}, {last_page})) page")
-    pages = places.where("is_item").drop("lane").selectExpr("*", f"place DIV {PAGE_ITEMS} AS page")
-    visited = pages.join(visits.select("curve", "page", "lane").distinct(), ["curve", "page"])
-    tasks = visits.unionByName(visited).join(points, ["is_item", "id"])
-    return tasks.groupBy("curve", "page", "lane").applyInArrow(scan, MATCH_SCHEMA)
-
-
-def _closest(
-    queries: pa.Table, items: pa.Table | pa.RecordBatch, windows: Iterable[slice], k: int
-) -> pa.Table:
-    """For each query, the ``k`` nearest of the items in its window."""
-    ids, vectors = items["id"].to_numpy(), _matrix(items["vector"])
-    asked = to_matrix(queries["vector"], vectors.shape[1]).astype(float)
-    # One more than is wanted, since a query may be an item itself.
-    shortlists = _shortlists(asked, vectors, iter(windows), k + 1)
-    query_ids, vec_ids, scores = [], [], []
-    for query_id, query, near in zip(queries["id"].to_pylist(), asked, shortlists):
-        near = near[ids[near] != query_id]
-        distances = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
-        best = np.lexsort((ids[near], distances))[:k]
-        query_ids += [query_id] * len(best)
-        vec_ids += ids[near[best]].tolist()
-        scores += distances[best].tolist()
-    return pa.table(
-        {
-            "query_id": pa.array(query_ids, pa.int64()),
-            "vec_id": pa.array(vec_ids, pa.int64()),
-            "score": pa.array(scores, pa.float64()),
-        }
-    )
+    first_place = f"greatest(least(place - {window}, {n_items - 2 * window}), 0)"
+    last_place = f"if(is_item, place, least(place + {2 * window - 1}, {n_items - 1}))"
+    moved = places.withColumn("place", F.expr(f"if(is_item, place, {first_place})"))
+    pages = f"sequence(place DIV {page_items}, {last_place} DIV {page_items})"
+    return moved.selectExpr("*", f"explode({pages}) AS page")
 
 
-def _shortlists(
-    asked: np.ndarray, vectors: np.ndarray, windows: Iterator[slice], n: int
-) -> Iterator[np.ndarray]:
-    """For each asked vector, the rows in its window that can be among its ``n`` nearest.
+def _scan_pages(seats: DataFrame, window: int, k: int) -> DataFrame:
+    """The ``k`` nearest items in each page of each window. No pair beyond those becomes a row."""
 
-    A matrix product gives all distances cheaply but blurs the small ones, so a row is passed over
-    only if it is too far away even after allowing for that.
-    """
-    squares = np.square(vectors).sum(axis=1)
-    for top in range(0, len(asked), QUERIES_AT_ONCE):
-        block = asked[top : top + QUERIES_AT_ONCE]
-        for query, products, window in zip(block, block @ vectors.T, windows):
-            lengths = squares[window] + query @ query
-            rough, error = lengths - 2 * products[window], ROUNDING * lengths
-            last = min(n, len(rough)) - 1
-            too_far = rough - error > np.partition(rough + error, last)[last]
-            yield window.start + np.flatnonzero(~too_far)
+    def scan(batches: Batches) -> Batches:
+        for (_, _, is_item), pieces in groupby(_by_page_side(batches), itemgetter(0)):
+            if is_item:
+                items = pa.Table.from_batches(piece for _, piece in pieces)
+                page, first = Page(items), items["place"][0].as_py()
+            else:
+                for _, queries in pieces:
+                    yield page.closest(queries, queries["place"].to_numpy() - first, 2 * window, k)
+
+    order = "curve", "page", F.desc("is_item"), "place"
+    paged = spread_by(seats, "curve", "page").sortWithinPartitions(*order)
+    return paged.mapInArrow(scan, MATCH_SCHEMA)
+
+
+def _by_page_side(batches: Batches) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The batches in pieces that hold only items, or only queries, of one page."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in PAGE_SIDE])
+        cuts = [0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]
+        yield from ((keys[start].tolist(), batch[start:stop]) for start, stop in pairwise(cuts))
+
+
+class Page:
+    """Some items in order, held as a matrix."""
+
+    def __init__(self, items: pa.Table | pa.RecordBatch):
+        self._ids, self._vectors = items["id"].to_numpy(), _matrix(items["vector"])
+        self._squares = np.square(self._vectors).sum(axis=1)
+
+    def closest(
+        self, queries: pa.Table | pa.RecordBatch, starts: np.ndarray, span: int, k: int
+    ) -> pa.RecordBatch:
+        """For each query, the ``k`` nearest of the ``span`` items from its start on."""
+        asked, rows, scores = _matrix(queries["vector"]), [], []
+        for query, near in zip(asked, self._shortlists(asked, starts, span, k)):
+            distances = np.sqrt(np.square(self._vectors[near] - query).sum(axis=1))
+            best = np.lexsort((self._ids[near], distances))[:k]
+            rows.append(near[best])
+            scores.append(distances[best])
+        return pa.record_batch(
+            {
+                "query_id": np.repeat(queries["id"].to_numpy(), list(map(len, rows))),
+                "vec_id": self._ids[np.concatenate(rows)],
+                "score": np.concatenate(scores),
+            }
+        )
+
+    def _shortlists(
+        self, asked: np.ndarray, starts: np.ndarray, span: int, k: int
+    ) -> Iterator[np.ndarray]:
+        """For each asked vector, the rows in its window that can be among its ``k`` nearest.
+
+        A matrix product gives all distances cheaply but blurs the small ones, so a row is passed
+        over only if it is too far away even after allowing for that.
+        """
+        for top in range(0, len(asked), QUERIES_AT_ONCE):
+            block = asked[top : top + QUERIES_AT_ONCE]
+            for query, products, start in zip(block, block @ self._vectors.T, starts[top:]):
+                window = slice(max(start, 0), start + span)
+                lengths = self._squares[window] + query @ query
+                rough, error = lengths - 2 * products[window], ROUNDING * lengths
+                last = min(k, len(rough)) - 1
+                too_far = rough - error > np.partition(rough + error, last)[last]
+                yield window.start + np.flatnonzero(~too_far)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
