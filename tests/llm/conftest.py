@@ -2,8 +2,10 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import rows_of
 from tests.llm.made_up import labelled_corpus, table
 
 
@@ -19,3 +21,13 @@ def corpus(spark):
     """Documents, a seventh of them junk and an eighth toxic, and the labels of all."""
     documents, labels = labelled_corpus(900)
     return table(spark, documents), table(spark, labels, "doc_id bigint, quality int, toxic int")
+
+
+@pytest.fixture(scope="session")
+def labelled_sample(sample_dir):
+    """A folder of sample tables with enough labels to measure by, its texts, and its labels."""
+    folder = os.path.join(os.path.dirname(sample_dir), "sf0.01")
+    texts = rows_of(pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]))
+    labels = pq.read_table(f"{folder}/labels.parquet")
+    by_name = {name: dict(rows_of(labels.select(["doc_id", name]))) for name in labels.column_names}
+    return folder, {doc_id: text or "" for doc_id, text in texts}, by_name

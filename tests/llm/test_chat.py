@@ -4,14 +4,16 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, table, with_clashing_columns
+from undertone.llm import queries
 from undertone.llm.chat import ChatTemplate, audit_chats, format_chats
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
-PIECES = [*"\\&#: \n😂", "### ", ": ", "</turn>", "</", "assistant", "$1", "[["]
+PIECES = [*"\\&#: \n😂\ufeff", "### ", ": ", "</turn>", "</", "assistant", "$1", "[["]
 
 
 def fingerprints(rows: list[tuple]) -> list[tuple]:
@@ -82,7 +84,18 @@ def test_a_marker_that_cannot_be_escaped_is_refused(closing):
         ChatTemplate(closing=closing)
 
 
-def test_the_plan_runs_no_python(spark, sample_dir, capsys):
-    audit_chats(format_chats(spark.read.parquet(f"{sample_dir}/conversations.parquet"))).explain()
+def test_one_conversation_of_many_long_turns(spark):
+    # Walking the text from its start for every span would take minutes here.
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"é{turn} " * 40) for turn in range(30_000)]
+    audit = audit_chats(format_chats(table(spark, rows, SCHEMA), turns_per_part=None))
+    assert_same_rows(audit.drop("formatted_chars"), fingerprints(rows))
+
+
+def test_the_query_shuffles_once_and_runs_no_python(spark, sample_dir, capsys):
+    result = queries.chat_fingerprints(spark, sample_dir)
+    result.explain()
     plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
+    rows = rows_of(pq.read_table(f"{sample_dir}/conversations.parquet"))
+    assert_same_rows(result.drop("formatted_chars"), fingerprints(rows))

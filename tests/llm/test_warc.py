@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, prose, table, with_clashing_columns
-from undertone.llm import queries, warc
+from undertone.llm import queries, queries_sql, warc
 from undertone.llm.capture_index import (
     captures_of_domains,
     captures_of_urls,
@@ -49,7 +49,7 @@ def test_what_is_read_back_matches_sql(spark, tmp_path, setting, rows):
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     with duckdb.connect() as database:
         database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
-        expected = pa.table(database.sql(queries.ARCHIVED_PAGES_SQL))
+        expected = pa.table(database.sql(queries_sql.ARCHIVED_PAGES))
     result = queries.archived_pages(spark, str(tmp_path))
     assert result.columns == expected.column_names
     assert_same_rows(result, rows_of(expected))

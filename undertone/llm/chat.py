@@ -13,6 +13,7 @@ and then further, until they are identical. So ordinary text is trained on as it
 no text can forge a turn.
 """
 
+import codecs
 import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -85,19 +86,21 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_role: str = "assistant",
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
     """Render conversations for training, with the loss mask over the texts of ``trained_role``.
 
     Null roles and texts are empty. Rows are ordered by ``turn``, nulls first, and ties by role and
-    then text as rendered; repeated rows stay. Rows without ``conv_id`` are one conversation.
+    then text as rendered; repeated rows stay. Rows without ``conv_id`` are one conversation. Very
+    long texts are rendered whole, an empty table gives no rows, and other columns are ignored.
 
     Args:
         turns: ``conv_id``, the integer ``turn``, ``role`` and ``text``.
         template: the markers.
         trained_role: whose texts the loss covers.
         turns_per_part: a result row covers this many turn numbers, so that no task has to hold an
-            endless conversation. Its parts, in order, concatenate to the whole.
+            endless conversation. Its parts, in order, concatenate to the whole. With None, each
+            conversation is its part 0, and :func:`audit_chats` needs no further shuffle.
 
     Returns:
         ``conv_id``; ``part``, which is ``floor(turn / turns_per_part)``; the ``formatted`` text;
@@ -111,12 +114,13 @@ def format_chats(
         template.safe_content(F.col("role"), F.col("text")).alias("content"),
         (F.col("role") == trained_role).alias("trained"),
     )
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    parts = (
-        source.select("conv_id", part, entry.alias("entry"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
+    entries = source.select("conv_id", entry.alias("entry"))
+    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
+    if turns_per_part is None:
+        parts = entries.groupBy("conv_id").agg(in_order, F.expr("0L AS part"))
+    else:
+        part = F.floor(F.col("entry.turn") / turns_per_part).alias("part")
+        parts = entries.groupBy("conv_id", part).agg(in_order)
     rendered = F.transform("entries", lambda e: template.render(e.content.role, e.content.text))
     return parts.select(
         "conv_id",
@@ -127,26 +131,43 @@ def format_chats(
 
 
 def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
-    """All text under the loss mask, unescaped, with nothing in between."""
-    texts = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length))
-    )
-    return F.array_join(texts, "")
+    """All text under the loss mask, unescaped, with nothing in between.
+
+    The text is turned into UTF-32 once, where a span is cut out without walking up to it.
+    """
+
+    def cut_all(wide: Column) -> Column:
+        def cut(span: Column) -> Column:
+            octets = F.substr(wide, 4 * span.start + 1, 4 * span.length)
+            return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), octets), "UTF-32"))
+
+        return F.array_join(F.transform(loss_spans, cut), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), cut_all)[0]
 
 
 def _loss_spans(entries: str, template: ChatTemplate) -> Column:
-    def advance(state: Column, entry: Column) -> Column:
-        header = len(template.opening) + F.length(entry.content.role) + len(template.separator)
-        start, length = state.position + header, F.length(entry.content.text)
-        span = F.struct(start.alias("start"), length.alias("length"))
-        extended = F.array_append(state.spans, span)
-        return F.struct(
-            (start + length + len(template.closing) + 1).alias("position"),
-            F.when(entry.trained, extended).otherwise(state.spans).alias("spans"),
-        )
-
-    kind = "struct<position: int, spans: array<struct<start: int, length: int>>>"
-    return F.aggregate(entries, F.struct(F.lit(0), F.array()).cast(kind), advance).spans
+    def span(entry: Column, turn_end: Column) -> Column:
+        length = F.length(entry.content.text)
+        start = turn_end - len(template.closing) - 1 - length
+        return F.when(entry.trained, F.struct(start.alias("start"), length.alias("length")))
+
+    markers = len("".join(astuple(template))) + 1
+    sizes = F.transform(
+        entries, lambda entry: markers + F.length(entry.content.role) + F.length(entry.content.text)
+    )
+    return F.array_compact(F.zip_with(entries, _running_totals(sizes, F.size(entries)), span))
+
+
+def _running_totals(numbers: Column, count: Column) -> Column:
+    """Prefix sums by doubling, since appending to an array would copy it for every element."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        gap = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - gap), F.lit(0)))
+
+    steps = F.sequence(F.lit(0), F.log2(count).cast("int"))
+    return F.aggregate(steps, numbers, add_earlier)
 
 
 def audit_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from undertone.llm.byte_bpe import ByteBpe, read_rank_file
 from undertone.llm.capture_index import captures_of_urls, write_capture_index
+from undertone.llm.chat import audit_chats, format_chats
 from undertone.llm.curve_search import nearest_neighbors
 from undertone.llm.decontamination import find_leaks
 from undertone.llm.examples import is_held_out
@@ -27,23 +28,6 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MERGE_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
-# What archived_pages returns, in DuckDB SQL.
-ARCHIVED_PAGES_SQL = """
-    WITH payloads AS (
-        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
-               sha256(coalesce(html, '')) AS payload_digest
-        FROM pages
-    ), referring AS (
-        SELECT *, CASE WHEN payload_bytes >= 100
-                       THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
-                  END AS refers_to
-        FROM payloads
-    )
-    SELECT page_id, payload_bytes, payload_digest,
-           CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
-    FROM referring
-"""
-
 
 def read_whole(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns that it has."""
@@ -82,10 +66,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licence that each document is, and those that its lines state."""
+    """The known licence that each document is, and those that its parts state."""
     return scan_licenses(read_whole(spark, data_dir, "documents"), known_licenses(spark))
 
 
+def chat_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's turns and loss mask, as they are read back from its formatted text."""
+    turns = read_whole(spark, data_dir, "conversations")
+    return audit_chats(format_chats(turns, turns_per_part=None))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item in each document that holds at least 80% of its five-word shingles."""
     return find_leaks(_documents(spark, data_dir), read_whole(spark, data_dir, "benchmark"))
