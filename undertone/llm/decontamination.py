@@ -72,7 +72,15 @@ def find_leaks(
     Returns:
         ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``.
     """
-    found = _leaks(documents.select("doc_id", "text"), benchmark, rule)
+    documents = documents.select("doc_id", "text")
+    with ScratchTables(documents.sparkSession, "decontamination") as scratch:
+        items = scratch.keep(_shingled_items(benchmark, rule.shingle_words))
+        partitions, is_small = _partitions(items, rule)
+        if is_small:
+            leaks = _search_in_place(items, partitions, rule).alias("leaks")
+            found = documents.select("doc_id", leaks).select("doc_id", F.inline("leaks"))
+        else:
+            found = materialize(_join_signatures(documents, items, partitions, rule, scratch))
     return found.withColumn("containment", F.expr("shared_shingles / item_shingles"))
 
 
@@ -80,21 +88,14 @@ def drop_leaked(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows, with all their columns, in whose ``text`` :func:`find_leaks` finds nothing."""
-    leaks = _leaks(documents.select("doc_id", text_mark(), "text"), benchmark, rule)
-    return without_rejected(documents, leaks)
-
-
-def _leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Replace each row's ``text`` by one row per item that has leaked into it."""
-    spark = documents.sparkSession
-    with ScratchTables(spark, "decontamination") as scratch:
+    with ScratchTables(documents.sparkSession, "decontamination") as scratch:
         items = scratch.keep(_shingled_items(benchmark, rule.shingle_words))
-        partitions, index_bytes = _partitions(items, rule)
-        if index_bytes > broadcast_limit(spark):
-            return materialize(_join_signatures(documents, items, partitions, rule, scratch))
-        leaks = _search_in_place(items, partitions, rule).alias("leaks")
-    keys = documents.drop("text").columns
-    return documents.select(*keys, leaks).select(*keys, F.inline("leaks"))
+        partitions, is_small = _partitions(items, rule)
+        if is_small:
+            return documents.where(F.size(_search_in_place(items, partitions, rule)) == 0)
+        marked = documents.select("doc_id", text_mark(), "text")
+        leaked = _join_signatures(marked, items, partitions, rule, scratch)
+        return without_rejected(documents, leaked)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +127,8 @@ def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.withColumn("size_class", F.expr("length(bin(size(shingles))) - 1"))
 
 
-def _partitions(items: DataFrame, rule: LeakRule) -> tuple[list[SizePartition], int]:
-    """One partition per width and power of two in size, and the bytes of all their indexes."""
+def _partitions(items: DataFrame, rule: LeakRule) -> tuple[list[SizePartition], bool]:
+    """One partition per width and power of two in size, and whether to broadcast their indexes."""
     sizes = items.withColumn("n", F.size("shingles")).groupBy("width", "size_class")
     facts = sizes.agg(F.min("n"), F.max("n"), F.count("n"), F.sum("n"))
     partitions, n_bytes = [], 0
@@ -136,7 +137,7 @@ def _partitions(items: DataFrame, rule: LeakRule) -> tuple[list[SizePartition],
         partitions.append(partition)
         item_bytes = INDEX_BYTES_PER_ITEM + partition.n_functions * INDEX_BYTES_PER_MINIMUM
         n_bytes += n_items * item_bytes + n_shingles * INDEX_BYTES_PER_SHINGLE
-    return partitions, n_bytes
+    return partitions, n_bytes <= broadcast_limit(items.sparkSession)
 
 
 def _members(items: pa.Table, partition: SizePartition) -> tuple[np.ndarray, ...]:
