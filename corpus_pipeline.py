@@ -4,8 +4,11 @@ Toxic documents and junk go first, then all but one of each group of near copies
 holds a benchmark item. What is left is tokenized.
 
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. The classifiers learn from
-the labelled documents there, and are applied to whatever a stage is given. Every stage takes empty
-input, nulls, repeated rows and further columns; each says what becomes of them.
+the labelled documents there, and are applied to whatever a stage is given.
+
+Every stage reads very long texts whole and gives no rows for empty input. The first four return
+all columns as they came, whatever their names, and the last ignores all but ``doc_id`` and
+``text``. Each says what becomes of nulls and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
