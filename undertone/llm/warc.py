@@ -21,6 +21,8 @@ from undertone.sources.workspace import ScratchTables, releasing_shuffles
 
 MIN_REVISIT_BYTES = 100
 MAX_FILE_BYTES = 10**9
+# Pages with one payload, such as the empty one, look up their response under up to so many keys.
+DIGEST_SALTS = 4096
 # Records that lie within one stretch of this many bytes are read by the same task.
 READ_STRETCH_BYTES = 2**20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -90,13 +92,19 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
         target_uri("url").alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
-    copies = payloads.where(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
+    salted = payloads.withColumn("salt", F.expr(f"pmod(xxhash64(page_id, url), {DIGEST_SALTS})"))
+    copies = salted.where(F.length("payload") >= MIN_REVISIT_BYTES).groupBy("digest", "salt")
     first = F.expr("min(struct(page_id, url)) FILTER (WHERE page_id IS NOT NULL) AS first")
-    firsts = copies.agg(first, F.count("*").alias("n_copies"))
+    firsts = copies.agg(first, F.count("*").alias("n")).selectExpr(
+        "digest",
+        "salt",
+        "min(first) OVER (PARTITION BY digest) AS first",
+        "sum(n) OVER (PARTITION BY digest) AS n_copies",
+    )
 
     with ScratchTables(spark, "warc") as scratch, releasing_shuffles(spark):
         repeated = scratch.keep(firsts.where("n_copies > 1").drop("n_copies"))
-        records = payloads.join(repeated, "digest", "left").selectExpr(
+        records = salted.join(repeated, ["digest", "salt"], "left").selectExpr(
             *payloads.columns,
             "nullif(first.page_id, page_id) AS refers_to",
             "first.url AS refers_to_url",
