@@ -1,8 +1,10 @@
 """Sentences, and each token's word class and lemma in its context.
 
 A tagging lexicon says what each spelling can be, its *readings*, and how well one class follows
-another. Each sentence takes the readings whose own and transition weights add up highest. Readings
-are looked up for the distinct words only, and joined back to their occurrences.
+another. Each sentence takes the readings whose own and transition weights add up highest.
+
+The lexicon does not grow with the texts, so sentences are tagged where their texts lie. Roots are
+worked out for the distinct words, and joined to the tokens only once their readings are chosen.
 """
 
 import numpy as np
@@ -14,7 +16,7 @@ from undertone.functions.text import TOKEN_PATTERN, or_empty
 from undertone.kernels.arrays import to_lists
 from undertone.kernels.viterbi import best_readings
 from undertone.operators.cleaning import Recipe, count_words, trace_words
-from undertone.operators.joins import join_by_popularity
+from undertone.operators.joins import broadcast_if_small, join_by_popularity
 from undertone.sources.lexicons import Lexicons
 from undertone.sources.workspace import materialize
 
@@ -54,15 +56,14 @@ def annotate(
         columns = [column.to_numpy() for column in columns]
         return to_lists(pa.array(best_readings(*columns, matrix), pa.int32()), columns[-1])
 
-    words = materialize(_with_readings(count_words(rows), lexicons, readings))
-    tokens = join_by_popularity(_sentence_tokens(rows, others), words, "word", "occurrences")
+    tokens = _with_readings(_sentence_tokens(rows, others), lexicons, readings)
     in_order = F.expr("sort_array(collect_list(struct(position, token, readings))) AS tokens")
     sentences = tokens.groupBy(*others, "sentence_no").agg(in_order)
     options = F.expr("transform(tokens.readings, r -> arrays_zip(r.word_class, r.weight))")
     chosen = sentences.withColumn("choice", choose(options)).selectExpr(
         *others, "sentence_no", "inline(arrays_zip(tokens, choice))"
     )
-    return chosen.selectExpr(
+    tagged = chosen.selectExpr(
         *others,
         "tokens.position",
         "sentence_no",
@@ -70,6 +71,10 @@ def annotate(
         "tokens.readings[choice].word_class AS word_class",
         "tokens.readings[choice].lemma AS lemma",
     )
+    roots = trace_words(count_words(rows), lexicons, ROOTS).select("word", "occurrences", "root")
+    worded = tagged.withColumn("word", F.lower("token"))
+    rooted = join_by_popularity(worded, materialize(roots), "word", "occurrences")
+    return rooted.withColumn("lemma", F.coalesce("lemma", "root")).select(tagged.columns)
 
 
 def _sentence_tokens(rows: DataFrame, others: list[str]) -> DataFrame:
@@ -87,23 +92,23 @@ def _sentence_tokens(rows: DataFrame, others: list[str]) -> DataFrame:
     )
 
 
-def _with_readings(words: DataFrame, lexicons: Lexicons, readings: DataFrame) -> DataFrame:
-    """Add each distinct word's ``readings``, sorted by class and all with a lemma."""
+def _with_readings(tokens: DataFrame, lexicons: Lexicons, readings: DataFrame) -> DataFrame:
+    """Add the ``readings`` of each token's ``word``, sorted by class."""
     listed = readings.groupBy(F.col("form").alias("word")).agg(
         F.expr("sort_array(collect_set(struct(word_class, weight, lemma))) AS listed")
     )
     stopwords = lexicons.stopwords.selectExpr("word", "true AS is_stopword")
-    described = trace_words(words, lexicons, ROOTS).join(listed, "word", "left")
-    return described.join(stopwords, "word", "left").selectExpr(
-        *words.columns,
+    described = tokens.join(broadcast_if_small(listed), "word", "left")
+    return described.join(broadcast_if_small(stopwords), "word", "left").selectExpr(
+        *tokens.columns,
         r"""
         coalesce(
-            transform(listed, r -> struct(r.word_class, r.weight, coalesce(r.lemma, root) lemma)),
+            listed,
             transform(
                 CASE WHEN word NOT RLIKE r'\p{L}' THEN array('number')
                      WHEN is_stopword THEN array('particle')
                      ELSE array('noun', 'verb') END,
-                word_class -> struct(word_class, 0 AS weight, root AS lemma))
+                word_class -> struct(word_class, 0 AS weight, string(NULL) AS lemma))
         ) AS readings
         """,
     )
