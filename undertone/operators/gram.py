@@ -12,7 +12,7 @@ from undertone.kernels.arrays import gathered
 
 # A task multiplies this many bytes of rows at a time.
 STRETCH_BYTES = 32 * 2**20
-TERMS_PER_GROUP = 512
+TERMS_PER_GROUP = 1024
 # If the shares of all tasks take no more than this, they are collected as they are.
 COLLECTED_BYTES = 128 * 2**20
 
@@ -37,9 +37,9 @@ class GramProduct:
                 rows, term_ids, weights = sparse.entries(stretch["row"].combine_chunks())
                 images = sparse.multiply(rows, term_ids, weights, len(stretch), shared.value)
                 share += sparse.multiply(term_ids, rows, weights, n_terms, images)
-            firsts = np.arange(0, n_terms, TERMS_PER_GROUP)
-            groups = [share[:, first : first + TERMS_PER_GROUP].tobytes() for first in firsts]
-            yield pa.record_batch({"first_term": firsts, "share": groups})
+            for first in range(0, n_terms, TERMS_PER_GROUP):
+                group = share[:, first : first + TERMS_PER_GROUP]
+                yield pa.record_batch({"first_term": [first], "share": [group.tobytes()]})
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0
