@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.llm import dense_fits
 from tests.llm.made_up import ODD_TEXTS, junk, prose, table, with_clashing_columns
 from undertone.llm import queries
 from undertone.llm.examples import is_held_out
 from undertone.llm.filters import QualityFilter
 from undertone.llm.quality import (
+    QualitySettings,
     StrengthQuantiles,
     fit_bradley_terry,
     fit_quality_model,
@@ -61,6 +63,7 @@ def test_samples_are_bounded_and_every_verdict_is_used(corpus):
     better, worse = map(set, zip(*pairs))
     assert len(set(pairs)) == 600 and len(better) == 200
     assert worse == set(range(0, 900, 7)) and not better & worse
+    assert QualityFilter.train(*corpus, QualitySettings(max_per_class=30)).judged.count() == 60
 
 
 @pytest.mark.parametrize("share, dropped", [(0, 0), (0.25, 25), (0.6, 50), (0.9, 90), (1, 100)])
@@ -103,3 +106,13 @@ def test_accuracy_on_the_sample_tables(spark, sample_dir):
     labels = queries.read_whole(spark, sample_dir, "labels")
     outcomes = queries.quality_scores(spark, sample_dir).join(labels, "doc_id")
     assert outcomes.selectExpr("avg(int(predicted = quality))").first()[0] >= 0.95
+
+
+def test_the_query_equals_a_dense_fit_and_is_right_on_held_out_texts(spark, labelled_sample):
+    folder, texts, labels = labelled_sample
+    rows = rows_of(queries.quality_scores(spark, folder))
+    dense = dense_fits.quality_scores(texts, labels["quality"])
+    expected = [(n, dense_fits.is_held_out(n), s, int(s >= 0.3)) for n, s in dense.items()]
+    assert_same_rows(rows, expected, tolerance=1e-6)
+    unseen = [row for row in rows if row[1] and row[0] in labels["quality"]]
+    assert np.mean([row[3] == labels["quality"][row[0]] for row in unseen]) >= 0.97

@@ -1,14 +1,19 @@
 """Toxicity is learnt without any document that is confirmed harmless. All insults are made up."""
 
+from functools import cache
+
 import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.llm import dense_fits
 from tests.llm.made_up import ODD_TEXTS, edited, prose, table, with_clashing_columns
 from undertone.llm import queries
 from undertone.llm.examples import is_held_out
 from undertone.llm.filters import ToxicityFilter
-from undertone.llm.toxicity import fit_toxicity_model, minimize_pu_risk
+from undertone.llm.shingles import hash_spans
+from undertone.llm.toxicity import CUE_BITS, ToxicitySettings, fit_toxicity_model, minimize_pu_risk
+from undertone.llm.validation import validation_errors
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +33,24 @@ def test_held_out_accuracy(corpus, trained):
 
 def test_unconfirmed_toxic_documents_are_found_among_the_unlabelled(corpus):
     documents, labels = corpus
-    model = fit_toxicity_model(documents, labels.where("toxic = 1"), 1 / 8, max_confirmed=25)
-    assert error_rate(ToxicityFilter(model), documents, labels) <= 0.01
+    few = ToxicityFilter.train(documents, labels, ToxicitySettings(max_confirmed=25))
+    assert error_rate(few, documents, labels) <= 0.01
+
+
+def test_every_cue_that_passes_is_kept(spark):
+    slurs = [f"x{number}" for number in range(6000)]
+    rows = [(n, " ".join([str(n), *slurs[n % 60 :: 60] * (n < 600)])) for n in range(6000)]
+    documents, settings = table(spark, rows), ToxicitySettings((), min_lift=2, min_evidence=1)
+    model = fit_toxicity_model(documents, documents.where("doc_id < 600"), 0.1, settings)
+    assert len(model.cues) > 5950
+
+
+def test_settings_are_validated_without_the_held_out_labels(corpus):
+    documents, labels = corpus
+    flipped = labels.withColumn("toxic", labels.toxic.bitwiseXOR(is_held_out().cast("int")))
+    candidates = [ToxicitySettings(), ToxicitySettings(min_lift=1000)]
+    usual, blind = validation_errors(ToxicityFilter, candidates, documents, flipped)
+    assert usual <= 7 and blind == labels.where(~is_held_out()).where("toxic = 1").count()
 
 
 def test_held_out_labels_repeats_and_partitioning_do_not_shape_the_model(corpus, trained):
@@ -82,7 +103,25 @@ def test_an_impossible_prior_is_refused(corpus):
         fit_toxicity_model(*corpus, prior=1.5)
 
 
+@cache
+def cue_of(cue: tuple[bytes, bool]) -> int:
+    hashed = hash_spans(np.frombuffer(cue[0], np.uint8), np.array([0]), np.array([len(cue[0])]))
+    return int((~hashed if cue[1] else hashed)[0]) >> 64 - CUE_BITS
+
+
+def test_the_query_equals_a_dense_fit_and_finds_held_out_toxic_texts(spark, labelled_sample):
+    folder, texts, labels = labelled_sample
+    result = queries.toxicity_scores(spark, folder)
+    assert result.columns == ["doc_id", "held_out", "score", "predicted"]
+    rows, dense = rows_of(result), dense_fits.toxicity_scores(texts, labels["toxic"], cue_of)
+    expected = [(n, dense_fits.is_held_out(n), s, int(s >= 0.5)) for n, s in dense.items()]
+    assert_same_rows(rows, expected, tolerance=1e-4)
+
+    unseen = {row[0]: row[3] for row in rows if row[1] and row[0] in labels["toxic"]}
+    found = [[unseen[n] for n in unseen if labels["toxic"][n] == label] for label in (0, 1)]
+    assert np.mean(found[0]) <= 0.02 and np.mean(found[1]) >= 0.75
+
+
 def test_every_sample_document_is_scored(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir)
-    assert scores.columns == ["doc_id", "held_out", "score", "predicted"]
     assert scores.dropna().count() == queries.read_whole(spark, sample_dir, "documents").count()

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 FOLDS = 5
 
 
+def fold() -> Column:
+    """The fold, from 0, that a row's ``doc_id`` falls in."""
+    return F.expr(f"crc32(CAST(doc_id AS string)) % {FOLDS}")
+
+
 def is_held_out() -> Column:
-    """Whether a row's ``doc_id`` falls in the fifth that no classifier may learn from."""
-    return F.expr(f"crc32(CAST(doc_id AS string)) % {FOLDS} = 0")
+    """Whether a row falls in the fold that no classifier may learn from."""
+    return fold() == 0
 
 
 def sample_ids(rows: DataFrame, limit: int, purpose: str) -> DataFrame:

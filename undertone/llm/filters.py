@@ -2,9 +2,13 @@
 
 ``labels`` has ``doc_id``, ``toxic`` and ``quality``, the latter two 0, 1 or null for unknown. The
 labels of the held-out fifth are never read, so it can measure the classifiers.
+
+Both judge every row by its whole text, however long, with null as empty. Repeated rows share their
+fate, an empty table gives no rows, and other columns are left alone.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +16,15 @@ from pyspark.sql import functions as F
 from undertone.llm.examples import is_held_out, texts_of
 from undertone.llm.quality import (
     QualityModel,
+    QualitySettings,
     StrengthQuantiles,
     fit_quality_model,
     preferences_from,
     quality_score,
     sample_verdicts,
 )
-from undertone.llm.toxicity import ToxicityModel, fit_toxicity_model
-from undertone.sources.workspace import materialize
+from undertone.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity_model
+from undertone.sources.workspace import ScratchTables, materialize
 
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
@@ -29,15 +34,21 @@ GOOD_FROM = 0.3
 class ToxicityFilter:
     """Scores and drops documents by a toxicity model. Every row is judged by its text alone."""
 
+    LABEL: ClassVar[str] = "toxic"
     model: ToxicityModel
 
     @classmethod
-    def train(cls, documents: DataFrame, labels: DataFrame) -> "ToxicityFilter":
+    def train(
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        settings: ToxicitySettings = ToxicitySettings(),
+    ) -> "ToxicityFilter":
         """Learn from the documents marked toxic. The other labels serve only for the prior."""
         known = labels.where(~is_held_out())
         prior = known.selectExpr("coalesce(avg(int(toxic = 1)), 0D)").first()[0]
         corpus = documents.where(~is_held_out())
-        return cls(fit_toxicity_model(corpus, known.where("toxic = 1"), prior))
+        return cls(fit_toxicity_model(corpus, known.where("toxic = 1"), prior, settings))
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted``, which is 1 for toxic."""
@@ -59,20 +70,28 @@ class QualityFilter:
             that a corpus without junk loses nothing.
     """
 
+    LABEL: ClassVar[str] = "quality"
     model: QualityModel
     judged: DataFrame
     drop_share: float | None = None
 
     @classmethod
     def train(
-        cls, documents: DataFrame, labels: DataFrame, drop_share: float | None = None
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        settings: QualitySettings = QualitySettings(),
+        drop_share: float | None = None,
     ) -> "QualityFilter":
         """Learn from pairs in which a document marked good is preferred to one marked bad."""
-        verdicts = sample_verdicts(labels.where(~is_held_out()))
-        examples = materialize(texts_of(documents, verdicts))
-        model = fit_quality_model(examples, preferences_from(verdicts))
-        strengths = examples.select("doc_id", model.strength("text").alias("strength"))
-        return cls(model, strengths.join(F.broadcast(verdicts), "doc_id"), drop_share)
+        verdicts = sample_verdicts(labels.where(~is_held_out()), settings.max_per_class)
+        with ScratchTables(documents.sparkSession, "quality") as scratch:
+            examples = scratch.keep(texts_of(documents, verdicts))
+            preferences = preferences_from(verdicts, settings.partners)
+            model = fit_quality_model(examples, preferences, settings)
+            strengths = examples.select("doc_id", model.strength("text").alias("strength"))
+            judged = materialize(strengths.join(F.broadcast(verdicts), "doc_id"))
+        return cls(model, judged, drop_share)
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted``, which is 1 for good."""

@@ -19,19 +19,36 @@ from undertone.llm.examples import sample_ids, texts_of
 from undertone.llm.text_signals import SIGNALS, text_signals
 from undertone.sources.workspace import materialize
 
-# Each signal enters as it is and by its square root, so its effect can level off or turn.
-N_FEATURES = 2 * len(SIGNALS)
-RIDGE = 1e-4
 MAX_NEWTON_STEPS = 50
 # Strengths lie within this of zero and quantiles fall on hundredths, which bounds the histogram.
 MAX_STRENGTH = 100
 BINS_PER_UNIT = 100
 
 
+@dataclass(frozen=True)
+class QualitySettings:
+    """How strengths are learnt, and from how many documents.
+
+    Attributes:
+        powers: each signal enters raised to each of these, so its effect can level off or turn.
+        ridge: the penalty on squared weights.
+        partners: how many of the other class each labelled document is paired with.
+        max_per_class: the most good documents to learn from, and the most bad ones.
+        max_pairs: the most preferences to learn from.
+    """
+
+    powers: tuple[float, ...] = (1, 0.5, 2)
+    ridge: float = 1e-5
+    partners: int = 5
+    max_per_class: int = 4000
+    max_pairs: int = 20_000
+
+
 @dataclass(frozen=True, eq=False)
 class QualityModel:
-    """The ``weights`` of the features, and the ``offset`` that centres the strengths."""
+    """The ``weights`` of the signals' ``powers``, and the ``offset`` that centres the strengths."""
 
+    powers: tuple[float, ...]
     weights: np.ndarray
     offset: float
 
@@ -39,15 +56,15 @@ class QualityModel:
         """Higher for better texts. One that is null, empty or without words is the weakest."""
 
         def strengths(texts: pa.Array) -> pa.Array:
-            features = _features(texts)
-            has_words = features[:, SIGNALS.index("brevity")] < 1
-            linear = (features * self.weights).sum(axis=1) + self.offset
+            signals = text_signals(texts)
+            has_words = signals[:, SIGNALS.index("brevity")] < 1
+            linear = (_features(signals, self.powers) * self.weights).sum(axis=1) + self.offset
             return pa.array(np.where(has_words, linear, -np.inf).clip(-MAX_STRENGTH, MAX_STRENGTH))
 
         return map_slices(strengths, whole_text(text), "double")
 
 
-def sample_verdicts(labels: DataFrame, max_per_class: int = 4000) -> DataFrame:
+def sample_verdicts(labels: DataFrame, max_per_class: int) -> DataFrame:
     """``doc_id`` and ``good`` of up to ``max_per_class`` rows each with ``quality`` 1 and 0.
 
     ``stands_for`` is the number of labelled rows per sampled row of that class.
@@ -63,7 +80,7 @@ def sample_verdicts(labels: DataFrame, max_per_class: int = 4000) -> DataFrame:
     return materialize(classes[0].union(classes[1]))
 
 
-def preferences_from(verdicts: DataFrame, partners: int = 5) -> DataFrame:
+def preferences_from(verdicts: DataFrame, partners: int) -> DataFrame:
     """Pairs of a ``better`` and a ``worse`` id from :func:`sample_verdicts`.
 
     Every document meets at least ``partners`` of the other class, if there are so many.
@@ -84,9 +101,9 @@ def preferences_from(verdicts: DataFrame, partners: int = 5) -> DataFrame:
 
 
 def fit_quality_model(
-    documents: DataFrame, preferences: DataFrame, max_pairs: int = 20_000
+    documents: DataFrame, preferences: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
-    """Learn strengths from a sample of up to ``max_pairs`` preferences.
+    """Learn strengths from a bounded sample of the preferences.
 
     A repeated pair counts once, and one that names a null or unknown id not at all. Without any
     pair, all texts with words are equally strong.
@@ -94,42 +111,45 @@ def fit_quality_model(
     Args:
         documents: ``doc_id`` and ``text``.
         preferences: the ids of a ``better`` and a ``worse`` document.
-        max_pairs: bounds what is collected: these pairs, and a row of features per document.
+        settings: bound what is collected: the sampled pairs, and a row of features per document.
     """
     pairs = preferences.select("better", "worse").dropna().distinct()
-    pairs = materialize(pairs.orderBy(F.xxhash64("better", "worse")).limit(max_pairs))
+    pairs = materialize(pairs.orderBy(F.xxhash64("better", "worse")).limit(settings.max_pairs))
     named = pairs.selectExpr("explode(array(better, worse)) AS doc_id")
     vectors = map_slices(
-        lambda texts: to_vectors(_features(texts)), whole_text("text"), "array<double>"
+        lambda texts: to_vectors(_features(text_signals(texts), settings.powers)),
+        whole_text("text"),
+        "array<double>",
     )
     table = texts_of(documents, named).select("doc_id", vectors.alias("features")).toArrow()
     table = table.sort_by("doc_id")
-    features = to_matrix(table["features"], N_FEATURES)
+    features = to_matrix(table["features"], len(settings.powers) * len(SIGNALS))
 
     row = {doc_id: number for number, doc_id in enumerate(table["doc_id"].to_pylist())}
     known = sorted((row[a], row[b]) for a, b in pairs.collect() if a in row and b in row)
     if not known:
-        return QualityModel(np.zeros(N_FEATURES), 0.0)
+        return QualityModel(settings.powers, np.zeros(features.shape[1]), 0.0)
     better, worse = np.transpose(known)
     # A feature that hardly varies in the sample must not be magnified.
     scale = np.maximum(features.std(axis=0), 0.02)
-    weights = fit_bradley_terry((features[better] - features[worse]) / scale) / scale
-    return QualityModel(weights, -float(features.mean(axis=0) @ weights))
+    differences = (features[better] - features[worse]) / scale
+    weights = fit_bradley_terry(differences, settings.ridge) / scale
+    return QualityModel(settings.powers, weights, -float(features.mean(axis=0) @ weights))
 
 
-def fit_bradley_terry(differences: np.ndarray) -> np.ndarray:
+def fit_bradley_terry(differences: np.ndarray, ridge: float = QualitySettings.ridge) -> np.ndarray:
     """Weights that minimize the logistic loss on rows of winner's minus loser's features."""
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -differences @ weights).mean() + RIDGE / 2 * weights @ weights
+        return np.logaddexp(0, -differences @ weights).mean() + ridge / 2 * weights @ weights
 
     n_pairs, width = differences.shape
     weights = np.zeros(width)
     for _ in range(MAX_NEWTON_STEPS):
         upset = np.exp(-np.logaddexp(0, differences @ weights))
-        gradient = RIDGE * weights - upset @ differences / n_pairs
+        gradient = ridge * weights - upset @ differences / n_pairs
         curvature = (differences.T * (upset * (1 - upset))) @ differences / n_pairs
-        step = np.linalg.solve(curvature + RIDGE * np.eye(width), gradient)
+        step = np.linalg.solve(curvature + ridge * np.eye(width), gradient)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
@@ -189,6 +209,5 @@ def quality_score(strength: Column, cut: float, pass_mark: float) -> Column:
     return 1 / (1 + F.exp(cut - strength - math.log(pass_mark / (1 - pass_mark))))
 
 
-def _features(texts: pa.Array) -> np.ndarray:
-    signals = text_signals(texts)
-    return np.hstack([signals, np.sqrt(signals)])
+def _features(signals: np.ndarray, powers: tuple[float, ...]) -> np.ndarray:
+    return np.hstack([signals**power for power in powers])

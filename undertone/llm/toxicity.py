@@ -20,28 +20,43 @@ from undertone.kernels.arrays import to_lists
 from undertone.llm.batches import list_parts, map_slices, owners, whole_text
 from undertone.llm.examples import sample_ids, texts_of
 from undertone.llm.shingles import hash_spans, split_words
-from undertone.sources.workspace import materialize
+from undertone.sources.workspace import ScratchTables
 
-STEM_BYTES = (4, 5, 6, 7)
 CUE_BITS = 22
-# Cue counts are taken per hundred words, as if each text had this many harmless words more.
-PADDING_WORDS = 50
-# A cue is kept if it is this many times as common in confirmed documents as in unlabelled ones,
-# and the difference is this many standard errors.
-MIN_LIFT = 2
-MIN_EVIDENCE = 2.5
-# In that comparison every text counts as two hundred words, with at most three uses of a cue.
-USES_PER_TEXT = "least(2 * value * value, 3)"
 
 STEPS = 300
 LEARNING_RATE = 0.3
-WEIGHT_DECAY = 3e-5
 # How slowly Adam's averages of the gradient and of its square forget.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.99
 
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
 
+@dataclass(frozen=True)
+class ToxicitySettings:
+    """How cues are made, chosen and weighed, and from how many documents.
+
+    Attributes:
+        stem_bytes: the lengths of the word beginnings.
+        padding_words: cues are counted per hundred words, as if each text had so many more.
+        min_lift: a cue has to be this many times as common in confirmed as in unlabelled texts.
+        min_evidence: and the difference has to be this many standard errors.
+        most_uses: in that comparison a text counts as two hundred words, with at most so many uses.
+        weight_decay: the penalty on squared weights.
+        max_confirmed: the most confirmed documents to learn from.
+        max_unlabelled: the most unlabelled documents to learn from.
+    """
+
+    stem_bytes: tuple[int, ...] = (4, 6)
+    padding_words: int = 20
+    min_lift: float = 2
+    min_evidence: float = 2.5
+    most_uses: float = 3
+    weight_decay: float = 3e-6
+    max_confirmed: int = 4000
+    max_unlabelled: int = 12_000
+
+
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
     """A weight for each of some ``cues``, and the logit of a text that has none of them."""
@@ -49,12 +64,13 @@ class ToxicityModel:
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    settings: ToxicitySettings
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, where 0.5 or more means toxic. Null and empty texts score the lowest."""
 
         def score_slice(texts: pa.Array) -> pa.Array:
-            rows, columns, values = _cue_matrix(texts, self.cues)
+            rows, columns, values = _cue_matrix(texts, self.cues, self.settings)
             logits = np.bincount(rows, values * self.weights[columns], len(texts)) + self.bias
             return pa.array(_sigmoid(logits))
 
@@ -65,9 +81,7 @@ def fit_toxicity_model(
     documents: DataFrame,
     confirmed: DataFrame,
     prior: float,
-    max_confirmed: int = 4000,
-    max_unlabelled: int = 12_000,
-    max_cues: int = 4096,
+    settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
     """Learn from samples of the confirmed and of all documents.
 
@@ -78,29 +92,31 @@ def fit_toxicity_model(
         documents: ``doc_id`` and ``text`` of the corpus. Rows without an id are not learnt from.
         confirmed: the ``doc_id`` of documents known to be toxic.
         prior: the share of all documents that are toxic, confirmed or not.
-        max_confirmed: the most confirmed documents to learn from.
-        max_unlabelled: the most unlabelled documents to learn from.
-        max_cues: the most cues to keep. The one thing collected is a sparse matrix of the sampled
-            documents by these cues, however long the texts are.
+        settings: bound the samples. The one thing collected is a sparse matrix of the sampled
+            documents by all the cues that pass, however long the texts are.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, not {prior}.")
-    positive = sample_ids(confirmed, max_confirmed, "confirmed")
-    unlabelled = sample_ids(documents, max_unlabelled, "unlabelled")
-    sample = materialize(
-        positive.selectExpr("*", "true AS confirmed").union(unlabelled.selectExpr("*", "false"))
-    )
-    texts = sample.join(texts_of(documents, sample), "doc_id")
-    examples = materialize(texts.select("confirmed", whole_text("text").alias("text")).distinct())
+    positive = sample_ids(confirmed, settings.max_confirmed, "confirmed")
+    unlabelled = sample_ids(documents, settings.max_unlabelled, "unlabelled")
+    with ScratchTables(documents.sparkSession, "toxicity") as scratch:
+        sample = scratch.keep(
+            positive.selectExpr("*", "true AS confirmed").union(unlabelled.selectExpr("*", "false"))
+        )
+        texts = F.broadcast(sample).join(texts_of(documents, sample), "doc_id")
+        distinct = texts.select("confirmed", whole_text("text").alias("text")).distinct()
+        examples = scratch.keep(distinct)
+
+        cues = _telling_cues(examples, settings)
+        order, row = F.xxhash64("text").alias("order"), _sparse_row(cues, settings)
+        table = examples.select("confirmed", order, row).select("confirmed", "order", "row.*")
+        table = table.toArrow().sort_by([("confirmed", "ascending"), ("order", "ascending")])
 
-    cues = _telling_cues(examples, max_cues)
-    matrix = examples.select("confirmed", F.xxhash64("text").alias("order"), _sparse_row(cues))
-    table = matrix.select("confirmed", "order", "row.*").toArrow()
-    table = table.sort_by([("confirmed", "ascending"), ("order", "ascending")])
     (columns, sizes), (values, _) = list_parts(table["columns"]), list_parts(table["values"])
+    matrix = owners(sizes), columns, values, len(cues)
     is_confirmed = table["confirmed"].to_numpy()
-    solution = minimize_pu_risk(owners(sizes), columns, values, len(cues), is_confirmed, prior)
-    return ToxicityModel(cues, solution[:-1], float(solution[-1]))
+    solution = minimize_pu_risk(*matrix, is_confirmed, prior, settings.weight_decay)
+    return ToxicityModel(cues, solution[:-1], float(solution[-1]), settings)
 
 
 def minimize_pu_risk(
@@ -110,6 +126,7 @@ def minimize_pu_risk(
     width: int,
     is_confirmed: np.ndarray,
     prior: float,
+    weight_decay: float = ToxicitySettings.weight_decay,
 ) -> np.ndarray:
     """The ``width`` weights, none negative, and then the bias, for a sparse matrix of examples.
 
@@ -126,7 +143,7 @@ def minimize_pu_risk(
         harmless_risk = np.sum(harmless_share * toxic)
         slopes = ((harmless_risk >= 0) * harmless_share - toxic_share) * toxic * (1 - toxic)
         by_weight = np.bincount(columns, values * slopes[rows], width)
-        gradient = np.append(by_weight + WEIGHT_DECAY * solution[:-1], slopes.sum())
+        gradient = np.append(by_weight + weight_decay * solution[:-1], slopes.sum())
 
         mean += (1 - MOMENTUM) * (gradient - mean)
         mean_square += (1 - SQUARE_MOMENTUM) * (gradient**2 - mean_square)
@@ -137,15 +154,15 @@ def minimize_pu_risk(
     return solution
 
 
-def _telling_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The cues that are most clearly commoner in confirmed documents, in ascending order."""
+def _telling_cues(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
+    """All cues that are clearly commoner in confirmed documents, in ascending order."""
     sizes = examples.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
     n_confirmed, n_unlabelled = (max(size, 1) for size in sizes)
-    present = examples.select("confirmed", _sparse_row(None)).selectExpr(
+    present = examples.select("confirmed", _sparse_row(None, settings)).selectExpr(
         "confirmed", "inline(arrays_zip(row.columns, row.values)) AS (cue, value)"
     )
     # Whole millionths add up to the same in any order.
-    uses = f"bigint({USES_PER_TEXT} * 1e6)"
+    uses = f"bigint(least(2 * value * value, {settings.most_uses}) * 1e6)"
     rates = present.groupBy("cue").agg(
         F.expr(f"sum(if(confirmed, {uses}, 0)) / 1e6 / {n_confirmed} AS rate"),
         F.expr(f"(sum(if(confirmed, 0, {uses})) / 1e6 + 1) / {n_unlabelled} AS usual"),
@@ -154,16 +171,16 @@ def _telling_cues(examples: DataFrame, limit: int) -> np.ndarray:
     # The square root of a rate has about the same standard error whatever the rate is.
     error = (1 / n_confirmed + 1 / n_unlabelled) ** 0.5 / 2
     evidence = (F.sqrt("rate") - F.sqrt("usual")) / error
-    telling = rates.where(evidence >= MIN_EVIDENCE).where(f"rate >= {MIN_LIFT} * usual")
-    best = telling.where("n_texts > 1").orderBy(evidence.desc(), "cue").limit(limit)
-    return np.sort(best.toArrow()["cue"].to_numpy())
+    lifted = F.col("rate") >= settings.min_lift * F.col("usual")
+    telling = rates.where(lifted & (evidence >= settings.min_evidence)).where("n_texts > 1")
+    return np.sort(telling.select("cue").toArrow()["cue"].to_numpy())
 
 
-def _sparse_row(cues: np.ndarray | None) -> Column:
+def _sparse_row(cues: np.ndarray | None, settings: ToxicitySettings) -> Column:
     """The row of :func:`_cue_matrix` for the column ``text``, as ``row``."""
 
     def sparse_rows(texts: pa.Array) -> pa.Array:
-        rows, columns, values = _cue_matrix(texts, cues)
+        rows, columns, values = _cue_matrix(texts, cues, settings)
         sizes = np.bincount(rows, minlength=len(texts))
         fields = columns.astype(np.int32), values.astype(np.float32)
         lists = [to_lists(pa.array(field), sizes) for field in fields]
@@ -173,13 +190,13 @@ def _sparse_row(cues: np.ndarray | None) -> Column:
 
 
 def _cue_matrix(
-    texts: pa.Array, cues: np.ndarray | None
+    texts: pa.Array, cues: np.ndarray | None, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, columns and values of the matrix of texts by the sorted ``cues``, or by all cues."""
     words = split_words(texts)
     text_of_word = owners(words.counts)
     rows, hashes = [text_of_word], [words.hashes()]
-    for length in STEM_BYTES:
+    for length in settings.stem_bytes:
         long_enough = np.flatnonzero(words.ends - words.starts >= length)
         starts = words.starts[long_enough]
         rows.append(text_of_word[long_enough])
@@ -191,7 +208,7 @@ def _cue_matrix(
         rows, columns = rows[known], np.searchsorted(cues, columns[known])
     entries, counts = np.unique(rows << CUE_BITS | columns, return_counts=True)
     rows, columns = np.divmod(entries, 2**CUE_BITS)
-    return rows, columns, np.sqrt(100 * counts / (words.counts[rows] + PADDING_WORDS))
+    return rows, columns, np.sqrt(100 * counts / (words.counts[rows] + settings.padding_words))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
