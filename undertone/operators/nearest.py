@@ -45,8 +45,8 @@ class NearestIndex:
     ) -> DataFrame:
         """Replace each probe's ``vector`` by its ``matches``: item columns and ``score``.
 
-        The best match comes first; a null vector has none. The result is materialized, and all else
-        that the search stored is removed, but for the index.
+        The best match comes first; a null vector has none. Besides the index, a search leaves one
+        table: its result, or after a scan the few probes that the result is computed from.
 
         Args:
             probes: a ``vector`` and any other columns.
@@ -61,20 +61,20 @@ class NearestIndex:
         with ScratchTables(probes.sparkSession, "search") as scratch:
             numbered = scratch.checkpoint(probes.withColumns(marks))
             asking = numbered.where("vector IS NOT NULL").select(PROBE_COLUMNS)
-            matched = self._matcher.merge(numbered, self._challengers(asking, in_cells, scratch))
-            return materialize(matched.select(*probes.drop("vector").columns, "matches"))
-
-    def _challengers(self, probes: DataFrame, in_cells: bool, scratch: ScratchTables) -> DataFrame:
-        sizes = probes.selectExpr("count(*)", "sum(size(barred))", "max(size(barred))").first()
-        n_probes, n_barred, most_barred = (size or 0 for size in sizes)
-
+            sizes = asking.selectExpr("count(*)", "sum(size(barred))", "max(size(barred))").first()
+            n_probes, n_barred, most_barred = (size or 0 for size in sizes)
+
+            matcher, shown = self._matcher, [*probes.drop("vector").columns, "matches"]
+            n_bytes = 8 * (n_probes * (matcher.width + len(PROBE_COLUMNS)) + n_barred)
+            is_few = n_probes * matcher.k <= FEW_MATCHES and not in_cells
+            if not n_probes or is_few and n_bytes <= broadcast_limit(probes.sparkSession):
+                challengers = matcher.scan(asking, self._items)
+                return matcher.merge(scratch.retain(numbered), challengers).select(shown)
+            challengers = self._search_cells(asking, matcher.k + most_barred, scratch)
+            return materialize(matcher.merge(numbered, challengers).select(shown))
+
+    def _search_cells(self, probes: DataFrame, n_copies: int, scratch: ScratchTables) -> DataFrame:
         matcher = self._matcher
-        n_bytes = 8 * (n_probes * (matcher.width + len(PROBE_COLUMNS)) + n_barred)
-        is_few = n_probes * matcher.k <= FEW_MATCHES and not in_cells
-        if not n_probes or is_few and n_bytes <= broadcast_limit(probes.sparkSession):
-            return matcher.scan(probes, self._items)
-
-        n_copies = matcher.k + most_barred
         if n_copies not in self._cells:
             self._cells[n_copies] = CellIndex(self._items, matcher.width, n_copies)
         cells = self._cells[n_copies]
