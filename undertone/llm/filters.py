@@ -23,6 +23,7 @@ from undertone.llm.quality import (
     quality_score,
     sample_verdicts,
 )
+from undertone.llm.rejection import text_mark, without_rejected
 from undertone.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity_model
 from undertone.sources.workspace import ScratchTables, materialize
 
@@ -101,9 +102,12 @@ class QualityFilter:
         return _with_prediction(strengths, score, GOOD_FROM)
 
     def keep(self, documents: DataFrame) -> DataFrame:
-        """The good rows, with all their columns. Texts are read twice, so none is shuffled."""
-        strength = self.model.strength("text")
-        return documents.where(strength >= self._cut(documents.select(strength.alias("strength"))))
+        """The good rows, with all their columns. Each text is scored once."""
+        strength = self.model.strength("text").alias("strength")
+        with ScratchTables(documents.sparkSession, "quality") as scratch:
+            strengths = scratch.keep(documents.select("doc_id", text_mark(), strength))
+            weak = strengths.where(F.col("strength") < self._cut(strengths))
+            return without_rejected(documents, weak)
 
     def _cut(self, strengths: DataFrame) -> float:
         quantiles = StrengthQuantiles.of(strengths)
