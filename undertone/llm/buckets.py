@@ -27,10 +27,9 @@ from undertone.llm.components import connected_components
 from undertone.operators.partitioning import spread_by
 from undertone.sources.workspace import ScratchTables
 
-# A bucket is cut into tiles of documents that have about this many shingles together. Tiles that
-# meet each other are large, to be copied less often. Those that only meet a pivot can be small.
-TILE_SHINGLES = 200_000
-PIVOT_TILE_SHINGLES = 8000
+# A bucket is cut into tiles of documents that have from so few to so many shingles together. What
+# probes them is copied to each, so a tile is no smaller than that.
+MIN_TILE_SHINGLES, TILE_SHINGLES = 8000, 200_000
 # Up to this many comparisons per follower cost less than splitting its bucket.
 FEW_OUTSIDERS = 32
 
@@ -84,17 +83,19 @@ class BucketJoin:
             F.sum("size").alias("size"), F.count("*").alias("n")
         )
         largest = "max(struct(n, class_id, size))"
+        outside = f"(sum(size) - {largest}.size)"
+        tile = f"least(greatest({outside}, {MIN_TILE_SHINGLES}), {TILE_SHINGLES})"
         buckets = by_class.groupBy("bucket").agg(
             F.expr(f"{largest}.class_id AS largest"),
             F.expr("sum(n) - max(n) AS n_outsiders"),
-            F.expr(f"ceil((sum(size) - {largest}.size) / {TILE_SHINGLES}) AS n_lanes"),
-            F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS n_tiles"),
+            F.expr(f"ceil({outside} / {tile}) AS n_lanes"),
+            F.expr(f"ceil(sum(size) / {tile}) AS n_tiles"),
         )
         return known.join(self.scratch.keep(buckets.where("n_outsiders > 0")), "bucket")
 
     def _pivot_tasks(self, followers: DataFrame) -> DataFrame:
         """The followers in tiles, each a ``task`` with a row for its pivot, which ``probes``."""
-        n_tiles = F.expr(f"ceil(sum(size) / {PIVOT_TILE_SHINGLES}) AS n_pivot_tiles")
+        n_tiles = F.expr(f"ceil(sum(size) / {MIN_TILE_SHINGLES}) AS n_pivot_tiles")
         tilings = self.scratch.keep(followers.groupBy("bucket").agg(n_tiles))
         task = F.expr("xxhash64(bucket, pmod(xxhash64(doc_id), n_pivot_tiles))")
         seats = followers.join(tilings, "bucket").withColumns(dict(task=task, probes=F.lit(False)))
