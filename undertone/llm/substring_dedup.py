@@ -8,7 +8,7 @@ Streaming every document past every shard would be quadratic, so shards are cut
 3. Each shard indexes its distinct passages, and streams its documents' passages past that index.
    Wherever the matching statistic against earlier documents reaches a window, that window repeats.
 
-An anchor that very many documents have is dealt into *lanes*, which go to different shards. Only
+The passages of a very common anchor are dealt into *lanes*, which go to different shards. Only
 the first holder of a window in each lane stays open, and goes through the same steps again with
 the whole window as its anchor. Each such pass divides the holders by the size of a lane.
 
@@ -55,15 +55,15 @@ class RepeatRule:
         window: the fewest consecutive words.
         anchor_words: the length of the shingles that anchors are chosen from. Shorter ones make
             fewer and longer passages, but are more often shared by chance.
-        lane_documents: how many documents with one anchor meet in a shard.
+        lane_passages: how many passages with one anchor meet in a shard.
     """
 
     window: int = 50
     anchor_words: int = 12
-    lane_documents: int = 512
+    lane_passages: int = 512
 
     def __post_init__(self):
-        if min(self.window, self.anchor_words) < 1 or self.lane_documents < 2:
+        if min(self.window, self.anchor_words) < 1 or self.lane_passages < 2:
             raise ValueError(f"{self} needs windows and anchors of a word, and lanes of two.")
 
 
@@ -100,20 +100,23 @@ def _repeated_intervals(
     rule, n_holders = replace(rule, anchor_words=min(rule.anchor_words, rule.window)), F.count
     while not pieces.isEmpty():
         anchors = scratch.keep(_anchors(pieces, rule))
-        counted = anchors.groupBy("anchor").agg(n_holders("doc_id").alias("n_holders"))
-        shared = scratch.keep(counted.where("n_holders > 1"))
+        counted = anchors.groupBy("anchor").agg(
+            n_holders("doc_id").alias("n_holders"), F.expr("min(doc_id) < max(doc_id) AS is_shared")
+        )
+        shared = scratch.keep(counted.where("is_shared").drop("is_shared"))
         n_passages = shared.agg(F.sum("n_holders")).first()[0] or 0
 
         passages = _shared_passages(pieces, anchors, shared, rule, scratch)
         findings = scratch.keep(_search_shards(passages, n_passages, rule.window))
         yield findings.where("text IS NULL").select("doc_id", "start", "length")
         pieces = findings.where("text IS NOT NULL").select("doc_id", "text", "start")
+        # From here on, all that one document has under an anchor is one and the same passage.
         rule, n_holders = replace(rule, anchor_words=rule.window), F.count_distinct
     yield texts.sparkSession.createDataFrame([], "doc_id bigint, start bigint, length bigint")
 
 
 def _anchors(pieces: DataFrame, rule: RepeatRule) -> DataFrame:
-    """``doc_id``, ``start`` and each distinct ``anchor`` of every piece."""
+    """``doc_id`` and ``start`` of every piece, with the ``anchor`` of each of its passages."""
 
     def list_anchors(batch: pa.RecordBatch) -> pa.Table:
         runs = anchored_runs(SpacedWords.of(batch["text"]), rule.window, rule.anchor_words)
@@ -122,7 +125,7 @@ def _anchors(pieces: DataFrame, rule: RepeatRule) -> DataFrame:
 
     schema = "doc_id bigint, start bigint, anchors array<bigint>"
     listed = map_text_rows(spread(pieces), list_anchors, schema)
-    return listed.selectExpr("doc_id", "start", "explode(array_distinct(anchors)) AS anchor")
+    return listed.selectExpr("doc_id", "start", "explode(anchors) AS anchor")
 
 
 def _shared_passages(
@@ -151,9 +154,9 @@ def _shared_passages(
         distinct = found.group_by(list(columns), use_threads=False).aggregate([("start", "list")])
         return distinct.rename_columns([*columns, "starts"])
 
-    lanes = shared.withColumn("n_lanes", F.expr(f"ceil(n_holders / {rule.lane_documents})"))
+    lanes = shared.withColumn("n_lanes", F.expr(f"ceil(n_holders / {rule.lane_passages})"))
     held = join_by_popularity(anchors, lanes, "anchor", "n_holders", COMMON_ANCHOR_BYTES)
-    listed = F.collect_list(F.struct("anchor", "n_lanes")).alias("wanted")
+    listed = F.collect_set(F.struct("anchor", "n_lanes")).alias("wanted")
     by_piece = scratch.keep(held.groupBy("doc_id", "start").agg(listed))
     return map_text_rows(spread(pieces).join(by_piece, ["doc_id", "start"]), cut, PASSAGE_SCHEMA)
 
@@ -166,7 +169,7 @@ def _search_shards(passages: DataFrame, n_passages: int, window: int) -> DataFra
 
     cores = passages.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_passages * 1.5 * window / SHARD_WORDS), cores)
-    number = F.expr(f"pmod(xxhash64(anchor, pmod(xxhash64(doc_id), n_lanes)), {n_shards})")
+    number = F.expr(f"pmod(xxhash64(anchor, pmod(xxhash64(doc_id, text), n_lanes)), {n_shards})")
     shards = spread_by(passages.withColumn("shard", number), "shard").groupBy("shard")
     findings = shards.applyInArrow(search, FINDING_SCHEMA).withColumn("start", F.explode("starts"))
     return findings.selectExpr("doc_id", "start + offset AS start", "length", "text")
