@@ -102,11 +102,13 @@ def test_a_row_that_the_manifest_never_held(spark, manifest):
 
 
 def test_repeated_rows_and_ids_are_all_leaves(spark, tmp_path):
-    rows = [(n % 4, "a", "en", 1, "xyz"[n % 3]) for n in range(30)]
-    documents = table(spark, rows, SCHEMA)
-    manifest = write_manifest(documents, str(tmp_path / "m"), fanout=3)
-    found = audit(manifest, documents).drop("proof")
-    assert_same_rows(found, [row[:4] + row[5:] for row in expected_audit(rows, fanout=3)])
+    def alter(row):
+        return (*row[:4], row[4].lower())
+
+    rows = [(n % 4, "a", "en", 1, "xyz"[n % 3]) for n in range(30)] + [(9, "a", "en", 1, "X")] * 4
+    manifest = write_manifest(table(spark, rows, SCHEMA), str(tmp_path / "m"), fanout=3)
+    found = audited(manifest, table(spark, map(alter, rows), SCHEMA))
+    assert_same_rows(found, expected_audit(rows, alter, fanout=3))
 
 
 def test_a_lone_row_is_its_own_root(spark, tmp_path):

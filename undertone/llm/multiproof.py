@@ -143,8 +143,8 @@ def audit(manifest: Manifest, copy: DataFrame) -> DataFrame:
 
     A row is held against the first leaf that equals it, or else the first with its ``doc_id``; a
     null id is an id like any other. A row with neither is not verified, and has nulls for its leaf
-    and all that follows from it. Repeated rows are each reported, texts are hashed whole, an empty
-    table gives no rows, and columns that the manifest does not cover are ignored.
+    and all that follows from it. Repeated rows take equal leaves in turn, texts are hashed whole,
+    an empty table gives no rows, and columns that the manifest does not cover are ignored.
 
     Returns:
         ``doc_id``; the manifest's ``leaf``, ``subroot``, ``root`` and ``proof``; the
@@ -152,14 +152,19 @@ def audit(manifest: Manifest, copy: DataFrame) -> DataFrame:
     """
     claimed = leaf_digest(manifest.fields).alias("claimed")
     claims = copy.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"), claimed).count()
-    first = F.min(F.struct(*PLACE))
-    equal = manifest.leaves.groupBy(F.col("digest").alias("claimed")).agg(first.alias("equal"))
-    named = manifest.leaves.groupBy(F.col("doc_id").alias("id")).agg(first.alias("named"))
-    placed = claims.join(equal, "claimed", "left").join(named, F.expr("doc_id <=> id"), "left")
-    placed = placed.withColumn("place", F.coalesce("equal", "named"))
-
-    each_row = F.expr("explode(sequence(1L, count)) AS copy_no")
-    proved = prove(manifest, placed.select("doc_id", "claimed", "place.*", each_row))
+    # Equal leaves are neighbours, so the first of them and their number stand for them all.
+    equal = manifest.leaves.groupBy("doc_id", "digest", "tree", "width").agg(
+        F.min("position").alias("position"), F.count("*").alias("n_equal")
+    )
+    place = F.struct(*PLACE, "n_equal")
+    by_digest = equal.select(F.col("digest").alias("claimed"), place.alias("same"))
+    by_id = equal.groupBy(F.col("doc_id").alias("id")).agg(F.min(place).alias("named"))
+    placed = claims.join(by_digest, "claimed", "left").join(by_id, F.expr("doc_id <=> id"), "left")
+    rows = placed.withColumn("place", F.coalesce("same", "named")).selectExpr(
+        "doc_id", "claimed", "place.*", "explode(sequence(0L, count - 1)) AS repeat"
+    )
+    position = F.expr("position + least(repeat, n_equal - 1)")
+    proved = prove(manifest, rows.withColumn("position", position).drop("repeat", "n_equal"))
     return proved.select(
         "doc_id",
         F.col("digest").alias("leaf"),
