@@ -12,6 +12,8 @@ from undertone.sources.workspace import materialize
 BROADCAST_SETTING = "spark.undertone.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 48 * 2**20
 ROWS_PER_SALT = 100_000
+# About what a row takes in the hash table of a join, besides its values.
+HASHED_ROW_BYTES = 96
 
 
 class Size(NamedTuple):
@@ -49,7 +51,8 @@ def measure(table: DataFrame) -> Size:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Ask for a broadcast of ``table`` if it measures within the limit. This scans it once."""
-    fits = measure(table).bytes <= broadcast_limit(table.sparkSession)
+    size = measure(table)
+    fits = size.bytes + size.rows * HASHED_ROW_BYTES <= broadcast_limit(table.sparkSession)
     return F.broadcast(table) if fits else table
 
 
