@@ -59,10 +59,10 @@ def group_spellings(occurrences: DataFrame, rule: VariantRule = VariantRule()) -
     """
     spark = occurrences.sparkSession
     with ScratchTables(spark, "spelling") as scratch, releasing_shuffles(spark):
-        long_enough = occurrences.select(F.make_valid_utf8("word").alias("word"))
-        long_enough = long_enough.where(F.length("word") >= rule.min_length)
-        counts = long_enough.groupBy("word").agg(F.count("*").alias("n"))
-        words = scratch.keep(counts.where(F.col("n") >= rule.min_count))
+        counts = occurrences.groupBy(F.make_valid_utf8("word").alias("word")).count()
+        common = scratch.keep(counts.toDF("word", "n").where(F.col("n") >= rule.min_count))
+        # Any earlier, this filter would be pushed down and work out every occurrence twice.
+        words = common.where(F.length("word") >= rule.min_length)
 
         near = one_edit_neighbors(words, scratch).join(words.toDF("near", "near_n"), "near")
         best = near.groupBy("word").agg(
