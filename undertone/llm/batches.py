@@ -1,5 +1,6 @@
 """Running NumPy code over a column in slices of bounded size."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -7,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ ROWS_AT_ONCE = 128
 Batches = Iterator[pa.RecordBatch]
 
 
+class WithCode:
+    """Unpickles as the given value, even where its classes cannot be imported, as on executors."""
+
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def whole_text(text: Column | str) -> Column:
     """The text with null as empty, and U+FFFD in place of any bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.kernels.arrays import to_lists
-from undertone.llm.batches import list_parts, map_slices, owners, whole_text
+from undertone.llm.batches import WithCode, list_parts, map_slices, owners, whole_text
 from undertone.llm.containment import PartitionIndex, SizePartition
 from undertone.llm.rejection import text_mark, without_rejected
 from undertone.llm.shingles import SHINGLE_WORDS, shingle, space_characters, split_words
@@ -155,7 +155,7 @@ def _search_in_place(items: DataFrame, partitions: list[SizePartition], rule: Le
         rows, shingles, sizes = _members(collected, partition)
         index = collected["item_id"].take(rows), PartitionIndex(partition, shingles, sizes)
         indexes.setdefault(partition.width, []).append(index)
-    shared = items.sparkSession.sparkContext.broadcast(indexes)
+    shared = items.sparkSession.sparkContext.broadcast(WithCode(indexes))
 
     def search_slice(texts: pa.Array) -> pa.Array:
         words, leaks = _word_hashes(texts), [[] for _ in range(len(texts))]
