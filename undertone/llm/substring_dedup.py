@@ -31,7 +31,7 @@ from undertone.llm.batches import distinct_texts, map_text_rows, ranges, whole_t
 from undertone.llm.fm_index import FmIndex
 from undertone.llm.passages import Runs, SpacedWords, anchored_runs
 from undertone.operators.joins import join_by_popularity
-from undertone.operators.partitioning import spread, spread_by
+from undertone.operators.partitioning import spread
 from undertone.sources.workspace import ScratchTables, materialize, releasing_shuffles
 
 # A shard holds about this many words, however many documents share them.
@@ -167,10 +167,14 @@ def _search_shards(passages: DataFrame, n_passages: int, window: int) -> DataFra
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
-    cores = passages.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_passages * 1.5 * window / SHARD_WORDS), cores)
+    spark = passages.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(n_passages * 1.5 * window / SHARD_WORDS)
+    n_shards = max(needed, spark.sparkContext.defaultParallelism)
     number = F.expr(f"pmod(xxhash64(anchor, pmod(xxhash64(doc_id, text), n_lanes)), {n_shards})")
-    shards = spread_by(passages.withColumn("shard", number), "shard").groupBy("shard")
+    # Shards are dealt to partitions in turn, as hashing would give some of them several too many.
+    numbered = passages.withColumn("shard", number.cast("int"))
+    shards = numbered.repartitionById(n_partitions, "shard").groupBy("shard")
     findings = shards.applyInArrow(search, FINDING_SCHEMA).withColumn("start", F.explode("starts"))
     return findings.selectExpr("doc_id", "start + offset AS start", "length", "text")
 
