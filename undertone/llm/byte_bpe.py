@@ -20,7 +20,7 @@ from undertone.llm.batches import map_slices, string_bytes, whole_text
 from undertone.llm.merging import MERGED_AWAY, PairRanks, merge_pairs, recall_or_compute
 from undertone.llm.perfect_hash import find_seeds, slots
 from undertone.llm.shingles import hash_spans
-from undertone.llm.splitting import Splitter
+from undertone.llm.splitting import splitter
 
 # The pre-tokens of GPT-2: contractions, and runs of letters, numbers, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ class ByteBpe:
         slot_ids = np.empty(len(ranks), np.int32)
         slot_ids[slots(keys, seeds)] = list(ranks.values())
 
-        self._split = Splitter(pattern)
+        self._split = splitter(pattern)
         self._tokens = spark.sparkContext.broadcast(pa.array(by_id, pa.binary()))
         self._perfect_hash = spark.sparkContext.broadcast((seeds, slot_ids))
         self._merges = spark.sparkContext.broadcast((byte_ids, _pair_ranks(ranks, len(by_id))))

@@ -6,6 +6,7 @@ of the same age as Arrow's, the letters and numbers of those versions are still
 
 import re
 import sys
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -16,19 +17,19 @@ import regex
 SOME_SIGN = "\N{REPLACEMENT CHARACTER}"
 
 
-class Splitter:
-    """Finds all matches of a pattern without groups."""
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that finds all matches of a pattern without groups."""
+    compiled, too_new = regex.compile(pattern), _too_new()
 
-    def __init__(self, pattern: str):
-        self._pattern, self._too_new = regex.compile(pattern), _too_new()
-
-    def __call__(self, text: str) -> list[str]:
-        if _is_latin_1(text) or not self._too_new.search(text):
+    def split(text: str) -> list[str]:
+        if _is_latin_1(text) or not too_new.search(text):
             # Holding on to the interpreter lock between matches saves a third of their time.
-            return self._pattern.findall(text, concurrent=False)
-        matches = self._pattern.finditer(self._too_new.sub(SOME_SIGN, text))
+            return compiled.findall(text, concurrent=False)
+        matches = compiled.finditer(too_new.sub(SOME_SIGN, text))
         return [text[match.start() : match.end()] for match in matches]
 
+    return split
+
 
 def _is_latin_1(text: str) -> bool:
     return len(text.encode("latin-1", "ignore")) == len(text)

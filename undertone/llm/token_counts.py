@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 
 from undertone.llm.batches import map_slices, whole_text
 from undertone.llm.merging import PairRanks, merge_pairs, recall_or_compute
-from undertone.llm.splitting import Splitter
+from undertone.llm.splitting import splitter
 
 # The bytes that a byte-level vocabulary spells as themselves. The others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -116,7 +116,7 @@ def count_tokens(spark: SparkSession, text: Column | str, rules: MergeRules) ->
     )
     longest_first = sorted(rules.special_strings, key=len, reverse=True)
     special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
-    split, memo = Splitter(rules.word_pattern), {}
+    split, memo = splitter(rules.word_pattern), {}
 
     def count_slice(texts: pa.Array) -> pa.Array:
         byte_symbols, final_symbols, ranks, products = tables.value
