@@ -8,7 +8,7 @@ import regex
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, edited, prose, table, with_clashing_columns
-from undertone.llm import queries
+from undertone.llm import decontamination, queries
 from undertone.llm.decontamination import LeakRule, drop_leaked, find_leaks
 from undertone.operators.joins import BROADCAST_SETTING
 
@@ -103,6 +103,38 @@ def test_leaked_documents_go_and_all_others_stay(tables, route):
     assert_same_rows(drop_leaked(*tables), clean)
 
 
+def test_boilerplate_makes_no_candidates(spark, setting, monkeypatch):
+    instruction, counts, candidates = prose(7000, 40), [], decontamination._candidates
+    items = [(n, f"{instruction} {prose(7001 + n, 15)}") for n in range(150)]
+    documents = [(n, f"{prose(8000 + n, 30)} {instruction} 42") for n in range(150)]
+    documents += [(-1 - n, f"{prose(n, 30)} {text}") for n, text in items[:5]]
+
+    def counting(*tables):
+        counts.append(candidates(*tables).count())
+        return candidates(*tables)
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    setting(BROADCAST_SETTING, 4000)
+    tables = table(spark, documents), table(spark, items, "item_id bigint, text string")
+    for rule in LeakRule(), LeakRule(boilerplate_items=len(items) + 1):
+        assert_same_rows(find_leaks(*tables, rule), all_pairs(documents, items, 0.8))
+    assert counts == [5, len(documents) * len(items)]
+
+
+def test_items_with_boilerplate_are_found_down_to_the_threshold(spark, route):
+    # Each document has the instruction and a beginning of a question, which is all that is rare.
+    instruction = [f"rule{n}" for n in range(24)]
+    questions = [[f"q{size}w{n}" for n in range(size)] for size in (0, 1, 4, 5, 6, 10, 15, 30, 50)]
+    items = [(len(words), " ".join(instruction + words)) for words in questions]
+    texts = [instruction + words[:cut] for words in questions for cut in range(len(words) + 1)]
+    texts += [instruction + words[cut:] for words in questions for cut in range(len(words))]
+    documents = list(enumerate(map(" ".join, texts)))
+    expected = all_pairs(documents, items, 0.8)
+    assert 0.8 in {row[-1] for row in expected}
+    benchmark = table(spark, items, "item_id bigint, text string")
+    assert_same_rows(find_leaks(table(spark, documents), benchmark), expected)
+
+
 def test_empty_tables(tables):
     documents, benchmark = tables
     assert find_leaks(documents.limit(0), benchmark).isEmpty()

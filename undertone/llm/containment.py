@@ -7,6 +7,10 @@ Ensemble: Internet-scale domain search" (2016).
 
 One equal minimum makes a candidate, so windows need not overlap: the chances of all windows that
 hold a part of an item add up. A hash function is an odd factor, modulo the size of the integers.
+
+The smallest size class has sets and windows of one shingle, which is its own minimum. A larger item
+can be put there too, as one set for each of its leading shingles: one more of them than a text may
+lack. Its other shingles then make no candidates, and nothing is missed.
 """
 
 import math
@@ -19,6 +23,7 @@ from undertone.llm.batches import owners, ranges
 from undertone.llm.shingles import mix
 
 MAX_WINDOW = 256
+LONE_SHINGLES = 0
 
 
 class SizePartition(NamedTuple):
@@ -28,19 +33,25 @@ class SizePartition(NamedTuple):
     size_class: int
     window: int
     n_functions: int
+    containment: float
 
     @classmethod
     def tuned(
-        cls, width: int, smallest: int, largest: int, containment: float, miss_chance: float
+        cls, width: int, size_class: int, sizes: range, containment: float, miss_chance: float
     ) -> "SizePartition":
-        """The partition of items with ``smallest`` to ``largest`` shingles."""
-        if largest == 1:
-            # A lone shingle is its own minimum, in the item and in a window of one.
-            return cls(width, 0, 1, 1)
-        window = min(2 * largest, MAX_WINDOW)
-        similarity = containment * smallest / (window + smallest)
+        """The partition of items whose numbers of shingles lie in ``sizes``."""
+        if size_class == LONE_SHINGLES:
+            return cls(width, size_class, 1, 1, containment)
+        window = min(2 * sizes[-1], MAX_WINDOW)
+        similarity = containment * sizes[0] / (window + sizes[0])
         n_functions = math.ceil(-math.log(miss_chance) / similarity)
-        return cls(width, largest.bit_length() - 1, window, n_functions)
+        return cls(width, size_class, window, n_functions, containment)
+
+    def most_minima(self, n_items: int, n_shingles: int) -> int:
+        """A bound on the number of minima of some items, which have so many shingles in all."""
+        if self.size_class == LONE_SHINGLES:
+            return n_items + math.ceil((1 - self.containment) * n_shingles)
+        return n_items * self.n_functions
 
     @property
     def multipliers(self) -> np.ndarray:
@@ -58,10 +69,15 @@ class SizePartition(NamedTuple):
         """For each function, the minimum of each column of shingles."""
         return np.array([(grid * each).min(axis=0) for each in self.multipliers.astype(grid.dtype)])
 
-    def item_minima(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each function, the minimum of each item."""
+    def item_minima(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the sets that stand for some items, each one's item, and its minima as a column."""
         starts, multipliers = np.cumsum(sizes) - sizes, self.multipliers.astype(shingles.dtype)
-        return np.array([np.minimum.reduceat(shingles * each, starts) for each in multipliers])
+        if self.size_class == LONE_SHINGLES:
+            may_lack = np.floor((1 - self.containment) * sizes + 1e-6).astype(int)
+            n_leading = np.minimum(may_lack + 1, sizes)
+            return owners(n_leading), multipliers[:, None] * shingles[ranges(starts, n_leading)]
+        minima = [np.minimum.reduceat(shingles * each, starts) for each in multipliers]
+        return np.arange(len(sizes)), np.array(minima)
 
     def signatures(self, minima: np.ndarray) -> np.ndarray:
         """The shingles that attain 64-bit minima. Many functions pick the same one."""
@@ -75,10 +91,10 @@ class PartitionIndex:
     def __init__(self, partition: SizePartition, shingles: np.ndarray, sizes: np.ndarray):
         self.partition, self._shingles, self.sizes = partition, shingles, sizes
         self._starts = np.cumsum(sizes) - sizes
-        minima = partition.item_minima(shingles.astype(np.uint32), sizes)
+        item_of, minima = partition.item_minima(shingles.astype(np.uint32), sizes)
         keys = (np.arange(len(minima))[:, None] << 32 | minima).ravel()
         order = np.argsort(keys)
-        self._keys, self._key_items = keys[order], order % len(sizes)
+        self._keys, self._key_items = keys[order], item_of[order % len(item_of)]
         # A bit for the low bits of each minimum spares most of the binary searches.
         sieve = np.zeros(2 ** min(len(keys).bit_length() + 5, 32), bool)
         sieve[minima & (len(sieve) - 1)] = True

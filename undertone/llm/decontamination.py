@@ -8,6 +8,10 @@ The corpus is searched in one scan, whatever the size of the benchmark. A benchm
 the broadcast limit is searched within each task. A larger one stays a table: the scan emits the
 signatures that pass a Bloom filter of bounded size, and these are joined with the items' own.
 Either way each candidate is verified by its exact containment in the whole document.
+
+Benchmarks often put one instruction before thousands of questions, and every document that has the
+instruction would be a candidate for them all. So an item with such *boilerplate* is signed by its
+rarest shingles only. It is still verified on all of them.
 """
 
 from dataclasses import dataclass
@@ -20,10 +24,10 @@ from pyspark.sql import functions as F
 
 from undertone.kernels.arrays import to_lists
 from undertone.llm.batches import WithCode, list_parts, map_slices, owners, whole_text
-from undertone.llm.containment import PartitionIndex, SizePartition
+from undertone.llm.containment import LONE_SHINGLES, PartitionIndex, SizePartition
 from undertone.llm.rejection import text_mark, without_rejected
 from undertone.llm.shingles import SHINGLE_WORDS, shingle, space_characters, split_words
-from undertone.operators.joins import broadcast_limit
+from undertone.operators.joins import broadcast_limit, join_by_popularity
 from undertone.sources.workspace import ScratchTables, materialize
 
 # Upper estimates of an index's size.
@@ -32,6 +36,8 @@ INDEX_BYTES_PER_ITEM, INDEX_BYTES_PER_MINIMUM, INDEX_BYTES_PER_SHINGLE = 64, 24,
 SHINGLES_PER_BLOCK = 3
 # A shingle sets the bits of its block that these groups of six of its own bits name.
 BLOOM_SHIFTS = (0, 6, 12, 18)
+# So many bytes of the commonest boilerplate are broadcast, which leaves no hot key in its join.
+COMMON_SHINGLE_BYTES = 2**20
 
 ITEM = "struct<width: int, shingles: array<bigint>>"
 TRACES = "struct<held: array<bigint>, signatures: array<bigint>>"
@@ -47,11 +53,13 @@ class LeakRule:
         containment: the least share of an item's distinct shingles.
         shingle_words: the length of a shingle, for items that have so many words.
         miss_chance: about how likely a leak at the very threshold is to be overlooked.
+        boilerplate_items: a shingle that so many items have is boilerplate. This only saves work.
     """
 
     containment: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     miss_chance: float = 1e-6
+    boilerplate_items: int = 8
 
 
 def find_leaks(
@@ -74,7 +82,7 @@ def find_leaks(
     """
     documents = documents.select("doc_id", "text")
     with ScratchTables(documents.sparkSession, "decontamination") as scratch:
-        items = scratch.keep(_shingled_items(benchmark, rule.shingle_words))
+        items = _classed_items(benchmark, rule, scratch)
         partitions, is_small = _partitions(items, rule)
         if is_small:
             leaks = _search_in_place(items, partitions, rule).alias("leaks")
@@ -89,7 +97,7 @@ def drop_leaked(
 ) -> DataFrame:
     """The rows, with all their columns, in whose ``text`` :func:`find_leaks` finds nothing."""
     with ScratchTables(documents.sparkSession, "decontamination") as scratch:
-        items = scratch.keep(_shingled_items(benchmark, rule.shingle_words))
+        items = _classed_items(benchmark, rule, scratch)
         partitions, is_small = _partitions(items, rule)
         if is_small:
             return documents.where(F.size(_search_in_place(items, partitions, rule)) == 0)
@@ -104,7 +112,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """A key ``item``, ``item_id``, ``width``, distinct ``shingles`` and ``size_class`` per item."""
+    """A key ``item``, ``item_id``, ``width`` and the distinct ``shingles`` of each item."""
 
     def describe(texts: pa.Array) -> pa.Array:
         hashes, counts = _word_hashes(texts)
@@ -118,13 +126,32 @@ def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
     texts = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
     described = texts.distinct().select("item_id", map_slices(describe, "text", ITEM).alias("it"))
-    items = described.where("it.width > 0").selectExpr(
+    return described.where("it.width > 0").selectExpr(
         "monotonically_increasing_id() AS item",
         "item_id",
         "it.width",
         "array_distinct(it.shingles) AS shingles",
     )
-    return items.withColumn("size_class", F.expr("length(bin(size(shingles))) - 1"))
+
+
+def _classed_items(benchmark: DataFrame, rule: LeakRule, scratch: ScratchTables) -> DataFrame:
+    """The shingled items with their ``size_class``, and their boilerplate last, by rising count."""
+    items = scratch.keep(_shingled_items(benchmark, rule.shingle_words))
+    held = items.selectExpr("item", "explode(shingles) AS shingle")
+    counted = held.groupBy("shingle").agg(F.count("*").alias("n_items"))
+    common = scratch.keep(counted.where(F.col("n_items") >= rule.boilerplate_items))
+    entries = common.withColumn("entry", F.struct("n_items", "shingle"))
+    shared = join_by_popularity(held, entries, "shingle", "n_items", COMMON_SHINGLE_BYTES)
+    in_order = F.sort_array(F.collect_list("entry")).shingle.alias("boilerplate")
+    marked = items.join(shared.groupBy("item").agg(in_order), "item", "left")
+    classed = marked.selectExpr(
+        "item",
+        "item_id",
+        "width",
+        "nvl(concat(array_except(shingles, boilerplate), boilerplate), shingles) AS shingles",
+        f"nvl2(boilerplate, {LONE_SHINGLES}, length(bin(size(shingles))) - 1) AS size_class",
+    )
+    return scratch.keep(classed)
 
 
 def _partitions(items: DataFrame, rule: LeakRule) -> tuple[list[SizePartition], bool]:
@@ -132,11 +159,12 @@ def _partitions(items: DataFrame, rule: LeakRule) -> tuple[list[SizePartition],
     sizes = items.withColumn("n", F.size("shingles")).groupBy("width", "size_class")
     facts = sizes.agg(F.min("n"), F.max("n"), F.count("n"), F.sum("n"))
     partitions, n_bytes = [], 0
-    for width, _, fewest, most, n_items, n_shingles in facts.collect():
-        partition = SizePartition.tuned(width, fewest, most, rule.containment, rule.miss_chance)
+    for width, size_class, fewest, most, n_items, n_shingles in facts.collect():
+        span = range(fewest, most + 1)
+        partition = SizePartition.tuned(width, size_class, span, rule.containment, rule.miss_chance)
         partitions.append(partition)
-        item_bytes = INDEX_BYTES_PER_ITEM + partition.n_functions * INDEX_BYTES_PER_MINIMUM
-        n_bytes += n_items * item_bytes + n_shingles * INDEX_BYTES_PER_SHINGLE
+        n_bytes += n_items * INDEX_BYTES_PER_ITEM + n_shingles * INDEX_BYTES_PER_SHINGLE
+        n_bytes += partition.most_minima(n_items, n_shingles) * INDEX_BYTES_PER_MINIMUM
     return partitions, n_bytes <= broadcast_limit(items.sparkSession)
 
 
@@ -182,8 +210,9 @@ def _join_signatures(
         table, found = pa.Table.from_struct_array(described.flatten()), []
         for partition in partitions:
             rows, shingles, sizes = _members(table, partition)
-            signatures = partition.signatures(partition.item_minima(shingles, sizes))
-            found.append((np.tile(rows, len(signatures)), signatures.ravel()))
+            item_of, minima = partition.item_minima(shingles, sizes)
+            signatures = partition.signatures(minima)
+            found.append((np.tile(rows[item_of], len(signatures)), signatures.ravel()))
         return _grouped(found, len(table))
 
     whole_item = F.array(F.struct("width", "size_class", "shingles"))
@@ -200,9 +229,7 @@ def _join_signatures(
             "array_distinct(traces.signatures) AS signatures",
         )
     )
-    sought = suspects.selectExpr("suspect", "explode(signatures) AS signature")
-    candidates = sought.join(offered, "signature").select("suspect", "item").distinct()
-    compared = candidates.join(items, "item").join(suspects, "suspect")
+    compared = _candidates(suspects, offered).join(items, "item").join(suspects, "suspect")
     counted = compared.selectExpr(
         *keys,
         "item_id",
@@ -212,6 +239,12 @@ def _join_signatures(
     return counted.where(F.expr("shared_shingles / item_shingles") >= rule.containment)
 
 
+def _candidates(suspects: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each ``suspect`` with each ``item`` that offers one of its signatures."""
+    sought = suspects.selectExpr("suspect", "explode(signatures) AS signature")
+    return sought.join(offered, "signature").select("suspect", "item").distinct()
+
+
 def _traces(items: DataFrame, partitions: list[SizePartition]) -> Column:
     """The shingles of the column ``text`` that may be an item's, and the signatures among them."""
     bloom = items.sparkSession.sparkContext.broadcast(_bloom_filter(items))
