@@ -16,6 +16,8 @@ from undertone.kernels.arrays import to_lists
 from undertone.llm.batches import owners, ranges, string_bytes
 from undertone.llm.shingles import hash_spans, shingle
 
+IS_SPACE_BYTE = np.array([bytes([byte]).isspace() for byte in range(256)])
+
 
 class SpacedWords(NamedTuple):
     """The ``words`` of some texts end to end, of which text ``j`` has the next ``counts[j]``."""
@@ -73,6 +75,21 @@ class Runs(NamedTuple):
         return Runs(rows, starts + skipped, np.minimum(sizes - skipped, size), values)
 
 
+def cut_out(texts: pa.Array, is_removed: np.ndarray) -> pa.Array:
+    """The texts without the marked words, each of which takes the white space after it along."""
+    data, offsets = string_bytes(texts)
+    is_space, begins_text = IS_SPACE_BYTE.take(data), np.zeros(len(data), bool)
+    begins_text[offsets[offsets < len(data)]] = True
+    begins_word = ~is_space & (begins_text | np.roll(is_space, 1))
+
+    cuts = np.flatnonzero(begins_text | begins_word)
+    sizes, stays = np.diff(cuts, append=len(data)), np.ones(len(cuts), bool)
+    stays[begins_word[cuts]] = ~is_removed
+    kept_offsets = np.append(0, np.cumsum(sizes * stays))[np.searchsorted(cuts, offsets)]
+    buffers = map(pa.py_buffer, (kept_offsets, data[np.repeat(stays, sizes)]))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(texts.type)
+
+
 def anchored_runs(texts: SpacedWords, window: int, anchor_words: int) -> Runs:
     """The windows of each passage, with their anchor. No passage has two windows' words."""
     data, offsets = string_bytes(texts.words)

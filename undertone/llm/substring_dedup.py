@@ -18,7 +18,7 @@ Hashes only decide where a passage is searched. The index compares the words the
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from undertone.kernels.arrays import is_present, to_lists
 from undertone.llm.batches import distinct_texts, map_text_rows, ranges, whole_text
 from undertone.llm.fm_index import FmIndex
-from undertone.llm.passages import Runs, SpacedWords, anchored_runs
+from undertone.llm.passages import Runs, SpacedWords, anchored_runs, cut_out
 from undertone.operators.joins import join_by_popularity
 from undertone.operators.partitioning import spread
 from undertone.sources.workspace import ScratchTables, materialize, releasing_shuffles
@@ -67,7 +67,9 @@ class RepeatRule:
             raise ValueError(f"{self} needs windows and anchors of a word, and lanes of two.")
 
 
-def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, rule: RepeatRule = RepeatRule(), keep_layout: bool = False
+) -> DataFrame:
     """Remove every word that lies in a window which a document with a smaller id also has.
 
     Windows are judged on the input, and repeats within one document stay. A null text is empty.
@@ -75,9 +77,12 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
     neither lose words nor cause a loss. A very long text is spread over the shards like many short
     ones. An empty table gives no rows, and columns other than ``doc_id`` and ``text`` are ignored.
 
+    The words that stay are put one space apart. With ``keep_layout`` they keep their line breaks
+    and indents instead, so a document without a repeat comes back unchanged.
+
     Returns:
         Per document, ``doc_id``, ``n_words`` and ``n_removed``; the ``removed`` intervals, each a
-        ``start`` from 0 and a ``length`` in words; and as ``text`` the rest, one space apart.
+        ``start`` from 0 and a ``length`` in words; and the rest as ``text``.
     """
     spark, texts = documents.sparkSession, distinct_texts(documents)
     with ScratchTables(spark, "substring-dedup") as scratch, releasing_shuffles(spark):
@@ -86,7 +91,8 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
         by_document = materialize(intervals.groupBy("doc_id").agg(listed))
     nameless = documents.where("doc_id IS NULL").select(whole_text("text").alias("text"))
     marked = texts.join(by_document, "doc_id", "left").unionByName(nameless, True)
-    return map_text_rows(marked, _without_intervals, RESULT_SCHEMA)
+    shorten = partial(_without_intervals, keep_layout=keep_layout)
+    return map_text_rows(marked, shorten, RESULT_SCHEMA)
 
 
 def _repeated_intervals(
@@ -220,7 +226,7 @@ def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
-def _without_intervals(batch: pa.RecordBatch) -> pa.Table:
+def _without_intervals(batch: pa.RecordBatch, keep_layout: bool) -> pa.Table:
     """The rows of ``RESULT_SCHEMA`` for texts with their repeated ``intervals``."""
     texts = SpacedWords.of(batch["text"])
     starts, lengths = (field.to_numpy() for field in batch["intervals"].flatten().flatten())
@@ -232,12 +238,16 @@ def _without_intervals(batch: pa.RecordBatch) -> pa.Table:
     removed = runs.select(runs.values)
     n_removed = np.bincount(removed.rows, removed.sizes, len(batch)).astype(int)
     merged = pa.StructArray.from_arrays([removed.starts, removed.sizes], ["start", "length"])
+    if keep_layout:
+        rest = cut_out(batch["text"], is_removed)
+    else:
+        rest = texts.joined(np.flatnonzero(~is_removed), texts.counts - n_removed)
     return pa.table(
         {
             "doc_id": batch["doc_id"],
             "n_words": texts.counts,
             "n_removed": n_removed,
             "removed": to_lists(merged, np.bincount(removed.rows, minlength=len(batch))),
-            "text": texts.joined(np.flatnonzero(~is_removed), texts.counts - n_removed),
+            "text": rest,
         }
     )
