@@ -1,6 +1,8 @@
 """Manifests, multiproofs and audits against whole trees in plain Python. All rows are made up."""
 
 import hashlib
+from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, prose, table, with_clashing_columns
 from undertone.llm import multiproof, queries
 from undertone.llm.manifest import FIELDS, read_manifest, write_manifest
+from undertone.llm.manifest_changes import changes_between, changes_in_copy
 from undertone.llm.multiproof import TreeShape, audit, fold_proof, proof_digest, prove
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
@@ -55,6 +58,15 @@ def expected_audit(rows: list[tuple], alter=lambda row: row, fanout: int = 16) -
     return result
 
 
+def expected_changes(earlier: list[tuple], later: list[tuple]) -> list[tuple]:
+    removed, added = (
+        Counter(row[0] for row in (Counter(ours) - Counter(theirs)).elements())
+        for ours, theirs in ((earlier, later), (later, earlier))
+    )
+    kinds = {(True, False): "removed", (False, True): "added", (True, True): "altered"}
+    return [(n, removed[n], added[n], kinds[n in removed, n in added]) for n in removed | added]
+
+
 def audited(manifest, copy):
     return audit(manifest, copy).withColumn("proof", proof_digest("proof"))
 
@@ -95,6 +107,24 @@ def test_scattered_leaves_get_their_whole_proofs(rows, manifest):
     assert_same_rows(found, [(row[0], *row[2:5]) for row in chosen])
 
 
+def test_changes_are_the_same_from_a_copy_and_from_its_manifest(spark, rows, manifest, tmp_path):
+    later = [row for row in rows[:650] + rows[651:-1] if row[1] not in ("", "lone3")]
+    later[5], later[-1] = (*later[5][:4], "rewritten"), (later[-1][0], "lone4", *later[-1][2:])
+    later += [rows[690], *[(10**12, "new", "en", 1, "x")] * 40]
+    expected, copy = expected_changes(rows, later), table(spark, later, SCHEMA)
+    assert {row[-1] for row in expected} == {"removed", "added", "altered"}
+    assert_same_rows(changes_in_copy(manifest, with_clashing_columns(copy, *CLASHES)), expected)
+    assert_same_rows(changes_between(manifest, write_manifest(copy, str(tmp_path / "m"))), expected)
+
+
+def test_changes_to_nothing_and_to_everything(spark, rows, manifest):
+    assert changes_between(manifest, manifest).isEmpty()
+    emptied = changes_in_copy(manifest, table(spark, [], SCHEMA))
+    assert_same_rows(emptied, expected_changes(rows, []))
+    with pytest.raises(ValueError):
+        changes_between(manifest, replace(manifest, fields=["text"]))
+
+
 def test_a_row_that_the_manifest_never_held(spark, manifest):
     stranger = table(spark, [(10**15, "hot", "en", 2, "hi")] * 2, SCHEMA)
     nothing = (10**15, None, None, manifest.root, None, None, False)
