@@ -11,6 +11,10 @@ of the queries.
 Each curve is cut into *pages* of consecutive items, as long as a window where memory allows. A page
 is shuffled once and stays in one task, while the queries whose windows touch it stream past. So a
 curve moves each item once, and each query about twice.
+
+Curves are searched in *waves*, one each for all but small tables, and a wave's shuffle files are
+freed before the next begins. So the disk holds the same few copies of the vectors however many
+curves there are.
 """
 
 from collections.abc import Iterator
@@ -32,6 +36,8 @@ from undertone.sources.workspace import ScratchTables, materialize, releasing_sh
 
 # A page has at least this many items, and otherwise at most this many numbers in all.
 MIN_PAGE_ITEMS, MAX_PAGE_VALUES = 1024, 2**23
+# Several curves share a wave as long as their copies of the vectors have at most this many numbers.
+MAX_WAVE_VALUES = 2**23
 QUERIES_AT_ONCE = 32
 # Rounding moves a squared distance by less than this share of the two squared lengths.
 ROUNDING = 1e-10
@@ -109,8 +115,11 @@ def _search(
     places = _places(points, curves, n_items, scratch)
     window = max(effort.window or _needed_window(points, places, k, effort), k)
     page_items = max(min(2 * window, MAX_PAGE_VALUES // width), MIN_PAGE_ITEMS)
-    seats = _page_seats(places, n_items, window, page_items).join(points, ["is_item", "id"])
-    return scratch.keep(_ranked(_scan_pages(seats, window, k), k).drop("rank"))
+    best = points.sparkSession.createDataFrame([], MATCH_SCHEMA).limit(0)
+    for wave in _waves(points, places, width, effort.n_curves, scratch):
+        scanned = _scan_pages(_page_seats(wave, n_items, window, page_items), window, k)
+        best = scratch.keep(_ranked(best.union(scanned), k).drop("rank"))
+    return best
 
 
 def _usable(rows: DataFrame, is_item: bool) -> DataFrame:
@@ -190,6 +199,21 @@ def _needed_window(points: DataFrame, places: DataFrame, k: int, effort: SearchE
     return int(np.quantile(needed, effort.recall, method="higher")) if len(needed) else 0
 
 
+def _waves(
+    points: DataFrame, places: DataFrame, width: int, n_curves: int, scratch: ScratchTables
+) -> Iterator[DataFrame]:
+    """For each wave, the points with their ``place`` on each ``curve`` of it, without a join."""
+    names = [f"place_{curve}" for curve in range(n_curves)]
+    side_by_side = places.groupBy("is_item", "id").agg(
+        *(F.expr(f"max(if(curve = {n}, place, NULL)) AS {name}") for n, name in enumerate(names))
+    )
+    placed = scratch.keep(points.join(side_by_side, ["is_item", "id"]))
+    at_once = max(MAX_WAVE_VALUES // (placed.count() * width), 1)
+    for first in range(0, n_curves, at_once):
+        wave = F.posexplode(F.array(*names[first : first + at_once]))
+        yield placed.select(*points.columns, wave.alias("curve", "place"))
+
+
 def _page_seats(places: DataFrame, n_items: int, window: int, page_items: int) -> DataFrame:
     """Each item on its ``page``, and each query, at its window's start, on those it touches."""
     # A window that would jut out at an end of the curve is moved inwards.
