@@ -1,6 +1,7 @@
 """The factorization against NumPy, also on degenerate matrices."""
 
 import time
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 
 from tests.comparison import assert_same_concepts
 from tests.expected import Tables
-from undertone.operators import gram, model, svd
+from undertone.operators import basis, gram, model, svd
 from undertone.operators.gram import GramProduct
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
 from undertone.operators.partitioning import run_concurrently
@@ -85,6 +86,30 @@ def test_refinement_takes_few_passes_and_notices_an_unrelated_new_concept(newcom
     assert warm.passes <= 8
 
 
+def test_a_high_rank_fit_holds_little_more_than_its_factors(monkeypatch):
+    monkeypatch.setattr(basis, "SLICE_BYTES", 2**20)
+    true_sigma = 1 / np.sqrt(np.arange(1, 20_001))
+    tracemalloc.start()
+    try:
+        sigma, factors = block_svd(lambda x: x * true_sigma**2, true_sigma, 150, ROUGH_TOLERANCE)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.5 * factors.nbytes
+    np.testing.assert_allclose(sigma, true_sigma[:150], rtol=0.03)
+    np.testing.assert_allclose(factors @ factors.T, np.eye(150), atol=1e-12)
+
+
+@pytest.mark.parametrize("spectrum", [np.linspace(2, 1, 250), [3] * 15 + [2] * 15, [5, 4, 3]])
+def test_blocks_cut_into_slices_give_the_exact_factors(monkeypatch, spectrum):
+    monkeypatch.setattr(basis, "SLICE_BYTES", 7 * 8 * 300)
+    matrix = with_spectrum(spectrum, 300)
+    sigma, factors = block_svd(CountingProduct(matrix), np.ones(300), 18, EXACT_RESIDUAL)
+    np.testing.assert_allclose(sigma, spectrum[:18], rtol=1e-10)
+    residuals = factors @ matrix.T @ matrix - factors * sigma[:, None] ** 2
+    np.testing.assert_allclose(residuals, 0, atol=EXACT_RESIDUAL * sigma[0] ** 2)
+
+
 def awkward_counts(seed: int) -> np.ndarray:
     """Term counts with copied rows, one huge count, and a late wave of look-alike strangers."""
     random = np.random.default_rng(seed)

@@ -14,7 +14,7 @@ from undertone.kernels.arrays import gathered
 STRETCH_BYTES = 32 * 2**20
 TERMS_PER_GROUP = 1024
 # If the shares of all tasks take no more than this, they are collected as they are.
-COLLECTED_BYTES = 128 * 2**20
+COLLECTED_BYTES = 32 * 2**20
 
 SHARE_SCHEMA = "first_term bigint, share binary"
 

@@ -79,11 +79,6 @@ class ConceptSpace:
     def _term_factors(self) -> Broadcast:
         return self.spark.sparkContext.broadcast((self.vocabulary.combine_chunks(), self.factors))
 
-    @cached_property
-    def _occurrence_vectors(self) -> Broadcast:
-        """What one occurrence of each term adds to each concept of an embedding."""
-        return self.spark.sparkContext.broadcast(self.factors * self.vocabulary["idf"].to_numpy())
-
     def truncated(self, rank: int) -> "ConceptSpace":
         """The space of the leading ``rank`` concepts, which equals a fit at that rank."""
         return replace(
@@ -113,12 +108,14 @@ class ConceptSpace:
 
     def project(self, rows: DataFrame, name: str = "vector") -> DataFrame:
         """Add ``qV``, where ``q`` weighs a row's ``terms`` by TF-IDF; null if none is known."""
-        shared = self._occurrence_vectors
+        shared = self._term_factors
 
         @F.arrow_udf("array<double>")
         def project_counts(counts: pa.Array) -> pa.Array:
+            vocabulary, factors = shared.value
             owners, term_ids, tf = sparse.entries(counts)
-            vectors = sparse.multiply(owners, term_ids, tf, len(counts), shared.value).T
+            weights = tf * vocabulary["idf"].to_numpy()[term_ids]
+            vectors = sparse.multiply(owners, term_ids, weights, len(counts), factors).T
             has_terms = np.bincount(owners, minlength=len(counts)) > 0
             return to_vectors(vectors[has_terms], has_terms)
 

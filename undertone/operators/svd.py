@@ -18,6 +18,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 
 from undertone.defaults import SCORE_SCALE
+from undertone.operators.basis import Basis
 from undertone.operators.gram import GramProduct
 
 Factors = tuple[np.ndarray, np.ndarray]
@@ -40,12 +41,12 @@ _solver_lock = threading.RLock()
 
 
 class Estimate(NamedTuple):
-    """After some passes, ``mixtures @ basis`` are the best guesses at the concepts."""
+    """After some passes, ``basis.mix(mixtures)`` are the best guesses at the concepts."""
 
     squares: np.ndarray
     residuals: np.ndarray
     mixtures: np.ndarray
-    basis: np.ndarray
+    basis: Basis
 
 
 def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
@@ -106,60 +107,70 @@ def block_svd(
         width: the vectors in a block; by default half as many again as there are concepts.
     """
     n_kept = rank + max(rank // 2, 32)
-    block = np.random.default_rng(0).standard_normal((width or n_kept, len(scales))) * scales
     allowed = np.full(rank, tolerance)
     if guess is not None:
-        block[: len(guess[:rank])] = guess[:rank]
+        guess = guess[:rank]
         allowed = np.append(allowed, np.full((n_kept - rank) // 2, WATCHED_RESIDUAL))
     allowed = allowed[: len(scales)]
 
-    for squares, residuals, mixtures, basis in _estimates(multiply, block, n_kept):
+    estimates = _estimates(multiply, scales, width or n_kept, n_kept, guess)
+    for squares, residuals, mixtures, basis in estimates:
         noise, wanted = RANK_TOLERANCE**2 * squares[0], squares[: len(allowed)]
         if len(wanted) == len(allowed) and np.all(
             residuals[: len(wanted)] <= allowed * np.maximum(wanted, noise) + noise
         ):
             found = np.count_nonzero(squares[:rank] > noise)
-            return np.sqrt(squares[:found]), _fix_signs(mixtures[:found] @ basis)
+            return np.sqrt(squares[:found]), _fix_signs(basis.mix(mixtures[:found]))
     raise ArithmeticError(f"The SVD did not converge in {MAX_PASSES} passes.")
 
 
-def _estimates(multiply: Product, block: np.ndarray, n_kept: int) -> Iterator[Estimate]:
-    """An estimate after each pass, from the blocks of all passes so far.
+def _estimates(
+    multiply: Product, scales: np.ndarray, width: int, n_kept: int, guess: np.ndarray | None = None
+) -> Iterator[Estimate]:
+    """An estimate after each block of ``width`` vectors, from all blocks so far.
 
     When room runs out, the ``n_kept`` best guesses replace them. See Musco and Musco, "Randomized
-    block Krylov methods for stronger and faster approximate SVD" (2015).
+    block Krylov methods for stronger and faster approximate SVD" (2015). A large block takes
+    several passes, so that neither the driver nor a task ever holds more than a slice of it.
     """
-    n_terms, room, used = block.shape[1], 3 * n_kept, 0
-    block = np.eye(n_terms) if n_terms <= room else _orthonormal(block, block[:0])
-    basis, projected = np.empty((room, n_terms)), np.zeros((room, room))
+    n_terms, room, used = len(scales), 3 * n_kept, 0
+    if n_terms <= room + width:
+        yield _whole_estimate(multiply, n_terms)
+        return
+    basis, projected = _first_block(scales, width, guess), np.zeros((room, room + width))
     for _ in range(MAX_PASSES):
-        new, used = slice(used, used + len(block)), used + len(block)
-        basis[new], image = block, multiply(block)
-        projected[new, :used] = image @ basis[:used].T
+        new, used = slice(used, used + width), used + width
+        for part in basis.slices(new.start, used):
+            coordinates = basis.extend(multiply(basis[part]))
+            projected[part, : len(basis)] = coordinates
         squares, mixtures = np.linalg.eigh(projected[:used, :used])
         squares, mixtures = squares[::-1], mixtures.T[::-1].copy()
 
-        remainder = image - projected[new, :used] @ basis[:used]
-        block = _orthonormal(remainder, basis[:used])
-        residuals = np.linalg.norm(mixtures[:, new] @ (remainder @ block.T), axis=1)
-        yield Estimate(squares, residuals, mixtures, basis[:used])
-        if used + len(block) > room:
-            basis[:n_kept], used = mixtures[:n_kept] @ basis[:used], n_kept
+        residuals = np.linalg.norm(mixtures[:, new] @ projected[new, used : len(basis)], axis=1)
+        yield Estimate(squares, residuals, mixtures, basis)
+        if len(basis) > room:
+            basis = basis.condensed(mixtures[:n_kept])
+            projected[:], used = 0, n_kept
             projected[:used, :used] = np.diag(squares[:used])
 
 
-def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """As many orthonormal rows, which span a block that is about orthogonal to ``basis``."""
-    # Where the block has lost rank, a trace of noise lets new directions fill in.
-    trace = 1e-18 * (np.abs(block).max() or 1)
-    block = block + trace * np.random.default_rng(len(basis)).random(block.shape)
-    for _ in range(3):
-        block = np.linalg.qr(block.T).Q.T
-        overlaps = block @ basis.T
-        block = block - overlaps @ basis
-        if np.abs(overlaps).max(initial=0) < 1e-9:
-            break
-    return block
+def _first_block(scales: np.ndarray, width: int, guess: np.ndarray | None) -> Basis:
+    """A basis of the guesses, filled up with random vectors."""
+    basis, random = Basis(len(scales)), np.random.default_rng(0)
+    for part in basis.slices(0, width):
+        block = random.standard_normal((part.stop - part.start, len(scales))) * scales
+        if guess is not None:
+            block[: len(guess[part])] = guess[part]
+        basis.extend(block)
+    return basis
+
+
+def _whole_estimate(multiply: Product, n_terms: int) -> Estimate:
+    """The exact result from all of ``AᵀA``, for so few terms that blocks would fill their space."""
+    basis = Basis(n_terms)
+    basis.append(np.eye(n_terms))
+    squares, mixtures = np.linalg.eigh(multiply(np.eye(n_terms)))
+    return Estimate(squares[::-1], np.zeros(n_terms), mixtures.T[::-1].copy(), basis)
 
 
 def _has_stronger_beyond(multiply: Product, sigma: np.ndarray, factors: np.ndarray) -> bool:
@@ -175,8 +186,10 @@ def _has_stronger_beyond(multiply: Product, sigma: np.ndarray, factors: np.ndarr
     def beyond(vectors: np.ndarray) -> np.ndarray:
         return vectors - vectors @ factors.T @ factors
 
-    scouts = np.random.default_rng(0).standard_normal((SCOUTS, factors.shape[1]))
-    for estimate in _estimates(lambda block: beyond(multiply(beyond(block))), scouts, 4 * SCOUTS):
+    def multiply_beyond(block: np.ndarray) -> np.ndarray:
+        return beyond(multiply(beyond(block)))
+
+    for estimate in _estimates(multiply_beyond, np.ones(factors.shape[1]), SCOUTS, 4 * SCOUTS):
         strongest, noise = estimate.squares[0], (RANK_TOLERANCE * sigma[0]) ** 2
         if strongest > last:
             break
