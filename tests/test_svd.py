@@ -16,6 +16,7 @@ from undertone.operators.gram import GramProduct
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
 from undertone.operators.partitioning import run_concurrently
 from undertone.operators.svd import EXACT_RESIDUAL, block_svd, truncated_svd
+from undertone.queries import tuning
 from undertone.queries.inputs import training_lines
 from undertone.sources.workspace import materialize
 
@@ -190,6 +191,27 @@ def test_fits_side_by_side_do_not_disturb_each_other(spark, sample_dir, truth):
         np.testing.assert_allclose(fitted.space.factors.T, truth.v[:, :rank], atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "query, n_fits",
+    [
+        (tuning.compare_term_extractors, 3),
+    ],
+)
+def test_comparisons_factor_one_matrix_at_a_time(spark, data_dir, monkeypatch, query, n_fits):
+    running, at_once = [], []
+
+    def slow_svd(matrix, n_terms, rank):
+        running.append(rank)
+        time.sleep(1)
+        at_once.append(len(running))
+        running.pop()
+        return np.ones(1), np.eye(1, n_terms)
+
+    monkeypatch.setattr(model, "truncated_svd", slow_svd)
+    query(spark, data_dir)
+    assert at_once == [1] * n_fits
+
+
 @pytest.mark.parametrize("limit", [0, 2**30], ids=["shuffled", "collected"])
 def test_the_distributed_product_adds_up_all_shares(spark, truth, monkeypatch, setting, limit):
     monkeypatch.setattr(gram, "STRETCH_BYTES", 1)

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -38,6 +39,9 @@ REFRESH_TOLERANCE = 0.03
 MIN_ENTRIES_PER_TERM = 4
 MAX_ENTRIES_PER_TASK = 20_000_000
 
+# A fit holds vectors over all terms on the driver and in every task, so fits take turns.
+_fit_lock = threading.Lock()
+
 
 @dataclass(frozen=True, eq=False)
 class ConceptSpace:
@@ -186,7 +190,7 @@ def fit_model(
         raise ValueError(f"Cannot fit {rank} concepts over {n_terms} terms: V would exceed 1 GiB.")
 
     vectors = vectorizer.with_weights(documents).select("tfidf")
-    with ScratchTables(rows.sparkSession, "fit") as scratch:
+    with _fit_lock, ScratchTables(rows.sparkSession, "fit") as scratch:
         matrix = scratch.checkpoint(vectors.repartition(_n_tasks(vectorizer)))
         energy = matrix.agg(F.sum(sparse_energy("tfidf"))).first()[0]
         if not energy:

@@ -37,7 +37,7 @@ BLOCK = 24
 SCOUTS = 8
 
 # ARPACK keeps its state in static variables, so it serves one fit at a time.
-_solver_lock = threading.RLock()
+_solver_lock = threading.Lock()
 
 
 class Estimate(NamedTuple):
@@ -52,17 +52,16 @@ class Estimate(NamedTuple):
 def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
     """The exact factors of a matrix that is not all zero.
 
-    They come from ``RowMatrix.computeSVD``, or from :func:`block_svd` if the rank is high or
-    another fit is using MLlib's solver. Either sees only as many copies of a repeated singular
-    value as it has vectors in a pass. Where more may matter, the fit is made again with a vector
-    for each concept.
+    They come from ``RowMatrix.computeSVD``, or from :func:`block_svd` if the rank is high. Either
+    sees only as many copies of a repeated singular value as it has vectors in a block. Where more
+    may matter, the fit is made again with a vector for each concept.
     """
     if n_terms <= max(FEW_TERMS, rank):
         sigma, factors = _compute_svd(matrix, n_terms)
         return sigma[:rank], _fix_signs(factors[:rank])
 
     multiply, scales = GramProduct(matrix), np.ones(n_terms)
-    if rank <= BLOCK and _solver_lock.acquire(blocking=False):
+    if rank <= BLOCK:
         try:
             sigma, factors = _compute_svd(matrix, rank)
             if len(sigma) == rank and not _has_stronger_beyond(multiply, sigma, factors):
@@ -70,8 +69,6 @@ def truncated_svd(matrix: DataFrame, n_terms: int, rank: int) -> Factors:
         except Py4JJavaError as error:
             if "ARPACK" not in str(error):
                 raise
-        finally:
-            _solver_lock.release()
     else:
         sigma, factors = block_svd(multiply, scales, rank, EXACT_RESIDUAL, width=BLOCK)
         if not np.isclose(sigma[BLOCK - 1 :], sigma[: 1 - BLOCK], rtol=1e-9, atol=0).any():
