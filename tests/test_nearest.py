@@ -12,8 +12,9 @@ from hypothesis.extra.numpy import arrays
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
 from undertone.kernels.arrays import to_vectors, unit_rows
-from undertone.kernels.matching import best_pairs
-from undertone.operators import cells, matching, nearest
+from undertone.kernels.matching import best_pairs, pruned_pairs
+from undertone.operators import cells, leaders, matching, nearest
+from undertone.operators.joins import BROADCAST_SETTING
 from undertone.operators.nearest import NearestIndex, ranked_matches
 from undertone.operators.search import nearest_others
 
@@ -60,6 +61,7 @@ def search(spark, probes, items, k):
 def small_cells(monkeypatch):
     """Shrinks the limits, so that a few thousand vectors need levels of cells, and tiles."""
     monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
+    monkeypatch.setattr(leaders, "MAX_LEADERS", 0)
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)
     monkeypatch.setattr(cells, "MAX_BRANCHES", 8)
     monkeypatch.setattr(matching, "TILE_ROWS", 300)
@@ -158,6 +160,35 @@ def test_kernel_loses_no_match_across_blocks(k):
     assert found.tolist() == [i for matches in best for i, _ in matches]
 
 
+@pytest.mark.parametrize("scale", [np.asarray, unit_rows], ids=["dot", "cosine"])
+@pytest.mark.parametrize("k, floor_level", [(1, -np.inf), (10, -np.inf), (10, 9e5), (100, -np.inf)])
+def test_skipping_short_and_distant_items_loses_no_match(scale, k, floor_level):
+    items = scale(awkward(9000, 3))
+    probes = np.vstack([items[:400], scale(awkward(200, 2))])
+    arguments = probes, items, k, np.full(600, floor_level), np.tile(np.arange(400), (2, 1))
+    np.testing.assert_array_equal(pruned_pairs(*arguments), best_pairs(*arguments))
+
+
+def test_probes_that_long_items_settle_are_not_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
+    monkeypatch.setattr(leaders, "MAX_LEADERS", 400)
+    monkeypatch.delattr(nearest, "CellIndex")
+    long_items = 1000 * np.random.default_rng(4).standard_normal((300, WIDTH))
+    items = np.vstack([awkward(2000, 3), long_items, np.full((500, WIDTH), 2000)])
+    matched, expected = search(spark, awkward(300, 2), items, k=7)
+    matched.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(ranked_matches(matched, "id", "score"), expected)
+
+
+@pytest.mark.parametrize("max_scans", [8, 0], ids=["scans", "cells"])
+def test_probes_that_long_items_leave_open_are_exact(spark, monkeypatch, setting, max_scans):
+    monkeypatch.setattr(nearest, "MAX_SCANS", max_scans)
+    setting(BROADCAST_SETTING, 8000)
+    matched, expected = search(spark, awkward(300, 2), awkward(2000, 3), k=7)
+    assert_same_rows(ranked_matches(matched, "id", "score"), expected)
+
+
 def tie_prone(max_rows: int):
     shapes = st.tuples(st.integers(1, max_rows), st.just(2))
     return arrays(float, shapes, elements=st.sampled_from([0, 1, -1, 0.5, 3, 1e-8, 1 + 1e-8]))

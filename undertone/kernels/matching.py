@@ -1,10 +1,16 @@
 """The best dot products between one batch of probes and one batch of items, block by block."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from undertone.defaults import SCORE_SCALE
+from undertone.kernels.arrays import row_lengths, unit_rows
 
 SCORES_PER_BLOCK = 2**18
+# A leaf is a group of items that a probe scores or skips as one. It pays off for this many probes.
+ITEMS_PER_LEAF, PROBES_PER_LEAF, MAX_LEAVES = 256, 16, 192
+NEAR_TIE = 1e-9
 
 
 def best_pairs(
@@ -28,10 +34,112 @@ def best_pairs(
         start, stop = np.searchsorted(barred[0], [top, top + height])
         levels[barred[0, start:stop] - top, barred[1, start:stop]] = -np.inf
 
-        maxima = np.sort(np.maximum.reduceat(levels, groups, axis=1))[:, -min(k, len(groups))]
-        bounds = np.maximum(maxima, floors[top : top + height]).clip(min=np.finfo(float).min)
-        rows, columns = np.divmod(np.flatnonzero(levels >= bounds[:, None]), len(items))
+        bounds = floors[top : top + height].clip(min=np.finfo(float).min)
+        passing = levels >= bounds[:, None]
+        if np.count_nonzero(passing) > 2 * k * len(levels):
+            maxima = np.sort(np.maximum.reduceat(levels, groups, axis=1))[:, -min(k, len(groups))]
+            passing = levels >= np.maximum(maxima, bounds)[:, None]
+        rows, columns = np.divmod(np.flatnonzero(passing), len(items))
         order = np.lexsort((-levels[rows, columns], rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append((rows[best] + top, columns[best], levels[rows[best], columns[best]] + 0.0))
     return tuple(map(np.concatenate, zip(*found)))
+
+
+def pruned_pairs(
+    probes: np.ndarray, items: np.ndarray, k: int, floors: np.ndarray, barred: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`best_pairs`, but without scoring items that are too short or too far off."""
+    if not len(probes):
+        return np.empty(0, int), np.empty(0, int), np.empty(0)
+    wanted = k + np.bincount(barred[0]).max(initial=0)
+    if wanted > 2 * k or len(items) <= ITEMS_PER_LEAF + wanted:
+        return best_pairs(probes, items, k, floors, barred)
+
+    needed, top, found = floors.copy(), np.full((len(probes), wanted), -np.inf), []
+    for visitors, members in _meetings(probes, items, wanted, needed):
+        rows, columns, levels = best_pairs(
+            probes[visitors], items[members], wanted, needed[visitors], barred[:, :0]
+        )
+        found.append((visitors[rows], members[columns], levels))
+        # The first items win every tie, so only the next level beats them.
+        gainers, owners = np.unique(visitors[rows], return_inverse=True)
+        gains = np.full((len(gainers), wanted), -np.inf)
+        gains[owners, _places(rows)] = levels + 0.5 * (members[columns] < wanted)
+        top[gainers] = np.sort(np.hstack([top[gainers], gains]))[:, wanted:]
+        needed[gainers] = np.maximum(needed[gainers], np.ceil(top[gainers, 0]))
+
+    rows, columns, levels = map(np.concatenate, zip(*found))
+    kept = np.flatnonzero(levels >= np.floor(top[rows, 0]))
+    kept = kept[~np.isin(rows[kept] * len(items) + columns[kept], [len(items), 1] @ barred)]
+    order = kept[np.lexsort((columns[kept], -levels[kept], rows[kept]))]
+    best = order[_places(rows[order]) < k]
+    return rows[best], columns[best], levels[best]
+
+
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the number of the unit vector that is closest to it in direction."""
+    return np.concatenate([(vectors[part] @ centres.T).argmax(axis=1) for part in _parts(vectors)])
+
+
+def centres_within(vectors: np.ndarray, radii: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per vector, whether each centre is the nearest of any direction within its radius, a sine.
+
+    Such directions lie beyond the plane halfway between that centre and the vector's own, so they
+    are at least as far away as that plane. A radius of NaN gives just the vector's own centre.
+    """
+    apart = np.linalg.norm(centres[:, None] - centres, axis=2)
+    is_near = np.empty((len(vectors), len(centres)), bool)
+    for part in _parts(vectors):
+        cosines = unit_rows(vectors[part]) @ centres.T
+        home = np.arange(len(cosines)), cosines.argmax(axis=1)
+        reach = radii[part, None] * apart[home[1]] + NEAR_TIE
+        is_near[part] = cosines[home][:, None] - cosines <= reach
+        is_near[part][home] = True
+    return is_near
+
+
+def _meetings(
+    probes: np.ndarray, items: np.ndarray, n_first: int, needed: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of probes and of items that may reach the ``needed`` levels, which rise meanwhile.
+
+    All probes meet the first and the longest items. Bands of about one length follow, longest
+    first; of a large one, a probe meets its own leaf and then those that are near enough.
+    """
+    lengths, reach = row_lengths(items), row_lengths(probes) * SCORE_SCALE * (1 + 1e-12)
+    order = n_first + np.argsort(-lengths[n_first:])
+    shortness, start = -lengths[order], max(ITEMS_PER_LEAF, 8 * n_first)
+    yield np.arange(len(probes)), np.append(np.arange(n_first), np.sort(order[:start]))
+
+    while start < len(order):
+        highest = np.maximum(reach * -shortness[start], 1e-150)
+        if not len(visitors := np.flatnonzero(needed - 0.501 <= highest)):
+            return
+        stop = max(np.searchsorted(shortness, 0.75 * shortness[start], "right"), start * 3 // 2)
+        band, start = np.sort(order[start:stop]), stop
+        n_leaves = min(len(band) // ITEMS_PER_LEAF, len(visitors) // PROBES_PER_LEAF, MAX_LEAVES)
+        if n_leaves < 8:
+            yield visitors, band
+            continue
+
+        centres = unit_rows(items[np.random.default_rng(0).choice(band, n_leaves, replace=False)])
+        leaves, homes = (nearest_centres(side, centres) for side in (items[band], probes[visitors]))
+        members = {leaf: band[leaves == leaf] for leaf in np.unique(leaves)}
+        for leaf in np.intersect1d(leaves, homes):
+            yield visitors[homes == leaf], members[leaf]
+        radii = np.sqrt(1 - ((needed - 0.501) / highest)[visitors].clip(0, 1) ** 2)
+        is_near = centres_within(probes[visitors], radii, centres)
+        is_near[np.arange(len(visitors)), homes] = False
+        for leaf in np.intersect1d(leaves, np.flatnonzero(is_near.any(axis=0))):
+            yield visitors[is_near[:, leaf]], members[leaf]
+
+
+def _parts(vectors: np.ndarray) -> list[slice]:
+    height = SCORES_PER_BLOCK // MAX_LEAVES
+    return [slice(top, top + height) for top in range(0, len(vectors), height)]
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """For ascending numbers, how many equal ones precede each."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)

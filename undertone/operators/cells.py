@@ -18,7 +18,7 @@ from undertone.defaults import SCORE_SCALE
 from undertone.functions.vectors import length
 from undertone.kernels.arrays import to_matrix, unit_rows
 from undertone.operators.joins import broadcast_if_small
-from undertone.operators.matching import PROBE_COLUMNS, meet_in_tiles
+from undertone.operators.matching import PROBE_COLUMNS, meet_in_tiles, preferred_copies
 from undertone.operators.windows import top_per_group
 from undertone.sources.workspace import ScratchTables
 
@@ -116,8 +116,7 @@ def _in_bands(items: DataFrame, k: int, scratch: ScratchTables) -> tuple[DataFra
     favourites = competing.select("preference").orderBy(F.desc("preference")).take(k)
     last = favourites[-1].preference if favourites else 0
 
-    copies = [F.xxhash64("vector"), "vector"]
-    distinct = top_per_group(competing, copies, [F.desc("preference")], k).drop("rank")
+    distinct = preferred_copies(competing, k)
     band = F.rint(4 * F.ln(F.greatest(length("vector"), F.lit(1e-12)))).cast("int").cast("string")
     cell = F.when(F.col("preference") >= last, FAVOURITES).otherwise(band)
     banded = scratch.checkpoint(_staying_home(distinct).withColumn("cell", cell))

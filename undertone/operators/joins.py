@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -44,6 +44,11 @@ def _row_bytes_sql(table: DataFrame) -> str:
     return " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """The size of each row of a table."""
+    return F.expr(_row_bytes_sql(table))
+
+
 def measure(table: DataFrame) -> Size:
     """Count the rows and bytes of a table in one scan."""
     return Size(*table.selectExpr("count(*)", f"coalesce(sum({_row_bytes_sql(table)}), 0)").first())
@@ -68,12 +73,12 @@ def join_by_popularity(
     their partition.
     """
     limit = min(broadcast_limit(table.sparkSession), max_bytes)
-    row_bytes = _row_bytes_sql(table)
-    size, total = table.selectExpr(f"sum({row_bytes})", f"sum({popularity})").first()
+    n_bytes = _row_bytes_sql(table)
+    size, total = table.selectExpr(f"sum({n_bytes})", f"sum({popularity})").first()
     if size is None or size <= limit:
         return rows.join(F.broadcast(table.drop(popularity)), key)
 
-    is_popular = F.expr(f"{popularity} / {total} * {limit} >= {row_bytes}")
+    is_popular = F.expr(f"{popularity} / {total} * {limit} >= {n_bytes}")
     match = F.struct(*table.drop(key, popularity).columns)
     popular = F.broadcast(table.where(is_popular).select(key, match.alias("popular_match")))
     rare = table.where(~is_popular).select(F.col(key).alias("rare_key"), match.alias("rare_match"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from undertone.kernels.arrays import gathered, is_present, to_lists, to_matrix
-from undertone.kernels.matching import best_pairs
+from undertone.kernels.matching import pruned_pairs
 from undertone.operators.joins import broadcast_if_small
 from undertone.operators.partitioning import spread_by
 from undertone.operators.windows import top_per_group
@@ -112,20 +112,34 @@ def meet_in_tiles(
     return lanes.cogroup(shards).applyInArrow(meet, schema)
 
 
-def _challengers(width: int, k: int, probes: pa.Table, items: pa.Table) -> pa.Table:
+def preferred_copies(items: DataFrame, k: int) -> DataFrame:
+    """Of equal vectors only the ``k`` most preferred; no other copy can ever be a match."""
+    copies = [F.xxhash64("vector"), "vector"]
+    return top_per_group(items, copies, [F.desc("preference")], k).drop("rank")
+
+
+def best_matches(
+    width: int, k: int, probes: pa.Table, items: pa.Table
+) -> tuple[np.ndarray, pa.StructArray]:
+    """The best ``k`` matches of one probe after another, each beside its probe's row number."""
     items = items.sort_by([("preference", "descending")])
     places = pc.index_in(pc.list_flatten(probes["barred"]), items["preference"].combine_chunks())
     owners = pc.list_parent_indices(probes["barred"].combine_chunks()).to_numpy()
     barred = np.array([owners[is_present(places)], places.drop_null().to_numpy()])
 
     left, right = to_matrix(probes["vector"], width), to_matrix(items["vector"], width)
-    rows, columns, levels = best_pairs(left, right, k, probes["floor"].to_numpy(), barred)
+    rows, columns, levels = pruned_pairs(left, right, k, probes["floor"].to_numpy(), barred)
     scores = sum((a[rows] * b[columns] for a, b in zip(left.T, right.T)), np.zeros(len(rows)))
     shown = items.drop_columns("vector").take(columns)
     matches = pa.StructArray.from_arrays(
         [levels, *(column.combine_chunks() for column in shown), scores],
         ["level", *shown.column_names, "score"],
     )
+    return rows, matches
+
+
+def _challengers(width: int, k: int, probes: pa.Table, items: pa.Table) -> pa.Table:
+    rows, matches = best_matches(width, k, probes, items)
     challenged, sizes = np.unique(rows, return_counts=True)
     return pa.table(
         {"probe_id": probes["probe_id"].take(challenged), "found": to_lists(matches, sizes)}

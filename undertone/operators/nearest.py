@@ -1,23 +1,28 @@
 """The top-k similarity join: for every probe vector, the items with the largest dot product.
 
-Items never leave the executors. Probes that measure as few are broadcast to them. Otherwise items
-are divided into cells: a probe's nearest cells show how good its matches will at least be, and
-then it meets every cell that can hold an item that good. Both plans give the same, exact result.
+Probes that measure as few are broadcast to the items. Many probes first meet a broadcast of the
+longest items, which settles most of them if lengths differ. If many are left, items are divided
+into cells: a probe's nearest cells show how good its matches will at least be, and then it meets
+every cell that can hold an item that good. All plans give the same, exact result.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.vectors import numbered_entries
 from undertone.operators.cells import CellIndex
-from undertone.operators.joins import broadcast_limit
+from undertone.operators.joins import broadcast_if_small, broadcast_limit
+from undertone.operators.leaders import Leaders
 from undertone.operators.matching import PROBE_COLUMNS, Matcher
 from undertone.sources.workspace import ScratchTables, materialize
 
 # With up to this many matches wanted, a scan costs less than sorting the items into cells.
 FEW_MATCHES = 700_000
+# The probes that the leaders leave unsettled may take this many scans, each of one broadcast.
+MAX_SCANS = 8
 
 
 class NearestIndex:
@@ -38,6 +43,7 @@ class NearestIndex:
         self._items = items.selectExpr(f"bigint({preference}) AS preference", "*")
         match_type = self._items.drop("vector").selectExpr("0D AS level", "*", "0D AS score").schema
         self._matcher = Matcher(width, k, match_type.toNullable())
+        self._leaders: dict[int, Leaders | None] = {}
         self._cells: dict[int, CellIndex] = {}
 
     def search(
@@ -46,7 +52,7 @@ class NearestIndex:
         """Replace each probe's ``vector`` by its ``matches``: item columns and ``score``.
 
         The best match comes first; a null vector has none. Besides the index, a search leaves one
-        table: its result, or after a scan the few probes that the result is computed from.
+        table: its result, or the probes that the result is computed from.
 
         Args:
             probes: a ``vector`` and any other columns.
@@ -70,8 +76,36 @@ class NearestIndex:
             if not n_probes or is_few and n_bytes <= broadcast_limit(probes.sparkSession):
                 challengers = matcher.scan(asking, self._items)
                 return matcher.merge(scratch.retain(numbered), challengers).select(shown)
-            challengers = self._search_cells(asking, matcher.k + most_barred, scratch)
-            return materialize(matcher.merge(numbered, challengers).select(shown))
+
+            n_copies = matcher.k + most_barred
+            if n_copies not in self._leaders:
+                self._leaders[n_copies] = Leaders.of(self._items, matcher, n_copies)
+            if (leaders := self._leaders[n_copies]) is None:
+                challengers = self._search_cells(asking, n_copies, scratch)
+                return materialize(matcher.merge(numbered, challengers).select(shown))
+
+            unsettled = scratch.checkpoint(leaders.unsettled(asking))
+            if unsettled.isEmpty():
+                settled = scratch.retain(numbered)
+                return settled.withColumn("matches", leaders.matches()).select(shown)
+            ids = broadcast_if_small(unsettled.select("probe_id"))
+            settled, rest = (numbered.join(ids, "probe_id", how) for how in ("anti", "semi"))
+            led = settled.withColumn("matches", leaders.matches()).select(shown)
+            challengers = self._search_unsettled(unsettled, n_copies, scratch)
+            return materialize(led.unionByName(matcher.merge(rest, challengers).select(shown)))
+
+    def _search_unsettled(
+        self, probes: DataFrame, n_copies: int, scratch: ScratchTables
+    ) -> DataFrame:
+        """These probes match poorly, so they could skip few cells, and scans are cheaper."""
+        n_values = f"sum({self._matcher.width + len(PROBE_COLUMNS)} + size(barred))"
+        n_bytes = 8 * probes.selectExpr(n_values).first()[0]
+        n_scans = math.ceil(n_bytes / max(broadcast_limit(probes.sparkSession), 1))
+        if n_scans > MAX_SCANS:
+            return self._search_cells(probes, n_copies, scratch)
+        parts = [probes.where(f"pmod(xxhash64(probe_id), {n_scans}) = {n}") for n in range(n_scans)]
+        scans = [self._matcher.scan(part, self._items) for part in parts]
+        return reduce(lambda found, more: found.union(more), scans)
 
     def _search_cells(self, probes: DataFrame, n_copies: int, scratch: ScratchTables) -> DataFrame:
         matcher = self._matcher
