@@ -4,6 +4,7 @@ import time
 import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -223,6 +224,20 @@ def test_the_distributed_product_adds_up_all_shares(spark, truth, monkeypatch, s
     np.testing.assert_allclose(product, directions @ truth.a.T @ truth.a, atol=1e-8)
 
 
+def test_a_pass_frees_its_shuffle_files(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        return {file for root in disk.localDirsString() for file in Path(root).glob("*/shuffle_*")}
+
+    monkeypatch.setattr(gram, "COLLECTED_BYTES", 0)
+    multiply, before = GramProduct(sparse_rows(spark, np.eye(30))), shuffle_files()
+    np.testing.assert_array_equal(multiply(np.ones((2, 30))), 1)
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+
+
 @pytest.mark.parametrize("settings", [{"rank": 0}, {"max_terms": 0}])
 def test_impossible_settings_are_refused(spark, sample_dir, settings):
     with pytest.raises(ValueError, match="Cannot fit"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from undertone.kernels import sparse
 from undertone.kernels.arrays import gathered
+from undertone.sources.workspace import releasing_shuffles
 
 # A task multiplies this many bytes of rows at a time.
 STRETCH_BYTES = 32 * 2**20
@@ -47,10 +48,11 @@ class GramProduct:
                 total += sum(np.frombuffer(share.as_buffer()) for share in batch["share"])
             yield batch[:1].set_column(1, "share", pa.array([total.tobytes()]))
 
-        shares = self._rows.mapInArrow(multiply, SHARE_SCHEMA)
-        if self._n_tasks * directions.nbytes > COLLECTED_BYTES:
-            shares = shares.groupBy("first_term").applyInArrow(add_up, SHARE_SCHEMA)
-        collected, product = shares.toArrow(), np.zeros((width, n_terms))
+        with releasing_shuffles(self._rows.sparkSession):
+            shares = self._rows.mapInArrow(multiply, SHARE_SCHEMA)
+            if self._n_tasks * directions.nbytes > COLLECTED_BYTES:
+                shares = shares.groupBy("first_term").applyInArrow(add_up, SHARE_SCHEMA)
+            collected, product = shares.toArrow(), np.zeros((width, n_terms))
         shared.destroy()
         for first, share in zip(collected["first_term"].to_pylist(), collected["share"]):
             group = np.frombuffer(share.as_buffer()).reshape(width, -1)

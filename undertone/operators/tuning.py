@@ -93,7 +93,8 @@ def rank_sweep(
         auc = area_under_roc(scored, classes).scalar().alias("auc")
         return evaluate(scored, classes=classes).select(F.lit(rank).alias("k"), "*", auc)
 
-    return union_corpora(run_concurrently(train.sparkSession, at_rank, ranks))
+    # One search at a time, so that only one has its probes on the disk.
+    return union_corpora([at_rank(rank) for rank in ranks])
 
 
 def neighbor_count_sweep(
