@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.expected import Expected
 from undertone.operators import cleaning as cleaner
 from undertone.operators import joins, vocabulary, windows
 from undertone.queries import cleaning, cleaning_sql, concepts, matrix, matrix_sql, search
@@ -27,6 +28,15 @@ def test_cleaning_with_a_word_table_too_large_to_broadcast(spark, data_dir, sett
     assert_matches_sql(result, cleaning_sql.CLEAN_CORPUS, data_dir)
 
 
+@pytest.mark.parametrize("limit", [0, 6000])
+def test_tagged_tokens_are_never_sorted_or_shuffled(spark, data_dir, setting, capsys, limit):
+    setting(joins.BROADCAST_SETTING, limit)
+    result = cleaning.annotate_sentences(spark, data_dir)
+    after_tagging, tagging, _ = plan_of(result, capsys).partition("MapInArrow")
+    assert tagging and "Exchange" not in after_tagging and "Sort" not in after_tagging
+    assert_same_rows(result, list(Expected(data_dir).annotate_sentences()))
+
+
 def test_keyword_search_with_too_many_requests_to_broadcast(
     spark, data_dir, setting, monkeypatch
 ):

@@ -3,23 +3,28 @@
 A tagging lexicon says what each spelling can be, its *readings*, and how well one class follows
 another. Each sentence takes the readings whose own and transition weights add up highest.
 
-The lexicon does not grow with the texts, so sentences are tagged where their texts lie. Roots are
-worked out for the distinct words, and joined to the tokens only once their readings are chosen.
+Readings and roots are worked out for the distinct words. Those of popular words are broadcast, and
+those of rare words are joined to the texts that hold them. So a text is tagged as one row, and its
+tokens become rows only in the result.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from undertone.functions.text import TOKEN_PATTERN, or_empty
-from undertone.kernels.arrays import to_lists
 from undertone.kernels.viterbi import best_readings
-from undertone.operators.cleaning import Recipe, count_words, trace_words
-from undertone.operators.joins import broadcast_if_small, join_by_popularity
+from undertone.operators.cleaning import Recipe, count_words, explode_words, trace_words
+from undertone.operators.joins import broadcast_if_small, split_by_popularity
 from undertone.sources.lexicons import Lexicons
 from undertone.sources.workspace import materialize
 
+TOKEN_SCHEMA = "position int, sentence_no int, token string, word_class string, lemma string"
 SENTENCE_END = r"[.!?]\p{IsWhite_Space}"
 # What makes the lemma of a reading that has none.
 ROOTS = Recipe("roots", lemmatize=True, stem=True)
@@ -45,62 +50,94 @@ def annotate(
     listed = transitions.select("previous_class", "next_class", "weight").collect()
     weights = {(previous, following): weight for previous, following, weight in listed}
 
-    @F.arrow_udf("array<int>")
-    def choose(sentences: pa.Array) -> pa.Array:
-        tokens = sentences.flatten()
-        names, own_weights = tokens.flatten().flatten()
-        classes = names.dictionary_encode()
-        used = classes.dictionary.to_pylist()
-        matrix = np.array([[weights.get((a, b), 0) for b in used] for a in used])
-        columns = classes.indices, own_weights, tokens.value_lengths(), sentences.value_lengths()
-        columns = [column.to_numpy() for column in columns]
-        return to_lists(pa.array(best_readings(*columns, matrix), pa.int32()), columns[-1])
-
-    tokens = _with_readings(_sentence_tokens(rows, others), lexicons, readings)
-    in_order = F.expr("sort_array(collect_list(struct(position, token, readings))) AS tokens")
-    sentences = tokens.groupBy(*others, "sentence_no").agg(in_order)
-    options = F.expr("transform(tokens.readings, r -> arrays_zip(r.word_class, r.weight))")
-    chosen = sentences.withColumn("choice", choose(options)).selectExpr(
-        *others, "sentence_no", "inline(arrays_zip(tokens, choice))"
-    )
-    tagged = chosen.selectExpr(
-        *others,
-        "tokens.position",
-        "sentence_no",
-        "tokens.token",
-        "tokens.readings[choice].word_class AS word_class",
-        "tokens.readings[choice].lemma AS lemma",
-    )
-    roots = trace_words(count_words(rows), lexicons, ROOTS).select("word", "occurrences", "root")
-    worded = tagged.withColumn("word", F.lower("token"))
-    rooted = join_by_popularity(worded, materialize(roots), "word", "occurrences")
-    return rooted.withColumn("lemma", F.coalesce("lemma", "root")).select(tagged.columns)
+    roots = trace_words(count_words(rows).where("word != ''"), lexicons, ROOTS)
+    words = _with_readings(roots.select("word", "occurrences", "root"), lexicons, readings)
+    rooted = "transform(readings, r -> struct(r.word_class, r.weight, nvl(r.lemma, root) AS lemma))"
+    table = materialize(words.selectExpr("word", "occurrences", f"{rooted} AS readings"))
+    popular, rare = split_by_popularity(table, "occurrences")
+    shared = rows.sparkSession.sparkContext.broadcast(popular.toArrow().combine_chunks())
+
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch["words"].flatten()):
+                yield _tag(batch, others, shared.value, weights)
 
+    texts = rows if rare is None else _with_rare_words(rows, popular, rare)
+    sentences = texts.withColumn("sentences", _sentences("text")).drop("text")
+    worded = sentences.withColumn("words", F.transform(F.flatten("sentences"), F.lower))
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(TOKEN_SCHEMA)])
+    return worded.mapInArrow(tag, schema.toNullable())
 
-def _sentence_tokens(rows: DataFrame, others: list[str]) -> DataFrame:
-    """One row per token, with its ``position``, ``sentence_no`` and lower-cased ``word``."""
+
+def _sentences(text: str) -> Column:
+    """The tokens of each sentence that has any."""
     tokenized = F.transform(
-        F.split(or_empty("text"), SENTENCE_END),
+        F.split(or_empty(text), SENTENCE_END),
         lambda sentence: F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0),
     )
-    numbered = F.transform(
-        F.filter(tokenized, lambda tokens: F.size(tokens) > 0),
-        lambda tokens, n: F.transform(tokens, lambda t: F.struct(n.alias("n"), t.alias("token"))),
-    )
-    return rows.select(*others, F.posexplode(F.flatten(numbered))).selectExpr(
-        *others, "pos AS position", "col.n AS sentence_no", "col.token", "lower(col.token) AS word"
+    return F.filter(tokenized, lambda tokens: F.size(tokens) > 0)
+
+
+def _with_rare_words(rows: DataFrame, popular: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add ``rare_words``: each ``word`` of the text that is not popular, with its ``readings``."""
+    keyed = rows.withColumn("text_key", F.struct(*rows.drop("text").columns or ["text"]))
+    words = explode_words(keyed.select("text_key", "text"))
+    found = words.join(F.broadcast(popular.select("word")), "word", "left_anti").join(
+        rare.hint("merge"), "word"
     )
+    gathered = F.expr("collect_set(struct(word, readings)) AS rare_words")
+    per_text = found.groupBy("text_key").agg(gathered).hint("merge")
+    return keyed.join(per_text, "text_key", "left").drop("text_key")
+
+
+def _tag(
+    texts: pa.RecordBatch, others: list[str], known: pa.Table, weights: dict[tuple[str, str], int]
+) -> pa.RecordBatch:
+    """One row per token of the ``sentences``, with the best of its word's ``known`` readings."""
+    if "rare_words" in texts.column_names:
+        rare = pa.Table.from_struct_array(texts["rare_words"].flatten())
+        known = pa.concat_tables([known, rare], promote_options="permissive")
+    words, sentences = texts["words"].flatten(), texts["sentences"].flatten()
+    options = known["readings"].take(pc.index_in(words, known["word"].combine_chunks()))
+    options = options.combine_chunks()
+    names, own_weights, lemmas = options.flatten().flatten()
+    classes = names.dictionary_encode()
+    used = classes.dictionary.to_pylist()
+    matrix = np.array([[weights.get((a, b), 0) for b in used] for a in used])
+    columns = classes.indices, own_weights, options.value_lengths(), sentences.value_lengths()
+    *readings, n_readings, n_tokens = (column.to_numpy() for column in columns)
+    chosen = _starts(n_readings) + best_readings(*readings, n_readings, n_tokens, matrix)
+
+    owners = np.repeat(np.arange(len(texts)), texts["words"].value_lengths().to_numpy())
+    tokens = {
+        "position": _positions(texts["words"]),
+        "sentence_no": np.repeat(_positions(texts["sentences"]), n_tokens),
+        "token": sentences.flatten(),
+        "word_class": names.take(chosen),
+        "lemma": lemmas.take(chosen),
+    }
+    return pa.record_batch({name: texts[name].take(owners) for name in others} | tokens)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
+def _positions(lists: pa.Array) -> np.ndarray:
+    """Where each element stands in its list, from 0."""
+    sizes = lists.value_lengths().to_numpy()
+    return (np.arange(sizes.sum()) - np.repeat(_starts(sizes), sizes)).astype(np.int32)
 
 
-def _with_readings(tokens: DataFrame, lexicons: Lexicons, readings: DataFrame) -> DataFrame:
-    """Add the ``readings`` of each token's ``word``, sorted by class."""
+def _with_readings(words: DataFrame, lexicons: Lexicons, readings: DataFrame) -> DataFrame:
+    """Add the ``readings`` of each ``word``, sorted by class."""
     listed = readings.groupBy(F.col("form").alias("word")).agg(
         F.expr("sort_array(collect_set(struct(word_class, weight, lemma))) AS listed")
     )
     stopwords = lexicons.stopwords.selectExpr("word", "true AS is_stopword")
-    described = tokens.join(broadcast_if_small(listed), "word", "left")
+    described = words.join(broadcast_if_small(listed), "word", "left")
     return described.join(broadcast_if_small(stopwords), "word", "left").selectExpr(
-        *tokens.columns,
+        *words.columns,
         r"""
         coalesce(
             listed,

@@ -61,6 +61,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits else table
 
 
+def split_by_popularity(
+    table: DataFrame, popularity: str, max_bytes: float = math.inf
+) -> tuple[DataFrame, DataFrame | None]:
+    """The popular rows of a stored table and the rare ones, both without their ``popularity``.
+
+    A row is popular if its share of that count is at least its share of the broadcast limit, or of
+    ``max_bytes``, so those rows fit by construction. A table that fits whole has no rare part.
+    """
+    limit = min(broadcast_limit(table.sparkSession), max_bytes)
+    n_bytes = _row_bytes_sql(table)
+    size, total = table.selectExpr(f"sum({n_bytes})", f"sum({popularity})").first()
+    if size is None or size <= limit:
+        return table.drop(popularity), None
+    is_popular = F.expr(f"{popularity} / {total} * {limit} >= {n_bytes}")
+    return table.where(is_popular).drop(popularity), table.where(~is_popular).drop(popularity)
+
+
 def join_by_popularity(
     rows: DataFrame, table: DataFrame, key: str, popularity: str, max_bytes: float = math.inf
 ) -> DataFrame:
@@ -72,16 +89,13 @@ def join_by_popularity(
     ``rows`` is read once: those that have their match pass through the shuffle under the number of
     their partition.
     """
-    limit = min(broadcast_limit(table.sparkSession), max_bytes)
-    n_bytes = _row_bytes_sql(table)
-    size, total = table.selectExpr(f"sum({n_bytes})", f"sum({popularity})").first()
-    if size is None or size <= limit:
-        return rows.join(F.broadcast(table.drop(popularity)), key)
+    popular, rare = split_by_popularity(table, popularity, max_bytes)
+    if rare is None:
+        return rows.join(F.broadcast(popular), key)
 
-    is_popular = F.expr(f"{popularity} / {total} * {limit} >= {n_bytes}")
-    match = F.struct(*table.drop(key, popularity).columns)
-    popular = F.broadcast(table.where(is_popular).select(key, match.alias("popular_match")))
-    rare = table.where(~is_popular).select(F.col(key).alias("rare_key"), match.alias("rare_match"))
+    match = F.struct(*popular.drop(key).columns)
+    popular = F.broadcast(popular.select(key, match.alias("popular_match")))
+    rare = rare.select(F.col(key).alias("rare_key"), match.alias("rare_match"))
 
     route = F.when(F.isnull("popular_match"), F.xxhash64(key)).otherwise(F.spark_partition_id())
     routed = rows.join(popular, key, "left").withColumn("route", route)
