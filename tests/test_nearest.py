@@ -146,6 +146,25 @@ def test_cells_are_exact_for_probes_without_copies(spark, small_cells, scale):
     assert_same_rows(ranked_matches(matched, "id", "score"), expected)
 
 
+def test_a_probe_is_shuffled_to_each_cell_once_and_not_on_the_way(spark, small_cells, monkeypatch):
+    visits, join_cells = [], matching.Matcher.join_cells
+
+    def recording(matcher, probes, *others):
+        visits.extend(rows_of(probes.select("probe_id", "cell")))
+        return join_cells(matcher, probes, *others)
+
+    monkeypatch.setattr(matching.Matcher, "join_cells", recording)
+    monkeypatch.delattr(cells, "meet_in_tiles")
+    matched, expected = search(spark, unit_rows(awkward(200, 2)), unit_rows(clustered(500, 3)), k=5)
+    assert len(visits) == len(set(visits)) > 200
+    assert_same_rows(ranked_matches(matched, "id", "score"), expected)
+
+
+def test_forks_too_large_to_broadcast_are_joined(spark, no_broadcast, small_cells):
+    matched, expected = search(spark, unit_rows(awkward(200, 2)), unit_rows(clustered(500, 3)), k=5)
+    assert_same_rows(ranked_matches(matched, "id", "score"), expected)
+
+
 def test_one_crowded_cell_is_cut_into_tiles(spark, no_broadcast, small_cells, monkeypatch):
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 10**6)
     matched, expected = search(spark, unit_rows(awkward(700, 2)), unit_rows(clustered(900, 3)), k=5)

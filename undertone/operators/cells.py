@@ -2,32 +2,40 @@
 
 Items start in *bands* of about one length. Then, level by level, each crowded cell *forks*: some of
 its members become centres, and every member moves to the cell of its nearest centre. Forks are
-tables like the items, so the number of cells grows with the data and none of them is collected.
+tables like the items, so the number of cells grows with the data; a level's forks are broadcast
+only if they measure as small. Cells are large, because a probe is copied for each that it visits,
+whereas a task skips the distant parts of a cell without copying anything.
 """
 
 import json
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.defaults import SCORE_SCALE
 from undertone.functions.vectors import length
-from undertone.kernels.arrays import to_matrix, unit_rows
-from undertone.operators.joins import broadcast_if_small
+from undertone.kernels.arrays import gathered, to_matrix, unit_rows
+from undertone.kernels.matching import centres_within
+from undertone.operators.joins import broadcast_if_small, broadcast_limit, measure
 from undertone.operators.matching import PROBE_COLUMNS, meet_in_tiles, preferred_copies
 from undertone.operators.windows import top_per_group
 from undertone.sources.workspace import ScratchTables
 
-ITEMS_PER_CELL = 1024
+ITEMS_PER_CELL = 16_384
 # A cell forks if it has items for at least this many cells, and into at most that many.
 MIN_BRANCHES, MAX_BRANCHES = 6, 128
 # The band of the k most preferred items, which settle probes that score everything alike.
 FAVOURITES = "favourites"
-NEAR_TIE = 1e-9
+# A probe whose scores stay below this has ties everywhere, so it begins with the favourites.
+FAINT_SCORE = 1e-3
+# A task sorts this many bytes of rows into their branches at a time.
+BRANCHED_BYTES = 8 * 2**20
 
 
 class CellIndex:
@@ -41,6 +49,8 @@ class CellIndex:
         self._width, self._forks = width, []
         with ScratchTables(items.sparkSession, "cells") as scratch:
             items, self._least_favourite = _in_bands(items, k, scratch)
+            favourites = items.where(f"cell = '{FAVOURITES}'").drop("cell", "radius")
+            self.favourites = favourites.toArrow()
             # Doubles allow only a few thousand bands. Lengths are padded against rounding errors.
             longest = (F.max(length("vector")) * (1 + 1e-12) + 1e-300).alias("longest")
             bands = items.groupBy("cell").agg(longest, F.count("*").alias("size"))
@@ -64,25 +74,29 @@ class CellIndex:
                 cells.add(band.cell)
                 n_items += band.size
         entering = probes.select(*PROBE_COLUMNS, F.explode(F.lit(sorted(cells))).alias("cell"))
+        is_faint = length("vector") * (self._bands[0].longest if self._bands else 0) < FAINT_SCORE
+        entering = entering.where((F.col("cell") != FAVOURITES) | is_faint)
         return self._to_leaves(_staying_home(entering), scratch)
 
-    def needed_visits(self, probes: DataFrame, k: int, scratch: ScratchTables) -> DataFrame:
-        """Each probe in every cell that can hold an item as good as the k-th of its ``matches``."""
+    def with_needs(self, probes: DataFrame, k: int) -> DataFrame:
+        """Raise ``floor`` to the k-th of the ``matches``; add the item length ``needed`` for it."""
         worst = F.get("matches", k - 1)
         level = F.coalesce(worst.level, F.lit(-math.inf))
         # No other item wins a tie with a favourite, so it would have to reach the next level.
         margin = F.when(worst.preference >= self._least_favourite, 0.499).otherwise(-0.501)
         needed = (level + margin) / SCORE_SCALE / F.greatest(length("vector"), F.lit(1e-150))
-        bounded = probes.withColumns({"floor": level - 1, "needed": needed})
+        return probes.withColumns({"floor": F.greatest(level - 1, "floor"), "needed": needed})
 
+    def needed_visits(self, probes: DataFrame, scratch: ScratchTables) -> DataFrame:
+        """Each probe in every cell that can meet its needs, but for favourites and ``visited``."""
         listed = F.lit(json.dumps([band.asDict() for band in self._bands]))
         bands = F.inline(F.from_json(listed, "array<struct<cell: string, longest: double>>"))
-        entering = bounded.select(*PROBE_COLUMNS, "needed", bands)
+        entering = probes.select(*PROBE_COLUMNS, "visited", "needed", bands)
         # The radius is the sine of the widest angle at which the band's longest item still does.
-        visits = entering.where(f"needed <= longest OR cell = '{FAVOURITES}'").selectExpr(
-            *PROBE_COLUMNS, "cell", "sqrt(1 - pow(greatest(needed, 0) / longest, 2)) AS radius"
-        )
-        return self._to_leaves(visits, scratch)
+        radius = "sqrt(1 - pow(greatest(needed, 0) / longest, 2)) AS radius"
+        reached = entering.where(f"needed <= longest AND cell <> '{FAVOURITES}'")
+        visits = reached.selectExpr(*PROBE_COLUMNS, "visited", "cell", radius)
+        return self._to_leaves(visits, scratch).where("find_in_set(cell, visited) = 0")
 
     def _to_leaves(self, visits: DataFrame, scratch: ScratchTables) -> DataFrame:
         visits = scratch.checkpoint(visits)
@@ -98,10 +112,19 @@ class CellIndex:
         The result replaces the checkpoint ``rows``.
         """
         schema = rows.select(*rows.drop("cell").columns, "cell").schema.toNullable()
-        branch = partial(_branch, self._width)
-        moved = meet_in_tiles((rows, identity), (forks, "cell"), branch, schema, scratch)
-        settled = rows.join(broadcast_if_small(forks.select("cell")), "cell", "left_anti")
-        below = scratch.checkpoint(moved.unionByName(settled))
+        if measure(forks).bytes <= broadcast_limit(rows.sparkSession):
+            shared, width = rows.sparkSession.sparkContext.broadcast(forks.toArrow()), self._width
+
+            def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for stretch in gathered(batches, BRANCHED_BYTES):
+                    yield from _branch_all(width, stretch, shared.value)
+
+            below = scratch.checkpoint(rows.select(schema.names).mapInArrow(move, schema))
+        else:
+            sides, branch = ((rows, identity), (forks, "cell")), partial(_branch, self._width)
+            moved = meet_in_tiles(*sides, self._width, branch, schema, scratch)
+            settled = rows.join(broadcast_if_small(forks.select("cell")), "cell", "left_anti")
+            below = scratch.checkpoint(moved.unionByName(settled))
         scratch.release(rows)
         return below
 
@@ -129,7 +152,10 @@ def _choose_centres(items: DataFrame, level: int, scratch: ScratchTables) -> Dat
     sizes = items.groupBy("cell").agg(F.expr(f"count(*) DIV {ITEMS_PER_CELL} AS n_branches"))
     crowded = sizes.where(f"n_branches >= {MIN_BRANCHES} AND cell <> '{FAVOURITES}'")
     members = items.join(broadcast_if_small(scratch.checkpoint(crowded)), "cell")
-    drawn = top_per_group(members, ["cell"], [F.xxhash64("preference", F.lit(level))], MAX_BRANCHES)
+    # Four times as many lots as there can be centres are plenty to sort.
+    lot = F.pmod(F.xxhash64("preference", F.lit(level)), F.lit(2**40)) / 2**40
+    entrants = members.where(lot * F.col("n_branches") * ITEMS_PER_CELL < 4 * MAX_BRANCHES)
+    drawn = top_per_group(entrants, ["cell"], [lot], MAX_BRANCHES)
     centres = drawn.where("rank <= n_branches")
     return scratch.checkpoint(centres.selectExpr("cell", "cell || '/' || rank AS branch", "vector"))
 
@@ -138,19 +164,22 @@ def _staying_home(rows: DataFrame) -> DataFrame:
     return rows.withColumn("radius", F.lit(math.nan))
 
 
-def _branch(width: int, rows: pa.Table, fork: pa.Table) -> pa.Table:
-    """Each row with the ``cell`` of its nearest centre, and of any other within its radius.
+def _branch_all(width: int, rows: pa.Table, forks: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Apply :func:`_branch` to the rows of each forking cell. The other rows stay in theirs."""
+    forking = forks["cell"].unique()
+    numbers = pc.index_in(rows["cell"], forking).fill_null(-1).to_numpy()
+    owners = pc.index_in(forks["cell"], forking).to_numpy()
+    for number in np.unique(numbers):
+        members = rows.filter(numbers == number).combine_chunks()
+        if number >= 0:
+            moved = _branch(width, members.drop_columns("cell"), forks.filter(owners == number))
+            members = moved.cast(rows.schema)
+        yield from members.to_batches()
 
-    A branch lies beyond the plane halfway between its centre and the row's nearest centre, so it
-    is at least as far away as that plane.
-    """
+
+def _branch(width: int, rows: pa.Table, fork: pa.Table) -> pa.Table:
+    """Each row with the ``cell`` of its nearest centre, and of any other within its radius."""
     fork = fork.sort_by("branch")
-    centres = unit_rows(to_matrix(fork["vector"], width))
-    cosines = unit_rows(to_matrix(rows["vector"], width)) @ centres.T
-    home = np.arange(len(rows)), cosines.argmax(axis=1)
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2)[home[1]]
-    reach = rows["radius"].to_numpy()[:, None] * apart + NEAR_TIE
-    is_near = cosines[home][:, None] - cosines <= reach
-    is_near[home] = True
-    row, branch = np.nonzero(is_near)
+    vectors, centres = to_matrix(rows["vector"], width), unit_rows(to_matrix(fork["vector"], width))
+    row, branch = np.nonzero(centres_within(vectors, rows["radius"].to_numpy(), centres))
     return rows.take(row).append_column("cell", fork["branch"].take(branch))

@@ -24,8 +24,8 @@ from undertone.operators.windows import top_per_group
 from undertone.sources.workspace import ScratchTables
 
 PROBE_COLUMNS = ["probe_id", "vector", "barred", "floor"]
-# A task sees about this many rows of either side at a time.
-TILE_ROWS = 16_384
+# A task sees about this many rows of either side at a time, or as many as these bytes hold.
+TILE_ROWS, TILE_BYTES = 131_072, 32 * 2**20
 TILE_KEY = ["cell", "lane", "shard"]
 # A scan reports challengers once per this many bytes of items.
 SCAN_BYTES = 32 * 2**20
@@ -55,11 +55,22 @@ class Matcher:
 
         return items.mapInArrow(challenge_batches, self._challenger_type())
 
+    def meet_few(self, probes: DataFrame, items: pa.Table) -> DataFrame:
+        """Challengers from a handful of items. The probes stay where they are."""
+        width, k = self.width, self.k
+
+        def challenge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(items):
+                    yield from _challengers(width, k, pa.table(batch), items).to_batches()
+
+        return probes.select(PROBE_COLUMNS).mapInArrow(challenge_batches, self._challenger_type())
+
     def join_cells(self, visits: DataFrame, items: DataFrame, scratch: ScratchTables) -> DataFrame:
         """Challengers from the items that share a ``cell`` with a probe."""
         challenge = partial(_challengers, self.width, self.k)
         sides = (visits.select("cell", *PROBE_COLUMNS), "probe_id"), (items, "preference")
-        return meet_in_tiles(*sides, challenge, self._challenger_type(), scratch)
+        return meet_in_tiles(*sides, self.width, challenge, self._challenger_type(), scratch)
 
     def merge(self, probes: DataFrame, challengers: DataFrame) -> DataFrame:
         """Add to the probes their ``matches``, the best ``k`` of their challengers."""
@@ -78,6 +89,7 @@ class Matcher:
 def meet_in_tiles(
     left: tuple[DataFrame, str],
     right: tuple[DataFrame, str],
+    width: int,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     scratch: ScratchTables,
@@ -86,11 +98,12 @@ def meet_in_tiles(
 
     Each side is a table and the column that identifies its rows. A cell's left rows are dealt into
     lanes and its right rows into shards, as many as their numbers call for. Each lane meets each
-    shard in a tile, so no task holds a whole crowded cell.
+    shard in a tile, so no task holds a whole crowded cell. Vectors have ``width`` entries.
     """
+    tile_rows = min(TILE_ROWS, TILE_BYTES // (8 * (width + 8)))
 
     def parts(rows: DataFrame, part: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS n_{part}s"))
+        return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_rows}) AS n_{part}s"))
 
     def deal(rows: DataFrame, identity: str, own_part: str, other_part: str) -> GroupedData:
         # New aliases keep the two sides apart when both come from one table.

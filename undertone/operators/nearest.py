@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.vectors import numbered_entries
-from undertone.operators.cells import CellIndex
+from undertone.operators.cells import FAVOURITES, CellIndex
 from undertone.operators.joins import broadcast_if_small, broadcast_limit
 from undertone.operators.leaders import Leaders
 from undertone.operators.matching import PROBE_COLUMNS, Matcher
@@ -113,10 +113,17 @@ class NearestIndex:
             self._cells[n_copies] = CellIndex(self._items, matcher.width, n_copies)
         cells = self._cells[n_copies]
         first_visits = cells.first_visits(probes, scratch)
-        nearby = matcher.merge(probes, matcher.join_cells(first_visits, cells.items, scratch))
-        visits = cells.needed_visits(nearby, matcher.k, scratch)
+        nearby = scratch.checkpoint(matcher.join_cells(first_visits, cells.items, scratch))
+        listed = F.expr("concat_ws(',', collect_list(cell)) AS visited")
+        visited = first_visits.groupBy("probe_id").agg(listed)
+        matched = matcher.merge(probes, nearby).join(visited.hint("merge"), "probe_id", "left")
+        columns = *PROBE_COLUMNS, "needed", "nvl(visited, '') AS visited"
+        bounded = scratch.checkpoint(cells.with_needs(matched, matcher.k).selectExpr(*columns))
         scratch.release(first_visits)
-        return matcher.join_cells(visits, cells.items, scratch)
+
+        further = matcher.join_cells(cells.needed_visits(bounded, scratch), cells.items, scratch)
+        unfavoured = bounded.where(f"find_in_set('{FAVOURITES}', visited) = 0")
+        return nearby.union(further).union(matcher.meet_few(unfavoured, cells.favourites))
 
 
 def ranked_matches(matched: DataFrame, *columns: str) -> DataFrame:
