@@ -12,6 +12,7 @@ from undertone.operators import cleaning as cleaner
 from undertone.operators import joins, vocabulary, windows
 from undertone.queries import cleaning, cleaning_sql, concepts, matrix, matrix_sql, search
 from undertone.queries.inputs import training_documents
+from undertone.sources.lexicons import read_lexicon_tables
 
 
 def plan_of(result, capsys) -> str:
@@ -37,6 +38,16 @@ def test_tagged_tokens_are_never_sorted_or_shuffled(spark, data_dir, setting, ca
     assert_same_rows(result, list(Expected(data_dir).annotate_sentences()))
 
 
+def test_only_rare_words_cut_a_text_and_one_split_spreads_over_all_tasks(spark, data_dir, setting):
+    setting(joins.BROADCAST_SETTING, 3000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(0, 800, 1, 1).selectExpr("id", "repeat('badok ', 50) || 'x' || id AS text")
+    pieces = cleaner._stemmed_pieces(rows, read_lexicon_tables(spark, data_dir), cleaner.STEMMED)
+    sizes = dict(rows_of(pieces.selectExpr("spark_partition_id() AS p").groupBy("p").count()))
+    assert sum(sizes.values()) == 2 * 800
+    assert max(sizes.values()) < 300
+
+
 def test_keyword_search_with_too_many_requests_to_broadcast(
     spark, data_dir, setting, monkeypatch
 ):

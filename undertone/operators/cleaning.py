@@ -1,18 +1,28 @@
 """From raw text to terms.
 
 What becomes of a token depends on nothing but its spelling. So stemming, which is costly, works on
-the distinct words only, and the resulting word table is joined back to the occurrences. A recipe
-without stemming joins the occurrences to the lexicons directly, in one pass over the text.
+the distinct words only, and the occurrences are looked up in the resulting word table. A recipe
+without stemming looks them up in the lexicons directly, in one pass over the text.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.functions.text import is_term, strip_non_letters, tokenize
-from undertone.operators.joins import broadcast_if_small, join_by_popularity
+from undertone.kernels.arrays import is_present, to_lists
+from undertone.operators.joins import (
+    broadcast_if_small,
+    broadcast_limit,
+    join_by_popularity,
+    measure,
+    split_by_popularity,
+)
 from undertone.sources.lexicons import Lexicons
 from undertone.sources.workspace import materialize
 
@@ -105,8 +115,7 @@ def explode_traces(
         lemmas, stopwords = map(broadcast_if_small, (lexicons.lemmas, lexicons.stopwords))
         words, measured = explode_words(rows), replace(lexicons, lemmas=lemmas, stopwords=stopwords)
         return trace_words(words, measured, recipe).selectExpr(*words.columns, *wanted)
-    traces = trace_words(count_words(rows), lexicons, recipe)
-    table = materialize(traces.selectExpr("word", "occurrences", *wanted))
+    table = _word_table(rows, lexicons, wanted, recipe)
     return join_by_popularity(explode_words(rows), table, "word", "occurrences")
 
 
@@ -116,6 +125,83 @@ def extract_terms(rows: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED)
     The other columns must identify the text. Rows that agree in all of them are redeliveries and
     give one row; they collapse before the shuffle, however many there are.
     """
-    kept = "collect_set(struct(position, term)) FILTER (WHERE term IS NOT NULL)"
-    occurrences = explode_traces(rows, lexicons, ["term"], recipe)
-    return occurrences.groupBy(*_beside_text(rows)).agg(F.expr(f"sort_array({kept}).term AS terms"))
+    pieces = (_stemmed_pieces if recipe.stem else _unstemmed_pieces)(rows, lexicons, recipe)
+    in_order = "flatten(sort_array(collect_set(struct(position, terms))).terms) AS terms"
+    return pieces.groupBy(*_beside_text(rows)).agg(F.expr(in_order))
+
+
+def _word_table(
+    rows: DataFrame, lexicons: Lexicons, wanted: Sequence[str], recipe: Recipe
+) -> DataFrame:
+    traces = trace_words(count_words(rows), lexicons, recipe)
+    return materialize(traces.selectExpr("word", "occurrences", *wanted))
+
+
+def _words() -> Column:
+    return F.transform(tokenize("text"), F.lower)
+
+
+def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> DataFrame:
+    """Replace ``text`` by consecutive pieces of its ``terms``, each with its ``position``.
+
+    Popular words are looked up where the text lies. Only a rare word starts a new piece, which is
+    shuffled to that word's term. The pieces that start a text are spread by their other columns.
+    """
+    table = _word_table(rows, lexicons, ["term"], recipe)
+    popular, rare = split_by_popularity(table, "occurrences")
+    shared = rows.sparkSession.sparkContext.broadcast(popular.toArrow().combine_chunks())
+
+    @F.arrow_udf("array<struct<rare_word: string, terms: array<string>>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        owners, words, terms, is_known = _look_up(texts, shared.value)
+        sizes = 1 + np.bincount(owners[~is_known], minlength=len(texts))
+        pieces, heads = owners + np.cumsum(~is_known), np.full(sizes.sum(), -1)
+        heads[pieces[~is_known]] = np.flatnonzero(~is_known)
+        columns = words.take(pa.array(heads, mask=heads < 0)), _grouped(terms, pieces, len(heads))
+        return to_lists(pa.StructArray.from_arrays(columns, ["rare_word", "terms"]), sizes)
+
+    others = _beside_text(rows)
+    exploded = rows.select(*others, F.posexplode_outer(cut(_words())))
+    pieces = exploded.selectExpr(*others, "pos AS position", "col.*")
+    if rare is None:
+        return pieces
+    route = F.nvl2("rare_word", F.xxhash64("rare_word"), F.xxhash64("position", *others))
+    routed = pieces.withColumn("route", route)
+    matches = rare.selectExpr("xxhash64(word) AS route", "struct(word, term) AS rare_match")
+    joined = routed.join(matches.hint("merge"), "route", "left")
+    head = "array_compact(array(if(rare_word IS NULL, NULL, rare_match.term)))"
+    return joined.where("rare_word IS NULL OR rare_word = rare_match.word").selectExpr(
+        *others, "position", f"concat({head}, terms) AS terms"
+    )
+
+
+def _unstemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> DataFrame:
+    """One piece per text, or one per word if the lexicons are too large to broadcast."""
+    others, forms = _beside_text(rows), lexicons.lemmas.selectExpr("form AS word")
+    words = forms.union(lexicons.stopwords.select("word")).distinct()
+    listed = materialize(trace_words(words, lexicons, recipe).select("word", "term"))
+    if recipe.strip or measure(listed).bytes > broadcast_limit(rows.sparkSession):
+        alone = "array_compact(array(term)) AS terms"
+        return explode_traces(rows, lexicons, [alone], recipe)
+    shared = rows.sparkSession.sparkContext.broadcast(listed.toArrow().combine_chunks())
+
+    @F.arrow_udf("array<string>")
+    def replace_listed(texts: pa.Array) -> pa.Array:
+        owners, words, terms, is_known = _look_up(texts, shared.value)
+        return _grouped(pc.if_else(is_known, terms, words), owners, len(texts))
+
+    replaced = rows.select(*others, replace_listed(_words()).alias("terms"))
+    return replaced.withColumns({"position": F.lit(0), "terms": F.filter("terms", is_term)})
+
+
+def _look_up(texts: pa.Array, table: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
+    """For each word of the texts: its text's number, itself, its term, and whether it is listed."""
+    words = texts.flatten()
+    owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+    places = pc.index_in(words, table["word"].combine_chunks())
+    return owners, words, table["term"].combine_chunks().take(places), is_present(places)
+
+
+def _grouped(terms: pa.Array, groups: np.ndarray, n_groups: int) -> pa.Array:
+    """The terms that are not null, as one list for each of the ascending ``groups``."""
+    return to_lists(terms.drop_null(), np.bincount(groups[is_present(terms)], minlength=n_groups))
