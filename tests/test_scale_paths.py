@@ -48,6 +48,16 @@ def test_only_rare_words_cut_a_text_and_one_split_spreads_over_all_tasks(spark,
     assert max(sizes.values()) < 300
 
 
+def test_the_popular_words_of_one_split_do_not_meet_in_one_task(spark, data_dir, setting):
+    setting(joins.BROADCAST_SETTING, 3000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(0, 800, 1, 1).selectExpr("id", "repeat('badok ', 50) || 'x' || id AS text")
+    words = cleaner.explode_traces(rows, read_lexicon_tables(spark, data_dir), ["term"])
+    sizes = dict(rows_of(words.selectExpr("spark_partition_id() AS p").groupBy("p").count()))
+    assert sum(sizes.values()) == 51 * 800
+    assert max(sizes.values()) < 51 * 200
+
+
 def test_keyword_search_with_too_many_requests_to_broadcast(
     spark, data_dir, setting, monkeypatch
 ):

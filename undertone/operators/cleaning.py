@@ -116,7 +116,8 @@ def explode_traces(
         words, measured = explode_words(rows), replace(lexicons, lemmas=lemmas, stopwords=stopwords)
         return trace_words(words, measured, recipe).selectExpr(*words.columns, *wanted)
     table = _word_table(rows, lexicons, wanted, recipe)
-    return join_by_popularity(explode_words(rows), table, "word", "occurrences")
+    words, others = explode_words(rows), _beside_text(rows)
+    return join_by_popularity(words, table, "word", "occurrences", spread_by=others)
 
 
 def extract_terms(rows: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins that broadcast only what has been measured, and that hot keys cannot stall."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,7 +80,12 @@ def split_by_popularity(
 
 
 def join_by_popularity(
-    rows: DataFrame, table: DataFrame, key: str, popularity: str, max_bytes: float = math.inf
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    popularity: str,
+    max_bytes: float = math.inf,
+    spread_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Inner-join ``rows`` to a stored ``table`` that counts each key's rows in ``popularity``.
 
@@ -87,7 +93,7 @@ def join_by_popularity(
     is broadcast if its share of the rows is at least its share of the limit. Those keys fit by
     construction, and the rest, which are joined by a shuffle, are each too rare to overload a task.
     ``rows`` is read once: those that have their match pass through the shuffle under the number of
-    their partition.
+    their partition. With columns to ``spread_by``, no task receives a whole partition.
     """
     popular, rare = split_by_popularity(table, popularity, max_bytes)
     if rare is None:
@@ -97,7 +103,8 @@ def join_by_popularity(
     popular = F.broadcast(popular.select(key, match.alias("popular_match")))
     rare = rare.select(F.col(key).alias("rare_key"), match.alias("rare_match"))
 
-    route = F.when(F.isnull("popular_match"), F.xxhash64(key)).otherwise(F.spark_partition_id())
+    bypass = F.xxhash64(F.spark_partition_id(), *spread_by) if spread_by else F.spark_partition_id()
+    route = F.when(F.isnull("popular_match"), F.xxhash64(key)).otherwise(bypass)
     routed = rows.join(popular, key, "left").withColumn("route", route)
     joined = routed.join(rare.hint("merge"), F.col("route") == F.xxhash64("rare_key"), "left")
     found = F.expr(f"if(`{key}` = rare_key, rare_match, popular_match)")
@@ -116,9 +123,9 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, identity: str) -> D
         return rows.join(F.broadcast(table), key)
     counts = rows.groupBy(key).count().join(table, key, "left_semi")
     parts = materialize(counts.selectExpr("*", f"ceil(count / {ROWS_PER_SALT}) AS n_salts"))
-    dealt = join_by_popularity(rows, parts, key, "count").selectExpr(
-        *rows.columns, f"pmod(xxhash64({identity}), n_salts) AS salt"
-    )
+    hashed = F.expr(f"xxhash64({identity})")
+    counted = join_by_popularity(rows, parts, key, "count", spread_by=[hashed])
+    dealt = counted.select(*rows.columns, F.pmod(hashed, F.col("n_salts")).alias("salt"))
     copied = table.join(parts, key).selectExpr(
         *table.columns, "explode(sequence(0L, n_salts - 1)) AS salt"
     )
