@@ -58,6 +58,14 @@ def test_the_popular_words_of_one_split_do_not_meet_in_one_task(spark, data_dir,
     assert max(sizes.values()) < 51 * 200
 
 
+@pytest.mark.parametrize("limit, n_explosions", [(2**30, 0), (0, 1)])
+def test_lemmas_are_looked_up_within_the_row(spark, data_dir, setting, capsys, limit, n_explosions):
+    setting(joins.BROADCAST_SETTING, limit)
+    result = cleaning.extract_lemmatized_terms(spark, data_dir)
+    assert plan_of(result, capsys).count("Generate") == n_explosions
+    assert_matches_sql(result, cleaning_sql.EXTRACT_LEMMATIZED_TERMS, data_dir)
+
+
 def test_keyword_search_with_too_many_requests_to_broadcast(
     spark, data_dir, setting, monkeypatch
 ):
