@@ -5,13 +5,16 @@ import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 
 from tests.comparison import assert_same_concepts
 from tests.expected import Tables
+from undertone.kernels.arrays import to_vectors
 from undertone.operators import basis, gram, model, svd
 from undertone.operators.gram import GramProduct
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
@@ -238,6 +241,25 @@ def test_a_pass_frees_its_shuffle_files(spark, monkeypatch):
     assert not shuffle_files() - before
 
 
+def test_a_task_multiplies_many_rows_in_little_memory(spark):
+    matrix = Mock(**{"rdd.getNumPartitions.return_value": 1})
+    rows = matrix.select.return_value
+    rows.sparkSession.sparkContext.broadcast = lambda value: Mock(value=value)
+    entries = [to_vectors(np.tile(values, (5000, 1))) for values in (np.arange(10), np.ones(10))]
+    batch = pa.record_batch({"row": pa.StructArray.from_arrays(entries, ["indices", "values"])})
+    rows.mapInArrow = lambda task, _: Mock(
+        toArrow=lambda: pa.Table.from_batches(task([batch] * 50))
+    )
+    tracemalloc.start()
+    try:
+        product = GramProduct(matrix)(np.ones((8, 10)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(product, 50 * 5000 * 10)
+    assert peak < 16 * 2**20
+
+
 @pytest.mark.parametrize("settings", [{"rank": 0}, {"max_terms": 0}])
 def test_impossible_settings_are_refused(spark, sample_dir, settings):
     with pytest.raises(ValueError, match="Cannot fit"):

@@ -20,3 +20,12 @@ def multiply(
     for product, vector in zip(products, vectors):
         product[:] = np.bincount(rows, values * vector.take(columns), n_rows)
     return products
+
+
+def add_gram_product(
+    sums: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, vectors: np.ndarray
+) -> None:
+    """Add ``AᵀA x`` to a row of ``sums`` for each row ``x`` of ``vectors``, one at a time."""
+    for total, vector in zip(sums, vectors):
+        image = np.bincount(rows, values * vector.take(columns))
+        np.add.at(total, columns, values * image.take(rows))

@@ -11,8 +11,8 @@ from undertone.kernels import sparse
 from undertone.kernels.arrays import gathered
 from undertone.sources.workspace import releasing_shuffles
 
-# A task multiplies this many bytes of rows at a time.
-STRETCH_BYTES = 32 * 2**20
+# A task multiplies this many bytes of rows at a time, and needs several times as many to do so.
+STRETCH_BYTES = 2**20
 TERMS_PER_GROUP = 1024
 # If the shares of all tasks take no more than this, they are collected as they are.
 COLLECTED_BYTES = 32 * 2**20
@@ -36,8 +36,7 @@ class GramProduct:
             share = np.zeros((width, n_terms))
             for stretch in gathered(batches, STRETCH_BYTES):
                 rows, term_ids, weights = sparse.entries(stretch["row"].combine_chunks())
-                images = sparse.multiply(rows, term_ids, weights, len(stretch), shared.value)
-                share += sparse.multiply(term_ids, rows, weights, n_terms, images)
+                sparse.add_gram_product(share, rows, term_ids, weights, shared.value)
             for first in range(0, n_terms, TERMS_PER_GROUP):
                 group = share[:, first : first + TERMS_PER_GROUP]
                 yield pa.record_batch({"first_term": [first], "share": [group.tobytes()]})
