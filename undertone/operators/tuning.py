@@ -150,7 +150,8 @@ def cross_validate(
         model = fit_model(folded.where(f"fold != {fold}").drop("fold"), rank, max_terms)
         return VoteClassifier(model, classes=classes).classify(folded.where(f"fold = {fold}"))
 
-    predictions = union_corpora(run_concurrently(rows.sparkSession, held_out, range(n_folds)))
+    # In one thread, each fit can use the driver's memory that the one before has freed.
+    predictions = union_corpora([held_out(fold) for fold in range(n_folds)])
     return evaluate(predictions, "fold", classes=classes)
 
 
@@ -179,4 +180,4 @@ def compare_recipes(
             "*",
         )
 
-    return union_corpora(run_concurrently(lines.sparkSession, with_recipe, recipes))
+    return union_corpora([with_recipe(recipe) for recipe in recipes])
