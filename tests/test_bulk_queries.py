@@ -9,6 +9,7 @@ from undertone.queries import inputs
 from undertone.queries.catalog import all_queries
 
 VOTING_QUERIES = [
+    "article_flag_report",
 ]
 
 
