@@ -11,6 +11,7 @@ from undertone.queries.catalog import all_queries
 VOTING_QUERIES = [
     "article_flag_report",
     "score_raw_comments",
+    "neighbor_count_sweep",
 ]
 
 
