@@ -12,6 +12,7 @@ VOTING_QUERIES = [
     "article_flag_report",
     "score_raw_comments",
     "neighbor_count_sweep",
+    "stream_hourly_flag_rates",
 ]
 
 
