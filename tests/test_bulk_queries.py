@@ -13,6 +13,7 @@ VOTING_QUERIES = [
     "score_raw_comments",
     "neighbor_count_sweep",
     "stream_hourly_flag_rates",
+    "stream_score_comments",
 ]
 
 
