@@ -199,6 +199,7 @@ def test_fits_side_by_side_do_not_disturb_each_other(spark, sample_dir, truth):
     "query, n_fits",
     [
         (tuning.compare_term_extractors, 3),
+        (tuning.vocabulary_size_sweep, 3),
         (tuning.cross_validate_classifier, 5),
     ],
 )
