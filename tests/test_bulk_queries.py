@@ -14,6 +14,7 @@ VOTING_QUERIES = [
     "neighbor_count_sweep",
     "stream_hourly_flag_rates",
     "stream_score_comments",
+    "retrain_from_reviews",
 ]
 
 
