@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.expected import Expected
-from undertone.operators import nearest
+from undertone.operators import cleaning, joins, nearest
 from undertone.queries import inputs
 from undertone.queries.catalog import all_queries
 
@@ -16,6 +16,9 @@ VOTING_QUERIES = [
     "stream_score_comments",
     "retrain_from_reviews",
 ]
+EMBEDDING_QUERIES = [
+    "related_articles",
+]
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +39,10 @@ def test_many_rows_find_their_neighbours_without_being_copied_to_cells(check, mo
     monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
     monkeypatch.delattr(nearest, "CellIndex")
     check(name)
+
+
+@pytest.mark.parametrize("name", EMBEDDING_QUERIES)
+def test_a_feed_of_many_words_is_not_shuffled_token_by_token(check, setting, monkeypatch, name):
+    setting(joins.BROADCAST_SETTING, 6000)
+    monkeypatch.delattr(cleaning, "join_by_popularity")
+    check(name)
