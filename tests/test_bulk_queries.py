@@ -18,6 +18,7 @@ VOTING_QUERIES = [
 ]
 EMBEDDING_QUERIES = [
     "related_articles",
+    "daily_concept_trends",
 ]
 
 
