@@ -19,6 +19,7 @@ VOTING_QUERIES = [
 EMBEDDING_QUERIES = [
     "related_articles",
     "daily_concept_trends",
+    "fold_in_comments",
 ]
 
 
