@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.expected import Expected
-from undertone.operators import cleaning, joins, nearest
+from undertone.operators import cells, cleaning, joins, nearest
 from undertone.queries import inputs
 from undertone.queries.catalog import all_queries
 
@@ -49,3 +49,10 @@ def test_a_feed_of_many_words_is_not_shuffled_token_by_token(check, setting, mon
     setting(joins.BROADCAST_SETTING, 6000)
     monkeypatch.delattr(cleaning, "join_by_popularity")
     check(name)
+
+
+def test_a_cosine_vote_finds_its_cells_without_a_shuffle(check, monkeypatch):
+    monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
+    monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)
+    monkeypatch.delattr(cells, "meet_in_tiles")
+    check("cosine_vote_classifier")
