@@ -16,6 +16,7 @@ VOTING_QUERIES = [
     "stream_score_comments",
     "retrain_from_reviews",
     "raw_files_to_ranked_grid",
+    "approx_labeled_neighbors",
 ]
 EMBEDDING_QUERIES = [
     "related_articles",
@@ -30,7 +31,8 @@ def check(spark, data_dir):
     expected, model = Expected(data_dir), inputs.fitted_model(spark, data_dir)
 
     def compare(name: str) -> None:
-        assert_same_rows(all_queries()[name](spark, data_dir), list(getattr(expected, name)()))
+        wanted = getattr(expected, name.removeprefix("approx_"))()
+        assert_same_rows(all_queries()[name](spark, data_dir), list(wanted))
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(inputs, "fit_model", lambda lines: model)
