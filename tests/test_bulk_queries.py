@@ -22,6 +22,7 @@ EMBEDDING_QUERIES = [
     "related_articles",
     "daily_concept_trends",
     "fold_in_comments",
+    "stream_standing_searches",
 ]
 
 
