@@ -20,7 +20,7 @@ from undertone.operators.gram import GramProduct
 from undertone.operators.model import REFRESH_TOLERANCE, ROUGH_TOLERANCE, fit_model
 from undertone.operators.partitioning import run_concurrently
 from undertone.operators.svd import EXACT_RESIDUAL, block_svd, truncated_svd
-from undertone.queries import tuning
+from undertone.queries import tuning, updates
 from undertone.queries.inputs import training_lines
 from undertone.sources.workspace import materialize
 
@@ -199,6 +199,7 @@ def test_fits_side_by_side_do_not_disturb_each_other(spark, sample_dir, truth):
     "query, n_fits",
     [
         (tuning.compare_term_extractors, 3),
+        (updates.concept_drift, 2),
         (tuning.vocabulary_size_sweep, 3),
         (tuning.cross_validate_classifier, 5),
     ],
