@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.expected import Expected
-from undertone.operators import cells, cleaning, joins, nearest
+from undertone.operators import cells, cleaning, joins, leaders, nearest
 from undertone.queries import inputs
 from undertone.queries.catalog import all_queries
 
@@ -59,3 +59,19 @@ def test_a_cosine_vote_finds_its_cells_without_a_shuffle(check, monkeypatch):
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)
     monkeypatch.delattr(cells, "meet_in_tiles")
     check("cosine_vote_classifier")
+
+
+@pytest.fixture
+def stored_columns(spark, monkeypatch):
+    """The columns of all checkpoints, where the longest documents leave some rows unsettled."""
+    monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
+    monkeypatch.setattr(leaders, "MAX_LEADERS", 60)
+    columns, frame = set(), type(spark.range(0))
+    store = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: columns.update(df.columns) or store(df))
+    return columns
+
+
+def test_a_feed_is_stored_with_its_votes_and_not_its_voters(check, stored_columns):
+    check("article_flag_report")
+    assert "topic_score" in stored_columns and "matches" not in stored_columns

@@ -5,15 +5,14 @@ longest other item could score is *settled* where it lies: it is neither copied
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from undertone.defaults import SCORE_SCALE
 from undertone.functions.vectors import length
@@ -78,38 +77,35 @@ class Leaders:
         others = math.exp((steps[n_steps] + 1.001) / STEPS) if n_steps < len(steps) else None
         return cls(matcher, shared, others, last)
 
-    def unsettled(self, probes: DataFrame) -> DataFrame:
-        """The probes that another item might match, with the ``floor`` that the leaders set."""
-        if self.others_length is None:
-            return probes.limit(0)
-        width, k, shared = self.matcher.width, self.matcher.k, self.shared
-        reach, least_favourite = self.others_length * SCORE_SCALE, self.least_favourite
-
-        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, matches = best_matches(width, k, pa.table(batch), shared.value)
-                is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
-                worst, levels = matches.filter(is_last), np.full(len(batch), -np.inf)
-                levels[rows[is_last]] = worst.field("level").to_numpy()
-                # No other item wins a tie with a favourite, so it would need the next level.
-                needed = levels - 0.501
-                needed[rows[is_last]] += worst.field("preference").to_numpy() >= least_favourite
-                is_open = needed <= row_lengths(to_matrix(batch["vector"], width)) * reach
-                bounded = batch.drop_columns("floor").append_column("floor", pa.array(levels - 1))
-                yield bounded.filter(is_open)
+    def meet(self, probes: DataFrame) -> DataFrame:
+        """Add each probe's best leaders as ``matches``. A settled probe loses its ``vector``.
 
-        return probes.mapInArrow(sift, probes.schema.toNullable())
-
-    def matches(self) -> Column:
-        """A probe's best leaders, which are its matches if it is settled."""
+        One that another item might match keeps it, and gets the ``floor`` that the leaders set.
+        """
         width, k, shared = self.matcher.width, self.matcher.k, self.shared
+        others_length, least_favourite = self.others_length, self.least_favourite
+        outcome = StructType().add("matches", ArrayType(self.matcher.match_type))
 
-        @F.arrow_udf(ArrayType(self.matcher.match_type))
+        @F.arrow_udf(outcome.add("floor", "double").add("is_open", "boolean"))
         def match(vectors: pa.Array, barred: pa.Array, floors: pa.Array) -> pa.Array:
-            asking = np.flatnonzero(is_present(vectors))
-            probes = pa.table({"vector": vectors, "barred": barred, "floor": floors}).take(asking)
-            rows, matches = best_matches(width, k, probes, shared.value)
-            return to_lists(matches, np.bincount(asking[rows], minlength=len(vectors)))
-
-        # The mark keeps Spark from searching once more for a filter on the result.
-        return match.asNondeterministic()("vector", "barred", "floor")
+            asking, is_open = np.flatnonzero(is_present(vectors)), np.zeros(len(vectors), bool)
+            batch = pa.table({"vector": vectors, "barred": barred, "floor": floors}).take(asking)
+            rows, matches = best_matches(width, k, batch, shared.value)
+            sizes = np.bincount(asking[rows], minlength=len(vectors))
+            worst = matches.take(sizes.cumsum()[sizes == k] - 1)
+            levels = np.full(len(vectors), -np.inf)
+            levels[sizes == k] = worst.field("level").to_numpy()
+            if others_length is not None:
+                # No other item wins a tie with a favourite, so it would need the next level.
+                needed = levels - 0.501
+                needed[sizes == k] += worst.field("preference").to_numpy() >= least_favourite
+                reach = row_lengths(to_matrix(vectors, width)) * (others_length * SCORE_SCALE)
+                is_open[asking] = needed[asking] <= reach
+            columns = to_lists(matches, sizes), levels - 1, is_open
+            return pa.StructArray.from_arrays(columns, ["matches", "floor", "is_open"])
+
+        # The mark keeps Spark from searching once more for each use of the result.
+        met = probes.withColumn("outcome", match.asNondeterministic()("vector", "barred", "floor"))
+        changes = {name: met.outcome[name] for name in ("matches", "floor")}
+        changes["vector"] = F.when(met.outcome.is_open, met.vector)
+        return met.withColumns(changes).drop("outcome")

@@ -7,6 +7,7 @@ every cell that can hold an item that good. All plans give the same, exact resul
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from undertone.functions.vectors import numbered_entries
 from undertone.operators.cells import FAVOURITES, CellIndex
-from undertone.operators.joins import broadcast_if_small, broadcast_limit
+from undertone.operators.joins import broadcast_limit
 from undertone.operators.leaders import Leaders
 from undertone.operators.matching import PROBE_COLUMNS, Matcher
 from undertone.sources.workspace import ScratchTables, materialize
@@ -24,6 +25,8 @@ FEW_MATCHES = 700_000
 # The probes that the leaders leave unsettled may take this many scans, each of one broadcast.
 MAX_SCANS = 8
 
+Digest = Callable[[DataFrame], DataFrame]
+
 
 class NearestIndex:
     """Items prepared for any number of searches.
@@ -47,18 +50,25 @@ class NearestIndex:
         self._cells: dict[int, CellIndex] = {}
 
     def search(
-        self, probes: DataFrame, barred: str = "array()", in_cells: bool = False
+        self,
+        probes: DataFrame,
+        barred: str = "array()",
+        in_cells: bool = False,
+        digest: Digest | None = None,
     ) -> DataFrame:
         """Replace each probe's ``vector`` by its ``matches``: item columns and ``score``.
 
-        The best match comes first; a null vector has none. Besides the index, a search leaves one
-        table: its result, or the probes that the result is computed from.
+        The best match comes first; a null vector has none. Besides the index, a search leaves
+        only its result, or the probes that the result is computed from.
 
         Args:
             probes: a ``vector`` and any other columns.
             barred: SQL for an array with the preferences of the items that a probe passes over.
             in_cells: never broadcast the probes, for when they are a corpus themselves.
+            digest: replaces ``matches``, row by row, by the columns that are wanted of them, so
+                that only those are stored. It must pass all other columns on.
         """
+        digest = digest or (lambda matched: matched)
         marks = {
             "probe_id": F.monotonically_increasing_id(),
             "barred": F.expr(barred).cast("array<bigint>"),
@@ -70,29 +80,32 @@ class NearestIndex:
             sizes = asking.selectExpr("count(*)", "sum(size(barred))", "max(size(barred))").first()
             n_probes, n_barred, most_barred = (size or 0 for size in sizes)
 
-            matcher, shown = self._matcher, [*probes.drop("vector").columns, "matches"]
+            matcher = self._matcher
+
+            def answered(asked: DataFrame, challengers: DataFrame) -> DataFrame:
+                return digest(matcher.merge(asked, challengers)).drop(*PROBE_COLUMNS)
+
             n_bytes = 8 * (n_probes * (matcher.width + len(PROBE_COLUMNS)) + n_barred)
             is_few = n_probes * matcher.k <= FEW_MATCHES and not in_cells
             if not n_probes or is_few and n_bytes <= broadcast_limit(probes.sparkSession):
-                challengers = matcher.scan(asking, self._items)
-                return matcher.merge(scratch.retain(numbered), challengers).select(shown)
+                return answered(scratch.retain(numbered), matcher.scan(asking, self._items))
 
             n_copies = matcher.k + most_barred
             if n_copies not in self._leaders:
                 self._leaders[n_copies] = Leaders.of(self._items, matcher, n_copies)
             if (leaders := self._leaders[n_copies]) is None:
                 challengers = self._search_cells(asking, n_copies, scratch)
-                return materialize(matcher.merge(numbered, challengers).select(shown))
-
-            unsettled = scratch.checkpoint(leaders.unsettled(asking))
-            if unsettled.isEmpty():
-                settled = scratch.retain(numbered)
-                return settled.withColumn("matches", leaders.matches()).select(shown)
-            ids = broadcast_if_small(unsettled.select("probe_id"))
-            settled, rest = (numbered.join(ids, "probe_id", how) for how in ("anti", "semi"))
-            led = settled.withColumn("matches", leaders.matches()).select(shown)
-            challengers = self._search_unsettled(unsettled, n_copies, scratch)
-            return materialize(led.unionByName(matcher.merge(rest, challengers).select(shown)))
+                return materialize(answered(numbered, challengers))
+
+            met = scratch.checkpoint(digest(leaders.meet(numbered)))
+            scratch.release(numbered)
+            result = met.where("vector IS NULL").drop(*PROBE_COLUMNS)
+            rest = scratch.checkpoint(met.where("vector IS NOT NULL").select(numbered.columns))
+            if not rest.isEmpty():
+                challengers = self._search_unsettled(rest.select(PROBE_COLUMNS), n_copies, scratch)
+                result = result.unionByName(materialize(answered(rest, challengers)))
+            scratch.retain(met)
+            return result
 
     def _search_unsettled(
         self, probes: DataFrame, n_copies: int, scratch: ScratchTables

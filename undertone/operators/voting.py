@@ -8,7 +8,7 @@ from undertone.functions.scores import exceeds, share
 from undertone.functions.vectors import dot, unit
 from undertone.operators.joins import broadcast_if_small
 from undertone.operators.model import LsaModel
-from undertone.operators.nearest import NearestIndex, ranked_matches
+from undertone.operators.nearest import Digest, NearestIndex, ranked_matches
 from undertone.operators.search import document_index
 from undertone.operators.tfidf import tfidf_weights
 from undertone.sources.workspace import materialize
@@ -60,12 +60,15 @@ class VoteClassifier:
         self.classes = classes
         self._cosine = cosine
 
-    def neighbors(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` by ``matches``: the voters' ``doc_id``, ``label`` and ``score``."""
+    def neighbors(self, rows: DataFrame, digest: Digest | None = None) -> DataFrame:
+        """Replace ``terms`` by ``matches``: the voters' ``doc_id``, ``label`` and ``score``.
+
+        A ``digest`` replaces those in turn, as in :meth:`NearestIndex.search`.
+        """
         probes = self._space.project(rows).drop("terms")
         if self._cosine:
             probes = probes.withColumn("vector", unit("vector"))
-        return self._index.search(probes)
+        return self._index.search(probes, digest=digest)
 
     def vote(self, matched: DataFrame) -> DataFrame:
         """Add ``topic_score`` and ``predicted_label`` to rows with ``matches``."""
@@ -74,7 +77,7 @@ class VoteClassifier:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``topic_score`` and ``predicted_label``. Every row is kept."""
-        return self.vote(self.neighbors(rows)).drop("matches")
+        return self.neighbors(rows, lambda matched: self.vote(matched).drop("matches"))
 
 
 def scores_by_topic(model: LsaModel, rows: DataFrame, neighbors: int = NEIGHBORS) -> DataFrame:
