@@ -48,6 +48,15 @@ def test_only_rare_words_cut_a_text_and_one_split_spreads_over_all_tasks(spark,
     assert max(sizes.values()) < 300
 
 
+@pytest.mark.parametrize("limit", [2**30, 0])
+def test_terms_are_shuffled_as_text_and_not_as_arrays(spark, data_dir, setting, limit):
+    setting(joins.BROADCAST_SETTING, limit)
+    rows = spark.sql("SELECT 1 AS id, 'Qqq 7 xxx  zzz' AS text")
+    pieces = cleaner._stemmed_pieces(rows, read_lexicon_tables(spark, data_dir), cleaner.STEMMED)
+    lines = [line for _, line in sorted(rows_of(pieces.select("position", "terms")))]
+    assert " ".join(lines).split() == ["qqq", "xxx", "zzz"]
+
+
 def test_the_popular_words_of_one_split_do_not_meet_in_one_task(spark, data_dir, setting):
     setting(joins.BROADCAST_SETTING, 3000)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)

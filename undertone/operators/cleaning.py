@@ -127,8 +127,10 @@ def extract_terms(rows: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED)
     give one row; they collapse before the shuffle, however many there are.
     """
     pieces = (_stemmed_pieces if recipe.stem else _unstemmed_pieces)(rows, lexicons, recipe)
-    in_order = "flatten(sort_array(collect_set(struct(position, terms))).terms) AS terms"
-    return pieces.groupBy(*_beside_text(rows)).agg(F.expr(in_order))
+    # Terms hold only letters, so they travel joined by spaces, which is far smaller than an array.
+    line = "array_join(sort_array(collect_set(struct(position, terms))).terms, ' ')"
+    terms = F.expr(f"array_remove(split({line}, ' '), '') AS terms")
+    return pieces.groupBy(*_beside_text(rows)).agg(terms)
 
 
 def _word_table(
@@ -143,7 +145,7 @@ def _words() -> Column:
 
 
 def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> DataFrame:
-    """Replace ``text`` by consecutive pieces of its ``terms``, each with its ``position``.
+    """Replace ``text`` by consecutive pieces of its joined ``terms``, each with its ``position``.
 
     Popular words are looked up where the text lies. Only a rare word starts a new piece, which is
     shuffled to that word's term. The pieces that start a text are spread by their other columns.
@@ -152,13 +154,14 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     popular, rare = split_by_popularity(table, "occurrences")
     shared = rows.sparkSession.sparkContext.broadcast(popular.toArrow().combine_chunks())
 
-    @F.arrow_udf("array<struct<rare_word: string, terms: array<string>>>")
+    @F.arrow_udf("array<struct<rare_word: string, terms: string>>")
     def cut(texts: pa.Array) -> pa.Array:
         owners, words, terms, is_known = _look_up(texts, shared.value)
         sizes = 1 + np.bincount(owners[~is_known], minlength=len(texts))
         pieces, heads = owners + np.cumsum(~is_known), np.full(sizes.sum(), -1)
         heads[pieces[~is_known]] = np.flatnonzero(~is_known)
-        columns = words.take(pa.array(heads, mask=heads < 0)), _grouped(terms, pieces, len(heads))
+        lines = pc.binary_join(_grouped(terms.cast(pa.string()), pieces, len(heads)), " ")
+        columns = words.take(pa.array(heads, mask=heads < 0)), lines
         return to_lists(pa.StructArray.from_arrays(columns, ["rare_word", "terms"]), sizes)
 
     others = _beside_text(rows)
@@ -170,9 +173,9 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     routed = pieces.withColumn("route", route)
     matches = rare.selectExpr("xxhash64(word) AS route", "struct(word, term) AS rare_match")
     joined = routed.join(matches.hint("merge"), "route", "left")
-    head = "array_compact(array(if(rare_word IS NULL, NULL, rare_match.term)))"
+    head = "if(rare_word IS NULL, NULL, rare_match.term)"
     return joined.where("rare_word IS NULL OR rare_word = rare_match.word").selectExpr(
-        *others, "position", f"concat({head}, terms) AS terms"
+        *others, "position", f"concat_ws(' ', {head}, terms) AS terms"
     )
 
 
@@ -182,8 +185,7 @@ def _unstemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Da
     words = forms.union(lexicons.stopwords.select("word")).distinct()
     listed = materialize(trace_words(words, lexicons, recipe).select("word", "term"))
     if recipe.strip or measure(listed).bytes > broadcast_limit(rows.sparkSession):
-        alone = "array_compact(array(term)) AS terms"
-        return explode_traces(rows, lexicons, [alone], recipe)
+        return explode_traces(rows, lexicons, ["term AS terms"], recipe)
     shared = rows.sparkSession.sparkContext.broadcast(listed.toArrow().combine_chunks())
 
     @F.arrow_udf("array<string>")
@@ -192,7 +194,8 @@ def _unstemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Da
         return _grouped(pc.if_else(is_known, terms, words), owners, len(texts))
 
     replaced = rows.select(*others, replace_listed(_words()).alias("terms"))
-    return replaced.withColumns({"position": F.lit(0), "terms": F.filter("terms", is_term)})
+    line = F.array_join(F.filter("terms", is_term), " ")
+    return replaced.withColumns({"position": F.lit(0), "terms": line})
 
 
 def _look_up(texts: pa.Array, table: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Array, np.ndarray]:
