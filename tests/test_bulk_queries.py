@@ -75,3 +75,8 @@ def stored_columns(spark, monkeypatch):
 def test_a_feed_is_stored_with_its_votes_and_not_its_voters(check, stored_columns):
     check("article_flag_report")
     assert "topic_score" in stored_columns and "matches" not in stored_columns
+
+
+def test_a_sweep_stores_one_vote_per_count_and_not_a_hundred_voters(check, stored_columns):
+    check("neighbor_count_sweep")
+    assert "votes" in stored_columns and "matches" not in stored_columns

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from undertone.defaults import (
@@ -13,6 +13,7 @@ from undertone.defaults import (
     MAX_TERMS,
     NEIGHBORS,
     RANK,
+    THRESHOLD,
     Classes,
 )
 from undertone.functions.scores import exceeds
@@ -27,7 +28,7 @@ from undertone.operators.evaluation import (
 )
 from undertone.operators.model import LsaModel, fit_model
 from undertone.operators.partitioning import run_concurrently
-from undertone.operators.voting import VoteClassifier, label_if
+from undertone.operators.voting import VoteClassifier, label_if, topic_score
 from undertone.sources.lexicons import Lexicons
 from undertone.sources.workspace import materialize
 
@@ -103,10 +104,18 @@ def neighbor_count_sweep(
     """The evaluation of every ``n_neighbors``, from one search for the largest."""
     classifier = VoteClassifier(model, max(counts), classes=classes)
     sizes = pa.array(sorted(set(counts)), pa.int32())
-    matched = classifier.neighbors(test)
-    tried = matched.withColumn("n_neighbors", F.explode(F.lit(sizes.to_pylist())))
-    voters = tried.withColumn("matches", F.expr("slice(matches, 1, n_neighbors)"))
-    return _evaluate_settings(classifier.vote(voters), "n_neighbors", sizes, classes)
+
+    def vote_of(n: int) -> Column:
+        score = topic_score(classes.positive, f"slice(matches, 1, {n})")
+        return F.struct(F.lit(n).alias("n_neighbors"), score.alias("topic_score"))
+
+    def votes(matched: DataFrame) -> DataFrame:
+        by_size = F.array(*map(vote_of, sizes.to_pylist()))
+        return matched.withColumn("votes", by_size).drop("matches")
+
+    tried = classifier.neighbors(test, votes).select("label", F.inline_outer("votes"))
+    predictions = tried.select("*", label_if(exceeds("topic_score", THRESHOLD), classes))
+    return _evaluate_settings(predictions, "n_neighbors", sizes, classes)
 
 
 def vocabulary_size_sweep(

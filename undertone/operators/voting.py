@@ -14,23 +14,23 @@ from undertone.operators.tfidf import tfidf_weights
 from undertone.sources.workspace import materialize
 
 
-def total_vote() -> Column:
+def total_vote(matches: str = "matches") -> Column:
     """The sum of the scores in ``matches``."""
-    return F.expr("aggregate(matches.score, 0D, (total, score) -> total + score)")
+    return F.expr(f"aggregate({matches}.score, 0D, (total, score) -> total + score)")
 
 
-def topic_score(topic: Column | str) -> Column:
+def topic_score(topic: Column | str, matches: str = "matches") -> Column:
     """The share of the scores in ``matches`` that falls to documents labelled ``topic``.
 
     Negative scores count, so the share can leave [0, 1]. It is null if the scores cancel out or
-    there are no matches.
+    there are no matches. ``matches`` may be any SQL for such an array.
     """
     for_topic = F.aggregate(
-        "matches",
+        F.expr(matches),
         F.lit(0.0),
         lambda total, match: F.when(match.label == topic, total + match.score).otherwise(total),
     )
-    return share(for_topic, total_vote())
+    return share(for_topic, total_vote(matches))
 
 
 def label_if(is_positive: Column, classes: Classes = CLASSES) -> Column:
