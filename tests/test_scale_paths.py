@@ -57,6 +57,16 @@ def test_terms_are_shuffled_as_text_and_not_as_arrays(spark, data_dir, setting,
     assert " ".join(lines).split() == ["qqq", "xxx", "zzz"]
 
 
+def test_a_batch_hashes_only_its_own_words_of_the_word_table(monkeypatch):
+    index_in = Mock(wraps=cleaner.pc.index_in)
+    monkeypatch.setattr(cleaner.pc, "index_in", index_in)
+    table = pa.table({"word": list("abcdef"), "term": ["A", None, *"CDEF"]})
+    _, _, terms, is_known = cleaner._look_up(pa.array([["e", "x"], [], ["b", "e"]]), table)
+    assert terms.to_pylist() == ["E", None, None, "E"]
+    assert is_known.tolist() == [True, False, True, True]
+    assert index_in.call_args.args[1].to_pylist() == ["b", "e"]
+
+
 def test_the_popular_words_of_one_split_do_not_meet_in_one_task(spark, data_dir, setting):
     setting(joins.BROADCAST_SETTING, 3000)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -202,8 +202,10 @@ def _look_up(texts: pa.Array, table: pa.Table) -> tuple[np.ndarray, pa.Array, pa
     """For each word of the texts: its text's number, itself, its term, and whether it is listed."""
     words = texts.flatten()
     owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
-    places = pc.index_in(words, table["word"].combine_chunks())
-    return owners, words, table["term"].combine_chunks().take(places), is_present(places)
+    # Hashing the whole table for each batch would cost far more than scanning it.
+    used = table.filter(pc.is_in(table["word"], words.unique()))
+    places = pc.index_in(words, used["word"].combine_chunks())
+    return owners, words, used["term"].combine_chunks().take(places), is_present(places)
 
 
 def _grouped(terms: pa.Array, groups: np.ndarray, n_groups: int) -> pa.Array:
