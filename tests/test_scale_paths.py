@@ -67,6 +67,21 @@ def test_a_batch_hashes_only_its_own_words_of_the_word_table(monkeypatch):
     assert index_in.call_args.args[1].to_pylist() == ["b", "e"]
 
 
+def test_repeated_words_cut_no_text_while_the_broadcast_has_room(spark, data_dir, setting):
+    setting(joins.BROADCAST_SETTING, 3000)
+    text = "repeat('badok ', 50) || 'y' || id % 80 || ' x' || id AS text"
+    rows, lexicons = spark.range(800).selectExpr("id", text), read_lexicon_tables(spark, data_dir)
+    assert cleaner._stemmed_pieces(rows, lexicons, cleaner.STEMMED).count() == 2 * 800
+
+
+@pytest.mark.parametrize("limit", [0, 15, 16, 170, 1599])
+def test_a_filled_broadcast_takes_the_commonest_rows_that_fit(spark, limit):
+    table = spark.range(100).selectExpr("id", "100 - id AS n")
+    popular, rare = joins.split_by_popularity(table, "n", limit, fill=True)
+    assert_same_rows(popular, [(i,) for i in range(limit // 16)])
+    assert_same_rows(rare, [(i,) for i in range(limit // 16, 100)])
+
+
 def test_the_popular_words_of_one_split_do_not_meet_in_one_task(spark, data_dir, setting):
     setting(joins.BROADCAST_SETTING, 3000)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -151,7 +151,7 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     shuffled to that word's term. The pieces that start a text are spread by their other columns.
     """
     table = _word_table(rows, lexicons, ["term"], recipe)
-    popular, rare = split_by_popularity(table, "occurrences")
+    popular, rare = split_by_popularity(table, "occurrences", fill=True)
     shared = rows.sparkSession.sparkContext.broadcast(popular.toArrow().combine_chunks())
 
     @F.arrow_udf("array<struct<rare_word: string, terms: string>>")

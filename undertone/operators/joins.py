@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,12 +64,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def split_by_popularity(
-    table: DataFrame, popularity: str, max_bytes: float = math.inf
+    table: DataFrame, popularity: str, max_bytes: float = math.inf, fill: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
     """The popular rows of a stored table and the rare ones, both without their ``popularity``.
 
     A row is popular if its share of that count is at least its share of the broadcast limit, or of
     ``max_bytes``, so those rows fit by construction. A table that fits whole has no rare part.
+    With ``fill``, the room that they leave goes to the rows with the next largest counts.
     """
     limit = min(broadcast_limit(table.sparkSession), max_bytes)
     n_bytes = _row_bytes_sql(table)
@@ -76,6 +78,12 @@ def split_by_popularity(
     if size is None or size <= limit:
         return table.drop(popularity), None
     is_popular = F.expr(f"{popularity} / {total} * {limit} >= {n_bytes}")
+    if fill:
+        # A total of T allows at most sqrt(2 T) different counts, so the histogram stays small.
+        count = F.when(is_popular, total + 1).otherwise(F.col(popularity))
+        histogram = table.groupBy(count).agg(F.expr(f"sum({n_bytes})")).collect()
+        counts, sizes = zip(*sorted(histogram, reverse=True))
+        is_popular = count > next(n for n, used in zip(counts, accumulate(sizes)) if used > limit)
     return table.where(is_popular).drop(popularity), table.where(~is_popular).drop(popularity)
 
 
