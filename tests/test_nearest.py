@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
@@ -208,6 +209,28 @@ def test_probes_that_long_items_leave_open_are_exact(spark, monkeypatch, setting
     assert_same_rows(ranked_matches(matched, "id", "score"), expected)
 
 
+def counted_items(spark, vectors: np.ndarray):
+    """Items whose vectors are computed on demand, and how many have been so far."""
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("array<double>")
+    def compute(ids: pa.Array) -> pa.Array:
+        n_computed.add(len(ids))
+        return to_vectors(vectors[ids.to_numpy()])
+
+    return spark.range(len(vectors)).withColumn("vector", compute("id")), n_computed
+
+
+def test_each_scan_for_the_longest_items_computes_a_vector_once(spark, monkeypatch):
+    monkeypatch.setattr(leaders, "MAX_LEADERS", 400)
+    long_items = 1000 * np.random.default_rng(4).standard_normal((300, WIDTH))
+    items, n_computed = counted_items(spark, np.vstack([clustered(2000, 3), long_items]))
+    probes = frame(spark, "probe", np.arange(20), clustered(20, 2))
+    matched = NearestIndex(items, WIDTH, 7, "id").search(probes, in_cells=True)
+    assert ranked_matches(matched, "id").count() == 20 * 7
+    assert n_computed.value == 2 * 2300
+
+
 def tie_prone(max_rows: int):
     shapes = st.tuples(st.integers(1, max_rows), st.just(2))
     return arrays(float, shapes, elements=st.sampled_from([0, 1, -1, 0.5, 3, 1e-8, 1 + 1e-8]))

@@ -72,7 +72,9 @@ class Leaders:
             return None
         last = favourites[-1].preference
         is_chosen = (step >= int(steps[n_steps - 1])) | (F.col("preference") >= last)
-        chosen = preferred_copies(items.where(F.isnotnull("vector") & is_chosen), n_copies)
+        # A filter would be pushed down, and compute the vectors in a second Python worker a task.
+        kept = F.when(F.isnotnull("vector") & is_chosen, F.array(F.struct("*")))
+        chosen = preferred_copies(items.select(F.inline(kept)), n_copies)
         shared = items.sparkSession.sparkContext.broadcast(chosen.toArrow().combine_chunks())
         others = math.exp((steps[n_steps] + 1.001) / STEPS) if n_steps < len(steps) else None
         return cls(matcher, shared, others, last)
