@@ -3,6 +3,7 @@
 import sys
 from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -11,7 +12,7 @@ from tests.expected import Expected
 from undertone.operators import cleaning as cleaner
 from undertone.operators import joins, vocabulary, windows
 from undertone.queries import cleaning, cleaning_sql, concepts, matrix, matrix_sql, search
-from undertone.queries.inputs import training_documents
+from undertone.queries.inputs import fitted_model, held_out_lines, training_documents
 from undertone.sources.lexicons import read_lexicon_tables
 
 
@@ -149,6 +150,14 @@ def test_the_matrix_is_built_in_the_jvm_from_the_needed_columns(spark, sample_di
     assert "label" not in plan
 
 
+def test_embedding_builds_no_sparse_vector_per_row(spark, data_dir, capsys):
+    space = fitted_model(spark, data_dir).space
+    embedded = space.embed(held_out_lines(spark, data_dir))
+    assert "UDF(" not in plan_of(embedded, capsys)
+    for row in space.vectorizer.with_weights(embedded).collect():
+        np.testing.assert_allclose(row.embedding, space.factors @ row.tfidf.toArray(), atol=1e-9)
+
+
 def test_scoring_shuffles_no_pairs(spark, sample_dir, capsys):
     plan = plan_of(search.labeled_neighbors(spark, sample_dir), capsys)
     assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -12,6 +12,14 @@ def entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return rows, pc.list_flatten(indices).to_numpy().astype(int), pc.list_flatten(values).to_numpy()
 
 
+def counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`entries`, for how often each of the ``terms`` occurs in each list of words."""
+    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(texts).fill_null(0).to_numpy())
+    columns = pc.index_in(pc.list_flatten(texts), terms).fill_null(-1).to_numpy()
+    cells, values = np.unique((rows * len(terms) + columns)[columns >= 0], return_counts=True)
+    return *np.divmod(cells, len(terms)), values
+
+
 def multiply(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_rows: int, vectors: np.ndarray
 ) -> np.ndarray:

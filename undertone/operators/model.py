@@ -115,16 +115,15 @@ class ConceptSpace:
         shared = self._term_factors
 
         @F.arrow_udf("array<double>")
-        def project_counts(counts: pa.Array) -> pa.Array:
+        def project_terms(texts: pa.Array) -> pa.Array:
             vocabulary, factors = shared.value
-            owners, term_ids, tf = sparse.entries(counts)
+            owners, term_ids, tf = sparse.counts(texts, vocabulary["term"].combine_chunks())
             weights = tf * vocabulary["idf"].to_numpy()[term_ids]
-            vectors = sparse.multiply(owners, term_ids, weights, len(counts), factors).T
-            has_terms = np.bincount(owners, minlength=len(counts)) > 0
+            vectors = sparse.multiply(owners, term_ids, weights, len(texts), factors).T
+            has_terms = np.bincount(owners, minlength=len(texts)) > 0
             return to_vectors(vectors[has_terms], has_terms)
 
-        counted = self.vectorizer.with_counts(rows)
-        return counted.withColumn(name, project_counts(F.unwrap_udt("tf"))).drop("tf")
+        return rows.withColumn(name, project_terms("terms"))
 
     def embed(self, rows: DataFrame, name: str = "embedding") -> DataFrame:
         """Like :meth:`project`, but all zero if no term is known."""
