@@ -54,6 +54,12 @@ def test_a_feed_of_many_words_is_not_shuffled_token_by_token(check, setting, mon
     check(name)
 
 
+def test_a_cosine_vote_makes_no_pass_to_find_the_longest_documents(check, monkeypatch):
+    monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
+    monkeypatch.delattr(leaders.Leaders, "of")
+    check("cosine_vote_classifier")
+
+
 def test_a_cosine_vote_finds_its_cells_without_a_shuffle(check, monkeypatch):
     monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)

@@ -38,14 +38,18 @@ class NearestIndex:
         k: the number of matches per probe.
         preference: SQL for a whole number, unique per item. Scores are compared at six decimals,
             and the larger preference wins a tie.
+        one_length: the items are equally long, so no pass needs to look for the longest.
     """
 
-    def __init__(self, items: DataFrame, width: int, k: int, preference: str):
+    def __init__(
+        self, items: DataFrame, width: int, k: int, preference: str, one_length: bool = False
+    ):
         if k < 1:
             raise ValueError(f"A search needs at least one match per probe, not {k}.")
         self._items = items.selectExpr(f"bigint({preference}) AS preference", "*")
         match_type = self._items.drop("vector").selectExpr("0D AS level", "*", "0D AS score").schema
         self._matcher = Matcher(width, k, match_type.toNullable())
+        self._one_length = one_length
         self._leaders: dict[int, Leaders | None] = {}
         self._cells: dict[int, CellIndex] = {}
 
@@ -91,9 +95,9 @@ class NearestIndex:
                 return answered(scratch.retain(numbered), matcher.scan(asking, self._items))
 
             n_copies = matcher.k + most_barred
-            if n_copies not in self._leaders:
+            if n_copies not in self._leaders and not self._one_length:
                 self._leaders[n_copies] = Leaders.of(self._items, matcher, n_copies)
-            if (leaders := self._leaders[n_copies]) is None:
+            if (leaders := self._leaders.get(n_copies)) is None:
                 challengers = self._search_cells(asking, n_copies, scratch)
                 return materialize(answered(numbered, challengers))
 

@@ -18,7 +18,7 @@ def document_index(model: LsaModel, n: int, cosine: bool = False) -> NearestInde
     """The training documents by their row of ``US``, or its direction. Larger ids win ties."""
     vector = unit("embedding") if cosine else F.col("embedding")
     items = model.documents.select("doc_id", "label", vector.alias("vector"))
-    return NearestIndex(items, model.space.rank, n, "doc_id")
+    return NearestIndex(items, model.space.rank, n, "doc_id", one_length=cosine)
 
 
 def term_directions(space: ConceptSpace) -> DataFrame:
