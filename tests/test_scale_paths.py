@@ -158,6 +158,11 @@ def test_embedding_builds_no_sparse_vector_per_row(spark, data_dir, capsys):
         np.testing.assert_allclose(row.embedding, space.factors @ row.tfidf.toArray(), atol=1e-9)
 
 
+@pytest.mark.parametrize("query", [search.top_terms_for_term, search.expand_queries])
+def test_a_search_of_the_vocabulary_takes_one_python_worker_a_task(spark, data_dir, capsys, query):
+    assert plan_of(query(spark, data_dir), capsys).count("MapInArrow") == 1
+
+
 def test_scoring_shuffles_no_pairs(spark, sample_dir, capsys):
     plan = plan_of(search.labeled_neighbors(spark, sample_dir), capsys)
     assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -29,7 +29,8 @@ def term_directions(space: ConceptSpace) -> DataFrame:
 
 def term_index(space: ConceptSpace, n: int) -> NearestIndex:
     """The vocabulary by direction. Lower ids, which are the commoner terms, win ties."""
-    return NearestIndex(term_directions(space), space.rank, n, "-term_id")
+    # Stored, so that a task of a search needs no second Python worker with a copy of V.
+    return NearestIndex(materialize(term_directions(space)), space.rank, n, "-term_id")
 
 
 def top_docs_for_query(model: LsaModel, requests: DataFrame, n: int = TOP_N) -> DataFrame:
