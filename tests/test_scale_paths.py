@@ -58,6 +58,15 @@ def test_terms_are_shuffled_as_text_and_not_as_arrays(spark, data_dir, setting,
     assert " ".join(lines).split() == ["qqq", "xxx", "zzz"]
 
 
+def test_words_and_their_candidate_forms_are_not_shuffled_to_small_lexicons(
+    spark, data_dir, setting, capsys
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    words = spark.range(10).selectExpr("'badok' || id AS word")
+    plan = plan_of(cleaner.trace_words(words, read_lexicon_tables(spark, data_dir)), capsys)
+    assert "SortMergeJoin" not in plan and "hashpartitioning(form" not in plan
+
+
 def test_a_batch_hashes_only_its_own_words_of_the_word_table(monkeypatch):
     index_in = Mock(wraps=cleaner.pc.index_in)
     monkeypatch.setattr(cleaner.pc, "index_in", index_in)

@@ -6,7 +6,7 @@ without stemming looks them up in the lexicons directly, in one pass over the te
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +91,7 @@ def trace_words(words: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED)
     has the shape of a term, and ``term`` is the root unless it is ill-formed or a stop word.
     """
     if recipe.lemmatize:
-        words = lemmatize_words(words, lexicons.lemmas)
+        words = lemmatize_words(words, lexicons.joinable_lemmas)
     else:
         words = words.selectExpr("*", "word AS lemma")
     words = words.withColumn("letters", strip_non_letters("lemma") if recipe.strip else words.lemma)
@@ -101,7 +101,7 @@ def trace_words(words: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED)
         words = words.selectExpr("*", "letters AS root")
     words = words.withColumn("well_formed", is_term("root"))
 
-    stopwords = lexicons.stopwords.selectExpr("word AS root", "true AS stopped")
+    stopwords = lexicons.joinable_stopwords.selectExpr("word AS root", "true AS stopped")
     return words.join(stopwords, "root", "left").selectExpr(
         *words.columns, "CASE WHEN well_formed AND stopped IS NULL THEN root END AS term"
     )
@@ -112,9 +112,8 @@ def explode_traces(
 ) -> DataFrame:
     """The rows of :func:`explode_words` with the ``wanted`` expressions over each word's trace."""
     if not recipe.stem:
-        lemmas, stopwords = map(broadcast_if_small, (lexicons.lemmas, lexicons.stopwords))
-        words, measured = explode_words(rows), replace(lexicons, lemmas=lemmas, stopwords=stopwords)
-        return trace_words(words, measured, recipe).selectExpr(*words.columns, *wanted)
+        words = explode_words(rows)
+        return trace_words(words, lexicons, recipe).selectExpr(*words.columns, *wanted)
     table = _word_table(rows, lexicons, wanted, recipe)
     words, others = explode_words(rows), _beside_text(rows)
     return join_by_popularity(words, table, "word", "occurrences", spread_by=others)
@@ -169,14 +168,11 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     pieces = exploded.selectExpr(*others, "pos AS position", "col.*")
     if rare is None:
         return pieces
-    route = F.nvl2("rare_word", F.xxhash64("rare_word"), F.xxhash64("position", *others))
-    routed = pieces.withColumn("route", route)
-    matches = rare.selectExpr("xxhash64(word) AS route", "struct(word, term) AS rare_match")
-    joined = routed.join(matches.hint("merge"), "route", "left")
-    head = "if(rare_word IS NULL, NULL, rare_match.term)"
-    return joined.where("rare_word IS NULL OR rare_word = rare_match.word").selectExpr(
-        *others, "position", f"concat_ws(' ', {head}, terms) AS terms"
-    )
+    # No word holds a space, so this route matches none. As an expression it is not shuffled itself.
+    bypass = F.concat(F.lit(" "), F.xxhash64("position", *others).cast("string"))
+    matches = rare.where("term IS NOT NULL").toDF("route", "rare_term").hint("merge")
+    joined = pieces.join(matches, F.coalesce("rare_word", bypass) == F.col("route"), "left")
+    return joined.selectExpr(*others, "position", "concat_ws(' ', rare_term, terms) AS terms")
 
 
 def _unstemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from undertone.operators.joins import broadcast_limit
+from undertone.operators.joins import broadcast_if_small, broadcast_limit
 from undertone.operators.partitioning import spread_by
 
 
@@ -23,7 +23,9 @@ class Stemmer:
     """A dictionary and affix rules, prepared once. The rules do not grow with any corpus."""
 
     def __init__(self, dictionary: DataFrame, affix_rules: DataFrame):
-        self._roots = dictionary.where("word != ''").selectExpr("word AS form", "true AS listed")
+        roots = dictionary.where("word != ''").selectExpr("word AS form", "true AS listed")
+        # A word has many candidate forms, so shuffling those to the roots is the last resort.
+        self._roots = broadcast_if_small(roots)
         self._steps = [
             _prepare_step(dictionary.sparkSession, is_prefix, rules)
             for (_, is_prefix), rules in _rule_groups(affix_rules).items()

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from undertone.operators.joins import broadcast_if_small
 from undertone.operators.stemming import Stemmer
 from undertone.sources.tables import SCHEMAS, read_table
 
@@ -30,6 +31,16 @@ class Lexicons:
         """The four tables by name."""
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
+    @cached_property
+    def joinable_lemmas(self) -> DataFrame:
+        """The lemmas, measured once, and broadcast in a join if they are few enough."""
+        return broadcast_if_small(self.lemmas)
+
+    @cached_property
+    def joinable_stopwords(self) -> DataFrame:
+        """The stop words, measured once, and broadcast in a join if they are few enough."""
+        return broadcast_if_small(self.stopwords)
+
     @cached_property
     def stemmer(self) -> Stemmer:
         """The dictionary and the rules, prepared once for any number of batches."""
