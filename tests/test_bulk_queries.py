@@ -60,6 +60,11 @@ def test_a_cosine_vote_makes_no_pass_to_find_the_longest_documents(check, monkey
     check("cosine_vote_classifier")
 
 
+def test_related_articles_are_not_shuffled_to_find_the_longest(check, monkeypatch):
+    monkeypatch.delattr(leaders.Leaders, "of")
+    check("related_articles")
+
+
 def test_a_cosine_vote_finds_its_cells_without_a_shuffle(check, monkeypatch):
     monkeypatch.setattr(nearest, "FEW_MATCHES", 0)
     monkeypatch.setattr(cells, "ITEMS_PER_CELL", 16)

@@ -85,8 +85,11 @@ def expand_queries(space: ConceptSpace, requests: DataFrame, n: int = TOP_N) ->
 
 
 def nearest_others(items: DataFrame, width: int, n: int, preference: str) -> DataFrame:
-    """Replace each item's ``vector`` by its ``matches`` among the other items."""
-    index = NearestIndex(items, width, n, preference)
+    """Replace each item's ``vector`` by its ``matches`` among the other items.
+
+    The plan suits unit vectors: no pass stores and shuffles the items to find the longest.
+    """
+    index = NearestIndex(items, width, n, preference, one_length=True)
     return index.search(items, barred=f"array({preference})", in_cells=True)
 
 
