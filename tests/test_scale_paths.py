@@ -49,6 +49,17 @@ def test_only_rare_words_cut_a_text_and_one_split_spreads_over_all_tasks(spark,
     assert max(sizes.values()) < 300
 
 
+def test_the_redeliveries_of_one_comment_do_not_meet_in_one_task(spark, data_dir, setting):
+    setting(joins.BROADCAST_SETTING, 3000)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ids = spark.range(0, 6400, 1, 32).selectExpr("if(id % 16 = 0, id, -1) AS id")
+    rows = ids.selectExpr("id", "'badok x' || id AS text")
+    pieces = cleaner._stemmed_pieces(rows, read_lexicon_tables(spark, data_dir), cleaner.STEMMED)
+    sizes = dict(rows_of(pieces.selectExpr("spark_partition_id() AS p").groupBy("p").count()))
+    assert sum(sizes.values()) == 6000 + 2 * 400
+    assert max(sizes.values()) < 2500
+
+
 @pytest.mark.parametrize("limit", [2**30, 0])
 def test_terms_are_shuffled_as_text_and_not_as_arrays(spark, data_dir, setting, limit):
     setting(joins.BROADCAST_SETTING, limit)

@@ -147,7 +147,8 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     """Replace ``text`` by consecutive pieces of its joined ``terms``, each with its ``position``.
 
     Popular words are looked up where the text lies. Only a rare word starts a new piece, which is
-    shuffled to that word's term. The pieces that start a text are spread by their other columns.
+    shuffled to that word's term. The pieces that start a text are spread by their other columns
+    and by the split that they come from, so that not even the copies of one row meet in one task.
     """
     table = _word_table(rows, lexicons, ["term"], recipe)
     popular, rare = split_by_popularity(table, "occurrences", fill=True)
@@ -168,8 +169,9 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     pieces = exploded.selectExpr(*others, "pos AS position", "col.*")
     if rare is None:
         return pieces
+    pieces = pieces.withColumn("from_split", F.spark_partition_id())
     # No word holds a space, so this route matches none. As an expression it is not shuffled itself.
-    bypass = F.concat(F.lit(" "), F.xxhash64("position", *others).cast("string"))
+    bypass = F.concat(F.lit(" "), F.xxhash64("from_split", *others).cast("string"))
     matches = rare.where("term IS NOT NULL").toDF("route", "rare_term").hint("merge")
     joined = pieces.join(matches, F.coalesce("rare_word", bypass) == F.col("route"), "left")
     return joined.selectExpr(*others, "position", "concat_ws(' ', rare_term, terms) AS terms")
