@@ -263,6 +263,13 @@ def test_a_task_multiplies_many_rows_in_little_memory(spark):
     assert peak < 16 * 2**20
 
 
+@pytest.mark.parametrize("millions, n_tasks", [(50, 12), (240, 12), (241, 24), (500, 36)])
+def test_no_pass_over_a_large_matrix_ends_with_idle_cores(millions, n_tasks):
+    vectorizer = Mock(vocabulary=pa.table({"total_count": [10**6] * millions}))
+    vectorizer.spark.sparkContext.defaultParallelism = 12
+    assert model._n_tasks(vectorizer) == n_tasks
+
+
 @pytest.mark.parametrize("settings", [{"rank": 0}, {"max_terms": 0}])
 def test_impossible_settings_are_refused(spark, sample_dir, settings):
     with pytest.raises(ValueError, match="Cannot fit"):

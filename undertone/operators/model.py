@@ -205,11 +205,17 @@ def fit_model(
 
 
 def _n_tasks(vectorizer: Vectorizer) -> int:
-    """Into how many partitions to cut the matrix for its many passes."""
+    """Into how many partitions to cut the matrix for its many passes.
+
+    Each pass waits for its last task, so tasks that outnumber the cores come in whole waves.
+    """
     n_entries = int(vectorizer.vocabulary["total_count"].to_numpy().sum())
     worthwhile = n_entries // (MIN_ENTRIES_PER_TERM * max(len(vectorizer.vocabulary), 10_000))
     needed = math.ceil(n_entries / MAX_ENTRIES_PER_TASK)
-    return max(min(worthwhile, vectorizer.spark.sparkContext.defaultParallelism), needed, 2)
+    cores = vectorizer.spark.sparkContext.defaultParallelism
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(min(worthwhile, cores), needed, 2)
 
 
 def _factors_over(space: ConceptSpace, vocabulary: pa.Table) -> np.ndarray:
