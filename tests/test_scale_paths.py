@@ -11,9 +11,12 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.expected import Expected
 from undertone.operators import cleaning as cleaner
 from undertone.operators import joins, vocabulary, windows
+from undertone.plans.tuning import train_and_test_lines
 from undertone.queries import cleaning, cleaning_sql, concepts, matrix, matrix_sql, search
-from undertone.queries.inputs import fitted_model, held_out_lines, training_documents
+from undertone.queries.inputs import distinct_feed, fitted_model, held_out_lines, training_documents
+from undertone.queries.streams_sql import STREAM_CLEAN_COMMENTS
 from undertone.sources.lexicons import read_lexicon_tables
+from undertone.sources.tables import SCHEMAS
 
 
 def plan_of(result, capsys) -> str:
@@ -69,6 +72,16 @@ def test_terms_are_shuffled_as_text_and_not_as_arrays(spark, data_dir, setting,
     assert " ".join(lines).split() == ["qqq", "xxx", "zzz"]
 
 
+@pytest.mark.parametrize("limit", [2**30, 3000, 0])
+def test_ruling_out_redeliveries_changes_no_terms(spark, data_dir, setting, capsys, limit):
+    setting(joins.BROADCAST_SETTING, limit)
+    rows, lexicons = distinct_feed(spark, data_dir, "label"), read_lexicon_tables(spark, data_dir)
+    cleaned = cleaner.extract_terms(rows, lexicons, redeliveries=False)
+    assert ("Exchange" in plan_of(cleaned, capsys)) == (limit < 2**30)
+    result = cleaned.selectExpr("comment_id", "label", "array_join(terms, ' ') AS clean_text")
+    assert_matches_sql(result, STREAM_CLEAN_COMMENTS, data_dir)
+
+
 def test_words_and_their_candidate_forms_are_not_shuffled_to_small_lexicons(
     spark, data_dir, setting, capsys
 ):
@@ -121,6 +134,27 @@ def test_lemmas_are_looked_up_within_the_row(spark, data_dir, setting, capsys, l
     assert_matches_sql(result, cleaning_sql.EXTRACT_LEMMATIZED_TERMS, data_dir)
 
 
+def test_lines_are_numbered_without_being_shuffled_or_stored(spark, capsys):
+    files = spark.range(0, 50, 1, spark.sparkContext.defaultParallelism).selectExpr(
+        "-id AS file_id", "'train' AS corpus", "'a' AS label", r"'x\ny' AS content"
+    )
+    plan = plan_of(train_and_test_lines(files), capsys)
+    assert "Range" in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "ids", [(-7, -6, 2**50), (-(2**63), 0, 2**63 - 1), (0, 1, 2**61), (None, 1, 2), (1, 2, 2)]
+)
+def test_line_ids_are_unique_and_rise_with_any_file_ids(spark, ids):
+    contents = ["\n\n\n\n", "x\r\ny", "x\r\ny"]
+    rows = [(file_id, "test", str(file_id), content) for file_id, content in zip(ids, contents)]
+    files = spark.createDataFrame(rows[::-1], SCHEMAS["comment_files"])
+    lines = sorted(rows_of(train_and_test_lines(files)))
+    expected = [(ids[0], "")] * 4 + sorted((file_id, text) for file_id in ids[1:] for text in "xy")
+    assert [line[2:] for line in lines] == [(str(file_id), text) for file_id, text in expected]
+    assert len({line[0] for line in lines}) == 8
+
+
 def test_keyword_search_with_too_many_requests_to_broadcast(
     spark, data_dir, setting, monkeypatch
 ):

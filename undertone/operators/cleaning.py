@@ -119,17 +119,37 @@ def explode_traces(
     return join_by_popularity(words, table, "word", "occurrences", spread_by=others)
 
 
-def extract_terms(rows: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED) -> DataFrame:
+def extract_terms(
+    rows: DataFrame, lexicons: Lexicons, recipe: Recipe = CLEANED, redeliveries: bool = True
+) -> DataFrame:
     """Replace ``text`` by the array of its ``terms``, in order and with repeats.
 
     The other columns must identify the text. Rows that agree in all of them are redeliveries and
-    give one row; they collapse before the shuffle, however many there are.
+    give one row; they collapse before the shuffle, however many there are. If the caller rules out
+    ``redeliveries``, stemming shuffles only the texts that hold a rare word.
     """
-    pieces = (_stemmed_pieces if recipe.stem else _unstemmed_pieces)(rows, lexicons, recipe)
+    others = _beside_text(rows)
+    if redeliveries or not recipe.stem:
+        pieces = (_stemmed_pieces if recipe.stem else _unstemmed_pieces)(rows, lexicons, recipe)
+        return _reassembled(pieces, others)
+
+    texts, rare = _cut_at_rare_words(rows, lexicons, recipe)
+    texts = materialize(texts)
+    whole = texts.where("size(text) = 1").select(*others, _terms("text[0].terms"))
+    if rare is None:
+        return whole
+    pieces = _completed_pieces(texts.where("size(text) > 1"), rare)
+    return whole.union(_reassembled(pieces, others))
+
+
+def _terms(line: str) -> Column:
     # Terms hold only letters, so they travel joined by spaces, which is far smaller than an array.
+    return F.expr(f"array_remove(split({line}, ' '), '') AS terms")
+
+
+def _reassembled(pieces: DataFrame, identity: Sequence[str]) -> DataFrame:
     line = "array_join(sort_array(collect_set(struct(position, terms))).terms, ' ')"
-    terms = F.expr(f"array_remove(split({line}, ' '), '') AS terms")
-    return pieces.groupBy(*_beside_text(rows)).agg(terms)
+    return pieces.groupBy(*identity).agg(_terms(line))
 
 
 def _word_table(
@@ -150,6 +170,13 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
     shuffled to that word's term. The pieces that start a text are spread by their other columns
     and by the split that they come from, so that not even the copies of one row meet in one task.
     """
+    return _completed_pieces(*_cut_at_rare_words(rows, lexicons, recipe))
+
+
+def _cut_at_rare_words(
+    rows: DataFrame, lexicons: Lexicons, recipe: Recipe
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with each ``text`` as an array of pieces, and the rare words' table, if any."""
     table = _word_table(rows, lexicons, ["term"], recipe)
     popular, rare = split_by_popularity(table, "occurrences", fill=True)
     shared = rows.sparkSession.sparkContext.broadcast(popular.toArrow().combine_chunks())
@@ -164,8 +191,13 @@ def _stemmed_pieces(rows: DataFrame, lexicons: Lexicons, recipe: Recipe) -> Data
         columns = words.take(pa.array(heads, mask=heads < 0)), lines
         return to_lists(pa.StructArray.from_arrays(columns, ["rare_word", "terms"]), sizes)
 
-    others = _beside_text(rows)
-    exploded = rows.select(*others, F.posexplode_outer(cut(_words())))
+    return rows.withColumn("text", cut(_words())), rare
+
+
+def _completed_pieces(texts: DataFrame, rare: DataFrame | None) -> DataFrame:
+    """One row per piece of a cut ``text``, with the term of its rare word put in front."""
+    others = _beside_text(texts)
+    exploded = texts.select(*others, F.posexplode_outer("text"))
     pieces = exploded.selectExpr(*others, "pos AS position", "col.*")
     if rare is None:
         return pieces

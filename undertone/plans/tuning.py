@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from undertone.operators.cleaning import extract_terms
 from undertone.operators.corpus import assign_doc_ids, with_terms
-from undertone.operators.partitioning import run_concurrently
+from undertone.operators.partitioning import run_concurrently, spread
 from undertone.operators.tuning import rank_grid, tune_grid
 from undertone.sources.folders import Folder
 from undertone.sources.lexicons import Lexicons
@@ -32,9 +32,24 @@ def tune_from_line_files(
 
 
 def train_and_test_lines(files: DataFrame) -> DataFrame:
-    """The lines of both corpora, with a ``doc_id`` that rises with file and line number."""
-    lines = file_lines(files.where("corpus IN ('train', 'test')"))
-    return assign_doc_ids(lines, "file_id", "line_no").select("doc_id", "corpus", "label", "text")
+    """The lines of both corpora, with a ``doc_id`` that rises with file and line number.
+
+    The id is computed from those two where the line lies. Only if they do not identify a line, or
+    do not fit in 64 bits together, are the lines sorted and stored.
+    """
+    files = files.where("corpus IN ('train', 'test')")
+    is_key, first, last, most_lines = files.selectExpr(
+        "count(DISTINCT file_id) = count(*)",
+        "min(file_id)",
+        "max(file_id)",
+        "coalesce(max(octet_length(content)), 0)",
+    ).first()
+    if is_key and isinstance(first, int) and (last - first + 1) * most_lines < 2**63:
+        doc_id = f"(file_id - {first}L) * {most_lines} + line_no AS doc_id"
+        lines = file_lines(spread(files)).selectExpr("*", doc_id)
+    else:
+        lines = assign_doc_ids(file_lines(files), "file_id", "line_no")
+    return lines.select("doc_id", "corpus", "label", "text")
 
 
 def tune_from_raw_files(
@@ -52,7 +67,7 @@ def tune_from_raw_files(
     sources = {"files": files, **lexicons.tables()}
     inputs = dict(zip(sources, run_concurrently(spark, fingerprint, sources.values())))
     if not folder.is_complete():
-        cleaned = extract_terms(train_and_test_lines(files), lexicons)
+        cleaned = extract_terms(train_and_test_lines(files), lexicons, redeliveries=False)
         as_text = cleaned.selectExpr("doc_id", "array_join(terms, ' ') AS text", "corpus", "label")
         replace_table(as_text, table, "corpus", "label")
         folder.mark_complete(inputs)
