@@ -17,6 +17,7 @@ from undertone.queries.inputs import distinct_feed, fitted_model, held_out_lines
 from undertone.queries.streams_sql import STREAM_CLEAN_COMMENTS
 from undertone.sources.lexicons import read_lexicon_tables
 from undertone.sources.tables import SCHEMAS
+from undertone.streaming.comments import CleanComments
 
 
 def plan_of(result, capsys) -> str:
@@ -72,6 +73,20 @@ def test_terms_are_shuffled_as_text_and_not_as_arrays(spark, data_dir, setting,
     assert " ".join(lines).split() == ["qqq", "xxx", "zzz"]
 
 
+@pytest.mark.parametrize("limit, n_shuffled", [(2**30, 0), (3000, 200)])
+def test_a_stream_shuffles_only_the_comments_with_a_rare_word(
+    spark, data_dir, tmp_path, setting, limit, n_shuffled
+):
+    setting(joins.BROADCAST_SETTING, limit)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    text = "'qqq' || if(id % 4 = 0, ' x' || id, '') || ' zzz' AS text"
+    batch = spark.range(0, 800, 1, 1).selectExpr("id AS comment_id", "'' AS label", text)
+    job = CleanComments(str(tmp_path), read_lexicon_tables(spark, data_dir))
+    cleaned = job.changes(batch)["cleaned"].selectExpr("clean_text", "spark_partition_id() > 0")
+    expected = [("qqq zzz", False)] * (800 - n_shuffled) + [("qqq zzz", True)] * n_shuffled
+    assert sorted(rows_of(cleaned)) == expected
+
+
 @pytest.mark.parametrize("limit", [2**30, 3000, 0])
 def test_ruling_out_redeliveries_changes_no_terms(spark, data_dir, setting, capsys, limit):
     setting(joins.BROADCAST_SETTING, limit)

@@ -62,7 +62,7 @@ class CommentJob(StreamJob):
         return distinct_comments(wanted)
 
     def changes(self, batch: DataFrame) -> Mapping[str, DataFrame]:
-        return self.changes_from_terms(extract_terms(batch, self._lexicons))
+        return self.changes_from_terms(extract_terms(batch, self._lexicons, redeliveries=False))
 
     @abstractmethod
     def changes_from_terms(self, comments: DataFrame) -> Mapping[str, DataFrame]:
